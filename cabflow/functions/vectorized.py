@@ -1,52 +1,72 @@
-"""The bridge from array columns to NumPy, for the few steps that are sequential by nature."""
+"""The bridge from array columns to NumPy, for the few steps that SQL expresses badly or slowly.
+
+Spark partitions, shuffles and sorts the data and packs it into arrays of bounded length. A *kernel*
+then sees a whole batch of such rows at once, with their arrays laid end to end.
+"""
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+# Records in columnar form. Column "owner" holds the row of the batch that each belongs to.
+Records = dict[str, np.ndarray]
 
-class Lists(NamedTuple):
-    """A batch of arrays of structs, laid end to end: array i is ``offsets[i]:offsets[i + 1]``."""
 
-    fields: dict[str, np.ndarray]
-    offsets: np.ndarray
+def flat_map(
+    rows: DataFrame, keep: Sequence[str], kernel: Callable[[pa.RecordBatch], Records], fields: str
+) -> DataFrame:
+    """One row per record that the kernel returns: its owner's ``keep`` columns and its ``fields``."""
+    made = StructType.fromDDL(fields)
+    schema = StructType([*(rows.schema[name] for name in keep), *made]).toNullable()
+    arrow_schema, keep, names = to_arrow_schema(schema), list(keep), made.names
 
-    @classmethod
-    def of(cls, lists: pa.ListArray) -> Lists:
-        """Unpack the argument of an Arrow UDF. No array may be null."""
-        items = lists.flatten()
-        fields = {
-            field.name: column.to_numpy(zero_copy_only=False, writable=True)
-            for field, column in zip(items.type, items.flatten())
-        }
-        offsets = lists.offsets.to_numpy().astype(np.int64)
-        return cls(fields, offsets - offsets[0])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            records = kernel(batch)
+            kept = batch.select(keep).take(records["owner"]).columns
+            yield pa.record_batch([*kept, *(records[name] for name in names)], schema=arrow_schema)
 
-    def owners(self) -> np.ndarray:
-        """For each element, the number of the array that holds it."""
-        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+    return rows.mapInArrow(run, schema)
 
-    def positions(self, chosen: np.ndarray) -> pa.ListArray:
-        """Per array, the positions within it of the elements that a mask picks."""
-        picked = np.flatnonzero(chosen)
-        bounds = np.searchsorted(picked, self.offsets)
-        within = picked - np.repeat(self.offsets[:-1], np.diff(bounds))
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(within, pa.int32()))
 
+def struct_fields(structs: pa.StructArray) -> Records:
+    """The fields of a struct column."""
+    columns = (column.to_numpy(zero_copy_only=False) for column in structs.flatten())
+    return dict(zip(structs.type.names, columns))
 
-def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every number of several half-open ranges, preceded by the range it comes from."""
-    sizes = stops - starts
-    source = np.repeat(np.arange(len(starts)), sizes)
-    return source, np.arange(len(source)) + (starts - np.cumsum(sizes) + sizes)[source]
+
+def unpack(lists: pa.ListArray) -> tuple[Records, np.ndarray]:
+    """The elements of an array-of-structs column, and the offsets at which its arrays begin."""
+    offsets = lists.offsets.to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(lists)), np.diff(offsets))
+    return {"owner": owner, **struct_fields(lists.flatten())}, offsets - offsets[0]
+
+
+def pack(values: np.ndarray | pa.Array, owner: np.ndarray, count: int) -> pa.ListArray:
+    """An array column of ``count`` rows, from values that are sorted by their ``owner``."""
+    offsets = np.searchsorted(owner, np.arange(count + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def pack_records(arrays: int, owners: np.ndarray, **fields: np.ndarray) -> pa.ListArray:
-    """Deal records out to ``arrays`` arrays, each record to the one that ``owners`` names."""
-    order = np.argsort(owners, kind="stable")
-    records = pa.StructArray.from_arrays([f[order] for f in fields.values()], names=list(fields))
-    bounds = np.searchsorted(owners[order], np.arange(arrays + 1))
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), records)
+def pick(records: Records, which: np.ndarray) -> Records:
+    """The records that a mask or a list of positions selects."""
+    return {name: values[which] for name, values in records.items()}
+
+
+def concat(parts: Iterable[Records]) -> Records:
+    """Several sets of records with the same columns, one after the other."""
+    parts = list(parts)
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
+def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every number of several half-open ranges, preceded by the range that it comes from."""
+    sizes = np.maximum(stops - starts, 0)
+    source = np.repeat(np.arange(len(starts)), sizes)
+    return source, np.arange(len(source)) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)

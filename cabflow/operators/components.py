@@ -6,10 +6,10 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.vectorized import Lists, pack_records
+from cabflow.functions.vectorized import Records, flat_map, unpack
 from cabflow.operators.sequences import Sequences
 from cabflow.runtime import materialize
 
@@ -22,9 +22,9 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     graph. That converges fastest if neighbours have similar numbers. ``edges`` is read twice.
     """
     graphs = Sequences.of(edges, keys, ["a", "b"])
-    ends = F.struct(F.col("a").cast("bigint").alias("a"), F.col("b").cast("bigint").alias("b"))
-    parts = graphs.rows.groupBy(*graphs.piece_keys).agg(F.collect_list(ends).alias("edges"))
-    local = parts.select(*keys, F.inline(_solve_part(F.col("edges"))))
+    listed = F.collect_list(F.struct("a", "b")).alias("edges")
+    parts = graphs.rows.groupBy(*graphs.piece_keys).agg(listed)
+    local = flat_map(parts, keys, _solve_parts, "node bigint, component bigint")
     if not graphs.pieces:
         return local
 
@@ -52,14 +52,9 @@ def smallest_connected(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _solve_part(edges: Column) -> Column:
-    @F.arrow_udf("array<struct<node:bigint,component:bigint>>")
-    def solve_part(batch: pa.Array) -> pa.Array:
-        parts = Lists.of(batch)
-        names, ends = np.unique(np.append(parts.fields["a"], parts.fields["b"]), return_inverse=True)
-        nodes, ends = np.unique(np.tile(parts.owners(), 2) * len(names) + ends, return_inverse=True)
-        owner, name = nodes // len(names), names[nodes % len(names)]
-        root = smallest_connected(len(nodes), *np.split(ends, 2))
-        return pack_records(len(batch), owner, node=name, component=name[root])
-
-    return solve_part(edges)
+def _solve_parts(batch: pa.RecordBatch) -> Records:
+    edges, _ = unpack(batch["edges"])
+    names, ends = np.unique(np.append(edges["a"], edges["b"]), return_inverse=True)
+    nodes, ends = np.unique(np.tile(edges["owner"], 2) * len(names) + ends, return_inverse=True)
+    name, root = names[nodes % len(names)], smallest_connected(len(nodes), *np.split(ends, 2))
+    return {"owner": nodes // len(names), "node": name, "component": name[root]}

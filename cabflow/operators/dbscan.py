@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cabflow.functions import boxes
 from cabflow.functions.arrays import record
 from cabflow.functions.geo import mercator_x, mercator_y, off_poles
+from cabflow.functions.vectorized import flat_map
 from cabflow.operators import dbscan_tiles as tiles
 from cabflow.operators.components import connected_components
 from cabflow.operators.joins import join_null_safe, measured
@@ -56,6 +57,7 @@ def dbscan(
         materialize(counted.agg(F.sum(F.lit(weight)).alias("points")))
         .withColumn("point", record(x=mercator_x(lon) / eps, y=mercator_y(lat) / eps))
         .withColumn("cell", boxes.cell_of(F.col("point"), PLANE, tiles.CELL_SIDE))
+        .withColumn("cell_number", F.shiftleft("cell.x", 32) + F.pmod("cell.y", 1 << 32))
         .withColumns({"min_samples": F.lit(min_samples), "thinned": F.lit(False)})
     )
     tile_sizes = _copy_to_tiles(positions).groupBy(*keys, "tile_x", "tile_y").count()
@@ -64,7 +66,7 @@ def dbscan(
 
     positions = _thin_crowded_cells(positions, keys)
     followers = positions.where(~F.col("kept")).select(
-        *keys, *_label(F.lit(tiles.CORE), F.struct("lat", "lon", "points", "cell"), F.col("cell"))
+        *keys, F.lit(tiles.CORE), "lat", "lon", "points", "cell_number", "cell_number"
     )
     labels = _label_tiles(positions.where("kept"), keys).union(followers)
     return _number_clusters(materialize(labels), keys)
@@ -81,47 +83,22 @@ def _copy_to_tiles(positions: DataFrame) -> DataFrame:
 def _label_tiles(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     tile = [*keys, "tile_x", "tile_y"]
     member = F.struct(
-        *("lat", "lon", "points", "point.x", "point.y", "min_samples", "thinned"),
+        *("lat", "lon", "points", "cell_number", "point.x", "point.y", "min_samples", "thinned"),
         (F.col("cell.x") - F.col("tile_x") * tiles.TILE_CELLS).alias("column"),
         (F.col("cell.y") - F.col("tile_y") * tiles.TILE_CELLS).alias("row"),
     )
-    packed = (
-        _copy_to_tiles(positions)
-        .repartition(*tile)
-        .groupBy(*tile)
-        .agg(F.collect_list(member).alias("members"))
-        .withColumn("labels", tiles.label_tile(F.col("members")))
-    )
-
-    def cell_of(member: Column) -> Column:
-        x, y = (F.col(f"tile_{axis}") * tiles.TILE_CELLS for axis in PLANE)
-        return record(x=x + member["column"], y=y + member["row"])
-
-    def resolve(label: Column) -> Column:
-        member, root = (F.get("members", label[place]) for place in ("position", "root"))
-        placed = member.withField("cell", cell_of(member))
-        return F.struct(*_label(label["kind"], placed, cell_of(root)))
-
-    return packed.select(*keys, F.inline(F.transform("labels", resolve)))
-
-
-def _label(kind: Column, position: Column, root_cell: Column) -> list[Column]:
-    return [
-        kind.alias("kind"),
-        *(position[name].alias(name) for name in ("lat", "lon", "points")),
-        _cell_number(position["cell"]).alias("cell"),
-        F.when(kind != tiles.NOISE, _cell_number(root_cell)).alias("root"),
-    ]
-
-
-def _cell_number(cell: Column) -> Column:
-    return F.shiftleft(cell["x"], 32).bitwiseOR(cell["y"].bitwiseAND(0xFFFFFFFF))
+    by_tile = _copy_to_tiles(positions).repartition(*tile).groupBy(*tile)
+    packed = by_tile.agg(F.collect_list(member).alias("members"))
+    label = "kind int, lat double, lon double, points bigint, cell_number bigint, root bigint"
+    root = F.when(F.col("kind") != tiles.NOISE, F.col("root"))
+    return flat_map(packed, keys, tiles.label_tiles, label).withColumn("root", root)
 
 
 def _number_clusters(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     kind, root = F.col("kind"), F.col("root")
-    links = labels.where((kind == tiles.LINK) & (F.col("cell") != root))
-    joined = connected_components(links.select(*keys, "cell", "root").toDF(*keys, "a", "b"), keys)
+    links = labels.where((kind == tiles.LINK) & (F.col("cell_number") != root))
+    edges = links.select(*keys, "cell_number", "root").toDF(*keys, "a", "b")
+    joined = connected_components(edges, keys)
 
     # There is at most one root per map cell, so these windows do not grow with the data.
     own = labels.where(kind != tiles.LINK)

@@ -11,10 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from cabflow.functions.vectorized import Lists, expand_ranges, pack_records
+from cabflow.functions.vectorized import Records, concat, expand_ranges, pick, unpack
 from cabflow.operators.components import smallest_connected
 
 CELL_SIDE = 0.7071
@@ -28,23 +26,17 @@ HALO_CELLS = 3
 # What a row of the result says about its position.
 NOISE, BORDER, CORE, LINK = range(4)
 
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
 
 
-def label_tile(positions: Column) -> Column:
-    """Cluster a tile's positions, given with the ``column`` and ``row`` of their cell in the tile.
+def label_tiles(batch: pa.RecordBatch) -> Records:
+    """Cluster the ``members`` of each tile, given with their cell's ``column`` and ``row`` in it.
 
-    The result refers to positions by their place in the array. Each of the tile's own positions
-    is ``NOISE``, or ``CORE`` or ``BORDER`` of the local cluster that position ``root`` stands for;
-    a border position appears once for each cluster in reach. A ``LINK`` tells the cluster of a
-    cell that is also seen elsewhere.
+    Each of a tile's own positions is ``NOISE``, or ``CORE`` or ``BORDER`` of the local cluster that
+    cell ``root`` stands for; a border position appears once for each cluster in reach. A ``LINK``
+    tells the cluster of a cell that is also seen elsewhere.
     """
-
-    @F.arrow_udf("array<struct<kind:int,position:int,root:int>>")
-    def label_tile(batch: pa.Array) -> pa.Array:
-        return _Tiles(Lists.of(batch)).labels()
-
-    return label_tile(positions)
+    return _Tiles(unpack(batch["members"])[0]).labels()
 
 
 class _Tiles:
@@ -52,28 +44,27 @@ class _Tiles:
 
     WIDTH = TILE_CELLS + 2 * (HALO_CELLS + REACH_CELLS)
 
-    def __init__(self, tiles: Lists) -> None:
-        tile, fields = tiles.owners(), tiles.fields
-        code = (tile * self.WIDTH + fields["column"]) * self.WIDTH + fields["row"]
-        order = np.argsort(code, kind="stable")
-        self.count, self.tile = len(tiles.offsets) - 1, tile[order]
-        self.place = (order - tiles.offsets[self.tile]).astype(np.int32)
-        self.fields = {name: values[order] for name, values in fields.items()}
+    def __init__(self, members: Records) -> None:
+        code = (members["owner"] * self.WIDTH + members["column"]) * self.WIDTH + members["row"]
+        order = np.argsort(code)
+        self.fields = pick(members, order)
         self.x, self.y = self.fields["x"], self.fields["y"]
-        self.codes, first, self.cell = np.unique(code[order], return_index=True, return_inverse=True)
-        self.bounds = np.append(first, len(code))
-
-    def labels(self) -> pa.ListArray:
-        weight, needed = self.fields["points"], self.fields["min_samples"]
-        dense = (np.bincount(self.cell, weight)[self.cell] >= needed) | self.fields["thinned"]
-        sparse = np.flatnonzero(~dense)
-        density = np.zeros(len(weight))
-        for probe, near in self._neighbours(sparse):
-            density += np.bincount(probe, weight[near], len(weight))
+        begins_cell = np.append(True, np.diff(code[order]) != 0)
+        self.codes, self.cell = code[order][begins_cell], np.cumsum(begins_cell) - 1
+        self.bounds = np.append(np.flatnonzero(begins_cell), len(code))
+
+    def labels(self) -> Records:
+        weight, needed, firsts = self.fields["points"], self.fields["min_samples"], self.bounds[:-1]
+        running = np.append(0, np.cumsum(weight))[self.bounds]
+        dense = (np.diff(running)[self.cell] >= needed) | self.fields["thinned"]
+        nearby = sum(running[b] - running[a] for a, b in self._cells_around(np.arange(len(firsts))))
+        density = np.zeros_like(weight)
+        for probe, near in self._neighbours(np.flatnonzero(~dense & (nearby[self.cell] >= needed))):
+            np.add.at(density, probe, weight[near])
         core = dense | (density >= needed)
 
-        firsts = self.bounds[:-1]
-        probe, reached = self._core_cells_reached(np.append(sparse, firsts[dense[firsts]]), core)
+        probes = np.append(np.flatnonzero(~dense), firsts[dense[firsts]])
+        probe, reached = self._core_cells_reached(probes, core)
         root = smallest_connected(len(firsts), self.cell[probe[core[probe]]], reached[core[probe]])
         root = self._join_dense_cells(root, dense[firsts])
 
@@ -88,10 +79,11 @@ class _Tiles:
             CORE: (cores, root[self.cell[cores]]),
             LINK: (firsts[shared], root[shared]),
         }
-        position, root_cell = (np.concatenate(parts) for parts in zip(*found.values()))
-        kind = np.repeat(np.int32(list(found)), [len(rows) for rows, _ in found.values()])
-        places = {"position": self.place[position], "root": self.place[firsts[root_cell]]}
-        return pack_records(self.count, self.tile[position], kind=kind, **places)
+        names = self.fields["cell_number"][firsts]
+        return concat(
+            pick(self.fields, rows) | {"kind": np.full(len(rows), kind), "root": names[roots]}
+            for kind, (rows, roots) in found.items()
+        )
 
     def _inside(self, margin: int) -> np.ndarray:
         column, row = self.fields["column"], self.fields["row"]
@@ -103,22 +95,24 @@ class _Tiles:
             middle = self.codes[cells] + step * self.WIDTH
             yield np.searchsorted(self.codes, [middle - REACH_CELLS, middle + REACH_CELLS + 1])
 
-    def _neighbours(self, probes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _neighbours(
+        self, probes: np.ndarray, among: np.ndarray | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The pairs of a probe and a position within one radius, a bounded number at a time."""
+        among = np.arange(len(self.x)) if among is None else among
+        x, y, bounds = self.x[among], self.y[among], np.searchsorted(among, self.bounds)
         for first_cell, end_cell in self._cells_around(self.cell[probes]):
-            starts, stops = self.bounds[first_cell], self.bounds[end_cell]
+            starts, stops = bounds[first_cell], bounds[end_cell]
             lots = np.flatnonzero(np.diff(np.cumsum(stops - starts) // _PAIRS_AT_ONCE)) + 1
             for lot in np.split(np.arange(len(probes)), lots):
                 source, other = expand_ranges(starts[lot], stops[lot])
                 probe = probes[lot][source]
-                near = (self.x[probe] - self.x[other]) ** 2 + (self.y[probe] - self.y[other]) ** 2 <= 1
-                yield probe[near], other[near]
+                near = (self.x[probe] - x[other]) ** 2 + (self.y[probe] - y[other]) ** 2 <= 1
+                yield probe[near], among[other[near]]
 
     def _core_cells_reached(self, probes: np.ndarray, core: np.ndarray) -> list[np.ndarray]:
-        found = [
-            _unique_pairs(probe[core[near]], self.cell[near[core[near]]])
-            for probe, near in self._neighbours(probes)
-        ]
+        pairs = self._neighbours(probes, among=np.flatnonzero(core))
+        found = [_unique_pairs(probe, self.cell[near]) for probe, near in pairs]
         return [np.concatenate(parts) for parts in zip(*found)]
 
     def _join_dense_cells(self, root: np.ndarray, dense: np.ndarray) -> np.ndarray:

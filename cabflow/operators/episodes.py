@@ -16,167 +16,156 @@ holds are then skipped. That has consequences which stored trip tables share, so
 from __future__ import annotations
 
 from bisect import bisect_left
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from cabflow.functions.arrays import record
-from cabflow.functions.vectorized import Lists
-from cabflow.operators.packed_tracks import PackedTracks, ping_at
+from cabflow.functions.clock import SECONDS_PER_DAY
+from cabflow.functions.vectorized import Records, concat, pick
+from cabflow.operators.packed_tracks import PIECE_KEYS, PackedTracks, Pieces, along_day, map_pieces
 from cabflow.operators.sequences import earlier_rows
-from cabflow.operators.stays import StayRule, with_stays
-from cabflow.operators.tracks import is_vacant
-
-
-class OpenMove(NamedTuple):
-    """The move under way: where its clock, its point list and its counted steps begin."""
-
-    start_index: int
-    start_second: int
-    list_from: int
-    step_from: int
-    next_stay: int
-
-
-def with_episodes(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
-    """Add ``episodes``: in order, the moves that end and the stays entered in each piece.
-
-    Each has ``trip_sequence``, ``mobility_type``, ``passenger``, ``start_index``, ``end_index``,
-    ``start_second`` and ``end_second``. Its pings are ``list_from`` to ``end_index``, and its
-    steps those into the pings ``step_from`` to ``step_to``.
-    """
-    first, walk = F.col("first_index"), _walk_pieces()
-    stays_passed = F.size(F.filter("day_stays", lambda stay: stay["start_index"] < first))
-    guess = F.struct(
-        first.alias("start_index"),
-        ping_at(first)["second"].alias("start_second"),
-        first.alias("list_from"),
-        (first + 1).alias("step_from"),
-        F.least(stays_passed, F.size("day_stays") - 1).alias("next_stay"),
+from cabflow.operators.stays import StayRule, day_stays, with_day_stays
+from cabflow.runtime import materialize
+
+# An episode's pings are list_from to end_index, and its steps those into step_from to step_to.
+EPISODE = (
+    "trip_sequence int, is_stay boolean, passenger int, start_index int, end_index int, "
+    "start_second int, end_second int, list_from int, step_from int, step_to int"
+)
+
+# The move under way: where its clock, its point list and its steps begin, and the stay to come.
+_OPEN_MOVE = ("start_index", "list_from", "step_from", "next_stay")
+_ENTERS_STAY = 0
+
+
+def with_open_moves(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
+    """Tell each cut piece what went on before it, as :func:`find_episodes` needs."""
+    if tracks.cut is None:
+        return tracks
+    state = ", ".join(f"{field} int" for field in (*_OPEN_MOVE, "start_second"))
+    tracks = with_day_stays(tracks, rule).settle(
+        "open_move", lambda pieces: _walk_pieces(pieces, day_stays(pieces, rule))[1:], state
     )
-    return (
-        with_stays(tracks, rule)
-        .settle("_open_move", guess, outcome=walk["open_move"])
-        .with_columns(_events=walk["events"])
-        .share(
-            "_episodes_before",
-            digest=F.size("_events"),
-            combine=lambda count, day: F.sum(count).over(earlier_rows(day)).cast("int"),
-            if_whole=F.lit(0),
-        )
-        .with_columns(episodes=F.transform("_events", _episode))
-    )
-
 
-def stay_span(stay: Column) -> Column:
-    """A stay in the form of an episode. Its steps include the one into the closing ping."""
-    return record(
-        mobility_type=F.lit("STAY"),
-        passenger=F.lit(0),
-        start_index=stay["start_index"],
-        end_index=stay["end_index"],
-        start_second=stay["start_second"],
-        end_second=stay["end_second"],
-        list_from=stay["start_index"],
-        step_from=stay["start_index"] + 1,
-        step_to=stay["end_index"] + stay["exit_second"].isNotNull().cast("int"),
+    def count(pieces: Pieces) -> Records:
+        found = np.bincount(find_episodes(pieces, rule)["owner"], minlength=len(pieces.starts))
+        return {"owner": np.arange(len(found)), "episodes": found}
+
+    before = F.coalesce(F.sum("episodes").over(earlier_rows(along_day())), F.lit(0))
+    counts = map_pieces(tracks.cut, count, "episodes bigint")
+    return tracks.attach(materialize(counts.select(*PIECE_KEYS, record(n=before).alias("earlier"))))
+
+
+def find_episodes(pieces: Pieces, rule: StayRule) -> Records:
+    """The :data:`EPISODE` of each move that ends, and each stay that is entered, in a piece."""
+    stays = day_stays(pieces, rule)
+    events, _, _ = _walk_pieces(pieces, stays)
+    owner, earlier = events["owner"], pieces.context("earlier")
+    number = np.arange(len(owner)) - np.searchsorted(owner, owner) + 1
+    events["trip_sequence"] = number + earlier["n"][owner] if earlier else number
+
+    entries = pick(events, events["end_index"] == _ENTERS_STAY)
+    entered = pick(stays, np.searchsorted(stays["owner"], entries["owner"]) + entries["next_stay"])
+    moves = pick(events, events["end_index"] != _ENTERS_STAY)
+    end = pieces.place(moves["owner"], moves["end_index"])
+    moves.update(
+        is_stay=np.zeros(len(end), dtype=bool),
+        passenger=(pieces.pings["for_hire_light"][end - 1] != 1).astype(int),
+        end_second=pieces.pings["second"][end],
+        step_to=moves["end_index"],
     )
-
-
-def _move_span(event: Column) -> Column:
-    end = event["end_index"]
-    return record(
-        mobility_type=F.lit("MOVE"),
-        passenger=(~is_vacant(ping_at(end - 1)["for_hire_light"])).cast("int"),
-        start_index=event["start_index"],
-        end_index=end,
-        start_second=event["start_second"],
-        end_second=ping_at(end)["second"],
-        list_from=event["list_from"],
-        step_from=event["step_from"],
-        step_to=end,
-    )
-
-
-def _episode(event: Column, position: Column) -> Column:
-    stay = stay_span(F.get("day_stays", event["next_stay"]))
-    span = F.when(event["end_index"].isNull(), stay).otherwise(_move_span(event))
-    return span.withField("trip_sequence", F.coalesce("_episodes_before", F.lit(0)) + position + 1)
-
-
-def _walk_pieces() -> Column:
-    """Per piece, the ``events`` and the final ``open_move`` of :func:`_walk`."""
-    move_fields = [(name, pa.int32()) for name in OpenMove._fields]
-    event = pa.struct([*move_fields, ("end_index", pa.int32())])
-    result = pa.struct([("events", pa.list_(event)), ("open_move", pa.struct(move_fields))])
-
-    @F.arrow_udf(from_arrow_type(result))
-    def walk_pieces(pings: pa.Array, contexts: pa.Array) -> pa.Array:
-        fields, offsets = Lists.of(pings)
-        vacant = fields["for_hire_light"] == 1
-        walked = []
-        for low, high, piece in zip(offsets, offsets[1:], contexts.to_pylist()):
-            is_cut = np.append(False, vacant[low + 1 : high] != vacant[low : high - 1])
-            is_cut[-1] |= piece["ends_day"]
-            first = piece["first_index"]
-            walked.append(
-                _walk(
-                    OpenMove(**piece["_open_move"]),
-                    first,
-                    own_from=first + piece["borrowed"],
-                    seconds=fields["second"][low:high].tolist(),
-                    cuts=(np.flatnonzero(is_cut) + first).tolist(),
-                    stays=piece["day_stays"],
-                )
-            )
-        return pa.array(walked, result)
-
-    context = F.struct("first_index", "borrowed", "ends_day", "day_stays", "_open_move")
-    return walk_pieces("pings", context)
-
-
-def _walk(
-    move: OpenMove, first: int, own_from: int, seconds: list[int], cuts: list[int], stays: list
-) -> tuple[list[tuple], OpenMove]:
-    """Hop from stay to stay through the pings ``own_from`` onward; ``seconds`` starts at ``first``.
-
-    An event is the open move followed by the index at which it ends, or by ``None`` if its
-    ``next_stay`` is entered instead.
+    return concat([as_episodes(entered) | {"trip_sequence": entries["trip_sequence"]}, moves])
+
+
+def as_episodes(stays: Records) -> Records:
+    """Stays as unnumbered episodes. Their steps include the one into the closing ping."""
+    copied = ("owner", "start_index", "end_index", "start_second", "end_second")
+    zeros = np.zeros(len(stays["owner"]), dtype=int)
+    return {field: stays[field] for field in copied} | {
+        "trip_sequence": zeros,
+        "is_stay": zeros == 0,
+        "passenger": zeros,
+        "list_from": stays["start_index"],
+        "step_from": stays["start_index"] + 1,
+        "step_to": stays["exit_index"],
+    }
+
+
+def _walk_pieces(pieces: Pieces, stays: Records) -> tuple[Records, Records, Records]:
+    """The events of :func:`_walk` in all pieces, and each piece's open move before and after."""
+    pings, everyone = pieces.pings, np.arange(len(pieces.starts))
+    is_cut = np.append(False, np.diff(pings["for_hire_light"] == 1))
+    is_cut[pieces.starts] = False
+    is_cut[pieces.stops[pieces.ends_day] - 1] = True
+    cuts = _lists_by_piece(pings["index"][is_cut], pings["owner"][is_cut], len(everyone))
+
+    # The pings of each piece that fall in each stay's time span.
+    owner, timeline = stays["owner"], pings["owner"] * SECONDS_PER_DAY + pings["second"]
+    span = owner * SECONDS_PER_DAY + np.stack([stays["start_second"], stays["end_second"]])
+    begins, ends = np.searchsorted(timeline, span) + (pieces.first_index - pieces.starts)[owner]
+    skips = stays["end_index"] - stays["start_index"]
+    windows = _lists_by_piece(np.column_stack([begins, ends, skips]), owner, len(everyone))
+
+    before = pieces.context("open_move") or _guess_open_move(pieces, stays)
+    moves = zip(*(before[field].tolist() for field in _OPEN_MOVE))
+    events, after = zip(*map(_walk, moves, pieces.own_from.tolist(), cuts, windows))
+
+    def as_records(rows: list[tuple], owner: np.ndarray, fields: tuple[str, ...]) -> Records:
+        columns = dict(zip(fields, np.array(rows, dtype=int).reshape(-1, len(fields)).T))
+        start = columns["start_index"]
+        here = pings["second"][pieces.place(owner, start)]
+        second = np.where(start < pieces.first_index[owner], before["start_second"][owner], here)
+        return columns | {"owner": owner, "start_second": second}
+
+    flat = [event for of_piece in events for event in of_piece]
+    found = as_records(flat, everyone.repeat(list(map(len, events))), (*_OPEN_MOVE, "end_index"))
+    return found, before, as_records(after, everyone, _OPEN_MOVE)
+
+
+def _walk(move: tuple, unseen: int, cuts: list[int], stays: list[list[int]]) -> tuple[list, tuple]:
+    """Hop from stay to stay through one piece, from ping ``unseen`` on.
+
+    An event is the open move, followed by the index at which it ends or by :data:`_ENTERS_STAY`.
     """
-    stop = first + len(seconds)
+    start, list_from, step_from, next_stay = move
     cut_set, events = set(cuts), []
-
-    def clocked(move: OpenMove) -> OpenMove:
-        # A skip can land in a later piece, which then fills the time in.
-        inside = first <= move.start_index < stop
-        return move._replace(start_second=seconds[move.start_index - first]) if inside else move
-
-    def ends_move(index: int) -> bool:
-        return index in cut_set and index > move.list_from
-
     while True:
-        move = clocked(move)
-        unseen, entry = max(move.start_index, own_from), stop
-        if stays:
-            stay = stays[move.next_stay]
-            begins = first + bisect_left(seconds, stay["start_second"])
-            ends = first + bisect_left(seconds, stay["end_second"])
-            entry = next((i for i in range(max(begins, unseen), ends) if not ends_move(i)), stop)
-
-        for cut in filter(ends_move, cuts[bisect_left(cuts, unseen) : bisect_left(cuts, entry)]):
-            events.append((*move, cut))
-            move = OpenMove(cut, seconds[cut - first], cut, cut + 1, move.next_stay)
-        if entry == stop:
-            return events, move
-
-        if entry > move.start_index:
-            events.append((*move, entry))
-        events.append((*move, None))
-        resume = entry + stay["end_index"] - stay["start_index"]
-        move = move._replace(start_index=resume, next_stay=min(move.next_stay + 1, len(stays) - 1))
-        if resume > entry + 1:
-            move = move._replace(list_from=resume, step_from=resume)
+        # A move cannot be cut at the ping that its list starts with.
+        first_cut = max(unseen, start, list_from + 1)
+        begins, ends, skip = stays[next_stay] if stays else (0, 0, 0)
+        entry = max(begins, unseen, start)
+        while entry >= first_cut and entry in cut_set:
+            entry += 1
+
+        reached = bisect_left(cuts, entry) if entry < ends else len(cuts)
+        for cut in cuts[bisect_left(cuts, first_cut) : reached]:
+            events.append((start, list_from, step_from, next_stay, cut))
+            start, list_from, step_from = cut, cut, cut + 1
+        if entry >= ends:
+            return events, (start, list_from, step_from, next_stay)
+
+        if entry > start:
+            events.append((start, list_from, step_from, next_stay, entry))
+        events.append((start, list_from, step_from, next_stay, _ENTERS_STAY))
+        start, next_stay = entry + skip, min(next_stay + 1, len(stays) - 1)
+        if skip > 1:
+            list_from = step_from = start
+
+
+def _guess_open_move(pieces: Pieces, stays: Records) -> Records:
+    """A move that starts at the piece's first ping, with all stays before it behind."""
+    first, owner = pieces.first_index, stays["owner"]
+    passed = np.bincount(owner[stays["start_index"] < first[owner]], minlength=len(first))
+    return {
+        "start_index": first,
+        "list_from": first,
+        "step_from": first + 1,
+        "next_stay": np.minimum(passed, np.bincount(owner, minlength=len(first)) - 1),
+        "start_second": pieces.pings["second"][pieces.starts],
+    }
+
+
+def _lists_by_piece(values: np.ndarray, owner: np.ndarray, count: int) -> list[list]:
+    values, bounds = values.tolist(), np.searchsorted(owner, np.arange(count + 1)).tolist()
+    return [values[low:high] for low, high in zip(bounds, bounds[1:])]

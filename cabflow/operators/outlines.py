@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.arrays import array_sum, record, without_first, without_last
 from cabflow.functions.geo import mercator_x, mercator_y
-from cabflow.functions.vectorized import Lists, expand_ranges
+from cabflow.functions.vectorized import expand_ranges, pack, unpack
 from cabflow.operators.sequences import Sequences
 
 # A position this many degrees or less off a line is on it; doubles cannot tell more.
@@ -68,17 +68,20 @@ def simplified_positions(points: Column, tolerance_metres: float) -> Column:
 
     @F.arrow_udf("array<int>")
     def simplified_positions(batch: pa.Array) -> pa.Array:
-        lines = Lists.of(batch)
-        return lines.positions(_douglas_peucker(lines, tolerance_metres))
+        lines, offsets = unpack(batch)
+        kept = np.flatnonzero(_douglas_peucker(lines["x"], lines["y"], offsets, tolerance_metres))
+        owner = lines["owner"][kept]
+        return pack((kept - offsets[owner]).astype(np.int32), owner, len(batch))
 
     projected = F.transform(points, lambda p: record(x=mercator_x(p["lon"]), y=mercator_y(p["lat"])))
     return simplified_positions(projected)
 
 
-def _douglas_peucker(lines: Lists, tolerance: float) -> np.ndarray:
+def _douglas_peucker(
+    x: np.ndarray, y: np.ndarray, offsets: np.ndarray, tolerance: float
+) -> np.ndarray:
     """Split all open stretches of all lines at once, until none strays too far."""
-    x, y = lines.fields["x"], lines.fields["y"]
-    start, end = lines.offsets[:-1], lines.offsets[1:] - 1
+    start, end = offsets[:-1], offsets[1:] - 1
     keep = np.zeros(len(x), dtype=bool)
     keep[start] = keep[end] = True
     while (has_inner := end - start > 1).any():
@@ -102,7 +105,7 @@ def _hull(vertices: Column) -> Column:
 
     @F.arrow_udf("array<struct<lon:double,lat:double>>")
     def hull(batch: pa.Array) -> pa.Array:
-        fields, offsets = Lists.of(batch)
+        fields, offsets = unpack(batch)
         everything = list(zip(fields["lon"].tolist(), fields["lat"].tolist()))
         hulls = []
         for low, high in zip(offsets, offsets[1:]):

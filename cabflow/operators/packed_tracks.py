@@ -10,9 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cabflow.functions.vectorized import Records, expand_ranges, flat_map, struct_fields, unpack
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.sequences import PIECE, earlier_rows
 from cabflow.operators.tracks import PING_ORDER, VEHICLE_DAY, day_tracks
@@ -21,6 +24,43 @@ from cabflow.runtime import materialize
 PIECE_KEYS = [*VEHICLE_DAY, PIECE]
 
 
+class Pieces:
+    """A batch of :class:`PackedTracks` rows, as a kernel sees it.
+
+    ``pings`` holds the pings of all pieces end to end, each with its point ``index``. The other
+    attributes have one value per piece; ``starts`` and ``stops`` are places in ``pings``.
+    """
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        self.batch = batch
+        self.pings, offsets = unpack(batch["pings"])
+        self.starts, self.stops = offsets[:-1], offsets[1:]
+        self.first_index = batch["first_index"].to_numpy()
+        self.own_from = self.first_index + batch["borrowed"].to_numpy()
+        self.last_index = self.first_index + (self.stops - self.starts - 1)
+        self.ends_day = batch["ends_day"].to_numpy(zero_copy_only=False)
+        self._shift = self.starts - self.first_index
+        self.pings["index"] = np.arange(offsets[-1]) - self._shift[self.pings["owner"]]
+
+    def place(self, owner: np.ndarray, index: np.ndarray) -> np.ndarray:
+        """Where in ``pings`` a piece holds a point index, or else its nearest ping."""
+        return np.clip(index + self._shift[owner], self.starts[owner], self.stops[owner] - 1)
+
+    def own_pings(
+        self, owner: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For inclusive ranges of point indexes, the range and place of each ping a piece owns."""
+        low, high = np.maximum(low, self.own_from[owner]), np.minimum(high, self.last_index[owner])
+        return expand_ranges(low + self._shift[owner], high + self._shift[owner] + 1)
+
+    def context(self, name: str) -> Records | None:
+        """What was attached to the pieces of cut days under a name; ``None`` for whole days."""
+        if name not in self.batch.schema.names:
+            return None
+        column = self.batch[name]
+        return unpack(column)[0] if pa.types.is_list(column.type) else struct_fields(column)
+
+
 @dataclass(frozen=True)
 class PackedTracks:
     """One row per piece of a vehicle-day.
@@ -43,50 +83,37 @@ class PackedTracks:
     def of(cls, pings: DataFrame) -> PackedTracks:
         """Pack the usable pings of a ping table."""
         tracks = day_tracks(pings)
-        alone = {"borrowed": F.lit(0), "first_index": F.lit(1), "ends_day": F.lit(True)}
         if not tracks.pieces:
-            return cls(_pack(tracks.rows.withColumn(PIECE, F.lit(0))).withColumns(alone))
+            return cls(_pack_whole(tracks.rows))
 
-        whole = _pack(tracks.rows.where(F.col(PIECE) == 0)).withColumns(alone)
+        whole = _pack_whole(tracks.rows.where(F.col(PIECE) == 0))
         cut = tracks.rows.where(F.col(PIECE) > 0)
         places = broadcast_if_small(_places_in_day(cut), tracks.pieces)
         led = F.concat(F.array_compact(F.array("_before")), F.col("pings"))
-        packed = _pack(cut).join(places, PIECE_KEYS).withColumn("pings", led).drop("_before")
-        return cls(whole, materialize(packed), tracks.pieces)
-
-    @property
-    def rows(self) -> DataFrame:
-        """All pieces."""
-        return self.whole if self.cut is None else self.whole.unionByName(self.cut)
-
-    def with_columns(self, **columns: Column) -> PackedTracks:
-        """Add columns computed from each piece alone."""
-        cut = None if self.cut is None else self.cut.withColumns(columns)
-        return replace(self, whole=self.whole.withColumns(columns), cut=cut)
-
-    def drop(self, *names: str) -> PackedTracks:
-        """Remove columns."""
-        cut = None if self.cut is None else self.cut.drop(*names)
-        return replace(self, whole=self.whole.drop(*names), cut=cut)
-
-    def share(
-        self,
-        name: str,
-        digest: Column,
-        combine: Callable[[Column, WindowSpec], Column],
-        if_whole: Column,
-    ) -> PackedTracks:
-        """Add a column that combines a small ``digest`` of each piece of the vehicle-day."""
-        whole = self.whole.withColumn(name, if_whole)
-        if self.cut is None:
-            return replace(self, whole=whole)
-        cut = materialize(self.cut)
-        digests = cut.select(*PIECE_KEYS, digest.alias(name))
-        shared = digests.withColumn(name, combine(F.col(name), _along_day()))
-        return replace(self, whole=whole, cut=self._attach(cut, shared))
+        packed = _pack(cut, PIECE_KEYS).join(places, PIECE_KEYS).withColumn("pings", led)
+        return cls(whole, materialize(packed.drop("_before")), tracks.pieces)
+
+    def flat_map(self, kernel: Callable[[Pieces], Records], fields: str) -> DataFrame:
+        """The records that a kernel finds in all pieces, each with its vehicle-day."""
+        found = map_pieces(self.whole, kernel, fields)
+        if self.cut is not None:
+            found = found.union(map_pieces(self.cut, kernel, fields))
+        return found.drop(PIECE)
 
-    def settle(self, name: str, guess: Column, outcome: Column) -> PackedTracks:
-        """Add the struct column ``name``: the state with which a pass over the day enters a piece.
+    def attach(self, context: DataFrame, rows: int | None = None) -> PackedTracks:
+        """Give the cut pieces a further column, from a table keyed by piece or by vehicle-day.
+
+        Args:
+            rows: a bound on the records in ``context``, if there is more than one per piece.
+        """
+        keys = [key for key in PIECE_KEYS if key in context.columns]
+        small = broadcast_if_small(context, rows or self.cut_rows)
+        return replace(self, cut=self.cut.join(small, keys, "left"))
+
+    def settle(
+        self, name: str, advance: Callable[[Pieces], tuple[Records, Records]], fields: str
+    ) -> PackedTracks:
+        """Attach, as context ``name``, the state with which a pass over the day enters each piece.
 
         All pieces start from a guess at once. Each then takes over the fields that earlier pieces
         changed, and runs again if that differs from what it had assumed. When no piece has to run
@@ -94,49 +121,59 @@ class PackedTracks:
         started, so two passes are usually enough.
 
         Args:
-            guess: a plausible state, which must be right for the first piece of a day.
-            outcome: the state at the end of a piece, computed from column ``name``.
+            advance: gives each piece's state on entry and at its end. Without the context it
+                guesses the former, and the guess must be right for the first piece of a day.
         """
-        guessed = self.with_columns(**{name: guess})
-        if guessed.cut is None:
-            return guessed
+        if self.cut is None:
+            return self
+        names = [field.split()[0] for field in fields.split(",")]
+
+        def both_states(pieces: Pieces) -> Records:
+            entered, left = (
+                pa.StructArray.from_arrays([state[n] for n in names], names)
+                for state in advance(pieces)
+            )
+            return {"owner": np.arange(len(entered)), "entered": entered, "left": left}
 
-        handed_over = _handed_over(F.col(name), guessed.cut.schema[name].dataType.names)
-        outcomes = guessed.cut.select(*PIECE_KEYS, name, outcome.alias("_outcome"))
+        def run(pieces: DataFrame) -> DataFrame:
+            return map_pieces(pieces, both_states, f"entered struct<{fields}>, left struct<{fields}>")
+
+        agrees, outcomes = F.col(name) == F.col("entered"), run(self.cut)
         while True:
-            states = materialize(outcomes.withColumn("_handed", handed_over))
-            agrees = F.col("_handed") == F.col(name)
-            corrected = states.where(~agrees).select(*PIECE_KEYS, F.col("_handed").alias(name))
+            states = materialize(outcomes.withColumn(name, _handed_over(names)))
+            corrected = states.where(~agrees).select(*PIECE_KEYS, name)
             if corrected.isEmpty():
-                settled = self._attach(self.cut, states.select(*PIECE_KEYS, name))
-                return replace(guessed, cut=settled)
-            rerun = self._attach(self.cut, corrected).select(*PIECE_KEYS, name, outcome)
-            outcomes = states.where(agrees).drop("_handed").union(rerun)
-
-    def _attach(self, cut: DataFrame, per_piece: DataFrame) -> DataFrame:
-        return cut.join(broadcast_if_small(per_piece, self.cut_rows), PIECE_KEYS)
+                return self.attach(states.select(*PIECE_KEYS, name))
+            again = self.attach(corrected).cut.where(F.col(name).isNotNull())
+            outcomes = states.where(agrees).drop(name).union(run(again))
 
 
-def ping_at(index: Column) -> Column:
-    """The ping with a given point index, null unless the piece holds it."""
-    return F.get("pings", index - F.col("first_index"))
+def map_pieces(pieces: DataFrame, kernel: Callable[[Pieces], Records], fields: str) -> DataFrame:
+    """The records that a kernel finds in some pieces, each with the keys of its piece."""
+    return flat_map(pieces, PIECE_KEYS, lambda batch: kernel(Pieces(batch)), fields)
 
 
-def _along_day() -> WindowSpec:
+def along_day() -> WindowSpec:
+    """The window over the pieces of a vehicle-day."""
     return Window.partitionBy(*VEHICLE_DAY).orderBy(PIECE)
 
 
-def _pack(rows: DataFrame) -> DataFrame:
-    # Lists gain nothing from being started before the shuffle, so the rows are shuffled first.
-    pings = F.sort_array(F.collect_list(F.struct(*PING_ORDER)))
-    return rows.repartition(*PIECE_KEYS).groupBy(*PIECE_KEYS).agg(pings.alias("pings"))
+def _pack(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*PING_ORDER))).alias("pings"))
+
+
+def _pack_whole(rows: DataFrame) -> DataFrame:
+    # Pings arrive mixed, so lists would gain nothing from being started before the shuffle.
+    packed = _pack(rows.repartition(*VEHICLE_DAY), VEHICLE_DAY)
+    alone = {PIECE: 0, "borrowed": 0, "first_index": 1, "ends_day": True}
+    return packed.withColumns({name: F.lit(value) for name, value in alone.items()})
 
 
 def _places_in_day(cut: DataFrame) -> DataFrame:
     digests = cut.groupBy(*PIECE_KEYS).agg(
         F.count("*").alias("size"), F.max(F.struct(*PING_ORDER)).alias("last")
     )
-    day = _along_day()
+    day = along_day()
     pings_before = F.sum("size").over(earlier_rows(day)).cast("int")
     return digests.select(
         *PIECE_KEYS,
@@ -147,13 +184,13 @@ def _places_in_day(cut: DataFrame) -> DataFrame:
     )
 
 
-def _handed_over(state: Column, fields: list[str]) -> Column:
+def _handed_over(fields: list[str]) -> Column:
     """Per field, the latest change made by an earlier piece, else the day's initial value."""
-    day, outcome = _along_day(), F.col("_outcome")
+    day, entered, left = along_day(), F.col("entered"), F.col("left")
 
     def latest(field: str) -> Column:
-        change = F.when(outcome[field] != state[field], outcome[field])
+        change = F.when(left[field] != entered[field], left[field])
         changed = F.last(change, ignorenulls=True).over(earlier_rows(day))
-        return F.coalesce(changed, F.first(state[field]).over(day)).alias(field)
+        return F.coalesce(changed, F.first(entered[field]).over(day)).alias(field)
 
     return F.struct(*map(latest, fields))

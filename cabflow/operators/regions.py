@@ -1,119 +1,157 @@
-"""Point-in-polygon lookup of administrative areas, as one equi-join on a grid cell.
+"""Point-in-polygon lookup of administrative areas.
 
-A horizontal ray from a point can only meet edges at the point's latitude. The index therefore has
-one row per flat grid cell, listing the areas that may reach into the cell, each with just its
-edges in the cell's band of latitudes. A point joins exactly one such row and casts its ray there,
-so points are neither multiplied nor regrouped, and a long coastline costs no more than a square.
+An area contains what lies inside an odd number of its rings and on none of its edges, taking
+longitude and latitude as plane coordinates. A ray cast east from a point can only meet edges at the
+point's latitude, so edges are filed in horizontal bands and a long coast costs no more than a square.
+
+Like any join, the lookup has two strategies with the same result. Boundaries that are measured to
+be small are broadcast, and the points stay where they are. Larger ones are joined on a grid cell.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.arrays import array_sum, evaluated_once, without_first, without_last
-from cabflow.operators.joins import broadcast_if_small
-from cabflow.runtime import materialize
+from cabflow.functions.arrays import evaluated_once, without_first, without_last
+from cabflow.functions.polygons import first_containing, index_polygons
+from cabflow.runtime import materialize, max_broadcast_rows
 
 AREA_NAMES = ["sub_district", "district", "province"]
 
-# How many cells span an area of root-mean-square extent. The index thus grows with the number
-# of areas alone, however unequal their sizes.
-_COLUMNS_PER_AREA = 3
-_BANDS_PER_AREA = 16
-_SMALLEST_CELL_DEGREES = 1e-4
+_AREA = ["region_idx", *AREA_NAMES]
 
 
-@dataclass(frozen=True)
-class AreaIndex:
+class AreaIndex(ABC):
     """Areas arranged for lookup. Build it once with :meth:`of` and use it for many tables."""
 
-    cells: DataFrame
-    cell_width: float
-    cell_height: float
-
-    @classmethod
-    def of(cls, areas: DataFrame) -> AreaIndex:
+    @staticmethod
+    def of(areas: DataFrame) -> AreaIndex:
         """Index a table with ``region_idx``, the :data:`AREA_NAMES` and closed ``rings``."""
-        vertices = F.flatten("rings")
-        extents = (F.array_max(vertices[c]) - F.array_min(vertices[c]) for c in ("lon", "lat"))
-        width, height = areas.agg(*(F.sqrt(F.avg(extent**2)) for extent in extents)).first()
-        width = max((width or 0) / _COLUMNS_PER_AREA, _SMALLEST_CELL_DEGREES)
-        height = max((height or 0) / _BANDS_PER_AREA, _SMALLEST_CELL_DEGREES)
-
-        cells = materialize(_index_cells(areas, width, height))
-        edges_in_cell = array_sum(F.transform("_candidates", lambda area: F.size(area["edges"])))
-        edges = cells.agg(F.sum(edges_in_cell)).first()[0] or 0
-        return cls(broadcast_if_small(cells, edges), width, height)
+        vertices = areas.agg(F.sum(F.size(F.flatten("rings")))).first()[0] or 0
+        is_small = 0 < vertices <= max_broadcast_rows(areas.sparkSession)
+        return _BroadcastIndex(areas) if is_small else _GridIndex(areas)
 
-    def locate(self, points: DataFrame, prefix: str = "") -> DataFrame:
+    def locate(self, points: DataFrame, *prefixes: str) -> DataFrame:
         """Add the ``region_idx`` and names of the area that holds ``lat`` and ``lon``.
 
-        An area contains what lies inside an odd number of its rings and on none of its edges.
         Of overlapping areas the lowest ``region_idx`` wins. Outside all areas ``region_idx`` is
         null and the names are empty. ``points`` may be a stream.
 
         Args:
-            prefix: put before the names of both the coordinates read and the columns added.
+            prefixes: for rows with several positions, what precedes the names of both the
+                coordinates that are read and the columns that are added.
         """
-        lat, lon = F.col(f"{prefix}lat"), F.col(f"{prefix}lon")
-        cell = {"_column": F.floor(lon / self.cell_width), "_band": F.floor(lat / self.cell_height)}
-        containing = F.filter("_candidates", lambda area: _contains(area, lat, lon))
-        joined = points.withColumns(cell).join(self.cells, list(cell), "left")
-        found = joined.select(
-            *points.columns, evaluated_once(F.get(containing, 0)["area"]).alias("_area")
-        )
-        area = F.col("_area")
-        names = {prefix + n: F.when(area.isNull(), "").otherwise(area[n]) for n in AREA_NAMES}
-        return found.withColumns({f"{prefix}region_idx": area["region_idx"], **names}).drop("_area")
+        prefixes, columns = prefixes or ("",), {}
+        for prefix in prefixes:
+            area = F.col(f"{prefix}area")
+            columns[f"{prefix}region_idx"] = area["region_idx"]
+            columns |= {prefix + n: F.when(area.isNull(), "").otherwise(area[n]) for n in AREA_NAMES}
+        found = self._with_areas(points, prefixes).withColumns(columns)
+        return found.drop(*(f"{prefix}area" for prefix in prefixes))
+
+    @abstractmethod
+    def _with_areas(self, points: DataFrame, prefixes: tuple[str, ...]) -> DataFrame:
+        """Add ``<prefix>area``, a struct of the area's number and names, or null."""
+
+
+class _BroadcastIndex(AreaIndex):
+    """Every executor holds all edges."""
+
+    def __init__(self, areas: DataFrame) -> None:
+        table = areas.select(*_AREA, "rings").toArrow().sort_by("region_idx").combine_chunks()
+        labels, rings = table.select(_AREA).to_struct_array().chunk(0), table["rings"].chunk(0)
+        shared = areas.sparkSession.sparkContext.broadcast((index_polygons(rings), labels))
+
+        @F.arrow_udf(areas.select(*_AREA).schema.toNullable())
+        def find_area(lon: pa.Array, lat: pa.Array) -> pa.Array:
+            polygons, labels = shared.value
+            found = first_containing(polygons, np.asarray(lon), np.asarray(lat))
+            return labels.take(pa.array(found, mask=found < 0))
 
+        self._find_area = find_area
 
-def _index_cells(areas: DataFrame, width: float, height: float) -> DataFrame:
-    cores = areas.sparkSession.sparkContext.defaultParallelism
+    def _with_areas(self, points: DataFrame, prefixes: tuple[str, ...]) -> DataFrame:
+        areas = (self._find_area(f"{p}lon", f"{p}lat").alias(f"{p}area") for p in prefixes)
+        # Generated columns, so that no later filter on them repeats the lookup.
+        return points.select("*", F.inline(F.array(F.struct(*areas))))
+
+
+class _GridIndex(AreaIndex):
+    """One row per flat grid cell lists the areas that may reach into it, with their edges there.
+
+    A point joins exactly one such row, so points are neither multiplied nor regrouped.
+    """
+
+    # How many cells span an area of root-mean-square extent. The index thus grows with the number
+    # of areas alone, however unequal their sizes.
+    _COLUMNS_PER_AREA, _BANDS_PER_AREA = 4, 32
+    _SMALLEST_CELL_DEGREES = 1e-4
+
+    def __init__(self, areas: DataFrame) -> None:
+        vertices = F.flatten("rings")
+        extents = (F.array_max(vertices[c]) - F.array_min(vertices[c]) for c in ("lon", "lat"))
+        width, height = areas.agg(*(F.sqrt(F.avg(extent**2)) for extent in extents)).first()
+        self._width = max((width or 0) / self._COLUMNS_PER_AREA, self._SMALLEST_CELL_DEGREES)
+        self._height = max((height or 0) / self._BANDS_PER_AREA, self._SMALLEST_CELL_DEGREES)
+
+        bands = (
+            _edges(areas)
+            .withColumn("_band", _each_cell(F.col("y1"), F.col("y2"), self._height))
+            .groupBy(*_AREA, "_band")
+            .agg(
+                F.min(F.least("x1", "x2")).alias("west"),
+                F.max(F.greatest("x1", "x2")).alias("east"),
+                F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
+            )
+        )
+        candidate = F.struct(F.struct(*_AREA).alias("area"), "west", "east", "edges")
+        self._cells = materialize(
+            bands.withColumn("_column", _each_cell(F.col("west"), F.col("east"), self._width))
+            .groupBy("_column", "_band")
+            .agg(F.sort_array(F.collect_list(candidate)).alias("_candidates"))
+        ).hint("merge")
+
+    def _with_areas(self, points: DataFrame, prefixes: tuple[str, ...]) -> DataFrame:
+        for prefix in prefixes:
+            lat, lon = F.col(f"{prefix}lat"), F.col(f"{prefix}lon")
+            cell = {"_column": F.floor(lon / self._width), "_band": F.floor(lat / self._height)}
+            area = evaluated_once(_first_candidate_around(lat, lon)).alias(f"{prefix}area")
+            joined = points.withColumns(cell).join(self._cells, list(cell), "left")
+            points = joined.select(*points.columns, area)
+        return points
+
+
+def _edges(areas: DataFrame) -> DataFrame:
     ring, a, b = F.col("ring"), F.col("a"), F.col("b")
     sides = F.arrays_zip(without_last(ring).alias("a"), without_first(ring).alias("b"))
     # Every edge points north, so neighbours that share it compute the very same crossing.
     south = F.when(a["lat"] <= b["lat"], a).otherwise(b)
     north = F.when(a["lat"] <= b["lat"], b).otherwise(a)
-    edges = (
-        areas.repartition(cores, "region_idx")
-        .withColumn("ring", F.explode("rings"))
-        .select("region_idx", *AREA_NAMES, F.inline(sides))
-        .withColumns({"x1": south["lon"], "y1": south["lat"]})
-        .withColumns({"x2": north["lon"], "y2": north["lat"]})
-    )
-    bands = (
-        edges.withColumn("_band", _each_cell(F.col("y1"), F.col("y2"), height))
-        .groupBy("region_idx", *AREA_NAMES, "_band")
-        .agg(
-            F.min(F.least("x1", "x2")).alias("west"),
-            F.max(F.greatest("x1", "x2")).alias("east"),
-            F.collect_list(F.struct("x1", "y1", "x2", "y2")).alias("edges"),
-        )
-    )
-    candidate = F.struct(F.struct("region_idx", *AREA_NAMES).alias("area"), "west", "east", "edges")
-    return (
-        bands.withColumn("_column", _each_cell(F.col("west"), F.col("east"), width))
-        .groupBy("_column", "_band")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("_candidates"))
-    )
+    ends = {"x1": south["lon"], "y1": south["lat"], "x2": north["lon"], "y2": north["lat"]}
+    rings = areas.withColumn("ring", F.explode("rings"))
+    return rings.select(*_AREA, F.inline(sides)).withColumns(ends)
 
 
 def _each_cell(low: Column, high: Column, size: float) -> Column:
     return F.explode(F.sequence(F.floor(low / size), F.floor(high / size)))
 
 
-def _contains(candidate: Column, lat: Column, lon: Column) -> Column:
-    """The parity of the edges east of the point; touching an edge turns it to null for good."""
-
+def _first_candidate_around(lat: Column, lon: Column) -> Column:
     def cross(inside: Column, edge: Column) -> Column:
+        """Flip the parity for an edge east of the point; touching one makes it null for good."""
         x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
         side = (x2 - x1) * (lat - y1) - (y2 - y1) * (lon - x1)
         touches = (side == 0) & lon.between(F.least(x1, x2), F.greatest(x1, x2))
         passes = (lat < y2) & (side > 0)
         return F.when((lat < y1) | (lat > y2), inside).when(~touches, inside != passes)
 
-    within_reach = lon.between(candidate["west"], candidate["east"])
-    return within_reach & F.aggregate(candidate["edges"], F.lit(False), cross)
+    def contains(candidate: Column) -> Column:
+        within_reach = lon.between(candidate["west"], candidate["east"])
+        return within_reach & F.aggregate(candidate["edges"], F.lit(False), cross)
+
+    return F.get(F.filter("_candidates", contains), 0)["area"]

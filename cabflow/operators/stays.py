@@ -2,6 +2,7 @@
 
 A day's first ping is an *anchor*. The first later ping farther than ``max_distance`` from it
 closes the anchor's *segment* and is the next anchor. A segment that lasts long enough is a *stay*.
+Each anchor depends on the one before, which is why this step is not a window function.
 """
 
 from __future__ import annotations
@@ -10,16 +11,20 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cabflow.functions.arrays import without_first
 from cabflow.functions.geo import EARTH_RADIUS_KM
-from cabflow.functions.kinematics import minutes
-from cabflow.functions.vectorized import Lists
-from cabflow.operators.packed_tracks import PackedTracks
-from cabflow.operators.sequences import all_rows
+from cabflow.functions.kinematics_numpy import Positions, minutes
+from cabflow.functions.vectorized import Records, pick
+from cabflow.operators.packed_tracks import PackedTracks, Pieces, map_pieces
+from cabflow.operators.tracks import VEHICLE_DAY
+from cabflow.runtime import materialize
+
+# The exit is the closing ping; in a day's last segment, which has none, it equals the end.
+SEGMENT = (
+    "start_index int, end_index int, exit_index int, "
+    "start_second int, end_second int, exit_second int"
+)
 
 
 @dataclass(frozen=True)
@@ -34,105 +39,88 @@ class StayRule:
             raise ValueError(f"Expected a distance of 0 or more and a positive duration: {self}")
 
 
-def with_segments(tracks: PackedTracks, max_distance: float) -> PackedTracks:
-    """Add ``segments``, the anchor segments that close in each piece.
-
-    Each has a ``start_index`` and ``end_index``, the ``start_second`` and ``end_second`` of those
-    pings, and the ``exit_second`` of the closing ping, which is null for a day's last segment.
-    """
-    anchors = _anchor_positions(max_distance)
-    last_anchor = F.transform(F.slice(anchors, -1, 1), _anchor)[0]
-    segments = F.zip_with("_anchors", without_first(F.col("_anchors")), _segment)
-    closed = F.filter(segments, lambda s: s["exit_second"].isNotNull() | F.col("ends_day"))
-    return (
-        tracks.settle("_anchor", guess=_as_anchor(F.lit(0)), outcome=last_anchor)
-        .with_columns(_anchors=anchors)
-        .with_columns(segments=closed)
-        .drop("_anchor", "_anchors")
-    )
+def with_anchors(tracks: PackedTracks, max_distance: float) -> PackedTracks:
+    """Tell each cut piece the anchor that it is entered with, as :func:`find_segments` needs."""
 
+    def advance(pieces: Pieces) -> tuple[Records, Records]:
+        places, anchors = _find_anchors(pieces, max_distance)
+        first, after_last = np.searchsorted(places, [pieces.starts, pieces.stops])
+        return pick(anchors, first), pick(anchors, after_last - 1)
 
-def is_stay(segment: Column, max_duration: Column | float) -> Column:
-    """Whether a segment lasts the duration, and its closing (or last) ping comes even later."""
-    start, end = segment["start_second"], segment["end_second"]
-    left = F.coalesce(segment["exit_second"], end)
-    return (minutes(end - start) >= max_duration) & (minutes(left - start) > max_duration)
+    state = "index int, second int, lat double, lon double"
+    return tracks.settle(_anchor_context(max_distance), advance, state)
 
 
-def with_stays(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
-    """Add ``stays``, those that close in each piece, and ``day_stays``, those of its whole day.
+def with_day_stays(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
+    """Tell each cut piece the stays of its whole day, as :func:`day_stays` needs.
 
     Stays do not overlap in time, so a day has at most 1440 / ``max_duration`` of them.
     """
-    stays = F.filter("segments", lambda segment: is_stay(segment, rule.max_duration))
-    found = with_segments(tracks, rule.max_distance).with_columns(stays=stays).drop("segments")
-    return found.share(
-        "day_stays",
-        digest=F.col("stays"),
-        combine=lambda own, day: F.flatten(F.collect_list(own).over(all_rows(day))),
-        if_whole=F.col("stays"),
-    )
+    if tracks.cut is None:
+        return tracks
+    anchored = with_anchors(tracks, rule.max_distance).cut
+    stays = materialize(map_pieces(anchored, lambda p: find_stays(p, rule), SEGMENT))
+    stay = F.struct(*(field.split()[0] for field in SEGMENT.split(",")))
+    listed = stays.groupBy(*VEHICLE_DAY).agg(F.sort_array(F.collect_list(stay)).alias("day_stays"))
+    return tracks.attach(listed, stays.count())
 
 
-def _as_anchor(position: Column) -> Column:
-    ping = F.get("pings", position)
-    index = (F.col("first_index") + position).alias("index")
-    return F.struct(index, *(ping[field].alias(field) for field in ("second", "lat", "lon")))
+def find_segments(pieces: Pieces, max_distance: float) -> Records:
+    """The :data:`SEGMENT` of each anchor that is closed in a piece, or that ends its day."""
+    places, anchors = _find_anchors(pieces, max_distance)
+    owner, pings = anchors["owner"], pieces.pings
+    end = np.append(places[1:], pieces.stops[-1]) - 1
+    closed = end + 1 < pieces.stops[owner]
+    segments = {"owner": owner}
+    for field in ("index", "second"):
+        segments[f"start_{field}"] = anchors[field]
+        segments[f"end_{field}"] = pings[field][end]
+        segments[f"exit_{field}"] = pings[field][end + closed]
+    return pick(segments, closed | pieces.ends_day[owner])
 
 
-def _anchor(position: Column) -> Column:
-    """Position 0 stands for the anchor that the piece was entered with."""
-    return F.when(position == 0, F.col("_anchor")).otherwise(_as_anchor(position))
+def long_enough(segments: Records, max_duration: float) -> Records:
+    """The segments that last the duration, and whose exit comes even later."""
+    start = segments["start_second"]
+    lasts, left = minutes(segments["end_second"] - start), minutes(segments["exit_second"] - start)
+    return pick(segments, (lasts >= max_duration) & (left > max_duration))
 
 
-def _segment(start: Column, closing: Column) -> Column:
-    end = F.coalesce(closing, F.size("pings")) - 1
-    return F.struct(
-        _anchor(start)["index"].alias("start_index"),
-        (F.col("first_index") + end).alias("end_index"),
-        _anchor(start)["second"].alias("start_second"),
-        F.get("pings", end)["second"].alias("end_second"),
-        F.get("pings", closing)["second"].alias("exit_second"),
-    )
+def find_stays(pieces: Pieces, rule: StayRule) -> Records:
+    """The stays among :func:`find_segments`."""
+    return long_enough(find_segments(pieces, rule.max_distance), rule.max_duration)
 
 
-def _anchor_positions(max_distance: float) -> Column:
-    @F.arrow_udf("array<int>")
-    def anchor_positions(pings: pa.Array, entered_lat: pa.Array, entered_lon: pa.Array) -> pa.Array:
-        pieces = Lists.of(pings)
-        lat, lon, firsts = pieces.fields["lat"], pieces.fields["lon"], pieces.offsets[:-1]
-        lat[firsts], lon[firsts] = entered_lat.to_numpy(), entered_lon.to_numpy()
-        return pieces.positions(_mark_anchors(lat, lon, firsts, max_distance))
+def day_stays(pieces: Pieces, rule: StayRule) -> Records:
+    """For each piece, the stays of its whole day in order."""
+    return pieces.context("day_stays") or find_stays(pieces, rule)
 
-    return anchor_positions("pings", "_anchor.lat", "_anchor.lon")
 
+def _anchor_context(max_distance: float) -> str:
+    return f"anchor_{max_distance}".replace(".", "_")
 
-def _mark_anchors(
-    lat: np.ndarray, lon: np.ndarray, firsts: np.ndarray, max_distance: float
-) -> np.ndarray:
-    """Flag the anchors of many tracks that lie end to end and begin at ``firsts``.
 
-    A step longer than the circle's diameter leaves it wherever the anchor is. Such steps cut the
-    tracks into independent runs, and all runs then advance together, one ping at a time.
-    """
-    sin, cos, lon = np.sin(np.radians(lat)), np.cos(np.radians(lat)), np.radians(lon)
-
-    def km(a: np.ndarray | slice, b: np.ndarray | slice) -> np.ndarray:
-        cosine = sin[a] * sin[b] + cos[a] * cos[b] * np.cos(lon[b] - lon[a])
-        angle = np.arccos(np.where(np.abs(cosine) > 1, 1, cosine))
-        return np.rint(angle * EARTH_RADIUS_KM * 100) / 100
+def _find_anchors(pieces: Pieces, max_distance: float) -> tuple[np.ndarray, Records]:
+    """The places of the anchors, and the anchors. A piece's first is the one it is entered with."""
+    pings = dict(pieces.pings)
+    for field, values in (pieces.context(_anchor_context(max_distance)) or {}).items():
+        pings[field] = pings[field].copy()
+        pings[field][pieces.starts] = values
+    positions = Positions(pings["lat"], pings["lon"])
 
-    # The margin covers three roundings. Antipodes can measure 0 km, so they prove nothing.
-    diameter = 2 * max_distance + 0.02
-    steps = km(slice(None, -1), slice(1, None))
-    is_anchor = np.zeros(len(lat), dtype=bool)
-    is_anchor[1:] = (steps > diameter) & (steps < math.pi * EARTH_RADIUS_KM - diameter)
-    is_anchor[firsts] = True
+    # A step longer than the circle's diameter leaves it wherever the anchor is. The margin covers
+    # three roundings. Antipodes can measure 0 km, so steps of that length prove nothing.
+    diameter, steps = 2 * max_distance + 0.02, positions.steps_km()
+    is_anchor = np.append(True, (steps > diameter) & (steps < math.pi * EARTH_RADIUS_KM - diameter))
+    is_anchor[pieces.starts] = True
 
+    # The runs between those certain anchors are independent, so all advance together.
     anchor = np.flatnonzero(is_anchor)
-    ping, stop = anchor + 1, np.append(anchor[1:], len(lat))
+    ping, stop = anchor + 1, np.append(anchor[1:], len(is_anchor))
     while (running := ping < stop).any():
         anchor, ping, stop = anchor[running], ping[running], stop[running]
-        is_anchor[ping] = km(anchor, ping) > max_distance
+        is_anchor[ping] = positions.km(anchor, ping) > max_distance
         anchor, ping = np.where(is_anchor[ping], ping, anchor), ping + 1
-    return is_anchor
+
+    places = np.flatnonzero(is_anchor)
+    return places, pick(pings, places)

@@ -113,7 +113,7 @@ def rides_with_ends(trips: DataFrame) -> DataFrame:
 
 def located_rides(trips: DataFrame, areas: AreaIndex) -> DataFrame:
     """:func:`rides_with_ends`, with the area names of both ends. Nothing is shuffled."""
-    return areas.locate(areas.locate(rides_with_ends(trips), "origin_"), "destination_")
+    return areas.locate(rides_with_ends(trips), "origin_", "destination_")
 
 
 def speed_points(trips: DataFrame) -> DataFrame:

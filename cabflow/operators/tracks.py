@@ -41,15 +41,19 @@ def day_tracks(pings: DataFrame) -> Sequences:
 
 
 def stepped_tracks(pings: DataFrame, **scans: Scan) -> Sequences:
-    """Day tracks in which each ping has its ``point_index`` and the step that leads into it.
+    """The :func:`day_tracks` of some pings, :func:`with_steps`."""
+    return with_steps(day_tracks(pings), **scans)
+
+
+def with_steps(tracks: Sequences, **scans: Scan) -> Sequences:
+    """Give each ping its ``point_index`` and the step that leads into it.
 
     The step is ``before`` (the previous ping), ``distance``, ``duration`` and ``speed``; all
     four are null for a day's first ping. Further ``scans`` share the same window.
     """
     before = F.col("before")
     return (
-        day_tracks(pings)
-        .numbered("point_index", before=previous(*PING_ORDER), **scans)
+        tracks.numbered("point_index", before=previous(*PING_ORDER), **scans)
         .with_columns(
             distance=distance_km(before, F.struct("lat", "lon")),
             duration=minutes(F.col("second") - before["second"]),

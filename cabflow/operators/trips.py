@@ -6,32 +6,42 @@ measures and the area lookup all happen in the stage after that shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.arrays import array_sum
+from cabflow.functions import kinematics_numpy
 from cabflow.functions.clock import clock_text, month_text
-from cabflow.functions.kinematics import minutes, round2, speed_kmh, steps_along
+from cabflow.functions.kinematics import minutes, round2, speed_kmh
 from cabflow.functions.point_lists import point
-from cabflow.operators.episodes import stay_span, with_episodes
-from cabflow.operators.packed_tracks import PIECE_KEYS, PackedTracks
+from cabflow.functions.vectorized import Records, pack, pick
+from cabflow.operators.episodes import EPISODE, as_episodes, find_episodes, with_open_moves
+from cabflow.operators.packed_tracks import PIECE_KEYS, PackedTracks, Pieces, map_pieces
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.sequences import PIECE
-from cabflow.operators.stays import StayRule, with_stays
+from cabflow.operators.stays import StayRule, find_stays, with_anchors
 from cabflow.operators.tracks import VEHICLE_DAY
 from cabflow.runtime import materialize, max_group_rows
 from cabflow.sources import schemas
 
+_SUMS = (
+    f"{EPISODE}, km double, speeds array<double>, lat_sum double, lon_sum double, "
+    f"route {schemas.POINT_LIST}"
+)
+
 
 def build_trips(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule()) -> DataFrame:
     """The trip table of some pings: one row per STAY or MOVE episode of each vehicle-day."""
-    tracks = with_episodes(PackedTracks.of(pings), rule)
-    episodes = areas.locate(_measure(tracks, F.col("episodes")))
+    tracks = with_open_moves(PackedTracks.of(pings), rule)
+    episodes = areas.locate(_measure(tracks, lambda pieces: find_episodes(pieces, rule)))
     centroid = F.array(point(F.lit(None), F.col("lat"), F.col("lon")))
-    route = F.transform("route", lambda p: point(clock_text(p["second"]), p["lat"], p["lon"]))
     return episodes.withColumns(
         {
-            "point_list": F.when(F.col("mobility_type") == "STAY", centroid).otherwise(route),
+            "mobility_type": mobility_type(),
+            "point_list": F.when(F.col("is_stay"), centroid).otherwise(F.col("route")),
             "partition_month": month_text(F.col("trip_date")),
         }
     ).select(*schemas.TRIPS)
@@ -39,115 +49,104 @@ def build_trips(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule())
 
 def build_stays(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule()) -> DataFrame:
     """Every stay with its measures, its centroid as ``lat`` and ``lon``, and its area."""
-    tracks = with_stays(PackedTracks.of(pings), rule)
-    return areas.locate(_measure(tracks, F.transform("stays", stay_span)).drop("route"))
+    tracks = with_anchors(PackedTracks.of(pings), rule.max_distance)
+    return areas.locate(_measure(tracks, lambda pieces: as_episodes(find_stays(pieces, rule))))
+
+
+def mobility_type() -> Column:
+    """``STAY`` or ``MOVE``, for a row with the fields of an episode."""
+    return F.when(F.col("is_stay"), "STAY").otherwise("MOVE")
+
 
+def _measure(tracks: PackedTracks, find: Callable[[Pieces], Records]) -> DataFrame:
+    """One row per episode, with its totals, its ``route`` if it is a move, else its centroid."""
 
-def _measure(tracks: PackedTracks, spans: Column) -> DataFrame:
-    """One row per span, with its totals, its ``route`` if it is a move, else its centroid."""
-    tracks = tracks.with_columns(_spans=spans)
-    within_piece = tracks.rows.withColumn("_spans", F.filter("_spans", _lies_in_piece))
-    sums = _partial_sums(within_piece).drop(PIECE)
+    def sums_within_piece(pieces: Pieces) -> Records:
+        episodes = find(pieces)
+        return _partial_sums(pieces, pick(episodes, _lie_in_piece(pieces, episodes)))
+
+    sums = tracks.flat_map(sums_within_piece, _SUMS)
     if tracks.cut is not None:
-        sums = sums.unionByName(_sums_across_pieces(tracks.cut))
+        sums = sums.unionByName(_sums_across_pieces(tracks, find))
 
     pings = F.col("end_index") - F.col("list_from") + 1
     steps = F.col("step_to") - F.col("step_from") + 1
-    totals = sums.select("*", "span.*").withColumns(
+    distance, duration = round2(F.col("km")), minutes(F.col("end_second") - F.col("start_second"))
+    return sums.withColumns(
         {
-            "total_distance": round2(F.col("km")),
-            "total_time": minutes(F.col("end_second") - F.col("start_second")),
-            "average_speed": _median_speed(F.col("speeds"), steps),
+            "total_distance": distance,
+            "total_time": duration,
+            "overall_speed": speed_kmh(distance, duration),
+            "average_speed": _median_speed(F.sort_array("speeds"), steps),
             "start_time": clock_text(F.col("start_second")),
             "end_time": clock_text(F.col("end_second")),
             "total_points": pings,
-            "lat": F.col("lat_sum") / pings,
-            "lon": F.col("lon_sum") / pings,
+            "lat": F.when(F.col("is_stay"), F.col("lat_sum") / pings),
+            "lon": F.when(F.col("is_stay"), F.col("lon_sum") / pings),
         }
     )
-    overall = speed_kmh(F.col("total_distance"), F.col("total_time"))
-    return totals.withColumn("overall_speed", overall).drop("span", "speeds", "lat_sum", "lon_sum")
-
-
-def _last_index() -> Column:
-    return F.col("first_index") + F.size("pings") - 1
-
 
-def _lies_in_piece(span: Column) -> Column:
-    own_from = F.col("first_index") + F.col("borrowed")
-    return (span["step_from"] > own_from) & (span["step_to"] <= _last_index())
 
+def _lie_in_piece(pieces: Pieces, episodes: Records) -> np.ndarray:
+    owner = episodes["owner"]
+    starts_here = episodes["step_from"] > pieces.own_from[owner]
+    return starts_here & (episodes["step_to"] <= pieces.last_index[owner])
 
-def _pings_between(low: Column, high: Column, skip: Column) -> Column:
-    """The pings from index ``low`` through ``high`` that the piece holds after its first ``skip``."""
-    start = F.greatest(low - F.col("first_index"), skip)
-    length = F.greatest(high - F.col("first_index") - start + 1, F.lit(0))
-    return F.slice("pings", start + 1, length)
 
-
-def _partial_sums(pieces: DataFrame) -> DataFrame:
-    """What each piece contributes to each of its ``_spans``."""
-    parts = F.transform(
-        "_spans",
-        lambda span: F.struct(
-            span.alias("span"),
-            _pings_between(span["list_from"], span["end_index"], F.col("borrowed")).alias("own"),
-            _pings_between(span["step_from"] - 1, span["step_to"], F.lit(0)).alias("path"),
-        ),
-    )
-    steps = steps_along(F.col("path"), lambda ping: ping["second"])
-    path_from = F.greatest(F.col("span.step_from") - 1, F.col("first_index"))
+def _partial_sums(pieces: Pieces, episodes: Records) -> Records:
+    """What a piece contributes to the measures of each episode that it is given."""
+    pings, owner, count = pieces.pings, episodes["owner"], len(episodes["owner"])
+    of_step, into = pieces.own_pings(owner, episodes["step_from"], episodes["step_to"])
+    km = kinematics_numpy.Positions(pings["lat"], pings["lon"]).steps_km()[into - 1]
+    duration = kinematics_numpy.minutes(np.diff(pings["second"])[into - 1])
+    speed = kinematics_numpy.speed_kmh(km, duration)
     # The step out of a stay counts for its median speed but not for its distance.
-    inner_steps = F.greatest(F.col("span.end_index") - path_from, F.lit(0))
-    stays = F.col("span.mobility_type") == "STAY"
-    return (
-        pieces.select(*PIECE_KEYS, "first_index", F.inline(parts))
-        .withColumn("steps", steps)
-        .select(
-            *PIECE_KEYS,
-            "span",
-            array_sum(F.slice("steps.distance", 1, inner_steps)).alias("km"),
-            F.sort_array(F.array_remove("steps.speed", 0.0)).alias("speeds"),
-            F.when(stays, array_sum(F.col("own.lat"))).alias("lat_sum"),
-            F.when(stays, array_sum(F.col("own.lon"))).alias("lon_sum"),
-            F.when(~stays, F.col("own")).alias("route"),
-        )
-    )
-
-
-def _sums_across_pieces(cut: DataFrame) -> DataFrame:
-    """Send each span that crosses pieces to all pieces it touches, and add their parts up."""
-    block = max_group_rows(cut.sparkSession)
-
-    def each_block(low: Column, high: Column) -> Column:
-        return F.explode(F.sequence(F.floor(low / block), F.floor(high / block))).alias("block")
-
-    crossing = F.filter("_spans", lambda span: ~_lies_in_piece(span)).alias("crossing")
-    directory = materialize(
-        cut.select(*PIECE_KEYS, "first_index", _last_index().alias("last_index"), crossing)
-    )
-    low, high = F.col("span.step_from") - 1, F.col("span.step_to")
+    inner_km = km * (pings["index"][into] <= episodes["end_index"][of_step])
+
+    of_ping, place = pieces.own_pings(owner, episodes["list_from"], episodes["end_index"])
+    moving = ~episodes["is_stay"][of_ping]
+    second, lat, lon = (pings[field][place[moving]] for field in ("second", "lat", "lon"))
+    time = pa.array(second, pa.time32("s")).cast(pa.string())
+    route = pa.StructArray.from_arrays([time, lat, lon], ["time", "lat", "lon"])
+    return episodes | {
+        "km": np.bincount(of_step, inner_km, count),
+        "speeds": pack(speed[speed > 0], of_step[speed > 0], count),
+        "lat_sum": np.bincount(of_ping, pings["lat"][place], count),
+        "lon_sum": np.bincount(of_ping, pings["lon"][place], count),
+        "route": pack(route, of_ping[moving], count),
+    }
+
+
+def _sums_across_pieces(tracks: PackedTracks, find: Callable[[Pieces], Records]) -> DataFrame:
+    """Send each episode that crosses pieces to all pieces it touches, and add their parts up."""
+    block = max_group_rows(tracks.cut.sparkSession)
+
+    def find_crossing(pieces: Pieces) -> Records:
+        episodes = find(pieces)
+        return pick(episodes, ~_lie_in_piece(pieces, episodes))
+
+    def in_blocks(ranges: DataFrame, low: Column, high: Column) -> DataFrame:
+        blocks = F.sequence(F.floor(low / block), F.floor(high / block))
+        return ranges.withColumn("block", F.explode(blocks))
+
+    crossing = map_pieces(tracks.cut, find_crossing, EPISODE).drop(PIECE)
+    fields = crossing.drop(*VEHICLE_DAY).columns
     first, last = F.col("first_index"), F.col("last_index")
-    spans = directory.select(*VEHICLE_DAY, F.explode("crossing").alias("span"))
-    holders = directory.drop("crossing").select("*", each_block(first, last))
-    requests = (
-        spans.select("*", each_block(low, high))
-        .join(holders, [*VEHICLE_DAY, "block"])
+    holders = tracks.cut.select(*PIECE_KEYS, first, (first + F.size("pings") - 1).alias("last_index"))
+    low, high = F.col("step_from") - 1, F.col("step_to")
+    requests = materialize(
+        in_blocks(crossing, low, high)
+        .join(in_blocks(holders, first, last), [*VEHICLE_DAY, "block"])
         .where((low <= last) & (high >= first))
-        .groupBy(*PIECE_KEYS)
-        .agg(F.collect_set("span").alias("_spans"))
     )
+    by_piece = requests.groupBy(*PIECE_KEYS).agg(F.collect_set(F.struct(*fields)).alias("wanted"))
+    asked = tracks.attach(by_piece, requests.count()).cut
+    parts = map_pieces(asked, lambda pieces: _partial_sums(pieces, pieces.context("wanted")), _SUMS)
     routes_in_order = F.sort_array(F.collect_list(F.struct(PIECE, "route")))["route"]
-    return (
-        _partial_sums(cut.drop("_spans").join(requests, PIECE_KEYS, "left"))
-        .groupBy(*VEHICLE_DAY, "span")
-        .agg(
-            F.sum("km").alias("km"),
-            F.sort_array(F.flatten(F.collect_list("speeds"))).alias("speeds"),
-            F.sum("lat_sum").alias("lat_sum"),
-            F.sum("lon_sum").alias("lon_sum"),
-            F.flatten(routes_in_order).alias("route"),
-        )
+    return parts.groupBy(*VEHICLE_DAY, *fields).agg(
+        *(F.sum(name).alias(name) for name in ("km", "lat_sum", "lon_sum")),
+        F.flatten(F.collect_list("speeds")).alias("speeds"),
+        F.flatten(routes_in_order).alias("route"),
     )
 
 

@@ -11,7 +11,7 @@ from cabflow.sources.tables import Layout, Table
 
 def zone_hulls(zones: DataFrame) -> DataFrame:
     """One row per zone, with its ``points``, its convex ``hull`` and the hull's ``area``."""
-    zone = [name for name in zones.columns if name not in ("lat", "lon", "points")]
+    zone = [*zones.drop("lat", "lon", "points", "weight").columns, "weight"]
     return convex_hulls(zones, zone).withColumn("area", hull_area(F.col("hull")))
 
 

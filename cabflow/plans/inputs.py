@@ -9,9 +9,9 @@ from cabflow.sources.datasets import read_table
 CAPITAL = "Velmora"
 
 
-def pings(spark: SparkSession, dataset: str, spread: bool = False) -> DataFrame:
+def pings(spark: SparkSession, dataset: str) -> DataFrame:
     """The stored GPS pings."""
-    return read_table(spark, dataset, "probe_data", spread)
+    return read_table(spark, dataset, "probe_data")
 
 
 def trips(spark: SparkSession, dataset: str, spread: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from cabflow.functions.clock import clock_text
 from cabflow.functions.geo import grid_cell, has_position, on_map
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.sequences import previous, running_count
-from cabflow.operators.tracks import VEHICLE_DAY, is_usable, is_vacant, stepped_tracks
+from cabflow.operators.tracks import VEHICLE_DAY, day_tracks, is_usable, is_vacant, with_steps
 
 
 def region_tag(pings: DataFrame, areas: AreaIndex) -> DataFrame:
@@ -37,12 +37,9 @@ def district_visits(pings: DataFrame, areas: AreaIndex) -> DataFrame:
     that of the steps leading into its pings.
     """
     arrives = ~F.col("came_from").eqNullSafe(F.struct("province", "district"))
-    tracks = (
-        stepped_tracks(pings)
-        .transform(areas.locate)
-        .scan(came_from=previous("province", "district"))
-        .scan(visit=running_count(arrives))
-    )
+    located = day_tracks(pings).transform(areas.locate)
+    stepped = with_steps(located, came_from=previous("province", "district"))
+    tracks = stepped.scan(visit=running_count(arrives))
     visit_number = F.col("visit").cast("int").alias("visit_number")
     return tracks.rows.groupBy(*VEHICLE_DAY, visit_number, "province", "district").agg(
         clock_text(F.min("second")).alias("enter_time"),

@@ -63,7 +63,7 @@ def engine_idling(spark: SparkSession, dataset: str) -> DataFrame:
 
 def region_tag(spark: SparkSession, dataset: str) -> DataFrame:
     """Tag every ping with its sub-district, district and province."""
-    return places.region_tag(pings(spark, dataset, spread=True), area_index(spark, dataset))
+    return places.region_tag(pings(spark, dataset), area_index(spark, dataset))
 
 
 def mercator_grid_counts(spark: SparkSession, dataset: str) -> DataFrame:

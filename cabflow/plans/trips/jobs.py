@@ -17,7 +17,7 @@ from cabflow.operators import stored_trips
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
-from cabflow.sources.tables import day_partitions
+from cabflow.sources.tables import Layout, day_partitions
 from cabflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -72,8 +72,9 @@ def store_rides(
     """Store where and when each occupied ride of some ``yyyyMM`` months began and ended."""
     partitions = [(check_month(month),) for month in months]
     rides = trips.where(F.col("partition_month").isin(*months) & stored_trips.is_ride())
+    by_month = Layout(dict(trips.dtypes), ["partition_month"])
     damaged = stored_trips.unreadable(rides)
-    warehouse.table_like("unreadable_rides", trips).replace(damaged, partitions)
+    warehouse.side_table("unreadable_rides", by_month).replace(damaged, partitions)
     warehouse.rides.replace(stored_trips.located_rides(rides, areas), partitions)
     log.info("Stored the rides of %s", ", ".join(months))
 

@@ -3,31 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.arrays import record
 from cabflow.functions.clock import clock_text
 from cabflow.functions.kinematics import minutes
-from cabflow.operators.episodes import with_episodes
-from cabflow.operators.packed_tracks import PackedTracks
+from cabflow.functions.vectorized import Records, concat, pick
+from cabflow.operators import stays
+from cabflow.operators.episodes import EPISODE, find_episodes, with_open_moves
+from cabflow.operators.packed_tracks import PackedTracks, Pieces
 from cabflow.operators.regions import AREA_NAMES, AreaIndex
-from cabflow.operators.stays import StayRule, is_stay, with_segments, with_stays
+from cabflow.operators.stays import SEGMENT, StayRule
 from cabflow.operators.tracks import VEHICLE_DAY
-from cabflow.operators.trips import build_stays
+from cabflow.operators.trips import build_stays, mobility_type
 
 
 def anchor_segments(pings: DataFrame, max_distance: float = StayRule.max_distance) -> DataFrame:
     """Each run of pings near its first ping, with the minutes to its last and its closing ping."""
-    pieces = with_segments(PackedTracks.of(pings), max_distance).rows
-    return pieces.select(*VEHICLE_DAY, F.inline("segments")).select(
+    tracks = stays.with_anchors(PackedTracks.of(pings), max_distance)
+    start, is_closed = F.col("start_second"), F.col("exit_index") > F.col("end_index")
+    return tracks.flat_map(lambda pieces: stays.find_segments(pieces, max_distance), SEGMENT).select(
         *VEHICLE_DAY,
         "start_index",
         "end_index",
-        minutes(F.col("end_second") - F.col("start_second")).alias("minutes"),
-        minutes(F.col("exit_second") - F.col("start_second")).alias("exit_minutes"),
+        minutes(F.col("end_second") - start).alias("minutes"),
+        F.when(is_closed, minutes(F.col("exit_second") - start)).alias("exit_minutes"),
     )
 
 
@@ -35,8 +40,8 @@ def stay_points(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule())
     """Where and for how long each vehicle stood still."""
     when = ["start_index", "start_time", "end_time", "total_time", "total_points"]
     movement = ["total_distance", "overall_speed", "average_speed"]
-    stays = build_stays(pings, areas, rule)
-    return stays.select(*VEHICLE_DAY, *when, *movement, "lat", "lon", *AREA_NAMES)
+    found = build_stays(pings, areas, rule)
+    return found.select(*VEHICLE_DAY, *when, *movement, "lat", "lon", *AREA_NAMES)
 
 
 def episode_bounds(pings: DataFrame, rule: StayRule = StayRule()) -> DataFrame:
@@ -44,38 +49,41 @@ def episode_bounds(pings: DataFrame, rule: StayRule = StayRule()) -> DataFrame:
 
     A move's point list starts at ``list_from`` and its counted steps at ``step_from``.
     """
-    pieces = with_episodes(PackedTracks.of(pings), rule).rows
-    moves = F.col("mobility_type") == "MOVE"
-    return pieces.select(*VEHICLE_DAY, F.inline("episodes")).select(
+    tracks = with_open_moves(PackedTracks.of(pings), rule)
+    return tracks.flat_map(lambda pieces: find_episodes(pieces, rule), EPISODE).select(
         *VEHICLE_DAY,
         "trip_sequence",
-        "mobility_type",
+        mobility_type().alias("mobility_type"),
         "passenger",
         "start_index",
         "end_index",
-        *(F.when(moves, F.col(name)).alias(name) for name in ("list_from", "step_from")),
+        *(F.when(~F.col("is_stay"), F.col(name)).alias(name) for name in ("list_from", "step_from")),
     )
 
 
 def ping_stay_labels(pings: DataFrame, rule: StayRule = StayRule()) -> DataFrame:
-    """Every numbered ping, with the number of its stay in the day and the seconds into it."""
-    stays, index = F.col("day_stays"), F.col("point_index")
-
-    def describe(ping: Column, position: Column) -> Column:
-        own_index = F.col("first_index") + position
-        begun = F.size(F.filter(stays["start_index"], lambda start: start <= own_index))
-        return record(point_index=own_index, second=ping["second"], n=begun)
-
-    own_pings = F.slice(F.transform("pings", describe), F.col("borrowed") + 1, F.size("pings"))
-    labelled = F.transform(own_pings, lambda p: p.withField("stay", F.get(stays, p["n"] - 1)))
-    inside = index <= F.col("stay.end_index")
-    pieces = with_stays(PackedTracks.of(pings), rule).rows
-    return pieces.select(*VEHICLE_DAY, F.inline(labelled)).select(
+    """Every numbered ping, with the number of its stay in the day and the seconds into it.
+
+    Pings and stays meet in the task that found the stays, so no join has to shuffle them again.
+    """
+
+    def label(pieces: Pieces) -> Records:
+        found, track = stays.day_stays(pieces, rule), pieces.pings
+        owner = found["owner"]
+        stay, place = pieces.own_pings(owner, found["start_index"], found["end_index"])
+        number, since = np.zeros((2, len(track["owner"])), dtype=int)
+        number[place] = stay - np.searchsorted(owner, owner)[stay] + 1
+        since[place] = found["start_second"][stay]
+        is_own = track["index"] >= pieces.own_from[track["owner"]]
+        return pick(track | {"number": number, "since": since}, is_own)
+
+    tracks, in_stay = stays.with_day_stays(PackedTracks.of(pings), rule), F.col("number") > 0
+    return tracks.flat_map(label, "index int, second int, number int, since int").select(
         *VEHICLE_DAY,
-        index,
+        F.col("index").alias("point_index"),
         clock_text(F.col("second")).alias("point_time"),
-        F.when(inside, F.col("n")).alias("stay_number"),
-        F.when(inside, F.col("second") - F.col("stay.start_second")).alias("seconds_into_stay"),
+        F.when(in_stay, F.col("number")).alias("stay_number"),
+        F.when(in_stay, F.col("second") - F.col("since")).alias("seconds_into_stay"),
     )
 
 
@@ -83,30 +91,28 @@ def stay_threshold_sweep(
     pings: DataFrame, max_distances: Sequence[float], max_durations: Sequence[int]
 ) -> DataFrame:
     """Stay totals for every pair of thresholds, from a single shuffle of the pings."""
-    tracks, found = PackedTracks.of(pings), []
-    for number, distance in enumerate(max_distances):
-        stays = F.filter("segments", lambda segment: is_stay(segment, min(max_durations)))
-        tracks = with_segments(tracks, distance).with_columns(**{f"stays_{number}": stays})
-        found.append(record(max_distance=float(distance), stays=F.col(f"stays_{number}")))
-
-    thresholds, stay = ["max_distance", "max_duration"], F.col("stay")
-    length = minutes(stay["end_second"] - stay["start_second"])
+    pairs = list(product(max_distances, max_durations))
+
+    def find_all(pieces: Pieces) -> Records:
+        segments = {km: stays.find_segments(pieces, km) for km in max_distances}
+        found = (stays.long_enough(segments[km], duration) for km, duration in pairs)
+        return concat(f | {"pair": np.full_like(f["owner"], n)} for n, f in enumerate(found))
+
+    tracks = reduce(stays.with_anchors, set(max_distances), PackedTracks.of(pings))
+    length = minutes(F.col("end_second") - F.col("start_second"))
     totals = (
-        tracks.rows.select(*VEHICLE_DAY, F.inline(F.array(*found)))
-        .withColumn("stay", F.explode("stays"))
-        .withColumn("max_duration", F.explode(F.lit(list(max_durations))))
-        .where(is_stay(stay, F.col("max_duration")))
-        .groupBy(*thresholds)
+        tracks.flat_map(find_all, f"pair int, {SEGMENT}")
+        .groupBy("pair")
         .agg(
             F.count("*").alias("stays"),
             F.count_distinct(*VEHICLE_DAY).alias("vehicle_days"),
-            F.sum(stay["end_index"] - stay["start_index"] + 1).alias("stay_pings"),
+            F.sum(F.col("end_index") - F.col("start_index") + 1).alias("stay_pings"),
             F.sum(length).alias("total_minutes"),
             # A stay lasts one of 86,400 lengths, which bounds what the median keeps.
             F.median(length).alias("median_minutes"),
         )
     )
-    pairs = product(map(float, max_distances), max_durations)
-    wanted = F.inline(F.array(*(record(max_distance=km, max_duration=time) for km, time in pairs)))
-    every_pair = pings.sparkSession.range(1).select(wanted).join(totals, thresholds, "left")
-    return every_pair.fillna(0, ["stays", "vehicle_days", "stay_pings", "total_minutes"])
+    named = (record(pair=n, max_distance=float(km), max_duration=m) for n, (km, m) in enumerate(pairs))
+    every_pair = pings.sparkSession.range(1).select(F.inline(F.array(*named)))
+    counts = ["stays", "vehicle_days", "stay_pings", "total_minutes"]
+    return every_pair.join(totals, "pair", "left").fillna(0, counts).drop("pair")

@@ -17,7 +17,7 @@ from cabflow.sources.tables import Layout, Table
 LAYOUTS = {
     "probe_data": Layout.daily(schemas.PINGS, "date_time", "delivery"),
     "trip_point": Layout.daily(schemas.TRIPS, "trip_date"),
-    "od_occupied": Layout.daily(schemas.RIDES, "trip_date"),
+    "od_occupied": Layout(schemas.RIDES, ["partition_month"]),
     "speed_acc": Layout.daily(schemas.SPEED_POINTS, "trip_date"),
     "spark_stat": Layout(schemas.RUN_LOG, ["partition_month"]),
 }

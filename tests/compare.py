@@ -39,7 +39,10 @@ def _sorted(table: pa.Table) -> pa.Table:
     flat = [column for column in table.columns if not pa.types.is_nested(column.type)]
     exact = [column for column in flat if not pa.types.is_floating(column.type)]
     rounded = [pc.round(column, 8) for column in flat if pa.types.is_floating(column.type)]
-    keys = pa.table({str(n): column for n, column in enumerate(exact + rounded)})
+    lists = [column for column in table.columns if pa.types.is_list(column.type)]
+    heads = [pa.array(map(str, pc.list_slice(c, 0, 1).to_pylist()), pa.string()) for c in lists]
+    sizes = [pc.list_value_length(column) for column in lists]
+    keys = pa.table({str(n): column for n, column in enumerate(exact + rounded + sizes + heads)})
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
 
