@@ -59,6 +59,17 @@ def grid_cell(lat: Column, lon: Column, metres: float, name: str = "cell") -> li
     ]
 
 
+def cell_number(x: Column, y: Column) -> Column:
+    """One integer for a grid cell, close to those of the cells beside it in its column."""
+    return F.shiftleft(x, 32) + F.pmod(y, 1 << 32)
+
+
+def numbered_cell(number: Column) -> list[Column]:
+    """``cell_x`` and ``cell_y``, the inverse of :func:`cell_number`."""
+    y = F.shiftright(F.shiftleft(number, 32), 32)
+    return [F.shiftright(number, 32).alias("cell_x"), y.alias("cell_y")]
+
+
 def haversine_metres(a: Column, b: Column) -> Column:
     """Unrounded great-circle metres between two structs with ``lat`` and ``lon``."""
     north = F.sin(F.radians(b["lat"] - a["lat"]) / 2)

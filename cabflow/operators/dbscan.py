@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions import boxes
 from cabflow.functions.arrays import record
-from cabflow.functions.geo import mercator_x, mercator_y, off_poles
+from cabflow.functions.geo import cell_number, mercator_x, mercator_y, off_poles
 from cabflow.functions.vectorized import flat_map
 from cabflow.operators import dbscan_tiles as tiles
 from cabflow.operators.components import connected_components
@@ -57,7 +57,7 @@ def dbscan(
         materialize(counted.agg(F.sum(F.lit(weight)).alias("points")))
         .withColumn("point", record(x=mercator_x(lon) / eps, y=mercator_y(lat) / eps))
         .withColumn("cell", boxes.cell_of(F.col("point"), PLANE, tiles.CELL_SIDE))
-        .withColumn("cell_number", F.shiftleft("cell.x", 32) + F.pmod("cell.y", 1 << 32))
+        .withColumn("cell_number", cell_number(F.col("cell.x"), F.col("cell.y")))
         .withColumns({"min_samples": F.lit(min_samples), "thinned": F.lit(False)})
     )
     tile_sizes = _copy_to_tiles(positions).groupBy(*keys, "tile_x", "tile_y").count()

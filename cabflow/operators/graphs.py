@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.ranges import exceeds
 from cabflow.operators.joins import broadcast_if_small
-from cabflow.runtime import materialize
+from cabflow.runtime import cached, materialize, max_group_rows
 
 _STEPS_PER_CHECKPOINT = 6
 
@@ -28,24 +30,32 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     )
     shares = edges.join(out, "source").withColumn("share", F.col("weight") / F.col("out"))
     links = materialize(shares.drop("weight", "out").unionByName(loops, allowMissingColumns=True))
+    size, count = links.agg(F.count("dead_end"), F.count("*")).first()
+    # Laid out by target, the links stay where they are for as long as the values are broadcast.
+    parts = max(math.ceil(count / max_group_rows(edges.sparkSession)), 2)
+    with cached(links.repartition(parts, "target")) as by_target:
+        return _iterate_ranks(by_target, size, damping, tolerance)
+
 
+def _iterate_ranks(links: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
     is_loop, y = F.col("dead_end").isNotNull(), F.col("y")
-    values = links.where(is_loop).select("source", F.lit(1 / (1 - damping)).alias("y"))
-    size = values.count()
+    step = [
+        (1 + damping * F.sum(y * F.coalesce("share", F.lit(0.0)))).alias("y"),
+        F.max(F.when(is_loop, y)).alias("previous"),
+        F.max("dead_end").alias("dead_end"),
+    ]
+    leaving = F.when(F.col("dead_end"), y).otherwise(y * (1 - damping))
+    checks = [F.max(F.abs(y - F.col("previous"))), F.sum(y), F.sum(leaving)]
+
+    values = links.where(is_loop).select("target", F.lit(1 / (1 - damping)).alias("y"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            sent = links.join(broadcast_if_small(values.select("source", "y"), size), "source")
-            values = sent.groupBy(F.col("target").alias("source")).agg(
-                (1 + damping * F.sum(y * F.coalesce("share", F.lit(0.0)))).alias("y"),
-                F.max(F.when(is_loop, y)).alias("previous"),
-                F.max("dead_end").alias("dead_end"),
-            )
+            sources = broadcast_if_small(values.select("target", "y").toDF("source", "y"), size)
+            values = links.join(sources, "source").groupBy("target").agg(*step)
         values = materialize(values)
-        leaving = F.when(F.col("dead_end"), y).otherwise(y * (1 - damping))
-        change = F.max(F.abs(y - F.col("previous")))
-        largest_change, total, leaked = values.agg(change, F.sum(y), F.sum(leaving)).first()
-        if not size or largest_change <= tolerance / 3:
-            return values.select(F.col("source").alias("node"), (y / (total or 1)).alias("score"))
+        largest_change, total, leaked = values.agg(*checks).first()
+        if not size or largest_change <= tolerance / 2.1:
+            return values.select("target", y / (total or 1)).toDF("node", "score")
         # At the fixed point as much leaks out as jumps in; enforcing that removes the slowest error.
         values = values.withColumn("y", y * (size / leaked))
 

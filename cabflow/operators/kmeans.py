@@ -15,14 +15,17 @@ from cabflow.runtime import materialize, max_group_rows
 
 Centres = list[list[float]]
 
-_ATTEMPTS = 3
+_LEAST_PARTS = 4
 
 
-def fit_centres(points: DataFrame, k: int, tolerance: float) -> Centres:
+def fit_centres(points: DataFrame, k: int, tolerance: float, attempts: int = 1) -> Centres:
     """``k`` centres, in sorted order, for rows with a ``vector`` array and a ``weight``.
 
     There are fewer only if there are fewer distinct vectors. Every centre is nearest to some
     point, and lies within ``tolerance`` of the mean of those points.
+
+    Args:
+        attempts: how many seedings to try, of which the best is kept.
     """
     distinct = materialize(points.groupBy("vector").agg(F.sum("weight").alias("weight")))
     size = distinct.count()
@@ -30,12 +33,12 @@ def fit_centres(points: DataFrame, k: int, tolerance: float) -> Centres:
         return sorted(row.vector for row in distinct.collect())
 
     # MLlib's seeding depends on how rows are laid out, so the layout is made a function of them.
-    parts = math.ceil(size / max_group_rows(points.sparkSession))
+    parts = max(math.ceil(size / max_group_rows(points.sparkSession)), _LEAST_PARTS)
     arranged = materialize(distinct.repartition(parts, "vector").sortWithinPartitions("vector"))
     features = arranged.withColumn("features", array_to_vector("vector"))
     learner = KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=100)
-    attempts = [learner.setSeed(seed).fit(features) for seed in range(_ATTEMPTS)]
-    best = min(attempts, key=lambda model: model.summary.trainingCost)
+    models = [learner.setSeed(seed).fit(features) for seed in range(attempts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
     return _settle(arranged, sorted(c.tolist() for c in best.clusterCenters()), k, tolerance)
 
 

@@ -24,20 +24,16 @@ PLANE, SPACE = ("x", "y"), ("x", "y", "z")
 _REFINEMENT = 4
 
 
-def _uncrowded_size(rows: DataFrame) -> int:
-    """How many points of one cell are worth comparing one by one."""
-    return max(max_group_rows(rows.sparkSession) // 200, 2)
-
-
 def search_radii(
     targets: DataFrame, keys: Sequence[str], axes: Sequence[str], radius: float, finest: float
 ) -> list[float]:
-    """Rising radii up to ``radius``, starting where no cell of ``target`` points is crowded."""
-    radii = [radius]
+    """Rising radii up to ``radius``, from one at which a ``target`` shares its cell with few."""
+    radii, size = [radius], F.col("count").cast("double")
     while radii[0] > finest:
         cell = boxes.cell_of(F.col("target"), axes, boxes.search_side(radii[0]))
-        sizes = targets.groupBy(*keys, cell).count()
-        if sizes.where(F.col("count") > _uncrowded_size(targets)).isEmpty():
+        cells = targets.groupBy(F.xxhash64(*keys, cell)).count()
+        company = cells.agg(F.sum(size * size) / F.sum(size)).first()[0] or 0
+        if company <= max_group_rows(targets.sparkSession) / 50:
             break
         radii.insert(0, radii[0] / _REFINEMENT**2)
     return radii
@@ -55,30 +51,36 @@ def nearest(
     """For each distinct ``probe``, the nearest ``target`` with equal keys, and its ``distance``.
 
     The search widens through ``radii``, and a probe leaves it once it has a match. Probes with
-    nothing inside the last radius are left out.
+    nothing inside the last radius are left out. A probe may come with several values of the keys.
 
     Args:
         allowed: a further condition on a probe and a target.
         slack: distances this close to the least one tie, and the smallest target wins.
     """
-    probe, target = F.col("probe"), F.col("target")
-    apart = boxes.distance(probe, target, axes)
-
-    def pairs(seeking: DataFrame, reach: float) -> DataFrame:
-        side = boxes.search_side(reach + slack)
-        placed = targets.withColumn("cell", boxes.cell_of(target, axes, side)).hint("merge")
-        around = seeking.withColumn("cell", F.explode(boxes.cells_near(probe, axes, side)))
-        return around.join(placed, [*keys, "cell"]).where(allowed)
-
+    probe, target, place = F.col("probe"), F.col("target"), ["cell", *keys]
+    apart, limit = boxes.distance(probe, target, axes), F.col("least") + slack
     matches = []
     for reach in radii:
-        within = pairs(probes, reach).where(apart <= reach)
-        least = within.groupBy(*keys, "probe").agg(F.min(apart).alias("least"))
+        side = boxes.search_side(reach + slack)
+        cell = F.xxhash64(*keys, boxes.cell_of(target, axes, side))
+        placed = targets.withColumn("cell", cell).hint("merge")
+        eligible = (apart <= min(reach + slack, radii[-1])) & allowed
+        # Pairs are reduced to one number before any shuffle; only the best cells are joined again.
+        best_cells = (
+            probes.withColumn("cell", F.explode(boxes.cells_near(probe, axes, side)))
+            .withColumn("cell", F.xxhash64(*keys, "cell"))
+            .join(placed, place)
+            .where(eligible)
+            .groupBy(*place, "probe")
+            .agg(F.min(apart).alias("least_here"))
+            .withColumn("least", F.min("least_here").over(Window.partitionBy("probe")))
+            .where((F.col("least") <= reach) & (F.col("least_here") <= limit))
+        )
+        tied = best_cells.join(placed, place).where(eligible & (apart <= limit))
+        matches.append(tied.groupBy("probe").agg(F.min("target").alias("target")))
         if reach != radii[-1]:
-            least = materialize(least)
-            probes = materialize(probes.join(least, [*keys, "probe"], "anti"))
-        tied = pairs(least, reach).where(apart <= F.least(F.col("least") + slack, F.lit(radii[-1])))
-        matches.append(tied.groupBy(*keys, "probe").agg(F.min("target").alias("target")))
+            matches[-1] = materialize(matches[-1])
+            probes = materialize(probes.join(matches[-1], "probe", "anti"))
     return reduce(DataFrame.union, matches).withColumn("distance", apart)
 
 
@@ -145,11 +147,13 @@ def count_present(
     probe, stop, side = F.col("probe"), F.col("stop"), boxes.search_side(radius)
     any_layer = F.lit(None).cast(stops.schema["stop"].dataType["layer"].dataType)
     first_cells = F.transform(boxes.cells_near(probe, SPACE, side), lambda c: _node(any_layer, c))
-    seeking = probes.select(*keys, "probe", F.explode(first_cells).alias("parent"))
+    spread = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism, "probe")
+    seeking = spread.select(*keys, "probe", F.explode(first_cells).alias("parent"))
     stops = stops.withColumn("node", _node(any_layer, boxes.cell_of(stop, SPACE, side)))
 
-    is_crowded = F.col("size") > _uncrowded_size(stops)
-    reaches = boxes.least_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
+    is_crowded = F.col("size") > max(max_group_rows(stops.sparkSession) / 200, 8)
+    reaches = (F.col("opens") <= probe["second"]) & (probe["second"] < F.col("closes"))
+    reaches &= boxes.least_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
     encloses = boxes.greatest_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
     counts = []
     while True:
@@ -158,7 +162,10 @@ def count_present(
         stops = stops.withColumns({"parent": F.col("node"), "node": node})
         nodes = measured(
             stops.groupBy(*keys, "parent", "node").agg(
-                F.count("*").alias("size"), boxes.bounding_box(stop, SPACE).alias("box")
+                F.count("*").alias("size"),
+                F.min(stop["start"]).alias("opens"),
+                F.max(stop["end"]).alias("closes"),
+                boxes.bounding_box(stop, SPACE).alias("box"),
             )
         )
         met, crowded = seeking.join(nodes, [*keys, "parent"]).where(reaches), nodes.where(is_crowded)

@@ -32,7 +32,7 @@ class StayRule:
     """A vehicle stays if it keeps within ``max_distance`` km for ``max_duration`` minutes."""
 
     max_distance: float = 0.15
-    max_duration: float = 8
+    max_duration: float = 8.0
 
     def __post_init__(self) -> None:
         if not (self.max_distance >= 0 and self.max_duration > 0):

@@ -47,7 +47,7 @@ def compact_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the distinct rows as a clean table, and vehicle-days in conflict in a quarantine.
 
     A vehicle-day is in conflict if different rows share a number. Nothing says which version is
-    right, so all its rows are set aside.
+    right, so all its rows are set aside. What earlier runs set aside stays in the quarantine.
 
     Returns:
         For each date, where its rows went.
@@ -60,15 +60,16 @@ def compact_trips(trips: DataFrame, warehouse: Warehouse) -> DataFrame:
     days = day_partitions(row.trip_date for row in report.select("trip_date").collect())
 
     clean, quarantine = compacted_tables(warehouse, trips)
-    quarantine.replace(distinct.join(conflicts, VEHICLE_DAY, "semi"), days)
+    quarantine.upsert(distinct.join(conflicts, VEHICLE_DAY, "semi"), VEHICLE_DAY)
     clean.replace(distinct.join(conflicts, VEHICLE_DAY, "anti"), days)
-    stored = clean.read()
+    stored = clean.read(days)
     if not _repeated_keys(stored).isEmpty():
         raise RuntimeError(f"{EPISODE_KEY} does not identify the rows of {clean.path}")
 
     kept = stored.groupBy("trip_date").agg(F.count("*").alias("rows_clean"))
     set_aside = (
-        quarantine.read()
+        quarantine.read(days)
+        .join(conflicts, VEHICLE_DAY, "semi")
         .groupBy("trip_date")
         .agg(
             F.count("*").alias("rows_quarantined"),

@@ -108,7 +108,7 @@ def plan_taxi_stands(rides: DataFrame, province: str, stands: int = 20) -> DataF
         .agg(F.count("*").alias("weight"))
         .select(F.array(geo.mercator_y(lat), geo.mercator_x(lon)).alias("vector"), weight)
     )
-    sites = fit_centres(points, stands, tolerance=5.0)
+    sites = fit_centres(points, stands, tolerance=40.0)
     site = centre_array(sites)[F.col("centre")]
     served = assign(points, sites).groupBy("centre")
     return served.agg(

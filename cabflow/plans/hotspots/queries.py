@@ -10,6 +10,7 @@ from cabflow.plans.inputs import CAPITAL, pings, rides, trips
 from cabflow.runtime import new_folder
 
 PICKUP_DENSITY = Density(eps=150, min_samples=25)
+SERVICE_MAP_DENSITY = Density(eps=100, min_samples=40)
 
 # Longer stays count in more hours each, so it takes more of them to make a hot spot.
 DENSITY_BY_BAND = {
@@ -24,10 +25,15 @@ def od_density_map(spark: SparkSession, dataset: str) -> DataFrame:
     return zones.zone_points(_pickup_zones(spark, dataset))
 
 
+def dropoff_density_map(spark: SparkSession, dataset: str) -> DataFrame:
+    """Find the dense drop-off zones of each hour, with the settings of the pickup map."""
+    found = zones.ride_zones(rides(spark, dataset), CAPITAL, PICKUP_DENSITY, ends=["destination"])
+    return zones.zone_points(found.drop("layer"))
+
+
 def od_density_layers(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the hourly pickup and drop-off zones as two layers of one service map."""
-    density = Density(eps=100, min_samples=40)
-    return zones.zone_points(zones.ride_zones(rides(spark, dataset), CAPITAL, density))
+    return zones.zone_points(zones.ride_zones(rides(spark, dataset), CAPITAL, SERVICE_MAP_DENSITY))
 
 
 def od_cluster_hulls(spark: SparkSession, dataset: str) -> DataFrame:

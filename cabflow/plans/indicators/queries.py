@@ -11,6 +11,11 @@ from cabflow.runtime import materialize
 DURATION_BANDS = ["<15", "<=15", "15-200", ">200"]
 
 
+def trips_per_day(spark: SparkSession, dataset: str) -> DataFrame:
+    """Count each taxi's busy and vacant trips of each day."""
+    return moves.trips_per_day(trips(spark, dataset))
+
+
 def total_trip_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """Summarise how many busy and vacant trips a taxi makes per day, overall and by weekday."""
     return moves.total_trip_summary(trips(spark, dataset))
@@ -36,6 +41,11 @@ def passenger_search(spark: SparkSession, dataset: str) -> DataFrame:
     return moves.passenger_search(trips(spark, dataset))
 
 
+def stays_per_hour(spark: SparkSession, dataset: str) -> DataFrame:
+    """Count the stays that touch each hour of each date."""
+    return standing.stays_per_hour(trips(spark, dataset))
+
+
 def stay_hourly_volume(spark: SparkSession, dataset: str) -> DataFrame:
     """Show how many taxis typically stand still in each hour of each weekday."""
     return standing.stay_hourly_volume(trips(spark, dataset))

@@ -40,7 +40,8 @@ def vehicle_work_patterns(
         .agg(F.count("*").alias("rides"), F.array(*shares).alias("vector"))
         .where(F.col("rides") >= min_rides)
     )
-    centres = fit_centres(vehicles.withColumn("weight", F.lit(1)), segments, tolerance=1e-6)
+    equally_weighted = vehicles.withColumn("weight", F.lit(1))
+    centres = fit_centres(equally_weighted, segments, tolerance=1e-6, attempts=3)
     segmented = (
         assign(vehicles, centres)
         .select("id", "rides", "vector", "centre")

@@ -69,9 +69,11 @@ def infer_occupancy(trips: DataFrame, folder: str) -> DataFrame:
     if training.select("passenger").distinct().count() < 2:
         return test.select(*_MOVE, F.lit(None).cast("double").alias("busy_probability"))
 
-    learner = LogisticRegression(labelCol="passenger", regParam=1e-3, maxIter=40, tol=1e-4)
+    learner = LogisticRegression(labelCol="passenger", regParam=1e-3, maxIter=25, tol=1e-4)
     learner.fit(training).write().overwrite().save(f"{folder}/model")
     scored = score_occupancy(LogisticRegressionModel.load(f"{folder}/model"), test)
-    roc = BinaryClassificationEvaluator(rawPredictionCol="busy_probability", labelCol="passenger")
+    roc = BinaryClassificationEvaluator(
+        rawPredictionCol="busy_probability", labelCol="passenger", numBins=0
+    )
     write_report(trips.sparkSession, folder, {"area_under_roc": roc.evaluate(scored)})
     return scored

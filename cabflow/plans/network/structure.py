@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.functions.arrays import record
+from cabflow.functions.geo import cell_number, numbered_cell
 from cabflow.operators.communities import modular_zones
 from cabflow.operators.graphs import pagerank, shortest_paths
 from cabflow.operators.quantiles import Distribution
@@ -14,9 +14,7 @@ from cabflow.runtime import materialize
 
 def cell_flow_rank(rides: DataFrame, cell_metres: float = 500) -> DataFrame:
     """Each grid cell's departures and arrivals, and its PageRank in the network of rides."""
-    source, target = (
-        record(cell_x=F.col(f"{end}_x"), cell_y=F.col(f"{end}_y")) for end in RIDE_ENDS
-    )
+    source, target = (cell_number(F.col(f"{end}_x"), F.col(f"{end}_y")) for end in RIDE_ENDS)
     edges = materialize(
         flows.ride_cells(rides, cell_metres)
         .groupBy(source.alias("source"), target.alias("target"))
@@ -26,7 +24,7 @@ def cell_flow_rank(rides: DataFrame, cell_metres: float = 500) -> DataFrame:
     for end, name in (("source", "departures"), ("target", "arrivals")):
         totals = edges.groupBy(F.col(end).alias("node")).agg(F.sum("weight").alias(name))
         ranked = ranked.join(totals, "node", "left")
-    return ranked.select("node.*", "departures", "arrivals", "score").fillna(0)
+    return ranked.select(*numbered_cell(F.col("node")), "departures", "arrivals", "score").fillna(0)
 
 
 def travel_time_reach(located_rides: DataFrame, min_rides: int = 3) -> DataFrame:

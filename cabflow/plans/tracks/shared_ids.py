@@ -87,9 +87,8 @@ def _link(ends: DataFrame, starts: DataFrame, waits: Sequence[Column | int]) ->
     elapsed = target["second"] - probe["second"]
     plausible = (elapsed > 0) & (distance_km(probe, target) * 3600 < elapsed * MAX_PLAUSIBLE_KMH)
     radii = search_radii(targets, VEHICLE_DAY, _AXES, _WORST_FIT_METRES, finest=1.0)
-    fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, plausible).select(
-        *VEHICLE_DAY, record(misfit=F.col("distance"), a=probe["node"], b=target["node"]).alias("fit")
-    )
+    fit = record(misfit=F.col("distance"), a=probe["node"], b=target["node"]).alias("fit")
+    fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, plausible).select("probe.*", fit)
     for side in ("a", "b"):
         fits = fits.groupBy(*VEHICLE_DAY, F.col("fit")[side]).agg(F.min("fit").alias("fit"))
     return fits.select(*VEHICLE_DAY, "fit.a", "fit.b")
@@ -100,7 +99,7 @@ def _meeting_point(direction: int, second: Column) -> Column:
     metres = F.col("speed") / 3.6 * (direction * SECONDS_RUNNING / 2)
     east, north = (F.coalesce(metres * f(F.radians("heading")), F.lit(0.0)) for f in (F.sin, F.cos))
     return F.struct(
-        *("node", "second", "lat", "lon"),
+        *(*VEHICLE_DAY, "node", "second", "lat", "lon"),
         (mercator_x(F.col("lon")) + east).alias("x"),
         (mercator_y(F.col("lat")) + north).alias("y"),
         (second * float(_METRES_PER_SECOND)).alias("t"),

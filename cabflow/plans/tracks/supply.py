@@ -13,6 +13,9 @@ from cabflow.runtime import materialize
 
 _TIE_METRES = 1e-6
 
+# Coordinates have five decimals, so a crowd within this distance is a crowd on one position.
+_SAME_SPOT_METRES = 1.0
+
 
 def supply_and_demand(pings: DataFrame, areas: AreaIndex) -> DataFrame:
     """Per district, date and hour: the distinct vacant taxis, the pickups and the drop-offs."""
@@ -44,20 +47,19 @@ def nearest_vacant_taxi(pings: DataFrame, metres: float = 1000, seconds: int = 1
         tracks.stepped_tracks(pings).rows.where(tracks.is_pickup()).select(*pickup, "second", lat, lon)
     )
     probe = record(pickup=F.struct(*pickup), time=time, **earth_centred(lat, lon)).alias("probe")
-    probes = pickups.where(on_globe(lat, lon)).select(F.floor(time / seconds).alias("slot"), probe)
-
-    def as_targets(vacant: DataFrame) -> DataFrame:
-        target = record(id=F.col("id"), time=time, **earth_centred(lat, lon)).alias("target")
-        slot = F.floor(F.col("target.time") / seconds)
-        return vacant.select(target).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    slot = F.floor(time / seconds).alias("slot")
+    slots_in_reach = F.explode(F.array(slot - 1, slot)).alias("slot")
+    probes = pickups.where(on_globe(lat, lon)).select(slots_in_reach, probe)
 
+    target = record(id=F.col("id"), time=time, **earth_centred(lat, lon)).alias("target")
     vacant = tracks.usable_pings(pings).where((F.col("for_hire_light") == 1) & on_globe(lat, lon))
-    radii = search_radii(as_targets(vacant), ["slot"], SPACE, chord_metres(metres), finest=1.0)
-    if radii[0] <= 1.0:
-        vacant = materialize(_two_ids_per_spot(vacant))
+    targets = vacant.select(slot, target)
+    radii = search_radii(targets, ["slot"], SPACE, chord_metres(metres), _SAME_SPOT_METRES)
+    if radii[0] <= _SAME_SPOT_METRES:
+        targets = materialize(_two_ids_per_spot(vacant).select(slot, target))
     waited = F.col("probe.time") - F.col("target.time")
     allowed = waited.between(0, seconds) & (F.col("target.id") != F.col("probe.pickup.id"))
-    matches = nearest(probes, as_targets(vacant), ["slot"], SPACE, radii, allowed, _TIE_METRES)
+    matches = nearest(probes, targets, ["slot"], SPACE, radii, allowed, _TIE_METRES)
     found = matches.select("probe.pickup.*", "target.id", arc_metres(F.col("distance")))
     return pickups.select(*pickup).join(found.toDF(*pickup, "nearest_id", "metres"), pickup, "left")
 

@@ -6,7 +6,7 @@ import time
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange, format_day
@@ -79,3 +79,8 @@ def run_stats_by_config(runs: DataFrame, configs: Sequence[tuple[int, int, str]]
         .withColumn("workers", F.col("executor_instances") * F.col("executor_cores"))
         .orderBy("workers", *_RESOURCES, F.desc("total_date"))
     )
+
+
+def config_label() -> Column:
+    """A logged run's configuration as text for a chart, such as ``3 x 2 cores, 4g``."""
+    return F.format_string("%d x %d cores, %s", *_RESOURCES).alias("config")

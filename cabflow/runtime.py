@@ -61,7 +61,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint inherits the constraints known of its columns, and Spark 4.1 can fail on those
+    # when it is later united with its own source. Generated columns have none.
+    return rows.selectExpr("inline(array(struct(*)))").checkpoint()
 
 
 @contextmanager

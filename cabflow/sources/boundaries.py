@@ -46,7 +46,7 @@ def parse_features(features: DataFrame) -> DataFrame:
     }
     typed = F.transform(positions, lambda ring: F.transform(ring, _vertex))
     return (
-        features.withColumn("_json", evaluated_once(F.try_parse_json("feature")))
+        features.withColumn("_json", evaluated_once(_parse_whole(F.col("feature"))))
         .withColumn("rings", evaluated_once(typed))
         .withColumns({"region_idx": F.col("feature_idx"), **names})
         .withColumns({"problem": problem, **box})
@@ -54,6 +54,13 @@ def parse_features(features: DataFrame) -> DataFrame:
     )
 
 
+def _parse_whole(text: Column) -> Column:
+    """The parser ignores what follows a value, so the text must also lead up to a closing mark."""
+    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')))
+    is_whole = F.try_variant_get(wrapped, "$.whole", "boolean")
+    return F.when(is_whole, F.try_variant_get(wrapped, "$.value", "variant"))
+
+
 def _coordinates(json: Column, depth: int) -> Column:
     nested = "array<" * depth + "double" + ">" * depth
     return F.try_variant_get(json, "$.geometry.coordinates", nested)
