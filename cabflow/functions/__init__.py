@@ -1 +1 @@
-"""Column expressions. All of them run inside the JVM."""
+"""Column expressions, and the NumPy helpers that kernels inside tasks share."""

@@ -47,7 +47,7 @@ def index_polygons(polygons: pa.ListArray) -> SimpleNamespace:
 
 
 def first_containing(index: SimpleNamespace, x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """For each point the first polygon that holds it strictly inside, by the even-odd rule, or -1."""
+    """For each point the first polygon that strictly contains it by the even-odd rule, or -1."""
     cell = _cell(np.searchsorted(index.meridians, x), np.searchsorted(index.parallels, y))
     point, polygon = _look_up(index.by_cell, cell)
     in_box = (index.west[polygon] < x[point]) & (x[point] < index.east[polygon])
@@ -84,7 +84,8 @@ def _file(items: np.ndarray, slot: np.ndarray, slots: int) -> tuple[np.ndarray,
     return items[order], np.searchsorted(slot[order], np.arange(slots + 1))
 
 
-def _look_up(filed: tuple[np.ndarray, np.ndarray], slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(filed: tuple, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every item in each of the given slots, preceded by which of them asked for it."""
     items, offsets = filed
     asker, place = expand_ranges(offsets[slot], offsets[slot + 1])
     return asker, items[place]

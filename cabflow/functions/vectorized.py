@@ -17,12 +17,23 @@ from pyspark.sql.types import StructType
 # Records in columnar form. Column "owner" holds the row of the batch that each belongs to.
 Records = dict[str, np.ndarray]
 
+# The Spark type of each column of some records.
+Fields = dict[str, str]
+
+
+def struct_type(fields: Fields) -> str:
+    """The type of a struct with the given fields."""
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name, kind in fields.items()) + ">"
+
 
 def flat_map(
-    rows: DataFrame, keep: Sequence[str], kernel: Callable[[pa.RecordBatch], Records], fields: str
+    rows: DataFrame,
+    keep: Sequence[str],
+    kernel: Callable[[pa.RecordBatch], Records],
+    fields: Fields,
 ) -> DataFrame:
-    """One row per record that the kernel returns: its owner's ``keep`` columns and its ``fields``."""
-    made = StructType.fromDDL(fields)
+    """One row per record that the kernel returns: its owner's ``keep`` columns and its fields."""
+    made = StructType.fromDDL(struct_type(fields))
     schema = StructType([*(rows.schema[name] for name in keep), *made]).toNullable()
     arrow_schema, keep, names = to_arrow_schema(schema), list(keep), made.names
 

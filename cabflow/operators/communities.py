@@ -83,7 +83,8 @@ class _Graph:
             if self.blocks == 1:
                 return moved
             if self.modularity(moved) - self.modularity(zones) < best.gain:
-                zone = F.when(F.col("block") == best.block, F.col("zone")).otherwise(F.col("before"))
+                in_best = F.col("block") == best.block
+                zone = F.when(in_best, F.col("zone")).otherwise(F.col("before"))
                 moved = proposals.select("node", "degree", zone.alias("zone"))
             zones = improved = moved
 

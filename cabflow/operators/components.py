@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     graphs = Sequences.of(edges, keys, ["a", "b"])
     listed = F.collect_list(F.struct("a", "b")).alias("edges")
     parts = graphs.rows.groupBy(*graphs.piece_keys).agg(listed)
-    local = flat_map(parts, keys, _solve_parts, "node bigint, component bigint")
+    local = flat_map(parts, keys, _solve_parts, {"node": "bigint", "component": "bigint"})
     if not graphs.pieces:
         return local
 

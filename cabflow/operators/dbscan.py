@@ -52,15 +52,18 @@ def dbscan(
         the key's number of ``clusters`` and whether it ``has_noise``.
     """
     lat, lon = F.col("lat"), F.col("lon")
-    counted = points.where(off_poles(lat)).groupBy(*keys, "lat", "lon")
+    points = points.where(off_poles(lat))
+    point = record(x=mercator_x(lon) / eps, y=mercator_y(lat) / eps)
     positions = (
-        materialize(counted.agg(F.sum(F.lit(weight)).alias("points")))
-        .withColumn("point", record(x=mercator_x(lon) / eps, y=mercator_y(lat) / eps))
+        points.groupBy(*keys, "lat", "lon")
+        .agg(F.sum(F.lit(weight)).alias("points"))
+        .withColumn("point", point)
         .withColumn("cell", boxes.cell_of(F.col("point"), PLANE, tiles.CELL_SIDE))
         .withColumn("cell_number", cell_number(F.col("cell.x"), F.col("cell.y")))
         .withColumns({"min_samples": F.lit(min_samples), "thinned": F.lit(False)})
     )
-    tile_sizes = _copy_to_tiles(positions).groupBy(*keys, "tile_x", "tile_y").count()
+    tile = boxes.cell_of(point, PLANE, tiles.CELL_SIDE * tiles.TILE_CELLS)
+    tile_sizes = points.groupBy(F.xxhash64(*keys, tile)).count()
     if tile_sizes.where(F.col("count") > max_group_rows(points.sparkSession)).isEmpty():
         return _number_clusters(materialize(_label_tiles(positions, keys)), keys)
 
@@ -89,9 +92,8 @@ def _label_tiles(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     by_tile = _copy_to_tiles(positions).repartition(*tile).groupBy(*tile)
     packed = by_tile.agg(F.collect_list(member).alias("members"))
-    label = "kind int, lat double, lon double, points bigint, cell_number bigint, root bigint"
     root = F.when(F.col("kind") != tiles.NOISE, F.col("root"))
-    return flat_map(packed, keys, tiles.label_tiles, label).withColumn("root", root)
+    return flat_map(packed, keys, tiles.label_tiles, tiles.LABEL).withColumn("root", root)
 
 
 def _number_clusters(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -117,11 +119,12 @@ def _number_clusters(labels: DataFrame, keys: Sequence[str]) -> DataFrame:
         .drop("smallest", "component")
     )
 
-    role = F.when(kind == tiles.CORE, "core").when(kind == tiles.BORDER, "border").otherwise("noise")
+    is_border = kind == tiles.BORDER
+    role = F.when(kind == tiles.CORE, "core").when(is_border, "border").otherwise("noise")
     position = [*keys, "lat", "lon", "points", "role", "clusters", "has_noise"]
     numbered = join_null_safe(own, measured(numbers), [*keys, "root"]).withColumn("role", role)
-    borders = numbered.where(kind == tiles.BORDER).groupBy(*position).agg(F.min("cluster"))
-    return numbered.where(kind != tiles.BORDER).select(*position, "cluster").union(borders)
+    borders = numbered.where(is_border).groupBy(*position).agg(F.min("cluster"))
+    return numbered.where(~is_border).select(*position, "cluster").union(borders)
 
 
 def _thin_crowded_cells(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -147,10 +150,9 @@ def _thin_crowded_cells(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     proofs = touching_sets(crowded, dense, keys, radius=1.0)
     contacts = proofs.select(*keys, F.explode(F.array("left_point", "right_point")).alias("point"))
     needed = contacts.union(_needed_by_sparse(positions, keys)).distinct()
-    marked = positions.join(measured(needed.withColumn("needed", F.lit(True))), needed.columns, "left")
-    return marked.withColumn(
-        "kept", ~F.col("thinned") | F.col("scattered") | F.col("needed").isNotNull()
-    )
+    marks = measured(needed.withColumn("needed", F.lit(True)))
+    kept = ~F.col("thinned") | F.col("scattered") | F.col("needed").isNotNull()
+    return positions.join(marks, needed.columns, "left").withColumn("kept", kept)
 
 
 def _needed_by_sparse(positions: DataFrame, keys: Sequence[str]) -> DataFrame:

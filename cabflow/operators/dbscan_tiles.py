@@ -23,7 +23,16 @@ TILE_CELLS = 24
 REACH_CELLS = 2
 HALO_CELLS = 3
 
-# What a row of the result says about its position.
+LABEL = {
+    "kind": "int",
+    "lat": "double",
+    "lon": "double",
+    "points": "bigint",
+    "cell_number": "bigint",
+    "root": "bigint",
+}
+
+# The kinds of label.
 NOISE, BORDER, CORE, LINK = range(4)
 
 _PAIRS_AT_ONCE = 1 << 16

@@ -29,10 +29,18 @@ from cabflow.operators.stays import StayRule, day_stays, with_day_stays
 from cabflow.runtime import materialize
 
 # An episode's pings are list_from to end_index, and its steps those into step_from to step_to.
-EPISODE = (
-    "trip_sequence int, is_stay boolean, passenger int, start_index int, end_index int, "
-    "start_second int, end_second int, list_from int, step_from int, step_to int"
-)
+EPISODE = {
+    "trip_sequence": "int",
+    "is_stay": "boolean",
+    "passenger": "int",
+    "start_index": "int",
+    "end_index": "int",
+    "start_second": "int",
+    "end_second": "int",
+    "list_from": "int",
+    "step_from": "int",
+    "step_to": "int",
+}
 
 # The move under way: where its clock, its point list and its steps begin, and the stay to come.
 _OPEN_MOVE = ("start_index", "list_from", "step_from", "next_stay")
@@ -43,7 +51,7 @@ def with_open_moves(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
     """Tell each cut piece what went on before it, as :func:`find_episodes` needs."""
     if tracks.cut is None:
         return tracks
-    state = ", ".join(f"{field} int" for field in (*_OPEN_MOVE, "start_second"))
+    state = dict.fromkeys((*_OPEN_MOVE, "start_second"), "int")
     tracks = with_day_stays(tracks, rule).settle(
         "open_move", lambda pieces: _walk_pieces(pieces, day_stays(pieces, rule))[1:], state
     )
@@ -53,7 +61,7 @@ def with_open_moves(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
         return {"owner": np.arange(len(found)), "episodes": found}
 
     before = F.coalesce(F.sum("episodes").over(earlier_rows(along_day())), F.lit(0))
-    counts = map_pieces(tracks.cut, count, "episodes bigint")
+    counts = map_pieces(tracks.cut, count, {"episodes": "bigint"})
     return tracks.attach(materialize(counts.select(*PIECE_KEYS, record(n=before).alias("earlier"))))
 
 

@@ -13,51 +13,76 @@ from cabflow.runtime import cached, materialize, max_group_rows
 
 _STEPS_PER_CHECKPOINT = 6
 
+# The extra node through which random jumps pass. It holds some of its flow back for a step, so
+# that the walk cannot swing to and fro for ever.
+_HUB = -(2**63)
+_HUB_OUTFLOW = 0.75
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The weighted PageRank ``score`` of each ``node`` of ``source``, ``target``, ``weight`` edges.
+    """The ``score`` of each ``node``, for edges of a ``weight`` from ``source`` to ``target``.
+
+    Nodes are integers. Jumps, and the score of nodes without outgoing edges, spread evenly. They
+    pass through one extra node, so that a step is a plain join and needs no global sum. Loops only
+    slow the walk down, so they are left out of it and restored at the end.
 
-    Jumps, and the score of nodes without outgoing edges, spread evenly. The scores are therefore
-    proportional to the solution of ``y = 1 + damping * P'y``, which needs no global sum per step.
-    A step that changes no ``y`` by more than d proves each to be within a share d of the fixed
-    point, so ``tolerance`` bounds the relative error of every score.
+    If a step changes no node by more than some share of what jumps bring it, every node is within
+    that share of the fixed point. ``tolerance`` therefore bounds the relative error of each score.
     """
-    out = edges.groupBy("source").agg(F.sum("weight").alias("out"))
-    nodes = edges.select(F.explode(F.array("source", "target")).alias("source")).distinct()
-    # A weightless loop keeps each node in every step and tells it its previous value.
-    loops = nodes.join(out, "source", "left").select(
-        "source", F.col("source").alias("target"), F.col("out").isNull().alias("dead_end")
+    source, weight, out = F.col("source"), F.col("weight"), F.col("out")
+    is_loop, hub = source == F.col("target"), F.lit(_HUB)
+    weightless_returns = edges.select("target", source, F.lit(0))
+    both_ends = edges.select(source, "target", weight).union(weightless_returns)
+    staying = damping * F.try_divide(F.sum(F.when(is_loop, weight)), F.sum(weight))
+    nodes = materialize(
+        both_ends.groupBy(source).agg(
+            F.sum(weight).alias("out"), F.coalesce(1 - staying, F.lit(1.0)).alias("leaving")
+        )
+    )
+    size = max(nodes.count(), 1)
+
+    following = (damping * weight / out / F.col("leaving")).alias("share")
+    jumping = F.when(out > 0, (1 - damping) / F.col("leaving")).otherwise(1.0)
+    links = (
+        edges.where(~is_loop)
+        .join(nodes, "source")
+        .select(source, "target", following)
+        .union(nodes.select(source, hub, jumping))
+        .union(nodes.select(hub, source, F.lit(_HUB_OUTFLOW / size)))
+        .union(edges.sparkSession.range(1).select(hub, hub, F.lit(1 - _HUB_OUTFLOW)))
+        # A loop without a share tells each node its previous flow.
+        .union(nodes.select(source, source, F.lit(0.0)))
     )
-    shares = edges.join(out, "source").withColumn("share", F.col("weight") / F.col("out"))
-    links = materialize(shares.drop("weight", "out").unionByName(loops, allowMissingColumns=True))
-    size, count = links.agg(F.count("dead_end"), F.count("*")).first()
-    # Laid out by target, the links stay where they are for as long as the values are broadcast.
-    parts = max(math.ceil(count / max_group_rows(edges.sparkSession)), 2)
-    with cached(links.repartition(parts, "target")) as by_target:
-        return _iterate_ranks(by_target, size, damping, tolerance)
+    # Laid out by target, the links stay where they are for as long as the flows are broadcast.
+    parts = max(math.ceil(edges.count() / max_group_rows(edges.sparkSession)), 2)
+    with cached(materialize(links).repartition(parts, "target")) as by_target:
+        flows = _steady_flows(by_target, size, tolerance)
 
+    scores = nodes.join(flows, "source").select(source, F.col("flow") / F.col("leaving"))
+    scores = materialize(scores.toDF("node", "score"))
+    return scores.withColumn("score", F.col("score") / (scores.agg(F.sum("score")).first()[0] or 1))
 
-def _iterate_ranks(links: DataFrame, size: int, damping: float, tolerance: float) -> DataFrame:
-    is_loop, y = F.col("dead_end").isNotNull(), F.col("y")
+
+def _steady_flows(links: DataFrame, size: int, tolerance: float) -> DataFrame:
+    source, flow = F.col("source"), F.col("flow")
+    is_loop = source == F.col("target")
     step = [
-        (1 + damping * F.sum(y * F.coalesce("share", F.lit(0.0)))).alias("y"),
-        F.max(F.when(is_loop, y)).alias("previous"),
-        F.max("dead_end").alias("dead_end"),
+        F.sum(flow * F.col("share")).alias("flow"),
+        F.max(F.when(is_loop, flow)).alias("before"),
     ]
-    leaving = F.when(F.col("dead_end"), y).otherwise(y * (1 - damping))
-    checks = [F.max(F.abs(y - F.col("previous"))), F.sum(y), F.sum(leaving)]
-
-    values = links.where(is_loop).select("target", F.lit(1 / (1 - damping)).alias("y"))
+    checks = [
+        F.max(F.when(source != _HUB, F.abs(flow - F.col("before"))).otherwise(0)),
+        F.max(F.when(source == _HUB, F.col("before") * _HUB_OUTFLOW / size)),
+    ]
+    flows = links.where(is_loop).select(source, F.lit(1.0).alias("flow"))
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            sources = broadcast_if_small(values.select("target", "y").toDF("source", "y"), size)
-            values = links.join(sources, "source").groupBy("target").agg(*step)
-        values = materialize(values)
-        largest_change, total, leaked = values.agg(*checks).first()
-        if not size or largest_change <= tolerance / 2.1:
-            return values.select("target", y / (total or 1)).toDF("node", "score")
-        # At the fixed point as much leaks out as jumps in; enforcing that removes the slowest error.
-        values = values.withColumn("y", y * (size / leaked))
+            sent = links.join(broadcast_if_small(flows, size), "source")
+            flows = sent.groupBy(F.col("target").alias("source")).agg(*step)
+        flows = materialize(flows)
+        largest_change, jumping_in = flows.agg(*checks).first()
+        if largest_change <= jumping_in * tolerance / 2.1:
+            return flows
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

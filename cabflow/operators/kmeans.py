@@ -48,7 +48,7 @@ def centre_array(centres: Centres) -> Column:
 
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
-    """Add the number of the nearest ``centre``, the lowest on a tie, and its ``squared_distance``."""
+    """Add the nearest ``centre`` by number, the lowest on a tie, and its ``squared_distance``."""
     distances = F.transform(
         centre_array(centres),
         lambda centre: array_sum(F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))),

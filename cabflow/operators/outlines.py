@@ -54,7 +54,8 @@ def hull_feature(hull: Column, feature_id: Column) -> Column:
 
     def feature(shape: str, coordinates: Column) -> Column:
         geometry = record(type=shape, coordinates=coordinates)
-        return F.to_json(record(type="Feature", id=feature_id, properties=record(), geometry=geometry))
+        fields = record(type="Feature", id=feature_id, properties=record(), geometry=geometry)
+        return F.to_json(fields)
 
     return (
         F.when(F.size(hull) == 1, feature("Point", pairs[0]))
@@ -73,8 +74,8 @@ def simplified_positions(points: Column, tolerance_metres: float) -> Column:
         owner = lines["owner"][kept]
         return pack((kept - offsets[owner]).astype(np.int32), owner, len(batch))
 
-    projected = F.transform(points, lambda p: record(x=mercator_x(p["lon"]), y=mercator_y(p["lat"])))
-    return simplified_positions(projected)
+    line = F.transform(points, lambda p: record(x=mercator_x(p["lon"]), y=mercator_y(p["lat"])))
+    return simplified_positions(line)
 
 
 def _douglas_peucker(

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cabflow.functions.vectorized import Records, expand_ranges, flat_map, struct_fields, unpack
+from cabflow.functions import vectorized
+from cabflow.functions.vectorized import Fields, Records, expand_ranges, struct_fields, unpack
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.sequences import PIECE, earlier_rows
 from cabflow.operators.tracks import PING_ORDER, VEHICLE_DAY, day_tracks
@@ -93,7 +94,7 @@ class PackedTracks:
         packed = _pack(cut, PIECE_KEYS).join(places, PIECE_KEYS).withColumn("pings", led)
         return cls(whole, materialize(packed.drop("_before")), tracks.pieces)
 
-    def flat_map(self, kernel: Callable[[Pieces], Records], fields: str) -> DataFrame:
+    def flat_map(self, kernel: Callable[[Pieces], Records], fields: Fields) -> DataFrame:
         """The records that a kernel finds in all pieces, each with its vehicle-day."""
         found = map_pieces(self.whole, kernel, fields)
         if self.cut is not None:
@@ -111,7 +112,7 @@ class PackedTracks:
         return replace(self, cut=self.cut.join(small, keys, "left"))
 
     def settle(
-        self, name: str, advance: Callable[[Pieces], tuple[Records, Records]], fields: str
+        self, name: str, advance: Callable[[Pieces], tuple[Records, Records]], fields: Fields
     ) -> PackedTracks:
         """Attach, as context ``name``, the state with which a pass over the day enters each piece.
 
@@ -126,7 +127,8 @@ class PackedTracks:
         """
         if self.cut is None:
             return self
-        names = [field.split()[0] for field in fields.split(",")]
+        names = list(fields)
+        both = dict.fromkeys(("entered", "left"), vectorized.struct_type(fields))
 
         def both_states(pieces: Pieces) -> Records:
             entered, left = (
@@ -135,22 +137,20 @@ class PackedTracks:
             )
             return {"owner": np.arange(len(entered)), "entered": entered, "left": left}
 
-        def run(pieces: DataFrame) -> DataFrame:
-            return map_pieces(pieces, both_states, f"entered struct<{fields}>, left struct<{fields}>")
-
-        agrees, outcomes = F.col(name) == F.col("entered"), run(self.cut)
+        agrees = F.col(name) == F.col("entered")
+        outcomes = map_pieces(self.cut, both_states, both)
         while True:
             states = materialize(outcomes.withColumn(name, _handed_over(names)))
             corrected = states.where(~agrees).select(*PIECE_KEYS, name)
             if corrected.isEmpty():
                 return self.attach(states.select(*PIECE_KEYS, name))
             again = self.attach(corrected).cut.where(F.col(name).isNotNull())
-            outcomes = states.where(agrees).drop(name).union(run(again))
+            outcomes = states.where(agrees).drop(name).union(map_pieces(again, both_states, both))
 
 
-def map_pieces(pieces: DataFrame, kernel: Callable[[Pieces], Records], fields: str) -> DataFrame:
+def map_pieces(pieces: DataFrame, kernel: Callable[[Pieces], Records], fields: Fields) -> DataFrame:
     """The records that a kernel finds in some pieces, each with the keys of its piece."""
-    return flat_map(pieces, PIECE_KEYS, lambda batch: kernel(Pieces(batch)), fields)
+    return vectorized.flat_map(pieces, PIECE_KEYS, lambda batch: kernel(Pieces(batch)), fields)
 
 
 def along_day() -> WindowSpec:
@@ -159,7 +159,8 @@ def along_day() -> WindowSpec:
 
 
 def _pack(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*PING_ORDER))).alias("pings"))
+    in_order = F.sort_array(F.collect_list(F.struct(*PING_ORDER)))
+    return rows.groupBy(*keys).agg(in_order.alias("pings"))
 
 
 def _pack_whole(rows: DataFrame) -> DataFrame:

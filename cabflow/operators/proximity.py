@@ -118,14 +118,14 @@ def touching_sets(
     while True:
         pairs = materialize(pairs.where(gap <= radius))
         proof = F.min(F.struct("left_point", "right_point")).alias("proof")
-        proofs.append(pairs.where(is_proof).groupBy(*members).agg(proof).select(*members, "proof.*"))
+        proven = pairs.where(is_proof).groupBy(*members).agg(proof).select(*members, "proof.*")
+        proofs.append(proven)
         parents = (F.col(f"{name}_cell").alias(f"{name}_parent") for name in sides)
-        pairs = undecided = materialize(
-            pairs.join(proofs[-1], members, "anti").select(*members, *parents)
-        )
+        undecided = materialize(pairs.join(proven, members, "anti").select(*members, *parents))
         if undecided.isEmpty():
             return reduce(DataFrame.union, proofs)
 
+        pairs = undecided
         for name, points in sides.items():
             parent = [*keys, f"{name}_member", f"{name}_parent"]
             wanted = measured(undecided.select(*parent).distinct().toDF(*keys, "member", "cell"))
@@ -168,7 +168,8 @@ def count_present(
                 boxes.bounding_box(stop, SPACE).alias("box"),
             )
         )
-        met, crowded = seeking.join(nodes, [*keys, "parent"]).where(reaches), nodes.where(is_crowded)
+        met = seeking.join(nodes, [*keys, "parent"]).where(reaches)
+        crowded = nodes.where(is_crowded)
         few = stops.join(crowded, [*keys, "node"], "anti")
         counts.append(_count_one_by_one(met.where(~is_crowded), few, keys, radius))
         if crowded.isEmpty():

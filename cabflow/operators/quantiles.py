@@ -55,7 +55,7 @@ class Distribution:
         return largest.select(*self.values.keys, "size", *shares)
 
     def without_outliers(self) -> Distribution:
-        """The values strictly inside their group's fence, with the :data:`QUARTILES` that set it."""
+        """The values strictly inside their group's fence, with the :data:`QUARTILES` behind it."""
         fenced = inside_fence(F.col("value"), F.col("q1"), F.col("q3"))
         return Distribution(self.with_quantiles(**QUARTILES).where(fenced))
 

@@ -1,8 +1,8 @@
 """Point-in-polygon lookup of administrative areas.
 
 An area contains what lies inside an odd number of its rings and on none of its edges, taking
-longitude and latitude as plane coordinates. A ray cast east from a point can only meet edges at the
-point's latitude, so edges are filed in horizontal bands and a long coast costs no more than a square.
+longitude and latitude as plane coordinates. A ray cast east from a point meets only edges at that
+latitude, so edges are filed in horizontal bands and a long coast costs no more than a square.
 
 Like any join, the lookup has two strategies with the same result. Boundaries that are measured to
 be small are broadcast, and the points stay where they are. Larger ones are joined on a grid cell.
@@ -50,7 +50,8 @@ class AreaIndex(ABC):
         for prefix in prefixes:
             area = F.col(f"{prefix}area")
             columns[f"{prefix}region_idx"] = area["region_idx"]
-            columns |= {prefix + n: F.when(area.isNull(), "").otherwise(area[n]) for n in AREA_NAMES}
+            for name in AREA_NAMES:
+                columns[prefix + name] = F.when(area.isNull(), "").otherwise(area[name])
         found = self._with_areas(points, prefixes).withColumns(columns)
         return found.drop(*(f"{prefix}area" for prefix in prefixes))
 

@@ -21,10 +21,16 @@ from cabflow.operators.tracks import VEHICLE_DAY
 from cabflow.runtime import materialize
 
 # The exit is the closing ping; in a day's last segment, which has none, it equals the end.
-SEGMENT = (
-    "start_index int, end_index int, exit_index int, "
-    "start_second int, end_second int, exit_second int"
-)
+SEGMENT = {
+    "start_index": "int",
+    "end_index": "int",
+    "exit_index": "int",
+    "start_second": "int",
+    "end_second": "int",
+    "exit_second": "int",
+}
+
+_ANCHOR = {"index": "int", "second": "int", "lat": "double", "lon": "double"}
 
 
 @dataclass(frozen=True)
@@ -47,8 +53,7 @@ def with_anchors(tracks: PackedTracks, max_distance: float) -> PackedTracks:
         first, after_last = np.searchsorted(places, [pieces.starts, pieces.stops])
         return pick(anchors, first), pick(anchors, after_last - 1)
 
-    state = "index int, second int, lat double, lon double"
-    return tracks.settle(_anchor_context(max_distance), advance, state)
+    return tracks.settle(_anchor_context(max_distance), advance, _ANCHOR)
 
 
 def with_day_stays(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
@@ -60,8 +65,8 @@ def with_day_stays(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
         return tracks
     anchored = with_anchors(tracks, rule.max_distance).cut
     stays = materialize(map_pieces(anchored, lambda p: find_stays(p, rule), SEGMENT))
-    stay = F.struct(*(field.split()[0] for field in SEGMENT.split(",")))
-    listed = stays.groupBy(*VEHICLE_DAY).agg(F.sort_array(F.collect_list(stay)).alias("day_stays"))
+    in_order = F.sort_array(F.collect_list(F.struct(*SEGMENT)))
+    listed = stays.groupBy(*VEHICLE_DAY).agg(in_order.alias("day_stays"))
     return tracks.attach(listed, stays.count())
 
 

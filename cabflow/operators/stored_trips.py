@@ -71,7 +71,7 @@ def with_points(trips: DataFrame) -> DataFrame:
     return trips.withColumn("points", evaluated_once(typed_points(trips), is_readable(trips)))
 
 
-def with_steps(moves: DataFrame) -> DataFrame:
+def with_point_steps(moves: DataFrame) -> DataFrame:
     """The readable moves, with their ``points`` and the ``steps`` between those."""
     steps = steps_along(F.col("points"), lambda point: clock_second(point["time"]))
     return with_points(moves).withColumn("steps", evaluated_once(steps))
@@ -128,7 +128,7 @@ def speed_points(trips: DataFrame) -> DataFrame:
     )
     speed = F.col("step.speed")
     return (
-        with_steps(trips.where(is_usable_move()))
+        with_point_steps(trips.where(is_usable_move()))
         .select("id", "trip_date", "partition_month", F.inline(triples))
         .withColumns(
             {

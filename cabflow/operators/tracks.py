@@ -37,7 +37,7 @@ def usable_pings(pings: DataFrame) -> DataFrame:
 
 def day_tracks(pings: DataFrame) -> Sequences:
     """The usable pings as one sequence per vehicle-day. Repeated pings all stay."""
-    return Sequences.of(usable_pings(pings), VEHICLE_DAY, PING_ORDER)
+    return Sequences.of(usable_pings(pings), VEHICLE_DAY, PING_ORDER, pings.select(*vehicle_day()))
 
 
 def stepped_tracks(pings: DataFrame, **scans: Scan) -> Sequences:

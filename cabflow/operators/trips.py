@@ -27,10 +27,15 @@ from cabflow.operators.tracks import VEHICLE_DAY
 from cabflow.runtime import materialize, max_group_rows
 from cabflow.sources import schemas
 
-_SUMS = (
-    f"{EPISODE}, km double, speeds array<double>, lat_sum double, lon_sum double, "
-    f"route {schemas.POINT_LIST}"
-)
+# An episode, and the parts of its measures that can be added up over pieces.
+_SUMS = {
+    **EPISODE,
+    "km": "double",
+    "speeds": "array<double>",
+    "lat_sum": "double",
+    "lon_sum": "double",
+    "route": schemas.POINT_LIST,
+}
 
 
 def build_trips(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule()) -> DataFrame:
@@ -130,20 +135,20 @@ def _sums_across_pieces(tracks: PackedTracks, find: Callable[[Pieces], Records])
         return ranges.withColumn("block", F.explode(blocks))
 
     crossing = map_pieces(tracks.cut, find_crossing, EPISODE).drop(PIECE)
-    fields = crossing.drop(*VEHICLE_DAY).columns
     first, last = F.col("first_index"), F.col("last_index")
-    holders = tracks.cut.select(*PIECE_KEYS, first, (first + F.size("pings") - 1).alias("last_index"))
+    last_held = (first + F.size("pings") - 1).alias("last_index")
+    holders = tracks.cut.select(*PIECE_KEYS, first, last_held)
     low, high = F.col("step_from") - 1, F.col("step_to")
     requests = materialize(
         in_blocks(crossing, low, high)
         .join(in_blocks(holders, first, last), [*VEHICLE_DAY, "block"])
         .where((low <= last) & (high >= first))
     )
-    by_piece = requests.groupBy(*PIECE_KEYS).agg(F.collect_set(F.struct(*fields)).alias("wanted"))
+    by_piece = requests.groupBy(*PIECE_KEYS).agg(F.collect_set(F.struct(*EPISODE)).alias("wanted"))
     asked = tracks.attach(by_piece, requests.count()).cut
     parts = map_pieces(asked, lambda pieces: _partial_sums(pieces, pieces.context("wanted")), _SUMS)
     routes_in_order = F.sort_array(F.collect_list(F.struct(PIECE, "route")))["route"]
-    return parts.groupBy(*VEHICLE_DAY, *fields).agg(
+    return parts.groupBy(*VEHICLE_DAY, *EPISODE).agg(
         *(F.sum(name).alias(name) for name in ("km", "lat_sum", "lon_sum")),
         F.flatten(F.collect_list("speeds")).alias("speeds"),
         F.flatten(routes_in_order).alias("route"),

@@ -23,7 +23,8 @@ def export_zones(zones: DataFrame, folder: str) -> DataFrame:
     """
     zones, month = materialize(zones), "partition_month"
     points = zone_points(zones)
-    Table(zones.sparkSession, f"{folder}/points", Layout(dict(points.dtypes), [month])).replace(points)
+    by_month = Layout(dict(points.dtypes), [month])
+    Table(zones.sparkSession, f"{folder}/points", by_month).replace(points)
 
     feature = hull_feature(F.col("hull"), F.col("feature_id"))
     features = materialize(zone_hulls(zones).withColumn("feature", feature).drop("hull", "area"))

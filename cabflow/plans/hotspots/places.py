@@ -100,7 +100,7 @@ def pickup_catchments(rides: DataFrame, cell_metres: float = 250) -> DataFrame:
 
 
 def plan_taxi_stands(rides: DataFrame, province: str, stands: int = 20) -> DataFrame:
-    """Sites close to a province's pickups by k-means, numbered by (lat, lon), and whom they serve."""
+    """The k-means sites for a province's pickups, numbered by (lat, lon), and whom they serve."""
     lat, lon, weight = F.col("origin_lat"), F.col("origin_lon"), F.col("weight")
     points = materialize(
         rides.where((F.col("origin_province") == province) & geo.off_poles(lat))

@@ -126,8 +126,8 @@ def _ordinary_values(trips: DataFrame, measures: Sequence[str]) -> DataFrame:
     values = trips.where(is_usable_move()).unpivot(
         ["partition_month", trip_type()], columns, "measure", "value"
     )
-    by_month = Distribution.of(values, ["partition_month", "measure"], "value", labels=["trip_type"])
-    return by_month.without_outliers().values.rows
+    monthly = Distribution.of(values, ["partition_month", "measure"], "value", labels=["trip_type"])
+    return monthly.without_outliers().values.rows
 
 
 def _sum_if(condition: Column, column: str) -> Column:

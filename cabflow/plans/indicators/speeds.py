@@ -14,14 +14,14 @@ from cabflow.operators.joins import measured
 from cabflow.operators.quantiles import Distribution
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.sampling import sample_per_group
-from cabflow.operators.stored_trips import is_usable_move, with_steps
+from cabflow.operators.stored_trips import is_usable_move, with_point_steps
 
 
 def speeding_area(points: DataFrame, percent: float = 5) -> DataFrame:
-    """Each day's fastest points: those above the ``threshold`` that cuts off the top ``percent``."""
-    fastest = _with_tail_cuts(points, "speed", percent).where(exceeds(F.col("speed"), F.col("high")))
-    threshold = F.col("high").alias("threshold")
-    return fastest.select("trip_date", "hour", "lat", "lon", "speed", threshold)
+    """Each day's fastest points, above the ``threshold`` that cuts off the top ``percent``."""
+    ordinary = _with_tail_cuts(points, "speed", percent).withColumnRenamed("high", "threshold")
+    fastest = ordinary.where(exceeds(F.col("speed"), F.col("threshold")))
+    return fastest.select("trip_date", "hour", "lat", "lon", "speed", "threshold")
 
 
 def harsh_acceleration_area(points: DataFrame, percent: float = 5) -> DataFrame:
@@ -38,7 +38,7 @@ def move_speed_without_outliers(trips: DataFrame) -> DataFrame:
     quartiles = record(q1=sorted_quantile(speeds, 0.25), q3=sorted_quantile(speeds, 0.75))
     fenced = F.filter(speeds, lambda speed: inside_fence(speed, F.col("q.q1"), F.col("q.q3")))
     return (
-        with_steps(trips.where(is_usable_move()))
+        with_point_steps(trips.where(is_usable_move()))
         .withColumn("speeds", F.sort_array("steps.speed"))
         .withColumn("q", evaluated_once(quartiles))
         .withColumn("kept", fenced)

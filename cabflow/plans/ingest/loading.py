@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import defaultdict
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 
 _VERDICTS = (deliveries.MALFORMED, deliveries.WRONG_DAY, deliveries.LOADED)
 
+# A backlog is loaded in lots, which bounds both what is cached and what a failure undoes.
+_FILES_PER_LOT = 31
+
 
 def loaded_files(warehouse: Warehouse) -> Table:
     """The account of every loaded file: its non-empty lines, and what became of them."""
@@ -40,22 +44,22 @@ def load_files(inbox: str, warehouse: Warehouse, days: DateRange | None = None)
     Args:
         days: load only files whose name starts with one of these days.
     """
-    spark = warehouse.spark
-    paths = [unquote(uri) for uri in deliveries.read_lines(spark, inbox).inputFiles()]
-    names = {path: path.rpartition("/")[2] for path in paths}
-    wanted = {name for name in names.values() if deliveries.is_in_range(name, days)}
+    spark, paths = warehouse.spark, defaultdict(list)
+    for path in map(unquote, deliveries.read_lines(spark, inbox).inputFiles()):
+        paths[path.rpartition("/")[2]].append(path)
+    wanted = {name for name in paths if deliveries.is_in_range(name, days)}
     known = loaded_files(warehouse).read().where(F.col("file_name").isin(*wanted))
-    pending = wanted - {row.file_name for row in known.select("file_name").collect()}
-    if not pending:
-        return []
-
-    lines = deliveries.read_lines(spark, *(path for path in paths if names[path] in pending))
-    parsed = deliveries.parse_lines(lines).withColumn("delivery", F.md5("file_name"))
-    with cached(parsed):
-        store_lines(parsed, warehouse)
-        loaded_files(warehouse).append(_accounts(parsed))
-    log.info("Loaded %d files from %s", len(pending), inbox)
-    return sorted(pending)
+    pending = sorted(wanted - {row.file_name for row in known.select("file_name").collect()})
+
+    for start in range(0, len(pending), _FILES_PER_LOT):
+        lot = pending[start : start + _FILES_PER_LOT]
+        lines = deliveries.read_lines(spark, *(path for name in lot for path in paths[name]))
+        parsed = deliveries.parse_lines(lines).withColumn("delivery", F.md5("file_name"))
+        with cached(parsed):
+            store_lines(parsed, warehouse)
+            loaded_files(warehouse).append(_accounts(parsed))
+        log.info("Loaded %s to %s from %s", lot[0], lot[-1], inbox)
+    return pending
 
 
 def store_lines(parsed: DataFrame, warehouse: Warehouse) -> None:

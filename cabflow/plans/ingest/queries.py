@@ -67,4 +67,5 @@ def load_boundaries(
     spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the dataset's GeoJSON features into the area table, setting invalid ones aside."""
-    return load_areas(read_table(spark, dataset, "area_features"), warehouse or Warehouse.new(spark))
+    features = read_table(spark, dataset, "area_features")
+    return load_areas(features, warehouse or Warehouse.new(spark))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.arrays import evaluated_once, sorted_quantile
 from cabflow.functions.clock import SECONDS_PER_DAY, clock_second
 from cabflow.functions.kinematics import MAX_PLAUSIBLE_KMH, distance_km
-from cabflow.operators.stored_trips import is_usable_move, with_steps
+from cabflow.operators.stored_trips import is_usable_move, with_point_steps
 from cabflow.plans.models.holdout import latest_week, split_at, write_report
 from cabflow.runtime import materialize
 
@@ -47,7 +47,7 @@ def driving_features(trips: DataFrame) -> DataFrame:
         *(wave(angle * waves) for waves in _DAILY_WAVES for wave in (F.sin, F.cos)),
     )
     return (
-        with_steps(trips.where(is_usable_move()))
+        with_point_steps(trips.where(is_usable_move()))
         .withColumn("speeds", evaluated_once(F.sort_array("steps.speed")))
         .select(*_MOVE, array_to_vector(features).alias("features"))
     )

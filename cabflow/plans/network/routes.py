@@ -43,13 +43,13 @@ def assign_routes(trips: DataFrame, cell_metres: float = 600, min_km: float = 1)
         .withColumn("legs", evaluated_once(_legs(F.col("path"))))
         .withColumn("waypoints", evaluated_once(_waypoints(F.col("path")[0], F.col("legs"))))
         .select(*move, "waypoints", _buckets(F.col("waypoints"), cell_metres).alias("buckets"))
+        .withColumn("shape", F.xxhash64("buckets"))
     )
-    hashed = moves.select(F.xxhash64("buckets").alias("shape"), F.explode("buckets").alias("bucket"))
+    hashed = moves.select("shape", F.explode("buckets").alias("bucket"))
     shared = hashed.groupBy("bucket").count().where(F.col("count") > 1)
     fullest = F.max_by("bucket", F.struct("count", "bucket")).alias("route_id")
     choices = hashed.distinct().join(shared, "bucket").groupBy("shape").agg(fullest)
-    chosen = moves.withColumn("shape", F.xxhash64("buckets")).join(choices, "shape", "left")
-    return chosen.select(*move, "waypoints", "route_id")
+    return moves.join(choices, "shape", "left").select(*move, "waypoints", "route_id")
 
 
 def common_routes(trips: DataFrame, min_moves: int = 2) -> DataFrame:
@@ -74,11 +74,12 @@ def common_routes(trips: DataFrame, min_moves: int = 2) -> DataFrame:
     offset = F.sqrt(squares / len(_SHARES_OF_LENGTH))
     # Rounded, so that the two members of a pair tie exactly and the choice is repeatable.
     candidate = F.struct(F.round("offset", 3), "id", "trip_date", "start_time", "points")
+    spread = F.sqrt(F.avg(F.pow("offset", 2)))
     shapes = (
         members.join(routes.select("route_id", "mean_waypoints"), "route_id")
         .withColumn("offset", offset)
         .groupBy("route_id")
-        .agg(F.sqrt(F.avg(F.pow("offset", 2))).alias("spread_metres"), F.min(candidate).alias("best"))
+        .agg(spread.alias("spread_metres"), F.min(candidate).alias("best"))
     )
     totals = ["route_id", "moves", "vehicles", "mean_km", "mean_minutes", "spread_metres"]
     best = ["best.id", "best.trip_date", "best.start_time", "best.points"]

@@ -43,9 +43,8 @@ def nearest_vacant_taxi(pings: DataFrame, metres: float = 1000, seconds: int = 1
     """
     lat, lon, pickup = F.col("lat"), F.col("lon"), [*tracks.VEHICLE_DAY, "point_index"]
     time = F.unix_date("trip_date").cast("bigint") * SECONDS_PER_DAY + F.col("second")
-    pickups = materialize(
-        tracks.stepped_tracks(pings).rows.where(tracks.is_pickup()).select(*pickup, "second", lat, lon)
-    )
+    boarding = tracks.stepped_tracks(pings).rows.where(tracks.is_pickup())
+    pickups = materialize(boarding.select(*pickup, "second", lat, lon))
     probe = record(pickup=F.struct(*pickup), time=time, **earth_centred(lat, lon)).alias("probe")
     slot = F.floor(time / seconds).alias("slot")
     slots_in_reach = F.explode(F.array(slot - 1, slot)).alias("slot")

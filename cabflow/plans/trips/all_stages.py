@@ -72,5 +72,6 @@ def stage_totals(warehouse: Warehouse) -> DataFrame:
     day = F.col("date_time").cast("date").alias("trip_date")
     totals = warehouse.pings.read().groupBy(day).agg(F.count("*").alias("pings"))
     for table, aggregates in counts:
-        totals = totals.join(table.read().groupBy("trip_date").agg(*aggregates), "trip_date", "left")
+        stored = table.read().groupBy("trip_date").agg(*aggregates)
+        totals = totals.join(stored, "trip_date", "left")
     return totals.fillna(0)

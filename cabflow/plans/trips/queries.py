@@ -98,7 +98,7 @@ def generate_speed_acc(
     days: DateRange | None = None,
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Store speed and acceleration along the moves of some days, by default all, and return them."""
+    """Store and return speed and acceleration along the moves of some days, by default all."""
     warehouse = warehouse or Warehouse.new(spark)
     if days := days or DateRange.spanning(trips(spark, dataset), "trip_date"):
         jobs.store_speeds(trips(spark, dataset, spread=True), warehouse, days)

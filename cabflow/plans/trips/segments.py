@@ -27,7 +27,8 @@ def anchor_segments(pings: DataFrame, max_distance: float = StayRule.max_distanc
     """Each run of pings near its first ping, with the minutes to its last and its closing ping."""
     tracks = stays.with_anchors(PackedTracks.of(pings), max_distance)
     start, is_closed = F.col("start_second"), F.col("exit_index") > F.col("end_index")
-    return tracks.flat_map(lambda pieces: stays.find_segments(pieces, max_distance), SEGMENT).select(
+    segments = tracks.flat_map(lambda pieces: stays.find_segments(pieces, max_distance), SEGMENT)
+    return segments.select(
         *VEHICLE_DAY,
         "start_index",
         "end_index",
@@ -57,7 +58,8 @@ def episode_bounds(pings: DataFrame, rule: StayRule = StayRule()) -> DataFrame:
         "passenger",
         "start_index",
         "end_index",
-        *(F.when(~F.col("is_stay"), F.col(name)).alias(name) for name in ("list_from", "step_from")),
+        F.when(~F.col("is_stay"), F.col("list_from")).alias("list_from"),
+        F.when(~F.col("is_stay"), F.col("step_from")).alias("step_from"),
     )
 
 
@@ -77,8 +79,10 @@ def ping_stay_labels(pings: DataFrame, rule: StayRule = StayRule()) -> DataFrame
         is_own = track["index"] >= pieces.own_from[track["owner"]]
         return pick(track | {"number": number, "since": since}, is_own)
 
-    tracks, in_stay = stays.with_day_stays(PackedTracks.of(pings), rule), F.col("number") > 0
-    return tracks.flat_map(label, "index int, second int, number int, since int").select(
+    tracks = stays.with_day_stays(PackedTracks.of(pings), rule)
+    labelled = tracks.flat_map(label, dict.fromkeys(("index", "second", "number", "since"), "int"))
+    in_stay = F.col("number") > 0
+    return labelled.select(
         *VEHICLE_DAY,
         F.col("index").alias("point_index"),
         clock_text(F.col("second")).alias("point_time"),
@@ -101,7 +105,7 @@ def stay_threshold_sweep(
     tracks = reduce(stays.with_anchors, set(max_distances), PackedTracks.of(pings))
     length = minutes(F.col("end_second") - F.col("start_second"))
     totals = (
-        tracks.flat_map(find_all, f"pair int, {SEGMENT}")
+        tracks.flat_map(find_all, {"pair": "int", **SEGMENT})
         .groupBy("pair")
         .agg(
             F.count("*").alias("stays"),
@@ -112,7 +116,10 @@ def stay_threshold_sweep(
             F.median(length).alias("median_minutes"),
         )
     )
-    named = (record(pair=n, max_distance=float(km), max_duration=m) for n, (km, m) in enumerate(pairs))
+    named = [
+        record(pair=number, max_distance=float(km), max_duration=duration)
+        for number, (km, duration) in enumerate(pairs)
+    ]
     every_pair = pings.sparkSession.range(1).select(F.inline(F.array(*named)))
     counts = ["stays", "vehicle_days", "stay_pings", "total_minutes"]
     return every_pair.join(totals, "pair", "left").fillna(0, counts).drop("pair")

@@ -1,5 +1,7 @@
 """A dataset is a folder with one ``<name>.parquet`` file or directory per input table."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     if not spread:
         return table
     cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
-    splits = sum(Location(spark, file).size() // _ROW_GROUP_BYTES + 1 for file in files[:cores])
+    sizes = (Location(spark, unquote(uri)).size() for uri in files[:cores])
+    splits = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
     return table.repartition(cores) if splits < cores else table
 
 

@@ -93,10 +93,10 @@ def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minu
             *(F.count_if(state).alias(f"{state}_vehicles") for state in states),
         )
 
-    seen_columns = dict(sightings_of(pings).dtypes)
-    sightings = warehouse.side_table("sightings", Layout.daily(seen_columns, "window_start", "batch"))
-    total_columns = dict(totals_of(sightings_of(pings)).dtypes)
-    table = warehouse.side_table("fleet_windows", Layout.daily(total_columns, "window_start"))
+    by_batch = Layout.daily(dict(sightings_of(pings).dtypes), "window_start", "batch")
+    by_day = Layout.daily(dict(totals_of(sightings_of(pings)).dtypes), "window_start")
+    sightings = warehouse.side_table("sightings", by_batch)
+    table = warehouse.side_table("fleet_windows", by_day)
 
     def store(arrived: DataFrame, batch: int) -> None:
         seen = materialize(sightings_of(arrived))
@@ -135,8 +135,9 @@ def work_shifts(
             return
 
         def merge(stored: DataFrame) -> DataFrame:
-            is_new = stored.where(F.col("last_batch") == batch).isEmpty()
-            return _join_spans(stored.select(*columns).union(spans), max_pause) if is_new else stored
+            if stored.where(F.col("last_batch") == batch).isEmpty():
+                return _join_spans(stored.select(*columns).union(spans), max_pause)
+            return stored
 
         table.recover()
         (first_day,) = day_partitions([(earliest - max_pause).date()])

@@ -32,13 +32,14 @@ _NEWEST_TIMES = {
 
 
 def ingest_files(inbox: str, warehouse: Warehouse, files_per_batch: int | None = None) -> LiveJob:
-    """Load the CSV files that land in ``inbox`` into the ping table, by the rules of a batch load."""
+    """Load the CSV files that land in ``inbox`` into the ping table, as a batch load would."""
 
     def store(parsed: DataFrame, batch: int) -> None:
         with cached(parsed.withColumn("delivery", F.lit(f"files-{batch}"))) as lines:
             store_lines(lines, warehouse)
 
-    parsed = deliveries.parse_lines(deliveries.stream_lines(warehouse.spark, inbox, files_per_batch))
+    arriving = deliveries.stream_lines(warehouse.spark, inbox, files_per_batch)
+    parsed = deliveries.parse_lines(arriving)
     return LiveJob.of("ingest_files", parsed, store, warehouse, warehouse.pings)
 
 
@@ -76,7 +77,8 @@ def flag_late_pings(lines: DataFrame, warehouse: Warehouse, max_seconds: int = 6
                 arrived.groupBy("vehicle_id")
                 .agg(F.max("date_time").alias("newest"))
                 .join(before, "vehicle_id", "left")
-                .withColumns({"newest": F.greatest("newest", "newest_before"), "batch": F.lit(batch)})
+                .withColumn("newest", F.greatest("newest", "newest_before"))
+                .withColumn("batch", F.lit(batch))
             )
             in_order = Sequences.of(arrived, ["vehicle_id"], ["line_id"])
             newest = F.greatest("newest_before", "newest_in_batch")

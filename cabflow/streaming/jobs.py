@@ -31,7 +31,8 @@ class LiveJob:
     ) -> LiveJob:
         """A job that hands each batch of new or changed rows, and its number, to ``store``."""
         writer = stream.writeStream.outputMode("update").foreachBatch(store)
-        return cls(writer.option("checkpointLocation", f"{warehouse.folder}/_streams/{name}"), table)
+        progress = f"{warehouse.folder}/_streams/{name}"
+        return cls(writer.option("checkpointLocation", progress), table)
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Run until stopped, going on from wherever the job was stopped before."""

@@ -10,6 +10,9 @@ from cabflow.runtime import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS, build_session
 from cabflow.sources.warehouse import Warehouse
 from tests import made_up
 
+# Tests are over before the optimising compiler of the JVM would pay off.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -18,8 +21,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.driver.memory": "4g",
-            # Tests are over before the optimising compiler of the JVM would pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
+            "spark.buffer.pageSize": "1m",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",

@@ -147,7 +147,7 @@ AREAS = [
     area(
         1,
         ("Wedge", "Centre", CAPITAL),
-        [[100.5700003, 13.67], [100.5990007, 13.67], [100.5700003, 13.7310001], [100.5700003, 13.67]],
+        [[100.57, 13.67], [100.5990007, 13.67], [100.57, 13.7310001], [100.57, 13.67]],
     ),
 ]
 
@@ -217,13 +217,14 @@ def awkward_pings(rng: random.Random) -> list[dict]:
             row["engine_acc"] = rng.choice([1, 1, 1, 0, None])
             rows += [row] * rng.choice([1] * 9 + [2])
 
-    flaws = [{"vehicle_id": None}, {"gpsvalid": None}, {"heading": 360}, {"lat": 95.0}, {"lat": 90.0}]
+    flaws = [{"vehicle_id": None}, {"gpsvalid": None}, {"heading": 360}]
+    flaws += [{"lat": 95.0}, {"lat": 90.0}]
     flaws += [{axis: bad} for axis in ("lat", "lon") for bad in (None, 0.0, math.nan, math.inf)]
     flaws += [{"lat": -LAT, "lon": LON - 180}, {"lon": 181.0}, {"lat": 13.71}, {"lon": 100.602}]
     rows += [rng.choice(rows) | flaw for flaw in flaws * 3]
     rows += [ping(n, n * 1.5 + 9 * (n == 7), vehicle_id="racer") for n in range(12)]
     rows += [ping(n / 6, n * 0.004, n // 90 % 2, vehicle_id="creeper") for n in range(450)]
-    rows += [ping(minute, vehicle_id="stuck") for minute in [5] * 260 + [30, 1439, 1445, 1475, 1506]]
+    rows += [ping(n, vehicle_id="stuck") for n in [5] * 260 + [30, 1439, 1445, 1475, 1506]]
     rng.shuffle(rows)
     return rows
 
@@ -244,7 +245,8 @@ def awkward_trips(rng: random.Random) -> list[dict]:
             row["province"] = rng.choice([CAPITAL] * 9 + [""])
         else:
             path = [_crowded_position(rng, 5) for _ in range(rng.choice([2, 3, 4, 9]))]
-            row = move(start, path, rng.choice([0, 60, 90, 121]), passenger=rng.choice([0, 1, 1]), **keys)
+            pace = rng.choice([0, 60, 90, 121])
+            row = move(start, path, pace, passenger=rng.choice([0, 1, 1]), **keys)
         if rng.random() < 0.1:
             row["point_list"] = json.dumps(json.loads(row["point_list"]), indent=1)
         rows += [row] * rng.choice([1] * 9 + [2])
@@ -274,7 +276,8 @@ def awkward_rides(rng: random.Random) -> list[dict]:
         values = (f"t{rng.randrange(30)}", day, number, *ends[0], *ends[1], f"{day:%Y%m}")
         rows.append(dict(zip(schemas.RIDES, values)))
     popular = rows[0] | {"origin_province": CAPITAL, "origin_district": "Station"}
-    return rows + [popular] * 250 + [popular | {"origin_lat": 90.0}, popular | {"origin_lon": 181.0}]
+    off_map = [popular | {"origin_lat": 90.0}, popular | {"origin_lon": 181.0}]
+    return rows + [popular] * 250 + off_map
 
 
 def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
@@ -283,7 +286,7 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
     delivered = [row | {"heading": n} for n, row in enumerate(rng.choices(pings, k=150))]
     delivered += [ping(n, n * 0.3, vehicle_id="new") for n in rng.choices(range(2880), k=150)]
     suffixes = [".csv", ".late.csv", ".csv.out", ".a b+%.csv", "_copy.csv", ".tmp", ".CSV"]
-    lines = [(f"{row['date_time']:%Y%m%d}{rng.choice(suffixes)}", csv_line(row)) for row in delivered]
+    lines = [(f"{p['date_time']:%Y%m%d}{rng.choice(suffixes)}", csv_line(p)) for p in delivered]
     for file_name in ("20230131.csv", "20230201.csv"):
         lines += [(file_name, line) for line in ["", csv_line(ping(0)), *MALFORMED_LINES]]
     rng.shuffle(lines)
@@ -302,7 +305,8 @@ def write_awkward_dataset(folder: Path, seed: int = 0) -> str:
         folder,
         probe_data=pings,
         probe_lines=[
-            {"line_id": 3 * n, "file_name": file, "line": line} for n, (file, line) in enumerate(lines)
+            {"line_id": 3 * number, "file_name": file_name, "line": line}
+            for number, (file_name, line) in enumerate(lines)
         ],
         trip_archive=awkward_trips(rng),
         od_archive=awkward_rides(rng),

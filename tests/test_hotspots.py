@@ -18,7 +18,7 @@ METRE = 1 / 111_319.49
 
 
 def near_misses() -> list[tuple[int, float, float]]:
-    """Per group, two dense slanted streaks about 100 m apart with loners around, and a long road."""
+    """Groups of two dense slanted streaks about 100 m apart, with loners; and one long road."""
     rng, rows = random.Random(3), []
     for group in range(24):
         origin = complex(rng.uniform(-2000, 2000), rng.uniform(-2000, 2000))

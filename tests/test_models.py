@@ -22,7 +22,8 @@ def split(table: pd.DataFrame, condition: str) -> tuple[pd.DataFrame, pd.DataFra
 
 def with_test_week_set(table, **values):
     held_out = F.col("trip_date") >= latest_week(table).first
-    return table.withColumns({k: F.when(held_out, v).otherwise(F.col(k)) for k, v in values.items()})
+    changed = {name: F.when(held_out, new).otherwise(F.col(name)) for name, new in values.items()}
+    return table.withColumns(changed)
 
 
 @pytest.fixture(scope="module")

@@ -16,7 +16,7 @@ from tests.compare import defined_result, run_sql
 from tests.made_up import LAT, LON, frame, move, ping
 
 
-def exact_ranks(weights: Counter) -> dict:
+def exact_ranks(weights: dict) -> dict:
     nodes = {node: n for n, node in enumerate({end for edge in weights for end in edge})}
     flow = np.zeros((len(nodes), len(nodes)))
     for (source, target), weight in weights.items():
@@ -36,8 +36,10 @@ def test_cell_ranks_are_close_to_the_fixed_point(spark, small):
     assert all(row[2:4] == (departures[cell], arrivals[cell]) for cell, row in found.items())
 
 
-def test_ranks_with_a_dead_end_and_a_loop(spark):
-    weights = Counter({(1, 2): 3, (1, 3): 1, (3, 3): 1, (3, 1): 2, (4, 1): 1})
+@pytest.mark.parametrize(
+    "weights", [{(1, 2): 3, (1, 3): 1, (3, 3): 1, (3, 1): 2, (4, 4): 1}, {(5, 5): 1}]
+)
+def test_ranks_with_dead_ends_and_loops(spark, weights):
     edges = [(*edge, weight) for edge, weight in weights.items()]
     ranks = pagerank(spark.createDataFrame(edges, "source int, target int, weight int"))
     assert dict(ranks.collect()) == pytest.approx(exact_ranks(weights), rel=1e-3)
@@ -76,7 +78,8 @@ def test_service_zones_are_a_repeatable_local_optimum(spark, medium):
     found = sorted(queries.flow_communities(spark, medium).collect())
     assert {row[:3]: row.rides for row in found} == Counter(end for edge in edges for end in edge)
     assert checked_modularity(Counter(edges), {row[:3]: row.zone for row in found}) >= 0.08
-    assert sorted(structure.flow_communities(rides(spark, medium).repartition(5)).collect()) == found
+    reshuffled = rides(spark, medium).repartition(5)
+    assert sorted(structure.flow_communities(reshuffled).collect()) == found
 
 
 def test_zones_of_a_graph_that_needs_several_blocks(spark, tight_limits):
@@ -99,7 +102,10 @@ def test_moves_are_grouped_by_path_and_direction_but_not_by_pace(spark):
     for name, path in paths.items():
         for number in range(6):
             paused = path[:number] + path[max(number - 1, 0) :]
-            driven = [(rng.gauss(LAT + n / 100, 3e-5), rng.gauss(LON + e / 100, 3e-5)) for n, e in paused]
+            driven = [
+                (rng.gauss(LAT + north / 100, 3e-5), rng.gauss(LON + east / 100, 3e-5))
+                for north, east in paused
+            ]
             moves.append(move(number * 1000, driven, step=60 + 10 * number, id=name))
 
     found = routes.common_routes(frame(spark, "trip_archive", moves + moves[1:3])).collect()

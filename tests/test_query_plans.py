@@ -34,7 +34,7 @@ def steps(plan, name):
 
 def test_trips_take_one_shuffle_of_five_columns(spark, small, areas, plan_of):
     plan = plan_of(build_trips(inputs.pings(spark, small), areas))
-    assert [steps(plan, name) for name in ("Exchange", "MapInArrow", "ArrowEvalPython")] == [1, 1, 1]
+    assert all(steps(plan, name) == 1 for name in ("Exchange", "MapInArrow", "ArrowEvalPython"))
     read = re.findall(r"(\w+):", re.search("ReadSchema: (.*)", plan)[1])
     assert read == ["vehicle_id", "lat", "lon", "date_time", "for_hire_light"]
 
@@ -61,7 +61,8 @@ def test_a_filter_on_the_area_does_not_repeat_the_lookup(spark, small, areas, pl
 def test_a_date_range_prunes_months_and_reaches_the_scan(spark, small, tmp_path, plan_of):
     inputs.pings(spark, small).write.partitionBy("partition_month").parquet(str(tmp_path / "t"))
     day = date(2023, 2, 1)
-    plan = plan_of(in_days(spark.read.parquet(str(tmp_path / "t")), "date_time", DateRange(day, day)))
+    stored = spark.read.parquet(str(tmp_path / "t"))
+    plan = plan_of(in_days(stored, "date_time", DateRange(day, day)))
     assert re.search(r"PartitionFilters: .*partition_month.*202302", plan)
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_time.*LessThan\(date_time", plan)
 

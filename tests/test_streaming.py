@@ -69,7 +69,8 @@ def test_files_are_loaded_once_in_any_order(warehouse, tmp_path):
 
 def test_copies_are_dropped_across_batches(feed):
     odd = [ping(1, vehicle_id=None), ping(1, speed=float("nan")), ping(1)]
-    stored = feed(ingest.dedupe_pings, "probe_data", [*odd, ping(1), ping(3000)], [*odd, ping(1, 5)])
+    batches = [*odd, ping(1), ping(3000)], [*odd, ping(1, 5)]
+    stored = feed(ingest.dedupe_pings, "probe_data", *batches)
     expected = made_up.arrow_table("probe_data", [*odd, ping(3000), ping(1, 5)])
     assert_same_rows(stored.toArrow(), expected)
 

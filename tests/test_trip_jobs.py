@@ -61,7 +61,8 @@ def test_a_rerun_replaces_its_own_days_only(pings, areas, warehouse):
 
     assert run(pings, BOTH_DAYS) == [{DAY: n, NEXT_DAY: n} for n in (4, 1, 2)]
     standing = pings.where(F.col("lat") == made_up.LAT)
-    assert run(standing, DateRange(DAY, DAY)) == [{DAY: 1, NEXT_DAY: 4}, {NEXT_DAY: 1}, {NEXT_DAY: 2}]
+    after_rerun = run(standing, DateRange(DAY, DAY))
+    assert after_rerun == [{DAY: 1, NEXT_DAY: 4}, {NEXT_DAY: 1}, {NEXT_DAY: 2}]
 
 
 def test_a_backfill_goes_on_where_it_stopped(pings, areas, warehouse):
@@ -111,9 +112,9 @@ def test_a_refresh_equals_a_full_run(spark, areas, warehouse):
     changes = merge_lines(frame(spark, "probe_lines", lines), warehouse)
     full_run = build_trips(warehouse.pings.read(), areas).toArrow()
 
-    for before in ([4, 1], [3, 0]):
+    for first, second in ((4, 1), (3, 0)):
         report = sorted(refresh.refresh_trips(warehouse, changes, areas).collect())
-        assert [row[:4] for row in report] == [("a", DAY, before[0], 3), ("a", NEXT_DAY, before[1], 0)]
+        assert [row[:4] for row in report] == [("a", DAY, first, 3), ("a", NEXT_DAY, second, 0)]
         assert_same_rows(warehouse.trips.read().toArrow(), full_run)
 
 
