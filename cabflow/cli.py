@@ -1,4 +1,4 @@
-"""The batch jobs as commands. Each works on one warehouse folder and is safe to run again."""
+"""The batch jobs as commands. Each works on one warehouse folder."""
 
 from __future__ import annotations
 
@@ -72,9 +72,8 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
 def report(warehouse: Warehouse, options: Namespace) -> None:
     """Write the tables behind a month's charts and maps as Parquet."""
     for name, table in monthly_report(warehouse, options.month, options.province):
-        path = f"{warehouse.folder}/reports/{options.month}/{name}"
-        table.write.mode("overwrite").parquet(path)
-        log.info("Wrote %s", path)
+        table.write.parquet(f"{options.output}/{name}")
+        log.info("Wrote %s", name)
 
 
 _OPTIONS = {
@@ -84,6 +83,7 @@ _OPTIONS = {
     "days": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "both as yyyyMMdd"},
     "month": {"required": True, "type": check_month, "help": "as yyyyMM"},
     "province": {"required": True, "help": "the province that the maps cover"},
+    "output": {"required": True, "help": "a new folder for the report"},
     "max-distance": {"type": float, "default": StayRule.max_distance, "help": "of a stay, in km"},
     "max-duration": {"type": float, "default": StayRule.max_duration, "help": "in minutes"},
 }
@@ -97,7 +97,7 @@ _COMMANDS = {
     rides: ["month"],
     speeds: ["days"],
     run: ["inbox", "days", "max-distance", "max-duration"],
-    report: ["month", "province"],
+    report: ["month", "province", "output"],
 }
 
 

@@ -24,6 +24,11 @@ def array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
+def largest_magnitude(numbers: Column) -> Column:
+    """The greatest absolute value among the elements."""
+    return F.greatest(F.array_max(numbers), -F.array_min(numbers))
+
+
 def sorted_quantile(ascending: Column, share: float) -> Column:
     """The linearly interpolated quantile of a sorted array, null if it is empty."""
     rank = (F.size(ascending) - 1) * share

@@ -4,8 +4,6 @@ Distance, duration and speed are each rounded to two decimals before they are us
 that totals agree with the steps they are made of.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -51,16 +49,11 @@ def acceleration_ms2(speed_before: Column, speed: Column, duration: Column) -> C
     return F.when(duration == 0, 0.0).otherwise(change)
 
 
-def steps_along(points: Column, second_of: Callable[[Column], Column]) -> Column:
-    """``distance``, ``duration`` and ``speed`` between the consecutive elements of an array."""
-    legs = F.zip_with(
-        without_last(points),
-        without_first(points),
-        lambda a, b: F.struct(
-            distance_km(a, b).alias("distance"),
-            minutes(second_of(b) - second_of(a)).alias("duration"),
-        ),
-    )
-    return F.transform(
-        legs, lambda leg: leg.withField("speed", speed_kmh(leg["distance"], leg["duration"]))
-    )
+def speed_between(a: Column, b: Column) -> Column:
+    """The speed between two structs with ``second``, ``lat`` and ``lon``."""
+    return speed_kmh(distance_km(a, b), minutes(b["second"] - a["second"]))
+
+
+def speeds_along(points: Column) -> Column:
+    """The speeds between the consecutive elements of an array."""
+    return F.zip_with(without_last(points), without_first(points), speed_between)

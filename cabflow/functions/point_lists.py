@@ -7,6 +7,7 @@ points. The parsers below expect text that :func:`is_readable_text` has accepted
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabflow.functions.arrays import record
 from cabflow.functions.clock import CLOCK_PATTERN
 
 # Possessive quantifiers keep the matcher from recursing, so lists of any length are safe.
@@ -44,6 +45,23 @@ def move_points(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r'"[^\]]*+'), 0), _move_point)
 
 
+def move_numbers(text: Column) -> Column:
+    """A move's list as one flat array: time as the number HHmmss, lat, lon, and so on.
+
+    Unlike :func:`move_points` it takes no lambda, so it runs in generated code.
+    """
+    for mark in '[]":':
+        text = F.replace(text, F.lit(mark))
+    return F.split(text, ",").cast("array<double>")
+
+
+def point_in_numbers(numbers: Column, position: Column) -> Column:
+    """The ``second`` of the day, ``lat`` and ``lon`` of one point of :func:`move_numbers`."""
+    time, lat, lon = (numbers[position * 3 + field] for field in range(3))
+    second = F.floor(time / 10_000) * 3600 + F.floor(time / 100) % 100 * 60 + F.floor(time) % 100
+    return record(second=second, lat=lat, lon=lon)
+
+
 def move_ends(text: Column) -> Column:
     """The first and last point of a move's list, without parsing those between."""
     first = F.substring_index(F.substring_index(text, "]", 1), "[", -1)

@@ -1,8 +1,8 @@
 """The local step of DBSCAN: density and connectivity within one map tile.
 
 Coordinates are in units of the clustering radius. A grid cell is so small that its points are all
-neighbours, so a *dense* cell, one that reaches ``min_samples`` by itself, is all core without any
-comparison. Only the few points of the other cells are compared with their surroundings.
+neighbours. A *dense* cell, one that reaches ``min_samples`` by itself, is therefore all core
+without any comparison, and the core points of any cell belong to one cluster.
 """
 
 from __future__ import annotations
@@ -35,7 +35,10 @@ LABEL = {
 # The kinds of label.
 NOISE, BORDER, CORE, LINK = range(4)
 
-_PAIRS_AT_ONCE = 1 << 16
+_GRID_WIDTH = TILE_CELLS + 2 * (HALO_CELLS + REACH_CELLS)
+_PAIRS_AT_ONCE = 1 << 15
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def label_tiles(batch: pa.RecordBatch) -> Records:
@@ -45,116 +48,127 @@ def label_tiles(batch: pa.RecordBatch) -> Records:
     cell ``root`` stands for; a border position appears once for each cluster in reach. A ``LINK``
     tells the cluster of a cell that is also seen elsewhere.
     """
-    return _Tiles(unpack(batch["members"])[0]).labels()
-
-
-class _Tiles:
-    """A batch of tiles, laid side by side on one grid and sorted by cell."""
-
-    WIDTH = TILE_CELLS + 2 * (HALO_CELLS + REACH_CELLS)
+    grid = _Grid(unpack(batch["members"])[0])
+    core, own = _find_cores(grid), grid.inside(0)
+    root = _connect_core_cells(grid, np.flatnonzero(core))
+
+    others = np.flatnonzero(own & ~core)
+    position, reached = grid.cells_reached(others, among=np.flatnonzero(core))
+    border, border_root = _unique_pairs(position, root[reached])
+    noise = np.setdiff1d(others, border)
+    seen_elsewhere = ~grid.inside(REACH_CELLS) | grid.members["thinned"]
+    shared = np.unique(grid.cell[core & seen_elsewhere])
+    found = {
+        NOISE: (noise, grid.cell[noise]),
+        BORDER: (border, border_root),
+        CORE: (np.flatnonzero(own & core), root[grid.cell[own & core]]),
+        LINK: (grid.bounds[shared], root[shared]),
+    }
+    numbers = grid.members["cell_number"][grid.bounds[:-1]]
+    return concat(
+        pick(grid.members, rows) | {"kind": np.full(len(rows), kind), "root": numbers[roots]}
+        for kind, (rows, roots) in found.items()
+    )
+
+
+class _Grid:
+    """A batch of tiles side by side. Occupied cell i holds members ``bounds[i]:bounds[i + 1]``."""
 
     def __init__(self, members: Records) -> None:
-        code = (members["owner"] * self.WIDTH + members["column"]) * self.WIDTH + members["row"]
+        code = (members["owner"] * _GRID_WIDTH + members["column"]) * _GRID_WIDTH + members["row"]
         order = np.argsort(code)
-        self.fields = pick(members, order)
-        self.x, self.y = self.fields["x"], self.fields["y"]
+        self.members = pick(members, order)
+        self.points = self.members["x"] + 1j * self.members["y"]
         begins_cell = np.append(True, np.diff(code[order]) != 0)
         self.codes, self.cell = code[order][begins_cell], np.cumsum(begins_cell) - 1
         self.bounds = np.append(np.flatnonzero(begins_cell), len(code))
 
-    def labels(self) -> Records:
-        weight, needed, firsts = self.fields["points"], self.fields["min_samples"], self.bounds[:-1]
-        running = np.append(0, np.cumsum(weight))[self.bounds]
-        dense = (np.diff(running)[self.cell] >= needed) | self.fields["thinned"]
-        nearby = sum(running[b] - running[a] for a, b in self._cells_around(np.arange(len(firsts))))
-        density = np.zeros_like(weight)
-        for probe, near in self._neighbours(np.flatnonzero(~dense & (nearby[self.cell] >= needed))):
-            np.add.at(density, probe, weight[near])
-        core = dense | (density >= needed)
-
-        probes = np.append(np.flatnonzero(~dense), firsts[dense[firsts]])
-        probe, reached = self._core_cells_reached(probes, core)
-        root = smallest_connected(len(firsts), self.cell[probe[core[probe]]], reached[core[probe]])
-        root = self._join_dense_cells(root, dense[firsts])
-
-        own, inner = self._inside(0), self._inside(REACH_CELLS) & ~self.fields["thinned"]
-        at_edge = own[probe] & ~core[probe]
-        border, border_root = _unique_pairs(probe[at_edge], root[reached[at_edge]])
-        noise = np.setdiff1d(np.flatnonzero(own & ~core), border)
-        cores, shared = np.flatnonzero(own & core), np.unique(self.cell[core & ~inner])
-        found = {
-            NOISE: (noise, self.cell[noise]),
-            BORDER: (border, border_root),
-            CORE: (cores, root[self.cell[cores]]),
-            LINK: (firsts[shared], root[shared]),
-        }
-        names = self.fields["cell_number"][firsts]
-        return concat(
-            pick(self.fields, rows) | {"kind": np.full(len(rows), kind), "root": names[roots]}
-            for kind, (rows, roots) in found.items()
-        )
-
-    def _inside(self, margin: int) -> np.ndarray:
-        column, row = self.fields["column"], self.fields["row"]
+    def inside(self, margin: int) -> np.ndarray:
+        """Which members lie at least ``margin`` cells inside the edge of their tile."""
+        column, row = self.members["column"], self.members["row"]
         return (np.minimum(column, row) >= margin) & (np.maximum(column, row) < TILE_CELLS - margin)
 
-    def _cells_around(self, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def cells_around(self, cells: np.ndarray) -> Iterator[Pairs]:
         """For each grid column in reach, the range of occupied cells in reach of each cell."""
         for step in range(-REACH_CELLS, REACH_CELLS + 1):
-            middle = self.codes[cells] + step * self.WIDTH
+            middle = self.codes[cells] + step * _GRID_WIDTH
             yield np.searchsorted(self.codes, [middle - REACH_CELLS, middle + REACH_CELLS + 1])
 
-    def _neighbours(
-        self, probes: np.ndarray, among: np.ndarray | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of a probe and a position within one radius, a bounded number at a time."""
-        among = np.arange(len(self.x)) if among is None else among
-        x, y, bounds = self.x[among], self.y[among], np.searchsorted(among, self.bounds)
-        for first_cell, end_cell in self._cells_around(self.cell[probes]):
+    def neighbours(self, probes: np.ndarray, among: np.ndarray) -> Iterator[Pairs]:
+        """The pairs of a probe and a member within one radius, a bounded number at a time."""
+        candidates, bounds = self.points[among], np.searchsorted(among, self.bounds)
+        for first_cell, end_cell in self.cells_around(self.cell[probes]):
             starts, stops = bounds[first_cell], bounds[end_cell]
             lots = np.flatnonzero(np.diff(np.cumsum(stops - starts) // _PAIRS_AT_ONCE)) + 1
             for lot in np.split(np.arange(len(probes)), lots):
                 source, other = expand_ranges(starts[lot], stops[lot])
                 probe = probes[lot][source]
-                near = (self.x[probe] - x[other]) ** 2 + (self.y[probe] - y[other]) ** 2 <= 1
+                near = np.flatnonzero(_within_radius(self.points[probe] - candidates[other]))
                 yield probe[near], among[other[near]]
 
-    def _core_cells_reached(self, probes: np.ndarray, core: np.ndarray) -> list[np.ndarray]:
-        pairs = self._neighbours(probes, among=np.flatnonzero(core))
-        found = [_unique_pairs(probe, self.cell[near]) for probe, near in pairs]
-        return [np.concatenate(parts) for parts in zip(*found)]
+    def cells_reached(self, probes: np.ndarray, among: np.ndarray) -> Pairs:
+        """The pairs of a probe and a cell in which it has such a neighbour."""
+        found = [_unique_pairs(a, self.cell[b]) for a, b in self.neighbours(probes, among)]
+        return tuple(np.concatenate(parts) for parts in zip(*found))
 
-    def _join_dense_cells(self, root: np.ndarray, dense: np.ndarray) -> np.ndarray:
-        """Test the neighbouring dense cells that nothing has connected so far."""
-        cells, points = np.flatnonzero(dense), np.column_stack([self.x, self.y])
 
-        def touch(*pair: int) -> bool:
-            return _sets_touch(*(points[self.bounds[c] : self.bounds[c + 1]] for c in pair))
+def _find_cores(grid: _Grid) -> np.ndarray:
+    """Count neighbours only where the totals of the cells leave the answer open."""
+    weight, needed = grid.members["points"], grid.members["min_samples"]
+    running = np.append(0, np.cumsum(weight))[grid.bounds]
+    dense = (np.diff(running)[grid.cell] >= needed) | grid.members["thinned"]
+    nearby = sum(running[b] - running[a] for a, b in grid.cells_around(np.arange(len(grid.codes))))
+    unsure = ~dense & (nearby[grid.cell] >= needed) & grid.inside(-REACH_CELLS)
 
-        for first_cell, end_cell in self._cells_around(cells):
-            source, b = expand_ranges(first_cell, end_cell)
-            a = cells[source]
-            unsure = np.flatnonzero(dense[b] & (a < b) & (root[a] != root[b]))
-            joined = [pair for pair in unsure if touch(a[pair], b[pair])]
-            root = smallest_connected(len(root), root[a[joined]], root[b[joined]])[root]
-        return root
+    density = np.zeros_like(weight)
+    for probe, near in grid.neighbours(np.flatnonzero(unsure), among=np.arange(len(weight))):
+        np.add.at(density, probe, weight[near])
+    return dense | (density >= needed)
 
 
-def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes = a << 32 | b
-    codes = np.unique(codes[np.diff(codes, prepend=-1) != 0])
-    return codes >> 32, codes & 0xFFFFFFFF
+def _connect_core_cells(grid: _Grid, cores: np.ndarray) -> np.ndarray:
+    """For each cell, the smallest cell of its cluster.
+
+    One core point per cell finds most links. Only cells still apart after that are compared fully.
+    """
+    bounds = np.searchsorted(cores, grid.bounds)
+    has_core = np.diff(bounds) > 0
+    cells = np.flatnonzero(has_core)
+    probe, reached = grid.cells_reached(cores[bounds[cells]], among=cores)
+    root = smallest_connected(len(has_core), grid.cell[probe], reached)
+
+    def touch(*pair: int) -> bool:
+        return _sets_touch(*(grid.points[cores[bounds[c] : bounds[c + 1]]] for c in pair))
+
+    for first_cell, end_cell in grid.cells_around(cells):
+        source, b = expand_ranges(first_cell, end_cell)
+        a = cells[source]
+        unsure = np.flatnonzero(has_core[b] & (a < b) & (root[a] != root[b]))
+        joined = [pair for pair in unsure if touch(a[pair], b[pair])]
+        root = smallest_connected(len(root), root[a[joined]], root[b[joined]])[root]
+    return root
 
 
 def _sets_touch(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sets of points come within one radius, by halving what their boxes leave open."""
     for _ in range(2):
-        gap = np.maximum(np.maximum(b.min(axis=0) - a, a - b.max(axis=0)), 0)
-        a, b = b, a[(gap**2).sum(axis=1) <= 1]
+        closest = np.clip(a.real, b.real.min(), b.real.max())
+        closest = closest + 1j * np.clip(a.imag, b.imag.min(), b.imag.max())
+        a, b = b, a[_within_radius(a - closest)]
         if not len(b):
             return False
-    if len(a) * len(b) <= 4096:
-        return bool((((a[:, None] - b) ** 2).sum(axis=2) <= 1).any())
+    if len(a) * len(b) <= _PAIRS_AT_ONCE:
+        return bool(_within_radius(a[:, None] - b).any())
     small, large = sorted((a, b), key=len)
-    lengthwise = large[np.argsort(large[:, np.ptp(large, axis=0).argmax()])]
+    lengthwise = large[np.argsort(max(large.real, large.imag, key=np.ptp))]
     return any(_sets_touch(half, small) for half in np.array_split(lengthwise, 2))
+
+
+def _within_radius(offsets: np.ndarray) -> np.ndarray:
+    return offsets.real**2 + offsets.imag**2 <= 1
+
+
+def _unique_pairs(a: np.ndarray, b: np.ndarray) -> Pairs:
+    codes = a << 32 | b
+    codes = np.unique(codes[np.diff(codes, prepend=-1) != 0])
+    return codes >> 32, codes & 0xFFFFFFFF

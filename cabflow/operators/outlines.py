@@ -1,4 +1,4 @@
-"""Shapes for maps: convex hulls of groups of positions, and simplified lines."""
+"""Shapes for maps: convex hulls of groups of positions, and simplified or sampled lines."""
 
 from __future__ import annotations
 
@@ -74,8 +74,28 @@ def simplified_positions(points: Column, tolerance_metres: float) -> Column:
         owner = lines["owner"][kept]
         return pack((kept - offsets[owner]).astype(np.int32), owner, len(batch))
 
-    line = F.transform(points, lambda p: record(x=mercator_x(p["lon"]), y=mercator_y(p["lat"])))
-    return simplified_positions(line)
+    return simplified_positions(_projected(points))
+
+
+def waypoints(points: Column, shares: Sequence[float]) -> Column:
+    """Web Mercator x and y, in turn, of the places at some shares of a line's length."""
+
+    @F.arrow_udf("array<double>")
+    def waypoints(batch: pa.Array) -> pa.Array:
+        lines, offsets = unpack(batch)
+        # Whole millimetres add up exactly, so a line's result does not depend on those before it.
+        legs = np.rint(np.hypot(np.diff(lines["x"]), np.diff(lines["y"])) * 1000) + 1
+        along = np.append(0, np.cumsum(legs))
+        start, end = along[offsets[:-1], None], along[offsets[1:] - 1, None]
+        wanted = start + np.rint((end - start) * np.array(shares))
+        places = np.dstack([np.interp(wanted, along, lines[axis]) for axis in ("x", "y")])
+        return pack(places.ravel(), np.arange(len(batch)).repeat(2 * len(shares)), len(batch))
+
+    return waypoints(_projected(points))
+
+
+def _projected(points: Column) -> Column:
+    return F.transform(points, lambda p: record(x=mercator_x(p["lon"]), y=mercator_y(p["lat"])))
 
 
 def _douglas_peucker(

@@ -25,15 +25,25 @@ _REFINEMENT = 4
 
 
 def search_radii(
-    targets: DataFrame, keys: Sequence[str], axes: Sequence[str], radius: float, finest: float
+    probes: DataFrame,
+    targets: DataFrame,
+    keys: Sequence[str],
+    axes: Sequence[str],
+    radius: float,
+    finest: float,
 ) -> list[float]:
-    """Rising radii up to ``radius``, from one at which a ``target`` shares its cell with few."""
-    radii, size = [radius], F.col("count").cast("double")
+    """Rising radii up to ``radius``, from one at which a search compares few pairs per row."""
+    radii, cells_per_probe = [radius], F.lit(2.0 ** len(axes))
+    a, b = F.col("a"), F.col("b")
     while radii[0] > finest:
-        cell = boxes.cell_of(F.col("target"), axes, boxes.search_side(radii[0]))
-        cells = targets.groupBy(F.xxhash64(*keys, cell)).count()
-        company = cells.agg(F.sum(size * size) / F.sum(size)).first()[0] or 0
-        if company <= max_group_rows(targets.sparkSession) / 50:
+        side = boxes.search_side(radii[0])
+        cell = F.xxhash64(*keys, boxes.cell_of(F.col("point"), axes, side)).alias("cell")
+        visits = probes.withColumnRenamed("probe", "point").select(cell, cells_per_probe, F.lit(0))
+        residents = targets.withColumnRenamed("target", "point").select(cell, F.lit(0), F.lit(1))
+        by_cell = visits.union(residents).toDF("cell", "a", "b").groupBy("cell")
+        sizes = by_cell.agg(F.sum(a).alias("a"), F.sum(b).alias("b"))
+        pairs_per_row = sizes.agg(F.sum(a * b) / F.sum(a + b)).first()[0] or 0
+        if pairs_per_row <= _few(targets):
             break
         radii.insert(0, radii[0] / _REFINEMENT**2)
     return radii
@@ -151,7 +161,7 @@ def count_present(
     seeking = spread.select(*keys, "probe", F.explode(first_cells).alias("parent"))
     stops = stops.withColumn("node", _node(any_layer, boxes.cell_of(stop, SPACE, side)))
 
-    is_crowded = F.col("size") > max(max_group_rows(stops.sparkSession) / 200, 8)
+    is_crowded = F.col("size") > _few(stops)
     reaches = (F.col("opens") <= probe["second"]) & (probe["second"] < F.col("closes"))
     reaches &= boxes.least_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
     encloses = boxes.greatest_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
@@ -184,6 +194,11 @@ def count_present(
     return by_layer.agg(F.sum("present").alias("present"))
 
 
+def _few(rows: DataFrame) -> float:
+    """How many comparisons per row cost less than one more pass over the rows."""
+    return max(max_group_rows(rows.sparkSession) / 200, 8)
+
+
 def _node(layer: Column, cell: Column) -> Column:
     return record(layer=layer, cell=cell)
 

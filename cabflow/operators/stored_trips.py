@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cabflow.functions import point_lists
-from cabflow.functions.arrays import evaluated_once, without_first, without_last
+from cabflow.functions import kinematics, point_lists
+from cabflow.functions.arrays import evaluated_once, record
 from cabflow.functions.clock import clock_hour, clock_second
-from cabflow.functions.kinematics import acceleration_ms2, steps_along
 from cabflow.operators.regions import AreaIndex
 from cabflow.sources import schemas
 
@@ -71,10 +70,14 @@ def with_points(trips: DataFrame) -> DataFrame:
     return trips.withColumn("points", evaluated_once(typed_points(trips), is_readable(trips)))
 
 
-def with_point_steps(moves: DataFrame) -> DataFrame:
-    """The readable moves, with their ``points`` and the ``steps`` between those."""
-    steps = steps_along(F.col("points"), lambda point: clock_second(point["time"]))
-    return with_points(moves).withColumn("steps", evaluated_once(steps))
+def with_step_speeds(moves: DataFrame) -> DataFrame:
+    """The readable moves, with their ``points`` and the ``step_speeds`` between those."""
+    return (
+        with_points(moves)
+        .withColumn("_timed", evaluated_once(F.transform("points", _timed)))
+        .withColumn("step_speeds", evaluated_once(kinematics.speeds_along(F.col("_timed"))))
+        .drop("_timed")
+    )
 
 
 def centroid(trips: DataFrame) -> Column:
@@ -121,27 +124,40 @@ def speed_points(trips: DataFrame) -> DataFrame:
 
     The speed is that of the step into the point. Nothing is shuffled.
     """
-    triples = F.arrays_zip(
-        without_first(F.col("points"), 2).alias("point"),
-        without_first(F.col("steps")).alias("step"),
-        without_last(F.col("steps.speed")).alias("speed_before"),
-    )
-    speed = F.col("step.speed")
+    windows = _three_points_at_a_time(trips.where(is_usable_move()))
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+    duration = kinematics.minutes(c["second"] - b["second"])
+    acc = kinematics.acceleration_ms2(kinematics.speed_between(a, b), F.col("speed"), duration)
+    hour = (c["second"] / 3600).cast("int")
     return (
-        with_point_steps(trips.where(is_usable_move()))
-        .select("id", "trip_date", "partition_month", F.inline(triples))
-        .withColumns(
-            {
-                "hour": clock_hour(F.col("point.time")),
-                "lat": F.col("point.lat"),
-                "lon": F.col("point.lon"),
-                "speed": speed,
-                "acc": acceleration_ms2(F.col("speed_before"), speed, F.col("step.duration")),
-            }
-        )
+        windows.withColumn("speed", kinematics.speed_between(b, c))
+        .withColumns({"hour": hour, "lat": c["lat"], "lon": c["lon"], "acc": acc})
         .select(*schemas.SPEED_POINTS)
     )
 
 
+def _three_points_at_a_time(moves: DataFrame) -> DataFrame:
+    """One row for each three consecutive points ``a``, ``b`` and ``c`` of a readable move.
+
+    Indexing into the list stays in generated code, where a lambda over it would be interpreted.
+    """
+    stored, listed = F.col("point_list"), F.col("_list")
+    if _holds_text(moves):
+        parsed, size = point_lists.move_numbers(stored), (F.size(listed) / 3).cast("int")
+        points = [point_lists.point_in_numbers(listed, F.col("_start") + n) for n in range(3)]
+    else:
+        parsed, size = stored, F.size(listed)
+        points = [_timed(listed[F.col("_start") + n]) for n in range(3)]
+    return (
+        moves.withColumn("_list", evaluated_once(parsed, is_readable(moves)))
+        .withColumn("_start", F.explode(F.when(size >= 3, F.sequence(F.lit(0), size - 3))))
+        .withColumns(dict(zip("abc", points)))
+    )
+
+
+def _timed(point: Column) -> Column:
+    return record(second=clock_second(point["time"]), lat=point["lat"], lon=point["lon"])
+
+
 def _holds_text(trips: DataFrame) -> bool:
     return isinstance(trips.schema["point_list"].dataType, StringType)

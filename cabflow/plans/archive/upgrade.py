@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabflow.functions.arrays import largest_magnitude
 from cabflow.functions.geo import off_poles
 from cabflow.operators import stored_trips
 from cabflow.operators.outlines import simplified_positions
@@ -71,7 +72,7 @@ def simplify_routes(trips: DataFrame, tolerance_metres: float = 50) -> DataFrame
     points = F.col("points")
     moves = stored_trips.with_points(trips.where(stored_trips.is_move()))
     return (
-        moves.where(F.forall(points, lambda point: off_poles(point["lat"])))
+        moves.where(off_poles(largest_magnitude(points["lat"])))
         .withColumn("kept", simplified_positions(points, tolerance_metres))
         .select(
             *EPISODE_KEY,

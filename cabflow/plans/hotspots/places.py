@@ -64,10 +64,10 @@ def approx_standing_clusters(pings: DataFrame, density: Density, slack_metres: f
         .agg(F.count("*").alias("pings"))
         .withColumn("snapped", record(lat=geo.mercator_lat(y), lon=geo.mercator_lon(x)))
     )
-    lattice = positions.select(F.lit(0).alias("fleet"), "snapped.*", "pings")
-    labels = dbscan(
-        lattice, ["fleet"], density.eps + slack_metres / 2, density.min_samples, F.col("pings")
-    )
+    lattice = positions.groupBy("snapped").agg(F.sum("pings").alias("pings"))
+    one_group = lattice.select(F.lit(0).alias("fleet"), "snapped.*", "pings")
+    radius = density.eps + slack_metres / 2
+    labels = dbscan(one_group, ["fleet"], radius, density.min_samples, F.col("pings"))
     clusters = labels.select(F.struct(lat, lon).alias("snapped"), F.col("cluster").cast("bigint"))
     return positions.join(clusters, "snapped").drop("snapped")
 

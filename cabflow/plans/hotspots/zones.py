@@ -64,10 +64,8 @@ def stay_zones(trips: DataFrame, province: str, bands: Mapping[str, Density]) ->
     Args:
         bands: the density to look for in each band, by the band's text, such as ``15-200``.
     """
-    points = (
-        hourly_stays(trips.where(F.col("province") == province))
-        .withColumn("band", F.explode(matching_bands(F.col("total_time"), list(bands))))
-    )
+    stays = hourly_stays(trips.where(F.col("province") == province))
+    points = stays.withColumn("band", F.explode(matching_bands(F.col("total_time"), bands)))
     number = F.array_position(F.lit(list(bands)), F.col("band")).cast("int")
     eps, min_samples = (F.element_at(F.lit(list(v)), number) for v in zip(*bands.values()))
     labelled = dbscan(points, ["partition_month", "band", "hour"], eps, min_samples)

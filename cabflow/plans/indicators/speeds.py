@@ -14,7 +14,7 @@ from cabflow.operators.joins import measured
 from cabflow.operators.quantiles import Distribution
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.sampling import sample_per_group
-from cabflow.operators.stored_trips import is_usable_move, with_point_steps
+from cabflow.operators.stored_trips import is_usable_move, with_step_speeds
 
 
 def speeding_area(points: DataFrame, percent: float = 5) -> DataFrame:
@@ -38,8 +38,8 @@ def move_speed_without_outliers(trips: DataFrame) -> DataFrame:
     quartiles = record(q1=sorted_quantile(speeds, 0.25), q3=sorted_quantile(speeds, 0.75))
     fenced = F.filter(speeds, lambda speed: inside_fence(speed, F.col("q.q1"), F.col("q.q3")))
     return (
-        with_point_steps(trips.where(is_usable_move()))
-        .withColumn("speeds", F.sort_array("steps.speed"))
+        with_step_speeds(trips.where(is_usable_move()))
+        .withColumn("speeds", F.sort_array("step_speeds"))
         .withColumn("q", evaluated_once(quartiles))
         .withColumn("kept", fenced)
         .select(

@@ -49,7 +49,7 @@ def vehicle_work_patterns(
     )
     mean = F.array(*(F.avg(F.col("profile")[hour]) for hour in hours))
     means = segmented.groupBy("segment").agg(F.count("*").alias("vehicles"), mean.alias("profile"))
-    means.write.mode("overwrite").parquet(f"{folder}/segments")
+    means.write.parquet(f"{folder}/segments")
     return segmented
 
 
@@ -109,5 +109,5 @@ def score_days(model: DataFrame, days: DataFrame, threshold: float) -> DataFrame
 def unusual_vehicle_days(trips: DataFrame, folder: str, threshold: float = 6.0) -> DataFrame:
     """Learn the fleet's normal day, store it in ``folder``, and score every vehicle-day by it."""
     days = materialize(day_traits(trips))
-    fit_normal_days(days).write.mode("overwrite").parquet(f"{folder}/model")
+    fit_normal_days(days).write.parquet(f"{folder}/model")
     return score_days(trips.sparkSession.read.parquet(f"{folder}/model"), days, threshold)

@@ -74,7 +74,7 @@ def forecast_pickups(rides: DataFrame, folder: str) -> DataFrame:
     """
     spark, week, slot = rides.sparkSession, latest_week(rides), [*_DISTRICT, "trip_date", "hour"]
     history, actual = split_at(materialize(hourly_pickups(rides)), week)
-    fit_demand(history).write.mode("overwrite").parquet(f"{folder}/model")
+    fit_demand(history).write.parquet(f"{folder}/model")
     forecast = score_demand(spark.read.parquet(f"{folder}/model"), week)
     compared = forecast.join(actual, slot, "left").fillna({"pickups": 0})
 

@@ -67,7 +67,7 @@ def predict_destination(rides: DataFrame, folder: str, guesses: int = 3) -> Data
     """
     spark = rides.sparkSession
     training, test = split_at(rides, latest_week(rides))
-    fit_destinations(training).write.mode("overwrite").parquet(f"{folder}/model")
+    fit_destinations(training).write.parquet(f"{folder}/model")
     model = spark.read.parquet(f"{folder}/model")
     scored = score_destinations(model, test, guesses).select(
         "id", "trip_date", "trip_sequence", destination_label().alias("actual"), "predicted"

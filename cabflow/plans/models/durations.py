@@ -53,7 +53,7 @@ def predict_trip_duration(trips: DataFrame, folder: str) -> DataFrame:
     training, test = split_at(rides, latest_week(trips))
     usual = _medians(training, minutes=F.col("total_time"))
     if usual:
-        fit_durations(training).write().overwrite().save(f"{folder}/model")
+        fit_durations(training).save(f"{folder}/model")
         scored = score_durations(LinearRegressionModel.load(f"{folder}/model"), test)
         errors = _medians(
             scored,

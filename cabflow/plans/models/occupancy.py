@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.arrays import evaluated_once, sorted_quantile
 from cabflow.functions.clock import SECONDS_PER_DAY, clock_second
 from cabflow.functions.kinematics import MAX_PLAUSIBLE_KMH, distance_km
-from cabflow.operators.stored_trips import is_usable_move, with_point_steps
+from cabflow.operators.stored_trips import is_usable_move, with_step_speeds
 from cabflow.plans.models.holdout import latest_week, split_at, write_report
 from cabflow.runtime import materialize
 
@@ -34,8 +34,8 @@ def driving_features(trips: DataFrame) -> DataFrame:
         F.col("total_time"),
         F.col("overall_speed"),
         ends_apart,
-        F.element_at("steps.speed", 1),
-        F.element_at("steps.speed", -1),
+        F.element_at("step_speeds", 1),
+        F.element_at("step_speeds", -1),
         *(sorted_quantile(F.col("speeds"), share) for share in (0.0, 0.25, 0.5, 0.75, 1.0)),
     ]
     angle = clock_second(F.col("start_time")) * (2 * math.pi / SECONDS_PER_DAY)
@@ -47,8 +47,8 @@ def driving_features(trips: DataFrame) -> DataFrame:
         *(wave(angle * waves) for waves in _DAILY_WAVES for wave in (F.sin, F.cos)),
     )
     return (
-        with_point_steps(trips.where(is_usable_move()))
-        .withColumn("speeds", evaluated_once(F.sort_array("steps.speed")))
+        with_step_speeds(trips.where(is_usable_move()))
+        .withColumn("speeds", evaluated_once(F.sort_array("step_speeds")))
         .select(*_MOVE, array_to_vector(features).alias("features"))
     )
 
@@ -70,7 +70,7 @@ def infer_occupancy(trips: DataFrame, folder: str) -> DataFrame:
         return test.select(*_MOVE, F.lit(None).cast("double").alias("busy_probability"))
 
     learner = LogisticRegression(labelCol="passenger", regParam=1e-3, maxIter=25, tol=1e-4)
-    learner.fit(training).write().overwrite().save(f"{folder}/model")
+    learner.fit(training).save(f"{folder}/model")
     scored = score_occupancy(LogisticRegressionModel.load(f"{folder}/model"), test)
     roc = BinaryClassificationEvaluator(
         rawPredictionCol="busy_probability", labelCol="passenger", numBins=0

@@ -1,6 +1,7 @@
 """Entry points that learn models from a dataset's archives.
 
-Each keeps its model in the given folder, or in a new one in the cluster's shared folder.
+Each keeps its model in the given folder, or in a new one in the cluster's shared folder. A folder
+that already holds a model is refused, so training never destroys a model that is in use.
 """
 
 from __future__ import annotations

@@ -13,8 +13,9 @@ import random
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.arrays import array_sum, evaluated_once, record, without_first, without_last
-from cabflow.functions.geo import mercator_x, mercator_y, on_map
+from cabflow.functions.arrays import array_sum, evaluated_once, largest_magnitude
+from cabflow.functions.geo import on_map
+from cabflow.operators import outlines
 from cabflow.operators.joins import measured
 from cabflow.operators.stored_trips import is_usable_move, with_points
 from cabflow.plans.indicators.flows import has_plausible_time
@@ -33,15 +34,13 @@ def assign_routes(trips: DataFrame, cell_metres: float = 600, min_km: float = 1)
     """
     move = ["id", "trip_date", "start_time", "total_distance", "total_time", "points"]
     long_enough = is_usable_move() & has_plausible_time() & (F.col("total_distance") >= min_km)
-    projected = F.transform("points", lambda p: F.array(mercator_x(p["lon"]), mercator_y(p["lat"])))
+    points = F.col("points")
     moves = materialize(
         with_points(trips.where(long_enough))
-        .where(F.forall("points", lambda point: on_map(point["lat"], point["lon"])))
+        .where(on_map(largest_magnitude(points["lat"]), largest_magnitude(points["lon"])))
         .select(*move)
         .distinct()
-        .withColumn("path", evaluated_once(projected))
-        .withColumn("legs", evaluated_once(_legs(F.col("path"))))
-        .withColumn("waypoints", evaluated_once(_waypoints(F.col("path")[0], F.col("legs"))))
+        .withColumn("waypoints", evaluated_once(outlines.waypoints(points, _SHARES_OF_LENGTH)))
         .select(*move, "waypoints", _buckets(F.col("waypoints"), cell_metres).alias("buckets"))
         .withColumn("shape", F.xxhash64("buckets"))
     )
@@ -86,30 +85,6 @@ def common_routes(trips: DataFrame, min_moves: int = 2) -> DataFrame:
     return shapes.join(routes, "route_id").select(*totals, *best)
 
 
-def _legs(path: Column) -> Column:
-    def leg(a: Column, b: Column) -> Column:
-        dx, dy = b[0] - a[0], b[1] - a[1]
-        return record(dx=dx, dy=dy, length=F.sqrt(dx * dx + dy * dy))
-
-    legs = F.zip_with(without_last(path), without_first(path), leg)
-    return F.filter(legs, lambda leg: leg["length"] > 0)
-
-
-def _waypoints(start: Column, legs: Column) -> Column:
-    """x and y, one after the other, of the places at each share of the path's length."""
-
-    def advance(at: Column, leg: Column) -> Column:
-        part = F.greatest(F.least(at["left"] / leg["length"], F.lit(1.0)), F.lit(0.0))
-        x, y = at["x"] + part * leg["dx"], at["y"] + part * leg["dy"]
-        return record(x=x, y=y, left=at["left"] - leg["length"])
-
-    def place(share: Column) -> Column:
-        outset = record(x=start[0], y=start[1], left=share * array_sum(legs["length"]))
-        return F.aggregate(legs, outset, advance, lambda at: F.array(at["x"], at["y"]))
-
-    return F.flatten(F.transform(F.lit(_SHARES_OF_LENGTH), place))
-
-
 def _buckets(waypoints: Column, cell_metres: float) -> Column:
     shifts = random.Random(0)
 

@@ -60,6 +60,7 @@ def flow_communities(rides: DataFrame) -> DataFrame:
     )
     ends = pairs.select("a", *flows.ORIGIN).union(pairs.select("b", *flows.DESTINATION))
     nodes = modular_zones(pairs).withColumnRenamed("zone", "label")
+    # There are fewer zones than sub-districts, however many rides there are.
     by_traffic = Window.partitionBy(F.lit(0)).orderBy(F.desc("traffic"), "label")
     numbers = (
         nodes.groupBy("label")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.clock import clock_text, time_on
-from cabflow.functions.kinematics import MAX_PLAUSIBLE_KMH, distance_km, minutes, speed_kmh
+from cabflow.functions.kinematics import MAX_PLAUSIBLE_KMH, speed_between
 from cabflow.operators.sequences import following, previous
 from cabflow.operators.tracks import VEHICLE_DAY, day_tracks, stepped_tracks
 
@@ -42,10 +42,7 @@ def remove_gps_spikes(pings: DataFrame, max_speed: float = MAX_PLAUSIBLE_KMH) ->
     are judged once against the original track, and keep their original numbers.
     """
     before, here, after = F.col("before"), F.struct("second", "lat", "lon"), F.col("after")
-    leaving, around = (
-        speed_kmh(distance_km(start, after), minutes(after["second"] - start["second"]))
-        for start in (here, before)
-    )
+    leaving, around = speed_between(here, after), speed_between(before, after)
     is_spike = (F.col("speed") > max_speed) & (leaving > max_speed) & (around <= max_speed)
     tracks = stepped_tracks(pings, after=following("second", "lat", "lon"))
     return _as_points(tracks.rows.where(~is_spike.eqNullSafe(True)))

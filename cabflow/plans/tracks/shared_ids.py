@@ -28,8 +28,10 @@ from cabflow.runtime import materialize
 _AXES = ("x", "y", "t")
 
 # Being a second off schedule is as bad a fit as being this many metres off the prediction.
-_METRES_PER_SECOND = 60
-_WORST_FIT_METRES = 1500
+_METRES_PER_SECOND = 25
+
+# The worst fit that each attempt accepts. Most pings are linked by the first and cheapest.
+_CLOSE_FIT, _LOOSE_FIT, _LAST_FIT = 200, 700, 1200
 
 # The seconds to the next report that the last attempt allows for.
 _LONGER_WAITS = [SECONDS_RUNNING * periods for periods in range(1, 7)]
@@ -62,13 +64,13 @@ def split_tracks(pings: DataFrame) -> DataFrame:
 
     mapped = reports.where(on_map(F.col("lat"), F.col("lon")))
     on_schedule = [reporting_period(~F.col("engine_acc").eqNullSafe(0))]
-    links = materialize(_link(mapped, mapped, on_schedule))
-    for waits in (on_schedule, _LONGER_WAITS):
+    links = materialize(_link(mapped, mapped, on_schedule, _CLOSE_FIT))
+    for attempt in ((on_schedule, _LOOSE_FIT), (_LONGER_WAITS, _LAST_FIT)):
         ends, starts = (
             mapped.join(links.withColumnRenamed(side, "node"), [*VEHICLE_DAY, "node"], "anti")
             for side in ("a", "b")
         )
-        links = materialize(links.union(_link(materialize(ends), materialize(starts), waits)))
+        links = materialize(links.union(_link(materialize(ends), materialize(starts), *attempt)))
 
     chains = reports.join(connected_components(links, VEHICLE_DAY), [*VEHICLE_DAY, "node"], "left")
     track_id = F.concat_ws("/", "id", "trip_date", F.coalesce("component", "node"))
@@ -76,17 +78,19 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     return usable.join(tracks, [*VEHICLE_DAY, *report]).select("track_id", *pings.columns)
 
 
-def _link(ends: DataFrame, starts: DataFrame, waits: Sequence[Column | int]) -> DataFrame:
+def _link(
+    ends: DataFrame, starts: DataFrame, waits: Sequence[Column | int], worst_fit: float
+) -> DataFrame:
     """Pair reports ``a`` that lack a successor with reports ``b`` that lack a predecessor."""
     probes = ends.withColumn("wait", F.explode(F.array(*map(F.lit, waits)))).select(
-        *VEHICLE_DAY, _meeting_point(+1, F.col("second") + F.col("wait")).alias("probe")
+        *VEHICLE_DAY, _expected_after(F.col("wait")).alias("probe")
     )
-    targets = starts.select(*VEHICLE_DAY, _meeting_point(-1, F.col("second")).alias("target"))
+    targets = starts.select(*VEHICLE_DAY, _expected_after(F.lit(0)).alias("target"))
 
     probe, target = F.col("probe"), F.col("target")
     elapsed = target["second"] - probe["second"]
     plausible = (elapsed > 0) & (distance_km(probe, target) * 3600 < elapsed * MAX_PLAUSIBLE_KMH)
-    radii = search_radii(targets, VEHICLE_DAY, _AXES, _WORST_FIT_METRES, finest=1.0)
+    radii = search_radii(probes, targets, VEHICLE_DAY, _AXES, worst_fit, finest=1.0)
     fit = record(misfit=F.col("distance"), a=probe["node"], b=target["node"]).alias("fit")
     fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, plausible).select("probe.*", fit)
     for side in ("a", "b"):
@@ -94,13 +98,13 @@ def _link(ends: DataFrame, starts: DataFrame, waits: Sequence[Column | int]) ->
     return fits.select(*VEHICLE_DAY, "fit.a", "fit.b")
 
 
-def _meeting_point(direction: int, second: Column) -> Column:
-    """A report moved half a minute forward or back along its course, to meet its neighbour."""
-    metres = F.col("speed") / 3.6 * (direction * SECONDS_RUNNING / 2)
+def _expected_after(seconds: Column) -> Column:
+    """A report moved on in time, and along its course for as long as that can be trusted."""
+    metres = F.col("speed") / 3.6 * F.least(seconds, F.lit(SECONDS_RUNNING))
     east, north = (F.coalesce(metres * f(F.radians("heading")), F.lit(0.0)) for f in (F.sin, F.cos))
     return F.struct(
         *(*VEHICLE_DAY, "node", "second", "lat", "lon"),
         (mercator_x(F.col("lon")) + east).alias("x"),
         (mercator_y(F.col("lat")) + north).alias("y"),
-        (second * float(_METRES_PER_SECOND)).alias("t"),
+        ((F.col("second") + seconds) * float(_METRES_PER_SECOND)).alias("t"),
     )

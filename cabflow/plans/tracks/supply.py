@@ -53,7 +53,7 @@ def nearest_vacant_taxi(pings: DataFrame, metres: float = 1000, seconds: int = 1
     target = record(id=F.col("id"), time=time, **earth_centred(lat, lon)).alias("target")
     vacant = tracks.usable_pings(pings).where((F.col("for_hire_light") == 1) & on_globe(lat, lon))
     targets = vacant.select(slot, target)
-    radii = search_radii(targets, ["slot"], SPACE, chord_metres(metres), _SAME_SPOT_METRES)
+    radii = search_radii(probes, targets, ["slot"], SPACE, chord_metres(metres), _SAME_SPOT_METRES)
     if radii[0] <= _SAME_SPOT_METRES:
         targets = materialize(_two_ids_per_spot(vacant).select(slot, target))
     waited = F.col("probe.time") - F.col("target.time")

@@ -128,12 +128,12 @@ def test_commands_lead_from_files_to_a_report(spark, inbox, warehouse, tmp_path)
         ["trips", "--days", "20230131", "20230131"],
         ["rides", "--month", "202301"],
         ["speeds", "--days", "20230131", "20230131"],
-        ["report", "--month", "202301", "--province", CAPITAL],
+        ["report", "--month", "202301", "--province", CAPITAL, "--output", f"{tmp_path}/report"],
     ):
         cli.main([command, warehouse.folder, *options])
 
     def report(name):
-        return spark.read.parquet(f"{warehouse.folder}/reports/202301/{name}")
+        return spark.read.parquet(f"{tmp_path}/report/{name}")
 
     assert report("ride_matrix").select("origin_district", "Centre").collect() == [("Centre", 1)]
     week = report("standing_by_hour").select("weekday", "hour_00", "hour_01").collect()
