@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.runtime import materialize, max_group_rows
 
+# A node's zone before and after its block's moves, and the modularity that those gain together.
+_PROPOSAL = "node bigint, degree bigint, before bigint, zone bigint, block bigint, gain double"
+
 
 def modular_zones(edges: DataFrame) -> DataFrame:
     """``node``, ``degree`` and ``zone`` for undirected edges ``a``, ``b`` of integer ``weight``.
@@ -29,7 +32,8 @@ def modular_zones(edges: DataFrame) -> DataFrame:
     graph = _Graph(both_ways)
     zones = graph.singletons()
     while True:
-        zones = graph.improve(zones) or zones
+        if (moved := graph.improve(zones)) is not None:
+            zones = moved
         arcs_between = graph.with_zones(zones).select("zone_a", "zone_b", "weight")
         of_zones = _Graph(arcs_between.toDF("a", "b", "weight"))
         merged = of_zones.improve(of_zones.singletons())
@@ -89,9 +93,6 @@ class _Graph:
             zones = improved = moved
 
 
-_PROPOSAL = "node bigint, degree bigint, before bigint, zone bigint, block bigint, gain double"
-
-
 def _move_nodes(arcs: pd.DataFrame, total_volume: int) -> pd.DataFrame:
     """Sweep over one block's nodes until each is in its best zone."""
     zone, volume, degree, links = {}, {}, Counter(), defaultdict(list)

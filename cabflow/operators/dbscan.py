@@ -142,6 +142,8 @@ def _thin_crowded_cells(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("thinned", F.col("dense") & (F.col("size") > room))
         .withColumn("scattered", F.pmod(F.xxhash64("lat", "lon"), F.col("size")) < room)
     )
+    if positions.where("thinned").isEmpty():
+        return positions.withColumn("kept", F.lit(True))
     crowded, dense = (
         positions.where(flag).select(*keys, "point", F.col("cell").alias("member"))
         for flag in ("thinned", "dense")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabflow.operators.joins import join_null_safe
 from cabflow.runtime import materialize, max_group_rows
 
 
@@ -41,4 +42,4 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     lottery = Window.partitionBy(*keys).orderBy(F.xxhash64(F.lit(seed), "copy", *rows.columns))
     ranked = repeat_rows(counted, "_copies").withColumn("_rank", F.row_number().over(lottery))
     drawn = ranked.where(F.col("_rank") <= size).select(*rows.columns)
-    return drawn.join(weights, list(keys))
+    return join_null_safe(drawn, weights, keys).select(*keys, *rows.drop(*keys).columns, "weight")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.geo import EARTH_RADIUS_KM
 from cabflow.functions.kinematics_numpy import Positions, minutes
-from cabflow.functions.vectorized import Records, pick
+from cabflow.functions.vectorized import Records, expand_ranges, pick
 from cabflow.operators.packed_tracks import PackedTracks, Pieces, map_pieces
 from cabflow.operators.tracks import VEHICLE_DAY
 from cabflow.runtime import materialize
@@ -119,13 +119,20 @@ def _find_anchors(pieces: Pieces, max_distance: float) -> tuple[np.ndarray, Reco
     is_anchor = np.append(True, (steps > diameter) & (steps < math.pi * EARTH_RADIUS_KM - diameter))
     is_anchor[pieces.starts] = True
 
-    # The runs between those certain anchors are independent, so all advance together.
+    # The runs between those certain anchors are independent, so all advance together. Each looks
+    # as far ahead as its segment is already long, which crosses a long stay in few turns.
     anchor = np.flatnonzero(is_anchor)
     ping, stop = anchor + 1, np.append(anchor[1:], len(is_anchor))
     while (running := ping < stop).any():
         anchor, ping, stop = anchor[running], ping[running], stop[running]
-        is_anchor[ping] = positions.km(anchor, ping) > max_distance
-        anchor, ping = np.where(is_anchor[ping], ping, anchor), ping + 1
+        horizon = np.minimum(2 * ping - anchor, stop)
+        run, ahead = expand_ranges(ping, horizon)
+        far = positions.km(anchor[run], ahead) > max_distance
+        first_far = horizon.copy()
+        np.minimum.at(first_far, run[far], ahead[far])
+        closed = first_far < horizon
+        is_anchor[first_far[closed]] = True
+        anchor, ping = np.where(closed, first_far, anchor), first_far + closed
 
     places = np.flatnonzero(is_anchor)
     return places, pick(pings, places)

@@ -49,7 +49,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Judge the non-empty lines of ``.csv`` files, adding the ping columns and a ``verdict``.
+    """Check the non-empty lines of ``.csv`` files, adding the ping columns and a ``verdict``.
 
     A line is :data:`MALFORMED` unless it has exactly nine fields, plain or empty numbers that fit
     their types, and a real time. It is :data:`WRONG_DAY` if its date differs from the file name up
