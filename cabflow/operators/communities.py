@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.joins import broadcast_if_small
-from cabflow.runtime import materialize, max_group_rows
+from cabflow.runtime import materialize, materialize_sized, max_group_rows
 
 # A node's zone before and after its block's moves, and the modularity that those gain together.
 _PROPOSAL = "node bigint, degree bigint, before bigint, zone bigint, block bigint, gain double"
@@ -74,9 +74,10 @@ class _Graph:
         """Move nodes until no move gains; ``None`` if none did from the start."""
         volume, improved = self.volume, None
         while True:
-            proposals = materialize(
+            proposals = materialize_sized(
                 self.with_zones(zones)
                 .withColumn("block", F.pmod(F.xxhash64("a"), self.blocks))
+                .repartition(self.blocks, "block")
                 .groupBy("block")
                 .applyInPandas(lambda arcs: _move_nodes(arcs, volume), _PROPOSAL)
             )

@@ -53,7 +53,7 @@ def dbscan(
     """
     lat, lon = F.col("lat"), F.col("lon")
     points = points.where(off_poles(lat))
-    point = record(x=mercator_x(lon) / eps, y=mercator_y(lat) / eps)
+    point = record(x=_on_grid(mercator_x(lon) / eps, lon), y=mercator_y(lat) / eps)
     positions = (
         points.groupBy(*keys, "lat", "lon")
         .agg(F.sum(F.lit(weight)).alias("points"))
@@ -75,6 +75,11 @@ def dbscan(
     return _number_clusters(materialize(labels), keys)
 
 
+def _on_grid(x: Column, lon: Column) -> Column:
+    """Keep absurd longitudes from overflowing the grid. Out there only equal ones can be near."""
+    return F.when(F.abs(x) < 1e16, x).otherwise(F.hash(lon) * 16.0 + 2e16)
+
+
 def _copy_to_tiles(positions: DataFrame) -> DataFrame:
     for axis in PLANE:
         reach = (F.col("cell")[axis] + halo for halo in (-tiles.HALO_CELLS, tiles.HALO_CELLS))

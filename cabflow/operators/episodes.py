@@ -16,6 +16,8 @@ holds are then skipped. That has consequences which stored trip tables share, so
 from __future__ import annotations
 
 from bisect import bisect_left
+from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -57,7 +59,7 @@ def with_open_moves(tracks: PackedTracks, rule: StayRule) -> PackedTracks:
     )
 
     def count(pieces: Pieces) -> Records:
-        found = np.bincount(find_episodes(pieces, rule)["owner"], minlength=len(pieces.starts))
+        found = np.bincount(find_episodes(pieces, rule)["owner"], minlength=len(pieces))
         return {"owner": np.arange(len(found)), "episodes": found}
 
     before = F.coalesce(F.sum("episodes").over(earlier_rows(along_day())), F.lit(0))
@@ -102,33 +104,42 @@ def as_episodes(stays: Records) -> Records:
 
 def _walk_pieces(pieces: Pieces, stays: Records) -> tuple[Records, Records, Records]:
     """The events of :func:`_walk` in all pieces, and each piece's open move before and after."""
-    pings, everyone = pieces.pings, np.arange(len(pieces.starts))
-    is_cut = np.append(False, np.diff(pings["for_hire_light"] == 1))
-    is_cut[pieces.starts] = False
-    is_cut[pieces.stops[pieces.ends_day] - 1] = True
-    cuts = _lists_by_piece(pings["index"][is_cut], pings["owner"][is_cut], len(everyone))
-
-    # The pings of each piece that fall in each stay's time span.
-    owner, timeline = stays["owner"], pings["owner"] * SECONDS_PER_DAY + pings["second"]
-    span = owner * SECONDS_PER_DAY + np.stack([stays["start_second"], stays["end_second"]])
-    begins, ends = np.searchsorted(timeline, span) + (pieces.first_index - pieces.starts)[owner]
-    skips = stays["end_index"] - stays["start_index"]
-    windows = _lists_by_piece(np.column_stack([begins, ends, skips]), owner, len(everyone))
-
     before = pieces.context("open_move") or _guess_open_move(pieces, stays)
     moves = zip(*(before[field].tolist() for field in _OPEN_MOVE))
-    events, after = zip(*map(_walk, moves, pieces.own_from.tolist(), cuts, windows))
+    walks = map(_walk, moves, pieces.own_from.tolist(), _cuts(pieces), _spans(pieces, stays))
+    events, after = zip(*walks)
 
-    def as_records(rows: list[tuple], owner: np.ndarray, fields: tuple[str, ...]) -> Records:
+    def as_records(rows: Sequence[tuple], owner: np.ndarray, fields: Sequence[str]) -> Records:
+        """Add the time at which each move began, which an earlier piece may have handed over."""
         columns = dict(zip(fields, np.array(rows, dtype=int).reshape(-1, len(fields)).T))
         start = columns["start_index"]
-        here = pings["second"][pieces.place(owner, start)]
+        here = pieces.pings["second"][pieces.place(owner, start)]
         second = np.where(start < pieces.first_index[owner], before["start_second"][owner], here)
         return columns | {"owner": owner, "start_second": second}
 
-    flat = [event for of_piece in events for event in of_piece]
-    found = as_records(flat, everyone.repeat(list(map(len, events))), (*_OPEN_MOVE, "end_index"))
-    return found, before, as_records(after, everyone, _OPEN_MOVE)
+    piece = np.arange(len(pieces))
+    owner = piece.repeat([len(of_piece) for of_piece in events])
+    found = as_records(list(chain(*events)), owner, (*_OPEN_MOVE, "end_index"))
+    return found, before, as_records(after, piece, _OPEN_MOVE)
+
+
+def _cuts(pieces: Pieces) -> list[list[int]]:
+    """Per piece, the point indexes of its cuts."""
+    pings = pieces.pings
+    is_cut = np.append(False, np.diff(pings["for_hire_light"] == 1))
+    is_cut[pieces.starts] = False
+    is_cut[pieces.stops[pieces.ends_day] - 1] = True
+    return _lists_by_piece(pings["index"][is_cut], pings["owner"][is_cut], len(pieces))
+
+
+def _spans(pieces: Pieces, stays: Records) -> list[list[list[int]]]:
+    """Per piece and stay: the range of the piece's pings in the stay's time span, and the skip."""
+    owner, pings = stays["owner"], pieces.pings
+    timeline = pings["owner"] * SECONDS_PER_DAY + pings["second"]
+    span = owner * SECONDS_PER_DAY + np.stack([stays["start_second"], stays["end_second"]])
+    begins, ends = np.searchsorted(timeline, span) + (pieces.first_index - pieces.starts)[owner]
+    skips = stays["end_index"] - stays["start_index"]
+    return _lists_by_piece(np.column_stack([begins, ends, skips]), owner, len(pieces))
 
 
 def _walk(move: tuple, unseen: int, cuts: list[int], stays: list[list[int]]) -> tuple[list, tuple]:

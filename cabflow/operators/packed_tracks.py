@@ -43,6 +43,9 @@ class Pieces:
         self._shift = self.starts - self.first_index
         self.pings["index"] = np.arange(offsets[-1]) - self._shift[self.pings["owner"]]
 
+    def __len__(self) -> int:
+        return len(self.starts)
+
     def place(self, owner: np.ndarray, index: np.ndarray) -> np.ndarray:
         """Where in ``pings`` a piece holds a point index, or else its nearest ping."""
         return np.clip(index + self._shift[owner], self.starts[owner], self.stops[owner] - 1)

@@ -21,6 +21,8 @@ from cabflow.runtime import materialize, max_group_rows
 # 0 in the rows of a key that is whole; rising from 1 along a key that was cut.
 PIECE = "piece"
 
+_PIECES_PER_TASK = 32
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -164,9 +166,10 @@ class Sequences:
         whole = hashed.join(large, "_key_hash", "anti").select(*rows.columns, F.lit(0).alias(PIECE))
         to_cut = hashed.join(large, "_key_hash", "semi").select(*rows.columns)
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        ranges = max(math.ceil(large_rows / limit), cores)
-        cut = _cut_into_ranges(to_cut, [*keys, *order], ranges)
-        return cls(whole.unionByName(cut), keys, order, ranges + large_keys)
+        full_pieces = math.ceil(large_rows / limit)
+        ranges = max(full_pieces // _PIECES_PER_TASK, cores)
+        cut = _cut_into_pieces(to_cut, [*keys, *order], ranges, limit)
+        return cls(whole.unionByName(cut), keys, order, full_pieces + 2 * ranges + large_keys)
 
     @property
     def piece_keys(self) -> list[str]:
@@ -215,12 +218,13 @@ class Sequences:
         return broadcast_if_small(materialize(carries), self.pieces)
 
 
-def _cut_into_ranges(rows: DataFrame, sort_columns: list[str], ranges: int) -> DataFrame:
-    """Number ranges of about equal size along the sort order.
+def _cut_into_pieces(rows: DataFrame, order: list[str], ranges: int, limit: int) -> DataFrame:
+    """Sort the rows in ``ranges`` tasks, and start a new piece after at most ``limit`` of them.
 
     A serial number lets a range end amid identical rows. It is stored before the shuffle, so
     that a retried task sends each row to the same range as its first attempt did.
     """
     serial = materialize(rows.withColumn("_serial", F.monotonically_increasing_id()))
-    ranged = serial.repartitionByRange(ranges, *sort_columns, "_serial")
-    return materialize(ranged.select(*rows.columns, (F.spark_partition_id() + 1).alias(PIECE)))
+    ordered = serial.repartitionByRange(ranges, *order, "_serial").sortWithinPartitions(*order)
+    piece = F.expr(f"monotonically_increasing_id() DIV {limit}") + 1
+    return materialize(ordered.select(*rows.columns, piece.alias(PIECE)))

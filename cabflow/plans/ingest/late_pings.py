@@ -41,6 +41,7 @@ def merge_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     by_day = dict(winners.groupBy(F.col("date_time").cast("date")).count().collect())
     partitions, size = day_partitions(sorted(by_day)), sum(by_day.values())
     keys = broadcast_if_small(winners.select(*PING_KEY), size)
+    warehouse.pings.recover()
     known = warehouse.pings.read(partitions).join(keys, PING_KEY, "semi").select(*PING_KEY)
     replaced = broadcast_if_small(known.distinct().withColumn("outcome", F.lit("replaced")), size)
     changes = materialize(winners.join(replaced, PING_KEY, "left").fillna({"outcome": "inserted"}))

@@ -46,7 +46,7 @@ def run_stages(
     progress = warehouse.progress("stages", days, rule, sorted(pings.inputFiles()))
 
     def trips_of_months() -> DataFrame:
-        return warehouse.trips.read((month,) for month in months)
+        return warehouse.trips.read([(month,) for month in months])
 
     stages = {
         "trips": lambda: run_trips(pings, areas, warehouse, days, rule),

@@ -66,6 +66,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("inline(array(struct(*)))").checkpoint()
 
 
+def materialize_sized(rows: DataFrame) -> DataFrame:
+    """:func:`materialize` for the state of a loop that joins it with itself many times.
+
+    A checkpoint inherits the estimated size of its plan, and each such join squares that number
+    until planning takes minutes. Passing through the cache replaces it by the measured size.
+    """
+    with cached(rows):
+        rows.count()
+        return materialize(rows)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions in a block; lost parts are recomputed."""

@@ -18,6 +18,7 @@ from cabflow.sources.files import Location
 from cabflow.sources.schemas import ddl
 
 # The values of a table's leading partition columns, such as a month, or a month and a day.
+# The partitions of one list all have the same length.
 Partition = Sequence[str]
 
 WHOLE_TABLE: Sequence[Partition] = [()]
@@ -76,30 +77,32 @@ class Table:
         """Make the table exist; one that does is left as it is."""
         self._root.make_folder()
 
-    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+    def read(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> DataFrame:
         """The declared columns of all rows, or of some partitions without listing the others."""
-        return self._scan(self.path, partitions).select(*self.layout.columns)
+        return self._scan(partitions).select(*self.layout.columns)
 
     def partitions(
-        self, within: Iterable[Partition] = WHOLE_TABLE, depth: int | None = None
+        self, within: Sequence[Partition] = WHOLE_TABLE, depth: int | None = None
     ) -> list[Partition]:
         """The stored partitions inside the given ones, down to ``depth`` or all folder levels."""
-        levels, found = self.layout.partition_by[:depth], []
-        for partition in within:
-            if len(partition) >= len(levels):
-                found.append(partition)
-                continue
-            prefix = f"{levels[len(partition)]}="
-            names = self._folder(self.path, partition).children()
-            values = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-            found += self.partitions([(*partition, value) for value in values], depth)
+        found = [()] if within and self._root.exists() else []
+        for level, column in enumerate(self.layout.partition_by[:depth]):
+            found = [
+                (*parent, name.partition("=")[2])
+                for parent in found
+                for name in self._folder(parent).children()
+                if name.startswith(f"{column}=")
+            ]
+            if found and level < len(within[0]):
+                wanted = {tuple(partition[: level + 1]) for partition in within}
+                found = [partition for partition in found if partition in wanted]
         return found
 
     def partitions_of(self, rows: DataFrame, depth: int | None = None) -> list[Partition]:
         """The partitions that some rows would fall in, down to ``depth`` or all folder levels."""
         placed = rows.withColumns(self.layout.derived_columns())
-        levels = placed.select(*self.layout.partition_by[:depth])
-        return sorted(map(tuple, levels.distinct().collect()))
+        levels = (F.col(name).cast("string") for name in self.layout.partition_by[:depth])
+        return sorted(map(tuple, placed.select(*levels).distinct().collect()))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
@@ -126,7 +129,7 @@ class Table:
         self.recover()
         if not partitions:
             return
-        changed = self._arrange(change(self._scan(self.path, partitions)))
+        changed = self._arrange(change(self._scan(partitions)))
         with (self._root / "_journal").working_folder() as entry:
             self._writer(changed).parquet(f"{entry.path}/rows")
             (entry / "partitions").write_text(json.dumps(partitions))
@@ -142,7 +145,7 @@ class Table:
         changes = materialize(self._with_levels(changes))
         counts = changes.groupBy(*self.layout.partition_by).count().collect()
         touched = [row[:-1] for row in counts]
-        if not any(self._folder(self.path, partition).exists() for partition in touched):
+        if not self.partitions(touched):
             self.replace(changes)
             return
         replaced = broadcast_if_small(changes.select(*keys), sum(row[-1] for row in counts))
@@ -162,15 +165,16 @@ class Table:
     def _root(self) -> Location:
         return Location(self.spark, self.path)
 
-    def _folder(self, root: str, partition: Partition) -> Location:
+    def _folder(self, partition: Partition) -> Location:
         levels = (f"{name}={value}" for name, value in zip(self.layout.partition_by, partition))
-        return Location(self.spark, "/".join([root, *levels]))
+        return Location(self.spark, "/".join([self.path, *levels]))
 
-    def _scan(self, root: str, partitions: Iterable[Partition] | None) -> DataFrame:
-        folders = (self._folder(root, p) for p in ([()] if partitions is None else partitions))
-        present = [folder.path for folder in folders if folder.exists()]
+    def _scan(self, partitions: Sequence[Partition]) -> DataFrame:
         reader = self.spark.read.schema(ddl(self.layout.stored_columns))
-        return reader.option("basePath", root).parquet(*present) if present else reader.parquet()
+        stored = self.partitions(partitions, depth=len(partitions[0])) if partitions else []
+        if stored:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*(self._folder(partition).path for partition in stored))
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
         stored = (F.col(name).cast(kind) for name, kind in self.layout.stored_columns.items())
@@ -184,17 +188,19 @@ class Table:
         return rows.write.partitionBy(*self.layout.partition_by)
 
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
-        folders = [self._folder(self.path, leaf) for leaf in self.partitions(partitions)]
+        folders = [self._folder(leaf) for leaf in self.partitions(partitions)]
         files_before = [folder.children() for folder in folders]
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-        nothing = self._scan(self.path, []).drop(*self.layout.partition_by)
+        # A dynamic overwrite skips partitions that get no rows; those still hold the same files.
+        nothing = self._scan([]).drop(*self.layout.partition_by)
         for folder, files in zip(folders, files_before):
             if files and files == folder.children():
                 nothing.write.mode("overwrite").parquet(folder.path)
 
     def _apply(self, entry: Location) -> None:
         partitions = json.loads((entry / "partitions").read_text())
-        self._overwrite(self._scan(f"{entry.path}/rows", None), partitions)
+        journalled = Table(self.spark, f"{entry.path}/rows", self.layout)
+        self._overwrite(journalled._scan(WHOLE_TABLE), partitions)
         (entry / "applied").write_text()

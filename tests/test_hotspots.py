@@ -52,6 +52,12 @@ def test_dbscan_decides_near_misses_exactly(spark, request, thinned):
     assert {rows[0].clusters for rows in groups.values()} == {1, 2}
 
 
+def test_dbscan_copes_with_absurd_longitudes(spark):
+    rows = [(0, 13.7, lon) for lon in (1e300, 1e300, 2e300, -1e300)]
+    labels = dbscan(spark.createDataFrame(rows, "g int, lat double, lon double"), ["g"], 100, 2)
+    assert dict(labels.select("lon", "cluster").collect()) == {1e300: 0, 2e300: -1, -1e300: -1}
+
+
 def test_hulls_outline_the_pickup_zones(spark, medium):
     members = defaultdict(list)
     for row in defined_result(medium, "od_density_map").to_pylist():

@@ -31,9 +31,9 @@ def rows(spark):
     return spark.createDataFrame(listed, "key string, n int")
 
 
-def test_no_piece_is_much_larger_than_the_limit(rows):
+def test_no_piece_is_larger_than_the_limit(rows):
     sizes = Sequences.of(rows, ["key"], ["n"]).rows.groupBy("key", PIECE).count().collect()
-    assert max(size["count"] for size in sizes) <= 150
+    assert max(size["count"] for size in sizes) <= 100
     assert {size.key for size in sizes if size[PIECE] == 0} == {"small", "single"}
 
 
