@@ -22,9 +22,9 @@ class Location:
         return Location(self.spark, f"{self.path}/{name}")
 
     @property
-    def name(self) -> str:
-        """The last part of the path."""
-        return self.path.rpartition("/")[2]
+    def absolute(self) -> str:
+        """The full path, with its file system."""
+        return self._files.makeQualified(self._hadoop_path).toString()
 
     def exists(self) -> bool:
         """Whether anything is stored at the path."""

@@ -118,15 +118,16 @@ class Warehouse:
         Call it again after a job has run, to let the catalog see the new partitions.
         """
         self.create()
-        sql = self.spark.sql
-        sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(self.folder)}")
+        # The catalog would resolve a relative path against a folder of its own.
+        sql, folder = self.spark.sql, Location(self.spark, self.folder).absolute
+        sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(folder)}")
         for usual_name in LAYOUTS:
             table = self.table(usual_name)
             name = self.sql_name(database, usual_name)
             sql(
                 f"CREATE TABLE IF NOT EXISTS {name} ({schemas.ddl(table.layout.stored_columns)}) "
                 f"USING PARQUET PARTITIONED BY ({', '.join(table.layout.partition_by)}) "
-                f"LOCATION {_text(table.path)}"
+                f"LOCATION {_text(Location(self.spark, table.path).absolute)}"
             )
             if table.partitions(depth=1):
                 sql(f"REPAIR TABLE {name} SYNC PARTITIONS")

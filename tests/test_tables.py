@@ -1,5 +1,6 @@
 """Stored tables: replacing, upserting, recovering from a crash, and creating them."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -70,7 +71,7 @@ def test_an_interrupted_rewrite_is_completed_once(table, rows, monkeypatch):
 
 
 def test_creating_tables_again_keeps_their_rows(spark, small, tmp_path):
-    folder, names = str(tmp_path), {"probe_data": "pings"}
+    folder, names = os.path.relpath(tmp_path), {"probe_data": "pings"}
     described = init_tables(spark, small, folder, "fleet", names).collect()
     declared = {
         "pings": schemas.PINGS,
