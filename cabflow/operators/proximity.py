@@ -23,6 +23,12 @@ PLANE, SPACE = ("x", "y"), ("x", "y", "z")
 # Each grid is this much finer than the one before. A power of two nests the cells exactly.
 _REFINEMENT = 4
 
+# Boxes this much smaller than the radius are not split again, however many stops they hold.
+_FINEST_SHARE = 1e-5
+
+# How far a stop may lie from its home on any axis, as a share of the radius.
+HOME_SHARE = 0.5
+
 
 def search_radii(
     probes: DataFrame,
@@ -148,27 +154,31 @@ def touching_sets(
 def count_present(
     probes: DataFrame, stops: DataFrame, keys: Sequence[str], radius: float
 ) -> DataFrame:
-    """Per ``probe`` and ``layer``, how many stops within ``radius`` are ``present`` at its time.
-
-    A ``probe`` is a point in space with a ``second``. A ``stop`` is a point with a ``layer``,
-    present from its ``start`` up to but not including its ``end``. Crowded boxes wholly inside a
-    probe's circle are counted by a running total over time, and those on its rim are split further.
+    """Per ``probe`` and ``owner``, how many stops within ``radius`` are ``present`` at its time.
+
+    A ``probe`` is a point in space with a ``second``. A ``stop`` is a point that is present from
+    its ``start`` up to but not including its ``end``. Stops are boxed by their ``layer`` and the
+    cell of their ``home``. Those of a small box are counted one by one, under their ``owner``. A
+    crowded box on the rim of a probe's circle is split further. One wholly inside is counted by a
+    running total over time, under its layer; there a stop counts only from ``adds_from``, so that
+    overlapping stops with one home can count as one.
     """
-    probe, stop, side = F.col("probe"), F.col("stop"), boxes.search_side(radius)
+    probe, stop = F.col("probe"), F.col("stop")
+    side = boxes.search_side(radius * (1 + HOME_SHARE))
     any_layer = F.lit(None).cast(stops.schema["stop"].dataType["layer"].dataType)
     first_cells = F.transform(boxes.cells_near(probe, SPACE, side), lambda c: _node(any_layer, c))
     spread = probes.repartition(probes.sparkSession.sparkContext.defaultParallelism, "probe")
     seeking = spread.select(*keys, "probe", F.explode(first_cells).alias("parent"))
-    stops = stops.withColumn("node", _node(any_layer, boxes.cell_of(stop, SPACE, side)))
+    stops = stops.withColumn("node", _node(any_layer, boxes.cell_of(stop["home"], SPACE, side)))
 
-    is_crowded = F.col("size") > _few(stops)
     reaches = (F.col("opens") <= probe["second"]) & (probe["second"] < F.col("closes"))
     reaches &= boxes.least_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
     encloses = boxes.greatest_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
     counts = []
     while True:
         side /= _REFINEMENT
-        node = _node(stop["layer"], boxes.cell_of(stop, SPACE, side))
+        is_crowded = (F.col("size") > _few(stops)) & F.lit(side > radius * _FINEST_SHARE)
+        node = _node(stop["layer"], boxes.cell_of(stop["home"], SPACE, side))
         stops = stops.withColumns({"parent": F.col("node"), "node": node})
         nodes = measured(
             stops.groupBy(*keys, "parent", "node").agg(
@@ -190,8 +200,8 @@ def count_present(
         seeking = met.where(~encloses).select(*keys, "probe", F.col("node").alias("parent"))
         if seeking.isEmpty():
             break
-    by_layer = reduce(DataFrame.union, counts).groupBy(*keys, "probe", "layer")
-    return by_layer.agg(F.sum("present").alias("present"))
+    by_owner = reduce(DataFrame.union, counts).groupBy(*keys, "probe", "owner")
+    return by_owner.agg(F.sum("present").alias("present"))
 
 
 def _few(rows: DataFrame) -> float:
@@ -212,14 +222,14 @@ def _count_one_by_one(
         met.select(*keys, "node", "probe")
         .join(stops, [*keys, "node"])
         .where(under_way & (boxes.distance(probe, stop, SPACE) <= radius))
-        .select(*keys, "probe", "node.layer", F.lit(1).cast("bigint").alias("present"))
+        .select(*keys, "probe", "stop.owner", F.lit(1).cast("bigint").alias("present"))
     )
 
 
 def _count_over_time(met: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Look each probe up in its box's running total, which has one row per second at most."""
     moment = [*keys, "node", "second"]
-    arrival = record(second=F.col("stop.start"), change=1)
+    arrival = record(second=F.col("stop.adds_from"), change=1)
     departure = record(second=F.col("stop.end"), change=-1)
     asked = met.select(*keys, "node", "probe.second", "probe")
     totals = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators.stored_trips import located_rides, speed_points
-from cabflow.plans.indicators import flows, moves, speeds, standing
+from cabflow.plans.indicators import flows, moves, queues, speeds, standing
 from cabflow.plans.inputs import CAPITAL, area_index, rides, trips
 from cabflow.runtime import materialize
 
@@ -68,7 +68,7 @@ def peak_standing_taxis(spark: SparkSession, dataset: str) -> DataFrame:
 
 def stay_queue_lengths(spark: SparkSession, dataset: str) -> DataFrame:
     """Count the taxis already standing within 150 m when each stay begins."""
-    return standing.stay_queue_lengths(trips(spark, dataset))
+    return queues.stay_queue_lengths(trips(spark, dataset))
 
 
 def od_heatmap(spark: SparkSession, dataset: str) -> DataFrame:

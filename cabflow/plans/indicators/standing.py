@@ -1,4 +1,4 @@
-"""When, where and in what company taxis stand still."""
+"""When, where and for how long taxis stand still."""
 
 from __future__ import annotations
 
@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from cabflow.functions import clock
 from cabflow.functions.arrays import record
-from cabflow.functions.geo import chord_metres, earth_centred, haversine_metres, on_globe
+from cabflow.functions.geo import haversine_metres
 from cabflow.functions.ranges import matching_bands
-from cabflow.operators.proximity import count_present
-from cabflow.operators.sequences import Sequences, following, max_before, previous, running_count
+from cabflow.operators.sequences import Sequences, previous, running_count
 from cabflow.operators.stays import StayRule
 from cabflow.operators.stored_trips import is_stay, stays_with_centroid
-from cabflow.operators.tracks import VEHICLE_DAY
-from cabflow.runtime import materialize
 
 # What tells stays apart once the repeats and the numbering of reruns are set aside.
-_STAY = ["id", "trip_date", "start_time", "end_time", "lat", "lon"]
+STAY_IDENTITY = ["id", "trip_date", "start_time", "end_time", "lat", "lon"]
 
 
 def stays_per_hour(trips: DataFrame) -> DataFrame:
@@ -77,8 +74,9 @@ def overnight_stays(trips: DataFrame, rule: StayRule = StayRule()) -> DataFrame:
         & (clock.seconds_between(before["end"], start) <= rule.max_duration * 60)
         & (haversine_metres(before, F.struct("lat", "lon")) <= rule.max_distance * 1000)
     )
+    vehicle, *in_time = STAY_IDENTITY
     stays = (
-        Sequences.of(_distinct_stays(trips), ["id"], _STAY[1:], sized_by=trips.where(is_stay()))
+        Sequences.of(distinct_stays(trips), [vehicle], in_time, sized_by=trips.where(is_stay()))
         .with_columns(start=start, end=end)
         .scan(before=previous("trip_date", "end", "lat", "lon"))
         .scan(chain=running_count(~continues.eqNullSafe(True)))
@@ -119,39 +117,9 @@ def peak_standing_taxis(trips: DataFrame) -> DataFrame:
     )
 
 
-def stay_queue_lengths(trips: DataFrame, metres: float = 150) -> DataFrame:
-    """Each distinct stay with ``taxis_ahead``: the other ids standing nearby when it begins.
-
-    Stays of different ids can simply be counted. Those that overlap another stay of their own id
-    go to a layer named after the id, which counts once however many of them are near.
-    """
-    start, end = (clock.clock_second(F.col(time)) for time in ("start_time", "end_time"))
-    valid = _distinct_stays(trips).where(on_globe(F.col("lat"), F.col("lon")))
-    days = Sequences.of(valid, VEHICLE_DAY, _STAY[2:], sized_by=trips.where(is_stay())).scan(
-        busy_until=max_before(end), after=following("start_time")
-    )
-    overlaps = (F.col("busy_until") >= start) | (F.col("after.start_time") <= F.col("end_time"))
-    stays = materialize(days.rows.select(*_STAY, F.when(overlaps, F.col("id")).alias("layer")))
-
-    place = earth_centred(F.col("lat"), F.col("lon"))
-    sees_itself = (F.col("layer").isNull() & (start < end)).cast("int")
-    probe = record(**place, second=start, stay=F.struct(*_STAY))
-    stop = record(**place, start=start, end=end, layer=F.col("layer"))
-    counts = count_present(
-        stays.select("trip_date", probe.alias("probe")),
-        stays.select("trip_date", stop.alias("stop")),
-        ["trip_date"],
-        chord_metres(metres),
-    )
-    layer, present = F.col("layer"), F.col("present")
-    other_id = ((layer != F.col("probe.stay.id")) & (present > 0)).cast("int")
-    seen = counts.select("probe.stay.*", F.when(layer.isNull(), present).otherwise(other_id))
-    tallies = stays.select(*_STAY, (-sees_itself).alias("taxis")).union(seen)
-    return tallies.groupBy(*_STAY).agg(F.sum("taxis").alias("taxis_ahead"))
-
-
-def _distinct_stays(trips: DataFrame) -> DataFrame:
-    return stays_with_centroid(trips).select(*_STAY).distinct()
+def distinct_stays(trips: DataFrame) -> DataFrame:
+    """The :data:`STAY_IDENTITY` of the readable stays, each once."""
+    return stays_with_centroid(trips).select(*STAY_IDENTITY).distinct()
 
 
 def _with_hour_flags(stays: DataFrame) -> DataFrame:

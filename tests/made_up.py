@@ -255,6 +255,10 @@ def awkward_trips(rng: random.Random) -> list[dict]:
     rows += [row | {"point_list": text} for row in kinds for text in DAMAGED_LISTS]
     rows += [stay(0, 600, 90.0, LON), stay(0, 600, LAT, 181.0), stay(0, 600, 1e1, -1e-3)]
     rows += [stay(0, 600, 0.0, 179.9999), stay(5, 600, 0.0, -179.9999, id="b")]
+    for name in range(40):
+        starts = [8 * 3600 + 60 * rng.randrange(30) for _ in range(3)]
+        places = [(round(rng.gauss(LAT + name % 2 / 750, 1e-4), 6), LON) for _ in starts]
+        rows += [stay(at, at + 900, *place, id=f"rerun{name}") for at, place in zip(starts, places)]
     for name, first_second, km in (("garage", 420, 0), ("late", 421, 0), ("moved", 0, 0.2)):
         rows += [
             stay(first_second, 86_340, LAT + n * km / 111, id=name, trip_date=DAY + timedelta(n))

@@ -9,9 +9,10 @@ import pytest
 
 from cabflow.operators.dbscan import dbscan
 from cabflow.plans.hotspots import maps, places, queries
+from cabflow.plans.indicators.queries import stay_queue_lengths
 from cabflow.plans.inputs import CAPITAL
 from tests import made_up
-from tests.compare import defined_result, run_sql
+from tests.compare import assert_same_rows, defined_result, run_sql
 from tests.geometry import assert_is_hull, density_clusters, mercator
 
 METRE = 1 / 111_319.49
@@ -150,6 +151,18 @@ def test_stands_lie_at_the_centre_of_the_pickups_they_serve(spark, medium):
     np.testing.assert_allclose(again, stands, rtol=1e-9, atol=1e-6)
 
 
+def test_a_queue_includes_merged_stays_that_only_just_reach_it(spark, tmp_path):
+    stays = []
+    for number in range(60):
+        lat = 13.7 + number * 0.0101
+        stays += [made_up.stay(60, 600, lat, id=f"joining{number}")]
+        stays += [made_up.stay(0, 900, lat + m * METRE, id=f"twice{number}") for m in (145, 210)]
+    dataset = made_up.write_dataset(tmp_path, trip_archive=stays)
+    expected = defined_result(dataset, "stay_queue_lengths")
+    assert sum(expected["taxis_ahead"].to_pylist()) == 60
+    assert_same_rows(stay_queue_lengths(spark, dataset).toArrow(), expected)
+
+
 def test_few_pickups_each_get_their_own_stand(spark):
     origins = [(13.8, 100.5), (13.7, 100.6), (13.7, 100.6)]
     rides = [{"origin_lat": a, "origin_lon": b, "origin_province": CAPITAL} for a, b in origins]
