@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.sources.files import Location
+
 MAX_GROUP_ROWS = "spark.cabflow.maxGroupRows"
 MAX_BROADCAST_ROWS = "spark.cabflow.maxBroadcastRows"
 
@@ -20,6 +25,11 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# For each open block of working data, outermost first, the folders that were made in it.
+_WORKING_FOLDERS: ContextVar[tuple[list[Location], ...]] = ContextVar("working", default=())
+
 
 def build_session(name: str = "cabflow", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them."""
@@ -40,7 +50,8 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may do without the setting; it then gets a temporary folder.
+    Only a local session may do without the setting. It then gets a temporary folder, which goes
+    when Python exits.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -48,6 +59,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder shared by all executors")
         folder = tempfile.mkdtemp(prefix="cabflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -58,12 +70,53 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def working_data() -> Iterator[None]:
+    """When the block ends, remove what :func:`materialize` and :func:`store` wrote in it.
+
+    A result that is needed afterwards must be written to a table or pass through :func:`lasting`.
+    """
+    made: list[Location] = []
+    try:
+        with _open_blocks((*_WORKING_FOLDERS.get(), made)):
+            yield
+    finally:
+        for folder in made:
+            folder.remove()
+
+
+def lasting(rows: DataFrame) -> DataFrame:
+    """:func:`store` the result of the innermost :func:`working_data` block, to outlast it."""
+    with _open_blocks(_WORKING_FOLDERS.get()[:-1]):
+        return store(rows)
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into compressed Parquet in the shared folder, and free their shuffles.
+
+    It suits bulky rows better than :func:`materialize`, and readers can prune and filter them.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "stage")
+    _note_made(spark, folder)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     # A checkpoint inherits the constraints known of its columns, and Spark 4.1 can fail on those
     # when it is later united with its own source. Generated columns have none.
-    return rows.selectExpr("inline(array(struct(*)))").checkpoint()
+    saved = rows.selectExpr("inline(array(struct(*)))").checkpoint()
+    if _WORKING_FOLDERS.get():
+        _note_made(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 def materialize_sized(rows: DataFrame) -> DataFrame:
@@ -84,3 +137,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def _open_blocks(blocks: tuple[list[Location], ...]) -> Iterator[None]:
+    token = _WORKING_FOLDERS.set(blocks)
+    try:
+        yield
+    finally:
+        _WORKING_FOLDERS.reset(token)
+
+
+def _note_made(spark: SparkSession, folder: str) -> None:
+    if blocks := _WORKING_FOLDERS.get():
+        blocks[-1].append(Location(spark, folder))

@@ -26,16 +26,22 @@ def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False
     """Read one table of a dataset with its declared schema.
 
     Args:
-        spread: for jobs that work hard on every row before their first shuffle. A table too
-            small to give each core a split is then dealt out evenly; larger ones are left alone.
+        spread: apply :func:`spread_if_small`.
     """
     table = spark.read.schema(schemas.ddl(DATASET_TABLES[name])).parquet(f"{folder}/{name}.parquet")
-    if not spread:
-        return table
-    cores, files = spark.sparkContext.defaultParallelism, table.inputFiles()
+    return spread_if_small(table) if spread else table
+
+
+def spread_if_small(table: DataFrame) -> DataFrame:
+    """Deal out a table whose files are too few and small to give each core a split.
+
+    It is for jobs that work hard on every row before their first shuffle.
+    """
+    spark, files = table.sparkSession, table.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
     sizes = (Location(spark, unquote(uri)).size() for uri in files[:cores])
     splits = sum(size // _ROW_GROUP_BYTES + 1 for size in sizes)
-    return table.repartition(cores) if splits < cores else table
+    return table.repartition(cores) if 0 < splits < cores else table
 
 
 def widen_floats(table: DataFrame) -> DataFrame:

@@ -53,7 +53,11 @@ class Location:
         folder = self / uuid.uuid4().hex
         folder.make_folder()
         yield folder
-        self._files.delete(folder._hadoop_path, True)
+        folder.remove()
+
+    def remove(self) -> None:
+        """Delete the folder and all in it. Only for folders that the running job made itself."""
+        self._files.delete(self._hadoop_path, True)
 
     def rename(self, target: Location) -> None:
         """Move the file or folder to a path that is still free."""
