@@ -93,7 +93,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, bounds[-1], first), bounds
 
 
-def from_bytes(data: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
+def from_bytes(data: bytes, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
     """The string or binary column that :func:`raw_bytes` would take apart like this."""
     buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(bounds) - 1, buffers)
@@ -104,12 +104,6 @@ def byte_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iter
     return map(data.tobytes().__getitem__, map(slice, starts.tolist(), stops.tolist()))
 
 
-def python_strings(texts: pa.Array) -> list[str]:
-    """The texts for libraries that want ``str``. Bytes that are not UTF-8 become U+FFFD."""
-    data, bounds = raw_bytes(texts)
-    return [text.decode(errors="replace") for text in byte_ranges(data, bounds[:-1], bounds[1:])]
-
-
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between ASCII white space of all texts end to end, and each text's bounds."""
     parts = pc.ascii_split_whitespace(texts)

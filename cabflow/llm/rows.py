@@ -31,6 +31,11 @@ def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
 
 
+def valid_text() -> Column:
+    """:func:`text_or_empty` for code that needs characters: bytes that are not UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(text_or_empty()).alias("text")
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The :data:`KEY` and ``text`` of every document, and nothing else."""
     return docs.select(*key_columns(), text_or_empty())
