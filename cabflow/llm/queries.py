@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm import chat, exact, sharding, simhash
+from cabflow.llm import (
+    bpe,
+    chat,
+    embeddings,
+    exact,
+    likelihood,
+    packing,
+    repeats,
+    sharding,
+    simhash,
+    toxicity,
+)
+from cabflow.llm.lattice import Subwords
+from cabflow.llm.pieces import cut_pieces
+from cabflow.llm.vocabularies import tokenizer_file
 from cabflow.runtime import materialize, new_folder
 from cabflow.sources.datasets import spread_if_small
 
 SHARDS = 24
+SEQUENCE_TOKENS = 4096
+END_OF_DOCUMENT = 1
 
 
 def read_corpus_table(spark: SparkSession, dataset: str, name: str = "documents") -> DataFrame:
@@ -46,6 +62,12 @@ def simhash_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def embedding_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
+    """Each vector's links and component at a cosine of 0.95, and the recall that the audit found."""
+    groups = embeddings.vector_groups(read_corpus_table(spark, dataset, "embeddings"), 0.95)
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+
+
 def exact_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
     """For each document, which of the equal texts stays when all are admitted to a new index."""
     index = exact.DigestIndex(spark, new_folder(spark, "digests"))
@@ -54,6 +76,85 @@ def exact_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+def document_likelihoods(spark: SparkSession, dataset: str) -> DataFrame:
+    """The probability of each document, under a model that learns from nine tenths of them."""
+    docs, held_out = _documents(spark, dataset), _in_fold(0, folds=10)
+    subwords = Subwords.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
+    model = likelihood.fit_language_model(docs.where(~held_out), subwords)
+    return likelihood.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, dataset: str) -> DataFrame:
+    """The toxicity of each document, under the :func:`toxicity_model` of the dataset."""
+    docs = _documents(spark, dataset)
+    return toxicity.score_toxicity(docs, toxicity_model(spark, docs, dataset)).select(
+        "doc_id",
+        _unseen_label().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def repeated_passages(spark: SparkSession, dataset: str) -> DataFrame:
+    """How much of each document repeats 100 or more earlier bytes, and a digest of the rest."""
+    cut = repeats.cut_repeats(_documents(spark, dataset), repeats.RepeatSearch(window=100))
+    removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, dataset: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids, and of what they decode to."""
+    vocabulary = bpe.ByteBpe(tokenizer_file("byte_bpe_50k.tiktoken"))
+    return bpe.encode_documents(_documents(spark, dataset), vocabulary, round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, dataset: str) -> DataFrame:
+    """The :func:`sequence_layout` of all documents."""
+    return sequence_layout(_documents(spark, dataset))
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, dataset: str) -> toxicity.ToxicityModel:
+    """The model that three quarters of the dataset's labels teach; the rest is held out."""
+    labels = read_corpus_table(spark, dataset, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~_unseen_label()))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens."""
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    pieces = cut_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, with_ids=False)
+    return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of ``doc_id`` puts a row in a held-out fold. A null id always is."""
+    checksum = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(checksum % folds == fold, F.lit(True))
+
+
+def _unseen_label() -> Column:
+    return _in_fold(2, folds=4)
+
+
 def _documents(spark: SparkSession, dataset: str) -> DataFrame:
     return spread_if_small(read_corpus_table(spark, dataset))
 
