@@ -27,7 +27,7 @@ from cabflow.functions.vectorized import Records, concat
 from cabflow.llm.batches import lengths, map_slices
 from cabflow.llm.rows import spanning_forest
 from cabflow.operators.joins import measured
-from cabflow.runtime import store
+from cabflow.runtime import materialize, store
 
 _OFFER = {"node": "bigint", "other": "bigint", "cosine": "double"}
 
@@ -93,8 +93,9 @@ class NeighbourSearch:
         trees = range(forest * self._trees, (forest + 1) * self._trees)
         kernel = partial(_leaves, trees=trees, depth=self._depth)
         leaves = map_slices(self._nodes, ["node"], kernel, {"circle": "bigint"}, "vector", 1 << 18)
-        members = store(leaves).withColumn("fresh", F.lit(True))
-        return self._merge(graph, self._offers(members, self._nodes.withColumn("floor", F.lit(_ANY))))
+        members = materialize(leaves.withColumn("fresh", F.lit(True)))
+        unchoosy = self._nodes.withColumn("floor", F.lit(_ANY))
+        return self._merge(graph, self._offers(members, unchoosy))
 
     def descend(self, graph: Graph) -> Graph:
         """Offer each node the neighbours of its neighbours, until that brings no further link."""
@@ -102,7 +103,7 @@ class NeighbourSearch:
             lists = graph.lists.where(F.col("floor") < _NONE)
             both_ways = F.array(_member("node", "other"), _member("other", "node"))
             members = lists.select(F.inline(both_ways)).groupBy("circle", "node")
-            members = store(members.agg(F.max("fresh").alias("fresh")))
+            members = materialize(members.agg(F.max("fresh").alias("fresh")))
             floors = graph.lists.groupBy("node").agg(F.max("floor").alias("floor"))
             nodes = self._nodes.join(floors, "node", "left").fillna({"floor": _ANY})
             before, graph = graph, self._merge(graph, self._offers(members, nodes))

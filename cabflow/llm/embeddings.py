@@ -27,7 +27,7 @@ from cabflow.llm.batches import map_slices, share
 from cabflow.llm.descent import Descent, Graph, NeighbourSearch, by_dimension, unit_rows
 from cabflow.llm.rows import salted_join, with_components
 from cabflow.operators.joins import measured
-from cabflow.runtime import lasting, store, working_data
+from cabflow.runtime import lasting, materialize, store, working_data
 
 # More than rounding can change a cosine or an angle by.
 _SLACK = 1e-7
@@ -138,7 +138,7 @@ def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
 def _describe(nodes: DataFrame, graph: Graph, threshold: float, descent: Descent) -> DataFrame:
     """``identity``, ``n_links`` and ``component_id`` of each node."""
     links = graph.lists.where(F.col("cosine") >= threshold).selectExpr("node AS a", "other AS b")
-    nodes = store(with_components(nodes, links.union(graph.bridges)))
+    nodes = materialize(with_components(nodes, links.union(graph.bridges)))
     crowded = graph.lists.where(F.col("links") >= descent.max_neighbours).select("node")
     counted = _count_crowds(nodes, crowded, threshold, descent.circle_size)
     listed = (
@@ -164,18 +164,22 @@ def _count_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile:
     The *core* of a component lies within half the threshold's angle of one centre, so all its
     pairs are linked and a sum counts them. Pairs with a member outside it are compared in tiles.
     """
+    if crowded.isEmpty():
+        return crowded.limit(0).withColumn("counted", F.lit(0))
     centres = nodes.join(crowded, "node", "semi").groupBy("component")
-    centres = store(centres.agg(F.min_by("vector", "lottery").alias("centre")))
+    centres = materialize(centres.agg(F.min_by("vector", "lottery").alias("centre")))
     keep = ["component", "node", "lottery", "copies", "vector"]
     in_core = partial(_in_core, angle=math.acos(threshold) / 2 - _SLACK)
     around = nodes.select(*keep).join(centres, "component")
-    members = store(map_slices(around, keep, in_core, {"core": "boolean"}, "vector", 1 << 18))
+    members = materialize(map_slices(around, keep, in_core, {"core": "boolean"}, "vector", 1 << 18))
     census = members.groupBy("component", "core").agg(
         F.sum("copies").alias("rows"), F.ceil(F.count("*") / tile).alias("tiles")
     )
     census = measured(census)
     members = members.join(census, ["component", "core"])
     in_cores = members.where("core").select("node", F.expr("rows - copies").alias("counted"))
+    if census.where("NOT core").isEmpty():
+        return in_cores
 
     number = F.pmod("lottery", "tiles").alias("number")
     tiles = members.groupBy("component", "core", number).agg(
