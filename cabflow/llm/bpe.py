@@ -43,7 +43,7 @@ _RECENT_CHARACTERS = """
     2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """.split()
 
-# Well-formed UTF-8 as the Unicode Standard defines it: state, lowest byte, highest byte, next state.
+# Well-formed UTF-8 by the Unicode Standard: state, lowest byte, highest byte, next state.
 # States 0 to 3 expect that many more bytes, and 4 to 7 a second byte from a narrower range.
 _UTF8_RANGES = [
     (0, 0x00, 0x7F, 0),
@@ -153,7 +153,8 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe, round_trip: bool = False) ->
         return {"ids": ids} | ({"decoded": shared.value.decode(ids)} if round_trip else {})
 
     fields = {"ids": "array<int>"} | ({"decoded": "string"} if round_trip else {})
-    return map_slices(docs.select("doc_id", valid_text()), ["doc_id"], encode, fields, limit=1 << 20)
+    texts = docs.select("doc_id", valid_text())
+    return map_slices(texts, ["doc_id"], encode, fields, limit=1 << 20)
 
 
 def decode_documents(encoded: DataFrame, bpe: ByteBpe) -> DataFrame:

@@ -48,14 +48,17 @@ class Audit:
 
 @dataclass(frozen=True)
 class VectorGroups:
-    """``rows`` of ``vec_id``, ``n_links``, ``component_id`` and ``kept``, and the audited recall."""
+    """``rows`` of ``vec_id``, ``n_links``, ``component_id`` and ``kept``; the audited recall."""
 
     rows: DataFrame
     recall: float
 
 
 def vector_groups(
-    vectors: DataFrame, threshold: float = 0.95, descent: Descent = Descent(), audit: Audit = Audit()
+    vectors: DataFrame,
+    threshold: float = 0.95,
+    descent: Descent = Descent(),
+    audit: Audit = Audit(),
 ) -> VectorGroups:
     """Link the rows of ``vec_id`` and ``embedding`` whose cosine is at least ``threshold``.
 
@@ -86,7 +89,7 @@ def vector_groups(
 
 
 def _identified(vectors: DataFrame) -> DataFrame:
-    """Each row with a ``serial``, its ``vector`` if usable, and 128 bits of hash as ``identity``."""
+    """Each row with a ``serial``, its ``vector`` if usable, and a 128-bit ``identity``."""
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     vector = F.when(finite & F.exists(embedding, lambda x: x != 0), embedding).alias("vector")
@@ -186,8 +189,9 @@ def _count_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile:
         F.collect_list(F.struct("node", "copies", "vector")).alias("tile")
     )
     every = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("other_number")
+    others = census.select("component", F.col("core").alias("other_core"), every)
     pairs = (
-        tiles.join(census.select("component", F.col("core").alias("other_core"), every), "component")
+        tiles.join(others, "component")
         .where("NOT (core AND other_core)")
         .join(
             tiles.toDF("component", "other_core", "other_number", "other_tile"),

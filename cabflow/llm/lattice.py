@@ -90,7 +90,7 @@ class Segmenter:
 
 @dataclass(frozen=True)
 class _Lattice:
-    """Arcs between nodes, the ``word`` of each node, and each word's ``first`` and ``last`` node."""
+    """Arcs between nodes, the ``word`` of each node, and each word's ``first`` and ``last``."""
 
     source: np.ndarray
     target: np.ndarray

@@ -1,7 +1,7 @@
 """Packing pieces of documents into as few sequences of a fixed length as possible.
 
-The pieces are dealt by a hash into *pools* of bounded size, each a fair sample of all lengths. Every
-pool is packed by several *islands* of the :mod:`~cabflow.llm.genetic` algorithm, which run as
+The pieces are dealt by a hash into *pools* of bounded size, each a fair sample of all lengths.
+Every pool is packed by several *islands* of the :mod:`~cabflow.llm.genetic` algorithm, which run as
 separate groups of a Spark job. After each epoch, the shuffle carries every island's best packing to
 the next island of its pool. The best packing of all wins, and it is never worse than best-fit
 decreasing on that pool. The result does not depend on how the input is partitioned.
@@ -91,7 +91,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def build_sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
-    """From packed pieces with their ``ids``: each sequence's padded ``ids``, and its ``segments``."""
+    """From packed pieces with ``ids``: each sequence's padded ``ids``, and its ``segments``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "ids")))
     ids = F.flatten("segments.ids")
     return (

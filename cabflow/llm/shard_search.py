@@ -2,8 +2,9 @@
 
 Equal windows hold their anchor at the same place. So each excerpt is laid out with its anchor on a
 boundary of eight-byte words, and only the suffixes that begin with a word need sorting. A window is
-then a *head* of up to seven bytes and a prefix of such a suffix. Suffixes that share that prefix lie
-together in the suffix array, and among those with the same head all but the earliest are repeats.
+then a *head* of up to seven bytes and a prefix of such a suffix. Suffixes that share that prefix
+lie together in the suffix array, and among those with the same head all but the earliest are
+repeats.
 
 A shard may be far larger than memory: excerpts are spooled to a file, and all arrays can spill.
 """
@@ -97,7 +98,7 @@ def _reread(file: IO[bytes]) -> Iterator[_Layout]:
 
 
 def _spell(layouts: Iterator[_Layout], size: int, count: int, window: int, spill: Spill) -> _Words:
-    """The words of all excerpts. Spare words get the unique symbols from ``count - 1`` down to 0."""
+    """The words of all excerpts. Spare words get the symbols from ``count - 1`` down to 0."""
     kinds = np.uint64, np.int64, np.uint8, index_type(count + size)
     words, part, spare = _Words(*(spill.zeros(size, kind) for kind in kinds)), slice(0, 0), count
     for layout in layouts:

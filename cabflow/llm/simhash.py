@@ -66,7 +66,7 @@ def simhash_groups(
     if not 0 <= radius < 64:
         raise ValueError(f"radius must be from 0 to 63, not {radius}")
     with working_data():
-        rows = materialize(fingerprints(docs, shingle_words).withColumnRenamed("fingerprint", "node"))
+        rows = materialize(fingerprints(docs, shingle_words).toDF(*KEY, "node"))
         rank = F.struct(F.isnull("doc_id").alias("anonymous"), *KEY)
         nodes = materialize(rows.groupBy("node").agg(F.min(rank).alias("first")))
         nodes = materialize(with_components(nodes, close_links(nodes, radius, tile_size)))
@@ -88,7 +88,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int =
 
 
 def close_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:
-    """Edges ``a``, ``b`` that connect what all pairs of ``node`` within the radius would connect."""
+    """Edges ``a``, ``b`` that connect what all pairs of ``node`` within the radius connect."""
     tiles = materialize(_tiles(nodes, radius, tile_size))
     names = tiles.select("tile", "tile.cell", "tile.ones")
     reach = F.explode(F.sequence("ones", F.col("ones") + radius))
@@ -146,7 +146,7 @@ def _fingerprint(batch: pa.RecordBatch, shingle_words: int) -> Records:
     owner, first = expand_ranges(bounds[:-1], bounds[:-1] + shingles)
     after = np.minimum(first + shingle_words, bounds[1:][owner])
     texts = byte_ranges(spaced, offsets[first], offsets[after] - 1)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(SHINGLE_SEED)), "<u8", len(owner))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, texts, repeat(SHINGLE_SEED)), "<u8")
 
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
     votes = [

@@ -60,7 +60,7 @@ _SHORTEST_STEM = 4
 
 @dataclass(frozen=True)
 class Context:
-    """By what a hit is multiplied in each setting, and how many words to each side are looked at."""
+    """By what a hit is multiplied in each setting, and how many words to each side count."""
 
     addressed: float = 1.5
     quoted: float = 0.15
@@ -229,7 +229,7 @@ def _choose_terms(examples: DataFrame, counts: DataFrame, limit: int) -> list[st
 
 
 def _suspects(counts: DataFrame) -> DataFrame:
-    """Each ``word`` that leans to toxic examples, with the ``term`` of the best ``evidence`` for it.
+    """Each ``word`` that leans to toxic examples, with its ``term`` of the best ``evidence``.
 
     The term is the word or one of its stems. Evidence is a log-likelihood ratio.
     """
@@ -259,7 +259,7 @@ def _suspects(counts: DataFrame) -> DataFrame:
 
 
 def _harmless_words(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
-    """The words that match a term without being one, but that clean examples use again and again."""
+    """The words that match a term without being one, but recur in clean examples."""
     shared = share(counts.sparkSession, lexicon)
 
     def matching(batch: pa.RecordBatch) -> Records:

@@ -67,7 +67,7 @@ class Transducer:
         return ids, bounds_of(stop - first)[bounds]
 
     def _forget(self) -> None:
-        # A state is its pending bytes, and then for each the size of the token that would end there.
+        # A state is its pending bytes, then for each the size of the token that would end there.
         self._states, self._number_of = [b""], {b"": 0}
         self._arcs, self._pairs = _ArcTable(), {}
         self._output, self._output_size = np.empty(1024, np.int32), 0
@@ -156,7 +156,8 @@ class _ArcTable:
         """Enter different keys that are all new."""
         if (needed := (self._size + len(keys)) * 4 // 3) >= len(self._keys):
             used = self._keys >= 0
-            keys, values = np.append(self._keys[used], keys), np.vstack([self._values[used], values])
+            keys = np.append(self._keys[used], keys)
+            values = np.vstack([self._values[used], values])
             self.__init__(needed.bit_length())
         self._size += len(keys)
         while len(keys):

@@ -86,8 +86,8 @@ def test_digests_of_odd_rows(spark, tmp_path):
     rows, expected = ODD_ROWS + [(1, prose(1, 200_000)), (2, "<|endoftext|>")], []
     for doc_id, text in rows:
         ids = codecs(ENGLISH)[1].encode_ordinary(text or "")
-        digested = " ".join(map(str, ids)), text or ""
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in digested)))
+        digests = (hashlib.sha256(t.encode()) for t in (" ".join(map(str, ids)), text or ""))
+        expected.append((doc_id, len(ids), *(digest.hexdigest() for digest in digests)))
     result = queries.bpe_round_trip(spark, write_table(documents(spark, rows), tmp_path))
     assert in_order(result.collect()) == in_order(expected)
 

@@ -30,7 +30,8 @@ def test_pairs_chains_crowds_and_odd_rows_equal_brute_force(spark, tmp_path):
     chain = np.zeros((10, 16))
     chain[:, 0], chain[:, 1] = np.cos(0.3 * np.arange(10)), np.sin(0.3 * np.arange(10))
     groups = [(2, 0.1), (3, 0.2), (12, 0.05), (40, 0), (300, 0.01), (200, 0.2)]
-    vectors = np.vstack([random.normal(size=(300, 16)), chain, *(around(random, *g) for g in groups)])
+    planted = [around(random, count, noise) for count, noise in groups]
+    vectors = np.vstack([random.normal(size=(300, 16)), chain, *planted])
     vectors = random.permutation(np.vstack([vectors, vectors[-5:], 3 * vectors[:5]]))
 
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]

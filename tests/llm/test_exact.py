@@ -44,7 +44,8 @@ def test_the_index_outlasts_its_batches_and_repeats_change_nothing(spark, tmp_pa
 
 
 def test_filter_keeps_one_whole_row_per_text(spark):
-    docs = documents(spark, [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, "c"), (5, None), (4, "")])
+    rows = [(1, "a"), (2, "A"), (2, "A"), (2, "b"), (None, "c"), (5, None), (4, "")]
+    docs = documents(spark, rows)
     kept = drop_exact_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(2, "A"), (2, "b"), (None, "c"), (5, None)]

@@ -22,7 +22,8 @@ TOY = Subwords(PIECES, np.log(np.linspace(0.01, 0.15, len(PIECES))))
 
 def segmentations(data: bytes) -> list[list[int]]:
     firsts = [(n, piece) for n, piece in enumerate(PIECES) if data.startswith(piece)]
-    return [[n, *rest] for n, p in firsts for rest in segmentations(data[len(p) :])] if data else [[]]
+    paths = [[n, *rest] for n, piece in firsts for rest in segmentations(data[len(piece) :])]
+    return paths if data else [[]]
 
 
 def log10_marginal(data: bytes, subwords: Subwords) -> float:

@@ -87,7 +87,8 @@ def test_many_pools_give_the_same_sequences_for_any_partitioning(spark):
     evolution = Evolution(pool_pieces=100, epochs=2)
     packed, again = (pack_pieces(pieces.repartition(n), 64, evolution) for n in (1, 5))
     assert in_order(packed.collect()) == in_order(again.collect())
-    assert sequence_count(packed.collect(), 64) < 1.05 * sum(r.length for r in packed.collect()) / 64
+    tokens = sum(row.length for row in pieces.collect())
+    assert sequence_count(packed.collect(), 64) < 1.05 * tokens / 64
 
     sequences = {row.sequence_id: row.ids for row in build_sequences(packed, 64).collect()}
     assert {len(ids) for ids in sequences.values()} == {64}

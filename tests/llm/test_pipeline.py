@@ -11,13 +11,14 @@ from cabflow.runtime import shared_folder, store
 from tests.llm.made_up import ODD_ROWS, documents, prose, write_table
 
 LABEL = "doc_id bigint, toxic int"
+VECTOR = "vec_id bigint, embedding array<float>"
 
 
 @pytest.fixture(scope="module")
 def empty(spark, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     write_table(spark.createDataFrame([], LABEL), folder, "labels")
-    write_table(spark.createDataFrame([], "vec_id int, embedding array<float>"), folder, "embeddings")
+    write_table(spark.createDataFrame([], VECTOR), folder, "embeddings")
     return write_table(documents(spark, []), folder)
 
 
