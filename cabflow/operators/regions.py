@@ -27,14 +27,23 @@ _AREA = ["region_idx", *AREA_NAMES]
 
 
 class AreaIndex(ABC):
-    """Areas arranged for lookup. Build it once with :meth:`of` and use it for many tables."""
+    """Areas arranged for lookup. Build it once with :meth:`of` and use it for many tables.
+
+    Attributes:
+        edition: a hash of the areas, which tells one set of boundaries from another.
+    """
+
+    edition: int | None = None
 
     @staticmethod
     def of(areas: DataFrame) -> AreaIndex:
         """Index a table with ``region_idx``, the :data:`AREA_NAMES` and closed ``rings``."""
-        vertices = areas.agg(F.sum(F.size(F.flatten("rings")))).first()[0] or 0
-        is_small = 0 < vertices <= max_broadcast_rows(areas.sparkSession)
-        return _BroadcastIndex(areas) if is_small else _GridIndex(areas)
+        size, content = F.size(F.flatten("rings")), F.xxhash64(*_AREA, "rings")
+        vertices, edition = areas.agg(F.sum(size), F.bit_xor(content)).first()
+        is_small = 0 < (vertices or 0) <= max_broadcast_rows(areas.sparkSession)
+        index = _BroadcastIndex(areas) if is_small else _GridIndex(areas)
+        index.edition = edition
+        return index
 
     def locate(self, points: DataFrame, *prefixes: str) -> DataFrame:
         """Add the ``region_idx`` and names of the area that holds ``lat`` and ``lon``.

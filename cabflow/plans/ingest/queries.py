@@ -33,19 +33,19 @@ def init_tables(
 ) -> DataFrame:
     """Create the five month-partitioned tables where absent, and list their declared columns.
 
-    The tables take their columns from the dataset's, except that point lists are typed.
+    The tables take their columns from the dataset's files, except that point lists are typed.
 
     Args:
         folder: where the tables live; by default a new folder.
         database: the catalog database to register them in; by default a new one.
         names: other names for the tables, by their usual name.
     """
-    columns = {
-        table: dict(read_table(spark, dataset, source).dtypes)
-        for table, source in _CONTINUED_TABLES.items()
-    }
-    columns["trip_point"]["point_list"] = schemas.POINT_LIST
-    warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"), names or {}, columns)
+    warehouse = Warehouse(spark, folder or new_folder(spark, "warehouse"), names or {})
+    for table, source in _CONTINUED_TABLES.items():
+        columns = dict(spark.read.parquet(f"{dataset}/{source}.parquet").dtypes)
+        if "point_list" in columns:
+            columns["point_list"] = schemas.POINT_LIST
+        warehouse.declare(table, columns)
     database = database or f"cabflow_{uuid.uuid4().hex}"
     warehouse.register(database)
 

@@ -27,8 +27,8 @@ def run_stages(
 ) -> Iterator[str]:
     """Run ``ingest``, ``trips``, ``log``, ``rides`` and ``speeds``, yielding each when it is done.
 
-    The caller may stop at any point. A later call with the same arguments skips the finished
-    stages, unless further pings have been stored for the range in the meantime.
+    The caller may stop at any point. A later call skips a stage if its arguments, its input and its
+    stored output are all as they were when it last finished.
 
     Args:
         days: the days to process; by default all that have pings.
@@ -42,22 +42,33 @@ def run_stages(
         return
     days = days or DateRange(min(stored_days), max(stored_days))
     partitions, months = day_partitions(days.days()), days.months()
-    pings = warehouse.pings.read(partitions)
-    progress = warehouse.progress("stages", days, rule, sorted(pings.inputFiles()))
-
-    def trips_of_months() -> DataFrame:
-        return warehouse.trips.read([(month,) for month in months])
+    by_month, progress = [(month,) for month in months], warehouse.progress("stages")
+    made_from = days, rule, areas.edition, warehouse.pings.version(partitions)
+    pings, trips = warehouse.pings.read(partitions), warehouse.trips
 
+    # What each stage does, and the state that tells whether it is due.
     stages = {
-        "trips": lambda: run_trips(pings, areas, warehouse, days, rule),
-        "log": lambda: log_run(warehouse, json.loads(progress.note("trips"))),
-        "rides": lambda: store_rides(trips_of_months(), areas, warehouse, months),
-        "speeds": lambda: store_speeds(warehouse.trips.read(partitions), warehouse, days),
+        "trips": (
+            lambda: run_trips(pings, areas, warehouse, days, rule),
+            lambda: (made_from, trips.version(partitions)),
+        ),
+        "log": (
+            lambda: log_run(warehouse, json.loads(progress.note("trips"))),
+            lambda: progress.note("trips"),
+        ),
+        "rides": (
+            lambda: store_rides(trips.read(by_month), areas, warehouse, months),
+            lambda: (areas.edition, trips.version(by_month), warehouse.rides.version(by_month)),
+        ),
+        "speeds": (
+            lambda: store_speeds(trips.read(partitions), warehouse, days),
+            lambda: (trips.version(partitions), warehouse.speeds.version(partitions)),
+        ),
     }
-    for name, run in stages.items():
-        if not progress.is_done(name):
+    for name, (run, state) in stages.items():
+        if not progress.is_done(name, state()):
             outcome = run()
-            progress.mark_done(name, json.dumps(outcome) if name == "trips" else "")
+            progress.mark_done(name, state(), json.dumps(outcome) if name == "trips" else "")
             yield name
 
 

@@ -1,6 +1,7 @@
 """The jobs that fill the trip, ride and speed tables.
 
-Each replaces exactly the days or months that it is asked for, so any of them can be run again.
+Each replaces exactly the days or months that it is asked for, so any of them can be run again. Each
+removes its working data when it ends, and warns of any that a killed run has left in its table.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from cabflow.dates import DateRange, check_month, format_day
 from cabflow.operators import stored_trips
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
+from cabflow.operators.tracks import usable_pings
 from cabflow.operators.trips import build_trips
-from cabflow.sources.tables import Layout, day_partitions
+from cabflow.runtime import working_data
+from cabflow.sources.tables import Layout, Table, day_partitions
 from cabflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,8 +43,10 @@ def store_trips(
     rule: StayRule = StayRule(),
 ) -> None:
     """Compute the episodes of a range of days and store them in place of any earlier ones."""
-    trips = build_trips(in_days(pings, "date_time", days), areas, rule)
-    warehouse.trips.replace(trips, day_partitions(days.days()))
+    with working_data():
+        trips = build_trips(in_days(pings, "date_time", days), areas, rule)
+        warehouse.trips.replace(trips, day_partitions(days.days()))
+    _warn_of_leftovers(warehouse.trips)
     log.info("Stored the trips of %s to %s", days.first, days.last)
 
 
@@ -51,18 +56,24 @@ def backfill_trips(
     warehouse: Warehouse,
     days: DateRange,
     rule: StayRule = StayRule(),
-    run_name: str = "backfill",
 ) -> Iterator[date]:
     """Store the trips one day at a time, yielding each day once it is stored.
 
-    The caller may stop at any point. A later call with the same range, rule and ``run_name`` goes
-    on with the unfinished days, and overwrites whatever the stopped run had stored of them.
+    The caller may stop at any point. A day is skipped only if what is stored of it was made by a
+    backfill from the same pings, areas and rule.
     """
-    progress = warehouse.progress(run_name, warehouse.trips.path, days, rule)
+    hashes = F.sum(F.xxhash64("*").cast("decimal(38, 0)"))
+    by_day = usable_pings(in_days(pings, "date_time", days)).groupBy("trip_date")
+    contents, progress = dict(by_day.agg(hashes).collect()), warehouse.progress("backfill")
+
+    def state(day: date) -> tuple:
+        stored = warehouse.trips.version(day_partitions([day]))
+        return contents.get(day), areas.edition, rule, stored
+
     for day in days.days():
-        if not progress.is_done(format_day(day)):
+        if not progress.is_done(format_day(day), state(day)):
             store_trips(pings, areas, warehouse, DateRange(day, day), rule)
-            progress.mark_done(format_day(day))
+            progress.mark_done(format_day(day), state(day))
             yield day
 
 
@@ -76,6 +87,7 @@ def store_rides(
     damaged = stored_trips.unreadable(rides)
     warehouse.side_table("unreadable_rides", by_month).replace(damaged, partitions)
     warehouse.rides.replace(stored_trips.located_rides(rides, areas), partitions)
+    _warn_of_leftovers(warehouse.rides)
     log.info("Stored the rides of %s", ", ".join(months))
 
 
@@ -86,6 +98,7 @@ def store_speeds(trips: DataFrame, warehouse: Warehouse, days: DateRange) -> Non
     damaged = stored_trips.unreadable(moves)
     warehouse.table_like("unreadable_moves", trips).replace(damaged, partitions)
     warehouse.speeds.replace(stored_trips.speed_points(moves), partitions)
+    _warn_of_leftovers(warehouse.speeds)
     log.info("Stored the speeds of %s to %s", days.first, days.last)
 
 
@@ -107,3 +120,8 @@ def daily_totals(trips: DataFrame, days: Sequence[date]) -> DataFrame:
     )
     each_day = F.explode(F.lit(list(days)).cast("array<date>")).alias("trip_date")
     return trips.sparkSession.range(1).select(each_day).join(totals, "trip_date", "left").fillna(0)
+
+
+def _warn_of_leftovers(table: Table) -> None:
+    for folder in table.leftovers():
+        log.warning("A stopped run left %s, which nothing needs any more", folder)

@@ -10,7 +10,7 @@ from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.tracks import VEHICLE_DAY, vehicle_day
 from cabflow.operators.trips import build_trips
-from cabflow.runtime import materialize
+from cabflow.runtime import materialize, working_data
 from cabflow.sources.tables import Partition, day_partitions
 from cabflow.sources.warehouse import Warehouse
 
@@ -39,11 +39,12 @@ def recompute_trips(
 ) -> None:
     """Replace the stored episodes of the touched vehicle-days by those of their stored pings."""
     pings = touched.among(warehouse.pings.read(touched.partitions).select("*", *vehicle_day()))
-    fresh = build_trips(pings, areas, rule)
-    warehouse.trips.rewrite(
-        touched.partitions,
-        lambda stored: touched.outside(stored).select(*fresh.columns).unionByName(fresh),
-    )
+    with working_data():
+        fresh = build_trips(pings, areas, rule)
+        warehouse.trips.rewrite(
+            touched.partitions,
+            lambda stored: touched.outside(stored).select(*fresh.columns).unionByName(fresh),
+        )
 
 
 def refresh_trips(

@@ -26,6 +26,11 @@ class Location:
         """The full path, with its file system."""
         return self._files.makeQualified(self._hadoop_path).toString()
 
+    @property
+    def depth(self) -> int:
+        """How many names the full path has."""
+        return self._files.makeQualified(self._hadoop_path).depth()
+
     def exists(self) -> bool:
         """Whether anything is stored at the path."""
         return self._files.exists(self._hadoop_path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from cabflow.dates import format_day
 from cabflow.functions.clock import day_text, month_text
 from cabflow.operators.joins import broadcast_if_small, join_null_safe
-from cabflow.runtime import materialize
+from cabflow.runtime import materialize, working_data
 from cabflow.sources.files import Location
 from cabflow.sources.schemas import ddl
 
@@ -35,11 +36,13 @@ class Layout:
 
     ``derived`` says how to compute the folder levels that are not declared columns. They let a
     job replace or read a single day of a month-partitioned table, and readers never see them.
+    The ``optional`` columns are null in rows that are written without them.
     """
 
     columns: dict[str, str]
     partition_by: Sequence[str] = ()
     derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
+    optional: Sequence[str] = ()
 
     @classmethod
     def daily(cls, columns: dict[str, str], time: str, *finer: str) -> Layout:
@@ -50,6 +53,13 @@ class Layout:
         }
         return cls(columns, (*derived, *finer), derived)
 
+    @classmethod
+    def hourly(cls, columns: dict[str, str], time: str, *finer: str) -> Layout:
+        """Like :meth:`daily` with a level for the hour, for live jobs that revisit recent rows."""
+        daily = cls.daily(columns, time, "partition_hour", *finer)
+        hour = {"partition_hour": lambda: F.hour(time)}
+        return cls(columns, daily.partition_by, daily.derived | hour)
+
     @classmethod
     def bucketed(cls, columns: dict[str, str], key: str, buckets: int = 4) -> Layout:
         """Folders by a hash of ``key``, so that an upsert rewrites only part of the table."""
@@ -104,6 +114,29 @@ class Table:
         levels = (F.col(name).cast("string") for name in self.layout.partition_by[:depth])
         return sorted(map(tuple, placed.select(*levels).distinct().collect()))
 
+    def partitions_holding(self, keys: DataFrame, within: Sequence[Partition]) -> list[Partition]:
+        """The partitions inside the given ones that store a row with one of these keys."""
+        found = self._scan(within).join(keys, keys.columns, "semi")
+        return sorted(map(tuple, found.select(*self.layout.partition_by).distinct().collect()))
+
+    def version(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> str:
+        """A digest that changes whenever any of these partitions is written."""
+        digest = hashlib.sha256()
+        for leaf in self.partitions(partitions):
+            digest.update(repr((leaf, self._folder(leaf).children())).encode())
+        return digest.hexdigest()
+
+    def leftovers(self) -> list[str]:
+        """The working folders of writers that were killed. Nothing reads them, and they may go.
+
+        They are only reported, since a job removes nothing but what it has made itself.
+        """
+        journal = self._root / "_journal"
+        entries = (journal / name for name in journal.children())
+        spent = [entry for entry in entries if not _awaits_recovery(entry)]
+        staging = (self._root / n for n in self._root.children() if n.startswith(".spark-staging-"))
+        return [folder.path for folder in (*staging, *spent)]
+
     def append(self, rows: DataFrame) -> None:
         """Add rows to those already stored."""
         self._writer(self._arrange(rows)).mode("append").parquet(self.path)
@@ -142,23 +175,23 @@ class Table:
         The keys must determine the partition. Only partitions with a change are rewritten.
         """
         self.recover()
-        changes = materialize(self._with_levels(changes))
-        counts = changes.groupBy(*self.layout.partition_by).count().collect()
-        touched = [row[:-1] for row in counts]
-        if not self.partitions(touched):
-            self.replace(changes)
-            return
-        replaced = broadcast_if_small(changes.select(*keys), sum(row[-1] for row in counts))
-        self.rewrite(
-            touched, lambda rows: join_null_safe(rows, replaced, keys, "anti").unionByName(changes)
-        )
+        with working_data():
+            changes = materialize(self._with_levels(changes))
+            counts = changes.groupBy(*self.layout.partition_by).count().collect()
+            touched = [row[:-1] for row in counts]
+            if not self.partitions(touched):
+                self.replace(changes)
+                return
+            gone = broadcast_if_small(changes.select(*keys), sum(row[-1] for row in counts))
+            self.rewrite(
+                touched, lambda rows: join_null_safe(rows, gone, keys, "anti").unionByName(changes)
+            )
 
     def recover(self) -> None:
         """Complete a :meth:`rewrite` that was interrupted. Every replacing write begins with it."""
         journal = self._root / "_journal"
         for name in journal.children():
-            marks = (journal / name).children()
-            if "ready" in marks and "applied" not in marks:
+            if _awaits_recovery(journal / name):
                 self._apply(journal / name)
 
     @property
@@ -178,7 +211,8 @@ class Table:
 
     def _with_levels(self, rows: DataFrame) -> DataFrame:
         stored = (F.col(name).cast(kind) for name, kind in self.layout.stored_columns.items())
-        return rows.withColumns(self.layout.derived_columns()).select(*stored)
+        unfilled = {name: F.lit(None) for name in self.layout.optional if name not in rows.columns}
+        return rows.withColumns(unfilled | self.layout.derived_columns()).select(*stored)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition in few tasks; adaptive execution splits the large ones again."""
@@ -204,3 +238,8 @@ class Table:
         journalled = Table(self.spark, f"{entry.path}/rows", self.layout)
         self._overwrite(journalled._scan(WHOLE_TABLE), partitions)
         (entry / "applied").write_text()
+
+
+def _awaits_recovery(entry: Location) -> bool:
+    marks = entry.children()
+    return "ready" in marks and "applied" not in marks

@@ -1,8 +1,9 @@
-"""The five stored tables, and the record of which steps of a run are finished."""
+"""The five stored tables, and the record of what their contents were made from."""
 
 from __future__ import annotations
 
 import hashlib
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -25,23 +26,26 @@ LAYOUTS = {
 
 @dataclass(frozen=True)
 class Progress:
-    """The finished steps of one run, as marker files that outlive the process."""
+    """For each step of a job, the state in which it last finished, stored as a file.
+
+    A state names all that the step depends on and all that it wrote. So a step is due again as soon
+    as its parameters or its input differ, or anything else has overwritten its output.
+    """
 
     folder: Location
 
-    def is_done(self, step: str) -> bool:
-        """Whether an earlier start of this run finished the step."""
-        return (self.folder / step).exists()
+    def is_done(self, step: str, state: object) -> bool:
+        """Whether the step last finished in exactly this state."""
+        record = self.folder / step
+        return record.exists() and record.read_text().endswith(_digest(state))
 
-    def mark_done(self, step: str, note: str = "") -> None:
-        """Record a step, once all its output is stored."""
-        draft = self.folder / f"{step}.draft"
-        draft.write_text(note)
-        draft.rename(self.folder / step)
+    def mark_done(self, step: str, state: object, note: str = "") -> None:
+        """Record a step in place of any earlier record, once all its output is stored."""
+        (self.folder / step).write_text(f"{note}\n{_digest(state)}")
 
     def note(self, step: str) -> str:
         """The note that a finished step was recorded with."""
-        return (self.folder / step).read_text()
+        return (self.folder / step).read_text().rpartition("\n")[0]
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,11 @@ class Warehouse:
 
     Attributes:
         names: other names for the tables, by their usual name in :data:`LAYOUTS`.
-        columns: other declared columns for the tables, likewise.
     """
 
     spark: SparkSession
     folder: str
     names: Mapping[str, str] = field(default_factory=dict)
-    columns: Mapping[str, dict[str, str]] = field(default_factory=dict)
 
     @classmethod
     def new(cls, spark: SparkSession) -> Warehouse:
@@ -89,11 +91,22 @@ class Warehouse:
         return self.table("spark_stat")
 
     def table(self, usual_name: str) -> Table:
-        """One of the five tables."""
-        layout = LAYOUTS[usual_name]
-        layout = replace(layout, columns=self.columns.get(usual_name, layout.columns))
+        """One of the five tables, with the columns that it was declared with."""
+        layout, declaration = LAYOUTS[usual_name], self._declaration(usual_name)
+        if declaration.exists():
+            columns = json.loads(declaration.read_text())
+            further = [name for name in columns if name not in layout.columns]
+            layout = replace(layout, columns=columns, optional=further)
         return self.side_table(self.names.get(usual_name, usual_name), layout)
 
+    def declare(self, usual_name: str, columns: dict[str, str]) -> None:
+        """Create a table with other columns than usual, to which all writers then cast their rows.
+
+        A table that exists is left as it is.
+        """
+        if not Location(self.spark, self.table(usual_name).path).exists():
+            self._declaration(usual_name).write_text(json.dumps(columns))
+
     def side_table(self, name: str, layout: Layout) -> Table:
         """A further table, such as the rows that a job sets aside."""
         return Table(self.spark, f"{self.folder}/{name}", layout)
@@ -102,10 +115,10 @@ class Warehouse:
         """A further table that keeps rows of ``trips`` exactly as they are, by ``trip_date``."""
         return self.side_table(name, Layout.daily(dict(trips.dtypes), "trip_date"))
 
-    def progress(self, job: str, *arguments: object) -> Progress:
-        """The progress of a job; starting it with equal arguments continues the same run."""
-        run = hashlib.sha256(repr(arguments).encode()).hexdigest()[:16]
-        return Progress(Location(self.spark, f"{self.folder}/_progress/{job}-{run}"))
+    def progress(self, job: str) -> Progress:
+        """The progress of a job on this warehouse's trip table."""
+        trips = self.names.get("trip_point", "trip_point")
+        return Progress(Location(self.spark, f"{self.folder}/_progress/{trips}/{job}"))
 
     def create(self) -> None:
         """Create the tables that are missing."""
@@ -136,6 +149,14 @@ class Warehouse:
         """The quoted name of a registered table."""
         return f"{_quoted(database)}.{_quoted(self.names.get(usual_name, usual_name))}"
 
+    def _declaration(self, usual_name: str) -> Location:
+        name = self.names.get(usual_name, usual_name)
+        return Location(self.spark, f"{self.folder}/{name}/_columns.json")
+
+
+def _digest(state: object) -> str:
+    return hashlib.sha256(repr(state).encode()).hexdigest()
+
 
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
