@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import json
 import logging
-from collections import defaultdict
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
 from cabflow.runtime import cached
 from cabflow.sources import deliveries
+from cabflow.sources.files import Location
 from cabflow.sources.tables import Layout, Table
 from cabflow.sources.warehouse import Warehouse
 
@@ -26,7 +27,14 @@ _FILES_PER_LOT = 31
 def loaded_files(warehouse: Warehouse) -> Table:
     """The account of every loaded file: its non-empty lines, and what became of them."""
     counts = dict.fromkeys(("total_lines", *_VERDICTS), "bigint")
-    return warehouse.side_table("loaded_files", Layout({"file_name": "string", **counts}))
+    columns = {"file_name": "string", **counts, "path": "string"}
+    return warehouse.side_table("loaded_files", Layout(columns))
+
+
+def file_accounts(warehouse: Warehouse) -> DataFrame:
+    """:func:`loaded_files`, added up over the files that have the same name in several folders."""
+    counts = (F.sum(name).alias(name) for name in ("total_lines", *_VERDICTS))
+    return loaded_files(warehouse).read().groupBy("file_name").agg(*counts)
 
 
 def rejected_lines(warehouse: Warehouse) -> Table:
@@ -36,25 +44,30 @@ def rejected_lines(warehouse: Warehouse) -> Table:
 
 
 def load_files(inbox: str, warehouse: Warehouse, days: DateRange | None = None) -> list[str]:
-    """Load the ``.csv`` files below ``inbox`` that were not loaded before, and return their names.
+    """Load the ``.csv`` files below ``inbox`` that were not loaded before, and return their paths.
 
-    A file is known by its name. It enters :func:`loaded_files` last, and its pings have a folder
-    of their own, so a run that is stopped at any point can simply be started again.
+    A file is known by its path below the inbox. It enters :func:`loaded_files` last, and its pings
+    have a folder of their own, so a run that is stopped at any point can simply be started again.
 
     Args:
         days: load only files whose name starts with one of these days.
     """
-    spark, paths = warehouse.spark, defaultdict(list)
-    for path in map(unquote, deliveries.read_lines(spark, inbox).inputFiles()):
-        paths[path.rpartition("/")[2]].append(path)
-    wanted = {name for name in paths if deliveries.is_in_range(name, days)}
-    known = loaded_files(warehouse).read().where(F.col("file_name").isin(*wanted))
-    pending = sorted(wanted - {row.file_name for row in known.select("file_name").collect()})
+    spark, uris = warehouse.spark, _list_files(warehouse.spark, inbox, days)
+    listed = F.explode(F.from_json(F.lit(json.dumps(list(uris))), "array<string>"))
+    known = loaded_files(warehouse).read().select(F.coalesce("path", "file_name"))
+    pending = sorted(path for (path,) in spark.range(1).select(listed).subtract(known).collect())
 
     for start in range(0, len(pending), _FILES_PER_LOT):
         lot = pending[start : start + _FILES_PER_LOT]
-        lines = deliveries.read_lines(spark, *(path for name in lot for path in paths[name]))
-        parsed = deliveries.parse_lines(lines).withColumn("delivery", F.md5("file_name"))
+        lines = deliveries.read_lines(spark, *(unquote(uris[path]) for path in lot))
+        ends = {path: F.col("file_uri").endswith(urlsplit(uris[path]).path) for path in lot}
+        parsed = (
+            deliveries.parse_lines(lines)
+            .withColumn("line", F.when(~deliveries.is_loaded(), F.col("line")))
+            .withColumn("path", F.coalesce(*(F.when(ends[path], path) for path in lot)))
+            .withColumn("delivery", F.md5("path"))
+            .drop("file_uri")
+        )
         with cached(parsed):
             store_lines(parsed, warehouse)
             loaded_files(warehouse).append(_accounts(parsed))
@@ -68,6 +81,16 @@ def store_lines(parsed: DataFrame, warehouse: Warehouse) -> None:
     warehouse.pings.replace(parsed.where(deliveries.is_loaded()))
 
 
+def _list_files(spark: SparkSession, inbox: str, days: DateRange | None) -> dict[str, str]:
+    """The URI of each file of some days, by its path below the inbox."""
+    depth, uris = Location(spark, inbox).depth, {}
+    for uri in deliveries.read_lines(spark, inbox).inputFiles():
+        *folders, name = unquote(urlsplit(uri).path).split("/")
+        if deliveries.is_in_range(name, days):
+            uris["/".join([*folders[depth + 1 :], name])] = uri
+    return uris
+
+
 def _accounts(parsed: DataFrame) -> DataFrame:
     by_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
-    return parsed.groupBy("file_name").agg(F.count("*").alias("total_lines"), *by_verdict)
+    return parsed.groupBy("file_name", "path").agg(F.count("*").alias("total_lines"), *by_verdict)

@@ -35,7 +35,7 @@ def is_in_range(file_name: str, days: DateRange | None) -> bool:
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """``file_name`` and ``line`` of the ``.csv`` files at or below the given paths."""
+    """``file_uri``, ``file_name`` and ``line`` of the ``.csv`` files at or below some paths."""
     literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
     return _named_lines(spark.read.options(**_READ_OPTIONS).text(literal))
 
@@ -88,4 +88,5 @@ def _fits(value: Column, kind: str) -> Column:
 def _named_lines(text: DataFrame) -> DataFrame:
     # The name comes percent-encoded, but with its plus signs as they are.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return text.select(name.alias("file_name"), F.col("value").alias("line"))
+    uri = F.col("_metadata.file_path").alias("file_uri")
+    return text.select(uri, name.alias("file_name"), F.col("value").alias("line"))

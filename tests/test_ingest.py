@@ -44,7 +44,7 @@ def test_files_are_loaded_once_and_accounted_for(inbox, warehouse):
     assert loading.load_files(str(inbox), warehouse) == []
 
     broken = len(made_up.MALFORMED_LINES)
-    assert sorted(loading.loaded_files(warehouse).read().collect()) == [
+    assert sorted(loading.file_accounts(warehouse).collect()) == [
         ("20230131.csv", broken + 3, broken, 1, 2),
         ("20230201.[a b+%].csv", 1, 0, 0, 1),
         ("20230201.csv.gz", 1, 0, 0, 1),
@@ -57,6 +57,19 @@ def test_files_are_loaded_once_and_accounted_for(inbox, warehouse):
     assert {row.file_name for row in rejected} == {"20230131.csv"}
 
 
+@pytest.mark.parametrize("landings", [["ab"], ["a", "b"]])
+def test_files_of_one_name_in_two_folders_are_both_loaded(warehouse, tmp_path, landings):
+    inbox = tmp_path / "in box"
+    for folders in landings:
+        for folder in folders:
+            (inbox / folder).mkdir(parents=True)
+            (inbox / folder / "20230131.csv").write_text(csv_line(ping(1, vehicle_id=folder)))
+        loaded = loading.load_files(str(inbox), warehouse)
+        assert loaded == [f"{folder}/20230131.csv" for folder in folders]
+    assert sorted(row.vehicle_id for row in warehouse.pings.read().collect()) == ["a", "b"]
+    assert loading.file_accounts(warehouse).collect() == [("20230131.csv", 2, 0, 0, 2)]
+
+
 def test_a_load_that_stops_before_its_account_doubles_nothing(inbox, warehouse, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(Table, "append")
