@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from cabflow.dates import DateRange, check_month
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
+from cabflow.plans.hotspots.zones import Density
 from cabflow.plans.ingest.areas import area_table, load_areas
 from cabflow.plans.ingest.loading import load_files
-from cabflow.plans.monthly_report import monthly_report
+from cabflow.plans.monthly_report import ReportOptions, monthly_report
 from cabflow.plans.trips import all_stages, jobs, run_log
 from cabflow.runtime import build_session
 from cabflow.sources.boundaries import read_feature_collection
@@ -71,7 +72,7 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
 
 def report(warehouse: Warehouse, options: Namespace) -> None:
     """Write the tables behind a month's charts and maps as Parquet."""
-    for name, table in monthly_report(warehouse, options.month, options.province):
+    for name, table in monthly_report(warehouse, options.month, options.province, options.report):
         table.write.parquet(f"{options.output}/{name}")
         log.info("Wrote %s", name)
 
@@ -86,6 +87,20 @@ _OPTIONS = {
     "output": {"required": True, "help": "a new folder for the report"},
     "max-distance": {"type": float, "default": StayRule.max_distance, "help": "of a stay, in km"},
     "max-duration": {"type": float, "default": StayRule.max_duration, "help": "in minutes"},
+    "percent": {"type": float, "default": ReportOptions.percent, "help": "in a tail of speeds"},
+    "density": {"nargs": 2, "metavar": ("METRES", "POINTS"), "help": "of a zone of rides"},
+    "band": {
+        "nargs": 3,
+        "action": "append",
+        "metavar": ("MINUTES", "METRES", "POINTS"),
+        "help": "stay durations such as 15-200, and the density of their hot spots",
+    },
+    "config": {
+        "nargs": 3,
+        "action": "append",
+        "metavar": ("EXECUTORS", "CORES", "MEMORY"),
+        "help": "a cluster size whose run times are compared",
+    },
 }
 
 _COMMANDS = {
@@ -97,7 +112,7 @@ _COMMANDS = {
     rides: ["month"],
     speeds: ["days"],
     run: ["inbox", "days", "max-distance", "max-duration"],
-    report: ["month", "province", "output"],
+    report: ["month", "province", "output", "days", "percent", "density", "band", "config"],
 }
 
 
@@ -118,7 +133,7 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
         command.set_defaults(job=job, days=None)
         command.add_argument("warehouse", help="the folder of the stored tables")
         for name in names:
-            needs_days = name == "days" and "inbox" not in names
+            needs_days = name == "days" and job in (trips, backfill, speeds)
             command.add_argument(f"--{name}", **{"required": needs_days, **_OPTIONS[name]})
 
     options = parser.parse_args(arguments)
@@ -126,11 +141,28 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
         options.days = options.days and DateRange.parse(*options.days)
         if "max_distance" in options:
             options.rule = StayRule(options.max_distance, options.max_duration)
+        if options.job is report:
+            options.report = _report_options(options)
     except ValueError as error:
         parser.error(str(error))
     return options
 
 
+def _report_options(options: Namespace) -> ReportOptions:
+    def density(metres: str, points: str) -> Density:
+        return Density(float(metres), int(points))
+
+    usual = ReportOptions()
+    configs = [(int(count), int(cores), memory) for count, cores, memory in options.config or ()]
+    return ReportOptions(
+        options.days,
+        options.percent,
+        density(*options.density) if options.density else usual.ride_density,
+        {minutes: density(*rest) for minutes, *rest in options.band or ()} or usual.stay_bands,
+        configs or usual.configs,
+    )
+
+
 def _areas(warehouse: Warehouse) -> AreaIndex:
     stored = area_table(warehouse).read()
     if stored.isEmpty():

@@ -1,7 +1,12 @@
-"""Entry points for the hot spots of a dataset. Radii are in Web Mercator metres."""
+"""Entry points for the hot spots of a dataset. Radii are in Web Mercator metres.
+
+Each covers all history, or reads only the ``month`` that it is given as ``yyyyMM``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans.hotspots import maps, places, zones
@@ -11,6 +16,7 @@ from cabflow.runtime import new_folder
 
 PICKUP_DENSITY = Density(eps=150, min_samples=25)
 SERVICE_MAP_DENSITY = Density(eps=100, min_samples=40)
+STAY_MAP_DENSITY = Density(eps=100, min_samples=50)
 
 # Longer stays count in more hours each, so it takes more of them to make a hot spot.
 DENSITY_BY_BAND = {
@@ -20,30 +26,62 @@ DENSITY_BY_BAND = {
 }
 
 
-def od_density_map(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the dense pickup zones of each hour, for rides that touch the capital."""
-    return zones.zone_points(_pickup_zones(spark, dataset))
+def od_density_map(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    density: Density = PICKUP_DENSITY,
+    end: str = "origin",
+) -> DataFrame:
+    """Find each hour's dense zones of one ``end`` of the rides that touch a province."""
+    return zones.zone_points(_zones_of_end(rides(spark, dataset, month), province, density, end))
 
 
-def dropoff_density_map(spark: SparkSession, dataset: str) -> DataFrame:
+def dropoff_density_map(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    density: Density = PICKUP_DENSITY,
+) -> DataFrame:
     """Find the dense drop-off zones of each hour, with the settings of the pickup map."""
-    found = zones.ride_zones(rides(spark, dataset), CAPITAL, PICKUP_DENSITY, ends=["destination"])
-    return zones.zone_points(found.drop("layer"))
+    return od_density_map(spark, dataset, month, province, density, end="destination")
 
 
-def od_density_layers(spark: SparkSession, dataset: str) -> DataFrame:
+def od_density_layers(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    density: Density = SERVICE_MAP_DENSITY,
+) -> DataFrame:
     """Find the hourly pickup and drop-off zones as two layers of one service map."""
-    return zones.zone_points(zones.ride_zones(rides(spark, dataset), CAPITAL, SERVICE_MAP_DENSITY))
+    return zones.zone_points(zones.ride_zones(rides(spark, dataset, month), province, density))
 
 
-def od_cluster_hulls(spark: SparkSession, dataset: str) -> DataFrame:
-    """Outline each hourly pickup zone by its convex hull."""
-    return maps.zone_hulls(_pickup_zones(spark, dataset))
+def od_cluster_hulls(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    density: Density = PICKUP_DENSITY,
+    end: str = "origin",
+) -> DataFrame:
+    """Outline each zone of :func:`od_density_map` by its convex hull."""
+    return maps.zone_hulls(_zones_of_end(rides(spark, dataset, month), province, density, end))
 
 
-def hot_spot_lifetimes(spark: SparkSession, dataset: str) -> DataFrame:
+def hot_spot_lifetimes(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    density: Density = PICKUP_DENSITY,
+) -> DataFrame:
     """Follow the pickup zones from hour to hour, to show when each appears, peaks and fades."""
-    return zones.zone_lifetimes(_pickup_zones(spark, dataset), PICKUP_DENSITY.eps)
+    found = _zones_of_end(rides(spark, dataset, month), province, density, "origin")
+    return zones.zone_lifetimes(found, density.eps)
 
 
 def stay_hot_spots(
@@ -53,50 +91,69 @@ def stay_hot_spots(
     duration: str = "<15",
     eps: float = 100,
     min_samples: int = 30,
+    month: str | None = None,
 ) -> DataFrame:
     """Find where taxis make stops of one duration band, for each hour of the day."""
-    found = zones.stay_zones(trips(spark, dataset), province, {duration: Density(eps, min_samples)})
-    return zones.zone_points(found.drop("band"))
+    band = {duration: Density(eps, min_samples)}
+    return stay_hot_spot_bands(spark, dataset, month, province, band).drop("band")
 
 
-def stay_hot_spot_bands(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find the capital's hourly hot spots of short, medium and long stays."""
-    return zones.zone_points(zones.stay_zones(trips(spark, dataset), CAPITAL, DENSITY_BY_BAND))
+def stay_hot_spot_bands(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    bands: Mapping[str, Density] = DENSITY_BY_BAND,
+) -> DataFrame:
+    """Find a province's hourly hot spots of each band, by default short, medium and long stays."""
+    return zones.zone_points(zones.stay_zones(trips(spark, dataset, month), province, bands))
 
 
-def stay_cluster_geojson(spark: SparkSession, dataset: str, folder: str | None = None) -> DataFrame:
-    """Export the outlines of the capital's hourly stay hot spots as GeoJSON for a map."""
-    bands = {zones.ANY_DURATION: Density(eps=100, min_samples=50)}
-    found = zones.stay_zones(trips(spark, dataset), CAPITAL, bands)
+def stay_cluster_geojson(
+    spark: SparkSession,
+    dataset: str,
+    folder: str | None = None,
+    month: str | None = None,
+    province: str = CAPITAL,
+    density: Density = STAY_MAP_DENSITY,
+) -> DataFrame:
+    """Export the outlines of a province's hourly stay hot spots as GeoJSON for a map."""
+    found = zones.stay_zones(trips(spark, dataset, month), province, {zones.ANY_DURATION: density})
     return maps.export_zones(found.drop("band"), folder or new_folder(spark, "stay-map"))
 
 
-def density_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+def density_clusters(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Label every stay as core, border or noise of a density cluster, per month and hour."""
-    return places.label_stays(trips(spark, dataset), Density(eps=1000, min_samples=10))
+    return places.label_stays(trips(spark, dataset, month), Density(eps=1000, min_samples=10))
 
 
-def vehicle_frequent_places(spark: SparkSession, dataset: str) -> DataFrame:
+def vehicle_frequent_places(
+    spark: SparkSession, dataset: str, month: str | None = None
+) -> DataFrame:
     """Find each taxi's habitual places, such as its garage and its favourite stands."""
-    return places.vehicle_frequent_places(trips(spark, dataset), Density(eps=100, min_samples=3))
+    density = Density(eps=100, min_samples=3)
+    return places.vehicle_frequent_places(trips(spark, dataset, month), density)
 
 
-def approx_standing_clusters(spark: SparkSession, dataset: str) -> DataFrame:
+def approx_standing_clusters(
+    spark: SparkSession, dataset: str, month: str | None = None
+) -> DataFrame:
     """Cluster all standing pings at once into zones of waiting and congestion."""
     density = Density(eps=500, min_samples=50)
-    return places.approx_standing_clusters(pings(spark, dataset), density, slack_metres=50)
+    return places.approx_standing_clusters(pings(spark, dataset, month), density, slack_metres=50)
 
 
-def pickup_catchments(spark: SparkSession, dataset: str) -> DataFrame:
+def pickup_catchments(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Divide the map into the catchments of the peaks of pickup density."""
-    return places.pickup_catchments(rides(spark, dataset))
+    return places.pickup_catchments(rides(spark, dataset, month))
 
 
-def plan_taxi_stands(spark: SparkSession, dataset: str) -> DataFrame:
-    """Propose twenty stand sites close to where passengers are picked up in the capital."""
-    return places.plan_taxi_stands(rides(spark, dataset), CAPITAL)
+def plan_taxi_stands(
+    spark: SparkSession, dataset: str, month: str | None = None, province: str = CAPITAL
+) -> DataFrame:
+    """Propose twenty stand sites close to where passengers are picked up in a province."""
+    return places.plan_taxi_stands(rides(spark, dataset, month), province)
 
 
-def _pickup_zones(spark: SparkSession, dataset: str) -> DataFrame:
-    found = zones.ride_zones(rides(spark, dataset), CAPITAL, PICKUP_DENSITY, ends=["origin"])
-    return found.drop("layer")
+def _zones_of_end(chosen: DataFrame, province: str, density: Density, end: str) -> DataFrame:
+    return zones.ride_zones(chosen, province, density, ends=[end]).drop("layer")

@@ -1,142 +1,179 @@
-"""Entry points for the service indicators of a dataset's trip and ride archives."""
+"""Entry points for the service indicators of a dataset's trip and ride archives.
+
+Each covers all history, or reads only the ``month`` that it is given as ``yyyyMM``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.dates import DateRange
 from cabflow.operators.stored_trips import located_rides, speed_points
 from cabflow.plans.indicators import flows, moves, queues, speeds, standing
 from cabflow.plans.inputs import CAPITAL, area_index, rides, trips
+from cabflow.plans.trips.jobs import in_days
 from cabflow.runtime import materialize
 
 # Minutes of standing: short stops with and without the limit, waits, and parking.
-DURATION_BANDS = ["<15", "<=15", "15-200", ">200"]
+DURATION_BANDS = ("<15", "<=15", "15-200", ">200")
 
 
-def trips_per_day(spark: SparkSession, dataset: str) -> DataFrame:
+def trips_per_day(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count each taxi's busy and vacant trips of each day."""
-    return moves.trips_per_day(trips(spark, dataset))
+    return moves.trips_per_day(trips(spark, dataset, month))
 
 
-def total_trip_summary(spark: SparkSession, dataset: str) -> DataFrame:
+def total_trip_summary(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Summarise how many busy and vacant trips a taxi makes per day, overall and by weekday."""
-    return moves.total_trip_summary(trips(spark, dataset))
+    return moves.total_trip_summary(trips(spark, dataset, month))
 
 
-def trip_histograms(spark: SparkSession, dataset: str) -> DataFrame:
+def trip_histograms(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Give monthly histograms of distance, duration and speed for busy and vacant trips."""
-    return moves.trip_histograms(trips(spark, dataset))
+    return moves.trip_histograms(trips(spark, dataset, month))
 
 
-def trip_quartile_groups(spark: SparkSession, dataset: str) -> DataFrame:
+def trip_quartile_groups(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Compare busy and vacant trips within the quartile groups of each measure."""
-    return moves.trip_quartile_groups(trips(spark, dataset))
+    return moves.trip_quartile_groups(trips(spark, dataset, month))
 
 
-def vehicle_utilisation(spark: SparkSession, dataset: str) -> DataFrame:
+def vehicle_utilisation(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Divide each taxi's month into occupied driving, vacant driving and standing."""
-    return moves.vehicle_utilisation(trips(spark, dataset))
+    return moves.vehicle_utilisation(trips(spark, dataset, month))
 
 
-def passenger_search(spark: SparkSession, dataset: str) -> DataFrame:
+def passenger_search(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Measure how far and how long a taxi searches between a drop-off and the next pickup."""
-    return moves.passenger_search(trips(spark, dataset))
+    return moves.passenger_search(trips(spark, dataset, month))
 
 
-def stays_per_hour(spark: SparkSession, dataset: str) -> DataFrame:
+def stays_per_hour(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count the stays that touch each hour of each date."""
-    return standing.stays_per_hour(trips(spark, dataset))
+    return standing.stays_per_hour(trips(spark, dataset, month))
 
 
-def stay_hourly_volume(spark: SparkSession, dataset: str) -> DataFrame:
+def stay_hourly_volume(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Show how many taxis typically stand still in each hour of each weekday."""
-    return standing.stay_hourly_volume(trips(spark, dataset))
+    return standing.stay_hourly_volume(trips(spark, dataset, month))
 
 
-def stay_duration_bands(spark: SparkSession, dataset: str) -> DataFrame:
+def stay_duration_bands(
+    spark: SparkSession,
+    dataset: str,
+    month: str | None = None,
+    province: str = CAPITAL,
+    bands: Sequence[str] = DURATION_BANDS,
+) -> DataFrame:
     """Profile the capital's stays by district, duration band and hour."""
-    return standing.stay_duration_bands(trips(spark, dataset), CAPITAL, DURATION_BANDS)
+    return standing.stay_duration_bands(trips(spark, dataset, month), province, list(bands))
 
 
-def overnight_stays(spark: SparkSession, dataset: str) -> DataFrame:
+def overnight_stays(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Rejoin the stays that midnight cut in two, to get true parking durations."""
-    return standing.overnight_stays(trips(spark, dataset))
+    return standing.overnight_stays(trips(spark, dataset, month))
 
 
-def peak_standing_taxis(spark: SparkSession, dataset: str) -> DataFrame:
+def peak_standing_taxis(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Find the most taxis standing at once per district and day, to size stands and parking."""
-    return standing.peak_standing_taxis(trips(spark, dataset))
+    return standing.peak_standing_taxis(trips(spark, dataset, month))
 
 
-def stay_queue_lengths(spark: SparkSession, dataset: str) -> DataFrame:
+def stay_queue_lengths(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count the taxis already standing within 150 m when each stay begins."""
-    return queues.stay_queue_lengths(trips(spark, dataset))
+    return queues.stay_queue_lengths(trips(spark, dataset, month))
 
 
-def od_heatmap(spark: SparkSession, dataset: str) -> DataFrame:
+def od_heatmap(
+    spark: SparkSession, dataset: str, month: str | None = None, province: str = CAPITAL
+) -> DataFrame:
     """Give the monthly ride matrix between the capital's districts."""
-    return flows.od_heatmap(rides(spark, dataset), CAPITAL)
+    return flows.od_heatmap(rides(spark, dataset, month), province)
 
 
-def od_flow_rollup(spark: SparkSession, dataset: str) -> DataFrame:
+def od_flow_rollup(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count rides and vehicles between provinces, districts and sub-districts."""
-    return flows.od_flow_rollup(rides(spark, dataset, spread=True))
+    return flows.od_flow_rollup(rides(spark, dataset, month, spread=True))
 
 
-def top_destinations(spark: SparkSession, dataset: str) -> DataFrame:
+def top_destinations(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """List the three most common destination districts of each pickup district and hour."""
-    return flows.top_destinations(rides(spark, dataset))
+    return flows.top_destinations(rides(spark, dataset, month))
 
 
-def travel_time_matrix(spark: SparkSession, dataset: str) -> DataFrame:
+def travel_time_matrix(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Give typical and bad-day ride times between districts for each hour of departure."""
-    located = located_rides(trips(spark, dataset, spread=True), area_index(spark, dataset))
+    located = located_rides(trips(spark, dataset, month, spread=True), area_index(spark, dataset))
     return flows.travel_time_matrix(located)
 
 
-def route_detours(spark: SparkSession, dataset: str) -> DataFrame:
+def route_detours(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Flag rides half again as long as is usual between the same two sub-districts."""
-    located = located_rides(trips(spark, dataset, spread=True), area_index(spark, dataset))
+    located = located_rides(trips(spark, dataset, month, spread=True), area_index(spark, dataset))
     return flows.route_detours(located)
 
 
-def approx_active_vehicles(spark: SparkSession, dataset: str) -> DataFrame:
+def approx_active_vehicles(
+    spark: SparkSession, dataset: str, month: str | None = None
+) -> DataFrame:
     """Estimate how many different taxis serve each district per day and per month."""
-    return flows.approx_active_vehicles(rides(spark, dataset))
+    return flows.approx_active_vehicles(rides(spark, dataset, month))
 
 
-def approx_top_corridors(spark: SparkSession, dataset: str) -> DataFrame:
+def approx_top_corridors(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Find the pairs of 500 m cells that carry at least one in 500 rides."""
-    return flows.approx_top_corridors(rides(spark, dataset))
+    return flows.approx_top_corridors(rides(spark, dataset, month))
 
 
-def speeding_area(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find each day's fastest five percent of points, once outliers are removed."""
-    return speeds.speeding_area(materialize(_speed_points(spark, dataset)))
+def speeding_area(
+    spark: SparkSession, dataset: str, days: DateRange | None = None, percent: float = 5
+) -> DataFrame:
+    """Find the fastest ``percent`` of points of some days or of each day, without outliers."""
+    return speeds.speeding_area(_mapped(spark, dataset, days, "speed"), percent)
 
 
-def harsh_acceleration_area(spark: SparkSession, dataset: str) -> DataFrame:
-    """Find each day's hardest braking and accelerating, once outliers are removed."""
-    return speeds.harsh_acceleration_area(materialize(_speed_points(spark, dataset)))
+def harsh_acceleration_area(
+    spark: SparkSession, dataset: str, days: DateRange | None = None, percent: float = 5
+) -> DataFrame:
+    """Find the hardest braking and accelerating of some days or of each day, without outliers."""
+    return speeds.harsh_acceleration_area(_mapped(spark, dataset, days, "acc"), percent)
 
 
-def move_speed_without_outliers(spark: SparkSession, dataset: str) -> DataFrame:
+def move_speed_without_outliers(
+    spark: SparkSession, dataset: str, month: str | None = None
+) -> DataFrame:
     """Give each move a mean speed that ignores its outlying steps."""
-    return speeds.move_speed_without_outliers(trips(spark, dataset, spread=True))
+    return speeds.move_speed_without_outliers(trips(spark, dataset, month, spread=True))
 
 
-def district_speed_profile(spark: SparkSession, dataset: str) -> DataFrame:
+def district_speed_profile(
+    spark: SparkSession, dataset: str, month: str | None = None
+) -> DataFrame:
     """Show congestion as each district's hourly speeds against its free-flow speed."""
-    return speeds.district_speed_profile(_speed_points(spark, dataset), area_index(spark, dataset))
+    points = _speed_points(spark, dataset, month)
+    return speeds.district_speed_profile(points, area_index(spark, dataset))
 
 
-def approx_speed_quantiles(spark: SparkSession, dataset: str) -> DataFrame:
+def approx_speed_quantiles(
+    spark: SparkSession, dataset: str, month: str | None = None
+) -> DataFrame:
     """Estimate the speed and acceleration percentiles of whole months."""
-    return speeds.approx_speed_quantiles(_speed_points(spark, dataset))
+    return speeds.approx_speed_quantiles(_speed_points(spark, dataset, month))
 
 
-def sample_speed_points(spark: SparkSession, dataset: str) -> DataFrame:
+def sample_speed_points(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Draw 500 speed points per month and hour, to plot a whole month on a map."""
-    return speeds.sample_speed_points(_speed_points(spark, dataset))
+    return speeds.sample_speed_points(_speed_points(spark, dataset, month))
+
+
+def _speed_points(spark: SparkSession, dataset: str, month: str | None) -> DataFrame:
+    return speed_points(trips(spark, dataset, month, spread=True))
 
 
-def _speed_points(spark: SparkSession, dataset: str) -> DataFrame:
-    return speed_points(trips(spark, dataset, spread=True))
+def _mapped(spark: SparkSession, dataset: str, days: DateRange | None, measure: str) -> DataFrame:
+    """One measure of the speed points with its time and place, computed once for two passes."""
+    episodes = trips(spark, dataset, spread=True)
+    points = speed_points(in_days(episodes, "trip_date", days) if days else episodes)
+    return materialize(points.select("trip_date", "hour", "lat", "lon", measure))

@@ -1,7 +1,11 @@
 """The inputs that entry points take from a dataset folder."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cabflow.dates import check_month
 from cabflow.operators.regions import AreaIndex
 from cabflow.sources.datasets import read_table
 
@@ -9,21 +13,29 @@ from cabflow.sources.datasets import read_table
 CAPITAL = "Velmora"
 
 
-def pings(spark: SparkSession, dataset: str) -> DataFrame:
-    """The stored GPS pings."""
-    return read_table(spark, dataset, "probe_data")
+def pings(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
+    """The stored GPS pings, of one ``yyyyMM`` month or of all."""
+    return _in_month(read_table(spark, dataset, "probe_data"), month)
 
 
-def trips(spark: SparkSession, dataset: str, spread: bool = False) -> DataFrame:
-    """The archived STAY and MOVE episodes."""
-    return read_table(spark, dataset, "trip_archive", spread)
+def trips(
+    spark: SparkSession, dataset: str, month: str | None = None, spread: bool = False
+) -> DataFrame:
+    """The archived STAY and MOVE episodes, of one ``yyyyMM`` month or of all."""
+    return _in_month(read_table(spark, dataset, "trip_archive", spread), month)
 
 
-def rides(spark: SparkSession, dataset: str, spread: bool = False) -> DataFrame:
-    """The archived origins and destinations of occupied rides."""
-    return read_table(spark, dataset, "od_archive", spread)
+def rides(
+    spark: SparkSession, dataset: str, month: str | None = None, spread: bool = False
+) -> DataFrame:
+    """The archived origins and destinations of occupied rides, of one month or of all."""
+    return _in_month(read_table(spark, dataset, "od_archive", spread), month)
 
 
 def area_index(spark: SparkSession, dataset: str) -> AreaIndex:
     """The boundaries in use, ready for lookups."""
     return AreaIndex.of(read_table(spark, dataset, "admin_areas"))
+
+
+def _in_month(table: DataFrame, month: str | None) -> DataFrame:
+    return table if month is None else table.where(F.col("partition_month") == check_month(month))

@@ -2,41 +2,66 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from cabflow.dates import check_month
+from cabflow.dates import DateRange, check_month
 from cabflow.plans.hotspots import maps, zones
 from cabflow.plans.hotspots.queries import DENSITY_BY_BAND, SERVICE_MAP_DENSITY
 from cabflow.plans.indicators import flows, moves, speeds, standing
 from cabflow.plans.trips import run_log
 from cabflow.plans.trips.queries import COMPARED_CONFIGS
+from cabflow.sources.tables import day_partitions
 from cabflow.sources.warehouse import Warehouse
 
 
+@dataclass(frozen=True)
+class ReportOptions:
+    """What a report shows.
+
+    Attributes:
+        days: the days of the speed maps; by default the whole month.
+        percent: the share of points in each tail of those maps.
+        ride_density: what makes a zone of pickups or drop-offs.
+        stay_bands: what makes a hot spot, for each band of stay durations.
+        configs: the cluster sizes whose run times are compared.
+    """
+
+    days: DateRange | None = None
+    percent: float = 5
+    ride_density: zones.Density = SERVICE_MAP_DENSITY
+    stay_bands: Mapping[str, zones.Density] = field(default_factory=DENSITY_BY_BAND.copy)
+    configs: Sequence[run_log.Config] = COMPARED_CONFIGS
+
+
 def monthly_report(
-    warehouse: Warehouse, month: str, province: str
+    warehouse: Warehouse, month: str, province: str, options: ReportOptions = ReportOptions()
 ) -> Iterator[tuple[str, DataFrame]]:
     """Yield the report's tables by name. Only the partitions of the ``yyyyMM`` month are read."""
     partition = [(check_month(month),)]
     trips, rides = warehouse.trips.read(partition), warehouse.rides.read(partition)
-    points = warehouse.speeds.read(partition)
+    mapped_days = day_partitions(options.days.days()) if options.days else partition
+    points = warehouse.speeds.read(mapped_days)
 
     yield "trips_per_day", moves.total_trip_summary(trips)
     yield "trip_histograms", moves.trip_histograms(trips)
     yield "trip_quartile_groups", moves.trip_quartile_groups(trips)
     yield "ride_matrix", flows.origin_by_destination(flows.od_heatmap(rides, province))
     yield "standing_by_hour", standing.weekday_by_hour(standing.stay_hourly_volume(trips))
-    yield "speeding", speeds.speeding_area(points).orderBy("trip_date", "hour")
-    yield "harsh_acceleration", speeds.harsh_acceleration_area(points).orderBy("trip_date", "hour")
+    in_time = "trip_date", "hour"
+    yield "speeding", speeds.speeding_area(points, options.percent).orderBy(*in_time)
+    harsh = speeds.harsh_acceleration_area(points, options.percent)
+    yield "harsh_acceleration", harsh.orderBy(*in_time)
 
-    service = zones.ride_zones(rides, province, SERVICE_MAP_DENSITY)
-    yield "service_zones", service
-    yield "service_outlines", maps.zone_hulls(service)
-    hot_spots = zones.stay_zones(trips, province, DENSITY_BY_BAND)
-    yield "stay_zones", hot_spots
-    yield "stay_outlines", maps.zone_hulls(hot_spots)
+    for name, found in (
+        ("service", zones.ride_zones(rides, province, options.ride_density)),
+        ("stay", zones.stay_zones(trips, province, options.stay_bands)),
+    ):
+        yield f"{name}_zones", found.orderBy("hour", "cluster")
+        yield f"{name}_outlines", maps.zone_hulls(found).orderBy("hour", "cluster")
 
-    runs = run_log.run_stats_by_config(warehouse.run_log.read(), COMPARED_CONFIGS)
+    runs = run_log.run_stats_by_config(warehouse.run_log.read(), options.configs)
     yield "run_times", runs.select(run_log.config_label(), "*")
+    yield "run_lengths", run_log.run_lengths(runs)

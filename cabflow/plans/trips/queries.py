@@ -17,8 +17,8 @@ from cabflow.plans.trips import jobs, run_log, segments
 from cabflow.sources.datasets import read_table
 from cabflow.sources.warehouse import Warehouse
 
-# The cluster sizes under comparison: executors, cores per executor, memory per executor.
-COMPARED_CONFIGS = [(2, 1, "4g"), (2, 2, "4g"), (3, 2, "4g"), (2, 4, "8g"), (3, 3, "6g")]
+# The cluster sizes that are compared unless others are given.
+COMPARED_CONFIGS = ((2, 1, "4g"), (2, 2, "4g"), (3, 2, "4g"), (2, 4, "8g"), (3, 3, "6g"))
 
 
 def anchor_segments(spark: SparkSession, dataset: str) -> DataFrame:
@@ -105,6 +105,8 @@ def generate_speed_acc(
     return warehouse.speeds.read()
 
 
-def run_stats_by_config(spark: SparkSession, dataset: str) -> DataFrame:
+def run_stats_by_config(
+    spark: SparkSession, dataset: str, configs: Sequence[run_log.Config] = COMPARED_CONFIGS
+) -> DataFrame:
     """Compare the logged trip runs across cluster sizes and run lengths."""
-    return run_log.run_stats_by_config(read_table(spark, dataset, "run_stats"), COMPARED_CONFIGS)
+    return run_log.run_stats_by_config(read_table(spark, dataset, "run_stats"), configs)

@@ -17,6 +17,9 @@ from cabflow.sources import schemas
 from cabflow.sources.tables import day_partitions
 from cabflow.sources.warehouse import Warehouse
 
+# A cluster size: executors, cores per executor, memory per executor.
+Config = tuple[int, int, str]
+
 _RESOURCES = ["executor_instances", "executor_cores", "executor_memory"]
 
 
@@ -61,11 +64,11 @@ def log_run(warehouse: Warehouse, entry: dict[str, object]) -> DataFrame:
     return warehouse.run_log.read(month).where(is_entry)
 
 
-def run_stats_by_config(runs: DataFrame, configs: Sequence[tuple[int, int, str]]) -> DataFrame:
+def run_stats_by_config(runs: DataFrame, configs: Sequence[Config]) -> DataFrame:
     """The largest input, output and run time per run length and chosen configuration.
 
     Args:
-        configs: executors, cores per executor and memory; the memory text must match exactly.
+        configs: the memory text must match exactly.
     """
     chosen = F.lit(False)
     for config in configs:
@@ -81,6 +84,11 @@ def run_stats_by_config(runs: DataFrame, configs: Sequence[tuple[int, int, str]]
     )
 
 
+def run_lengths(stats: DataFrame) -> DataFrame:
+    """The different numbers of days that some runs covered, longest first."""
+    return stats.select("total_date").distinct().orderBy(F.desc("total_date"))
+
+
 def config_label() -> Column:
     """A logged run's configuration as text for a chart, such as ``3 x 2 cores, 4g``."""
     return F.format_string("%d x %d cores, %s", *_RESOURCES).alias("config")

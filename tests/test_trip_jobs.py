@@ -3,23 +3,32 @@
 import json
 from datetime import timedelta
 from itertools import islice
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cabflow import cli
 from cabflow.dates import DateRange
 from cabflow.operators.regions import AreaIndex
+from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
 from cabflow.plans.ingest.late_pings import merge_lines
+from cabflow.plans.ingest.queries import init_tables
 from cabflow.plans.inputs import CAPITAL
 from cabflow.plans.trips import all_stages, jobs, refresh, run_log
+from cabflow.runtime import shared_folder
+from cabflow.sources.warehouse import LAYOUTS
 from tests import made_up
 from tests.compare import assert_same_rows
 from tests.made_up import DAY, csv_line, frame, ping
 
 NEXT_DAY = DAY + timedelta(1)
 BOTH_DAYS = DateRange(DAY, NEXT_DAY)
+PATIENT = StayRule(max_duration=30)
 
 
 def working_day(day: int, **other: object) -> list[dict]:
@@ -75,6 +84,36 @@ def test_a_backfill_goes_on_where_it_stopped(pings, areas, warehouse):
     assert rows_by_day(warehouse.trips) == {DAY: 4, NEXT_DAY: 4}
 
 
+def test_a_backfill_redoes_days_whose_rule_pings_or_trips_changed(spark, pings, areas, warehouse):
+    def backfill(source, rule=StayRule(), days=BOTH_DAYS):
+        redone = list(jobs.backfill_trips(source, areas, warehouse, days, rule))
+        return redone, rows_by_day(warehouse.trips)
+
+    backfill(pings)
+    assert backfill(pings, PATIENT, DateRange(DAY, DAY)) == ([DAY], {DAY: 3, NEXT_DAY: 4})
+    assert backfill(pings) == ([DAY], {DAY: 4, NEXT_DAY: 4})
+    jobs.store_trips(pings, areas, warehouse, DateRange(DAY, DAY), PATIENT)
+    assert backfill(pings) == ([DAY], {DAY: 4, NEXT_DAY: 4})
+    late = frame(spark, "probe_data", [ping(1456, 3, 0), ping(1457, 4, 0)])
+    assert backfill(pings.union(late)) == ([NEXT_DAY], {DAY: 4, NEXT_DAY: 5})
+
+
+def test_a_run_removes_its_own_working_data_and_reports_that_of_others(
+    spark, areas, warehouse, tight_limits, caplog
+):
+    table, shared = Path(warehouse.trips.path), Path(urlparse(shared_folder(spark)).path)
+    foreign = [table / ".spark-staging-killed", table / "_journal" / "killed", table / "_notes"]
+    for folder in foreign:
+        folder.mkdir(parents=True)
+    before = set(shared.rglob("part-*"))
+    long_day = frame(spark, "probe_data", [ping(minute, minute // 20) for minute in range(250)])
+    jobs.store_trips(long_day, areas, warehouse, BOTH_DAYS)
+    assert set(shared.rglob("part-*")) <= before and rows_by_day(warehouse.trips) == {DAY: 25}
+    assert all(folder.exists() for folder in foreign)
+    assert warehouse.trips.leftovers() == list(map(str, foreign[:2]))
+    assert caplog.text.count("A stopped run left") == 2
+
+
 def test_a_run_is_logged_once_beside_earlier_ones(pings, areas, warehouse):
     entry = run_log.run_trips(pings, areas, warehouse, DateRange(DAY - timedelta(1), DAY))
     run_log.log_run(warehouse, entry | {"name": "earlier", "input_record": 2**40})
@@ -100,6 +139,28 @@ def test_all_stages_resume_and_notice_new_files(inbox, areas, warehouse):
     assert list(islice(stages(), 2)) == ["ingest", "trips"]
 
 
+def test_all_stages_return_to_an_earlier_rule(inbox, areas, warehouse):
+    for rule, episodes in ((StayRule(), 4), (PATIENT, 3), (StayRule(), 4)):
+        assert "trips" in all_stages.run_stages(str(inbox), warehouse, areas, rule=rule)
+        assert rows_by_day(warehouse.trips) == {DAY: episodes, NEXT_DAY: episodes}
+
+
+def test_all_stages_write_the_columns_that_the_tables_were_declared_with(
+    spark, inbox, areas, warehouse, tmp_path
+):
+    dataset = made_up.write_dataset(tmp_path / "dataset")
+    usual = made_up.arrow_table("probe_data", []).schema
+    changed = usual.set(1, pa.field("gpsvalid", pa.int8())).append(pa.field("depot", pa.string()))
+    pq.write_table(changed.empty_table(), f"{dataset}/probe_data.parquet")
+
+    listed = init_tables(spark, dataset, warehouse.folder, "declared").collect()
+    assert {("gpsvalid", "tinyint"), ("depot", "string")} < {row[1:3] for row in listed}
+    list(all_stages.run_stages(str(inbox), warehouse, areas))
+    warehouse.register("declared")
+    counts = [len(spark.sql(f"SELECT * FROM declared.{table}").collect()) for table in LAYOUTS]
+    assert counts == [16, 8, 2, 4, 1]
+
+
 def test_a_refresh_equals_a_full_run(spark, areas, warehouse):
     stored = [*working_day(0), *working_day(0, vehicle_id="other"), ping(1440), ping(1441, 1)]
     warehouse.pings.replace(frame(spark, "probe_data", stored).withColumn("delivery", F.lit("x")))
@@ -128,7 +189,8 @@ def test_commands_lead_from_files_to_a_report(spark, inbox, warehouse, tmp_path)
         ["trips", "--days", "20230131", "20230131"],
         ["rides", "--month", "202301"],
         ["speeds", "--days", "20230131", "20230131"],
-        ["report", "--month", "202301", "--province", CAPITAL, "--output", f"{tmp_path}/report"],
+        ["report", "--month", "202301", "--province", CAPITAL, "--output", f"{tmp_path}/report"]
+        + ["--days", "20230131", "20230131", "--percent", "10", "--band", "<20", "50", "1"],
     ):
         cli.main([command, warehouse.folder, *options])
 
@@ -138,6 +200,7 @@ def test_commands_lead_from_files_to_a_report(spark, inbox, warehouse, tmp_path)
     assert report("ride_matrix").select("origin_district", "Centre").collect() == [("Centre", 1)]
     week = report("standing_by_hour").select("weekday", "hour_00", "hour_01").collect()
     assert week[:3] == [("Mon", None, None), ("Tue", 1, 0), ("Wed", None, None)]
+    assert report("stay_zones").select("band", "hour").collect() == [("<20", 0)]
 
 
 def test_a_command_with_a_reversed_range_is_refused(tmp_path):
