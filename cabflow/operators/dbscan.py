@@ -52,18 +52,17 @@ def dbscan(
         the key's number of ``clusters`` and whether it ``has_noise``.
     """
     lat, lon = F.col("lat"), F.col("lon")
-    points = points.where(off_poles(lat))
+    counted = points.where(off_poles(lat)).groupBy(*keys, "lat", "lon")
     point = record(x=_on_grid(mercator_x(lon) / eps, lon), y=mercator_y(lat) / eps)
     positions = (
-        points.groupBy(*keys, "lat", "lon")
-        .agg(F.sum(F.lit(weight)).alias("points"))
+        materialize(counted.agg(F.sum(F.lit(weight)).alias("points")))
         .withColumn("point", point)
         .withColumn("cell", boxes.cell_of(F.col("point"), PLANE, tiles.CELL_SIDE))
         .withColumn("cell_number", cell_number(F.col("cell.x"), F.col("cell.y")))
         .withColumns({"min_samples": F.lit(min_samples), "thinned": F.lit(False)})
     )
-    tile = boxes.cell_of(point, PLANE, tiles.CELL_SIDE * tiles.TILE_CELLS)
-    tile_sizes = points.groupBy(F.xxhash64(*keys, tile)).count()
+    tile = boxes.cell_of(F.col("point"), PLANE, tiles.CELL_SIDE * tiles.TILE_CELLS)
+    tile_sizes = positions.groupBy(F.xxhash64(*keys, tile)).count()
     if tile_sizes.where(F.col("count") > max_group_rows(points.sparkSession)).isEmpty():
         return _number_clusters(materialize(_label_tiles(positions, keys)), keys)
 

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.operators.joins import join_null_safe
-from cabflow.runtime import materialize, max_group_rows
+from cabflow.operators.joins import join_null_safe, measured
+from cabflow.runtime import max_group_rows
+
+# A group is counted in this many cells for each row to be drawn from it.
+_CELLS_PER_DRAW = 32
 
 
 def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
@@ -31,15 +34,35 @@ def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
 def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int = 0) -> DataFrame:
     """Draw ``size`` rows of each group, or all if it has fewer, each with the same chance.
 
-    Equal rows are separate members. The draw depends only on the rows' values and the seed, and
-    each task passes on no more than ``size`` rows per group. A drawn row's ``weight`` is the
-    number of rows that it stands for.
+    Equal rows are separate members. The rows of a group are lined up by a hash of their values and
+    the seed, and drawn at even steps from a random start. A first pass only counts them in cells of
+    that hash, and a second shuffles only the few cells in which a draw falls. A drawn row's
+    ``weight`` is the number of rows that it stands for.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    weights = counted.groupBy(*keys).agg(
-        F.greatest(F.sum("_copies") / size, F.lit(1.0)).alias("weight")
+    lottery = F.xxhash64(F.lit(seed), *rows.columns)
+    placed = rows.withColumn("_cell", F.pmod(lottery, size * _CELLS_PER_DRAW))
+    count, total, group = F.col("_count"), F.col("_total"), Window.partitionBy(*keys)
+    wanted, start = F.least(total, F.lit(size)), F.pmod(F.xxhash64(F.lit(seed), *keys), total)
+
+    def draws(before: Column) -> Column:
+        """How many draws fall among the ``count`` rows that follow so many others."""
+        low, high = (rank * wanted + start for rank in (before, before + count))
+        return F.call_function("div", high, total) - F.call_function("div", low, total)
+
+    cells = (
+        placed.groupBy(*keys, "_cell")
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_total", F.sum(count).over(group))
+        .withColumn("_before", F.sum(count).over(group.orderBy("_cell")) - count)
+        .where(draws(F.col("_before")) > 0)
+    )
+    in_cell = Window.partitionBy(*keys, "_cell").orderBy(lottery, *rows.columns)
+    before = F.col("_before") + F.sum(count).over(in_cell) - count
+    return (
+        join_null_safe(placed, measured(cells.drop("_count")), [*keys, "_cell"])
+        .groupBy(*placed.columns, "_total", "_before")
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_draws", draws(before).cast("int"))
+        .withColumn("weight", F.explode(F.array_repeat(total / wanted, "_draws")))
+        .select(*keys, *rows.drop(*keys).columns, "weight")
     )
-    lottery = Window.partitionBy(*keys).orderBy(F.xxhash64(F.lit(seed), "copy", *rows.columns))
-    ranked = repeat_rows(counted, "_copies").withColumn("_rank", F.row_number().over(lottery))
-    drawn = ranked.where(F.col("_rank") <= size).select(*rows.columns)
-    return join_null_safe(drawn, weights, keys).select(*keys, *rows.drop(*keys).columns, "weight")

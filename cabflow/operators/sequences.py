@@ -23,6 +23,9 @@ PIECE = "piece"
 
 _PIECES_PER_TASK = 32
 
+# Up to so many large keys are picked out by a filter, which saves counting again for a join.
+_LISTED_KEYS = 100
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -145,26 +148,33 @@ class Sequences:
         keys: Sequence[str],
         order: Sequence[str],
         sized_by: DataFrame | None = None,
+        at_most: float = math.inf,
     ) -> Sequences:
         """Count the keys and cut the large ones into pieces.
 
         Args:
             sized_by: a table that is cheaper to count than ``rows`` and has at least as many
                 rows for every key.
+            at_most: a known bound on the number of rows, which may make counting needless.
         """
         limit = max_group_rows(rows.sparkSession)
         key_hash = F.xxhash64(*keys).alias("_key_hash")
         sizes = (rows if sized_by is None else sized_by).groupBy(key_hash).count()
         large = sizes.where(F.col("count") > limit)
-        if large.isEmpty():
+        found = dict(large.take(_LISTED_KEYS + 1)) if at_most > limit else {}
+        if not found:
             return cls(rows, keys, order)
 
-        large = materialize(large)
-        large_keys, large_rows = large.agg(F.count("*"), F.sum("count")).first()
-        large = broadcast_if_small(large, large_keys)
-        hashed = rows.select("*", key_hash)
-        whole = hashed.join(large, "_key_hash", "anti").select(*rows.columns, F.lit(0).alias(PIECE))
-        to_cut = hashed.join(large, "_key_hash", "semi").select(*rows.columns)
+        if len(found) <= _LISTED_KEYS:
+            large_keys, large_rows = len(found), sum(found.values())
+            whole, to_cut = rows.where(~key_hash.isin(*found)), rows.where(key_hash.isin(*found))
+        else:
+            large = materialize(large)
+            large_keys, large_rows = large.agg(F.count("*"), F.sum("count")).first()
+            large, hashed = broadcast_if_small(large, large_keys), rows.select("*", key_hash)
+            whole = hashed.join(large, "_key_hash", "anti").select(*rows.columns)
+            to_cut = hashed.join(large, "_key_hash", "semi").select(*rows.columns)
+        whole = whole.withColumn(PIECE, F.lit(0))
         cores = rows.sparkSession.sparkContext.defaultParallelism
         full_pieces = math.ceil(large_rows / limit)
         ranges = max(full_pieces // _PIECES_PER_TASK, cores)

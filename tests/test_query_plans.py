@@ -9,7 +9,8 @@ from cabflow.dates import DateRange
 from cabflow.operators import stored_trips
 from cabflow.operators.trips import build_trips
 from cabflow.plans import inputs
-from cabflow.plans.indicators import speeds
+from cabflow.plans.hotspots import queries as hotspots
+from cabflow.plans.indicators import queries as indicators
 from cabflow.plans.tracks import driving, places, supply
 from cabflow.plans.trips.jobs import in_days
 
@@ -23,6 +24,30 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plans_of(spark, plan_of, monkeypatch):
+    """The plans of all checkpoints that a query takes, and last that of its result."""
+    frame, plans = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+
+    def noting_checkpoint(rows):
+        plans.append(plan_of(rows))
+        return checkpoint(rows)
+
+    monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
+    return lambda result: [*plans, plan_of(result)]
+
+
+@pytest.fixture(scope="module")
+def by_month(spark, small, tmp_path_factory):
+    """The archives in one folder per month."""
+    folder = tmp_path_factory.mktemp("by_month")
+    for name in ("trip_archive.parquet", "od_archive.parquet"):
+        table = spark.read.parquet(f"{small}/{name}")
+        table.write.partitionBy("partition_month").parquet(f"{folder}/{name}")
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def areas(spark, small):
     return inputs.area_index(spark, small)
@@ -67,6 +92,32 @@ def test_a_date_range_prunes_months_and_reaches_the_scan(spark, small, tmp_path,
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(date_time.*LessThan\(date_time", plan)
 
 
-def test_samples_are_cut_down_before_their_shuffle(spark, small, plan_of):
-    points = stored_trips.speed_points(inputs.trips(spark, small))
-    assert re.search(r"row_number\(\), 500, Partial", plan_of(speeds.sample_speed_points(points)))
+@pytest.mark.parametrize(
+    "query",
+    [
+        indicators.total_trip_summary,
+        indicators.od_heatmap,
+        indicators.stay_hourly_volume,
+        hotspots.od_density_map,
+        hotspots.stay_hot_spot_bands,
+    ],
+)
+def test_a_month_prunes_every_scan(spark, by_month, plans_of, query):
+    plans = "".join(plans_of(query(spark, by_month, month="202211")))
+    pruned = re.findall(r"PartitionFilters: .*partition_month#\d+ = 202211", plans)
+    assert len(pruned) == steps(plans, "Scan parquet") > 0
+
+
+def test_a_speed_map_reads_its_day_and_keeps_five_columns(spark, by_month, plans_of):
+    day = DateRange(date(2022, 12, 1), date(2022, 12, 1))
+    first, *later = plans_of(indicators.speeding_area(spark, by_month, day, percent=10))
+    assert re.search(r"PartitionFilters: .*202212", first)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(trip_date,2022-12-01", first)
+    assert "Output [5]: [trip_date" in later[-1] and steps("".join(later), "Scan parquet") == 0
+
+
+def test_only_counts_and_drawn_cells_of_a_sample_are_shuffled(spark, small, plans_of):
+    counting, drawing = plans_of(indicators.sample_speed_points(spark, small))
+    assert not re.search(r"Exchange\nInput .*\bacc#", counting)
+    lowest_first = re.findall(r"^\(\d+\) (BroadcastHashJoin|Exchange(?=\n.*\bacc#))", drawing, re.M)
+    assert lowest_first[0] == "BroadcastHashJoin" and "Exchange" in lowest_first
