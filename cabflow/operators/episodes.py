@@ -27,7 +27,7 @@ from cabflow.functions.clock import SECONDS_PER_DAY
 from cabflow.functions.vectorized import Records, concat, pick
 from cabflow.operators.packed_tracks import PIECE_KEYS, PackedTracks, Pieces, along_day, map_pieces
 from cabflow.operators.sequences import earlier_rows
-from cabflow.operators.stays import StayRule, day_stays, with_day_stays
+from cabflow.operators.stays import StayRule, day_stays, find_segments, long_enough, with_day_stays
 from cabflow.runtime import materialize
 
 # An episode's pings are list_from to end_index, and its steps those into step_from to step_to.
@@ -44,6 +44,9 @@ EPISODE = {
     "step_to": "int",
 }
 
+# How many of a day's episodes are final, and the time from which its other ones can be found anew.
+RESTART = {"final_episodes": "int", "restart_second": "int"}
+
 # The move under way: where its clock, its point list and its steps begin, and the stay to come.
 _OPEN_MOVE = ("start_index", "list_from", "step_from", "next_stay")
 _ENTERS_STAY = 0
@@ -88,6 +91,39 @@ def find_episodes(pieces: Pieces, rule: StayRule) -> Records:
     return concat([as_episodes(entered) | {"trip_sequence": entries["trip_sequence"]}, moves])
 
 
+def find_restarts(pieces: Pieces, rule: StayRule) -> Records:
+    """The latest :data:`RESTART` of each whole day that has one.
+
+    The pings from there on give the day's remaining episodes when taken as a day of their own, now
+    and after any later pings. That is so where a move ends on an anchor that is alone in its
+    second, every earlier stay was entered once, and what follows is a stay of over two pings or a
+    new move that has left the anchor without staying.
+    """
+    segments = find_segments(pieces, rule.max_distance)
+    episodes = find_episodes(pieces, rule)
+    episodes = pick(episodes, np.lexsort((episodes["trip_sequence"], episodes["owner"])))
+    owner, start, is_stay = (episodes[field] for field in ("owner", "start_index", "is_stay"))
+
+    def anchors(of: Records) -> np.ndarray:
+        return pieces.place(of["owner"], of["start_index"])
+
+    at, stays = anchors(episodes), anchors(long_enough(segments, rule.max_duration))
+    left = anchors(pick(segments, segments["exit_index"] > segments["end_index"]))
+    seconds = pieces.pings["second"]
+    before, now, after = (seconds[pieces.place(owner, start + n)] for n in (-1, 0, 1))
+    after_move = ~np.roll(is_stay, 1) & (np.roll(episodes["end_index"], 1) == start)
+    entered = np.cumsum(is_stay) - is_stay
+    entered -= entered[np.searchsorted(owner, owner)]
+    passed = np.searchsorted(stays, at) - np.searchsorted(stays, pieces.starts[owner])
+    new_move = (episodes["list_from"] == start) & np.isin(at, left) & ~np.isin(at, stays)
+    clean = np.where(is_stay, episodes["end_index"] - start > 1, new_move)
+
+    fit = np.flatnonzero(after_move & (before < now) & (now < after) & (entered == passed) & clean)
+    latest = fit[np.diff(owner[fit], append=-1) != 0]
+    final = episodes["trip_sequence"][latest] - 1
+    return {"owner": owner[latest], "final_episodes": final, "restart_second": now[latest]}
+
+
 def as_episodes(stays: Records) -> Records:
     """Stays as unnumbered episodes. Their steps include the one into the closing ping."""
     copied = ("owner", "start_index", "end_index", "start_second", "end_second")

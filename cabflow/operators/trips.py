@@ -40,7 +40,12 @@ _SUMS = {
 
 def build_trips(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule()) -> DataFrame:
     """The trip table of some pings: one row per STAY or MOVE episode of each vehicle-day."""
-    tracks = with_open_moves(PackedTracks.of(pings), rule)
+    return trips_of(PackedTracks.of(pings), areas, rule)
+
+
+def trips_of(tracks: PackedTracks, areas: AreaIndex, rule: StayRule) -> DataFrame:
+    """:func:`build_trips` for pings that are already packed."""
+    tracks = with_open_moves(tracks, rule)
     episodes = areas.locate(_measure(tracks, lambda pieces: find_episodes(pieces, rule)))
     centroid = F.array(point(F.lit(None), F.col("lat"), F.col("lon")))
     return episodes.withColumns(

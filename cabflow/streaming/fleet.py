@@ -71,7 +71,7 @@ def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minu
     """Keep the exact numbers of reporting, running and vacant taxis per time window.
 
     Distinct counts cannot be added up. Each batch therefore stores which taxis it saw in which
-    window, and the days that it touches are counted again from those sightings.
+    window, and the hours that it touches are counted again from those sightings.
     """
 
     def sightings_of(rows: DataFrame) -> DataFrame:
@@ -93,16 +93,16 @@ def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minu
             *(F.count_if(state).alias(f"{state}_vehicles") for state in states),
         )
 
-    by_batch = Layout.daily(dict(sightings_of(pings).dtypes), "window_start", "batch")
+    by_batch = Layout.hourly(dict(sightings_of(pings).dtypes), "window_start", "batch")
     by_day = Layout.daily(dict(totals_of(sightings_of(pings)).dtypes), "window_start")
     sightings = warehouse.side_table("sightings", by_batch)
     table = warehouse.side_table("fleet_windows", by_day)
 
     def store(arrived: DataFrame, batch: int) -> None:
         seen = materialize(sightings_of(arrived))
-        days = table.partitions_of(seen)
+        hours = sightings.partitions_of(seen, depth=3)
         sightings.replace(seen.withColumn("batch", F.lit(batch)))
-        table.replace(totals_of(sightings.read(days)))
+        table.upsert(totals_of(sightings.read(hours)), ["window_start"])
 
     named = pings.where(F.col("vehicle_id").isNotNull())
     return LiveJob.of("fleet_windows", named, store, warehouse, table)

@@ -46,14 +46,14 @@ def ingest_files(inbox: str, warehouse: Warehouse, files_per_batch: int | None =
 def dedupe_pings(pings: DataFrame, warehouse: Warehouse) -> LiveJob:
     """Store each distinct ping once, however far apart its copies arrive.
 
-    Copies share their time, so a batch is compared only with the stored pings of its own days.
+    Copies share their time, so a batch is compared only with the stored pings of its own hours.
     """
-    layout = Layout.daily(schemas.PINGS, "date_time", "batch")
+    layout = Layout.hourly(schemas.PINGS, "date_time", "batch")
     table = warehouse.side_table("distinct_pings", layout)
 
     def store(arrived: DataFrame, batch: int) -> None:
-        days = table.partitions_of(arrived, depth=2)
-        earlier = [leaf for leaf in table.partitions(within=days) if int(leaf[-1]) < batch]
+        hours = table.partitions_of(arrived, depth=3)
+        earlier = [leaf for leaf in table.partitions(within=hours) if int(leaf[-1]) < batch]
         new = join_null_safe(arrived.distinct(), table.read(earlier), list(schemas.PINGS), "anti")
         table.replace(new.withColumn("batch", F.lit(batch)))
 

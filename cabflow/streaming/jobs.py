@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from cabflow.runtime import working_data
 from cabflow.sources.schemas import ddl
 from cabflow.sources.tables import Table
 from cabflow.sources.warehouse import Warehouse
@@ -30,7 +31,12 @@ class LiveJob:
         table: Table,
     ) -> LiveJob:
         """A job that hands each batch of new or changed rows, and its number, to ``store``."""
-        writer = stream.writeStream.outputMode("update").foreachBatch(store)
+
+        def store_and_tidy(rows: DataFrame, batch: int) -> None:
+            with working_data():
+                store(rows, batch)
+
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_and_tidy)
         progress = f"{warehouse.folder}/_streams/{name}"
         return cls(writer.option("checkpointLocation", progress), table)
 

@@ -6,27 +6,19 @@ from pyspark.sql import functions as F
 from cabflow.operators import stored_trips
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
-from cabflow.operators.tracks import is_usable
 from cabflow.plans.indicators.flows import DISTRICT_PAIR
-from cabflow.plans.trips.refresh import TouchedDays, recompute_trips
 from cabflow.sources.tables import Layout
 from cabflow.sources.warehouse import Warehouse
 from cabflow.streaming.jobs import LiveJob, upserting
+from cabflow.streaming.live_trips import LiveTrips
 
 
 def trip_episodes(
     pings: DataFrame, warehouse: Warehouse, areas: AreaIndex, rule: StayRule = StayRule()
 ) -> LiveJob:
-    """Store arriving pings, and recompute the episodes of the vehicle-days that they belong to.
-
-    One late ping can move every later anchor of its day, so a touched day is redone as a whole.
-    """
-
-    def store(arrived: DataFrame, batch: int) -> None:
-        warehouse.pings.replace(arrived.withColumn("delivery", F.lit(f"pings-{batch}")))
-        recompute_trips(warehouse, TouchedDays(arrived.where(is_usable())), areas, rule)
-
-    return LiveJob.of("trip_episodes", pings, store, warehouse, warehouse.trips)
+    """Store arriving pings, and keep their episodes in the table ``live_trips``."""
+    live = LiveTrips(warehouse, areas, rule)
+    return LiveJob.of("trip_episodes", pings, live.add, warehouse, live.table)
 
 
 def ride_matrix(trips: DataFrame, warehouse: Warehouse, areas: AreaIndex) -> LiveJob:

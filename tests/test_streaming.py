@@ -1,5 +1,6 @@
 """Live jobs with late rows, a restart after every batch, and every batch delivered twice."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -11,6 +12,7 @@ from cabflow.operators.trips import build_trips
 from cabflow.plans.ingest.loading import rejected_lines
 from cabflow.plans.inputs import CAPITAL
 from cabflow.sources.datasets import DATASET_TABLES
+from cabflow.sources.tables import Table
 from cabflow.streaming import fleet, ingest, trips
 from cabflow.streaming.jobs import stream_parquet
 from tests import made_up
@@ -34,14 +36,14 @@ def catch_up_twice(job, warehouse):
 
 @pytest.fixture
 def feed(spark, warehouse, tmp_path):
-    def run(make_job, table, *batches, **arguments):
+    def run(make_job, table, *batches, deliver=catch_up_twice, **arguments):
         folder = tmp_path / make_job.__name__
         folder.mkdir()
         stream = stream_parquet(spark, str(folder), DATASET_TABLES[table])
         job = make_job(stream, warehouse, **arguments)
         for number, rows in enumerate(batches):
             pq.write_table(made_up.arrow_table(table, rows), folder / f"{number}.parquet")
-            catch_up_twice(job, warehouse)
+            deliver(job, warehouse)
         return job.table.read()
 
     return run
@@ -123,6 +125,55 @@ def test_a_late_ping_revises_the_episodes_of_its_day(spark, feed, areas):
     assert dict(stored.groupBy("id").count().collect()) == {"a": 1, "b": 2}
 
 
+def erratic_pings(taxis: int, seed: int) -> list[dict]:
+    """Tracks in which shared seconds, short stays and flickering lights are common."""
+    pick, rows = random.Random(seed), []
+    for taxi in range(taxis):
+        minute, km, light = 0, 0, 1
+        while minute < 120:
+            rows.append(ping(minute, km, light, vehicle_id=str(taxi)))
+            minute += pick.choice([0, 1, 1, 3, 5, 9])
+            km += pick.choice([0, 0, 0, 0.1, -0.1, 1])
+            light ^= pick.random() < 0.2
+    return rows
+
+
+def test_episodes_go_on_from_their_tails_as_if_the_day_were_redone(spark, feed, areas):
+    rows, batches = erratic_pings(400, seed=5), [[], [], [], []]
+    for number, row in enumerate(rows):
+        delay = number % 150 == 0
+        batches[min((row["date_time"] - MIDNIGHT).seconds // 1800 + delay, 3)].append(row)
+    stored = feed(
+        trips.trip_episodes, "probe_data", *batches, areas=areas, deliver=lambda j, _: j.catch_up()
+    )
+    expected = build_trips(frame(spark, "probe_data", rows), areas)
+    assert_same_rows(stored.toArrow(), expected.toArrow())
+
+
+@pytest.mark.parametrize("job", [trips.trip_episodes, fleet.fleet_windows, ingest.dedupe_pings])
+def test_the_stored_rows_that_a_batch_reads_do_not_grow(feed, areas, monkeypatch, job):
+    scan, read = Table._scan, []
+
+    def counting_scan(table, partitions):
+        rows = scan(table, partitions)
+        # The finished table of windows has 96 rows a day, however large the fleet is.
+        if "vehicles" not in rows.columns:
+            read[-1] += sum(pq.read_metadata(file).num_rows for file in rows.inputFiles())
+        return rows
+
+    def deliver(live, _):
+        read.append(0)
+        live.catch_up()
+
+    def hour(n):
+        return [ping(60 * n + m, 60 * n + max(m, 15), m // 20 % 2) for m in range(60)]
+
+    monkeypatch.setattr(Table, "_scan", counting_scan)
+    arguments = {"areas": areas} if job is trips.trip_episodes else {}
+    feed(job, "probe_data", *map(hour, range(4)), [], deliver=deliver, **arguments)
+    assert read[3] <= read[1]
+
+
 def test_rides_are_counted_or_set_aside(feed, areas):
     ride = move(0, [(LAT, LON), (13.705, LON), (14.0, LON)], total_distance=2.5)
     damaged = ride | {"point_list": ride["point_list"][:-1]}
