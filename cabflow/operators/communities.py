@@ -1,123 +1,118 @@
 """Communities of high modularity, after the Louvain method of Blondel et al. (2008).
 
-Nodes are dealt out to blocks of bounded size. In a pass, every block moves its own nodes to their
-best zone while it takes all others as fixed. If the moves of different blocks spoil each other,
-only the best block's are kept, so modularity always rises. Moving the nodes of the graph of zones
-merges zones; the two kinds of pass alternate until neither finds a gain.
+In a pass, joins and aggregates find every node's best zone, as if all others stayed where they are.
+The nodes that would gain are ranked by their gain per degree. One of them moves if it still gains
+after the worst that all moves ranked before it can do to it, so the moves of a pass never conflict
+and modularity always rises. Moving the nodes of the graph of zones merges zones; the two kinds of
+pass alternate until neither finds a gain. Gains are whole numbers, so ties are exact.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.joins import broadcast_if_small
-from cabflow.runtime import materialize, materialize_sized, max_group_rows
-
-# A node's zone before and after its block's moves, and the modularity that those gain together.
-_PROPOSAL = "node bigint, degree bigint, before bigint, zone bigint, block bigint, gain double"
+from cabflow.operators.sequences import Sequences, running_sum
+from cabflow.runtime import lasting, materialize, store, working_data
 
 
 def modular_zones(edges: DataFrame) -> DataFrame:
     """``node``, ``degree`` and ``zone`` for undirected edges ``a``, ``b`` of integer ``weight``.
 
     Nodes are integers. No move of one node and no merger of two zones raises the modularity of
-    the result, and the same edges always give the same zones.
+    the result. The same edges give the same zones, whatever the size limits and the partitioning.
     """
-    both_ways = edges.select("a", "b", "weight").union(edges.select("b", "a", "weight"))
-    graph = _Graph(both_ways)
-    zones = graph.singletons()
-    while True:
-        if (moved := graph.improve(zones)) is not None:
-            zones = moved
-        arcs_between = graph.with_zones(zones).select("zone_a", "zone_b", "weight")
-        of_zones = _Graph(arcs_between.toDF("a", "b", "weight"))
-        merged = of_zones.improve(of_zones.singletons())
-        if merged is None:
-            return zones
-        renamed = merged.select("node", "zone").toDF("zone", "merged")
-        zones = zones.join(renamed, "zone").select("node", "degree", F.col("merged").alias("zone"))
+    with working_data():
+        graph = _Graph(edges.select("a", "b", "weight").union(edges.select("b", "a", "weight")))
+        zones = graph.singletons
+        while True:
+            zones, _ = graph.improve(zones)
+            of_zones = _Graph(graph.arcs_between(zones))
+            merged, passes = of_zones.improve(of_zones.singletons)
+            if not passes:
+                return lasting(zones)
+            renamed = merged.select("node", "zone").toDF("zone", "merged")
+            zones = store(zones.join(renamed, "zone").selectExpr("node", "degree", "merged zone"))
 
 
 class _Graph:
-    """Weighted arcs, each edge once in either direction."""
+    """Weighted arcs: each edge once in either direction, and a loop at every node."""
 
     def __init__(self, arcs: DataFrame) -> None:
-        self.arcs = materialize(arcs.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
-        self.size, self.volume = self.arcs.agg(F.count("*"), F.sum("weight")).first()
-        self.blocks = max(math.ceil(self.size / max_group_rows(arcs.sparkSession)), 1)
-
-    def singletons(self) -> DataFrame:
-        degrees = self.arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
-        return degrees.withColumn("zone", F.col("node"))
-
-    def with_zones(self, zones: DataFrame) -> DataFrame:
-        """The arcs with the zone of both ends, and the summed degree of that zone."""
-        volumes = zones.groupBy("zone").agg(F.sum("degree").alias("volume"))
-        ends = materialize(zones.join(volumes, "zone").select("node", "zone", "volume"))
-        arcs = self.arcs
+        looped = arcs.union(arcs.select("a", "a", F.lit(0)))
+        self._arcs = store(looped.groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+        degrees = self._arcs.groupBy(F.col("a").alias("node")).agg(F.sum("weight").alias("degree"))
+        self.singletons = materialize(degrees.withColumn("zone", F.col("node")))
+        self._nodes, self._volume = self.singletons.agg(F.count("*"), F.sum("degree")).first()
+
+    def arcs_between(self, zones: DataFrame) -> DataFrame:
+        """The arcs, with each end replaced by its zone."""
+        ends = self._with_ends(zones)
+        return ends.select("at_a.zone", "at_b.zone", "weight").toDF("a", "b", "weight")
+
+    def improve(self, zones: DataFrame) -> tuple[DataFrame, int]:
+        """Move nodes until no move gains, and count the passes that moved any."""
+        passes = 0
+        while not (wishes := materialize(self._wishes(zones))).isEmpty():
+            moved = zones.join(self._small(self._granted(wishes)), "node", "left")
+            zones = store(moved.selectExpr("node", "degree", "coalesce(target, zone) AS zone"))
+            passes += 1
+        return zones, passes
+
+    def _wishes(self, zones: DataFrame) -> DataFrame:
+        """The nodes that would ``gain`` by moving alone, with their best ``target``."""
+        volumes = zones.groupBy(F.col("zone").alias("target")).agg(F.sum("degree").alias("volume"))
+        stays = F.col("target") == F.col("zone")
+        others = F.col("volume") - F.when(stays, F.col("degree")).otherwise(0)
+        merit = _product(F.col("pull"), F.lit(self._volume)) - _product(F.col("degree"), others)
+        best = F.max(F.struct(merit.alias("merit"), "target"))
+        gain = best.merit - F.max(F.when(stays, merit))
+        return (
+            self._with_ends(zones)
+            .groupBy("at_a.node", "at_a.degree", "at_a.zone", F.col("at_b.zone").alias("target"))
+            .agg(F.sum(F.expr("if(a = b, 0, weight)")).alias("pull"))
+            .join(self._small(volumes), "target")
+            .groupBy("node", "degree", "zone")
+            .agg(best.target.alias("target"), gain.alias("gain"))
+            .where("gain > 0")
+            .withColumn("rank", F.struct(-F.col("gain").cast("double") / F.col("degree"), "node"))
+        )
+
+    def _granted(self, wishes: DataFrame) -> DataFrame:
+        """The ``node`` and ``target`` of the wishes that no choice among better ones can spoil.
+
+        A move loses from each node that leaves or enters the same zone as it does, and from each
+        neighbour that leaves its target or enters its old zone.
+        """
+        crossing = F.expr("int(at_a.target = at_b.zone) + int(at_a.zone = at_b.target)")
+        missed = (
+            self._with_ends(wishes)
+            .where("at_b.rank < at_a.rank")
+            .groupBy(F.col("a").alias("node"))
+            .agg(F.sum(F.col("weight") * crossing).alias("missed"))
+        )
+        for zone, name in (("zone", "leaving"), ("target", "entering")):
+            queue = Sequences.of(wishes, [zone], ["rank"], at_most=self._nodes)
+            scanned = queue.scan(**{name: running_sum(F.col("degree"))})
+            wishes = scanned.rows.select(*wishes.columns, name)
+        company = _product(F.col("degree"), F.expr("leaving + entering - 2 * degree"))
+        loss = company + _product(F.coalesce("missed", F.lit(0)), F.lit(self._volume))
+        judged = wishes.join(self._small(missed), "node", "left")
+        return judged.where(F.col("gain") > loss).select("node", "target")
+
+    def _with_ends(self, nodes: DataFrame) -> DataFrame:
+        """The arcs between some nodes, with the row of each end as ``at_a`` and ``at_b``."""
+        arcs = self._arcs
         for end in ("a", "b"):
-            named = ends.toDF(end, f"zone_{end}", f"volume_{end}")
-            arcs = arcs.join(broadcast_if_small(named, self.size), end)
+            rows = nodes.select(F.col("node").alias(end), F.struct("*").alias(f"at_{end}"))
+            arcs = arcs.join(self._small(rows), end)
         return arcs
 
-    def modularity(self, zones: DataFrame) -> float:
-        inner = (F.col("zone_a") == F.col("zone_b")).cast("int")
-        surplus = F.col("weight") * (inner - F.col("volume_a") / self.volume)
-        return self.with_zones(zones).agg(F.sum(surplus)).first()[0] / self.volume
+    def _small(self, per_node: DataFrame) -> DataFrame:
+        return broadcast_if_small(per_node, self._nodes)
 
-    def improve(self, zones: DataFrame) -> DataFrame | None:
-        """Move nodes until no move gains; ``None`` if none did from the start."""
-        volume, improved = self.volume, None
-        while True:
-            proposals = materialize_sized(
-                self.with_zones(zones)
-                .withColumn("block", F.pmod(F.xxhash64("a"), self.blocks))
-                .repartition(self.blocks, "block")
-                .groupBy("block")
-                .applyInPandas(lambda arcs: _move_nodes(arcs, volume), _PROPOSAL)
-            )
-            best = proposals.agg(F.max(F.struct("gain", "block"))).first()[0]
-            if not (best and best.gain):
-                return improved
-            moved = proposals.select("node", "degree", "zone")
-            if self.blocks == 1:
-                return moved
-            if self.modularity(moved) - self.modularity(zones) < best.gain:
-                in_best = F.col("block") == best.block
-                zone = F.when(in_best, F.col("zone")).otherwise(F.col("before"))
-                moved = proposals.select("node", "degree", zone.alias("zone"))
-            zones = improved = moved
-
-
-def _move_nodes(arcs: pd.DataFrame, total_volume: int) -> pd.DataFrame:
-    """Sweep over one block's nodes until each is in its best zone."""
-    zone, volume, degree, links = {}, {}, Counter(), defaultdict(list)
-    for arc in arcs.itertuples():
-        zone[arc.a], volume[arc.zone_a] = arc.zone_a, arc.volume_a
-        zone[arc.b], volume[arc.zone_b] = arc.zone_b, arc.volume_b
-        degree[arc.a] += arc.weight
-        if arc.a != arc.b:
-            links[arc.a].append((arc.b, arc.weight))
-
-    before, gain, gain_before_sweep = dict(zone), 0, None
-    while gain != gain_before_sweep:
-        gain_before_sweep = gain
-        for node in sorted(degree, key=lambda node: (-degree[node], node)):
-            volume[zone[node]] -= degree[node]
-            pull = Counter({zone[node]: 0})
-            for other, weight in links[node]:
-                pull[zone[other]] += weight
-            # Whole numbers, so that ties are exact and the sweeps must come to an end.
-            merit = {z: pull[z] * total_volume - degree[node] * volume[z] for z in pull}
-            best = max(merit, key=lambda z: (merit[z], z == zone[node], z))
-            gain += merit[best] - merit[zone[node]]
-            zone[node] = best
-            volume[best] += degree[node]
-
-    summary = (arcs["block"].iloc[0], 2 * gain / total_volume**2)
-    return pd.DataFrame([(n, degree[n], before[n], zone[n], *summary) for n in degree])
+
+def _product(a: Column, b: Column) -> Column:
+    """The product of two counts, which may not fit into 64 bits."""
+    return a.cast("decimal(18, 0)") * b.cast("decimal(18, 0)")

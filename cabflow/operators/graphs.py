@@ -18,13 +18,16 @@ _STEPS_PER_CHECKPOINT = 6
 _HUB = -(2**63)
 _HUB_OUTFLOW = 0.75
 
+# Jumps reach the hub through so many relays, numbered after it, so that no task gathers them all.
+_RELAYS = 1024
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The ``score`` of each ``node``, for edges of a ``weight`` from ``source`` to ``target``.
 
     Nodes are integers. Jumps, and the score of nodes without outgoing edges, spread evenly. They
-    pass through one extra node, so that a step is a plain join and needs no global sum. Loops only
-    slow the walk down, so they are left out of it and restored at the end.
+    pass through a few extra nodes, so that a step is a plain join and needs no global sum. Loops
+    only slow the walk down, so they are left out of it and restored at the end.
 
     If a step changes no node by more than some share of what jumps bring it, every node is within
     that share of the fixed point. ``tolerance`` therefore bounds the relative error of each score.
@@ -43,15 +46,18 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
 
     following = (damping * weight / out / F.col("leaving")).alias("share")
     jumping = F.when(out > 0, (1 - damping) / F.col("leaving")).otherwise(1.0)
+    relay = hub + 1 + F.pmod(F.xxhash64(source), _RELAYS)
+    relays = nodes.select(relay.alias("source")).distinct()
     links = (
         edges.where(~is_loop)
         .join(nodes, "source")
         .select(source, "target", following)
-        .union(nodes.select(source, hub, jumping))
+        .union(nodes.select(source, relay, jumping))
+        .union(relays.select(source, hub, F.lit(1.0)))
         .union(nodes.select(hub, source, F.lit(_HUB_OUTFLOW / size)))
         .union(edges.sparkSession.range(1).select(hub, hub, F.lit(1 - _HUB_OUTFLOW)))
         # A loop without a share tells each node its previous flow.
-        .union(nodes.select(source, source, F.lit(0.0)))
+        .union(nodes.select(source).union(relays).select(source, source, F.lit(0.0)))
     )
     # Laid out by target, the links stay where they are for as long as the flows are broadcast.
     parts = max(math.ceil(edges.count() / max_group_rows(edges.sparkSession)), 2)
@@ -71,7 +77,7 @@ def _steady_flows(links: DataFrame, size: int, tolerance: float) -> DataFrame:
         F.max(F.when(is_loop, flow)).alias("before"),
     ]
     checks = [
-        F.max(F.when(source != _HUB, F.abs(flow - F.col("before"))).otherwise(0)),
+        F.max(F.when(source > _HUB + _RELAYS, F.abs(flow - F.col("before"))).otherwise(0)),
         F.max(F.when(source == _HUB, F.col("before") * _HUB_OUTFLOW / size)),
     ]
     flows = links.where(is_loop).select(source, F.lit(1.0).alias("flow"))
