@@ -24,5 +24,5 @@ def flow_communities(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def common_routes(spark: SparkSession, dataset: str) -> DataFrame:
-    """Group the moves that follow nearly the same path, with a representative for each group."""
+    """Give every move the route that it shares with others, and every route a representative."""
     return routes.common_routes(trips(spark, dataset, spread=True))

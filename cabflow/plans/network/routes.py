@@ -1,9 +1,10 @@
 """The corridors that taxis use: groups of moves along nearly the same path.
 
 A move is reduced to a few waypoints at equal shares of its length, so its speed and its stops do
-not matter. Moves whose waypoints all fall into the same grid cells take the same route. A cell
-border can part two close paths, so every move is hashed on several shifted grids and joins the
-fullest of its buckets. No two moves are ever compared.
+not matter. Moves whose waypoints all fall into the same grid cells take the same route, and the
+shorter a move is, the finer are its cells. A cell border can part two close paths, so every move is
+hashed on several shifted grids and joins the fullest of its buckets. A move that is left alone
+there follows a move with which it shares another bucket. No two moves are ever compared.
 """
 
 from __future__ import annotations
@@ -17,49 +18,60 @@ from cabflow.functions.arrays import array_sum, evaluated_once, largest_magnitud
 from cabflow.functions.geo import on_map
 from cabflow.operators import outlines
 from cabflow.operators.joins import measured
-from cabflow.operators.stored_trips import is_usable_move, with_points
+from cabflow.operators.stored_trips import is_move, with_points
 from cabflow.plans.indicators.flows import has_plausible_time
-from cabflow.runtime import materialize
+from cabflow.runtime import lasting, materialize, store, working_data
 
+ON_ROUTE, ALONE, OFF_MAP, IMPLAUSIBLE = "on route", "alone", "off the map", "implausible time"
+
+_MOVE = ["id", "trip_date", "start_time", "total_distance", "total_time", "points"]
 _SHARES_OF_LENGTH = [0.0, 0.25, 0.5, 0.75, 1.0]
 _COORDINATES = 2 * len(_SHARES_OF_LENGTH)
 _GRIDS = 12
 
+# No cell is finer than the error of a position.
+_FINEST_METRES = 30
+
+
+def assign_routes(trips: DataFrame, cell_metres: float = 600) -> DataFrame:
+    """Every distinct readable move, with its number of ``copies``, ``route_id`` and ``status``.
 
-def assign_routes(trips: DataFrame, cell_metres: float = 600, min_km: float = 1) -> DataFrame:
-    """The distinct plausible moves of at least ``min_km``, each with its ``route_id``.
+    The id is null unless the status is :data:`ON_ROUTE`. A move is :data:`ALONE` only if it shares
+    no bucket with any other.
 
-    Two moves of one route are less than ``cell_metres`` apart on both axes at every waypoint. The
-    id is null for a move that shares no bucket with another.
+    Args:
+        cell_metres: the widest cell. None is wider than about half the length of its move.
     """
-    move = ["id", "trip_date", "start_time", "total_distance", "total_time", "points"]
-    long_enough = is_usable_move() & has_plausible_time() & (F.col("total_distance") >= min_km)
     points = F.col("points")
-    moves = materialize(
-        with_points(trips.where(long_enough))
-        .where(on_map(largest_magnitude(points["lat"]), largest_magnitude(points["lon"])))
-        .select(*move)
-        .distinct()
+    mapped = on_map(largest_magnitude(points["lat"]), largest_magnitude(points["lon"]))
+    status = F.when(~mapped, OFF_MAP).when(~has_plausible_time(), IMPLAUSIBLE).alias("status")
+    readable = with_points(trips.where(is_move())).groupBy(*_MOVE, status)
+    distinct = readable.agg(F.count("*").alias("copies"))
+    traced = (
+        distinct.where("status IS NULL")
         .withColumn("waypoints", evaluated_once(outlines.waypoints(points, _SHARES_OF_LENGTH)))
-        .select(*move, "waypoints", _buckets(F.col("waypoints"), cell_metres).alias("buckets"))
-        .withColumn("shape", F.xxhash64("buckets"))
+        .unionByName(distinct.where("status IS NOT NULL"), allowMissingColumns=True)
+        .withColumn("shape", F.xxhash64("points", "total_distance", "status"))
     )
-    hashed = moves.select("shape", F.explode("buckets").alias("bucket"))
-    shared = hashed.groupBy("bucket").count().where(F.col("count") > 1)
-    fullest = F.max_by("bucket", F.struct("count", "bucket")).alias("route_id")
-    choices = hashed.distinct().join(shared, "bucket").groupBy("shape").agg(fullest)
-    return moves.join(choices, "shape", "left").select(*move, "waypoints", "route_id")
+    with working_data():
+        moves = materialize(traced)
+        routes = _choose_routes(_buckets(moves.where("status IS NULL"), cell_metres))
+        found = F.when(F.isnull("route_id"), ALONE).otherwise(ON_ROUTE)
+        return lasting(
+            moves.join(routes, "shape", "left")
+            .withColumn("status", F.coalesce("status", found))
+            .select(*_MOVE, "copies", "waypoints", "route_id", "status")
+        )
 
 
-def common_routes(trips: DataFrame, min_moves: int = 2) -> DataFrame:
-    """One row per route of :func:`assign_routes` that at least ``min_moves`` moves take.
+def describe_routes(assigned: DataFrame) -> DataFrame:
+    """One row per route of :func:`assign_routes`.
 
     Its representative is the move closest to the route's mean waypoints, given by ``id``,
     ``trip_date``, ``start_time`` and ``points``. ``spread_metres`` is the root mean squared
     distance of all members' waypoints from that mean.
     """
-    members = materialize(assign_routes(trips).where(F.col("route_id").isNotNull()))
-    waypoints = F.col("waypoints")
+    members, waypoints = assigned.where(F.col("route_id").isNotNull()), F.col("waypoints")
     routes = members.groupBy("route_id").agg(
         F.count("*").alias("moves"),
         F.count_distinct("id").alias("vehicles"),
@@ -67,7 +79,7 @@ def common_routes(trips: DataFrame, min_moves: int = 2) -> DataFrame:
         F.avg("total_time").alias("mean_minutes"),
         F.array(*(F.avg(waypoints[i]) for i in range(_COORDINATES))).alias("mean_waypoints"),
     )
-    routes = measured(routes.where(F.col("moves") >= min_moves))
+    routes = measured(routes)
 
     squares = array_sum(F.zip_with(waypoints, "mean_waypoints", lambda a, b: (a - b) * (a - b)))
     offset = F.sqrt(squares / len(_SHARES_OF_LENGTH))
@@ -85,11 +97,64 @@ def common_routes(trips: DataFrame, min_moves: int = 2) -> DataFrame:
     return shapes.join(routes, "route_id").select(*totals, *best)
 
 
-def _buckets(waypoints: Column, cell_metres: float) -> Column:
-    shifts = random.Random(0)
+def common_routes(trips: DataFrame) -> DataFrame:
+    """One row per move of :func:`assign_routes`, with the figures of its route.
+
+    The move that ``is_representative`` of a route also carries the ``route_points`` to draw.
+    """
+    assigned, identity = assign_routes(trips), ("id", "trip_date", "start_time", "points")
+    described = describe_routes(assigned).withColumn("representative", F.xxhash64(*identity))
+    chosen = F.col("representative").eqNullSafe(F.xxhash64(*identity))
+    figures = ("moves", "vehicles", "mean_km", "mean_minutes", "spread_metres")
+    return assigned.join(measured(described.drop(*identity)), "route_id", "left").select(
+        *_MOVE[:-1],
+        "copies",
+        "status",
+        "route_id",
+        *(F.col(name).alias(f"route_{name}") for name in figures),
+        chosen.alias("is_representative"),
+        F.when(chosen, F.col("points")).alias("route_points"),
+    )
+
+
+def _buckets(moves: DataFrame, cell_metres: float) -> DataFrame:
+    """For each ``shape``, its number of ``moves`` and its ``bucket`` on every grid."""
+    pick = random.Random(0)
+    grids = F.lit([[pick.random() for _ in range(_COORDINATES + 1)] for _ in range(_GRIDS)])
+    shifts, half_length = F.col("shifts"), F.greatest(F.col("total_distance") * 500, F.lit(1))
+    # Widths double in steps, and each grid takes its steps at other lengths.
+    stepped = F.pow(2, F.round(F.log2(half_length) + shifts[0]) - shifts[0])
+    width = F.least(F.greatest(stepped, F.lit(_FINEST_METRES)), F.lit(cell_metres))
+    cells = (
+        F.floor(F.col("waypoints")[i] / F.col("width") + shifts[i + 1]) for i in range(_COORDINATES)
+    )
+    return (
+        moves.withColumn("shifts", F.explode(grids))
+        .withColumn("width", width)
+        .groupBy("shape", F.xxhash64(shifts[0], "width", *cells).alias("bucket"))
+        .agg(F.count("*").alias("moves"))
+    )
 
-    def bucket(grid: int) -> Column:
-        cells = (F.floor(waypoints[i] / cell_metres + shifts.random()) for i in range(_COORDINATES))
-        return F.xxhash64(F.lit(grid), *cells)
 
-    return F.array(*map(bucket, range(_GRIDS)))
+def _choose_routes(buckets: DataFrame) -> DataFrame:
+    """The ``route_id`` of each ``shape`` that shares a bucket with another move."""
+
+    def with_company(rows: DataFrame, key: str) -> DataFrame:
+        sizes = rows.groupBy(key).agg(F.sum("moves").alias("size"))
+        return rows.join(measured(sizes.where("size > 1")), key)
+
+    def largest(key: str) -> Column:
+        return F.max(F.struct("size", F.col(key).alias("route_id"))).alias("best")
+
+    routes = buckets.limit(0).select("shape", F.col("bucket").alias("route_id"))
+    buckets = store(buckets)
+    while not (buckets := store(with_company(buckets.drop("size"), "bucket"))).isEmpty():
+        chosen = buckets.groupBy("shape", "moves").agg(largest("bucket"))
+        founders = with_company(chosen.select("shape", "moves", "best.route_id"), "route_id")
+        taken = buckets.drop("size").join(founders, "shape")
+        nearby = taken.groupBy("bucket").agg(largest("route_id"))
+        stranded = buckets.join(founders, "shape", "anti").join(nearby, "bucket")
+        followers = stranded.groupBy("shape").agg(F.max("best")["route_id"])
+        settled = store(founders.select("shape", "route_id").union(followers))
+        routes, buckets = routes.union(settled), buckets.join(settled, "shape", "anti")
+    return routes

@@ -2,13 +2,16 @@
 
 Each ping predicts, from its speed, heading and reporting period, where and when the same tracker
 reports next. It is linked to the ping that fits that prediction best, unless another ping fits it
-better still. Pings that are left over try again, at last also across missed reports. The chains of
-links are the tracks.
+better still. Pings that are left over try again, also across missed reports, until no link is
+added. A chain that ends is then joined to one that begins on the same spot within the hour; later
+or elsewhere, that is more often another car than not. The chains of links are the tracks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +30,27 @@ from cabflow.runtime import materialize
 
 _AXES = ("x", "y", "t")
 
-# Being a second off schedule is as bad a fit as being this many metres off the prediction.
-_METRES_PER_SECOND = 25
 
-# The worst fit that each attempt accepts. Most pings are linked by the first and cheapest.
-_CLOSE_FIT, _LOOSE_FIT, _LAST_FIT = 200, 700, 1200
+class _Attempt(NamedTuple):
+    """What a report's successor may look like.
+
+    Attributes:
+        worst_fit: how far it may be from the prediction, in metres.
+        waits: the seconds after which it is expected; by default the tracker's reporting period.
+        metres_per_second: how many metres off the prediction are as bad as a second off schedule.
+    """
+
+    worst_fit: float
+    waits: Sequence[int] = ()
+    metres_per_second: float = 25.0
 
-# The seconds to the next report that the last attempt allows for.
-_LONGER_WAITS = [SECONDS_RUNNING * periods for periods in range(1, 7)]
+
+# Most pings are linked by the first and cheapest attempt.
+_CLOSE, _LOOSE = _Attempt(200), _Attempt(700)
+_MISSED_REPORTS = _Attempt(1200, [SECONDS_RUNNING * periods for periods in range(1, 7)])
+
+# A car that has not moved is found again within the error of a position.
+_LONG_SILENCE = _Attempt(18, [0], metres_per_second=0.005)
 
 
 def split_shared_tracks(pings: DataFrame) -> DataFrame:
@@ -63,14 +79,15 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     reports = materialize(numbered.rows)
 
     mapped = reports.where(on_map(F.col("lat"), F.col("lon")))
-    on_schedule = [reporting_period(~F.col("engine_acc").eqNullSafe(0))]
-    links = materialize(_link(mapped, mapped, on_schedule, _CLOSE_FIT))
-    for attempt in ((on_schedule, _LOOSE_FIT), (_LONGER_WAITS, _LAST_FIT)):
-        ends, starts = (
-            mapped.join(links.withColumnRenamed(side, "node"), [*VEHICLE_DAY, "node"], "anti")
-            for side in ("a", "b")
-        )
-        links = materialize(links.union(_link(materialize(ends), materialize(starts), *attempt)))
+    linker = _Linker(mapped)
+    linker.link(_CLOSE)
+    linker.link(_LOOSE)
+    while linker.link(_MISSED_REPORTS):
+        pass
+    linker.set_lone_reports_aside()
+    while linker.link(_LONG_SILENCE):
+        pass
+    links = materialize(reduce(DataFrame.union, linker.links))
 
     chains = reports.join(connected_components(links, VEHICLE_DAY), [*VEHICLE_DAY, "node"], "left")
     track_id = F.concat_ws("/", "id", "trip_date", F.coalesce("component", "node"))
@@ -78,19 +95,44 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     return usable.join(tracks, [*VEHICLE_DAY, *report]).select("track_id", *pings.columns)
 
 
-def _link(
-    ends: DataFrame, starts: DataFrame, waits: Sequence[Column | int], worst_fit: float
-) -> DataFrame:
+class _Linker:
+    """The ``links`` found so far, and the reports that still lack a successor or a predecessor."""
+
+    def __init__(self, reports: DataFrame) -> None:
+        self.links: list[DataFrame] = []
+        self._ends = self._starts = reports
+
+    def link(self, attempt: _Attempt) -> bool:
+        """Add the links that an attempt finds, and tell whether there were any."""
+        self.links.append(new := materialize(_best_pairs(self._ends, self._starts, attempt)))
+        if new.isEmpty():
+            return False
+        self._ends = _without(self._ends, new.withColumnRenamed("a", "node"))
+        self._starts = _without(self._starts, new.withColumnRenamed("b", "node"))
+        return True
+
+    def set_lone_reports_aside(self) -> None:
+        """A report that fits none in the minutes around it is most likely a spike."""
+        ends, starts = self._ends, self._starts
+        self._ends, self._starts = _without(ends, starts), _without(starts, ends)
+
+
+def _without(reports: DataFrame, others: DataFrame) -> DataFrame:
+    return materialize(reports.join(others, [*VEHICLE_DAY, "node"], "anti"))
+
+
+def _best_pairs(ends: DataFrame, starts: DataFrame, attempt: _Attempt) -> DataFrame:
     """Pair reports ``a`` that lack a successor with reports ``b`` that lack a predecessor."""
+    waits = attempt.waits or [reporting_period(~F.col("engine_acc").eqNullSafe(0))]
     probes = ends.withColumn("wait", F.explode(F.array(*map(F.lit, waits)))).select(
-        *VEHICLE_DAY, _expected_after(F.col("wait")).alias("probe")
+        *VEHICLE_DAY, _expected_after(F.col("wait"), attempt).alias("probe")
     )
-    targets = starts.select(*VEHICLE_DAY, _expected_after(F.lit(0)).alias("target"))
+    targets = starts.select(*VEHICLE_DAY, _expected_after(F.lit(0), attempt).alias("target"))
 
     probe, target = F.col("probe"), F.col("target")
     elapsed = target["second"] - probe["second"]
     plausible = (elapsed > 0) & (distance_km(probe, target) * 3600 < elapsed * MAX_PLAUSIBLE_KMH)
-    radii = search_radii(probes, targets, VEHICLE_DAY, _AXES, worst_fit, finest=1.0)
+    radii = search_radii(probes, targets, VEHICLE_DAY, _AXES, attempt.worst_fit, finest=1.0)
     fit = record(misfit=F.col("distance"), a=probe["node"], b=target["node"]).alias("fit")
     fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, plausible).select("probe.*", fit)
     for side in ("a", "b"):
@@ -98,7 +140,7 @@ def _link(
     return fits.select(*VEHICLE_DAY, "fit.a", "fit.b")
 
 
-def _expected_after(seconds: Column) -> Column:
+def _expected_after(seconds: Column, attempt: _Attempt) -> Column:
     """A report moved on in time, and along its course for as long as that can be trusted."""
     metres = F.col("speed") / 3.6 * F.least(seconds, F.lit(SECONDS_RUNNING))
     east, north = (F.coalesce(metres * f(F.radians("heading")), F.lit(0.0)) for f in (F.sin, F.cos))
@@ -106,5 +148,5 @@ def _expected_after(seconds: Column) -> Column:
         *(*VEHICLE_DAY, "node", "second", "lat", "lon"),
         (mercator_x(F.col("lon")) + east).alias("x"),
         (mercator_y(F.col("lat")) + north).alias("y"),
-        ((F.col("second") + seconds) * float(_METRES_PER_SECOND)).alias("t"),
+        ((F.col("second") + seconds) * attempt.metres_per_second).alias("t"),
     )

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cabflow.operators.communities import modular_zones
 from cabflow.operators.graphs import follow_pointers, pagerank
-from cabflow.plans.inputs import pings, rides
+from cabflow.operators.stored_trips import is_move, with_points
+from cabflow.plans.inputs import pings, rides, trips
 from cabflow.plans.network import queries, routes, structure
 from cabflow.plans.tracks import quality, shared_ids
 from tests.compare import defined_result, run_sql
@@ -67,7 +68,7 @@ def checked_modularity(weights: Counter, zones: dict) -> float:
     return np.trace(between)
 
 
-def test_service_zones_are_a_repeatable_local_optimum(spark, medium):
+def test_service_zones_are_a_repeatable_local_optimum(spark, medium, request):
     pairs = run_sql(
         medium,
         """SELECT [origin_province, origin_district, origin_sub_district] AS a,
@@ -78,11 +79,12 @@ def test_service_zones_are_a_repeatable_local_optimum(spark, medium):
     found = sorted(queries.flow_communities(spark, medium).collect())
     assert {row[:3]: row.rides for row in found} == Counter(end for edge in edges for end in edge)
     assert checked_modularity(Counter(edges), {row[:3]: row.zone for row in found}) >= 0.08
+    request.getfixturevalue("tight_limits")
     reshuffled = rides(spark, medium).repartition(5)
     assert sorted(structure.flow_communities(reshuffled).collect()) == found
 
 
-def test_zones_of_a_graph_that_needs_several_blocks(spark, tight_limits):
+def test_three_linked_cliques_are_three_zones(spark, tight_limits):
     weights = Counter((a, b) for a in range(21) for b in range(a) if a // 7 == b // 7 or a == b + 7)
     edges = spark.createDataFrame([(*edge, 1) for edge in weights], "a long, b long, weight long")
     zones = dict(modular_zones(edges).select("node", "zone").collect())
@@ -109,15 +111,58 @@ def test_moves_are_grouped_by_path_and_direction_but_not_by_pace(spark):
             moves.append(move(number * 1000, driven, step=60 + 10 * number, id=name))
 
     found = routes.common_routes(frame(spark, "trip_archive", moves + moves[1:3])).collect()
-    assert sorted((row.id, row.moves, row.vehicles) for row in found) == [
+    assert Counter((row.id, row.status) for row in found) == {
+        ("alone", routes.ALONE): 1,
+        **{(name, routes.ON_ROUTE): 6 for name in paths},
+    }
+    assert len({(row.id, row.route_id) for row in found}) == 4
+    shown = [row for row in found if row.is_representative]
+    assert sorted((row.id, row.route_moves, row.route_vehicles) for row in shown) == [
         (name, 6, 1) for name in sorted(paths)
     ]
-    assert all(row.spread_metres < 30 and len(row.points) >= 5 for row in found)
+    assert all(row.route_spread_metres < 30 and len(row.route_points) >= 5 for row in shown)
+
+
+def test_short_moves_have_routes_of_their_own(spark):
+    ends = {"north": (LAT + 0.002, LON), "east": (LAT, LON + 0.002)}
+    moves = [move(n, [(LAT, LON), end], id=name) for name, end in ends.items() for n in (0, 100)]
+    moves.append(move(0, [(LAT, LON), (95.0, LON)], id="lost"))
+    moves.append(move(0, [(LAT, LON)] * 2, step=0, id="idle"))
+    found = routes.assign_routes(frame(spark, "trip_archive", moves)).collect()
+    assert len({row.route_id for row in found if row.id in ends} - {None}) == 2
+    assert {(row.id, row.status) for row in found if row.route_id is None} == {
+        ("lost", routes.OFF_MAP),
+        ("idle", routes.IMPLAUSIBLE),
+    }
+
+
+def test_every_readable_move_is_on_a_shared_route_or_marked(spark, small):
+    found = queries.common_routes(spark, small).collect()
+    readable = with_points(trips(spark, small).where(is_move()))
+    assert sum(row.copies for row in found) == readable.count()
+    assert all((row.route_id is None) == (row.status != routes.ON_ROUTE) for row in found)
+    sizes = Counter(row.route_id for row in found if row.route_id is not None)
+    assert sizes == {row.route_id: row.route_moves for row in found if row.is_representative}
+    assert min(sizes.values()) == 2
+
+
+def merged_cars(spark, dataset):
+    cars = pings(spark, dataset).where(~F.col("vehicle_id").rlike("^A+$"))
+    return cars.withColumn("car", F.col("vehicle_id")).withColumn("vehicle_id", F.lit("shared"))
+
+
+def test_many_merged_cars_give_about_one_track_per_car_and_day(spark, medium):
+    split = shared_ids.split_tracks(merged_cars(spark, medium)).toArrow().to_pandas()
+    car_days = split.groupby(["car", split["date_time"].dt.date]).ngroups
+    tracks = split.groupby("track_id")["car"].agg(["size", "nunique"])
+    main_cars = split.groupby(["track_id", "car"]).size().groupby("track_id").max()
+    assert (tracks["size"] > 1).sum() <= 1.3 * car_days and len(tracks) <= 1.9 * car_days
+    assert tracks["size"][tracks["nunique"] > 1].sum() <= 0.2 * len(split)
+    assert main_cars.sum() >= 0.93 * len(split)
 
 
 def test_cars_merged_under_one_id_are_told_apart_again(spark, small):
-    cars = pings(spark, small).where(~F.col("vehicle_id").rlike("^A+$"))
-    merged = cars.withColumn("car", F.col("vehicle_id")).withColumn("vehicle_id", F.lit("shared"))
+    merged = merged_cars(spark, small)
     split = shared_ids.split_shared_tracks(merged)
     rows = sorted(split.select("track_id", "date_time", "car").collect())
 
