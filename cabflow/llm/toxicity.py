@@ -55,7 +55,10 @@ _CLOSING_QUOTE = "[\"'”’“«»]$"
 _SEPARATORS = b",;:.?/|()[]{}<>-_=+"
 _TRIMMED = string.punctuation + "“”‘’„«»¿¡…"
 
-_SHORTEST_STEM = 4
+_SHORTEST_STEM = 3
+
+# Log-likelihood ratios from which a term is suspect, and from which chance cannot explain it.
+_SUSPECT, _CERTAIN = 6, 15
 
 
 @dataclass(frozen=True)
@@ -211,27 +214,32 @@ def _summed(counts: DataFrame, key: str, *more: Column) -> DataFrame:
 def _choose_terms(examples: DataFrame, counts: DataFrame, limit: int) -> list[str]:
     """The words and stems that explain best why the toxic examples are toxic.
 
-    Copies of one toxic text make all its rare words look guilty. So each toxic example votes only
-    for those of its terms whose evidence is near that of its strongest, and two votes are needed.
+    Copies of one toxic text make all its rare words look guilty. So a term must be *leading*, with
+    evidence near that of the strongest term, in two examples. A weaker one counts only if it is
+    certain and its examples mostly differ in their leading words. A stem does not count if most of
+    its words have a better term.
     """
-    toxic_texts = examples.where("toxic = 1")
-    words = map_slices(toxic_texts, ["doc_id"], _list_words, {"word": "string"})
-    strongest = F.max("evidence").over(Window.partitionBy("doc_id"))
-    voted = (
+    words = map_slices(examples.where("toxic = 1"), ["doc_id"], _list_words, {"word": "string"})
+    example = Window.partitionBy("doc_id")
+    company = F.bit_xor(F.when(F.col("leading"), F.xxhash64("word"))).over(example)
+    varied = 2 * F.count_distinct("company") > F.count("*")
+    accepted = (F.count_if("leading") >= 2) | (varied & (F.col("evidence") >= _CERTAIN))
+    chosen = (
         words.join(measured(_suspects(counts)), "word")
-        .withColumn("strongest", strongest)
-        .where(3 * F.col("evidence") >= F.col("strongest"))
-        .groupBy("term")
-        .count()
-        .where("count >= 2")
+        .withColumn("leading", 3 * F.col("evidence") >= F.max("evidence").over(example))
+        .withColumn("company", company)
+        .groupBy("term", "evidence", "support")
+        .agg((accepted & (2 * F.count("*") > F.col("support"))).alias("accepted"))
+        .where("accepted")
     )
-    return [row.term for row in voted.orderBy(F.desc("count"), "term").limit(limit).collect()]
+    return [row.term for row in chosen.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
 
 
 def _suspects(counts: DataFrame) -> DataFrame:
     """Each ``word`` that leans to toxic examples, with its ``term`` of the best ``evidence``.
 
-    The term is the word or one of its stems. Evidence is a log-likelihood ratio.
+    The term is the word, or a stem that it shares with others. Evidence is a log-likelihood ratio,
+    and ``support`` counts the term's occurrences in toxic examples.
     """
     all_toxic, all_clean = (n or 0 for n in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = (all_toxic + 1) / (all_toxic + all_clean + 2)
@@ -247,15 +255,16 @@ def _suspects(counts: DataFrame) -> DataFrame:
     evidence = toxic * (F.log(precision) - math.log(usual)) + F.coalesce(
         clean * (F.log(1 - precision) - math.log(1 - usual)), F.lit(0)
     )
-    varied = ~F.col("term").endswith(WILDCARD) | (F.col("forms") >= 3)
+    inflected = (F.count_if(toxic > 0) >= 3) & (F.sum(toxic) >= 1.5 * F.max(toxic))
     leaning = (
-        _summed(terms, "term", F.count_if(toxic > 0).alias("forms"))
-        .where(varied & (precision >= (1 + usual) / 2) & (evidence >= 6))
-        .select("term", evidence.alias("evidence"))
+        _summed(terms, "term", inflected.alias("inflected"))
+        .where(F.col("inflected") | ~F.col("term").endswith(WILDCARD))
+        .where((precision >= (1 + usual) / 2) & (evidence >= _SUSPECT))
+        .select("term", evidence.alias("evidence"), toxic.alias("support"))
     )
-    best = F.max(F.struct("evidence", F.length("term").alias("size"), "term")).alias("best")
+    best = F.max(F.struct("evidence", F.length("term").alias("size"), "term", "support"))
     matched = terms.where(toxic > 0).join(measured(leaning), "term")
-    return matched.groupBy("word").agg(best).select("word", "best.term", "best.evidence")
+    return matched.groupBy("word").agg(best.alias("best")).select("word", "best.*")
 
 
 def _harmless_words(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
