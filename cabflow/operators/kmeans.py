@@ -1,24 +1,28 @@
-"""Weighted k-means that gives the same, non-empty clusters for the same points."""
+"""Weighted k-means that gives the same, non-empty clusters for the same points.
+
+Seeding follows Bahmani et al., "Scalable K-Means++" (2012). Every draw is made from a hash of the
+vectors themselves, so neither the partitioning nor any setting can change the result.
+"""
 
 from __future__ import annotations
 
 import json
 import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from cabflow.functions.arrays import array_sum, evaluated_once
-from cabflow.runtime import materialize, max_group_rows
+from cabflow.runtime import materialize, working_data
 
 Centres = list[list[float]]
 
-_LEAST_PARTS = 4
+# Seeds are chosen among this many lots of candidates, each with so many per wanted centre.
+_LOTS, _CANDIDATES_PER_CENTRE = 3, 4
 
 
-def fit_centres(points: DataFrame, k: int, tolerance: float, attempts: int = 1) -> Centres:
+def fit_centres(points: DataFrame, k: int, tolerance: float, attempts: int = 20) -> Centres:
     """``k`` centres, in sorted order, for rows with a ``vector`` array and a ``weight``.
 
     There are fewer only if there are fewer distinct vectors. Every centre is nearest to some
@@ -27,19 +31,15 @@ def fit_centres(points: DataFrame, k: int, tolerance: float, attempts: int = 1)
     Args:
         attempts: how many seedings to try, of which the best is kept.
     """
-    distinct = materialize(points.groupBy("vector").agg(F.sum("weight").alias("weight")))
-    size = distinct.count()
-    if size <= k:
-        return sorted(row.vector for row in distinct.collect())
-
-    # MLlib's seeding depends on how rows are laid out, so the layout is made a function of them.
-    parts = max(math.ceil(size / max_group_rows(points.sparkSession)), _LEAST_PARTS)
-    arranged = materialize(distinct.repartition(parts, "vector").sortWithinPartitions("vector"))
-    features = arranged.withColumn("features", array_to_vector("vector"))
-    learner = KMeans(k=k, weightCol="weight", tol=tolerance, maxIter=100)
-    models = [learner.setSeed(seed).fit(features) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return _settle(arranged, sorted(c.tolist() for c in best.clusterCenters()), k, tolerance)
+    with working_data():
+        distinct = materialize(points.groupBy("vector").agg(F.sum("weight").alias("weight")))
+        candidates = _draw_candidates(distinct, k * _CANDIDATES_PER_CENTRE)
+        if len(candidates) <= k:
+            return sorted(candidates)
+        cells = _clusters(distinct, candidates)
+        means, weights = (np.array([cell[name] for cell in cells]) for name in ("mean", "weight"))
+        seeds = min(_reduce(means, weights, k, attempt) for attempt in range(attempts))[1]
+        return _settle(distinct, seeds, k, tolerance)
 
 
 def centre_array(centres: Centres) -> Column:
@@ -49,27 +49,65 @@ def centre_array(centres: Centres) -> Column:
 
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
     """Add the nearest ``centre`` by number, the lowest on a tie, and its ``squared_distance``."""
-    distances = F.transform(
-        centre_array(centres),
-        lambda centre: array_sum(F.zip_with("vector", centre, lambda a, b: (a - b) * (a - b))),
-    )
-    least = F.array_min("_distances")
-    nearest = (F.array_position("_distances", least) - 1).cast("int")
-    measured = points.withColumn("_distances", evaluated_once(distances))
-    return measured.withColumns({"centre": nearest, "squared_distance": least}).drop("_distances")
+
+    @F.arrow_udf("centre int, squared_distance double")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        rows = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+        squares = _squared_distances(rows, np.array(centres))
+        found = [squares.argmin(axis=1).astype(np.int32), squares.min(axis=1)]
+        return pa.StructArray.from_arrays(found, ["centre", "squared_distance"])
+
+    return points.select("*", nearest("vector").alias("found")).select(*points.columns, "found.*")
+
+
+def _draw_candidates(points: DataFrame, lot_size: int) -> Centres:
+    """Distinct vectors, drawn by weight and by squared distance from those of earlier lots."""
+    drawn: Centres = []
+    for lot in range(_LOTS):
+        away = assign(points, drawn) if drawn else points.withColumn("squared_distance", F.lit(1))
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(lot), "vector"), 12) + 0.5) / 2.0**52
+        wait = -F.log(uniform) / (F.col("weight") * F.col("squared_distance"))
+        winners = away.where("squared_distance > 0").orderBy(wait, "vector").limit(lot_size)
+        drawn = drawn + [row.vector for row in winners.collect()]
+    return drawn
+
+
+def _reduce(means: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[float, Centres]:
+    """The cost and centres of one k-means++ run on the cells of the candidates."""
+    random, squares, chosen = np.random.default_rng(seed), np.ones((len(means), 1)), []
+    for _ in range(k):
+        chances = weights * squares.min(axis=1)
+        chosen.append((chances / random.exponential(size=len(means))).argmax())
+        squares = _squared_distances(means, means[chosen])
+    centres, cost = means[chosen], math.inf
+    while (lower := weights @ squares.min(axis=1)) < cost:
+        cost, nearest = lower, squares.argmin(axis=1)
+        for centre in np.unique(nearest):
+            centres[centre] = np.average(means[nearest == centre], 0, weights[nearest == centre])
+        squares = _squared_distances(means, centres)
+    return cost, sorted(centres.tolist())
 
 
 def _settle(points: DataFrame, centres: Centres, k: int, tolerance: float) -> Centres:
     """Take Lloyd steps until the centres rest, giving a lost centre the worst-served point."""
-    weight, vector = F.col("weight"), F.col("vector")
-    mean = F.array(*(F.sum(vector[i] * weight) / F.sum(weight) for i in range(len(centres[0]))))
-    worst = F.max(F.struct("squared_distance", "vector"))
     while True:
-        by_centre = assign(points, centres).groupBy("centre")
-        clusters = sorted(by_centre.agg(mean.alias("mean"), worst.alias("worst")).collect())
+        clusters = _clusters(points, centres)
         means = [cluster.mean for cluster in clusters]
         if len(means) < k:
             means.append(max(cluster.worst for cluster in clusters).vector)
         elif max(map(math.dist, centres, means)) <= tolerance:
             return centres
         centres = sorted(means)
+
+
+def _clusters(points: DataFrame, centres: Centres) -> list[Row]:
+    """The ``mean``, ``weight`` and ``worst`` point of each centre that is nearest to any."""
+    weight, vector = F.col("weight"), F.col("vector")
+    mean = F.array(*(F.sum(vector[i] * weight) / F.sum(weight) for i in range(len(centres[0]))))
+    worst = F.max(F.struct("squared_distance", "vector")).alias("worst")
+    by_centre = assign(points, centres).groupBy("centre")
+    return sorted(by_centre.agg(mean.alias("mean"), F.sum(weight).alias("weight"), worst).collect())
+
+
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return sum((own[:, None] - theirs) ** 2 for own, theirs in zip(vectors.T, centres.T))

@@ -41,7 +41,7 @@ def vehicle_work_patterns(
         .where(F.col("rides") >= min_rides)
     )
     equally_weighted = vehicles.withColumn("weight", F.lit(1))
-    centres = fit_centres(equally_weighted, segments, tolerance=1e-6, attempts=3)
+    centres = fit_centres(equally_weighted, segments, tolerance=1e-6)
     segmented = (
         assign(vehicles, centres)
         .select("id", "rides", "vector", "centre")

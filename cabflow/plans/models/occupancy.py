@@ -24,6 +24,9 @@ _MOVE = ["id", "trip_date", "trip_sequence", "passenger"]
 # Waves per day with which the model can follow the rush hours.
 _DAILY_WAVES = (1, 2, 3)
 
+# Only the tolerance ends the fit.
+_NO_LIMIT = 2**31 - 1
+
 
 def driving_features(trips: DataFrame) -> DataFrame:
     """The readable usable moves, with a ``features`` vector that describes how each was driven."""
@@ -62,18 +65,20 @@ def score_occupancy(model: LogisticRegressionModel, moves: DataFrame) -> DataFra
 def infer_occupancy(trips: DataFrame, folder: str) -> DataFrame:
     """Train on all but the latest week, store the model in ``folder``, and score that week with it.
 
-    The report gives the area under the ROC curve. Without both labels to train on, nothing is
-    stored and the probabilities are null.
+    The report gives the area under the ROC curve, and the iterations that the fit needed. Without
+    both labels to train on, nothing is stored and the probabilities are null.
     """
     training, test = split_at(materialize(driving_features(trips)), latest_week(trips))
     if training.select("passenger").distinct().count() < 2:
         return test.select(*_MOVE, F.lit(None).cast("double").alias("busy_probability"))
 
-    learner = LogisticRegression(labelCol="passenger", regParam=1e-3, maxIter=25, tol=1e-4)
-    learner.fit(training).save(f"{folder}/model")
+    learner = LogisticRegression(labelCol="passenger", regParam=1e-3, maxIter=_NO_LIMIT, tol=1e-4)
+    model = learner.fit(training)
+    model.save(f"{folder}/model")
     scored = score_occupancy(LogisticRegressionModel.load(f"{folder}/model"), test)
     roc = BinaryClassificationEvaluator(
         rawPredictionCol="busy_probability", labelCol="passenger", numBins=0
     )
-    write_report(trips.sparkSession, folder, {"area_under_roc": roc.evaluate(scored)})
+    report = {"area_under_roc": roc.evaluate(scored), "iterations": model.summary.totalIterations}
+    write_report(trips.sparkSession, folder, report)
     return scored

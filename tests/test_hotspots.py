@@ -129,7 +129,7 @@ def test_approximate_clusters_lie_between_those_of_both_radii(spark, small):
     assert all(any(r[found == cluster].all() for r in reaches) for cluster in set(found) - {-1})
 
 
-def test_stands_lie_at_the_centre_of_the_pickups_they_serve(spark, medium):
+def test_stands_lie_at_the_centre_of_the_pickups_they_serve(spark, medium, request):
     stands = sorted(queries.plan_taxi_stands(spark, medium).collect())
     sites = [(stand.lat, stand.lon) for stand in stands]
     assert [stand.stand for stand in stands] == list(range(20)) and sites == sorted(set(sites))
@@ -146,6 +146,7 @@ def test_stands_lie_at_the_centre_of_the_pickups_they_serve(spark, medium):
         assert stand.rms_metres == pytest.approx(np.sqrt(np.mean(np.abs(served) ** 2)), abs=1e-3)
     assert np.mean(np.abs(offsets).min(axis=1) ** 2) <= 0.12 * points.var()
 
+    request.getfixturevalue("tight_limits")
     reshuffled = spark.read.parquet(f"{medium}/od_archive.parquet").repartition(7)
     again = sorted(places.plan_taxi_stands(reshuffled, CAPITAL).collect())
     np.testing.assert_allclose(again, stands, rtol=1e-9, atol=1e-6)

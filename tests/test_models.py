@@ -63,7 +63,9 @@ def test_occupancy(spark, medium, archived_trips, tmp_path):
     busy, vacant = (found["busy_probability"][found["passenger"] == n].to_numpy() for n in (1, 0))
     area = (np.sign(busy[:, None] - vacant).mean() + 1) / 2
     assert area >= 0.78
-    assert read_report(spark, str(tmp_path)) == pytest.approx({"area_under_roc": area})
+    report = read_report(spark, str(tmp_path))
+    assert 25 < report.pop("iterations") < 1000
+    assert report == pytest.approx({"area_under_roc": area})
 
 
 def test_without_training_rows_there_is_no_prediction(spark, tmp_path):
@@ -121,7 +123,7 @@ def test_destinations(spark, medium, archived_rides, tmp_path):
     assert sorted(again.drop("actual").collect()) == sorted(scored.drop("actual").collect())
 
 
-def test_work_patterns(spark, medium, archived_rides, tmp_path):
+def test_work_patterns(spark, medium, archived_rides, tmp_path, request):
     found = sorted(queries.vehicle_work_patterns(spark, medium, str(tmp_path)).collect())
     counts = pd.crosstab(archived_rides["id"], archived_rides["origin_hour"])
     counts = counts[counts.sum(axis=1) >= 20]
@@ -136,6 +138,9 @@ def test_work_patterns(spark, medium, archived_rides, tmp_path):
     stored = sorted(spark.read.parquet(str(tmp_path / "segments")).collect())
     np.testing.assert_allclose([row.profile for row in stored], means)
 
+    request.getfixturevalue("tight_limits")
+    assert sorted(queries.vehicle_work_patterns(spark, medium).collect()) == found
+
 
 def test_planted_faults_are_the_unusual_days(spark, tmp_path):
     rng = random.Random(4)
