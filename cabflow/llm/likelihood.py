@@ -36,6 +36,7 @@ SMOOTHING = 0.1
 _PRIOR_PIECES = 1000
 
 _SLICE_BYTES = 6 << 20
+_LONGEST_FREQUENT_WORD = 64
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,8 @@ def _word_score(spark: SparkSession, subwords: Subwords) -> Column:
 
 
 def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
-    """The words from the lowest half-octave of counts on that leaves at most ``limit`` of them."""
+    """The commonest short words, in as many half-octaves of counts as hold at most ``limit``."""
+    words = words.where(F.octet_length("word") <= _LONGEST_FREQUENT_WORD)
     band = F.floor(2 * F.log2("count"))
     lowest, taken = math.inf, 0
     for number, size in sorted(words.groupBy(band).agg(F.count("*")).collect(), reverse=True):
