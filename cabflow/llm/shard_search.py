@@ -11,6 +11,7 @@ A shard may be far larger than memory: excerpts are spooled to a file, and all a
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Iterator
 from typing import IO, NamedTuple
@@ -98,7 +99,11 @@ def _reread(file: IO[bytes]) -> Iterator[_Layout]:
 
 
 def _spell(layouts: Iterator[_Layout], size: int, count: int, window: int, spill: Spill) -> _Words:
-    """The words of all excerpts. Spare words get the symbols from ``count - 1`` down to 0."""
+    """The words of all excerpts. Spare words get the symbols below ``count``, the last one 0.
+
+    Those are scattered: in order, they would form a chain that is induced one suffix at a time.
+    """
+    stride = next(n for n in range(int(0.618 * count), count + 1) if math.gcd(n, count) == 1)
     kinds = np.uint64, np.int64, np.uint8, index_type(count + size)
     words, part, spare = _Words(*(spill.zeros(size, kind) for kind in kinds)), slice(0, 0), count
     for layout in layouts:
@@ -113,13 +118,15 @@ def _spell(layouts: Iterator[_Layout], size: int, count: int, window: int, spill
         words.place[part] = WORD * np.arange(len(shift)) + shift
         spare -= len(starts)
         words.symbols[part] = count
-        words.symbols[part][layout.bounds[1:] - 1] = spare + np.arange(len(starts))[::-1]
+        scattered = spare * stride % count + np.arange(len(starts))[::-1] * stride
+        words.symbols[part][layout.bounds[1:] - 1] = scattered % count
 
     ordered = spill.joined((words.values[part] for part in spill.blocks(size)), size, np.uint64)
     ordered.sort()
     for part in spill.blocks(size):
         filled = words.symbols[part] == count
-        words.symbols[part][filled] += np.searchsorted(ordered, words.values[part][filled])
+        values, which = np.unique(words.values[part][filled], return_inverse=True)
+        words.symbols[part][filled] += np.searchsorted(ordered, values)[which]
     return words
 
 
