@@ -5,10 +5,10 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +27,18 @@ SESSION_SETTINGS = {
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# For each open block of working data, outermost first, the folders that were made in it.
-_WORKING_FOLDERS: ContextVar[tuple[list[Location], ...]] = ContextVar("working", default=())
+
+class _Working(threading.local):
+    """For each open block of working data of a thread, outermost first, the folders made in it."""
+
+    blocks: tuple[list[Location], ...] = ()
+
+    def __reduce__(self) -> tuple:
+        # Code that travels to a task may refer to this module, but has no blocks open there.
+        return type(self), ()
+
+
+_working = _Working()
 
 
 def build_session(name: str = "cabflow", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,7 +88,7 @@ def working_data() -> Iterator[None]:
     """
     made: list[Location] = []
     try:
-        with _open_blocks((*_WORKING_FOLDERS.get(), made)):
+        with _open_blocks((*_working.blocks, made)):
             yield
     finally:
         for folder in made:
@@ -87,7 +97,7 @@ def working_data() -> Iterator[None]:
 
 def lasting(rows: DataFrame) -> DataFrame:
     """:func:`store` the result of the innermost :func:`working_data` block, to outlast it."""
-    with _open_blocks(_WORKING_FOLDERS.get()[:-1]):
+    with _open_blocks(_working.blocks[:-1]):
         return store(rows)
 
 
@@ -114,7 +124,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     # A checkpoint inherits the constraints known of its columns, and Spark 4.1 can fail on those
     # when it is later united with its own source. Generated columns have none.
     saved = rows.selectExpr("inline(array(struct(*)))").checkpoint()
-    if _WORKING_FOLDERS.get():
+    if _working.blocks:
         _note_made(rows.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
     return saved
 
@@ -141,13 +151,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def _open_blocks(blocks: tuple[list[Location], ...]) -> Iterator[None]:
-    token = _WORKING_FOLDERS.set(blocks)
+    before, _working.blocks = _working.blocks, blocks
     try:
         yield
     finally:
-        _WORKING_FOLDERS.reset(token)
+        _working.blocks = before
 
 
 def _note_made(spark: SparkSession, folder: str) -> None:
-    if blocks := _WORKING_FOLDERS.get():
+    if blocks := _working.blocks:
         blocks[-1].append(Location(spark, folder))
