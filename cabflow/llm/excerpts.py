@@ -24,7 +24,8 @@ EXCERPT_FIELDS = {
 }
 
 # What an excerpt is among the others of its slice: the only one with its anchor, the first of
-# several different ones, a further one of those, or equal to an earlier one.
+# several different ones, a further one of those, or equal to an earlier one. An excerpt whose own
+# windows may equal each other is never alone.
 ALONE, WITNESS, RIVAL, COPY = range(4)
 
 _BLOCK_BYTES = 1 << 15
@@ -38,7 +39,7 @@ def cut_excerpts(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Recor
     rows = np.array([row_at[place] for place in sorted(row_at)])
     data, bounds = raw_bytes(batch["text"].take(rows))
 
-    owner, starts, stops, anchors = _runs(data, bounds, window, anchor_bytes)
+    owner, starts, stops, anchors, periodic = _runs(data, bounds, window, anchor_bytes)
     digests = b"".join(map(xxhash.xxh3_128_digest, byte_ranges(data, starts, stops)))
     high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
     excerpts = {
@@ -48,6 +49,7 @@ def cut_excerpts(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Recor
         "anchor": anchors,
         "digest_high": high,
         "digest_low": low,
+        "periodic": periodic,
     }
     excerpts = pick(excerpts, np.lexsort((high, anchors)))
     return {**excerpts, "role": _roles(excerpts)}
@@ -58,7 +60,7 @@ def _roles(ordered: Records) -> np.ndarray:
         return np.append(False, ordered[name][1:] == ordered[name][:-1])[: len(ordered[name])]
 
     follows = as_before("anchor")
-    roles = np.where(follows, RIVAL, ALONE).astype(np.int8)
+    roles = np.select([follows, ordered["periodic"]], [RIVAL, WITNESS], ALONE).astype(np.int8)
     roles[as_before("digest_high") & as_before("digest_low")] = COPY
     first_of_anchor = np.flatnonzero(~follows)[np.cumsum(~follows) - 1]
     roles[first_of_anchor[roles == RIVAL]] = WITNESS
@@ -66,15 +68,20 @@ def _roles(ordered: Records) -> np.ndarray:
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int) -> tuple:
-    """The text, first byte, end and anchor of each excerpt. None has over ``window`` windows."""
-    changes, anchors = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    """The text, first byte, end and anchor of each excerpt, and whether it may be periodic.
+
+    None has over ``window`` windows. Between two equal ones, the anchor must drop out of a window
+    and yet be the anchor of the next.
+    """
+    changes, anchors, echoes = ([np.zeros(0, np.int64)] for _ in range(3))
     for first in range(0, len(data) - window + 1, _BLOCK_BYTES):
         hashes = substring_hashes(data[first : first + _BLOCK_BYTES + window], anchor_bytes)
         least = _sliding_minima(hashes, window - anchor_bytes + 1)
         changed = np.flatnonzero(np.append(first == 0, least[1:] != least[:-1]))
         changes.append(first + changed)
         anchors.append(least[changed])
-    changes, anchors = np.concatenate(changes), np.concatenate(anchors)
+        echoes.append(first + np.flatnonzero(hashes[: len(least) - 1] == least[1:]))
+    changes, anchors, echoes = map(np.concatenate, (changes, anchors, echoes))
 
     after_last = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.unique(np.concatenate([changes, bounds, after_last]), return_index=True)[0]
@@ -83,7 +90,9 @@ def _runs(data: np.ndarray, bounds: np.ndarray, window: int, anchor_bytes: int)
     run, piece = expand_ranges(np.zeros_like(pieces), pieces)
     starts = cuts[run] + piece * window
     stops = np.minimum(starts + window, cuts[run + 1]) + window - 1
-    return owner[run], starts, stops, anchors[np.searchsorted(changes, starts, "right") - 1]
+    anchors = anchors[np.searchsorted(changes, starts, "right") - 1]
+    periodic = np.searchsorted(echoes, starts) < np.searchsorted(echoes, stops - window)
+    return owner[run], starts, stops, anchors, periodic
 
 
 def substring_hashes(data: np.ndarray, size: int) -> np.ndarray:

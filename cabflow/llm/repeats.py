@@ -7,8 +7,8 @@ overlap, and never cross documents. The result is that of one suffix array over
 1. Texts are cut into :mod:`~cabflow.llm.excerpts`, such that equal windows share an anchor.
 2. Identical excerpts are folded into their first occurrence, by a 128-bit digest, so a passage
    with millions of copies is sorted once. No text is shuffled for this.
-3. Wherever an anchor has several different excerpts, they go to the shard of that anchor. If they
-   are too many for one shard, they are first cut again with longer anchors.
+3. Wherever an anchor has several different excerpts or a periodic one, they go to the shard of
+   that anchor. If they are too many for one shard, they are first cut again with longer anchors.
 4. :mod:`~cabflow.llm.shard_search` builds each shard's suffix array by external induced sorting,
    and reads the repeated windows off its common prefixes.
 
@@ -118,7 +118,7 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
 
 
 def _judge(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The excerpts that are a ``copy`` of an earlier one, or share their anchor with another.
+    """The excerpts that are a ``copy`` of an earlier one, or whose anchor occurs more than once.
 
     Each slice of the input sends only one excerpt to an anchor's task, so that no anchor can crowd
     it. The others are already known to matter, and are dealt out by digest or by position.

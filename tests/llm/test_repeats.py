@@ -12,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cabflow.llm import queries
-from cabflow.llm.excerpts import cut_excerpts
+from cabflow.llm.excerpts import ALONE, COPY, cut_excerpts
 from cabflow.llm.induced_sort import sort_suffixes
 from cabflow.llm.repeats import RepeatSearch, cut_repeats, remove_repeats
 from cabflow.llm.shard_search import search_shard
@@ -70,26 +70,32 @@ def test_a_text_larger_than_the_memory_it_is_given():
     st.sampled_from([(16, 4), (21, 10), (24, 24)]),
     SPILLS,
 )
-def test_a_shard_of_all_excerpts_finds_every_repeat(parts, sizes, spill):
+def test_copies_and_the_shard_of_rivals_cover_every_repeat(parts, sizes, spill):
     texts, (window, anchor_bytes) = [b"".join(text) for text in parts], sizes
     ids, names = np.arange(len(texts)), ["doc_id", "variant", "offset", "text"]
     cut = cut_excerpts(pa.record_batch([ids, ids, 0 * ids, texts], names), window, anchor_bytes)
-    places = sorted(zip(*(cut[name].tolist() for name in ("owner", "start", "size", "anchor"))))
-    rows = [(doc, doc, at, texts[doc][at : at + size], anchor) for doc, at, size, anchor in places]
+    fields = (cut[name].tolist() for name in ("owner", "start", "size", "anchor", "role"))
+    rows, masks = [], [np.zeros(len(text), bool) for text in texts]
+    for doc, at, size, anchor, role in sorted(zip(*fields)):
+        masks[doc][at : at + size] |= role == COPY
+        if role not in (ALONE, COPY):
+            rows.append((doc, doc, at, texts[doc][at : at + size], anchor))
     shard = [pa.record_batch(list(zip(*rows)), [*names, "anchor"])] if rows else []
-    masks = [np.zeros(len(text), bool) for text in texts]
     for spans in search_shard(iter(shard), window, anchor_bytes, spill):
         for span in spans.to_pylist():
             masks[span["doc_id"]][span["start"] : span["end"]] = True
     assert all(map(np.array_equal, masks, removed_bytes(texts, window)))
 
 
-def test_digests_equal_brute_force(spark, tmp_path):
+def test_digests_equal_brute_force(spark, medium, tmp_path):
     passage = prose(0, 200).encode()[:100].decode(errors="ignore")
     passage += "#" * (100 - len(passage.encode()))
     rows = [(n, edited(prose(n % 3, 200), n, n % 9)) for n in range(30)]
     rows += [(40, f"<{passage}>"), (41, passage[1:]), (42, prose(7, 30) * 3), (43, prose(8, 99))]
     rows += [row for row in ODD_ROWS if row[0] != 906] + [(None, prose(1, 200))]
+    rows += [(44, "only here " * 12)]
+    corpus = queries.read_corpus_table(spark, medium).collect()
+    rows += [(10_000 + row.doc_id, row.text) for row in corpus]
     rows.sort(key=lambda row: (row[0] is None, row[0] or 0))
     texts = [(text or "").encode() for _, text in rows]
     expected = []
