@@ -25,6 +25,8 @@ from cabflow.llm.genetic import Island
 from cabflow.operators.sequences import Sequences, position
 from cabflow.runtime import lasting, store, working_data
 
+_ISLANDS_PER_TASK = 256
+
 _INDIVIDUAL = pa.schema(
     {
         "pool": pa.int64(),
@@ -119,9 +121,13 @@ def _breed(pools: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """The best ``packing`` that the islands of each ``pool`` arrive at."""
     islands = F.explode(F.sequence(F.lit(0), F.lit(evolution.islands - 1)))
     alive = pools.select("pool", islands.alias("island"), "sizes")
+    # Islands are much work in few bytes, so adaptive execution must not merge their tasks.
+    cores = pools.sparkSession.sparkContext.defaultParallelism
+    tasks = max(pools.count() * evolution.islands // _ISLANDS_PER_TASK, cores)
     for epoch in range(evolution.epochs):
+        apart = alive.repartition(tasks, "pool", "island").groupBy("pool", "island")
         breed = _epoch(epoch, capacity, evolution)
-        alive = alive.groupBy("pool", "island").applyInArrow(breed, from_arrow_schema(_INDIVIDUAL))
+        alive = apart.applyInArrow(breed, from_arrow_schema(_INDIVIDUAL))
     return alive.groupBy("pool").agg(F.min(F.struct("cost", "packing"))["packing"].alias("packing"))
 
 
