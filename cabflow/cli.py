@@ -9,10 +9,11 @@ from collections.abc import Sequence
 from cabflow.dates import DateRange, check_month
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
+from cabflow.operators.stored_trips import RIDE_ENDS
 from cabflow.plans.hotspots.zones import Density
 from cabflow.plans.ingest.areas import area_table, load_areas
 from cabflow.plans.ingest.loading import load_files
-from cabflow.plans.monthly_report import ReportOptions, monthly_report
+from cabflow.plans.monthly_report import MonthlyReports, ReportOptions
 from cabflow.plans.trips import all_stages, jobs, run_log
 from cabflow.runtime import build_session
 from cabflow.sources.boundaries import read_feature_collection
@@ -71,10 +72,15 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def report(warehouse: Warehouse, options: Namespace) -> None:
-    """Write the tables behind a month's charts and maps as Parquet."""
-    for name, table in monthly_report(warehouse, options.month, options.province, options.report):
-        table.write.parquet(f"{options.output}/{name}")
-        log.info("Wrote %s", name)
+    """Publish a month's indicators in the warehouse, and export the tables behind its charts."""
+    reports = MonthlyReports(warehouse.spark, f"{warehouse.folder}/reports")
+    episodes, ends = (t.read([(options.month,)]) for t in (warehouse.trips, warehouse.rides))
+    reports.publish(episodes, ends, warehouse.run_log.read(), [options.month], options.report)
+    for row in sorted(reports.summary([options.month]).collect()):
+        log.info("Published %d rows of %s", row.stored_rows, row.indicator)
+    if options.output:
+        for name, table in reports.chart_tables(options.month):
+            table.write.parquet(f"{options.output}/{name}")
 
 
 _OPTIONS = {
@@ -84,11 +90,17 @@ _OPTIONS = {
     "days": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "both as yyyyMMdd"},
     "month": {"required": True, "type": check_month, "help": "as yyyyMM"},
     "province": {"required": True, "help": "the province that the maps cover"},
-    "output": {"required": True, "help": "a new folder for the report"},
+    "output": {"help": "a new folder for the matrices and outlines that charts need"},
     "max-distance": {"type": float, "default": StayRule.max_distance, "help": "of a stay, in km"},
     "max-duration": {"type": float, "default": StayRule.max_duration, "help": "in minutes"},
     "percent": {"type": float, "default": ReportOptions.percent, "help": "in a tail of speeds"},
     "density": {"nargs": 2, "metavar": ("METRES", "POINTS"), "help": "of a zone of rides"},
+    "end": {"choices": RIDE_ENDS, "help": "the one end of rides to find zones of"},
+    "stops": {
+        "nargs": 3,
+        "metavar": ("MINUTES", "METRES", "POINTS"),
+        "help": "the durations of short stops, and the density of their hot spots",
+    },
     "band": {
         "nargs": 3,
         "action": "append",
@@ -103,6 +115,8 @@ _OPTIONS = {
     },
 }
 
+_REPORT_SETTINGS = ["days", "percent", "end", "density", "stops", "band", "config"]
+
 _COMMANDS = {
     init: ["database"],
     boundaries: ["geojson"],
@@ -112,7 +126,7 @@ _COMMANDS = {
     rides: ["month"],
     speeds: ["days"],
     run: ["inbox", "days", "max-distance", "max-duration"],
-    report: ["month", "province", "output", "days", "percent", "density", "band", "config"],
+    report: ["month", "province", "output", *_REPORT_SETTINGS],
 }
 
 
@@ -154,12 +168,17 @@ def _report_options(options: Namespace) -> ReportOptions:
 
     usual = ReportOptions()
     configs = [(int(count), int(cores), memory) for count, cores, memory in options.config or ()]
+    bands = {minutes: density(*rest) for minutes, *rest in options.band or ()}
     return ReportOptions(
-        options.days,
-        options.percent,
-        density(*options.density) if options.density else usual.ride_density,
-        {minutes: density(*rest) for minutes, *rest in options.band or ()} or usual.stay_bands,
-        configs or usual.configs,
+        province=options.province,
+        ride_ends=[options.end] if options.end else usual.ride_ends,
+        ride_density=density(*options.density) if options.density else usual.ride_density,
+        stop_duration=options.stops[0] if options.stops else usual.stop_duration,
+        stop_density=density(*options.stops[1:]) if options.stops else usual.stop_density,
+        stay_bands=bands or usual.stay_bands,
+        days=options.days,
+        percent=options.percent,
+        configs=configs or usual.configs,
     )
 
 

@@ -18,6 +18,9 @@ PICKUP_DENSITY = Density(eps=150, min_samples=25)
 SERVICE_MAP_DENSITY = Density(eps=100, min_samples=40)
 STAY_MAP_DENSITY = Density(eps=100, min_samples=50)
 
+SHORT_STOPS = "<15"
+SHORT_STOP_DENSITY = Density(eps=100, min_samples=30)
+
 # Longer stays count in more hours each, so it takes more of them to make a hot spot.
 DENSITY_BY_BAND = {
     "<=15": Density(eps=100, min_samples=30),
@@ -88,9 +91,9 @@ def stay_hot_spots(
     spark: SparkSession,
     dataset: str,
     province: str = CAPITAL,
-    duration: str = "<15",
-    eps: float = 100,
-    min_samples: int = 30,
+    duration: str = SHORT_STOPS,
+    eps: float = SHORT_STOP_DENSITY.eps,
+    min_samples: int = SHORT_STOP_DENSITY.min_samples,
     month: str | None = None,
 ) -> DataFrame:
     """Find where taxis make stops of one duration band, for each hour of the day."""

@@ -13,8 +13,10 @@ from cabflow.dates import DateRange
 from cabflow.operators.stored_trips import located_rides, speed_points
 from cabflow.plans.indicators import flows, moves, queues, speeds, standing
 from cabflow.plans.inputs import CAPITAL, area_index, rides, trips
+from cabflow.plans.monthly_report import MonthlyReports, ReportOptions, months_of
 from cabflow.plans.trips.jobs import in_days
-from cabflow.runtime import materialize
+from cabflow.runtime import materialize, new_folder
+from cabflow.sources.datasets import read_table
 
 # Minutes of standing: short stops with and without the limit, waits, and parking.
 DURATION_BANDS = ("<15", "<=15", "15-200", ">200")
@@ -168,6 +170,21 @@ def sample_speed_points(spark: SparkSession, dataset: str, month: str | None = N
     return speeds.sample_speed_points(_speed_points(spark, dataset, month))
 
 
+def publish_monthly_report(
+    spark: SparkSession,
+    dataset: str,
+    months: Sequence[str] | None = None,
+    options: ReportOptions = ReportOptions(),
+    folder: str | None = None,
+) -> DataFrame:
+    """Store all indicators of some months, by default of each, and return their control totals."""
+    episodes, ends = trips(spark, dataset), rides(spark, dataset)
+    months = months_of(episodes, ends) if months is None else months
+    reports = MonthlyReports(spark, folder or new_folder(spark, "reports"))
+    reports.publish(episodes, ends, read_table(spark, dataset, "run_stats"), months, options)
+    return reports.summary(months)
+
+
 def _speed_points(spark: SparkSession, dataset: str, month: str | None) -> DataFrame:
     return speed_points(trips(spark, dataset, month, spread=True))
 

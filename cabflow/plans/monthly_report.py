@@ -1,20 +1,57 @@
-"""The monthly service report: one table for each chart or map, from a warehouse's own tables."""
+"""The monthly service report: eleven stored indicator tables, and the shapes that charts need.
+
+Each indicator is a table with one folder per month. All months of a run are computed together, so
+a backfill of a year takes no more Spark jobs than a single month. Publishing a month again replaces
+it in every table, and leaves the other months alone.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange, check_month
+from cabflow.functions.clock import month_text
+from cabflow.operators.stored_trips import RIDE_ENDS, speed_points
 from cabflow.plans.hotspots import maps, zones
-from cabflow.plans.hotspots.queries import DENSITY_BY_BAND, SERVICE_MAP_DENSITY
+from cabflow.plans.hotspots.queries import (
+    DENSITY_BY_BAND,
+    SERVICE_MAP_DENSITY,
+    SHORT_STOP_DENSITY,
+    SHORT_STOPS,
+)
 from cabflow.plans.indicators import flows, moves, speeds, standing
+from cabflow.plans.inputs import CAPITAL
 from cabflow.plans.trips import run_log
+from cabflow.plans.trips.jobs import in_days
 from cabflow.plans.trips.queries import COMPARED_CONFIGS
-from cabflow.sources.tables import day_partitions
-from cabflow.sources.warehouse import Warehouse
+from cabflow.runtime import store, working_data
+from cabflow.sources.datasets import spread_if_small
+from cabflow.sources.tables import Layout, Table
+
+MONTH = "partition_month"
+
+# Each indicator, and the value whose sum is its control total.
+INDICATORS = {
+    "total_trip_summary": "median",
+    "trip_histograms": "trips",
+    "trip_quartile_groups": "median",
+    "od_heatmap": "total_count",
+    "od_density_layers": "weight",
+    "speeding_area": "speed",
+    "harsh_acceleration_area": "abs(acc)",
+    "stay_hourly_volume": "median_stays",
+    "stay_hot_spots": "weight",
+    "stay_hot_spot_bands": "weight",
+    "run_stats_by_config": "process_time",
+}
+
+# Maps are played hour by hour. The position lets a busy hour spread over several files.
+_MAP_ORDER = ("hour", "lat", "lon")
 
 
 @dataclass(frozen=True)
@@ -22,46 +59,138 @@ class ReportOptions:
     """What a report shows.
 
     Attributes:
+        province: the area of the ride matrix, the ride zones and the hot spots.
+        ride_ends: the layers of the ride zones, ``origin``, ``destination`` or both.
+        ride_density: what makes a zone of pickups or drop-offs.
+        stop_duration: the minutes of the stays in ``stay_hot_spots``, such as ``<15``.
+        stop_density: what makes a hot spot of those.
+        stay_bands: what makes a hot spot, for each band of ``stay_hot_spot_bands``.
         days: the days of the speed maps; by default the whole month.
         percent: the share of points in each tail of those maps.
-        ride_density: what makes a zone of pickups or drop-offs.
-        stay_bands: what makes a hot spot, for each band of stay durations.
         configs: the cluster sizes whose run times are compared.
     """
 
-    days: DateRange | None = None
-    percent: float = 5
+    province: str = CAPITAL
+    ride_ends: Sequence[str] = RIDE_ENDS
     ride_density: zones.Density = SERVICE_MAP_DENSITY
+    stop_duration: str = SHORT_STOPS
+    stop_density: zones.Density = SHORT_STOP_DENSITY
     stay_bands: Mapping[str, zones.Density] = field(default_factory=DENSITY_BY_BAND.copy)
+    days: DateRange | None = None
+    percent: float = 5
     configs: Sequence[run_log.Config] = COMPARED_CONFIGS
 
 
-def monthly_report(
-    warehouse: Warehouse, month: str, province: str, options: ReportOptions = ReportOptions()
-) -> Iterator[tuple[str, DataFrame]]:
-    """Yield the report's tables by name. Only the partitions of the ``yyyyMM`` month are read."""
-    partition = [(check_month(month),)]
-    trips, rides = warehouse.trips.read(partition), warehouse.rides.read(partition)
-    mapped_days = day_partitions(options.days.days()) if options.days else partition
-    points = warehouse.speeds.read(mapped_days)
+@dataclass(frozen=True)
+class MonthlyReports:
+    """The published reports in a folder. It expects one writer at a time."""
+
+    spark: SparkSession
+    folder: str
+
+    def publish(
+        self,
+        trips: DataFrame,
+        rides: DataFrame,
+        runs: DataFrame,
+        months: Iterable[str],
+        options: ReportOptions = ReportOptions(),
+    ) -> None:
+        """Compute and store the reports of some ``yyyyMM`` months, from only their trips and rides.
 
-    yield "trips_per_day", moves.total_trip_summary(trips)
+        All indicators are computed before any is replaced, so a bad setting or a failed
+        computation leaves the earlier report whole. An indicator without rows is stored empty,
+        with its columns. Every report compares all logged ``runs``, whatever their month.
+        """
+        months = sorted(set(map(check_month, months)))
+        if not months:
+            return
+        partitions, chosen = [(month,) for month in months], F.col(MONTH).isin(months)
+        with working_data():
+            found = _indicators(trips.where(chosen), rides.where(chosen), runs, months, options)
+            computed = {name: store(rows) for name, rows in found}
+            for name, rows in computed.items():
+                order = _MAP_ORDER if set(_MAP_ORDER) <= set(rows.columns) else ()
+                layout = Layout(dict(rows.dtypes), [MONTH], order_by=order)
+                table = Table(self.spark, f"{self.folder}/{name}", layout)
+                table.replace(rows, partitions)
+                table.add_empty(partitions)
+
+    def read(self, indicator: str, months: Iterable[str]) -> DataFrame:
+        """One of the :data:`INDICATORS`, for one or more months that have been published."""
+        table = f"{self.folder}/{indicator}"
+        folders = [f"{table}/{MONTH}={check_month(month)}" for month in sorted(set(months))]
+        rows = self.spark.read.option("basePath", table).parquet(*folders)
+        return rows.withColumn(MONTH, F.lpad(F.col(MONTH).cast("string"), 6, "0"))
+
+    def summary(self, months: Sequence[str]) -> DataFrame:
+        """The ``stored_rows`` and control ``total`` of each ``indicator`` of published months."""
+        expected = (
+            self.spark.range(1)
+            .select(F.explode(F.lit(list(months)).cast("array<string>")).alias(MONTH))
+            .withColumn("indicator", F.explode(F.lit(list(INDICATORS))))
+            .withColumns({"rows": F.lit(0), "value": F.lit(0.0)})
+        )
+        stored = (
+            self.read(name, months).select(MONTH, F.lit(name), F.lit(1), F.expr(f"double({value})"))
+            for name, value in INDICATORS.items()
+            if months
+        )
+        return (
+            reduce(DataFrame.union, stored, expected)
+            .groupBy(MONTH, "indicator")
+            .agg(F.sum("rows").alias("stored_rows"), F.sum("value").alias("total"))
+        )
+
+    def chart_tables(self, month: str) -> Iterator[tuple[str, DataFrame]]:
+        """Yield by name the matrices, outlines and labels for drawing a published month."""
+
+        def stored(indicator: str) -> DataFrame:
+            return self.read(indicator, [month])
+
+        yield "ride_matrix", flows.origin_by_destination(stored("od_heatmap"))
+        yield "standing_by_hour", standing.weekday_by_hour(stored("stay_hourly_volume"))
+        for name, indicator in (("service", "od_density_layers"), ("stay", "stay_hot_spot_bands")):
+            points = stored(indicator)
+            found = points.groupBy(*points.columns).agg(F.count("*").alias("points"))
+            yield f"{name}_zones", found.orderBy("hour", "cluster")
+            yield f"{name}_outlines", maps.zone_hulls(found).orderBy("hour", "cluster")
+        runs = stored("run_stats_by_config").select(run_log.config_label(), "*")
+        yield "run_times", runs.orderBy("workers", "config", F.desc("total_date"))
+        yield "run_lengths", run_log.run_lengths(runs)
+
+
+def months_of(trips: DataFrame, rides: DataFrame) -> list[str]:
+    """The months that have a trip or a ride, in order."""
+    months = trips.select(MONTH).union(rides.select(MONTH)).dropna().distinct()
+    return sorted(row[MONTH] for row in months.collect())
+
+
+def _indicators(
+    trips: DataFrame, rides: DataFrame, runs: DataFrame, months: list[str], options: ReportOptions
+) -> Iterator[tuple[str, DataFrame]]:
+    """Yield the rows of each of the :data:`INDICATORS`, with the month of their report."""
+    province = options.province
+    yield "total_trip_summary", moves.total_trip_summary(trips)
     yield "trip_histograms", moves.trip_histograms(trips)
     yield "trip_quartile_groups", moves.trip_quartile_groups(trips)
-    yield "ride_matrix", flows.origin_by_destination(flows.od_heatmap(rides, province))
-    yield "standing_by_hour", standing.weekday_by_hour(standing.stay_hourly_volume(trips))
-    in_time = "trip_date", "hour"
-    yield "speeding", speeds.speeding_area(points, options.percent).orderBy(*in_time)
+
+    yield "od_heatmap", flows.od_heatmap(rides, province)
+    service = zones.ride_zones(rides, province, options.ride_density, options.ride_ends)
+    yield "od_density_layers", zones.zone_points(service)
+
+    mapped = spread_if_small(in_days(trips, "trip_date", options.days) if options.days else trips)
+    points = store(speed_points(mapped).select("trip_date", "hour", "lat", "lon", "speed", "acc"))
+    month = {MONTH: month_text(F.col("trip_date"))}
+    yield "speeding_area", speeds.speeding_area(points, options.percent).withColumns(month)
     harsh = speeds.harsh_acceleration_area(points, options.percent)
-    yield "harsh_acceleration", harsh.orderBy(*in_time)
-
-    for name, found in (
-        ("service", zones.ride_zones(rides, province, options.ride_density)),
-        ("stay", zones.stay_zones(trips, province, options.stay_bands)),
-    ):
-        yield f"{name}_zones", found.orderBy("hour", "cluster")
-        yield f"{name}_outlines", maps.zone_hulls(found).orderBy("hour", "cluster")
-
-    runs = run_log.run_stats_by_config(warehouse.run_log.read(), options.configs)
-    yield "run_times", runs.select(run_log.config_label(), "*")
-    yield "run_lengths", run_log.run_lengths(runs)
+    yield "harsh_acceleration_area", harsh.withColumns(month)
+
+    yield "stay_hourly_volume", standing.stay_hourly_volume(trips)
+    stops = zones.stay_zones(trips, province, {options.stop_duration: options.stop_density})
+    yield "stay_hot_spots", zones.zone_points(stops).drop("band")
+    banded = zones.stay_zones(trips, province, options.stay_bands)
+    yield "stay_hot_spot_bands", zones.zone_points(banded)
+
+    compared = run_log.run_stats_by_config(runs, options.configs)
+    yield "run_stats_by_config", compared.withColumn(MONTH, F.explode(F.lit(months)))

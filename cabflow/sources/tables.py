@@ -36,13 +36,15 @@ class Layout:
 
     ``derived`` says how to compute the folder levels that are not declared columns. They let a
     job replace or read a single day of a month-partitioned table, and readers never see them.
-    The ``optional`` columns are null in rows that are written without them.
+    The ``optional`` columns are null in rows that are written without them. With ``order_by``,
+    the files of one write hold each partition's rows in that order.
     """
 
     columns: dict[str, str]
     partition_by: Sequence[str] = ()
     derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
     optional: Sequence[str] = ()
+    order_by: Sequence[str] = ()
 
     @classmethod
     def daily(cls, columns: dict[str, str], time: str, *finer: str) -> Layout:
@@ -151,6 +153,11 @@ class Table:
         self.recover()
         self._overwrite(self._arrange(rows), partitions)
 
+    def add_empty(self, partitions: Sequence[Partition]) -> None:
+        """Store those of some whole partitions that are missing, with all columns and no rows."""
+        for partition in set(map(tuple, partitions)).difference(self.partitions(partitions)):
+            self._no_rows().write.parquet(self._folder(partition).path)
+
     def rewrite(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -216,8 +223,13 @@ class Table:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition in few tasks; adaptive execution splits the large ones again."""
+        if self.layout.order_by:
+            return self._with_levels(rows).orderBy(*self.layout.partition_by, *self.layout.order_by)
         return self._with_levels(rows).hint("rebalance", *self.layout.partition_by)
 
+    def _no_rows(self) -> DataFrame:
+        return self._scan([]).drop(*self.layout.partition_by)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.partitionBy(*self.layout.partition_by)
 
@@ -228,10 +240,9 @@ class Table:
         writer.parquet(self.path)
 
         # A dynamic overwrite skips partitions that get no rows; those still hold the same files.
-        nothing = self._scan([]).drop(*self.layout.partition_by)
         for folder, files in zip(folders, files_before):
             if files and files == folder.children():
-                nothing.write.mode("overwrite").parquet(folder.path)
+                self._no_rows().write.mode("overwrite").parquet(folder.path)
 
     def _apply(self, entry: Location) -> None:
         partitions = json.loads((entry / "partitions").read_text())
