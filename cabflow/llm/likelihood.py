@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from cabflow.functions.vectorized import Records, pack
 from cabflow.llm.batches import distinct, map_slices, owners_of, share, split_words
 from cabflow.llm.lattice import Segmenter, Subwords
-from cabflow.llm.rows import text_or_empty
+from cabflow.llm.rows import join_salting_hot_keys, text_or_empty
 from cabflow.runtime import lasting, store, working_data
 
 SMOOTHING = 0.1
@@ -85,7 +85,8 @@ def score_documents(
 
     Args:
         frequent_words: at most so many of the commonest words are broadcast and looked up in
-            place. Only the rest is shuffled, so no common word becomes a hot key.
+            place. Only the rest is shuffled. If one of those is common in ``docs``, such as a long
+            address or a word that training never saw, it is dealt over many tasks.
 
     Returns:
         ``doc_id``, ``n_tokens`` (words and the end), ``n_known`` (those seen in training),
@@ -96,7 +97,7 @@ def score_documents(
         partly = _look_up_frequent(docs, _most_frequent(model.words, frequent_words))
         partly = store(partly.withColumn("serial", F.monotonically_increasing_id()))
         rare = partly.select("serial", F.explode("rare").alias("word"))
-        found = rare.join(model.words, "word", "left").withColumn(
+        found = join_salting_hot_keys(rare, model.words, ["word"], ["serial"]).withColumn(
             "word", F.when(F.isnull("count"), F.col("word"))
         )
         sums = found.groupBy("serial").agg(

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.vectorized import Records, flat_map
 from cabflow.operators.components import connected_components, smallest_connected
-from cabflow.runtime import materialize
+from cabflow.operators.joins import broadcast_if_small
+from cabflow.runtime import materialize, max_group_rows
 
 # What identifies a document. The variant, a hash of the text, separates texts that share an id.
 KEY = ("doc_id", "variant")
@@ -70,6 +71,24 @@ def salted_join(
     return salted.join(entries, [*keys, "_salt"], "left").drop("_salt")
 
 
+def join_salting_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
+    """:func:`salted_join` for keys that are nearly all rare, which take a plain join instead.
+
+    Hot keys are known by their hash, so their number alone bounds the size of a broadcast.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    is_hot = F.col("count") > max_group_rows(rows.sparkSession)
+    hot = materialize(hashed.groupBy("_hash").count().where(is_hot).select("_hash"))
+    if not (count := hot.count()):
+        return rows.join(table, list(keys), "left")
+    hot = broadcast_if_small(hot, count)
+    crowded, rest = (hashed.join(hot, "_hash", how).drop("_hash") for how in ("semi", "anti"))
+    spread = salted_join(crowded, table, keys, spread_by)
+    return rest.join(table, list(keys), "left").unionByName(spread)
+
+
 def with_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component``: the smallest ``node`` that edges between ``a`` and ``b`` lead to."""
     forest = flat_map(edges.select("a", "b"), [], _thin_edges, {"a": "bigint", "b": "bigint"})

@@ -67,6 +67,16 @@ def test_scores_are_sums_over_whole_documents_however_words_are_looked_up(spark)
         assert in_order((row.doc_id, round(row.score, 5)) for row in scores) == in_order(expected)
 
 
+def test_hot_words_that_are_too_long_or_too_new_to_be_broadcast(spark, tight_limits):
+    long_word = "ab" * 40
+    model = fit_language_model(documents(spark, [(0, f"{long_word} a")]), TOY, iterations=0)
+    rows = [(n, f"{long_word} bb a {'b' * (n + 3)}") for n in range(150)]
+    for row in score_documents(documents(spark, rows), model).collect():
+        spelled = log10_marginal(f" {rows[row.doc_id][1]}".encode(), model.subwords)
+        assert (row.n_tokens, row.n_known) == (5, 3)
+        assert row.score == pytest.approx(spelled + math.log10(model.end_probability))
+
+
 def test_counts_and_baseline_of_odd_rows(spark, tmp_path):
     rows = [(n, prose(n, 5 * n)) for n in range(40)] + ODD_ROWS + [(50, "The end. " * 100_000)]
     held = [n is None or zlib.crc32(str(n).encode()) % 10 == 0 for n, _ in rows]
