@@ -173,7 +173,8 @@ def _count_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile:
     centres = materialize(centres.agg(F.min_by("vector", "lottery").alias("centre")))
     keep = ["component", "node", "lottery", "copies", "vector"]
     in_core = partial(_in_core, angle=math.acos(threshold) / 2 - _SLACK)
-    around = nodes.select(*keep).join(centres, "component")
+    around = salted_join(nodes.select(*keep), centres, ["component"], ["node"])
+    around = around.where("centre IS NOT NULL")
     members = materialize(map_slices(around, keep, in_core, {"core": "boolean"}, "vector", 1 << 18))
     census = members.groupBy("component", "core").agg(
         F.sum("copies").alias("rows"), F.ceil(F.count("*") / tile).alias("tiles")
