@@ -14,7 +14,7 @@ from cabflow.operators.tracks import is_usable, is_vacant
 from cabflow.runtime import materialize
 from cabflow.sources.tables import Layout, day_partitions
 from cabflow.sources.warehouse import Warehouse
-from cabflow.streaming.jobs import LiveJob, upserting
+from cabflow.streaming.jobs import LiveJob, folding, upserting
 
 SHIFT_COLUMNS = {
     "vehicle_id": "string",
@@ -47,24 +47,38 @@ def district_speeds(
     length: str = "30 minutes",
     every: str = "10 minutes",
 ) -> LiveJob:
-    """Keep the reported speeds of moving taxis per district, over sliding windows."""
+    """Keep the reported speeds of moving taxis per district, over sliding windows.
+
+    No ping is too late, so a state store could never let go of a window. Each batch stores its own
+    sums instead, and the hours that it touches are added up again from those.
+    """
     speed = F.col("speed")
     moving = has_position(F.col("lat"), F.col("lon")) & (speed > 0) & (speed <= MAX_PLAUSIBLE_KMH)
     keys = ["window_start", "province", "district"]
-    speeds = (
-        areas.locate(pings.where(moving).select("date_time", "lat", "lon", speed))
-        .where(F.col("region_idx").isNotNull())
-        .withColumn("window_start", F.window("date_time", length, every)["start"])
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("pings"),
-            F.avg(speed).alias("mean_speed"),
-            F.max(speed).alias("max_speed"),
+
+    def sums_of(rows: DataFrame) -> DataFrame:
+        return (
+            areas.locate(rows)
+            .where(F.col("region_idx").isNotNull())
+            .withColumn("window_start", F.window("date_time", length, every)["start"])
+            .groupBy(*keys)
+            .agg(F.count("*").alias("pings"), F.sum(speed).alias("sum"), F.max(speed).alias("max"))
         )
-    )
-    layout = Layout.daily(dict(speeds.dtypes), "window_start")
-    table = warehouse.side_table("district_speeds", layout)
-    return LiveJob.of("district_speeds", speeds, upserting(table, keys), warehouse, table)
+
+    def totals_of(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*keys).agg(
+            F.sum("pings").alias("pings"),
+            (F.sum("sum") / F.sum("pings")).alias("mean_speed"),
+            F.max("max").alias("max_speed"),
+        )
+
+    speeds = pings.where(moving).select("date_time", "lat", "lon", speed)
+    by_batch = Layout.hourly(dict(sums_of(speeds).dtypes), "window_start", "batch")
+    by_day = Layout.daily(dict(totals_of(sums_of(speeds)).dtypes), "window_start")
+    batch_sums = warehouse.side_table("district_speed_sums", by_batch)
+    table = warehouse.side_table("district_speeds", by_day)
+    store = folding(sums_of, batch_sums, totals_of, table, keys)
+    return LiveJob.of("district_speeds", speeds, store, warehouse, table)
 
 
 def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minutes") -> LiveJob:
@@ -97,13 +111,7 @@ def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minu
     by_day = Layout.daily(dict(totals_of(sightings_of(pings)).dtypes), "window_start")
     sightings = warehouse.side_table("sightings", by_batch)
     table = warehouse.side_table("fleet_windows", by_day)
-
-    def store(arrived: DataFrame, batch: int) -> None:
-        seen = materialize(sightings_of(arrived))
-        hours = sightings.partitions_of(seen, depth=3)
-        sightings.replace(seen.withColumn("batch", F.lit(batch)))
-        table.upsert(totals_of(sightings.read(hours)), ["window_start"])
-
+    store = folding(sightings_of, sightings, totals_of, table, ["window_start"])
     named = pings.where(F.col("vehicle_id").isNotNull())
     return LiveJob.of("fleet_windows", named, store, warehouse, table)
 

@@ -6,9 +6,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cabflow.runtime import working_data
+from cabflow.runtime import materialize, working_data
 from cabflow.sources.schemas import ddl
 from cabflow.sources.tables import Table
 from cabflow.sources.warehouse import Warehouse
@@ -54,6 +55,28 @@ def upserting(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], N
     return lambda changed, _: table.upsert(changed, keys)
 
 
+def folding(
+    condense: Callable[[DataFrame], DataFrame],
+    parts: Table,
+    combine: Callable[[DataFrame], DataFrame],
+    totals: Table,
+    keys: Sequence[str],
+) -> Callable[[DataFrame, int], None]:
+    """The sink for totals per time window that need no state store, however late a row comes.
+
+    Each batch is condensed into ``parts``, which has folders by hour and ``batch``, so a batch that
+    comes again replaces itself. The hours that it touches are then combined into ``totals``.
+    """
+
+    def store(arrived: DataFrame, batch: int) -> None:
+        condensed = materialize(condense(arrived))
+        hours = parts.partitions_of(condensed, depth=3)
+        parts.replace(condensed.withColumn("batch", F.lit(batch)))
+        totals.upsert(combine(parts.read(hours)), keys)
+
+    return store
+
+
 def stream_parquet(
     spark: SparkSession, folder: str, columns: dict[str, str], files_per_batch: int | None = None
 ) -> DataFrame:

@@ -101,11 +101,12 @@ def test_windows_count_a_taxi_once_over_all_batches(feed):
     assert windows == [(at(0), 3, 2, 1, 1), (at(15), 1, 1, 0, 0)]
 
 
-def test_each_moving_ping_counts_in_three_windows(feed, areas):
+def test_each_moving_ping_counts_in_three_windows(feed, areas, warehouse):
     batches = [ping(10, speed=30.0), ping(10, speed=255.0)], [ping(0, speed=10.0), ping(0)]
     speeds = sorted(feed(fleet.district_speeds, "probe_data", *batches, areas=areas).collect())
     expected = {-20: (1, 10, 10), -10: (2, 20, 30), 0: (2, 20, 30), 10: (1, 30, 30)}
     assert speeds == [(at(start), CAPITAL, "Centre", *values) for start, values in expected.items()]
+    assert not list(Path(warehouse.folder).glob("_streams/*/state/*"))
 
 
 def test_a_late_ping_joins_two_shifts_across_midnight(feed):
