@@ -6,7 +6,10 @@ circle holds its neighbours and those whose neighbour it is, so one join per ste
 node to the neighbours of its neighbours, and ships each vector once per circle, not once per pair.
 
 A list that is *saturated*, in that all its entries reach the threshold, is doubled. A node whose
-list is saturated at the largest size is *crowded*; its links are left to an exact count.
+list is saturated at the largest size is *crowded*; its links are left to an exact search.
+
+A circle that is too large is split, and every two of its parts are compared. Only a leaf is first
+compared within its parts, so that its crowded members can be left out of the rest.
 
 See Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic Similarity
 Measures" (2011).
@@ -15,7 +18,7 @@ Measures" (2011).
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -89,13 +92,22 @@ class NeighbourSearch:
         self._trees = max(math.ceil(math.log(1 - descent.seed_recall) / math.log(apart)), 1)
 
     def seed(self, graph: Graph | None, forest: int) -> Graph:
-        """Offer each node the others in its leaves of a new forest."""
-        trees = range(forest * self._trees, (forest + 1) * self._trees)
-        kernel = partial(_leaves, trees=trees, depth=self._depth)
-        leaves = map_slices(self._nodes, ["node"], kernel, {"circle": "bigint"}, "vector", 1 << 18)
-        members = materialize(leaves.withColumn("fresh", F.lit(True)))
+        """Offer each node the others in its leaves of a new forest, or in its parts of them."""
         unchoosy = self._nodes.withColumn("floor", F.lit(_ANY))
-        return self._merge(graph, self._offers(members, unchoosy))
+        return self._merge(graph, self._offers(self._planted(forest), unchoosy, across=False))
+
+    def mend(self, graph: Graph, forest: int) -> Graph:
+        """In the leaves that :meth:`seed` split, compare all members that are not crowded."""
+        members = self._planted(forest)
+        crowded = graph.lists.where(F.col("floor") == _NONE).select("node")
+        parted = members.join(self._large(members), "circle", "semi")
+        parted = materialize(parted.join(crowded, "node", "anti"))
+        if parted.isEmpty():
+            return graph
+        offers = self._offers(parted, self._nodes.withColumn("floor", F.lit(_ANY)))
+        # Entries that no descent has followed yet are offered again, which keeps them fresh.
+        offers = offers.union(graph.lists.where("fresh").select(*_OFFER))
+        return self._merge(replace(graph, lists=graph.lists.where("NOT fresh")), offers)
 
     def descend(self, graph: Graph) -> Graph:
         """Offer each node the neighbours of its neighbours, until that brings no further link."""
@@ -110,16 +122,31 @@ class NeighbourSearch:
             if graph.links == before.links:
                 return graph
 
-    def _offers(self, members: DataFrame, nodes: DataFrame) -> DataFrame:
-        """Compare within each circle, after splitting those that are too large at random."""
-        size = self._descent.circle_size
-        large = measured(members.groupBy("circle").count().where(F.col("count") > size))
-        part = F.pmod(F.xxhash64("circle", "lottery"), F.ceil(F.col("count") / size))
+    def _planted(self, forest: int) -> DataFrame:
+        """The members of a forest's leaves."""
+        trees = range(forest * self._trees, (forest + 1) * self._trees)
+        kernel = partial(_leaves, trees=trees, depth=self._depth)
+        leaves = map_slices(self._nodes, ["node"], kernel, {"circle": "bigint"}, "vector", 1 << 18)
+        return materialize(leaves.withColumn("fresh", F.lit(True)))
+
+    def _large(self, members: DataFrame) -> DataFrame:
+        """Each ``circle`` that must be split, and into how many ``parts``."""
+        parts = F.ceil(F.count("*") / self._descent.circle_size).alias("parts")
+        return measured(members.groupBy("circle").agg(parts).where("parts > 1"))
+
+    def _offers(self, members: DataFrame, nodes: DataFrame, across: bool = True) -> DataFrame:
+        """Compare within each circle. Large ones are split, and compared ``across`` their parts."""
+        size, parts = self._descent.circle_size, F.col("parts")
+        placed = members.join(self._large(members), "circle", "left").join(nodes, "node")
+        part = F.pmod(F.xxhash64("circle", "lottery"), parts)
+        if across:
+            placed = placed.withColumn("step", F.explode_outer(F.sequence(F.lit(1), parts - 1)))
+            other = F.pmod(part + F.col("step"), parts)
+            part = F.least(part, other) * parts + F.greatest(part, other)
         member = F.struct("lottery", "node", "fresh", "floor", "vector")
         circles = (
-            members.join(large, "circle", "left")
-            .join(nodes, "node")
-            .select("circle", part.alias("part"), F.size("vector").alias("size"), member.alias("m"))
+            placed.withColumn("part", part)
+            .select("circle", "part", F.size("vector").alias("size"), member.alias("m"))
             .repartition("circle", "part", "size")
             .groupBy("circle", "part", "size")
             .agg(F.sort_array(F.collect_list("m")).alias("members"))

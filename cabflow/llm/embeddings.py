@@ -2,8 +2,9 @@
 
 Identical vectors are folded into one node. :mod:`~cabflow.llm.descent` finds the neighbours, and
 an audit compares the links of some nodes with brute force; while recall is too low, the search is
-seeded again. Links are always measured in double precision, so none is false. In components with
-more links than lists hold, all links are counted exactly, and no pair is ever written out.
+seeded again. Links are always measured in double precision, so none is false. A component with more
+links than lists hold is completed by :mod:`~cabflow.llm.crowds`. All its links are then counted
+exactly, and no pair is ever written out.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
 Vectors of different lengths never link. Each of several repeated rows is a vector of its own, and a
@@ -24,14 +25,12 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.vectorized import Records, concat
 from cabflow.llm.batches import map_slices, share
+from cabflow.llm.crowds import SLACK, angles_to_centre, complete_crowds
 from cabflow.llm.descent import Descent, Graph, NeighbourSearch, by_dimension, unit_rows
 from cabflow.llm.rows import salted_join, with_components
 from cabflow.operators.joins import measured
 from cabflow.runtime import lasting, materialize, store, working_data
 
-# More than rounding can change a cosine or an angle by.
-_SLACK = 1e-7
-
 
 @dataclass(frozen=True)
 class Audit:
@@ -104,10 +103,10 @@ def _audited_graph(
     nodes: DataFrame, threshold: float, descent: Descent, audit: Audit
 ) -> tuple[Graph, float]:
     search = NeighbourSearch(nodes, nodes.count(), threshold, descent)
-    truth = measured(_true_links(nodes, threshold + _SLACK, audit.probes))
+    truth = measured(_true_links(nodes, threshold + SLACK, audit.probes))
     wanted, graph = F.least("true_links", F.lit(descent.max_neighbours)), None
     for forest in count():
-        graph = search.descend(search.seed(graph, forest))
+        graph = search.descend(search.mend(search.seed(graph, forest), forest))
         found = graph.lists.join(truth, "node").groupBy("node")
         shares = found.agg(F.max(F.least(F.col("links") / wanted, F.lit(1))).alias("share"))
         linked_probes = truth.count()
@@ -143,6 +142,7 @@ def _describe(nodes: DataFrame, graph: Graph, threshold: float, descent: Descent
     links = graph.lists.where(F.col("cosine") >= threshold).selectExpr("node AS a", "other AS b")
     nodes = materialize(with_components(nodes, links.union(graph.bridges)))
     crowded = graph.lists.where(F.col("links") >= descent.max_neighbours).select("node")
+    nodes = complete_crowds(nodes, crowded, threshold, descent.circle_size)
     counted = _count_crowds(nodes, crowded, threshold, descent.circle_size)
     listed = (
         links.union(links.select("b", "a"))
@@ -172,7 +172,7 @@ def _count_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile:
     centres = nodes.join(crowded, "node", "semi").groupBy("component")
     centres = materialize(centres.agg(F.min_by("vector", "lottery").alias("centre")))
     keep = ["component", "node", "lottery", "copies", "vector"]
-    in_core = partial(_in_core, angle=math.acos(threshold) / 2 - _SLACK)
+    in_core = partial(_in_core, angle=math.acos(threshold) / 2 - SLACK)
     around = salted_join(nodes.select(*keep), centres, ["component"], ["node"])
     around = around.where("centre IS NOT NULL")
     members = materialize(map_slices(around, keep, in_core, {"core": "boolean"}, "vector", 1 << 18))
@@ -206,11 +206,7 @@ def _count_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile:
 
 
 def _in_core(batch: pa.RecordBatch, angle: float) -> Records:
-    core = np.zeros(len(batch), bool)
-    for rows in by_dimension(batch["vector"]):
-        own, centre = (unit_rows(batch[name].take(rows)) for name in ("vector", "centre"))
-        core[rows] = np.arccos(np.einsum("ij,ij->i", own, centre).clip(-1, 1)) <= angle
-    return {"core": core}
+    return {"core": angles_to_centre(batch)["angle"] <= angle}
 
 
 def _count_links(batch: pa.RecordBatch, threshold: float) -> Records:

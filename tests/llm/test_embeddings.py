@@ -25,6 +25,12 @@ def around(random, count: int, noise: float, size: int = 16) -> np.ndarray:
     return random.normal(size=size) + noise * random.normal(size=(count, size))
 
 
+def tilted(angle: float, directions: np.ndarray) -> np.ndarray:
+    """Unit vectors that lean from the first axis by an angle, one in each direction."""
+    units = directions / np.linalg.norm(directions, axis=1, keepdims=True)
+    return np.column_stack([np.full(len(units), math.cos(angle)), math.sin(angle) * units])
+
+
 def test_pairs_chains_crowds_and_odd_rows_equal_brute_force(spark, tmp_path):
     random = np.random.default_rng(1)
     chain = np.zeros((10, 16))
@@ -55,6 +61,33 @@ def test_descent_finds_links_that_the_leaves_missed(spark):
     assert seeded.links < 0.8 * links < 0.97 * links < search.descend(seeded).links <= links
 
 
+def test_split_leaves_are_mended_to_what_whole_leaves_find(spark):
+    vectors = np.random.default_rng(2).normal(size=(300, 3))
+    nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR).toDF("node", "vector")
+    nodes = nodes.withColumn("lottery", nodes.node).cache()
+    split, whole = (
+        NeighbourSearch(nodes, 2 * size, 0.95, Descent(circle_size=size)) for size in (16, 300)
+    )
+    seeded = split.seed(None, forest=0)
+    assert seeded.links < split.mend(seeded, forest=0).links == whole.seed(None, forest=0).links
+
+
+def test_single_links_into_a_huge_group_equal_brute_force(spark):
+    random = np.random.default_rng(4)
+    directions, step = random.normal(size=(1500, 63)), math.acos(0.95) - 0.001
+    outliers = tilted(0.1 + step, directions[:12])
+    second_group = tilted(0.15 + step, directions[0] + 0.02 * random.normal(size=(200, 63)))
+    near_misses = tilted(0.102 + step, directions[12:15])
+    vectors = np.vstack([tilted(0.1, directions), outliers, second_group, near_misses])
+    expected = brute_force(vectors)
+    assert [row[1] for row in expected[1501:1512]] == 11 * [1]
+    assert sum(row[3] for row in expected) == 1 + len(near_misses)
+
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR)
+    found = sorted(vector_groups(table, descent=Descent(circle_size=64)).rows.collect())
+    assert sum(row != wanted for row, wanted in zip(found, expected, strict=True)) == 0
+
+
 def test_a_failed_audit_seeds_the_search_again(spark):
     random = np.random.default_rng(3)
     vectors = np.vstack([around(random, 2, 0.1, size=64) for _ in range(100)])
