@@ -1,7 +1,7 @@
 """Near-duplicate vectors: the links of a neighbour graph whose cosine reaches a threshold.
 
 Identical vectors are folded into one node. :mod:`~cabflow.llm.descent` finds the neighbours, and
-an audit compares the links of some nodes with brute force; while recall is too low, the search is
+an audit compares the result for some nodes with brute force; while recall is too low, the search is
 seeded again. Links are always measured in double precision, so none is false. A component with more
 links than lists hold is completed by :mod:`~cabflow.llm.crowds`. All its links are then counted
 exactly, and no pair is ever written out.
@@ -17,6 +17,7 @@ import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
+from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,11 @@ from cabflow.llm.batches import map_slices, share
 from cabflow.llm.crowds import SLACK, angles_to_centre, complete_crowds
 from cabflow.llm.descent import Descent, Graph, NeighbourSearch, by_dimension, unit_rows
 from cabflow.llm.rows import salted_join, with_components
-from cabflow.operators.joins import measured
+from cabflow.operators.joins import broadcast_if_small, measured
 from cabflow.runtime import lasting, materialize, store, working_data
 
+_PROBES_AT_ONCE = 1024
+
 
 @dataclass(frozen=True)
 class Audit:
@@ -38,19 +41,27 @@ class Audit:
 
     Attributes:
         probes: how many vectors, drawn by their hash, are compared with all others.
-        recall: the share of its links that a probe must have on average.
+        recall: the share of its links that a probe must have on average, among the crowded probes
+            and among the others. A probe with a partner in another component counts as having none.
+        linked_probes: more are drawn until so many have links without being crowded.
+        max_probes: if so many probes are still too few, and are not all vectors, recall is unknown.
     """
 
     probes: int = 1024
     recall: float = 0.98
+    linked_probes: int = 50
+    max_probes: int = 16_384
 
 
 @dataclass(frozen=True)
 class VectorGroups:
-    """``rows`` of ``vec_id``, ``n_links``, ``component_id`` and ``kept``; the audited recall."""
+    """``rows`` of ``vec_id``, ``n_links``, ``component_id`` and ``kept``; the audited recall.
+
+    ``recall`` is the lower of the audit's two averages, or None if too few probes had links.
+    """
 
     rows: DataFrame
-    recall: float
+    recall: float | None
 
 
 def vector_groups(
@@ -75,8 +86,8 @@ def vector_groups(
         )
         carriers = rows.select(F.col("serial").alias("node"), "lottery", "vector")
         nodes = store(folded.join(carriers.where("vector IS NOT NULL"), "node"))
-        graph, recall = _audited_graph(nodes, threshold, descent, audit)
-        described = _describe(nodes, graph, threshold, descent)
+        described, recall = _audited_search(nodes, threshold, descent, audit)
+        described = described.select("identity", "n_links", "component_id")
         leader = F.coalesce("component_id", "vec_id")
         result = salted_join(rows, described, ["identity"], ["serial"]).select(
             "vec_id",
@@ -99,46 +110,68 @@ def _identified(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _audited_graph(
+def _audited_search(
     nodes: DataFrame, threshold: float, descent: Descent, audit: Audit
-) -> tuple[Graph, float]:
-    search = NeighbourSearch(nodes, nodes.count(), threshold, descent)
-    truth = measured(_true_links(nodes, threshold + SLACK, audit.probes))
-    wanted, graph = F.least("true_links", F.lit(descent.max_neighbours)), None
+) -> tuple[DataFrame, float | None]:
+    """The nodes as :func:`_describe` gives them once they pass the audit, and their recall."""
+    total, probes, graph = nodes.count(), audit.probes, None
+    search = NeighbourSearch(nodes, total, threshold, descent)
     for forest in count():
         graph = search.descend(search.mend(search.seed(graph, forest), forest))
-        found = graph.lists.join(truth, "node").groupBy("node")
-        shares = found.agg(F.max(F.least(F.col("links") / wanted, F.lit(1))).alias("share"))
-        linked_probes = truth.count()
-        recall = sum(row.share for row in shares.collect()) / linked_probes if linked_probes else 1
-        if recall >= min(audit.recall, 1):
-            return graph, float(recall)
-
-
-def _true_links(nodes: DataFrame, threshold: float, probes: int) -> DataFrame:
-    """By brute force, the ``true_links`` of each probe that has any."""
-    drawn = nodes.orderBy("lottery").limit(probes).select("node", "vector").toArrow()
-    names, vectors = drawn["node"].to_numpy(), drawn["vector"].combine_chunks()
-    sets = [(names[rows], unit_rows(vectors.take(rows))) for rows in by_dimension(vectors)]
-    shared = share(nodes.sparkSession, {units.shape[1]: (own, units) for own, units in sets})
+        described = store(_describe(nodes, graph, threshold, descent))
+        while True:
+            scores = _probe(described, threshold + SLACK, probes).collect()
+            crowded = [row.share for row in scores if row.partners >= descent.max_neighbours]
+            others = [row.share for row in scores if row.partners < descent.max_neighbours]
+            enough = len(others) >= audit.linked_probes or probes >= total
+            if enough or probes >= audit.max_probes:
+                break
+            probes = min(4 * max(probes, 1), audit.max_probes)
+        recall = min((fmean(shares) for shares in (crowded, others) if shares), default=None)
+        if recall is None or recall >= min(audit.recall, 1):
+            return described, recall if enough else None
+
+
+def _probe(described: DataFrame, threshold: float, probes: int) -> DataFrame:
+    """By brute force, the ``partners`` of each probe that has any, and its ``share`` of links.
+
+    The share is 0 if some partner was put into another component.
+    """
+    nodes = described.select("node", "component", "copies", "vector")
+    drawn = described.orderBy("lottery").limit(probes).select(*nodes.columns).toArrow()
+    names, components = drawn["node"].to_numpy(), drawn["component"].to_numpy()
+    vectors, sets = drawn["vector"].combine_chunks(), {}
+    for rows in by_dimension(vectors):
+        for block in np.array_split(rows, math.ceil(len(rows) / _PROBES_AT_ONCE)):
+            units = unit_rows(vectors.take(block))
+            sets.setdefault(units.shape[1], []).append((names[block], components[block], units))
+    shared = share(nodes.sparkSession, sets)
+    counts = ["partners", "true_links", "apart"]
+    fields = dict.fromkeys(["node", *counts], "bigint")
 
     def compare(batch: pa.RecordBatch) -> Records:
-        found = [{"node": np.zeros(0, np.int64), "links": np.zeros(0, np.int64)}]
+        found = [dict.fromkeys(fields, np.zeros(0, np.int64))]
         for rows in by_dimension(batch["vector"]):
+            node, component, copies = (column.to_numpy()[rows] for column in batch.columns[:3])
             units = unit_rows(batch["vector"].take(rows))
-            own, probing = shared.value.get(units.shape[1], (rows[:0], units[:0]))
-            others = own[:, None] != batch["node"].to_numpy()[rows]
-            links = ((probing @ units.T >= threshold) & others).sum(axis=1)
-            found.append({"node": own[links > 0], "links": links[links > 0]})
+            for own, own_component, probing in shared.value.get(units.shape[1], []):
+                linked = (probing @ units.T >= threshold) & (own[:, None] != node)
+                some = linked.any(axis=1)
+                linked, apart = linked[some], own_component[some, None] != component
+                sums = linked.sum(axis=1), linked @ copies, (linked & apart).sum(axis=1)
+                found.append(dict(zip(fields, (own[some], *sums))))
         return concat(found)
 
-    fields = {"node": "bigint", "links": "bigint"}
-    links = map_slices(nodes.select("node", "vector"), [], compare, fields, "vector", 1 << 16)
-    return links.groupBy("node").agg(F.sum("links").alias("true_links"))
+    truth = map_slices(nodes, [], compare, fields, "vector", 1 << 16)
+    truth = truth.groupBy("node").agg(*(F.sum(name).alias(name) for name in counts))
+    found = F.least((F.col("n_links") - F.col("copies") + 1) / F.col("true_links"), F.lit(1.0))
+    return described.join(broadcast_if_small(truth, probes), "node").select(
+        "partners", F.when(F.col("apart") == 0, found).otherwise(0.0).alias("share")
+    )
 
 
 def _describe(nodes: DataFrame, graph: Graph, threshold: float, descent: Descent) -> DataFrame:
-    """``identity``, ``n_links`` and ``component_id`` of each node."""
+    """Add ``component``, ``n_links`` and ``component_id`` to each node."""
     links = graph.lists.where(F.col("cosine") >= threshold).selectExpr("node AS a", "other AS b")
     nodes = materialize(with_components(nodes, links.union(graph.bridges)))
     crowded = graph.lists.where(F.col("links") >= descent.max_neighbours).select("node")
@@ -157,7 +190,7 @@ def _describe(nodes: DataFrame, graph: Graph, threshold: float, descent: Descent
         salted_join(nodes, leaders, ["component"], ["node"])
         .join(listed, "node", "left")
         .join(counted, "node", "left")
-        .select("identity", n_links.alias("n_links"), "component_id")
+        .select(*nodes.columns, n_links.alias("n_links"), "component_id")
     )
 
 

@@ -63,9 +63,9 @@ def simhash_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
-    """Each vector's links and component at a cosine of 0.95, and the audited recall."""
+    """Each vector's links and component at a cosine of 0.95, and the audited recall or null."""
     groups = embeddings.vector_groups(read_corpus_table(spark, dataset, "embeddings"), 0.95)
-    return groups.rows.withColumn("audited_recall", F.lit(groups.recall))
+    return groups.rows.withColumn("audited_recall", F.lit(groups.recall).cast("double"))
 
 
 def exact_duplicates(spark: SparkSession, dataset: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate vectors, against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 
@@ -95,3 +96,22 @@ def test_a_failed_audit_seeds_the_search_again(spark):
     poor = Descent(neighbours=1, circle_size=128, seed_recall=0.1)
     groups = vector_groups(table, descent=poor, audit=Audit(recall=1))
     assert groups.recall == 1 and sorted(groups.rows.collect()) == brute_force(vectors)
+
+
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark, monkeypatch):
+    random = np.random.default_rng(5)
+    vectors = np.vstack([around(random, count, 0.01) for count in (400, 2, 2, 2)])
+
+    def losing_pairs_once(search, graph):
+        monkeypatch.setattr(NeighbourSearch, "descend", lambda search, graph: graph)
+        return replace(graph, lists=graph.lists.where("links != 1"))
+
+    monkeypatch.setattr(NeighbourSearch, "descend", losing_pairs_once)
+    groups = vector_groups(spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR))
+    assert groups.recall == 1 and sorted(groups.rows.collect()) == brute_force(vectors)
+
+
+def test_recall_is_null_if_no_link_was_measured(spark, small):
+    result = queries.embedding_duplicates(spark, small).select("n_links", "audited_recall")
+    assert result.distinct().collect() == [(0, None)]
+    assert dict(result.dtypes)["audited_recall"] == "double"
