@@ -33,11 +33,18 @@ def edits_allowed(term: str) -> int:
 
 
 class Lexicon:
-    """A trie of terms, and the ``harmless`` words that only resemble one."""
+    """A trie of terms, and the ``harmless`` words that only resemble one.
 
-    def __init__(self, terms: Iterable[str], harmless: Iterable[str] = ()) -> None:
+    ``inflections`` are whole words that a stem stands for. They may be misspelled like any term.
+    """
+
+    def __init__(
+        self, terms: Iterable[str], harmless: Iterable[str] = (), inflections: Iterable[str] = ()
+    ) -> None:
         self.terms, self.harmless = sorted(set(terms)), frozenset(harmless)
-        spelled = [term.removesuffix(WILDCARD) for term in self.terms]
+        self.inflections = sorted(set(inflections).difference(self.terms))
+        entries = self.terms + self.inflections
+        spelled = [term.removesuffix(WILDCARD) for term in entries]
         if not all(0 < len(letters) <= MAX_TERM_LETTERS for letters in spelled):
             raise ValueError(f"A term must have 1 to {MAX_TERM_LETTERS} letters")
         paths = {letters[:n] for letters in spelled for n in range(1, len(letters) + 1)}
@@ -53,7 +60,7 @@ class Lexicon:
         self._stem = np.zeros(len(paths), bool)
         self._accepts = np.full(len(paths), -1)
         self._budget = np.zeros(len(paths), np.int8)
-        for term, letters in zip(self.terms, spelled):
+        for term, letters in zip(entries, spelled):
             path = [node_of[letters[:n]] for n in range(len(letters) + 1)]
             self._stem[path[-1]] |= term != letters
             self._accepts[path[-1]] = max(self._accepts[path[-1]], edits_allowed(term))

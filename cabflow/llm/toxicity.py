@@ -60,6 +60,8 @@ _SHORTEST_STEM = 3
 # Log-likelihood ratios from which a term is suspect, and from which chance cannot explain it.
 _SUSPECT, _CERTAIN = 6, 15
 
+_MOSTLY_CLEAN = "clean >= 2 AND clean > toxic"
+
 
 @dataclass(frozen=True)
 class Context:
@@ -163,7 +165,9 @@ def fit_toxicity(
         counted = {"word": "string", "toxic": "bigint", "clean": "bigint"}
         counts = store(_summed(map_slices(examples, [], _count_words, counted), "word"))
         terms = [*known_terms, *_choose_terms(examples, counts, max_words)]
-        model = ToxicityModel(Lexicon(terms, _harmless_words(counts, Lexicon(terms), max_words)))
+        inflections = _inflections(counts, terms)
+        harmless = _harmless_words(counts, Lexicon(terms, inflections=inflections), max_words)
+        model = ToxicityModel(Lexicon(terms, harmless, inflections))
         return replace(model, weights=_fit_weights(examples, model))
 
 
@@ -267,6 +271,21 @@ def _suspects(counts: DataFrame) -> DataFrame:
     return matched.groupBy("word").agg(best.alias("best")).select("word", "best.*")
 
 
+def _inflections(counts: DataFrame, terms: Sequence[str]) -> list[str]:
+    """The words of toxic examples that begin with a stem, unless they are mostly clean."""
+    stems = [term for term in terms if term.endswith(WILDCARD)]
+    if not stems:
+        return []
+    shared = share(counts.sparkSession, Lexicon(stems))
+
+    def matching(batch: pa.RecordBatch) -> Records:
+        return {"owner": np.flatnonzero(shared.value.edits(batch["word"]) == 0)}
+
+    attested = counts.where(f"toxic > 0 AND NOT ({_MOSTLY_CLEAN})")
+    attested = attested.where(F.length("word") <= MAX_TERM_LETTERS)
+    return [row.word for row in map_slices(attested, ["word"], matching, {}, "word").collect()]
+
+
 def _harmless_words(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
     """The words that match a term without being one, but recur in clean examples."""
     shared = share(counts.sparkSession, lexicon)
@@ -274,7 +293,7 @@ def _harmless_words(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str
     def matching(batch: pa.RecordBatch) -> Records:
         return {"owner": np.flatnonzero(shared.value.edits(batch["word"]) != NO_MATCH)}
 
-    usual = counts.where("clean >= 2 AND clean > toxic")
+    usual = counts.where(_MOSTLY_CLEAN)
     near = materialize(map_slices(usual, ["word", "clean"], matching, {}, sized_by="word"))
     words = {row.word for row in near.orderBy(F.desc("clean"), "word").limit(limit).collect()}
     return sorted(words.difference(lexicon.terms))

@@ -78,6 +78,21 @@ def test_terms_are_learned_despite_copies_and_odd_labels(spark):
     assert [row.score >= THRESHOLD for row in scores] == [True, False, False, True]
 
 
+def test_a_typo_inside_a_learned_stem_is_a_hit(spark):
+    insults = ["zorkan", "zorkeb", "zorkim", "zorkulous"]
+    toxic = [(n, f"{prose(n, 40)} {insults[n % 4]}") for n in range(72)]
+    clean = [(200 + n, prose(200 + n, 40) + " workan" * (n < 5)) for n in range(300)]
+    labels = [(n, 1) for n, _ in toxic] + [(n, 0) for n, _ in clean]
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+    assert model.lexicon.terms == ["zork*"]
+
+    words = ["zorkot", "z0rkan", "z0rkul0us", "z0rk4n", "workan"]
+    assert model.lexicon.edits(pa.array(words)).tolist() == [0, 1, 2, NO_MATCH, NO_MATCH]
+    kept = drop_toxic(documents(spark, list(enumerate(words))), model).collect()
+    assert sorted(row.text for row in kept) == ["workan", "z0rk4n"]
+
+
 def test_held_out_labels_are_predicted(spark, medium):
     labels = queries.read_corpus_table(spark, medium, "labels")
     rows = queries.toxicity_scores(spark, medium).where("held_out").join(labels, "doc_id").collect()
