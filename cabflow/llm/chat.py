@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.llm.rows import text_or_empty
-from cabflow.operators.sequences import Sequences, position
+from cabflow.operators.sequences import Sequences, group_sum, position
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -43,6 +43,7 @@ def rotate_perspectives(
     system: str = "system",
     template: ChatTemplate = ChatTemplate(),
     max_turns: int = 1024,
+    context_turns: int = 32,
 ) -> DataFrame:
     """Render each dialogue once for every participant, with that one as the assistant.
 
@@ -56,12 +57,16 @@ def rotate_perspectives(
         system: the speaker whose turns are instructions. It is no participant.
         max_turns: a longer dialogue goes on in further parts, each rendered for those who speak in
             it. No turn is lost, and no task has to hold a whole dialogue.
+        context_turns: a later part begins with all earlier system turns and so many of the turns
+            just before it, in their order. These repeats are left out of the loss.
 
     Returns:
         ``conv_id``, ``part`` from 0, ``perspective``, ``text``, ``turn_mask`` with a flag for
         each turn, ``loss_spans`` and ``loss_chars``. A span is a half-open range of characters,
         counted from 0, that holds an assistant turn's content and closing marker.
     """
+    if context_turns < 0:
+        raise ValueError(f"context_turns must not be negative, but is {context_turns}")
     said = turns.select(
         "conv_id",
         F.isnull("turn").alias("unnumbered"),
@@ -70,12 +75,18 @@ def rotate_perspectives(
         text_or_empty(),
     )
     dialogues = Sequences.of(said, ["conv_id"], ["unnumbered", "turn", "speaker", "text"])
+    place, total = F.col("place"), F.col("total")
+    heard_until = F.least(total, F.when(F.col("speaker") != system, place + context_turns))
+    own_part, last_part = (F.floor((at - 1) / max_turns) for at in (place, heard_until))
+    entry = F.struct("place", "speaker", "text", (F.col("part") > own_part).alias("repeated"))
     parts = (
-        dialogues.scan(place=position())
-        .rows.groupBy("conv_id", F.floor((F.col("place") - 1) / max_turns).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns"))
+        dialogues.scan(place=position(), total=group_sum(F.lit(1)))
+        .rows.withColumn("part", F.explode(F.sequence(own_part, last_part)))
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_list(entry)).alias("turns"))
     )
-    participants = F.array_remove(F.array_distinct("turns.speaker"), system)
+    speakers = F.filter("turns", lambda turn: ~turn.repeated).speaker
+    participants = F.array_remove(F.array_distinct(speakers), system)
     views = parts.withColumn("perspective", F.explode_outer(participants))
     rendered = views.withColumn(
         "turns", F.transform("turns", lambda turn: _render(turn, system, template))
@@ -94,17 +105,17 @@ def rotate_perspectives(
 
 
 def _render(turn: Column, system: str, template: ChatTemplate) -> Column:
-    learned = turn.speaker.eqNullSafe(F.col("perspective"))
+    own = turn.speaker.eqNullSafe(F.col("perspective"))
     name = F.regexp_replace(template.defused(turn.speaker), r"\s", "_")
     role = (
-        F.when(learned, "assistant")
+        F.when(own, "assistant")
         .when(turn.speaker == system, "system")
         .otherwise(F.concat(F.lit("user name="), name))
     )
     return F.struct(
         F.concat(F.lit(template.opening), role, F.lit("\n")).alias("header"),
         F.concat(template.defused(turn.text), F.lit(template.closing)).alias("body"),
-        learned.alias("learned"),
+        (own & ~turn.repeated).alias("learned"),
     )
 
 

@@ -1,5 +1,7 @@
 """Rendering dialogues from every point of view."""
 
+import pytest
+
 from cabflow.llm import queries
 from cabflow.llm.chat import rotate_perspectives
 from tests.llm.made_up import in_order, plan_of
@@ -70,6 +72,28 @@ def test_a_huge_dialogue_goes_on_in_parts(spark, tight_limits):
     assert heard == [f"turn {n}" for n in range(1, 500, 3)]
 
 
+@pytest.mark.parametrize("size", [8, 64], ids=["whole", "in pieces"])
+def test_later_parts_repeat_instructions_and_context_without_loss(spark, tight_limits, size):
+    last = 2 * size
+    rows = [(1, n, "system" if n in (0, 3) else f"p{n % 2}", f"turn {n}") for n in range(last + 1)]
+    rows += [(2, n, "p0", f"turn {n}") for n in range(size)]
+    turns = spark.createDataFrame(rows, TURN)
+    views = rotate_perspectives(turns, max_turns=size).collect()
+    opening = "<|im_start|>system\nturn 0<|im_end|>\n"
+    assert sum(row.text.startswith(opening) for row in views) == len(views) - 1 == 5
+    targets = [text for row in views for text in learned(row)]
+    assert sorted(targets) == sorted(text for _, _, role, text in rows if role != "system")
+
+    (view,) = rotate_perspectives(turns, max_turns=size, context_turns=2).where("part = 2").take(2)
+    assert view.text == (
+        f"{opening}<|im_start|>system\nturn 3<|im_end|>\n"
+        f"<|im_start|>assistant\nturn {last - 2}<|im_end|>\n"
+        f"<|im_start|>user name=p1\nturn {last - 1}<|im_end|>\n"
+        f"<|im_start|>assistant\nturn {last}<|im_end|>\n"
+    )
+    assert view.turn_mask == [False, False, False, False, True]
+
+
 def test_every_turn_of_a_dataset_is_a_target_once(spark, small):
     result = queries.chat_perspectives(spark, small)
     assert "Python" not in plan_of(result) and plan_of(result).count("Exchange") == 1
