@@ -7,8 +7,10 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,6 +29,8 @@ SESSION_SETTINGS = {
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_Arguments = ParamSpec("_Arguments")
+
 
 class _Working(threading.local):
     """For each open block of working data of a thread, outermost first, the folders made in it."""
@@ -80,6 +84,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that goes when the innermost :func:`working_data` block ends."""
+    folder = new_folder(spark, label)
+    _note_made(spark, folder)
+    return folder
+
+
 @contextmanager
 def working_data() -> Iterator[None]:
     """When the block ends, remove what :func:`materialize` and :func:`store` wrote in it.
@@ -95,6 +106,21 @@ def working_data() -> Iterator[None]:
             folder.remove()
 
 
+def entry_point(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
+    """Let a job leave nothing in the shared folder but its result, also if it fails.
+
+    A result that still reads working data is stored first. Any other is returned as it is.
+    """
+
+    @wraps(job)
+    def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        with working_data():
+            result = job(*arguments, **options)
+            return lasting(result) if _reads_any(result, _working.blocks[-1]) else result
+
+    return run
+
+
 def lasting(rows: DataFrame) -> DataFrame:
     """:func:`store` the result of the innermost :func:`working_data` block, to outlast it."""
     with _open_blocks(_working.blocks[:-1]):
@@ -107,8 +133,7 @@ def store(rows: DataFrame) -> DataFrame:
     It suits bulky rows better than :func:`materialize`, and readers can prune and filter them.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "stage")
-    _note_made(spark, folder)
+    folder = working_folder(spark, "stage")
     before = spark.conf.get(_FREE_SHUFFLES, "false")
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
@@ -158,6 +183,19 @@ def _open_blocks(blocks: tuple[list[Location], ...]) -> Iterator[None]:
         _working.blocks = before
 
 
+def _reads_any(rows: DataFrame, folders: list[Location]) -> bool:
+    """Whether a plan may read one of the folders. Any checkpoint in it is taken to be one."""
+    if not folders:
+        return False
+    listed = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+    plan = rows._jdf.queryExecution().analyzed()
+    for part in (plan, *listed(plan.subqueriesAll())):
+        if any(leaf.nodeName() == "LogicalRDD" for leaf in listed(part.collectLeaves())):
+            return True
+    names = {folder.path.rpartition("/")[2] for folder in folders}
+    return any(names.intersection(file.split("/")) for file in rows.inputFiles())
+
+
 def _note_made(spark: SparkSession, folder: str) -> None:
     if blocks := _working.blocks:
         blocks[-1].append(Location(spark, folder))
