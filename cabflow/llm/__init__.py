@@ -11,6 +11,9 @@
 ``packing``        fills sequences of a fixed length with tokenised documents
 ``sharding``       deals documents into shards of equal size
 ``chat``           renders a dialogue once for each of its participants
+``repair``         makes conversations well formed with the cheapest edits
+``merkle``         vouches for a dataset with one digest, and proves each row
+``top_k``          finds the vectors with the greatest inner products, exactly
 =================  ================================================================
 
 A table of documents has the columns ``doc_id`` and ``text``. Unless an operator says otherwise:

@@ -15,12 +15,13 @@ from cabflow.llm import (
     repeats,
     sharding,
     simhash,
+    top_k,
     toxicity,
 )
 from cabflow.llm.lattice import Subwords
 from cabflow.llm.pieces import cut_pieces
 from cabflow.llm.vocabularies import tokenizer_file
-from cabflow.runtime import materialize, new_folder
+from cabflow.runtime import entry_point, materialize, new_folder
 from cabflow.sources.datasets import spread_if_small
 
 SHARDS = 24
@@ -132,6 +133,14 @@ def packed_sequences(spark: SparkSession, dataset: str) -> DataFrame:
     return sequence_layout(_documents(spark, dataset))
 
 
+@entry_point
+def best_inner_products(spark: SparkSession, dataset: str) -> DataFrame:
+    """For each vector whose id is divisible by 50, the five other rows that score highest."""
+    vectors = read_corpus_table(spark, dataset, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 50 == 0)
+    return top_k.VectorIndex.build(vectors).search(queries, k=5, skip_own=True)
+
+
 def toxicity_model(spark: SparkSession, docs: DataFrame, dataset: str) -> toxicity.ToxicityModel:
     """The model that three quarters of the dataset's labels teach; the rest is held out."""
     labels = read_corpus_table(spark, dataset, "labels")
