@@ -1,4 +1,4 @@
-"""Entry points that set up tables and boundaries from a dataset folder."""
+"""Entry points that set up tables, boundaries and look-ups from a dataset folder."""
 
 from __future__ import annotations
 
@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.arrays import record
 from cabflow.plans.ingest.areas import load_areas
-from cabflow.runtime import new_folder
-from cabflow.sources import schemas
+from cabflow.runtime import entry_point, new_folder
+from cabflow.sources import deliveries, schemas
 from cabflow.sources.datasets import read_table
+from cabflow.sources.lookups import PingLookup
 from cabflow.sources.warehouse import LAYOUTS, Warehouse
 
 # The dataset's tables, by the stored table that continues each of them.
@@ -24,6 +25,7 @@ _CONTINUED_TABLES = {
 }
 
 
+@entry_point
 def init_tables(
     spark: SparkSession,
     dataset: str,
@@ -63,9 +65,31 @@ def init_tables(
     return spark.range(1).select(F.inline(F.array(*described)))
 
 
+@entry_point
 def load_boundaries(
     spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Load the dataset's GeoJSON features into the area table, setting invalid ones aside."""
     features = read_table(spark, dataset, "area_features")
     return load_areas(features, warehouse or Warehouse.new(spark))
+
+
+@entry_point
+def fetch_vehicle_days(
+    spark: SparkSession,
+    dataset: str,
+    requests: DataFrame | None = None,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """Store all pings for look-ups by vehicle and day, and fetch some vehicle-days from there.
+
+    Args:
+        requests: ``vehicle_id`` and ``date``; by default those that late deliveries touch.
+    """
+    lookup = PingLookup.bucketed(warehouse or Warehouse.new(spark))
+    lookup.store(read_table(spark, dataset, "probe_data"))
+    if requests is None:
+        lines = read_table(spark, dataset, "probe_lines")
+        late = deliveries.parse_lines(lines.where(F.col("file_name").endswith(".late.csv")))
+        requests = late.where(deliveries.is_loaded()).withColumnRenamed("date_time", "date")
+    return lookup.fetch(requests)

@@ -11,6 +11,7 @@ from cabflow.operators.stays import StayRule
 from cabflow.operators.tracks import VEHICLE_DAY, vehicle_day
 from cabflow.operators.trips import build_trips
 from cabflow.runtime import materialize, working_data
+from cabflow.sources.lookups import PingLookup
 from cabflow.sources.tables import Partition, day_partitions
 from cabflow.sources.warehouse import Warehouse
 
@@ -38,9 +39,9 @@ def recompute_trips(
     warehouse: Warehouse, touched: TouchedDays, areas: AreaIndex, rule: StayRule = StayRule()
 ) -> None:
     """Replace the stored episodes of the touched vehicle-days by those of their stored pings."""
-    pings = touched.among(warehouse.pings.read(touched.partitions).select("*", *vehicle_day()))
+    requests = touched.keys.toDF("vehicle_id", "date")
     with working_data():
-        fresh = build_trips(pings, areas, rule)
+        fresh = build_trips(PingLookup(warehouse.pings).fetch(requests), areas, rule)
         warehouse.trips.rewrite(
             touched.partitions,
             lambda stored: touched.outside(stored).select(*fresh.columns).unionByName(fresh),

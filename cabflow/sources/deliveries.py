@@ -6,14 +6,13 @@ lenient for that: it honours quotes, trims numbers, and accepts ``NaN``, ``1e3``
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange, format_day
 from cabflow.functions.arrays import evaluated_once
 from cabflow.functions.clock import CLOCK_PATTERN, day_text, month_text
+from cabflow.sources.files import without_wildcards
 from cabflow.sources.schemas import PING_FIELDS
 
 LOADED, MALFORMED, WRONG_DAY = "loaded", "malformed", "wrong_day"
@@ -36,7 +35,7 @@ def is_in_range(file_name: str, days: DateRange | None) -> bool:
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """``file_uri``, ``file_name`` and ``line`` of the ``.csv`` files at or below some paths."""
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+    literal = list(map(without_wildcards, paths))
     return _named_lines(spark.read.options(**_READ_OPTIONS).text(literal))
 
 

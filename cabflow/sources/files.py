@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -69,18 +70,39 @@ class Location:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
 
-    def write_text(self, text: str = "") -> None:
-        """Store a short text as the content of the file."""
+    def write_bytes(self, content: bytes) -> None:
+        """Store a small content as the file."""
         stream = self._files.create(self._hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
-    def read_text(self) -> str:
-        """The content of a short text file."""
+    def write_text(self, text: str = "") -> None:
+        """Store a short text as the content of the file."""
+        self.write_bytes(text.encode())
+
+    def publish_text(self, text: str) -> None:
+        """Make a new file appear with all of its text at once, or raise ``FileExistsError``."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._files.rename(draft._hadoop_path, self._hadoop_path):
+            draft.remove()
+            raise (FileExistsError if self.exists() else OSError)(f"Could not create {self.path}")
+
+    def read_bytes(self, count: int | None = None) -> bytes:
+        """The content of a small file, or up to ``count`` bytes from the start of any."""
         stream = self._files.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
         finally:
             stream.close()
+
+    def read_text(self) -> str:
+        """The content of a short text file."""
+        return self.read_bytes().decode()
+
+
+def without_wildcards(path: str) -> str:
+    """The pattern by which Spark's readers find just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

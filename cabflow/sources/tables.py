@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -24,6 +24,9 @@ Partition = Sequence[str]
 
 WHOLE_TABLE: Sequence[Partition] = [()]
 
+# Parquet keeps statistics per row group and per page, so their sizes bound what a look-up reads.
+_SKIPPABLE = {"parquet.block.row.count.limit": 65_536, "parquet.page.row.count.limit": 1024}
+
 
 def day_partitions(days: Iterable[date]) -> list[Partition]:
     """The partitions of a :meth:`Layout.daily` table that hold the given days."""
@@ -36,15 +39,15 @@ class Layout:
 
     ``derived`` says how to compute the folder levels that are not declared columns. They let a
     job replace or read a single day of a month-partitioned table, and readers never see them.
-    The ``optional`` columns are null in rows that are written without them. With ``order_by``,
-    the files of one write hold each partition's rows in that order.
+    The ``optional`` columns are null in rows that are written without them. Each file is sorted
+    by ``clustered_by``, so that a filter on the first of those columns skips most of it.
     """
 
     columns: dict[str, str]
     partition_by: Sequence[str] = ()
     derived: dict[str, Callable[[], Column]] = field(default_factory=dict)
     optional: Sequence[str] = ()
-    order_by: Sequence[str] = ()
+    clustered_by: Sequence[str] = ()
 
     @classmethod
     def daily(cls, columns: dict[str, str], time: str, *finer: str) -> Layout:
@@ -65,7 +68,17 @@ class Layout:
     @classmethod
     def bucketed(cls, columns: dict[str, str], key: str, buckets: int = 4) -> Layout:
         """Folders by a hash of ``key``, so that an upsert rewrites only part of the table."""
-        return cls(columns, ("bucket",), {"bucket": lambda: F.pmod(F.xxhash64(key), buckets)})
+        return cls(columns).with_buckets(key, buckets)
+
+    def with_buckets(self, key: str, buckets: int) -> Layout:
+        """This layout with a last folder level by a hash of ``key``."""
+        bucket = {"bucket": lambda: F.pmod(F.xxhash64(key), buckets)}
+        levels = (*self.partition_by, *bucket)
+        return replace(self, partition_by=levels, derived=self.derived | bucket)
+
+    def clustered(self, *columns: str) -> Layout:
+        """This layout with files that are sorted by some columns."""
+        return replace(self, clustered_by=columns)
 
     def derived_columns(self) -> dict[str, Column]:
         """The expression behind each derived folder level."""
@@ -116,11 +129,6 @@ class Table:
         levels = (F.col(name).cast("string") for name in self.layout.partition_by[:depth])
         return sorted(map(tuple, placed.select(*levels).distinct().collect()))
 
-    def partitions_holding(self, keys: DataFrame, within: Sequence[Partition]) -> list[Partition]:
-        """The partitions inside the given ones that store a row with one of these keys."""
-        found = self._scan(within).join(keys, keys.columns, "semi")
-        return sorted(map(tuple, found.select(*self.layout.partition_by).distinct().collect()))
-
     def version(self, partitions: Sequence[Partition] = WHOLE_TABLE) -> str:
         """A digest that changes whenever any of these partitions is written."""
         digest = hashlib.sha256()
@@ -153,11 +161,6 @@ class Table:
         self.recover()
         self._overwrite(self._arrange(rows), partitions)
 
-    def add_empty(self, partitions: Sequence[Partition]) -> None:
-        """Store those of some whole partitions that are missing, with all columns and no rows."""
-        for partition in set(map(tuple, partitions)).difference(self.partitions(partitions)):
-            self._no_rows().write.parquet(self._folder(partition).path)
-
     def rewrite(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame]
     ) -> None:
@@ -223,15 +226,17 @@ class Table:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Gather each partition in few tasks; adaptive execution splits the large ones again."""
-        if self.layout.order_by:
-            return self._with_levels(rows).orderBy(*self.layout.partition_by, *self.layout.order_by)
         return self._with_levels(rows).hint("rebalance", *self.layout.partition_by)
 
     def _no_rows(self) -> DataFrame:
         return self._scan([]).drop(*self.layout.partition_by)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.partitionBy(*self.layout.partition_by)
+        levels, clustered_by = self.layout.partition_by, self.layout.clustered_by
+        if not clustered_by:
+            return rows.write.partitionBy(*levels)
+        clustered = rows.sortWithinPartitions(*levels, *clustered_by)
+        return clustered.write.options(**_SKIPPABLE).partitionBy(*levels)
 
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         folders = [self._folder(leaf) for leaf in self.partitions(partitions)]

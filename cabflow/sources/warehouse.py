@@ -15,8 +15,10 @@ from cabflow.sources.files import Location
 from cabflow.sources.tables import Layout, Table
 
 # Pings are filed under the delivery that brought them, so loading one twice overwrites itself.
+_BY_DELIVERY = Layout.daily(schemas.PINGS, "date_time", "delivery")
+
 LAYOUTS = {
-    "probe_data": Layout.daily(schemas.PINGS, "date_time", "delivery"),
+    "probe_data": _BY_DELIVERY.clustered("vehicle_id", "date_time"),
     "trip_point": Layout.daily(schemas.TRIPS, "trip_date"),
     "od_occupied": Layout(schemas.RIDES, ["partition_month"]),
     "speed_acc": Layout.daily(schemas.SPEED_POINTS, "trip_date"),
