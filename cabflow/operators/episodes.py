@@ -44,8 +44,9 @@ EPISODE = {
     "step_to": "int",
 }
 
-# How many of a day's episodes are final, and the time from which its other ones can be found anew.
-RESTART = {"final_episodes": "int", "restart_second": "int"}
+# How many of a day's episodes are final, the time from which its other ones can be found anew, and
+# the time of the last ping that has a bearing on this.
+RESTART = {"final_episodes": "int", "restart_second": "int", "settled_second": "int"}
 
 # The move under way: where its clock, its point list and its steps begin, and the stay to come.
 _OPEN_MOVE = ("start_index", "list_from", "step_from", "next_stay")
@@ -92,12 +93,13 @@ def find_episodes(pieces: Pieces, rule: StayRule) -> Records:
 
 
 def find_restarts(pieces: Pieces, rule: StayRule) -> Records:
-    """The latest :data:`RESTART` of each whole day that has one.
+    """Every :data:`RESTART` of some whole days.
 
-    The pings from there on give the day's remaining episodes when taken as a day of their own, now
-    and after any later pings. That is so where a move ends on an anchor that is alone in its
-    second, every earlier stay was entered once, and what follows is a stay of over two pings or a
-    new move that has left the anchor without staying.
+    The pings from there on give the day's remaining episodes when taken as a day of their own. That
+    is so where a move ends on an anchor that is alone in its second, every earlier stay was entered
+    once, and what follows is a stay of over two pings or a new move that has left the anchor
+    without staying. Nothing after the anchor's segment and its exit bears on that, so it remains so
+    whatever pings are added after ``settled_second``.
     """
     segments = find_segments(pieces, rule.max_distance)
     episodes = find_episodes(pieces, rule)
@@ -119,9 +121,14 @@ def find_restarts(pieces: Pieces, rule: StayRule) -> Records:
     clean = np.where(is_stay, episodes["end_index"] - start > 1, new_move)
 
     fit = np.flatnonzero(after_move & (before < now) & (now < after) & (entered == passed) & clean)
-    latest = fit[np.diff(owner[fit], append=-1) != 0]
-    final = episodes["trip_sequence"][latest] - 1
-    return {"owner": owner[latest], "final_episodes": final, "restart_second": now[latest]}
+    settled = np.zeros_like(seconds)
+    settled[anchors(segments)] = segments["exit_second"]
+    return {
+        "owner": owner[fit],
+        "final_episodes": episodes["trip_sequence"][fit] - 1,
+        "restart_second": now[fit],
+        "settled_second": settled[at[fit]],
+    }
 
 
 def as_episodes(stays: Records) -> Records:

@@ -1,21 +1,21 @@
-"""A trip table that follows arriving pings, at a cost that does not grow through the day.
+"""A trip table that follows arriving pings, and redoes only what a late one can change.
 
-Each vehicle-day keeps a *tail*: its pings since the last point before which no later ping can
-change anything. Pings that arrive in order are added to the tail, and only that is split into
-episodes again. Those that have become final are filed once, under the number of their batch, and
-the open ones are replaced in a folder of their own.
+A *restart* is a ping from which a vehicle's day goes on as if it began there. Each vehicle-day
+keeps a *tail*: its pings since its latest restart. New pings join the tail, and only that is split
+into episodes again. Those that have become final are filed once, and the open ones are replaced.
 
-A ping that arrives out of order can move every later anchor, so its vehicle-day is redone from the
-ping table. So is every vehicle-day of a batch that comes again after a failure, which makes up for
-whatever the first attempt had written.
+A ping that is late enough to put that restart in doubt takes its vehicle back to the last restart
+that it cannot affect. Only that vehicle's pings from there on are looked up in the ping table, and
+its later episodes are retracted. A vehicle-day is redone from its start if another job has stored
+pings of that day, or if a batch comes again after a failure.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.clock import second_of_day
+from cabflow.functions.clock import day_text, second_of_day
 from cabflow.operators.episodes import RESTART, find_restarts
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.packed_tracks import PackedTracks, map_pieces
@@ -25,23 +25,33 @@ from cabflow.operators.tracks import VEHICLE_DAY, is_usable, vehicle_day
 from cabflow.operators.trips import trips_of
 from cabflow.runtime import materialize
 from cabflow.sources import schemas
+from cabflow.sources.lookups import PingLookup
 from cabflow.sources.tables import Layout, Partition
 from cabflow.sources.warehouse import Warehouse
+from cabflow.streaming.live_table import OPEN_LOT, LiveTripTable
 
 _PING = ("vehicle_id", "date_time", "lat", "lon", "for_hire_light")
 
-# A ping of a tail, and how many final episodes come before that tail.
-_TAIL = {**{name: schemas.PINGS[name] for name in _PING}, "earlier": "int"}
+# A ping of a tail, how many final episodes come before that tail, the last second on which its
+# restart depends, and the state of the day's pings from other jobs when it was computed.
+_TAIL = {
+    **{name: schemas.PINGS[name] for name in _PING},
+    "earlier": "int",
+    "settled": "int",
+    "basis": "string",
+}
 
-_OPEN_LOT, _OWN_DELIVERY = "open", "pings-"
+_OWN_DELIVERY = "pings-"
+
+# The start of a day depends on no ping.
+_DAY_START = {"earlier": 0, "from_second": 0, "settled": -1}
 
 
 class LiveTrips:
     """The episodes in ``table``, and the tails from which they go on."""
 
     def __init__(self, warehouse: Warehouse, areas: AreaIndex, rule: StayRule) -> None:
-        by_lot = Layout.daily(schemas.TRIPS, "trip_date", "lot")
-        self.table = warehouse.side_table("live_trips", by_lot)
+        self.table = LiveTripTable.of(warehouse)
         self._tails = warehouse.side_table("live_tails", Layout.daily(_TAIL, "date_time"))
         self._pings, self._areas, self._rule = warehouse.pings, areas, rule
 
@@ -49,8 +59,7 @@ class LiveTrips:
         """Store a batch of pings, and revise the episodes of their vehicle-days."""
         new, delivery = materialize(_keyed(arrived)), f"{_OWN_DELIVERY}{batch}"
         days = self._tails.partitions_of(new)
-        stored = [leaf[-1] for leaf in self._pings.partitions(days)]
-        tails_hold = delivery not in stored and all(n.startswith(_OWN_DELIVERY) for n in stored)
+        stored = self._pings.partitions(days)
         self._pings.replace(arrived.withColumn("delivery", F.lit(delivery)))
         if not days:
             return
@@ -58,66 +67,111 @@ class LiveTrips:
         self.table.recover()
 
         tails = self._tails.read(days).select("*", *vehicle_day())
-        touched = materialize(_touched_days(new, tails, tails_hold))
+        repeated = any(leaf[-1] == delivery for leaf in stored)
+        touched = materialize(_touched_days(new, tails, self._basis(stored), repeated))
         count, redone = touched.agg(F.count("*"), F.count_if("redo")).first()
-        going_on, again = (broadcast_if_small(touched.where(c), count) for c in ("!redo", "redo"))
+        going_on = broadcast_if_small(touched.where("NOT redo"), count)
         pings = new.union(_keyed(tails)).join(going_on, VEHICLE_DAY, "semi")
-        lots = [(*day, _OPEN_LOT) for day in days]
         if redone:
-            pings = pings.union(_keyed(self._pings.read(days)).join(again, VEHICLE_DAY, "semi"))
-            lots += self.table.partitions_holding(again.select(*VEHICLE_DAY), within=days)
-        self._revise(materialize(pings), touched, count, lots, batch)
+            again = materialize(self._rewound(touched.where("redo"), redone, days))
+            requests = again.withColumnsRenamed({"id": "vehicle_id", "trip_date": "date"})
+            pings = pings.union(_keyed(PingLookup(self._pings).fetch(requests)))
+            touched = touched.where("NOT redo").unionByName(again.drop("from_second"))
+        self._revise(materialize(pings), touched, count, days, batch)
+
+    def _basis(self, deliveries: list[Partition]) -> Column:
+        """For a ``trip_date``, a digest of the pings that other jobs have stored, if any have."""
+        foreign = [leaf for leaf in deliveries if not leaf[-1].startswith(_OWN_DELIVERY)]
+        basis = F.lit(None).cast("string")
+        for day in {leaf[1] for leaf in foreign}:
+            version = self._pings.version([leaf for leaf in foreign if leaf[1] == day])
+            basis = F.when(day_text(F.col("trip_date")) == day, version).otherwise(basis)
+        return basis
+
+    def _rewound(self, redone: DataFrame, count: int, days: list[Partition]) -> DataFrame:
+        """Take vehicle-days back to the last restart that was settled before their new pings."""
+        late = redone.where("NOT from_start")
+        latest = (
+            self.table.restarts(late, days)
+            .join(broadcast_if_small(late, count), VEHICLE_DAY)
+            .where(F.col("settled_second") < F.col("first"))
+            .groupBy(*VEHICLE_DAY)
+            .agg(
+                F.max("trip_sequence").alias("earlier"),
+                F.max("restart_second").alias("from_second"),
+                F.max("settled_second").alias("settled"),
+            )
+        )
+        return redone.drop(*_DAY_START).join(latest, VEHICLE_DAY, "left").fillna(_DAY_START)
 
     def _revise(
-        self, pings: DataFrame, touched: DataFrame, count: int, lots: list[Partition], batch: int
+        self, pings: DataFrame, touched: DataFrame, count: int, days: list[Partition], batch: int
     ) -> None:
-        """Let the episodes and tails of ``pings`` replace those of the touched vehicle-days."""
+        """Let the episodes and tails of ``pings`` follow the ``earlier`` ones of touched days."""
         tracks, rule = PackedTracks.of(pings), self._rule
-        restarts = map_pieces(tracks.whole, lambda pieces: find_restarts(pieces, rule), RESTART)
-        progress = touched.join(restarts, VEHICLE_DAY, "left").fillna(0)
-        progress = broadcast_if_small(materialize(progress), count)
-        number, final = F.col("trip_sequence"), F.col("final_episodes")
+        found = map_pieces(tracks.whole, lambda pieces: find_restarts(pieces, rule), RESTART)
+        restarts = materialize(found.withColumnRenamed("final_episodes", "trip_sequence"))
+        latest = restarts.groupBy(*VEHICLE_DAY).agg(
+            F.max("trip_sequence").alias("final"),
+            F.max("restart_second").alias("tail_second"),
+            F.max("settled_second").alias("now_settled"),
+        )
+        progress = touched.join(latest, VEHICLE_DAY, "left").fillna(0, ["final", "tail_second"])
+        progress = materialize(progress)
+        known = broadcast_if_small(progress, count)
+        marks = broadcast_if_small(restarts, restarts.count())
+
+        number, earlier, final = F.col("trip_sequence"), F.col("earlier"), F.col("final")
         episodes = (
             trips_of(tracks, self._areas, rule)
-            .join(progress, VEHICLE_DAY)
-            .withColumn("lot", F.when(number <= final, str(batch)).otherwise(_OPEN_LOT))
-            .withColumn("trip_sequence", number + F.col("earlier"))
-            .select(*schemas.TRIPS, "lot")
+            .join(marks, [*VEHICLE_DAY, "trip_sequence"], "left")
+            .join(known, VEHICLE_DAY)
+            .withColumn("lot", F.when(number <= final, str(batch)).otherwise(OPEN_LOT))
+            .withColumn("trip_sequence", number + earlier)
+            .select(*schemas.TRIPS, "restart_second", "settled_second", "lot")
+        )
+        retractions = progress.where("redo").select(
+            *VEHICLE_DAY, earlier.alias("retracts_after"), F.lit(str(batch)).alias("lot")
         )
         tails = (
-            pings.join(progress, VEHICLE_DAY)
-            .where(second_of_day(F.col("date_time")) >= F.col("restart_second"))
-            .select(*_PING, (F.col("earlier") + final).alias("earlier"))
+            pings.join(known, VEHICLE_DAY)
+            .where(second_of_day(F.col("date_time")) >= F.col("tail_second"))
+            .withColumn("earlier", earlier + final)
+            .withColumn("settled", F.coalesce("now_settled", "settled"))
+            .select(*_TAIL)
         )
 
         def revised_episodes(old: DataFrame) -> DataFrame:
-            still_valid = F.isnull("earlier") | (number <= F.col("earlier"))
-            kept = old.join(progress, VEHICLE_DAY, "left").where(still_valid)
-            return kept.select(*episodes.columns).union(episodes)
+            filed = episodes.unionByName(retractions, allowMissingColumns=True)
+            return old.join(known, VEHICLE_DAY, "anti").unionByName(filed, allowMissingColumns=True)
 
         def revised_tails(old: DataFrame) -> DataFrame:
-            kept = old.select("*", *vehicle_day()).join(progress, VEHICLE_DAY, "anti")
-            return kept.select(*tails.columns).union(tails)
+            kept = old.select("*", *vehicle_day()).join(known, VEHICLE_DAY, "anti")
+            return kept.select(*_TAIL).union(tails)
 
+        lots = [(*day, lot) for day in days for lot in (OPEN_LOT, str(batch))]
         self.table.rewrite(lots, revised_episodes)
-        self._tails.rewrite(sorted({lot[:-1] for lot in lots}), revised_tails)
+        self._tails.rewrite(days, revised_tails)
 
 
 def _keyed(pings: DataFrame) -> DataFrame:
     return pings.where(is_usable()).select(*vehicle_day(), *_PING)
 
 
-def _touched_days(new: DataFrame, tails: DataFrame, tails_hold: bool) -> DataFrame:
-    """Whether to ``redo`` each vehicle-day of some pings, and else its ``earlier`` episodes."""
+def _touched_days(new: DataFrame, tails: DataFrame, basis: Column, repeated: bool) -> DataFrame:
+    """Where each vehicle-day of some pings stands, and whether to ``redo`` more than its tail."""
     second = second_of_day(F.col("date_time"))
     known = tails.groupBy(*VEHICLE_DAY).agg(
-        F.max(second).alias("last"), F.max("earlier").alias("earlier")
+        F.max("earlier").alias("earlier"),
+        F.coalesce(F.max("settled"), F.max(second)).alias("settled"),
+        F.max("basis").alias("basis"),
     )
-    redo = F.coalesce(F.col("first") <= F.col("last"), F.lit(False)) | F.lit(not tails_hold)
-    earlier = F.coalesce(F.when(~redo, F.col("earlier")), F.lit(0))
+    from_start = F.lit(repeated) | ~basis.eqNullSafe(F.col("basis"))
+    redo = from_start | (F.col("first") <= F.col("settled"))
     return (
         new.groupBy(*VEHICLE_DAY)
         .agg(F.min(second).alias("first"))
         .join(known, VEHICLE_DAY, "left")
-        .select(*VEHICLE_DAY, redo.alias("redo"), earlier.alias("earlier"))
+        .fillna({name: _DAY_START[name] for name in ("earlier", "settled")})
+        .withColumns({"from_start": from_start, "redo": redo, "basis": basis})
     )

@@ -8,15 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabflow.operators.regions import AreaIndex
+from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
 from cabflow.plans.ingest.loading import rejected_lines
 from cabflow.plans.inputs import CAPITAL
 from cabflow.sources.datasets import DATASET_TABLES
-from cabflow.sources.tables import Table
+from cabflow.sources.lookups import PingLookup
+from cabflow.sources.tables import WHOLE_TABLE, Table
 from cabflow.streaming import fleet, ingest, trips
 from cabflow.streaming.jobs import stream_parquet
+from cabflow.streaming.live_trips import LiveTrips
 from tests import made_up
 from tests.compare import assert_same_rows
+from tests.effort import rows_scanned
 from tests.made_up import LAT, LON, MIDNIGHT, csv_line, frame, move, ping
 
 
@@ -151,6 +155,66 @@ def test_episodes_go_on_from_their_tails_as_if_the_day_were_redone(spark, feed,
     assert_same_rows(stored.toArrow(), expected.toArrow())
 
 
+def test_pings_of_any_lateness_give_the_episodes_of_the_whole_day(spark, areas, warehouse):
+    rows, batches, pick = erratic_pings(1500, seed=6), [[], [], []], random.Random(6)
+    for row in rows:
+        delay = pick.choices([0, 1, 2], [90, 6, 4])[0]
+        batches[min((row["date_time"] - MIDNIGHT).seconds // 3600 + delay, 2)].append(row)
+    live = LiveTrips(warehouse, areas, StayRule())
+    for number, batch in enumerate(batches):
+        live.add(frame(spark, "probe_data", batch), number)
+        if number == 1:
+            live.table.compact(WHOLE_TABLE)
+            assert [lot for *_, lot in live.table.partitions()] == ["0", "1", "open"]
+            assert spark.read.parquet(live.table.path).count() == live.table.read().count()
+    expected = build_trips(frame(spark, "probe_data", rows), areas)
+    assert_same_rows(live.table.read().toArrow(), expected.toArrow())
+
+
+def test_a_late_vehicle_leaves_the_rows_of_others_alone(spark, areas, warehouse, monkeypatch):
+    fetch, fetched, delivered = PingLookup.fetch, [], []
+
+    def measured_fetch(lookup, requests):
+        pings = fetch(lookup, requests)
+        fetched.append((pings.collect(), rows_scanned(pings)))
+        return pings
+
+    def final_files():
+        files = Path(warehouse.folder).glob("live_trips/*/*/lot=[0-9]/*.parquet")
+        return {(file, file.stat().st_mtime_ns) for file in files}
+
+    monkeypatch.setattr(PingLookup, "fetch", measured_fetch)
+    live = LiveTrips(warehouse, areas, StayRule())
+    for hour in range(3):
+        minutes = range(60 * hour, 60 * hour + 60)
+        batch = [ping(m, m, m // 10 % 2, vehicle_id=str(v)) for m in minutes for v in range(300)]
+        batch += [ping(60 * hour - 25.5, 500, vehicle_id="7")] * (hour > 0)
+        before = final_files()
+        live.add(frame(spark, "probe_data", batch), hour)
+        assert before < final_files()
+        delivered += batch
+
+    for hour, (pings, scanned) in enumerate(fetched, start=1):
+        assert {row.vehicle_id for row in pings} == {"7"}
+        assert min(row.date_time for row in pings) == at(60 * hour - 30)
+        # Of the 18,000 pings of each batch so far, one page is read.
+        assert scanned <= 1024 * (hour + 1)
+    assert len(fetched) == 2
+    expected = build_trips(frame(spark, "probe_data", delivered), areas)
+    assert_same_rows(live.table.read().toArrow(), expected.toArrow())
+
+
+def test_pings_that_another_job_has_stored_are_taken_in(spark, areas, warehouse):
+    rows = [ping(minute, minute, minute // 10 % 2) for minute in range(60)]
+    live = LiveTrips(warehouse, areas, StayRule())
+    live.add(frame(spark, "probe_data", rows[5:40]), 0)
+    loaded = frame(spark, "probe_data", rows[:5]).selectExpr("*", "'file' AS delivery")
+    warehouse.pings.replace(loaded)
+    live.add(frame(spark, "probe_data", rows[40:]), 1)
+    expected = build_trips(frame(spark, "probe_data", rows), areas)
+    assert_same_rows(live.table.read().toArrow(), expected.toArrow())
+
+
 @pytest.mark.parametrize("job", [trips.trip_episodes, fleet.fleet_windows, ingest.dedupe_pings])
 def test_the_stored_rows_that_a_batch_reads_do_not_grow(feed, areas, monkeypatch, job):
     scan, read = Table._scan, []
