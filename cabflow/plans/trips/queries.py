@@ -14,38 +14,49 @@ from cabflow.dates import DateRange
 from cabflow.operators.stays import StayRule
 from cabflow.plans.inputs import area_index, pings, trips
 from cabflow.plans.trips import jobs, run_log, segments
+from cabflow.plans.trips.publishing import PublishedTrips
+from cabflow.runtime import entry_point
 from cabflow.sources.datasets import read_table
 from cabflow.sources.warehouse import Warehouse
 
 # The cluster sizes that are compared unless others are given.
 COMPARED_CONFIGS = ((2, 1, "4g"), (2, 2, "4g"), (3, 2, "4g"), (2, 4, "8g"), (3, 3, "6g"))
 
+# The id that all trackers send which were never set up.
+SHARED_ID = "A" * 27
 
+
+@entry_point
 def anchor_segments(spark: SparkSession, dataset: str) -> DataFrame:
     """Cut each vehicle-day into runs of pings that remain within 150 m of the run's first."""
     return segments.anchor_segments(pings(spark, dataset))
 
 
+@entry_point
 def stay_points(spark: SparkSession, dataset: str) -> DataFrame:
     """Find where each vehicle kept within 150 m for eight minutes or more."""
     return segments.stay_points(pings(spark, dataset), area_index(spark, dataset))
 
 
+@entry_point
 def episode_bounds(spark: SparkSession, dataset: str) -> DataFrame:
     """Split each vehicle-day at stays and passenger changes into numbered ranges of pings."""
     return segments.episode_bounds(pings(spark, dataset))
 
 
+@entry_point
 def ping_stay_labels(spark: SparkSession, dataset: str) -> DataFrame:
     """Label each ping with its stay, so that standing and driving can be studied apart."""
     return segments.ping_stay_labels(pings(spark, dataset))
 
 
+@entry_point
 def stay_threshold_sweep(spark: SparkSession, dataset: str) -> DataFrame:
     """Show how the stays depend on both thresholds, to help choose them."""
     return segments.stay_threshold_sweep(pings(spark, dataset), (0.1, 0.15, 0.3), (5, 8, 15))
 
 
+@entry_point
 def generate_trips(
     spark: SparkSession,
     dataset: str,
@@ -60,6 +71,7 @@ def generate_trips(
     return warehouse.trips.read()
 
 
+@entry_point
 def generate_trips_daily(
     spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -76,6 +88,7 @@ def generate_trips_daily(
     return jobs.daily_totals(warehouse.trips.read(), days.days() if days else [])
 
 
+@entry_point
 def generate_od(
     spark: SparkSession,
     dataset: str,
@@ -92,6 +105,7 @@ def generate_od(
     return warehouse.rides.read()
 
 
+@entry_point
 def generate_speed_acc(
     spark: SparkSession,
     dataset: str,
@@ -105,6 +119,27 @@ def generate_speed_acc(
     return warehouse.speeds.read()
 
 
+@entry_point
+def publish_table_versions(
+    spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the archive with its rides and speeds in four versions, and return their totals.
+
+    The first holds all days but the latest. The second adds that day; it is stopped after its first
+    table and then taken up again. The third removes the shared id, and the fourth undoes that.
+    """
+    archive, areas = trips(spark, dataset), area_index(spark, dataset)
+    days = sorted(day for (day,) in archive.select("trip_date").distinct().collect())
+    published = PublishedTrips(warehouse or Warehouse.new(spark))
+    published.publish_days(archive, areas, days[:-1])
+    next(published.publish_in_steps(archive, areas, days[-1:]))
+    complete = published.publish_days(archive, areas, days[-1:])
+    published.remove_ids([SHARED_ID])
+    published.restore(complete.version)
+    return published.summary()
+
+
+@entry_point
 def run_stats_by_config(
     spark: SparkSession, dataset: str, configs: Sequence[run_log.Config] = COMPARED_CONFIGS
 ) -> DataFrame:
