@@ -15,53 +15,62 @@ from cabflow.plans.indicators import flows, moves, queues, speeds, standing
 from cabflow.plans.inputs import CAPITAL, area_index, rides, trips
 from cabflow.plans.monthly_report import MonthlyReports, ReportOptions, months_of
 from cabflow.plans.trips.jobs import in_days
-from cabflow.runtime import materialize, new_folder
+from cabflow.runtime import entry_point, materialize, new_folder
 from cabflow.sources.datasets import read_table
 
 # Minutes of standing: short stops with and without the limit, waits, and parking.
 DURATION_BANDS = ("<15", "<=15", "15-200", ">200")
 
 
+@entry_point
 def trips_per_day(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count each taxi's busy and vacant trips of each day."""
     return moves.trips_per_day(trips(spark, dataset, month))
 
 
+@entry_point
 def total_trip_summary(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Summarise how many busy and vacant trips a taxi makes per day, overall and by weekday."""
     return moves.total_trip_summary(trips(spark, dataset, month))
 
 
+@entry_point
 def trip_histograms(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Give monthly histograms of distance, duration and speed for busy and vacant trips."""
     return moves.trip_histograms(trips(spark, dataset, month))
 
 
+@entry_point
 def trip_quartile_groups(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Compare busy and vacant trips within the quartile groups of each measure."""
     return moves.trip_quartile_groups(trips(spark, dataset, month))
 
 
+@entry_point
 def vehicle_utilisation(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Divide each taxi's month into occupied driving, vacant driving and standing."""
     return moves.vehicle_utilisation(trips(spark, dataset, month))
 
 
+@entry_point
 def passenger_search(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Measure how far and how long a taxi searches between a drop-off and the next pickup."""
     return moves.passenger_search(trips(spark, dataset, month))
 
 
+@entry_point
 def stays_per_hour(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count the stays that touch each hour of each date."""
     return standing.stays_per_hour(trips(spark, dataset, month))
 
 
+@entry_point
 def stay_hourly_volume(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Show how many taxis typically stand still in each hour of each weekday."""
     return standing.stay_hourly_volume(trips(spark, dataset, month))
 
 
+@entry_point
 def stay_duration_bands(
     spark: SparkSession,
     dataset: str,
@@ -73,21 +82,25 @@ def stay_duration_bands(
     return standing.stay_duration_bands(trips(spark, dataset, month), province, list(bands))
 
 
+@entry_point
 def overnight_stays(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Rejoin the stays that midnight cut in two, to get true parking durations."""
     return standing.overnight_stays(trips(spark, dataset, month))
 
 
+@entry_point
 def peak_standing_taxis(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Find the most taxis standing at once per district and day, to size stands and parking."""
     return standing.peak_standing_taxis(trips(spark, dataset, month))
 
 
+@entry_point
 def stay_queue_lengths(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count the taxis already standing within 150 m when each stay begins."""
     return queues.stay_queue_lengths(trips(spark, dataset, month))
 
 
+@entry_point
 def od_heatmap(
     spark: SparkSession, dataset: str, month: str | None = None, province: str = CAPITAL
 ) -> DataFrame:
@@ -95,28 +108,33 @@ def od_heatmap(
     return flows.od_heatmap(rides(spark, dataset, month), province)
 
 
+@entry_point
 def od_flow_rollup(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Count rides and vehicles between provinces, districts and sub-districts."""
     return flows.od_flow_rollup(rides(spark, dataset, month, spread=True))
 
 
+@entry_point
 def top_destinations(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """List the three most common destination districts of each pickup district and hour."""
     return flows.top_destinations(rides(spark, dataset, month))
 
 
+@entry_point
 def travel_time_matrix(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Give typical and bad-day ride times between districts for each hour of departure."""
     located = located_rides(trips(spark, dataset, month, spread=True), area_index(spark, dataset))
     return flows.travel_time_matrix(located)
 
 
+@entry_point
 def route_detours(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Flag rides half again as long as is usual between the same two sub-districts."""
     located = located_rides(trips(spark, dataset, month, spread=True), area_index(spark, dataset))
     return flows.route_detours(located)
 
 
+@entry_point
 def approx_active_vehicles(
     spark: SparkSession, dataset: str, month: str | None = None
 ) -> DataFrame:
@@ -124,11 +142,13 @@ def approx_active_vehicles(
     return flows.approx_active_vehicles(rides(spark, dataset, month))
 
 
+@entry_point
 def approx_top_corridors(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Find the pairs of 500 m cells that carry at least one in 500 rides."""
     return flows.approx_top_corridors(rides(spark, dataset, month))
 
 
+@entry_point
 def speeding_area(
     spark: SparkSession, dataset: str, days: DateRange | None = None, percent: float = 5
 ) -> DataFrame:
@@ -136,6 +156,7 @@ def speeding_area(
     return speeds.speeding_area(_mapped(spark, dataset, days, "speed"), percent)
 
 
+@entry_point
 def harsh_acceleration_area(
     spark: SparkSession, dataset: str, days: DateRange | None = None, percent: float = 5
 ) -> DataFrame:
@@ -143,6 +164,7 @@ def harsh_acceleration_area(
     return speeds.harsh_acceleration_area(_mapped(spark, dataset, days, "acc"), percent)
 
 
+@entry_point
 def move_speed_without_outliers(
     spark: SparkSession, dataset: str, month: str | None = None
 ) -> DataFrame:
@@ -150,6 +172,7 @@ def move_speed_without_outliers(
     return speeds.move_speed_without_outliers(trips(spark, dataset, month, spread=True))
 
 
+@entry_point
 def district_speed_profile(
     spark: SparkSession, dataset: str, month: str | None = None
 ) -> DataFrame:
@@ -158,6 +181,7 @@ def district_speed_profile(
     return speeds.district_speed_profile(points, area_index(spark, dataset))
 
 
+@entry_point
 def approx_speed_quantiles(
     spark: SparkSession, dataset: str, month: str | None = None
 ) -> DataFrame:
@@ -165,11 +189,13 @@ def approx_speed_quantiles(
     return speeds.approx_speed_quantiles(_speed_points(spark, dataset, month))
 
 
+@entry_point
 def sample_speed_points(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Draw 500 speed points per month and hour, to plot a whole month on a map."""
     return speeds.sample_speed_points(_speed_points(spark, dataset, month))
 
 
+@entry_point
 def publish_monthly_report(
     spark: SparkSession,
     dataset: str,
@@ -181,8 +207,8 @@ def publish_monthly_report(
     episodes, ends = trips(spark, dataset), rides(spark, dataset)
     months = months_of(episodes, ends) if months is None else months
     reports = MonthlyReports(spark, folder or new_folder(spark, "reports"))
-    reports.publish(episodes, ends, read_table(spark, dataset, "run_stats"), months, options)
-    return reports.summary(months)
+    runs = read_table(spark, dataset, "run_stats")
+    return reports.publish(episodes, ends, runs, months, options).summary(months)
 
 
 def _speed_points(spark: SparkSession, dataset: str, month: str | None) -> DataFrame:

@@ -1,8 +1,8 @@
 """The monthly service report: eleven stored indicator tables, and the shapes that charts need.
 
-Each indicator is a table with one folder per month. All months of a run are computed together, so
-a backfill of a year takes no more Spark jobs than a single month. Publishing a month again replaces
-it in every table, and leaves the other months alone.
+The indicators are one set of versioned tables, partitioned by month. All months of a run are
+computed together, so a backfill of a year takes no more Spark jobs than a single month. Publishing
+a month again replaces it in all tables at once, and leaves the other months alone.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange, check_month
@@ -31,7 +31,7 @@ from cabflow.plans.trips.jobs import in_days
 from cabflow.plans.trips.queries import COMPARED_CONFIGS
 from cabflow.runtime import store, working_data
 from cabflow.sources.datasets import spread_if_small
-from cabflow.sources.tables import Layout, Table
+from cabflow.sources.versions import Snapshot, VersionedTables
 
 MONTH = "partition_month"
 
@@ -81,12 +81,8 @@ class ReportOptions:
     configs: Sequence[run_log.Config] = COMPARED_CONFIGS
 
 
-@dataclass(frozen=True)
-class MonthlyReports:
-    """The published reports in a folder. It expects one writer at a time."""
-
-    spark: SparkSession
-    folder: str
+class MonthlyReports(VersionedTables):
+    """The versions of the published reports in a folder."""
 
     def publish(
         self,
@@ -95,38 +91,46 @@ class MonthlyReports:
         runs: DataFrame,
         months: Iterable[str],
         options: ReportOptions = ReportOptions(),
-    ) -> None:
+    ) -> Reports:
         """Compute and store the reports of some ``yyyyMM`` months, from only their trips and rides.
 
-        All indicators are computed before any is replaced, so a bad setting or a failed
-        computation leaves the earlier report whole. An indicator without rows is stored empty,
-        with its columns. Every report compares all logged ``runs``, whatever their month.
+        Until all indicators are stored, readers get the earlier reports whole, also if the job
+        fails or is killed. An indicator without rows is published empty, with its columns. Every
+        report compares all logged ``runs``, whatever their month.
         """
         months = sorted(set(map(check_month, months)))
         if not months:
-            return
-        partitions, chosen = [(month,) for month in months], F.col(MONTH).isin(months)
+            return self.reports()
+        draft, chosen = self.draft(f"publish {', '.join(months)}"), F.col(MONTH).isin(months)
         with working_data():
             found = _indicators(trips.where(chosen), rides.where(chosen), runs, months, options)
-            computed = {name: store(rows) for name, rows in found}
-            for name, rows in computed.items():
+            for name, rows in found:
                 order = _MAP_ORDER if set(_MAP_ORDER) <= set(rows.columns) else ()
-                layout = Layout(dict(rows.dtypes), [MONTH], order_by=order)
-                table = Table(self.spark, f"{self.folder}/{name}", layout)
-                table.replace(rows, partitions)
-                table.add_empty(partitions)
+                draft.replace(name, store(rows) if order else rows, F.col(MONTH), months, order)
+        return Reports(draft.commit())
+
+    def reports(self, version: int | None = None) -> Reports:
+        """The reports as they are now, or as an earlier version has them."""
+        return Reports(self.snapshot(version))
+
+
+@dataclass(frozen=True)
+class Reports:
+    """The reports of all months in one version, whatever is published later."""
+
+    snapshot: Snapshot
 
     def read(self, indicator: str, months: Iterable[str]) -> DataFrame:
         """One of the :data:`INDICATORS`, for one or more months that have been published."""
-        table = f"{self.folder}/{indicator}"
-        folders = [f"{table}/{MONTH}={check_month(month)}" for month in sorted(set(months))]
-        rows = self.spark.read.option("basePath", table).parquet(*folders)
-        return rows.withColumn(MONTH, F.lpad(F.col(MONTH).cast("string"), 6, "0"))
+        months = set(map(check_month, months))
+        if missing := months.difference(self.snapshot.partitions(indicator)):
+            raise LookupError(f"No {indicator} has been published for {min(missing)}")
+        return self.snapshot.read(indicator, months)
 
     def summary(self, months: Sequence[str]) -> DataFrame:
         """The ``stored_rows`` and control ``total`` of each ``indicator`` of published months."""
         expected = (
-            self.spark.range(1)
+            self.snapshot.root.spark.range(1)
             .select(F.explode(F.lit(list(months)).cast("array<string>")).alias(MONTH))
             .withColumn("indicator", F.explode(F.lit(list(INDICATORS))))
             .withColumns({"rows": F.lit(0), "value": F.lit(0.0)})

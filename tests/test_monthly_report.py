@@ -1,6 +1,7 @@
 """Publishing the monthly indicators."""
 
 import shutil
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ from cabflow.dates import DateRange
 from cabflow.plans.hotspots.zones import Density
 from cabflow.plans.indicators.queries import publish_monthly_report
 from cabflow.plans.monthly_report import INDICATORS, MONTH, MonthlyReports, ReportOptions
+from cabflow.sources.versions import Draft
 from tests.compare import assert_same_rows, defined_result
 
 MONTHS = ["202210", "202211", "202212"]
@@ -25,17 +27,18 @@ def published(spark, medium, tmp_path_factory):
 
 
 def files(folder: Path, indicator: str = "*", month: str = "*") -> list[Path]:
-    return sorted(folder.glob(f"{indicator}/{MONTH}={month}/*.parquet"))
+    return sorted(folder.glob(f"{indicator}/*/part={month}/*.parquet"))
 
 
 @pytest.mark.parametrize("indicator", INDICATORS)
 def test_stored_rows_and_totals_follow_the_definition(spark, medium, published, indicator):
     folder, summary = published
     assert len(summary) == len(MONTHS) * len(INDICATORS)
+    reports = MonthlyReports(spark, str(folder)).reports()
     defined = defined_result(medium, indicator)
     in_every_report = indicator == "run_stats_by_config"
     months = MONTHS[:1] if in_every_report else MONTHS
-    stored = MonthlyReports(spark, str(folder)).read(indicator, months)
+    stored = reports.read(indicator, months)
     assert_same_rows(stored.select(defined.column_names).toArrow(), defined)
 
     rows = defined.to_pandas()
@@ -45,8 +48,9 @@ def test_stored_rows_and_totals_follow_the_definition(spark, medium, published,
         own = rows if in_every_report else rows[rows[MONTH] == month]
         total = float(own.eval(INDICATORS[indicator]).sum())
         assert summary[month, indicator] == (len(own), pytest.approx(total))
-        columns = pq.read_schema(files(folder, indicator, month)[0]).names
-        assert {MONTH, *columns} == {MONTH, *defined.column_names}
+        written = [pq.read_schema(file).names for file in files(folder, indicator, month)]
+        for columns in (reports.read(indicator, [month]).columns, *written):
+            assert set(columns) == {MONTH, *defined.column_names}
 
 
 @pytest.mark.parametrize("indicator", MAPS)
@@ -73,11 +77,14 @@ def test_a_rerun_replaces_only_its_month(spark, medium, published, tmp_path):
     summary = {row.indicator: row[2:] for row in rows}
 
     def values(indicator, column):
-        stored = MonthlyReports(spark, str(folder)).read(indicator, ["202211"])
+        stored = MonthlyReports(spark, str(folder)).reports().read(indicator, ["202211"])
         return {str(row[0]) for row in stored.select(column).collect()}
 
     assert len(rows) == len(INDICATORS)
     assert files(folder, month="20221[02]") == others
+    first, second = map(MonthlyReports(spark, str(folder)).snapshot, (1, 2))
+    for name, month in product(INDICATORS, ("202210", "202212")):
+        assert first.tables[name].folders[month] == second.tables[name].folders[month]
     assert values("od_density_layers", "layer") == {"destination"}
     assert values("stay_hot_spot_bands", "band") == {">60"}
     assert values("speeding_area", "trip_date") == {"2022-11-30"}
@@ -86,12 +93,38 @@ def test_a_rerun_replaces_only_its_month(spark, medium, published, tmp_path):
     assert summary["run_stats_by_config"] == (0, 0) != published[1]["202211", "run_stats_by_config"]
 
 
-def test_a_bad_setting_leaves_the_earlier_report_whole(spark, medium, published):
-    folder, before = published[0], files(published[0])
+def files_read(spark, folder: Path) -> dict[str, list[str]]:
+    """The files from which a reader gets each indicator now."""
+    reports = MonthlyReports(spark, str(folder)).reports()
+    return {name: sorted(reports.read(name, MONTHS).inputFiles()) for name in INDICATORS}
+
+
+def test_a_bad_setting_leaves_the_earlier_report_whole(spark, medium, published, tmp_path):
+    folder = Path(shutil.copytree(published[0], tmp_path / "reports"))
+    before = files_read(spark, folder)
     with pytest.raises(ValueError, match="middle"):
         options = ReportOptions(ride_ends=["middle"])
         publish_monthly_report(spark, medium, ["202211"], options, str(folder))
-    assert files(folder) == before
+    assert files_read(spark, folder) == before
+
+
+def test_a_stop_between_two_tables_leaves_the_earlier_report_whole(
+    spark, medium, published, tmp_path, monkeypatch
+):
+    folder, replace = Path(shutil.copytree(published[0], tmp_path / "reports")), Draft.replace
+    before = files_read(spark, folder)
+
+    def replace_and_stop(*arguments):
+        replace(*arguments)
+        raise InterruptedError
+
+    monkeypatch.setattr(Draft, "replace", replace_and_stop)
+    with pytest.raises(InterruptedError):
+        publish_monthly_report(spark, medium, ["202211"], folder=str(folder))
+    assert files_read(spark, folder) == before
+    assert len(MonthlyReports(spark, str(folder)).unused_folders()) == 1
+    with pytest.raises(LookupError, match="202301"):
+        MonthlyReports(spark, str(folder)).reports().read("od_heatmap", ["202301"])
 
 
 def test_no_months_give_no_report(spark, medium, tmp_path):
