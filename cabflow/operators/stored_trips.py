@@ -17,6 +17,8 @@ from cabflow.sources import schemas
 
 RIDE_ENDS = ("origin", "destination")
 
+_VERDICT = "_readable"
+
 
 def is_stay() -> Column:
     """Whether the episode is a stay."""
@@ -45,12 +47,19 @@ def trip_type() -> Column:
 
 def is_readable(trips: DataFrame) -> Column:
     """Whether the row's point list is present and whole; never null."""
+    if _VERDICT in trips.columns:
+        return F.col(_VERDICT)
     if _holds_text(trips):
         return point_lists.is_readable_text(F.col("point_list"), is_stay())
     size = F.array_size("point_list")
     return F.coalesce(F.when(is_stay(), size == 1).otherwise(size >= 2), F.lit(False))
 
 
+def checked(trips: DataFrame) -> DataFrame:
+    """The rows with a note of :func:`is_readable`, so that no later step checks them again."""
+    return trips.withColumn(_VERDICT, evaluated_once(is_readable(trips)))
+
+
 def unreadable(trips: DataFrame) -> DataFrame:
     """The rows whose point list is missing or damaged."""
     return trips.where(~is_readable(trips))

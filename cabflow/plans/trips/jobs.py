@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,15 +19,24 @@ from cabflow.dates import DateRange, check_month, format_day
 from cabflow.operators import stored_trips
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
+from cabflow.operators.tallies import Tally
 from cabflow.operators.tracks import usable_pings
 from cabflow.operators.trips import build_trips
 from cabflow.runtime import working_data
-from cabflow.sources.tables import Layout, Table, day_partitions
+from cabflow.sources.tables import Layout, Partition, Table, day_partitions
 from cabflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
+class RunCounts(NamedTuple):
+    """All pings in a run's range, usable or not, the episodes made, and the dates of those."""
+
+    pings: int
+    episodes: int
+    dates: int
+
+
 def in_days(table: DataFrame, column: str, days: DateRange) -> DataFrame:
     """The rows of a month-partitioned table in a range, by filters that reach the scan."""
     kind = table.schema[column].dataType
@@ -44,10 +55,24 @@ def store_trips(
 ) -> None:
     """Compute the episodes of a range of days and store them in place of any earlier ones."""
     with working_data():
-        trips = build_trips(in_days(pings, "date_time", days), areas, rule)
-        warehouse.trips.replace(trips, day_partitions(days.days()))
-    _warn_of_leftovers(warehouse.trips)
-    log.info("Stored the trips of %s to %s", days.first, days.last)
+        _replace_trips(build_trips(in_days(pings, "date_time", days), areas, rule), warehouse, days)
+
+
+def store_and_count_trips(
+    pings: DataFrame,
+    areas: AreaIndex,
+    warehouse: Warehouse,
+    days: DateRange,
+    rule: StayRule = StayRule(),
+) -> RunCounts:
+    """:func:`store_trips`, with counts that the job takes itself and that need no further scan."""
+    read = Tally(in_days(pings, "date_time", days), pings=F.count("*"))
+    with working_data():
+        dates = F.size(F.collect_set("trip_date"))
+        made = Tally(build_trips(read.rows, areas, rule), episodes=F.count("*"), dates=dates)
+        _replace_trips(made.rows, warehouse, days)
+    stored = warehouse.trips.read(day_partitions(days.days()))
+    return RunCounts(**read.result(), **made.result(copy=stored))
 
 
 def backfill_trips(
@@ -84,9 +109,9 @@ def store_rides(
     partitions = [(check_month(month),) for month in months]
     rides = trips.where(F.col("partition_month").isin(*months) & stored_trips.is_ride())
     by_month = Layout(dict(trips.dtypes), ["partition_month"])
-    damaged = stored_trips.unreadable(rides)
-    warehouse.side_table("unreadable_rides", by_month).replace(damaged, partitions)
-    warehouse.rides.replace(stored_trips.located_rides(rides, areas), partitions)
+    rejects = warehouse.side_table("unreadable_rides", by_month)
+    with _setting_aside(rides, rejects, partitions) as checked:
+        warehouse.rides.replace(stored_trips.located_rides(checked, areas), partitions)
     _warn_of_leftovers(warehouse.rides)
     log.info("Stored the rides of %s", ", ".join(months))
 
@@ -95,9 +120,9 @@ def store_speeds(trips: DataFrame, warehouse: Warehouse, days: DateRange) -> Non
     """Store the speed and acceleration along each usable move of a range of days."""
     partitions = day_partitions(days.days())
     moves = in_days(trips, "trip_date", days).where(stored_trips.is_usable_move())
-    damaged = stored_trips.unreadable(moves)
-    warehouse.table_like("unreadable_moves", trips).replace(damaged, partitions)
-    warehouse.speeds.replace(stored_trips.speed_points(moves), partitions)
+    rejects = warehouse.table_like("unreadable_moves", trips)
+    with _setting_aside(moves, rejects, partitions) as checked:
+        warehouse.speeds.replace(stored_trips.speed_points(checked), partitions)
     _warn_of_leftovers(warehouse.speeds)
     log.info("Stored the speeds of %s to %s", days.first, days.last)
 
@@ -122,6 +147,27 @@ def daily_totals(trips: DataFrame, days: Sequence[date]) -> DataFrame:
     return trips.sparkSession.range(1).select(each_day).join(totals, "trip_date", "left").fillna(0)
 
 
+def _replace_trips(trips: DataFrame, warehouse: Warehouse, days: DateRange) -> None:
+    warehouse.trips.replace(trips, day_partitions(days.days()))
+    _warn_of_leftovers(warehouse.trips)
+    log.info("Stored the trips of %s to %s", days.first, days.last)
+
+
+@contextmanager
+def _setting_aside(
+    trips: DataFrame, rejects: Table, partitions: Sequence[Partition]
+) -> Iterator[DataFrame]:
+    """Hand out trips for one pass, and then store those whose point list it found unreadable.
+
+    Only the days on which the pass has met such a list are read again.
+    """
+    checked, day = stored_trips.checked(trips), F.col("trip_date")
+    damage = Tally(checked, days=F.collect_set(F.when(~stored_trips.is_readable(checked), day)))
+    yield damage.rows
+    damaged = stored_trips.unreadable(trips.where(day.isin(damage.result()["days"])))
+    rejects.replace(damaged, partitions)
+
+
 def _warn_of_leftovers(table: Table) -> None:
     for folder in table.leftovers():
         log.warning("A stopped run left %s, which nothing needs any more", folder)

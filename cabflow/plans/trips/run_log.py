@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from cabflow.dates import DateRange, format_day
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
-from cabflow.plans.trips.jobs import in_days, store_trips
+from cabflow.plans.trips.jobs import store_and_count_trips
 from cabflow.sources import schemas
-from cabflow.sources.tables import day_partitions
 from cabflow.sources.warehouse import Warehouse
 
 # A cluster size: executors, cores per executor, memory per executor.
@@ -32,20 +31,17 @@ def run_trips(
 ) -> dict[str, object]:
     """Store the trips of a range, and describe the run as an entry for :func:`log_run`."""
     started = time.monotonic()
-    store_trips(pings, areas, warehouse, days, rule)
+    counts = store_and_count_trips(pings, areas, warehouse, days, rule)
     minutes, now = (time.monotonic() - started) / 60, datetime.now()
-
-    stored = warehouse.trips.read(day_partitions(days.days()))
-    episodes, dates = stored.agg(F.count("*"), F.count_distinct("trip_date")).first()
     settings = warehouse.spark.conf
     return {
         "process_ts": now.isoformat(),
         "name": "trip",
         "start_date": format_day(days.first),
         "end_date": format_day(days.last),
-        "total_date": dates,
-        "input_record": in_days(pings, "date_time", days).count(),
-        "output_record": episodes,
+        "total_date": counts.dates,
+        "input_record": counts.pings,
+        "output_record": counts.episodes,
         "executor_instances": settings.get("spark.executor.instances", None),
         "executor_cores": settings.get("spark.executor.cores", None),
         "executor_memory": settings.get("spark.executor.memory", None),

@@ -24,6 +24,7 @@ from cabflow.runtime import shared_folder
 from cabflow.sources.warehouse import LAYOUTS
 from tests import made_up
 from tests.compare import assert_same_rows
+from tests.effort import jobs_started
 from tests.made_up import DAY, csv_line, frame, ping
 
 NEXT_DAY = DAY + timedelta(1)
@@ -124,6 +125,40 @@ def test_a_run_is_logged_once_beside_earlier_ones(pings, areas, warehouse):
     assert warehouse.run_log.read().count() == 2
 
 
+def test_a_run_counts_its_rows_without_further_jobs(spark, pings, areas, warehouse):
+    with jobs_started(spark) as plain:
+        jobs.store_trips(pings, areas, warehouse, BOTH_DAYS)
+    with jobs_started(spark) as counting:
+        entry = run_log.run_trips(pings, areas, warehouse, BOTH_DAYS)
+    assert len(counting) == len(plain)
+    assert (entry["input_record"], entry["output_record"], entry["total_date"]) == (17, 8, 2)
+
+
+def test_counts_of_cut_days_unusable_pings_and_no_pings(spark, areas, warehouse, tight_limits):
+    def counts(rows):
+        source = frame(spark, "probe_data", rows)
+        return jobs.store_and_count_trips(source, areas, warehouse, BOTH_DAYS)
+
+    assert counts([ping(minute, minute // 20) for minute in range(250)]) == (250, 25, 1)
+    assert counts([ping(0, lat=0.0), ping(1, vehicle_id=None), ping(3000)]) == (2, 0, 0)
+    assert counts([]) == (0, 0, 0)
+
+
+def test_unreadable_lists_are_set_aside_until_they_are_mended(spark, areas, warehouse):
+    def set_aside(rows):
+        trips = frame(spark, "trip_archive", rows)
+        jobs.store_rides(trips, areas, warehouse, BOTH_DAYS.months())
+        jobs.store_speeds(trips, warehouse, BOTH_DAYS)
+        folders = (f"{warehouse.folder}/unreadable_{kind}" for kind in ("rides", "moves"))
+        return [[row.id for row in spark.read.parquet(folder).collect()] for folder in folders]
+
+    whole = made_up.move(0, [(13.7, 100.6), (13.71, 100.6), (13.72, 100.6)])
+    # This cut-off list is made up for the test.
+    cut = whole | {"id": "b", "point_list": whole["point_list"][:-5]}
+    assert set_aside([whole, cut]) == set_aside([cut]) == [["b"], ["b"]]
+    assert set_aside([whole]) == [[], []]
+
+
 def test_all_stages_resume_and_notice_new_files(inbox, areas, warehouse):
     def stages():
         return all_stages.run_stages(str(inbox), warehouse, areas)
