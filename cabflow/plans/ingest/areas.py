@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from cabflow.runtime import cached
 from cabflow.sources import schemas
-from cabflow.sources.boundaries import parse_features
+from cabflow.sources.boundaries import NAME_PROPERTIES, parse_features
+from cabflow.sources.shapefiles import read_shapefile
 from cabflow.sources.tables import WHOLE_TABLE, Layout, Table
 from cabflow.sources.warehouse import Warehouse
 
@@ -23,8 +24,26 @@ def rejected_features(warehouse: Warehouse) -> Table:
 
 def load_areas(features: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Make the valid GeoJSON features the edition in use, and return the stored areas."""
-    valid = F.col("problem").isNull()
     with cached(parse_features(features)) as parsed:
-        rejected_features(warehouse).replace(parsed.where(~valid), WHOLE_TABLE)
-        area_table(warehouse).replace(parsed.where(valid), WHOLE_TABLE)
+        return _store_edition(parsed, warehouse)
+
+
+def load_shapefile(path: str, warehouse: Warehouse) -> DataFrame:
+    """Make the polygons of a shapefile the edition in use, and return the stored areas.
+
+    Records that are no valid polygon are set aside with their names. A file that has no other, or
+    lacks a name field, raises ``ValueError`` and leaves the edition in use as it is.
+    """
+    with cached(read_shapefile(warehouse.spark, path)) as records:
+        if records.where(F.isnull("problem")).isEmpty():
+            raise ValueError(f"{path} holds no polygons")
+        names = F.to_json(F.struct(*NAME_PROPERTIES))
+        described = records.withColumns({"feature_idx": F.col("region_idx"), "feature": names})
+        return _store_edition(described, warehouse)
+
+
+def _store_edition(areas: DataFrame, warehouse: Warehouse) -> DataFrame:
+    valid = F.col("problem").isNull()
+    rejected_features(warehouse).replace(areas.where(~valid), WHOLE_TABLE)
+    area_table(warehouse).replace(areas.where(valid), WHOLE_TABLE)
     return area_table(warehouse).read()

@@ -34,26 +34,37 @@ def parse_features(features: DataFrame) -> DataFrame:
     problem = (
         F.when(json.isNull(), "not complete JSON")
         .when(F.col("district").isNull() | F.col("province").isNull(), "name missing")
-        .when(rings.isNull(), "not a polygon")
-        .when(F.size(rings) == 0, "no rings")
-        .when(~F.forall(rings, _is_closed_ring), "ring open, short or not numeric")
+        .otherwise(ring_problem(rings))
     )
-    vertices = F.flatten(rings)
-    box = {
-        f"{side}_{axis}": extreme(vertices[axis])
-        for side, extreme in (("min", F.array_min), ("max", F.array_max))
-        for axis in ("lon", "lat")
-    }
     typed = F.transform(positions, lambda ring: F.transform(ring, _vertex))
     return (
         features.withColumn("_json", evaluated_once(_parse_whole(F.col("feature"))))
         .withColumn("rings", evaluated_once(typed))
         .withColumns({"region_idx": F.col("feature_idx"), **names})
-        .withColumns({"problem": problem, **box})
+        .withColumns({"problem": problem, **bounding_box(rings)})
         .drop("_json")
     )
 
 
+def ring_problem(rings: Column) -> Column:
+    """Why some rings are no area, or null if each is closed and has four or more points."""
+    return (
+        F.when(rings.isNull(), "not a polygon")
+        .when(F.size(rings) == 0, "no rings")
+        .when(~F.forall(rings, _is_closed_ring), "ring open, short or not numeric")
+    )
+
+
+def bounding_box(rings: Column) -> dict[str, Column]:
+    """The least and greatest longitude and latitude of all vertices."""
+    vertices = F.flatten(rings)
+    return {
+        f"{side}_{axis}": extreme(vertices[axis])
+        for side, extreme in (("min", F.array_min), ("max", F.array_max))
+        for axis in ("lon", "lat")
+    }
+
+
 def _parse_whole(text: Column) -> Column:
     """The parser ignores what follows a value, so the text must also lead up to a closing mark."""
     wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"whole":true}')))
