@@ -149,6 +149,7 @@ class Sequences:
         order: Sequence[str],
         sized_by: DataFrame | None = None,
         at_most: float = math.inf,
+        piece_rows: float = math.inf,
     ) -> Sequences:
         """Count the keys and cut the large ones into pieces.
 
@@ -156,8 +157,9 @@ class Sequences:
             sized_by: a table that is cheaper to count than ``rows`` and has at least as many
                 rows for every key.
             at_most: a known bound on the number of rows, which may make counting needless.
+            piece_rows: a lower limit than the session's, for work that grows faster than its rows.
         """
-        limit = max_group_rows(rows.sparkSession)
+        limit = min(max_group_rows(rows.sparkSession), piece_rows)
         key_hash = F.xxhash64(*keys).alias("_key_hash")
         sizes = (rows if sized_by is None else sized_by).groupBy(key_hash).count()
         large = sizes.where(F.col("count") > limit)

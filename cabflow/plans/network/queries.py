@@ -4,25 +4,36 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators.stored_trips import located_rides
 from cabflow.plans.inputs import area_index, rides, trips
-from cabflow.plans.network import routes, structure
+from cabflow.plans.network import fleet_size, routes, structure
+from cabflow.runtime import entry_point
 
 
+@entry_point
 def cell_flow_rank(spark: SparkSession, dataset: str) -> DataFrame:
     """Rank 500 m cells by how strongly the whole network of rides leads to them."""
     return structure.cell_flow_rank(rides(spark, dataset))
 
 
+@entry_point
 def travel_time_reach(spark: SparkSession, dataset: str) -> DataFrame:
     """Estimate the quickest travel time between all sub-districts, as a measure of access."""
     located = located_rides(trips(spark, dataset, spread=True), area_index(spark, dataset))
     return structure.travel_time_reach(located)
 
 
+@entry_point
 def flow_communities(spark: SparkSession, dataset: str) -> DataFrame:
     """Group sub-districts into service zones that exchange many rides among themselves."""
     return structure.flow_communities(rides(spark, dataset))
 
 
+@entry_point
 def common_routes(spark: SparkSession, dataset: str) -> DataFrame:
     """Give every move the route that it shares with others, and every route a representative."""
     return routes.common_routes(trips(spark, dataset, spread=True))
+
+
+@entry_point
+def minimum_fleet(spark: SparkSession, dataset: str, speed_kmh: float = 20) -> DataFrame:
+    """Deal each day's rides among the fewest taxis that could serve them without delay."""
+    return fleet_size.minimum_fleet(trips(spark, dataset), speed_kmh)
