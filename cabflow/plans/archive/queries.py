@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans.archive import repair, upgrade
 from cabflow.plans.inputs import trips
+from cabflow.runtime import entry_point
 from cabflow.sources.warehouse import Warehouse
 
 
+@entry_point
 def audit_trip_archive(spark: SparkSession, dataset: str) -> DataFrame:
     """Check every vehicle-day for broken numbering, overlaps and damaged point lists."""
     return repair.audit_trips(trips(spark, dataset))
 
 
+@entry_point
 def compact_trip_archive(
     spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -24,6 +27,7 @@ def compact_trip_archive(
     return repair.compact_trips(trips(spark, dataset), warehouse or Warehouse.new(spark))
 
 
+@entry_point
 def migrate_point_lists(
     spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -32,6 +36,7 @@ def migrate_point_lists(
     return upgrade.migrate_point_lists(archive, warehouse or Warehouse.new(spark))
 
 
+@entry_point
 def simplify_routes(spark: SparkSession, dataset: str) -> DataFrame:
     """Thin the point lists of moves for map display, keeping their shape to within 50 m."""
     return upgrade.simplify_routes(trips(spark, dataset, spread=True))

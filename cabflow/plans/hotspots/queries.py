@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabflow.plans.hotspots import maps, places, zones
 from cabflow.plans.hotspots.zones import Density
 from cabflow.plans.inputs import CAPITAL, pings, rides, trips
-from cabflow.runtime import new_folder
+from cabflow.runtime import entry_point, new_folder
 
 PICKUP_DENSITY = Density(eps=150, min_samples=25)
 SERVICE_MAP_DENSITY = Density(eps=100, min_samples=40)
@@ -29,6 +29,7 @@ DENSITY_BY_BAND = {
 }
 
 
+@entry_point
 def od_density_map(
     spark: SparkSession,
     dataset: str,
@@ -41,6 +42,7 @@ def od_density_map(
     return zones.zone_points(_zones_of_end(rides(spark, dataset, month), province, density, end))
 
 
+@entry_point
 def dropoff_density_map(
     spark: SparkSession,
     dataset: str,
@@ -52,6 +54,7 @@ def dropoff_density_map(
     return od_density_map(spark, dataset, month, province, density, end="destination")
 
 
+@entry_point
 def od_density_layers(
     spark: SparkSession,
     dataset: str,
@@ -63,6 +66,7 @@ def od_density_layers(
     return zones.zone_points(zones.ride_zones(rides(spark, dataset, month), province, density))
 
 
+@entry_point
 def od_cluster_hulls(
     spark: SparkSession,
     dataset: str,
@@ -75,6 +79,7 @@ def od_cluster_hulls(
     return maps.zone_hulls(_zones_of_end(rides(spark, dataset, month), province, density, end))
 
 
+@entry_point
 def hot_spot_lifetimes(
     spark: SparkSession,
     dataset: str,
@@ -87,6 +92,7 @@ def hot_spot_lifetimes(
     return zones.zone_lifetimes(found, density.eps)
 
 
+@entry_point
 def stay_hot_spots(
     spark: SparkSession,
     dataset: str,
@@ -101,6 +107,7 @@ def stay_hot_spots(
     return stay_hot_spot_bands(spark, dataset, month, province, band).drop("band")
 
 
+@entry_point
 def stay_hot_spot_bands(
     spark: SparkSession,
     dataset: str,
@@ -112,6 +119,7 @@ def stay_hot_spot_bands(
     return zones.zone_points(zones.stay_zones(trips(spark, dataset, month), province, bands))
 
 
+@entry_point
 def stay_cluster_geojson(
     spark: SparkSession,
     dataset: str,
@@ -125,11 +133,13 @@ def stay_cluster_geojson(
     return maps.export_zones(found.drop("band"), folder or new_folder(spark, "stay-map"))
 
 
+@entry_point
 def density_clusters(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Label every stay as core, border or noise of a density cluster, per month and hour."""
     return places.label_stays(trips(spark, dataset, month), Density(eps=1000, min_samples=10))
 
 
+@entry_point
 def vehicle_frequent_places(
     spark: SparkSession, dataset: str, month: str | None = None
 ) -> DataFrame:
@@ -138,6 +148,7 @@ def vehicle_frequent_places(
     return places.vehicle_frequent_places(trips(spark, dataset, month), density)
 
 
+@entry_point
 def approx_standing_clusters(
     spark: SparkSession, dataset: str, month: str | None = None
 ) -> DataFrame:
@@ -146,11 +157,13 @@ def approx_standing_clusters(
     return places.approx_standing_clusters(pings(spark, dataset, month), density, slack_metres=50)
 
 
+@entry_point
 def pickup_catchments(spark: SparkSession, dataset: str, month: str | None = None) -> DataFrame:
     """Divide the map into the catchments of the peaks of pickup density."""
     return places.pickup_catchments(rides(spark, dataset, month))
 
 
+@entry_point
 def plan_taxi_stands(
     spark: SparkSession, dataset: str, month: str | None = None, province: str = CAPITAL
 ) -> DataFrame:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans.inputs import rides, trips
 from cabflow.plans.models import behaviour, demand, destinations, durations, occupancy
-from cabflow.runtime import new_folder
+from cabflow.runtime import entry_point, new_folder
 
 
+@entry_point
 def predict_trip_duration(
     spark: SparkSession, dataset: str, folder: str | None = None
 ) -> DataFrame:
@@ -21,23 +22,27 @@ def predict_trip_duration(
     return durations.predict_trip_duration(trips(spark, dataset), folder)
 
 
+@entry_point
 def infer_occupancy(spark: SparkSession, dataset: str, folder: str | None = None) -> DataFrame:
     """Tell the latest week's occupied moves from its vacant ones by how they are driven."""
     folder = folder or new_folder(spark, "occupancy")
     return occupancy.infer_occupancy(trips(spark, dataset, spread=True), folder)
 
 
+@entry_point
 def forecast_pickups(spark: SparkSession, dataset: str, folder: str | None = None) -> DataFrame:
     """Forecast the latest week's hourly pickups for every district."""
     return demand.forecast_pickups(rides(spark, dataset), folder or new_folder(spark, "demand"))
 
 
+@entry_point
 def predict_destination(spark: SparkSession, dataset: str, folder: str | None = None) -> DataFrame:
     """Name the three likeliest destination districts of each of the latest week's rides."""
     folder = folder or new_folder(spark, "destinations")
     return destinations.predict_destination(rides(spark, dataset), folder)
 
 
+@entry_point
 def vehicle_work_patterns(
     spark: SparkSession, dataset: str, folder: str | None = None
 ) -> DataFrame:
@@ -46,6 +51,7 @@ def vehicle_work_patterns(
     return behaviour.vehicle_work_patterns(rides(spark, dataset), folder)
 
 
+@entry_point
 def unusual_vehicle_days(spark: SparkSession, dataset: str, folder: str | None = None) -> DataFrame:
     """Score how far each vehicle-day departs from normal, to find faulty trackers or misuse."""
     folder = folder or new_folder(spark, "normal-days")

@@ -4,83 +4,100 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.plans.inputs import area_index, pings
 from cabflow.plans.tracks import driving, places, points, quality, shared_ids, supply
+from cabflow.runtime import entry_point
 
 
+@entry_point
 def vehicle_day_points(spark: SparkSession, dataset: str) -> DataFrame:
     """Clean the pings and number each vehicle-day in time order."""
     return points.vehicle_day_points(pings(spark, dataset))
 
 
+@entry_point
 def step_metrics(spark: SparkSession, dataset: str) -> DataFrame:
     """Measure distance, duration and speed between consecutive pings."""
     return points.step_metrics(pings(spark, dataset))
 
 
+@entry_point
 def vehicle_day_summary(spark: SparkSession, dataset: str) -> DataFrame:
     """Give each vehicle-day's first and last report, ping count, distance and centre."""
     return points.vehicle_day_summary(pings(spark, dataset))
 
 
+@entry_point
 def remove_gps_spikes(spark: SparkSession, dataset: str) -> DataFrame:
     """Remove the single stray positions that would inflate distances and break stays."""
     return points.remove_gps_spikes(pings(spark, dataset))
 
 
+@entry_point
 def resample_tracks(spark: SparkSession, dataset: str) -> DataFrame:
     """Put all vehicles on one clock by interpolating their positions at whole minutes."""
     return points.resample_tracks(pings(spark, dataset))
 
 
+@entry_point
 def ping_quality_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Report each day's ping volume and defects."""
     return quality.ping_quality_report(pings(spark, dataset))
 
 
+@entry_point
 def reporting_gaps(spark: SparkSession, dataset: str) -> DataFrame:
     """List the periods in which a tracker missed its reporting schedule."""
     return quality.reporting_gaps(pings(spark, dataset))
 
 
+@entry_point
 def shared_id_report(spark: SparkSession, dataset: str) -> DataFrame:
     """Find the ids that several cars send at once, whose trips are meaningless."""
     return quality.shared_id_report(pings(spark, dataset))
 
 
+@entry_point
 def split_shared_tracks(spark: SparkSession, dataset: str) -> DataFrame:
     """Separate the pings of shared ids into one plausible track per car."""
     return shared_ids.split_shared_tracks(pings(spark, dataset))
 
 
+@entry_point
 def speeding_runs(spark: SparkSession, dataset: str) -> DataFrame:
     """List the sustained stretches above 80 km/h, for safety follow-up."""
     return driving.speeding_runs(pings(spark, dataset))
 
 
+@entry_point
 def engine_idling(spark: SparkSession, dataset: str) -> DataFrame:
     """Measure how long each vehicle stands with its engine running each day."""
     return driving.engine_idling(pings(spark, dataset))
 
 
+@entry_point
 def region_tag(spark: SparkSession, dataset: str) -> DataFrame:
     """Tag every ping with its sub-district, district and province."""
     return places.region_tag(pings(spark, dataset), area_index(spark, dataset))
 
 
+@entry_point
 def mercator_grid_counts(spark: SparkSession, dataset: str) -> DataFrame:
     """Count pings and vehicles per 500 m cell and hour of the day, as input to heat maps."""
     return places.mercator_grid_counts(pings(spark, dataset))
 
 
+@entry_point
 def district_visits(spark: SparkSession, dataset: str) -> DataFrame:
     """Turn each track into the sequence of districts that it passes through."""
     return places.district_visits(pings(spark, dataset), area_index(spark, dataset))
 
 
+@entry_point
 def supply_and_demand(spark: SparkSession, dataset: str) -> DataFrame:
     """Compare vacant taxis with pickups per district and hour, to find underserved places."""
     return supply.supply_and_demand(pings(spark, dataset), area_index(spark, dataset))
 
 
+@entry_point
 def nearest_vacant_taxi(spark: SparkSession, dataset: str) -> DataFrame:
     """Measure availability: how close to each pickup another vacant taxi had just been."""
     return supply.nearest_vacant_taxi(pings(spark, dataset))

@@ -109,11 +109,14 @@ def working_data() -> Iterator[None]:
 def entry_point(job: Callable[_Arguments, DataFrame]) -> Callable[_Arguments, DataFrame]:
     """Let a job leave nothing in the shared folder but its result, also if it fails.
 
-    A result that still reads working data is stored first. Any other is returned as it is.
+    A result that still reads working data is stored first. A caller saves that copy by using the
+    result inside a :func:`working_data` block of its own, which then owns what the job has made.
     """
 
     @wraps(job)
     def run(*arguments: _Arguments.args, **options: _Arguments.kwargs) -> DataFrame:
+        if _working.blocks:
+            return job(*arguments, **options)
         with working_data():
             result = job(*arguments, **options)
             return lasting(result) if _reads_any(result, _working.blocks[-1]) else result
@@ -184,14 +187,14 @@ def _open_blocks(blocks: tuple[list[Location], ...]) -> Iterator[None]:
 
 
 def _reads_any(rows: DataFrame, folders: list[Location]) -> bool:
-    """Whether a plan may read one of the folders. Any checkpoint in it is taken to be one."""
+    """Whether a plan may read one of the folders. Any checkpoint or subquery in it is taken to."""
     if not folders:
         return False
-    listed = rows.sparkSession._jvm.scala.jdk.javaapi.CollectionConverters.asJava
     plan = rows._jdf.queryExecution().analyzed()
-    for part in (plan, *listed(plan.subqueriesAll())):
-        if any(leaf.nodeName() == "LogicalRDD" for leaf in listed(part.collectLeaves())):
-            return True
+    leaves = plan.collectLeaves()
+    kinds = {leaves.apply(n).nodeName() for n in range(leaves.size())}
+    if "LogicalRDD" in kinds or plan.subqueriesAll().nonEmpty():
+        return True
     names = {folder.path.rpartition("/")[2] for folder in folders}
     return any(names.intersection(file.split("/")) for file in rows.inputFiles())
 

@@ -13,6 +13,7 @@ from cabflow.plans.hotspots import queries as hotspots
 from cabflow.plans.indicators import queries as indicators
 from cabflow.plans.tracks import driving, places, supply
 from cabflow.plans.trips.jobs import in_days
+from cabflow.runtime import working_data
 
 
 @pytest.fixture
@@ -35,7 +36,8 @@ def plans_of(spark, plan_of, monkeypatch):
         return checkpoint(rows)
 
     monkeypatch.setattr(frame, "checkpoint", noting_checkpoint)
-    return lambda result: [*plans, plan_of(result)]
+    with working_data():
+        yield lambda result: [*plans, plan_of(result)]
 
 
 @pytest.fixture(scope="module")
