@@ -11,14 +11,17 @@ from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.stored_trips import RIDE_ENDS
 from cabflow.plans.hotspots.zones import Density
-from cabflow.plans.ingest.areas import area_table, load_areas
+from cabflow.plans.ingest.areas import area_table, load_areas, load_shapefile
 from cabflow.plans.ingest.loading import load_files
 from cabflow.plans.monthly_report import MonthlyReports, ReportOptions
 from cabflow.plans.trips import all_stages, jobs, run_log
-from cabflow.runtime import build_session
+from cabflow.plans.trips.publishing import PublishedTrips
+from cabflow.runtime import build_session, working_data
 from cabflow.sources.boundaries import read_feature_collection
+from cabflow.sources.lookups import PingLookup
 from cabflow.sources.tables import day_partitions
 from cabflow.sources.warehouse import Warehouse
+from cabflow.streaming.live_table import LiveTripTable
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +32,11 @@ def init(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def boundaries(warehouse: Warehouse, options: Namespace) -> None:
-    """Load the administrative areas from a GeoJSON file."""
-    load_areas(read_feature_collection(warehouse.spark, options.geojson), warehouse)
+    """Load the administrative areas from a GeoJSON file or a shapefile."""
+    if options.shapefile:
+        load_shapefile(options.shapefile, warehouse)
+    else:
+        load_areas(read_feature_collection(warehouse.spark, options.geojson), warehouse)
 
 
 def ingest(warehouse: Warehouse, options: Namespace) -> None:
@@ -73,9 +79,10 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
 
 def report(warehouse: Warehouse, options: Namespace) -> None:
     """Publish a month's indicators in the warehouse, and export the tables behind its charts."""
-    reports = MonthlyReports(warehouse.spark, f"{warehouse.folder}/reports")
     episodes, ends = (t.read([(options.month,)]) for t in (warehouse.trips, warehouse.rides))
-    reports.publish(episodes, ends, warehouse.run_log.read(), [options.month], options.report)
+    reports = MonthlyReports(warehouse.spark, f"{warehouse.folder}/reports").publish(
+        episodes, ends, warehouse.run_log.read(), [options.month], options.report
+    )
     for row in sorted(reports.summary([options.month]).collect()):
         log.info("Published %d rows of %s", row.stored_rows, row.indicator)
     if options.output:
@@ -83,9 +90,49 @@ def report(warehouse: Warehouse, options: Namespace) -> None:
             table.write.parquet(f"{options.output}/{name}")
 
 
+def fetch(warehouse: Warehouse, options: Namespace) -> None:
+    """Export the pings of some vehicles on some days, without scanning the fleet."""
+    wanted = [(vehicle, day) for vehicle in options.vehicle for day in options.days.days()]
+    requests = warehouse.spark.createDataFrame(wanted, "vehicle_id string, date date")
+    PingLookup(warehouse.pings).fetch(requests).write.parquet(options.to)
+
+
+def publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the trips of some days with their rides and speeds, as one new version."""
+    days = options.days.days()
+    episodes = warehouse.trips.read(day_partitions(days))
+    PublishedTrips(warehouse).publish_days(episodes, _areas(warehouse), days)
+
+
+def withdraw(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish a new version without some vehicles."""
+    PublishedTrips(warehouse).remove_ids(options.vehicle)
+
+
+def restore(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish the contents of an earlier version again."""
+    PublishedTrips(warehouse).restore(options.version)
+
+
+def versions(warehouse: Warehouse, options: Namespace) -> None:
+    """List the published versions."""
+    published = PublishedTrips(warehouse)
+    for version in published.versions():
+        print(version, published.snapshot(version).note)
+
+
+def compact(warehouse: Warehouse, options: Namespace) -> None:
+    """Merge the small lots of some days of live trips, while the live job is stopped."""
+    LiveTripTable.of(warehouse).compact(day_partitions(options.days.days()))
+
+
 _OPTIONS = {
     "database": {"required": True, "help": "the catalog database"},
-    "geojson": {"required": True, "help": "a FeatureCollection of sub-districts"},
+    "geojson": {"help": "a FeatureCollection of sub-districts"},
+    "shapefile": {"help": "the .shp file of sub-districts"},
+    "vehicle": {"required": True, "action": "append", "help": "an id; may be given many times"},
+    "version": {"required": True, "type": int, "help": "the number of a published version"},
+    "to": {"required": True, "help": "a new folder for the pings"},
     "inbox": {"required": True, "help": "the folder of delivered files"},
     "days": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "both as yyyyMMdd"},
     "month": {"required": True, "type": check_month, "help": "as yyyyMM"},
@@ -119,7 +166,7 @@ _REPORT_SETTINGS = ["days", "percent", "end", "density", "stops", "band", "confi
 
 _COMMANDS = {
     init: ["database"],
-    boundaries: ["geojson"],
+    boundaries: ["geojson", "shapefile"],
     ingest: ["inbox", "days"],
     trips: ["days", "max-distance", "max-duration"],
     backfill: ["days", "max-distance", "max-duration"],
@@ -127,6 +174,12 @@ _COMMANDS = {
     speeds: ["days"],
     run: ["inbox", "days", "max-distance", "max-duration"],
     report: ["month", "province", "output", *_REPORT_SETTINGS],
+    fetch: ["vehicle", "days", "to"],
+    publish: ["days"],
+    withdraw: ["vehicle"],
+    restore: ["version"],
+    versions: [],
+    compact: ["days"],
 }
 
 
@@ -136,7 +189,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cabflow").setLevel(logging.INFO)
     spark = build_session(f"cabflow {options.job.__name__}")
-    options.job(Warehouse(spark, options.warehouse), options)
+    with working_data():
+        options.job(Warehouse(spark, options.warehouse), options)
 
 
 def _parse(arguments: Sequence[str] | None) -> Namespace:
@@ -147,10 +201,12 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
         command.set_defaults(job=job, days=None)
         command.add_argument("warehouse", help="the folder of the stored tables")
         for name in names:
-            needs_days = name == "days" and job in (trips, backfill, speeds)
+            needs_days = name == "days" and job not in (ingest, run, report)
             command.add_argument(f"--{name}", **{"required": needs_days, **_OPTIONS[name]})
 
     options = parser.parse_args(arguments)
+    if options.job is boundaries and bool(options.geojson) == bool(options.shapefile):
+        parser.error("Give either --geojson or --shapefile")
     try:
         options.days = options.days and DateRange.parse(*options.days)
         if "max_distance" in options:
