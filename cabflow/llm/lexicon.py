@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from cabflow.functions.vectorized import expand_ranges
 from cabflow.llm.batches import bounds_of, raw_bytes
+from cabflow.llm.words import is_unspaced
 
 # A term that ends in this stands for every word that begins with the rest, spelled exactly.
 WILDCARD = "*"
@@ -26,6 +27,9 @@ NO_MATCH = 127
 
 _WORDS_AT_ONCE = 4096
 
+# A longer term that is learned from an unspaced script is known by its first so many letters.
+_RUN_LETTERS = 8
+
 
 def edits_allowed(term: str) -> int:
     """How far a misspelling may be from a term. Short terms have too many innocent neighbours."""
@@ -36,6 +40,8 @@ class Lexicon:
     """A trie of terms, and the ``harmless`` words that only resemble one.
 
     ``inflections`` are whole words that a stem stands for. They may be misspelled like any term.
+    A term of a script without spaces matches whatever follows it, and ``run_letters`` of such a
+    script are enough to hold any of them.
     """
 
     def __init__(
@@ -47,6 +53,7 @@ class Lexicon:
         spelled = [term.removesuffix(WILDCARD) for term in entries]
         if not all(0 < len(letters) <= MAX_TERM_LETTERS for letters in spelled):
             raise ValueError(f"A term must have 1 to {MAX_TERM_LETTERS} letters")
+        self.run_letters = max([_RUN_LETTERS, *map(len, filter(is_unspaced, spelled))])
         paths = {letters[:n] for letters in spelled for n in range(1, len(letters) + 1)}
         paths = ["", *sorted(paths, key=lambda path: (len(path), path))]
         node_of = {path: node for node, path in enumerate(paths)}
@@ -62,7 +69,7 @@ class Lexicon:
         self._budget = np.zeros(len(paths), np.int8)
         for term, letters in zip(entries, spelled):
             path = [node_of[letters[:n]] for n in range(len(letters) + 1)]
-            self._stem[path[-1]] |= term != letters
+            self._stem[path[-1]] |= term != letters or is_unspaced(term)
             self._accepts[path[-1]] = max(self._accepts[path[-1]], edits_allowed(term))
             self._budget[path] = np.maximum(self._budget[path], edits_allowed(term))
 

@@ -5,15 +5,15 @@ marks or after a word of reporting. A logistic model turns a document's hits int
 
 :func:`fit_toxicity` learns the terms and the model from labelled documents, in any language. Only
 the text enters a score. A null or empty text has no hits, and gets the score of any clean text.
+Texts and words of any length are read whole; a word too long for the lexicon is known by its stem.
 """
 
 from __future__ import annotations
 
 import math
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,22 +22,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.vectorized import Records
-from cabflow.llm.batches import (
-    as_lists,
-    bounded_slices,
-    distinct,
-    from_bytes,
-    lengths,
-    map_slices,
-    owners_of,
-    raw_bytes,
-    share,
-    split_words,
-)
+from cabflow.llm.batches import as_lists, bounded_slices, lengths, map_slices, share
 from cabflow.llm.lexicon import MAX_TERM_LETTERS, NO_MATCH, WILDCARD, Lexicon
 from cabflow.llm.rows import valid_text
+from cabflow.llm.words import BEGINS_UNSPACED, CLOSING_QUOTES, OPENING_QUOTES, Words
 from cabflow.operators.joins import broadcast_if_small, measured
-from cabflow.runtime import materialize, store, working_data
+from cabflow.runtime import store, working_data
 
 THRESHOLD = 0.3
 
@@ -50,12 +40,8 @@ REPORTING = (
     "dit traité écrit mot terme dijo llamó escribió palabra término"
 ).split()
 
-_OPENING_QUOTE = "^[\"'“‘„«»]"
-_CLOSING_QUOTE = "[\"'”’“«»]$"
-_SEPARATORS = b",;:.?/|()[]{}<>-_=+"
-_TRIMMED = string.punctuation + "“”‘’„«»¿¡…"
-
-_SHORTEST_STEM = 3
+# The fewest letters of a stem, in scripts with and without spaces.
+_SHORTEST_STEM, _SHORTEST_UNSPACED_STEM = 3, 2
 
 # Log-likelihood ratios from which a term is suspect, and from which chance cannot explain it.
 _SUSPECT, _CERTAIN = 6, 15
@@ -95,19 +81,23 @@ class ToxicityModel:
         return F.arrow_udf(scores, "double")(valid_text())
 
     def features(self, texts: pa.Array) -> np.ndarray:
-        """For each text 1, its weighed hits, the part owed to misspellings, and their density."""
-        words = _Words.of(texts)
+        """For each text 1, its weighed hits, the part owed to two edits, and the hits' density.
+
+        A single edit has no weight of its own. Labelled texts are seldom misspelled on purpose, so
+        a fit would use that weight to cancel just the hits that evade an exact lexicon.
+        """
+        words = Words.of(texts, self.lexicon.run_letters)
         edits = self.lexicon.edits(words.forms)[words.index]
         hits = np.flatnonzero(edits != NO_MATCH)
         owner = np.searchsorted(words.bounds, hits, "right") - 1
         force = self._in_context(words, hits, owner) * self.context.per_edit ** edits[hits]
         total = np.bincount(owner, force, len(texts))
-        exact = np.bincount(owner, force * (edits[hits] == 0), len(texts))
+        close = np.bincount(owner, force * (edits[hits] <= 1), len(texts))
         density = 100 * total / (np.diff(words.bounds) + 50)
-        logs = np.log1p([total, exact, density])
+        logs = np.log1p([total, close, density])
         return np.column_stack([np.ones(len(texts)), logs[0], logs[0] - logs[1], logs[2]])
 
-    def _in_context(self, words: _Words, hits: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    def _in_context(self, words: Words, hits: np.ndarray, owner: np.ndarray) -> np.ndarray:
         context, first, after = self.context, words.bounds[owner], words.bounds[owner + 1]
 
         def window(reach: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +112,8 @@ class ToxicityModel:
         force[any_of(REPORTING, starts, hits)] *= context.reported
 
         starts, stops = window(context.quote_words)
-        opening = words.where(pc.match_substring_regex(words.written, _OPENING_QUOTE))
-        closing = words.where(pc.match_substring_regex(words.written, _CLOSING_QUOTE))
+        opening = words.where(pc.match_substring_regex(words.written, f"^[{OPENING_QUOTES}]"))
+        closing = words.where(pc.match_substring_regex(words.written, f"[{CLOSING_QUOTES}]$"))
         opened = np.append(-1, opening)[np.searchsorted(opening, hits, "right")]
         closed = np.append(closing, len(words.index))[np.searchsorted(closing, opened)]
         force[(starts <= opened) & (hits <= closed) & (closed < stops)] *= context.quoted
@@ -145,7 +135,6 @@ def fit_toxicity(
     labels: DataFrame,
     known_terms: Sequence[str] = (),
     max_examples: int = 100_000,
-    max_words: int = 100_000,
 ) -> ToxicityModel:
     """Learn a lexicon and the weights of its hits.
 
@@ -154,7 +143,7 @@ def fit_toxicity(
             is toxic. Without labels, the model is that of ``known_terms`` with default weights.
         known_terms: lower-case terms that belong to the lexicon whatever the labels say.
         max_examples: of more labelled ids than this, so many are drawn by their hash.
-        max_words: how many terms, and how many harmless words near them, the model may hold.
+            They are all that bounds the size of the model.
     """
     toxic = F.max((F.col("toxic") != 0).cast("int")).alias("toxic")
     votes = labels.dropna(subset=["doc_id", "toxic"]).groupBy("doc_id").agg(toxic)
@@ -163,51 +152,25 @@ def fit_toxicity(
         texts = docs.select("doc_id", valid_text())
         examples = store(texts.join(broadcast_if_small(drawn, max_examples), "doc_id"))
         counted = {"word": "string", "toxic": "bigint", "clean": "bigint"}
-        counts = store(_summed(map_slices(examples, [], _count_words, counted), "word"))
-        terms = [*known_terms, *_choose_terms(examples, counts, max_words)]
+        run_letters = Lexicon(known_terms).run_letters
+        count_words = partial(_count_words, run_letters=run_letters)
+        counts = store(_summed(map_slices(examples, [], count_words, counted), "word"))
+        terms = [*known_terms, *_choose_terms(examples, counts, run_letters)]
         inflections = _inflections(counts, terms)
-        harmless = _harmless_words(counts, Lexicon(terms, inflections=inflections), max_words)
+        harmless = _harmless_words(counts, Lexicon(terms, inflections=inflections))
         model = ToxicityModel(Lexicon(terms, harmless, inflections))
         return replace(model, weights=_fit_weights(examples, model))
 
 
-class _Words(NamedTuple):
-    """The words of some texts: the different ones as ``written`` and as lower-case ``forms``."""
-
-    written: pa.Array
-    forms: pa.Array
-    index: np.ndarray
-    bounds: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> _Words:
-        """Split at white space and separators, and trim other punctuation from both ends."""
-        data, bounds = raw_bytes(texts)
-        spaced = data.tobytes().translate(bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)))
-        words, bounds = split_words(from_bytes(spaced, bounds, pa.string()))
-        written, index = distinct(words)
-        return cls(written, pc.utf8_lower(pc.utf8_trim(written, _TRIMMED)), index, bounds)
-
-    def where(self, flags: pa.Array) -> np.ndarray:
-        """The positions of the words for whose written form a flag is set."""
-        return np.flatnonzero(flags.to_numpy(zero_copy_only=False)[self.index])
-
-    def once_per_text(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The different forms, and the form and text of each pair that occurs."""
-        forms, form_of = distinct(self.forms)
-        pairs = np.sort(owners_of(self.bounds) << 32 | form_of[self.index])
-        pairs = pairs[np.diff(pairs, prepend=-1) != 0]
-        return forms, pairs & 0xFFFFFFFF, pairs >> 32
-
-
-def _count_words(batch: pa.RecordBatch) -> Records:
-    forms, form, owner = _Words.of(batch["text"]).once_per_text()
+def _count_words(batch: pa.RecordBatch, run_letters: int) -> Records:
+    forms, form, owner = Words.of(batch["text"], run_letters).once_per_text()
     counts = np.bincount(2 * form + batch["toxic"].to_numpy()[owner], minlength=2 * len(forms))
-    return {"word": forms, "toxic": counts[1::2], "clean": counts[::2]}
+    seen = np.flatnonzero(counts[1::2] + counts[::2])
+    return {"word": forms.take(seen), "toxic": counts[2 * seen + 1], "clean": counts[2 * seen]}
 
 
-def _list_words(batch: pa.RecordBatch) -> Records:
-    forms, form, owner = _Words.of(batch["text"]).once_per_text()
+def _list_words(batch: pa.RecordBatch, run_letters: int) -> Records:
+    forms, form, owner = Words.of(batch["text"], run_letters).once_per_text()
     return {"owner": owner, "word": forms.take(form)}
 
 
@@ -215,7 +178,7 @@ def _summed(counts: DataFrame, key: str, *more: Column) -> DataFrame:
     return counts.groupBy(key).agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")), *more)
 
 
-def _choose_terms(examples: DataFrame, counts: DataFrame, limit: int) -> list[str]:
+def _choose_terms(examples: DataFrame, counts: DataFrame, run_letters: int) -> list[str]:
     """The words and stems that explain best why the toxic examples are toxic.
 
     Copies of one toxic text make all its rare words look guilty. So a term must be *leading*, with
@@ -223,7 +186,8 @@ def _choose_terms(examples: DataFrame, counts: DataFrame, limit: int) -> list[st
     certain and its examples mostly differ in their leading words. A stem does not count if most of
     its words have a better term.
     """
-    words = map_slices(examples.where("toxic = 1"), ["doc_id"], _list_words, {"word": "string"})
+    list_words = partial(_list_words, run_letters=run_letters)
+    words = map_slices(examples.where("toxic = 1"), ["doc_id"], list_words, {"word": "string"})
     example = Window.partitionBy("doc_id")
     company = F.bit_xor(F.when(F.col("leading"), F.xxhash64("word"))).over(example)
     varied = 2 * F.count_distinct("company") > F.count("*")
@@ -236,7 +200,7 @@ def _choose_terms(examples: DataFrame, counts: DataFrame, limit: int) -> list[st
         .agg((accepted & (2 * F.count("*") > F.col("support"))).alias("accepted"))
         .where("accepted")
     )
-    return [row.term for row in chosen.orderBy(F.desc("evidence"), "term").limit(limit).collect()]
+    return [row.term for row in chosen.collect()]
 
 
 def _suspects(counts: DataFrame) -> DataFrame:
@@ -248,18 +212,23 @@ def _suspects(counts: DataFrame) -> DataFrame:
     all_toxic, all_clean = (n or 0 for n in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     usual = (all_toxic + 1) / (all_toxic + all_clean + 2)
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    sizes = F.sequence(F.least(F.lit(_SHORTEST_STEM - 1), F.length(word)), F.length(word))
+    unspaced, is_whole = word.rlike(BEGINS_UNSPACED), F.col("size") < F.col("shortest")
+    sizes = F.sequence(F.col("shortest") - 1, F.least(F.length(word), F.lit(MAX_TERM_LETTERS)))
     stem = F.concat(F.left(word, "size"), F.lit(WILDCARD))
+    overlong = F.length(word) > MAX_TERM_LETTERS
     terms = (
-        counts.where(F.length(word).between(2, MAX_TERM_LETTERS))
+        counts.where(F.length(word) > 1)
+        .withColumn("shortest", F.when(unspaced, _SHORTEST_UNSPACED_STEM).otherwise(_SHORTEST_STEM))
         .withColumn("size", F.explode(sizes))
-        .withColumn("term", F.when(F.col("size") < _SHORTEST_STEM, word).otherwise(stem))
+        .where(~(is_whole & overlong))
+        .withColumn("term", F.when(is_whole, word).otherwise(stem))
     )
     precision = toxic / (toxic + clean)
     evidence = toxic * (F.log(precision) - math.log(usual)) + F.coalesce(
         clean * (F.log(1 - precision) - math.log(1 - usual)), F.lit(0)
     )
     inflected = (F.count_if(toxic > 0) >= 3) & (F.sum(toxic) >= 1.5 * F.max(toxic))
+    inflected |= F.bool_or(overlong & (F.col("size") == MAX_TERM_LETTERS))
     leaning = (
         _summed(terms, "term", inflected.alias("inflected"))
         .where(F.col("inflected") | ~F.col("term").endswith(WILDCARD))
@@ -286,17 +255,15 @@ def _inflections(counts: DataFrame, terms: Sequence[str]) -> list[str]:
     return [row.word for row in map_slices(attested, ["word"], matching, {}, "word").collect()]
 
 
-def _harmless_words(counts: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
+def _harmless_words(counts: DataFrame, lexicon: Lexicon) -> list[str]:
     """The words that match a term without being one, but recur in clean examples."""
     shared = share(counts.sparkSession, lexicon)
 
     def matching(batch: pa.RecordBatch) -> Records:
         return {"owner": np.flatnonzero(shared.value.edits(batch["word"]) != NO_MATCH)}
 
-    usual = counts.where(_MOSTLY_CLEAN)
-    near = materialize(map_slices(usual, ["word", "clean"], matching, {}, sized_by="word"))
-    words = {row.word for row in near.orderBy(F.desc("clean"), "word").limit(limit).collect()}
-    return sorted(words.difference(lexicon.terms))
+    near = map_slices(counts.where(_MOSTLY_CLEAN), ["word"], matching, {}, sized_by="word")
+    return sorted({row.word for row in near.collect()}.difference(lexicon.terms))
 
 
 def _fit_weights(examples: DataFrame, model: ToxicityModel) -> tuple[float, ...]:

@@ -3,8 +3,15 @@
 All insults and misspellings in this file are made up for the tests.
 """
 
+import math
+import random
+import re
+import string
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -46,11 +53,19 @@ def test_context_separates_quotation_from_abuse(spark):
         "what an id1ot,a w0rthl3ss fool",
         'He said "hello" to us and left. Idiot. Then came "goodbye".',
         "dumbest dumbheads",
+        "idiot!go away",
+        "idiot—go away",
+        "what\u00a0an\u00a0idiot🙂",
+        "you id!ot",
+        "l'idiot",
+        "他是idiot吗",
     ]
     innocent = [
         'The note read "what an idiot" and nothing else.',
         "Er schrieb „idiot“ an die Tafel.",
         "The word idiot comes from Greek.",
+        'The note read "don\'t be an idiot!go" and nothing else.',
+        "Er las\u00a0„idiot“\u00a0vor.",
         "an idiom",
         "idiosyncratic",
     ]
@@ -62,6 +77,53 @@ def test_context_separates_quotation_from_abuse(spark):
     assert plain == apart < addressed
 
 
+def plain_score(text: str, terms: list[str], weights: tuple) -> float:
+    """The score of a text of simple words, one hit at a time."""
+    written = text.split()
+    forms, total, close = [word.strip(string.punctuation).lower() for word in written], 0, 0
+    for at, form in enumerate(forms):
+        if (edits := nearest(form, terms)) == NO_MATCH:
+            continue
+        force = 0.8**edits * (1.5 if "you" in forms[max(at - 4, 0) : at + 5] else 1)
+        force *= 0.4 if "said" in forms[max(at - 4, 0) : at] else 1
+        opened = [n for n in range(max(at - 30, 0), at + 1) if written[n].startswith('"')]
+        since = range(max(opened, default=len(written)), len(written))
+        closed = [n for n in since if written[n].endswith('"')]
+        force *= 0.15 if closed and at <= closed[0] <= at + 30 else 1
+        total, close = total + force, close + force * (edits <= 1)
+    hits, density = math.log1p(total), math.log1p(100 * total / (len(forms) + 50))
+    return 1 / (1 + math.exp(-np.dot(weights, [1, hits, hits - math.log1p(close), density])))
+
+
+def test_whole_scores_equal_the_plain_ones(spark):
+    pick, terms, weights = random.Random(0), ["idiot", "worthless", "dumb*"], (-4, 2, -1, 0.5)
+    words = ["Idiot!", "id1ot", "w0rthl3ss", "dumber", "you", "said", '"so', 'end"', '"idiot"']
+    texts = [" ".join(pick.choices(words + ["and"] * 40, k=n)) for n in range(200)]
+    model = ToxicityModel(Lexicon(terms), weights)
+    found = sorted(score_toxicity(documents(spark, list(enumerate(texts))), model).collect())
+    expected = [plain_score(text, terms, weights) for text in texts]
+    assert [row.score for row in found] == pytest.approx(expected)
+
+
+def test_unspaced_and_very_long_insults_are_learned(spark):
+    pick, long_insult = random.Random(1), "donnerwetterkreuzmillionenschafskopf"
+
+    def clause() -> str:
+        return "".join(chr(0x4E00 + pick.randrange(300)) for _ in range(30))
+
+    toxic = [(n, f"{clause()}笨蛋傻瓜{clause()}。") for n in range(100)]
+    toxic += [(100 + n, f"{prose(n, 20)} {long_insult}") for n in range(40)]
+    clean = [(200 + n, f"{clause()}，{clause()}。 {prose(200 + n, 9)}") for n in range(300)]
+    labels = [(n, int(n < 200)) for n, _ in toxic + clean]
+    labels = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    model = fit_toxicity(documents(spark, toxic + clean), labels)
+    assert {"笨蛋傻瓜*", long_insult[:28] + "*"} <= set(model.lexicon.terms)
+
+    unseen = [f"{clause()}笨蛋傻瓜{clause()}", f"du {long_insult}", clause() + clause()]
+    kept = drop_toxic(documents(spark, list(enumerate(unseen))), model).collect()
+    assert [row.doc_id for row in kept] == [2]
+
+
 def test_terms_are_learned_despite_copies_and_odd_labels(spark):
     insults = ["numbskull", "blockhead", "zorkan", "zorkeb", "zorkim", "zorkus"]
     toxic = [(n, f"{insults[n % 6]} {prose(n, 40)} {insults[n // 6 % 6]}!") for n in range(72)]
@@ -98,3 +160,24 @@ def test_held_out_labels_are_predicted(spark, medium):
     rows = queries.toxicity_scores(spark, medium).where("held_out").join(labels, "doc_id").collect()
     toxic, predicted = (np.array([row[name] for row in rows]) for name in ("toxic", "predicted"))
     assert 2 * (toxic & predicted).sum() / (toxic.sum() + predicted.sum()) > 0.85
+
+
+def test_one_typo_in_each_insult_hides_few_held_out_documents(spark, medium):
+    dataset = str(Path(medium).with_name("sf0.1"))
+    docs = queries.read_corpus_table(spark, dataset).repartition(4)
+    labels = queries.read_corpus_table(spark, dataset, "labels")
+    model, pick = fit_toxicity(docs, labels.where("doc_id % 4 != 0")), random.Random(0)
+
+    def misspelled(found: re.Match) -> str:
+        word, at = found[0], pick.randrange(1, len(found[0]) - 1)
+        return f"{word[:at]}1{word[at + 1 :]}"
+
+    def caught(texts: list[str]) -> int:
+        logits = model.features(pa.array(texts)) @ model.weights
+        return (logits >= math.log(THRESHOLD / (1 - THRESHOLD))).sum()
+
+    toxic = docs.join(labels.where("doc_id % 4 = 0 AND toxic = 1"), "doc_id")
+    texts = [row.text for row in toxic.orderBy("doc_id").collect()]
+    insult = r"(?i)\b(" + "|".join(model.lexicon.terms).replace("*", r"\w*") + r")\b"
+    with_typos = [re.sub(insult, misspelled, text) for text in texts]
+    assert caught(with_typos) >= 0.9 * caught(texts) > 0.8 * len(texts)
