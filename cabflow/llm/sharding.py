@@ -2,11 +2,12 @@
 
 A document hashes to a slot by its text, so equal texts stay together. A :class:`SlotMap` says which
 shard owns each slot. Rebalancing never rehashes: it hands as few slots as it can to other shards
-and stores the edited map as a new version. Only a group of equal texts that is larger than a whole
-shard should be is scattered over all slots, by ``doc_id``.
+and stores the edited map as a new version. Only if whole groups of equal texts leave the shards
+uneven are the largest groups scattered over all slots, by ``doc_id``.
 
-A null text has no bytes, repeated rows are placed one after the other, and an empty table gives a
-map whose slots are dealt out in turn.
+A null text has no bytes, and a text of any length stays whole, even if that makes its shard larger
+than the others. Repeated rows are placed one after the other, and an empty table gives a map whose
+slots are dealt out in turn.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_right, insort
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,8 +38,8 @@ class SlotMap:
 
     Attributes:
         owners: the shard of each slot.
-        scattered: the hashes of the texts whose copies are too many for one shard. There are
-            fewer of these than shards.
+        scattered: the hashes of the texts whose copies cannot stay together. There are fewer of
+            these than slots.
     """
 
     version: int
@@ -46,10 +47,13 @@ class SlotMap:
     owners: list[int]
     scattered: list[int]
 
+    def scatters(self, variant: Column) -> Column:
+        """Whether the copies of a text may lie in different shards."""
+        return F.array_contains(_constant_array(self.scattered, "bigint"), variant)
+
     def slot(self, doc_id: Column, variant: Column) -> Column:
         """The virtual slot of a document."""
-        heavy = F.array_contains(_constant_array(self.scattered, "bigint"), variant)
-        spread = F.when(heavy, F.xxhash64(variant, doc_id)).otherwise(variant)
+        spread = F.when(self.scatters(variant), F.xxhash64(variant, doc_id)).otherwise(variant)
         return F.pmod(spread, len(self.owners)).cast("int")
 
     def shard(self, slot: Column) -> Column:
@@ -77,26 +81,32 @@ class SlotMaps:
             return SlotMap(0, 0, [-1] * self._slots, [])
         return SlotMap(**json.loads(self._file(version).read_text()))
 
-    def rebalance(self, records: DataFrame, shards: int, tolerance: float = 0.005) -> SlotMap:
+    def rebalance(
+        self, records: DataFrame, shards: int, tolerance: float = 0.005, leeway: float = 0.015
+    ) -> SlotMap:
         """Edit the latest map until the shards of ``records`` are even, and store it if it changed.
 
         Args:
-            records: from :func:`measure`; read three times.
+            records: from :func:`measure`; read three times, and once more per scattering.
             tolerance: how far the largest and the smallest shard may differ before slots move, as
                 a share of the mean.
+            leeway: how much further they may differ to keep more groups of equal texts whole.
         """
         latest = self.load()
         if not 0 < shards <= len(latest.owners):
             raise ValueError(f"shards must be from 1 to {len(latest.owners)}, not {shards}")
-        fair_share = (records.agg(F.sum("size")).first()[0] or 0) / shards
-        groups = records.groupBy("variant").agg(F.sum("size").alias("size"))
-        heavy = groups.where(F.col("size") > fair_share).collect()
-        edited = replace(latest, shards=shards, scattered=sorted(row.variant for row in heavy))
-
-        slot = edited.slot(F.col("doc_id"), F.col("variant"))
-        filled = dict(records.groupBy(slot.alias("slot")).sum("size").collect())
-        sizes = [filled.get(number, 0) for number in range(len(latest.owners))]
-        edited = replace(edited, owners=balance_slots(latest.owners, sizes, shards, tolerance))
+        attempts = []
+        for scattered in _scatterings(records, shards, len(latest.owners)):
+            edited = replace(latest, shards=shards, scattered=scattered)
+            slot = edited.slot(F.col("doc_id"), F.col("variant"))
+            filled = dict(records.groupBy(slot.alias("slot")).sum("size").collect())
+            sizes = [filled.get(number, 0) for number in range(len(latest.owners))]
+            owners = balance_slots(latest.owners, sizes, shards, tolerance)
+            attempts.append((_spread(owners, sizes, shards), replace(edited, owners=owners)))
+            if attempts[-1][0] <= tolerance + leeway:
+                break
+        good_enough = max(min(spread for spread, _ in attempts), tolerance) + leeway
+        edited = next(attempt for spread, attempt in attempts if spread <= good_enough)
         return latest if edited == latest else self._add(edited)
 
     def _add(self, edited: SlotMap) -> SlotMap:
@@ -191,6 +201,27 @@ def balance_slots(
         give(slot, light)
 
 
+def _scatterings(records: DataFrame, shards: int, slots: int) -> Iterator[list[int]]:
+    """Ever more groups of copies: those larger than a shard, than half a shard, down to a slot."""
+    total = records.agg(F.sum("size")).first()[0] or 0
+    groups = records.groupBy("variant").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
+    heavy = groups.where((F.col("size") > total / slots) & (F.col("rows") > 1)).collect()
+    tried = None
+    for halvings in range((slots // shards).bit_length() + 1):
+        scattered = sorted(row.variant for row in heavy if row.size > total / (shards << halvings))
+        if scattered != tried:
+            yield scattered
+        tried = scattered
+
+
+def _spread(owners: Sequence[int], sizes: Sequence[int], shards: int) -> float:
+    """The difference between the largest and the smallest shard, as a share of the mean."""
+    loads = [0] * shards
+    for owner, size in zip(owners, sizes):
+        loads[owner] += size
+    return (max(loads) - min(loads)) * shards / max(sum(loads), 1)
+
+
 def _constant_array(values: Sequence[int], kind: str) -> Column:
     """An array literal that reaches the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{kind}>")

@@ -47,6 +47,20 @@ def test_a_third_of_all_rows_with_one_text_is_scattered(spark, tmp_path):
     assert len(slot_map.scattered) == 1 and max(loads) < 1.02 * min(loads)
 
 
+def test_groups_just_below_a_shard_are_scattered_and_flagged(spark, tmp_path):
+    rows = [(n, f"{n % 30:0100d}") for n in range(3000)]
+    placed = queries.document_shards(spark, write_table(documents(spark, rows), tmp_path)).collect()
+    loads = loads_of(placed).values()
+    assert len(loads) == 24 and max(loads) < 1.02 * min(loads)
+    assert all(row.scattered for row in placed)
+
+
+def test_groups_stay_whole_where_scattering_would_not_help(spark, tmp_path):
+    rows = ROWS + [(1000 + n, ROWS[30][1]) for n in range(20)] + [(2000, "x" * 100_000)]
+    maps = SlotMaps(spark, str(tmp_path))
+    assert maps.rebalance(measure(documents(spark, rows)), 8).scattered == []
+
+
 def test_growing_edits_the_map_and_moves_little(spark, tmp_path):
     docs = documents(spark, ROWS)
     records, folder = measure(docs).cache(), str(tmp_path / "maps")
@@ -60,7 +74,7 @@ def test_growing_edits_the_map_and_moves_little(spark, tmp_path):
     total = sum(row.size for row in placed)
     assert sum(row.size for row in moves(records, first, second).collect()) < 1.1 * total / 9
     assert max(loads_of(placed).values()) < 1.03 * total / 9
-    write_shards(docs, second, str(tmp_path / "shards"))
+    write_shards(docs.selectExpr("*", "-1 AS shard"), second, str(tmp_path / "shards"))
     written = spark.read.parquet(str(tmp_path / "shards")).select("doc_id", "shard")
     assert in_order(written.collect()) == in_order((row.doc_id, row.shard) for row in placed)
 
