@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.rows import text_or_empty
+from cabflow.llm.rows import salted_join, text_or_empty
 from cabflow.operators.sequences import Sequences, group_sum, position
+from cabflow.runtime import store
 
 UNKNOWN_SPEAKER = "unknown"
 
@@ -43,29 +44,31 @@ def rotate_perspectives(
     system: str = "system",
     template: ChatTemplate = ChatTemplate(),
     max_turns: int = 1024,
-    context_turns: int = 32,
+    context_turns: int | None = None,
 ) -> DataFrame:
     """Render each dialogue once for every participant, with that one as the assistant.
 
     Turns follow ``turn``, those without one last, then speaker and text. A repeated row is said
     again. A null text is empty, a null speaker is :data:`UNKNOWN_SPEAKER`, and rows without
     ``conv_id`` form one dialogue. A dialogue of system turns alone is rendered once, with a null
-    perspective and nothing to learn.
+    perspective and nothing to learn. Texts of any length are rendered whole, other columns are
+    ignored whatever their names, and an empty table gives no rows.
 
     Args:
         turns: ``conv_id``, ``turn``, ``text`` and the column that ``speaker`` names.
         system: the speaker whose turns are instructions. It is no participant.
-        max_turns: a longer dialogue goes on in further parts, each rendered for those who speak in
-            it. No turn is lost, and no task has to hold a whole dialogue.
-        context_turns: a later part begins with all earlier system turns and so many of the turns
+        max_turns: the rendering of a longer dialogue is stored in parts, so that no row or task has
+            to hold all of it. Joined in order, a perspective's parts are the whole rendering.
+        context_turns: if given, each part is instead a training example of its own, for those who
+            speak in it. It begins with the system turns of the first part and so many of the turns
             just before it, in their order. These repeats are left out of the loss.
 
     Returns:
         ``conv_id``, ``part`` from 0, ``perspective``, ``text``, ``turn_mask`` with a flag for
         each turn, ``loss_spans`` and ``loss_chars``. A span is a half-open range of characters,
-        counted from 0, that holds an assistant turn's content and closing marker.
+        counted from 0 in its part, that holds an assistant turn's content and closing marker.
     """
-    if context_turns < 0:
+    if (context_turns or 0) < 0:
         raise ValueError(f"context_turns must not be negative, but is {context_turns}")
     said = turns.select(
         "conv_id",
@@ -76,7 +79,10 @@ def rotate_perspectives(
     )
     dialogues = Sequences.of(said, ["conv_id"], ["unnumbered", "turn", "speaker", "text"])
     place, total = F.col("place"), F.col("total")
-    heard_until = F.least(total, F.when(F.col("speaker") != system, place + context_turns))
+    heard_until = place
+    if context_turns is not None:
+        instructs = (F.col("speaker") == system) & (place <= max_turns)
+        heard_until = F.least(total, F.when(~instructs, place + context_turns))
     own_part, last_part = (F.floor((at - 1) / max_turns) for at in (place, heard_until))
     entry = F.struct("place", "speaker", "text", (F.col("part") > own_part).alias("repeated"))
     parts = (
@@ -87,7 +93,10 @@ def rotate_perspectives(
     )
     speakers = F.filter("turns", lambda turn: ~turn.repeated).speaker
     participants = F.array_remove(F.array_distinct(speakers), system)
-    views = parts.withColumn("perspective", F.explode_outer(participants))
+    if context_turns is not None:
+        views = parts.withColumn("perspective", F.explode_outer(participants))
+    else:
+        views = _seen_by_all(parts.withColumn("present", participants), cut=bool(dialogues.pieces))
     rendered = views.withColumn(
         "turns", F.transform("turns", lambda turn: _render(turn, system, template))
     )
@@ -104,6 +113,20 @@ def rotate_perspectives(
     return examples.withColumn("loss_chars", chars)
 
 
+def _seen_by_all(parts: DataFrame, cut: bool) -> DataFrame:
+    """Each part once for every ``perspective`` that is ``present`` in any part of its dialogue.
+
+    The parts of a dialogue already share a task, unless it is so large that it was ``cut``.
+    """
+    if not cut:
+        everyone = F.flatten(F.collect_list("present").over(Window.partitionBy("conv_id")))
+        listed = parts.withColumn("present", F.array_distinct(everyone))
+        return listed.withColumn("perspective", F.explode_outer("present"))
+    parts = store(parts.withColumn("dialogue", F.struct("conv_id")))
+    everyone = parts.select("dialogue", F.explode("present").alias("perspective")).distinct()
+    return salted_join(parts, everyone, ["dialogue"], ["part"])
+
+
 def _render(turn: Column, system: str, template: ChatTemplate) -> Column:
     own = turn.speaker.eqNullSafe(F.col("perspective"))
     name = F.regexp_replace(template.defused(turn.speaker), r"\s", "_")

@@ -4,6 +4,7 @@ import pytest
 
 from cabflow.llm import queries
 from cabflow.llm.chat import rotate_perspectives
+from cabflow.runtime import MAX_GROUP_ROWS
 from tests.llm.made_up import in_order, plan_of
 
 TURN = "conv_id bigint, turn bigint, role string, text string"
@@ -72,13 +73,33 @@ def test_a_huge_dialogue_goes_on_in_parts(spark, tight_limits):
     assert heard == [f"turn {n}" for n in range(1, 500, 3)]
 
 
+def plainly_rendered(rows, perspective) -> str:
+    roles = {perspective: "assistant", "system": "system"}
+    lines = ((roles.get(name, f"user name={name}"), text) for _, _, name, text in rows)
+    return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in lines)
+
+
+@pytest.mark.parametrize("group_rows", [100_000, 5000], ids=["whole", "in pieces"])
+def test_bounded_parts_join_to_the_whole_rendering_for_everyone(spark, group_rows):
+    rows = [(None, n, ("system", "a", "b")[n % 3], f"turn {n}") for n in range(24_000)]
+    rows += [(None, 24_000, "latecomer", "last")]
+    session = spark.newSession()
+    session.conf.set(MAX_GROUP_ROWS, group_rows)
+    views = rotate_perspectives(session.createDataFrame(rows, TURN)).orderBy("part").collect()
+    assert max(len(row.turn_mask) for row in views) == 1024 and len(views) == 3 * 24
+    for name in ("a", "b", "latecomer"):
+        own = [row for row in views if row.perspective == name]
+        assert "".join(row.text for row in own) == plainly_rendered(rows, name)
+        assert [flag for row in own for flag in row.turn_mask] == [row[2] == name for row in rows]
+
+
 @pytest.mark.parametrize("size", [8, 64], ids=["whole", "in pieces"])
 def test_later_parts_repeat_instructions_and_context_without_loss(spark, tight_limits, size):
     last = 2 * size
     rows = [(1, n, "system" if n in (0, 3) else f"p{n % 2}", f"turn {n}") for n in range(last + 1)]
     rows += [(2, n, "p0", f"turn {n}") for n in range(size)]
     turns = spark.createDataFrame(rows, TURN)
-    views = rotate_perspectives(turns, max_turns=size).collect()
+    views = rotate_perspectives(turns, max_turns=size, context_turns=32).collect()
     opening = "<|im_start|>system\nturn 0<|im_end|>\n"
     assert sum(row.text.startswith(opening) for row in views) == len(views) - 1 == 5
     targets = [text for row in views for text in learned(row)]
