@@ -1,8 +1,9 @@
-"""The exact search for links that leave a *crowd*, a component in which some list is full.
+"""The search for links that leave a *crowd*, a component in which some list is full.
 
 A full list holds only the nearest of its node's links, so no descent leads into a crowd from
 outside. But a vector that links with a member is no further from the crowd's centre than the
-crowd's radius plus the threshold's angle, and all such vectors are compared with all members.
+crowd's radius plus the threshold's angle. Each such vector that shares a leaf with any member is
+compared with all members. So the work follows the crowds' leaves, and not the size of the table.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.vectorized import Fields, Records, concat
@@ -27,7 +28,9 @@ from cabflow.runtime import materialize, store
 SLACK = 1e-7
 
 
-def complete_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile: int) -> DataFrame:
+def complete_crowds(
+    nodes: DataFrame, crowded: DataFrame, leaves: DataFrame, threshold: float, tile: int
+) -> DataFrame:
     """Merge each ``component`` that has a crowded ``node`` with all those that links lead to.
 
     What a crowd gains is searched in turn, until no link leaves it.
@@ -39,7 +42,7 @@ def complete_crowds(nodes: DataFrame, crowded: DataFrame, threshold: float, tile
         gained = materialize(members.join(searched, "node", "anti"))
         if gained.isEmpty():
             return nodes
-        near = _outsiders(gained, nodes, threshold, tile)
+        near = _outsiders(gained, nodes, leaves, threshold, tile)
         if near.isEmpty():
             return nodes
         near = materialize(near.join(nodes.select("component", "node", "vector"), "node"))
@@ -62,8 +65,10 @@ def angles_to_centre(batch: pa.RecordBatch) -> Records:
     return {"angle": angles}
 
 
-def _outsiders(members: DataFrame, nodes: DataFrame, threshold: float, tile: int) -> DataFrame:
-    """For each ``crowd``, every ``node`` of another component that the angle does not rule out."""
+def _outsiders(
+    members: DataFrame, nodes: DataFrame, leaves: DataFrame, threshold: float, tile: int
+) -> DataFrame:
+    """For each ``crowd``, every other ``node`` in its leaves that the angle does not rule out."""
     centres = members.groupBy("component").agg(F.min_by("vector", "node").alias("centre"))
     centres = materialize(centres)
     around = salted_join(members, centres, ["component"], ["node"])
@@ -71,9 +76,16 @@ def _outsiders(members: DataFrame, nodes: DataFrame, threshold: float, tile: int
     angles = map_slices(around, ["component"], angles_to_centre, fields, "vector", 1 << 18)
     reach = (F.max("angle") + math.acos(threshold) + 2 * SLACK).alias("reach")
     balls = centres.join(angles.groupBy("component").agg(reach), "component")
-    balls = store(balls.selectExpr("component AS node", "centre", "reach", "size(centre) AS size"))
-    sized = nodes.selectExpr("node", "component", "vector", "size(vector) AS size")
-    return _in_tiles(balls, sized, "size", tile, _in_reach, {"crowd": "bigint", "node": "bigint"})
+    visited = members.join(leaves, "node").select("component", "circle").distinct()
+    balls = salted_join(store(visited), balls, ["component"], ["circle"])
+    balls = balls.select(F.col("component").alias("node"), "centre", "reach", _leaf("centre"))
+    mates = leaves.join(nodes, "node").select("node", "component", "vector", _leaf("vector"))
+    fields = {"crowd": "bigint", "node": "bigint"}
+    return _in_tiles(store(balls), mates, "leaf", tile, _in_reach, fields).distinct()
+
+
+def _leaf(vector: str) -> Column:
+    return F.struct("circle", F.size(vector).alias("size")).alias("leaf")
 
 
 def _in_tiles(

@@ -90,15 +90,16 @@ class NeighbourSearch:
         together = (1 - math.acos(threshold) / math.pi) ** self._depth
         apart = max(1 - together, 1e-9)
         self._trees = max(math.ceil(math.log(1 - descent.seed_recall) / math.log(apart)), 1)
+        self._forests: dict[int, DataFrame] = {}
 
     def seed(self, graph: Graph | None, forest: int) -> Graph:
         """Offer each node the others in its leaves of a new forest, or in its parts of them."""
         unchoosy = self._nodes.withColumn("floor", F.lit(_ANY))
-        return self._merge(graph, self._offers(self._planted(forest), unchoosy, across=False))
+        return self._merge(graph, self._offers(self.leaves(forest), unchoosy, across=False))
 
     def mend(self, graph: Graph, forest: int) -> Graph:
         """In the leaves that :meth:`seed` split, compare all members that are not crowded."""
-        members = self._planted(forest)
+        members = self.leaves(forest)
         crowded = graph.lists.where(F.col("floor") == _NONE).select("node")
         parted = members.join(self._large(members), "circle", "semi")
         parted = materialize(parted.join(crowded, "node", "anti"))
@@ -116,18 +117,21 @@ class NeighbourSearch:
             both_ways = F.array(_member("node", "other"), _member("other", "node"))
             members = lists.select(F.inline(both_ways)).groupBy("circle", "node")
             members = materialize(members.agg(F.max("fresh").alias("fresh")))
+            members = members.join(members.where("fresh").select("circle"), "circle", "semi")
             floors = graph.lists.groupBy("node").agg(F.max("floor").alias("floor"))
             nodes = self._nodes.join(floors, "node", "left").fillna({"floor": _ANY})
             before, graph = graph, self._merge(graph, self._offers(members, nodes))
             if graph.links == before.links:
                 return graph
 
-    def _planted(self, forest: int) -> DataFrame:
-        """The members of a forest's leaves."""
-        trees = range(forest * self._trees, (forest + 1) * self._trees)
-        kernel = partial(_leaves, trees=trees, depth=self._depth)
-        leaves = map_slices(self._nodes, ["node"], kernel, {"circle": "bigint"}, "vector", 1 << 18)
-        return materialize(leaves.withColumn("fresh", F.lit(True)))
+    def leaves(self, forest: int) -> DataFrame:
+        """Each ``node`` with the ``circle`` of its leaf in each tree of a forest."""
+        if forest not in self._forests:
+            trees = range(forest * self._trees, (forest + 1) * self._trees)
+            kernel, circle = partial(_leaves, trees=trees, depth=self._depth), {"circle": "bigint"}
+            leaves = map_slices(self._nodes, ["node"], kernel, circle, "vector", 1 << 18)
+            self._forests[forest] = materialize(leaves.withColumn("fresh", F.lit(True)))
+        return self._forests[forest]
 
     def _large(self, members: DataFrame) -> DataFrame:
         """Each ``circle`` that must be split, and into how many ``parts``."""

@@ -8,20 +8,21 @@ exactly, and no pair is ever written out.
 
 A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
 Vectors of different lengths never link. Each of several repeated rows is a vector of its own, and a
-null ``vec_id`` leads a component only if all its ids are null.
+null ``vec_id`` leads a component only if all its ids are null. Other columns are ignored whatever
+their names, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import count
-from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.vectorized import Records, concat
@@ -32,7 +33,9 @@ from cabflow.llm.rows import salted_join, with_components
 from cabflow.operators.joins import broadcast_if_small, measured
 from cabflow.runtime import lasting, materialize, store, working_data
 
+# How many probes are multiplied out together, and about how many are broadcast together.
 _PROBES_AT_ONCE = 1024
+_PROBES_PER_BLOCK = 16_384
 
 
 @dataclass(frozen=True)
@@ -40,24 +43,25 @@ class Audit:
     """How recall is checked.
 
     Attributes:
-        probes: how many vectors, drawn by their hash, are compared with all others.
+        probes: about how many vectors, drawn by their hash, are first compared with all others.
         recall: the share of its links that a probe must have on average, among the crowded probes
             and among the others. A probe with a partner in another component counts as having none.
         linked_probes: more are drawn until so many have links without being crowded.
-        max_probes: if so many probes are still too few, and are not all vectors, recall is unknown.
+        share: if links are too rare for that, drawing goes on through one whole block of probes,
+            and through at least this share of all vectors.
     """
 
     probes: int = 1024
     recall: float = 0.98
     linked_probes: int = 50
-    max_probes: int = 16_384
+    share: float = 0.01
 
 
 @dataclass(frozen=True)
 class VectorGroups:
     """``rows`` of ``vec_id``, ``n_links``, ``component_id`` and ``kept``; the audited recall.
 
-    ``recall`` is the lower of the audit's two averages, or None if too few probes had links.
+    ``recall`` is the lower of the audit's two averages, or None if no probe had a link.
     """
 
     rows: DataFrame
@@ -114,31 +118,43 @@ def _audited_search(
     nodes: DataFrame, threshold: float, descent: Descent, audit: Audit
 ) -> tuple[DataFrame, float | None]:
     """The nodes as :func:`_describe` gives them once they pass the audit, and their recall."""
-    total, probes, graph = nodes.count(), audit.probes, None
+    total, graph = nodes.count(), None
     search = NeighbourSearch(nodes, total, threshold, descent)
     for forest in count():
         graph = search.descend(search.mend(search.seed(graph, forest), forest))
-        described = store(_describe(nodes, graph, threshold, descent))
-        while True:
-            scores = _probe(described, threshold + SLACK, probes).collect()
-            crowded = [row.share for row in scores if row.partners >= descent.max_neighbours]
-            others = [row.share for row in scores if row.partners < descent.max_neighbours]
-            enough = len(others) >= audit.linked_probes or probes >= total
-            if enough or probes >= audit.max_probes:
-                break
-            probes = min(4 * max(probes, 1), audit.max_probes)
-        recall = min((fmean(shares) for shares in (crowded, others) if shares), default=None)
+        leaves = reduce(DataFrame.union, map(search.leaves, range(forest + 1)))
+        described = store(_describe(nodes, graph, leaves, threshold, descent))
+        recall = _recall(described, total, threshold + SLACK, descent, audit)
         if recall is None or recall >= min(audit.recall, 1):
-            return described, recall if enough else None
-
-
-def _probe(described: DataFrame, threshold: float, probes: int) -> DataFrame:
+            return described, recall
+
+
+def _recall(
+    described: DataFrame, total: int, threshold: float, descent: Descent, audit: Audit
+) -> float | None:
+    """The lower of the average shares of links found, of crowded probes and of the others."""
+    draw = F.pmod("lottery", max(total, 1))
+    enough = min(max(_PROBES_PER_BLOCK, audit.share * total), total)
+    crowded = (F.col("partners") >= descent.max_neighbours).alias("crowded")
+    drawn, linked, shares = 0, Counter(), Counter()
+    while drawn < enough and (not drawn or linked[False] < audit.linked_probes):
+        more = min(max(3 * drawn, audit.probes, 1), _PROBES_PER_BLOCK)
+        scores = _probe(described, threshold, draw.between(drawn, drawn + more - 1))
+        by_kind = scores.groupBy(crowded).agg(F.count("*"), F.sum("share"))
+        for kind, probes, found in by_kind.collect():
+            linked[kind] += probes
+            shares[kind] += found
+        drawn += more
+    return min((shares[kind] / linked[kind] for kind in linked), default=None)
+
+
+def _probe(described: DataFrame, threshold: float, is_probe: Column) -> DataFrame:
     """By brute force, the ``partners`` of each probe that has any, and its ``share`` of links.
 
     The share is 0 if some partner was put into another component.
     """
     nodes = described.select("node", "component", "copies", "vector")
-    drawn = described.orderBy("lottery").limit(probes).select(*nodes.columns).toArrow()
+    drawn = described.where(is_probe).select(*nodes.columns).toArrow()
     names, components = drawn["node"].to_numpy(), drawn["component"].to_numpy()
     vectors, sets = drawn["vector"].combine_chunks(), {}
     for rows in by_dimension(vectors):
@@ -165,17 +181,19 @@ def _probe(described: DataFrame, threshold: float, probes: int) -> DataFrame:
     truth = map_slices(nodes, [], compare, fields, "vector", 1 << 16)
     truth = truth.groupBy("node").agg(*(F.sum(name).alias(name) for name in counts))
     found = F.least((F.col("n_links") - F.col("copies") + 1) / F.col("true_links"), F.lit(1.0))
-    return described.join(broadcast_if_small(truth, probes), "node").select(
+    return described.join(broadcast_if_small(truth, len(drawn)), "node").select(
         "partners", F.when(F.col("apart") == 0, found).otherwise(0.0).alias("share")
     )
 
 
-def _describe(nodes: DataFrame, graph: Graph, threshold: float, descent: Descent) -> DataFrame:
+def _describe(
+    nodes: DataFrame, graph: Graph, leaves: DataFrame, threshold: float, descent: Descent
+) -> DataFrame:
     """Add ``component``, ``n_links`` and ``component_id`` to each node."""
     links = graph.lists.where(F.col("cosine") >= threshold).selectExpr("node AS a", "other AS b")
     nodes = materialize(with_components(nodes, links.union(graph.bridges)))
     crowded = graph.lists.where(F.col("links") >= descent.max_neighbours).select("node")
-    nodes = complete_crowds(nodes, crowded, threshold, descent.circle_size)
+    nodes = complete_crowds(nodes, crowded, leaves, threshold, descent.circle_size)
     counted = _count_crowds(nodes, crowded, threshold, descent.circle_size)
     listed = (
         links.union(links.select("b", "a"))

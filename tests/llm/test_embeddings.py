@@ -89,6 +89,13 @@ def test_single_links_into_a_huge_group_equal_brute_force(spark):
     assert sum(row != wanted for row, wanted in zip(found, expected, strict=True)) == 0
 
 
+def test_recall_is_reported_however_rare_links_are(spark):
+    random = np.random.default_rng(6)
+    vectors = np.vstack([random.normal(size=(500, 64)), around(random, 2, 0.01, size=64)])
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR)
+    assert vector_groups(table, audit=Audit(probes=64)).recall == 1
+
+
 def test_a_failed_audit_seeds_the_search_again(spark):
     random = np.random.default_rng(3)
     vectors = np.vstack([around(random, 2, 0.1, size=64) for _ in range(100)])
