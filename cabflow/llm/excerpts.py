@@ -24,16 +24,19 @@ EXCERPT_FIELDS = {
 }
 
 # What an excerpt is among the others of its slice: the only one with its anchor, the first of
-# several different ones, a further one of those, or equal to an earlier one. An excerpt whose own
-# windows may equal each other is never alone.
+# several, a further one of those, or equal to many earlier ones. An excerpt whose own windows may
+# equal each other is never alone.
 ALONE, WITNESS, RIVAL, COPY = range(4)
 
 _BLOCK_BYTES = 1 << 15
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def cut_excerpts(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Records:
-    """The excerpts of texts that lie at ``offset`` in their document. A repeated row has none."""
+def cut_excerpts(batch: pa.RecordBatch, window: int, anchor_bytes: int, copies: int = 1) -> Records:
+    """The excerpts of texts that lie at ``offset`` in their document. A repeated row has none.
+
+    An excerpt is a :data:`COPY` if at least ``copies`` equal ones come before it.
+    """
     places = zip(*(batch[name].to_pylist() for name in ("doc_id", "variant", "offset")))
     row_at = {(doc is None, doc or 0, *rest): row for row, (doc, *rest) in enumerate(places)}
     rows = np.array([row_at[place] for place in sorted(row_at)])
@@ -52,16 +55,18 @@ def cut_excerpts(batch: pa.RecordBatch, window: int, anchor_bytes: int) -> Recor
         "periodic": periodic,
     }
     excerpts = pick(excerpts, np.lexsort((high, anchors)))
-    return {**excerpts, "role": _roles(excerpts)}
+    return {**excerpts, "role": _roles(excerpts, copies)}
 
 
-def _roles(ordered: Records) -> np.ndarray:
+def _roles(ordered: Records, copies: int) -> np.ndarray:
     def as_before(name: str) -> np.ndarray:
         return np.append(False, ordered[name][1:] == ordered[name][:-1])[: len(ordered[name])]
 
     follows = as_before("anchor")
     roles = np.select([follows, ordered["periodic"]], [RIVAL, WITNESS], ALONE).astype(np.int8)
-    roles[as_before("digest_high") & as_before("digest_low")] = COPY
+    differs = ~(as_before("digest_high") & as_before("digest_low"))
+    first_copy = np.flatnonzero(differs)[np.cumsum(differs) - 1]
+    roles[np.arange(len(roles)) - first_copy >= copies] = COPY
     first_of_anchor = np.flatnonzero(~follows)[np.cumsum(~follows) - 1]
     roles[first_of_anchor[roles == RIVAL]] = WITNESS
     return roles

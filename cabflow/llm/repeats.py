@@ -5,15 +5,16 @@ document with a smaller ``doc_id``, or earlier in the same one. Windows are judg
 overlap, and never cross documents. The result is that of one suffix array over the whole corpus:
 
 1. Texts are cut into :mod:`~cabflow.llm.excerpts`, such that equal windows share an anchor.
-2. Identical excerpts are folded into their first occurrence, by a 128-bit digest, so a passage
-   with millions of copies is sorted once. No text is shuffled for this.
-3. Wherever an anchor has several different excerpts or a periodic one, they go to the shard of
+2. Only an excerpt with very many copies has the later ones folded away, by a 128-bit digest, so
+   that it cannot crowd a shard. No text is shuffled for this.
+3. Wherever an anchor has several excerpts, equal or not, or a periodic one, they go to the shard of
    that anchor. If they are too many for one shard, they are first cut again with longer anchors.
 4. :mod:`~cabflow.llm.shard_search` builds each shard's suffix array by external induced sorting,
    and reads the repeated windows off its common prefixes.
 
 A null text is empty. Rows without an id come last. Different texts under one id are ordered by
 their hash, and rows with the same id and text are one document that gets its result in each row.
+Texts of any length are searched whole.
 """
 
 from __future__ import annotations
@@ -51,15 +52,19 @@ class RepeatSearch:
         window: the least length of a repeat, in bytes.
         shard_bytes: the usual size of a shard.
         spill: how much of a shard a task keeps in memory.
+        sorted_copies: so many copies of one excerpt are sorted, and at most twice as many.
     """
 
     window: int = 100
-    shard_bytes: int = 6 << 20
+    shard_bytes: int = 12 << 20
     spill: Spill = Spill()
+    sorted_copies: int = 64
 
     def __post_init__(self) -> None:
         if self.window < 2 * WORD:
             raise ValueError(f"window must be at least {2 * WORD} bytes, not {self.window}")
+        if self.sorted_copies < 1:
+            raise ValueError(f"sorted_copies must be at least 1, not {self.sorted_copies}")
 
 
 def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
@@ -73,7 +78,7 @@ def repeated_spans(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> Da
     with working_data():
         for quarters in (1, 2, 3, 4):
             anchor_bytes = search.window * quarters // 4
-            judged = store(_judge(texts, search.window, anchor_bytes))
+            judged = store(_judge(texts, anchor_bytes, search))
             end = (F.col("start") + F.col("size")).alias("end")
             found.append(judged.where("copy").select(*KEY, "start", end))
             rivals = store(_with_bytes(judged.where("NOT copy"), texts))
@@ -117,13 +122,14 @@ def _with_spans(docs: DataFrame, search: RepeatSearch) -> DataFrame:
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
 
 
-def _judge(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The excerpts that are a ``copy`` of an earlier one, or whose anchor occurs more than once.
+def _judge(texts: DataFrame, anchor_bytes: int, search: RepeatSearch) -> DataFrame:
+    """The excerpts that are a ``copy`` of many earlier ones, or whose anchor recurs.
 
     Each slice of the input sends only one excerpt to an anchor's task, so that no anchor can crowd
     it. The others are already known to matter, and are dealt out by digest or by position.
     """
-    kernel = partial(cut_excerpts, window=window, anchor_bytes=anchor_bytes)
+    copies = search.sorted_copies
+    kernel = partial(cut_excerpts, window=search.window, anchor_bytes=anchor_bytes, copies=copies)
     excerpts = map_slices(texts, _PLACE, kernel, EXCERPT_FIELDS)
     role, digest = F.col("role"), ("digest_high", "digest_low")
     route = (
@@ -133,11 +139,10 @@ def _judge(texts: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     )
     met = Window.partitionBy(route).orderBy(*digest, F.asc_nulls_last("doc_id"), "variant", "start")
     content, position = F.struct(*digest), F.struct(*KEY, "start")
-    varied = F.min("digest_high").over(all_rows(met)) < F.max("digest_high").over(all_rows(met))
     judged = excerpts.withColumns(
         {
-            "copy": (role == COPY) | F.lag(content).over(met).eqNullSafe(content),
-            "rivalled": varied | (F.max(role).over(all_rows(met)) > ALONE),
+            "copy": (role == COPY) | F.lag(content, copies).over(met).eqNullSafe(content),
+            "rivalled": (role > ALONE) | (F.count("*").over(all_rows(met)) > 1),
             "repeated_row": F.lag(position).over(met).eqNullSafe(position),
         }
     )
@@ -166,9 +171,9 @@ def _copy_out(batch: pa.RecordBatch) -> Records:
 def _set_crowds_aside(
     rivals: DataFrame, search: RepeatSearch
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The excerpts whose anchor fills at most half a shard, and the others if there are any."""
+    """The excerpts whose anchor fills at most a quarter of a shard, and the others if any."""
     volumes = rivals.groupBy("anchor").agg(F.sum("size").alias("volume"))
-    crowded = store(volumes.where(F.col("volume") > search.shard_bytes // 2).select("anchor"))
+    crowded = store(volumes.where(F.col("volume") > search.shard_bytes // 4).select("anchor"))
     if not (count := crowded.count()):
         return rivals, None
     crowded = broadcast_if_small(crowded, count)

@@ -22,16 +22,16 @@ class Spill:
     """How much a task keeps in memory.
 
     Attributes:
-        memory_bytes: the size from which any one array or file goes to disk.
-        block: how many elements are worked on at a time.
+        memory_bytes: the size from which any one array goes to disk.
+        block: how many elements are worked on at a time, and how many tuples of a queue.
     """
 
     memory_bytes: int = 24 << 20
     block: int = 1 << 17
 
     def file(self) -> IO[bytes]:
-        """An empty file."""
-        return tempfile.SpooledTemporaryFile(self.memory_bytes, dir=_spill_directory())
+        """An empty file on disk."""
+        return tempfile.TemporaryFile(dir=_spill_directory())
 
     def zeros(self, size: int, dtype: type) -> np.ndarray:
         """An array of zeros."""

@@ -69,11 +69,13 @@ def test_a_text_larger_than_the_memory_it_is_given():
     st.lists(st.lists(st.sampled_from([b"\0" * 9, b"abc" * 4, b"a", b"qrstuvwxyz"])), min_size=1),
     st.sampled_from([(16, 4), (21, 10), (24, 24)]),
     SPILLS,
+    st.sampled_from([1, 3, 64]),
 )
-def test_copies_and_the_shard_of_rivals_cover_every_repeat(parts, sizes, spill):
+def test_copies_and_the_shard_of_rivals_cover_every_repeat(parts, sizes, spill, copies):
     texts, (window, anchor_bytes) = [b"".join(text) for text in parts], sizes
     ids, names = np.arange(len(texts)), ["doc_id", "variant", "offset", "text"]
-    cut = cut_excerpts(pa.record_batch([ids, ids, 0 * ids, texts], names), window, anchor_bytes)
+    batch = pa.record_batch([ids, ids, 0 * ids, texts], names)
+    cut = cut_excerpts(batch, window, anchor_bytes, copies)
     fields = (cut[name].tolist() for name in ("owner", "start", "size", "anchor", "role"))
     rows, masks = [], [np.zeros(len(text), bool) for text in texts]
     for doc, at, size, anchor, role in sorted(zip(*fields)):
@@ -118,6 +120,13 @@ def test_a_line_in_every_document_is_cut_again_until_it_fits_shards(spark):
     assert sorted(found) == list(enumerate(map(kept_bytes, texts, removed_bytes(texts, 40))))
 
 
+def test_only_copies_beyond_the_sorted_ones_go_without_the_suffix_array(spark, monkeypatch):
+    docs = documents(spark, [(n, prose(0, 40)) for n in range(12)], partitions=1)
+    monkeypatch.setattr("cabflow.llm.repeats.search_shard", lambda batches, **_: iter(()))
+    folded = cut_repeats(docs, RepeatSearch(sorted_copies=9)).where("size(spans) > 0")
+    assert sorted(row.doc_id for row in folded.collect()) == [9, 10, 11]
+
+
 def test_filter_leaves_whole_characters_and_drops_emptied_documents(spark):
     passage = prose(3, 40)
     rows = [(1, f"ä{passage}é"), (2, f"xĤ{passage}èy"), (3, passage), (4, None), (5, "")]
