@@ -7,7 +7,7 @@ is shuffled at all.
 
 Texts are equal if they are identical once A-Z are lower-cased; null is empty. The first batch that
 brings a text keeps it, in the row with the largest ``doc_id``. A null id is the smallest, and of
-repeated rows exactly one stays.
+repeated rows exactly one stays. Texts of any length are hashed whole.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from __future__ import annotations
 import hashlib
 import json
 import string
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.llm.rows import KEY, keep_documents, key_columns, salted_join, text_or_empty
-from cabflow.runtime import materialize, new_folder
+from cabflow.runtime import lasting, materialize, working_data, working_folder
 from cabflow.sources.files import Location
 
 _ENTRY = "digest binary, keep_id bigint, keep_variant bigint, batch string"
@@ -44,12 +47,27 @@ class DigestIndex:
         self._wanted_buckets = buckets
         self._table = "digests_" + hashlib.sha256(self._folder.absolute.encode()).hexdigest()[:24]
 
-    def admit(self, docs: DataFrame, batch: str) -> DataFrame:
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator[DigestIndex]:
+        """A new index for one block of working data. It leaves neither files nor a table."""
+        with working_data():
+            index = cls(spark, working_folder(spark, "digests"))
+            try:
+                yield index
+            finally:
+                spark.sql(f"DROP TABLE IF EXISTS {index._table}")
+
+    def admit(self, docs: DataFrame, batch: str, lots: int = 1) -> DataFrame:
         """Add the texts that are new to the index, and decide on every row of ``docs``.
 
         Repeating a batch under its name, also after a failure, adds only what is still missing
         and gives the same decisions.
 
+        Args:
+            lots: in how many lots of falling ``doc_id`` the batch goes through the index. Each is
+                appended before the next, so a failure undoes one lot at most. No decision changes.
+
         Returns:
             ``doc_id``, ``variant``, ``digest``, ``keep_id`` (the row that stays, in this batch or
             an earlier one), ``group_size`` (equal texts in this batch) and ``kept``.
@@ -58,16 +76,11 @@ class DigestIndex:
         digest = text_digest(text_or_empty()).alias("digest")
         rows = materialize(docs.select(*key_columns(), serial, digest))
         buckets = self._open(rows)
-        groups = materialize(
-            rows.groupBy("digest").agg(
-                F.max(F.struct(*KEY, "serial")).alias("best"), F.count("*").alias("group_size")
-            )
-        )
-        aligned = groups.repartition(buckets, "digest")
-        new = aligned.join(self.entries().hint("merge"), "digest", "anti")
-        self._append(new.select("digest", "best.doc_id", "best.variant", F.lit(batch)), buckets)
+        for lot in _falling_lots(rows, lots):
+            new = _groups(lot, buckets).join(self.entries().hint("merge"), "digest", "anti")
+            self._append(new.select("digest", "best.doc_id", "best.variant", F.lit(batch)), buckets)
 
-        settled = aligned.join(self.entries().hint("merge"), "digest")
+        settled = _groups(rows, buckets).join(self.entries().hint("merge"), "digest")
         kept = (
             (F.col("batch") == batch)
             & (F.col("serial") == F.col("best.serial"))
@@ -109,9 +122,32 @@ class DigestIndex:
         entries.repartition(buckets, "digest").write.insertInto(self._table)
 
 
+def exact_groups(docs: DataFrame, lots: int = 3) -> DataFrame:
+    """What :meth:`DigestIndex.admit` decides on a table of its own, through a temporary index."""
+    with DigestIndex.temporary(docs.sparkSession) as index:
+        return lasting(index.admit(docs, "all", lots))
+
+
 def drop_exact_duplicates(
     docs: DataFrame, index: DigestIndex | None = None, batch: str = "first"
 ) -> DataFrame:
-    """The rows of ``docs`` that stay. Without an index, a new one is made in the shared folder."""
-    index = index or DigestIndex(docs.sparkSession, new_folder(docs.sparkSession, "digests"))
-    return keep_documents(docs, index.admit(docs, batch).where("kept"))
+    """The rows of ``docs`` that stay when they are admitted to an index, or judged on their own."""
+    decided = index.admit(docs, batch) if index else exact_groups(docs)
+    return keep_documents(docs, decided.where("kept"))
+
+
+def _groups(rows: DataFrame, buckets: int) -> DataFrame:
+    """The ``best`` row and the ``group_size`` of each digest, partitioned as the index is."""
+    best = F.max(F.struct(*KEY, "serial")).alias("best")
+    groups = rows.groupBy("digest").agg(best, F.count("*").alias("group_size"))
+    return groups.repartition(buckets, "digest")
+
+
+def _falling_lots(rows: DataFrame, lots: int) -> list[DataFrame]:
+    """All rows in ranges of ``doc_id`` of about equal size, from the highest ids down to null."""
+    doc_id, shares = F.col("doc_id"), [lot / lots for lot in range(1, lots)]
+    cuts = rows.agg(F.percentile_approx(doc_id, shares, 100)).first()[0] if shares else None
+    falling = sorted(set(cuts or ()), reverse=True)
+    above = (F.coalesce(doc_id > cut, F.lit(False)) for cut in falling)
+    bounds = pairwise([F.lit(False), *above, F.lit(True)])
+    return [rows.where(reached & ~earlier) for earlier, reached in bounds]

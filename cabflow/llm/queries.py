@@ -34,6 +34,7 @@ def read_corpus_table(spark: SparkSession, dataset: str, name: str = "documents"
     return spark.read.parquet(f"{dataset}/{name}.parquet")
 
 
+@entry_point
 def document_shards(spark: SparkSession, dataset: str) -> DataFrame:
     """Each document's shard among 24 of near equal bytes, and as ``slot`` its position there."""
     records = materialize(sharding.measure(read_corpus_table(spark, dataset)))
@@ -47,10 +48,12 @@ def document_shards(spark: SparkSession, dataset: str) -> DataFrame:
         F.col("position").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"),
         "virtual_slot",
+        slot_map.scatters(F.col("variant")).alias("scattered"),
         F.lit(slot_map.version).alias("map_version"),
     )
 
 
+@entry_point
 def chat_perspectives(spark: SparkSession, dataset: str) -> DataFrame:
     """Each conversation from the point of view of each participant, with its loss mask."""
     return chat.rotate_perspectives(read_corpus_table(spark, dataset, "conversations"))
@@ -70,9 +73,8 @@ def embedding_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, dataset: str) -> DataFrame:
-    """For each document, which of the equal texts stays when all are admitted to a new index."""
-    index = exact.DigestIndex(spark, new_folder(spark, "digests"))
-    return index.admit(_documents(spark, dataset), batch="first").select(
+    """For each document, which of the equal texts stays when all go through an index in lots."""
+    return exact.exact_groups(_documents(spark, dataset)).select(
         "doc_id", "keep_id", "group_size", "kept", _hex(F.col("digest")).alias("text_sha256")
     )
 
@@ -104,6 +106,7 @@ def toxicity_scores(spark: SparkSession, dataset: str) -> DataFrame:
     )
 
 
+@entry_point
 def repeated_passages(spark: SparkSession, dataset: str) -> DataFrame:
     """How much of each document repeats 100 or more earlier bytes, and a digest of the rest."""
     cut = repeats.cut_repeats(_documents(spark, dataset), repeats.RepeatSearch(window=100))

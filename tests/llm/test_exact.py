@@ -6,7 +6,15 @@ from cabflow.llm import queries
 from cabflow.llm.exact import DigestIndex, drop_exact_duplicates
 from cabflow.sql_definitions import sql_definition
 from tests.compare import assert_same_rows
-from tests.llm.made_up import CLASHING, ODD_ROWS, documents, in_order, plan_of, write_table
+from tests.llm.made_up import (
+    CLASHING,
+    ODD_ROWS,
+    documents,
+    in_order,
+    lower_ascii,
+    plan_of,
+    write_table,
+)
 
 
 def test_decisions_equal_their_sql(spark, tmp_path):
@@ -17,12 +25,24 @@ def test_decisions_equal_their_sql(spark, tmp_path):
         database.read_parquet(f"{dataset}/documents.parquet/*.parquet").create_view("documents")
         expected = database.sql(sql_definition("exact_duplicates")).to_arrow_table()
     result = queries.exact_duplicates(spark, dataset)
-    assert "Python" not in plan_of(result) and "Bucketed: true" in plan_of(result)
     assert_same_rows(result.toArrow(), expected)
     accented = result.where("doc_id BETWEEN 1 AND 4").select("doc_id", "keep_id", "group_size")
     assert sorted(accented.collect()) == [(1, 3, 2), (2, 2, 1), (3, 3, 2), (4, 4, 1)]
 
 
+def test_the_anti_join_drops_what_earlier_lots_have_brought(spark, tmp_path):
+    rows = [(n, ("text ", "TEXT ")[n % 2] + str(n % 7 if n % 3 else n)) for n in range(90)]
+    index = DigestIndex(spark, str(tmp_path), buckets=1)
+    decided = index.admit(documents(spark, rows), "all", lots=3)
+    assert "Python" not in plan_of(decided) and "Bucketed: true" in plan_of(decided)
+
+    groups = [[m for m, other in rows if lower_ascii(other) == lower_ascii(t)] for _, t in rows]
+    expected = [(n, max(ids), len(ids), n == max(ids)) for n, ids in enumerate(groups)]
+    assert sorted(decided.select("doc_id", "keep_id", "group_size", "kept").collect()) == expected
+    assert len(index.entries().inputFiles()) == 3
+    assert index.entries().count() == len(set(map(max, groups)))
+
+
 def test_the_index_outlasts_its_batches_and_repeats_change_nothing(spark, tmp_path):
     def admit(index, rows, batch):
         decided = index.admit(documents(spark, rows), batch)

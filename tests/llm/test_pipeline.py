@@ -44,16 +44,31 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert pieces.where("piece = 0").count() == docs.count()
 
 
-def test_no_documents_give_no_sequences_and_leave_no_stages(spark, empty):
-    shared = Path(urlparse(shared_folder(spark)).path)
-    before = set(shared.rglob("stage-*"))
+def test_no_documents_give_no_sequences(spark, empty):
     packed = corpus_pipeline.run(spark, empty)
     assert packed.isEmpty() and packed.columns[-2:] == ["sequence_id", "offset"]
-    assert len(set(shared.rglob("stage-*")) - before) == 1
+
+
+def test_a_run_packs_most_documents_and_leaves_only_its_result(spark, small):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    files, tables = set(shared.rglob("part-*")), spark.catalog.listTables()
+    packed = corpus_pipeline.run(spark, small)
+    assert {new.as_uri() for new in set(shared.rglob("part-*")) - files} == set(packed.inputFiles())
+    assert spark.catalog.listTables() == tables
+    given = {row.doc_id for row in queries.read_corpus_table(spark, small).collect()}
+    kept = {row.doc_id for row in packed.collect()}
+    assert kept < given and len(kept) > 0.6 * len(given)
 
 
 @pytest.mark.parametrize(
-    "query", [queries.embedding_duplicates, queries.document_likelihoods, queries.bpe_round_trip]
+    "query",
+    [
+        queries.embedding_duplicates,
+        queries.document_likelihoods,
+        queries.bpe_round_trip,
+        queries.toxicity_scores,
+        queries.repeated_passages,
+    ],
 )
-def test_operators_outside_the_pipeline_take_empty_tables(spark, empty, query):
+def test_operators_take_empty_tables(spark, empty, query):
     assert query(spark, empty).collect() == []
