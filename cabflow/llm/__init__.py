@@ -19,6 +19,7 @@
 A table of documents has the columns ``doc_id`` and ``text``. Unless an operator says otherwise:
 
 * a null text is an empty text, and a null ``doc_id`` is the id that is least preferred;
+* a text of any length is processed whole;
 * ids may repeat, and every input row has its own result;
 * an empty table gives an empty result with the usual columns;
 * other columns are never read, whatever their names. Filters pass them on unchanged.

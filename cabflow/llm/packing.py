@@ -61,6 +61,9 @@ class Evolution:
 def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Add ``sequence_id``, and the ``offset`` in that sequence, which is gapless from 0.
 
+    Columns of those two names are replaced. Pieces of equal length are interchangeable, and each
+    copy of a repeated row gets a place of its own.
+
     Args:
         pieces: rows with a ``length`` from 1 to ``capacity``, as from
             :func:`~cabflow.llm.pieces.cut_pieces`. Any other length is an error.
