@@ -4,8 +4,9 @@ Each stage takes a session, the documents that its predecessor kept, and the dat
 the last return documents again, with the same columns. :func:`run` stores each result as Parquet
 in the shared folder and reads it back, so that a lost executor costs at most part of one stage.
 
-A null text counts as empty, so one of all such rows stays. Of repeated rows one stays. Other
-columns pass through whatever their names, and an empty table gives no sequences.
+A null text counts as empty, so one of all such rows stays. Of repeated rows one stays. Every stage
+reads texts of any length whole, and the last cuts them into pieces. Other columns pass through
+whatever their names, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
