@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-import json
 import logging
-from urllib.parse import unquote, urlsplit
+from collections.abc import Iterator
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
 from cabflow.runtime import cached
 from cabflow.sources import deliveries
-from cabflow.sources.files import Location
 from cabflow.sources.tables import Layout, Table
 from cabflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_FILE = ["file_name", "path"]
 _VERDICTS = (deliveries.MALFORMED, deliveries.WRONG_DAY, deliveries.LOADED)
 
 # A backlog is loaded in lots, which bounds both what is cached and what a failure undoes.
-_FILES_PER_LOT = 31
+LOT_BYTES = 256 << 30
+
+# Every file gets a folder, and the driver moves those of a lot into place one by one.
+_MOST_FILES = 2000
 
 
 def loaded_files(warehouse: Warehouse) -> Table:
@@ -43,7 +46,9 @@ def rejected_lines(warehouse: Warehouse) -> Table:
     return warehouse.side_table("rejected_lines", Layout(columns, ["delivery"]))
 
 
-def load_files(inbox: str, warehouse: Warehouse, days: DateRange | None = None) -> list[str]:
+def load_files(
+    inbox: str, warehouse: Warehouse, days: DateRange | None = None, lot_bytes: int = LOT_BYTES
+) -> list[str]:
     """Load the ``.csv`` files below ``inbox`` that were not loaded before, and return their paths.
 
     A file is known by its path below the inbox. It enters :func:`loaded_files` last, and its pings
@@ -51,46 +56,55 @@ def load_files(inbox: str, warehouse: Warehouse, days: DateRange | None = None)
 
     Args:
         days: load only files whose name starts with one of these days.
+        lot_bytes: about how many bytes of files are loaded together.
     """
-    spark, uris = warehouse.spark, _list_files(warehouse.spark, inbox, days)
-    listed = F.explode(F.from_json(F.lit(json.dumps(list(uris))), "array<string>"))
-    known = loaded_files(warehouse).read().select(F.coalesce("path", "file_name"))
-    pending = sorted(path for (path,) in spark.range(1).select(listed).subtract(known).collect())
-
-    for start in range(0, len(pending), _FILES_PER_LOT):
-        lot = pending[start : start + _FILES_PER_LOT]
-        lines = deliveries.read_lines(spark, *(unquote(uris[path]) for path in lot))
-        ends = {path: F.col("file_uri").endswith(urlsplit(uris[path]).path) for path in lot}
-        parsed = (
-            deliveries.parse_lines(lines)
-            .withColumn("line", F.when(~deliveries.is_loaded(), F.col("line")))
-            .withColumn("path", F.coalesce(*(F.when(ends[path], path) for path in lot)))
-            .withColumn("delivery", F.md5("path"))
-            .drop("file_uri")
-        )
-        with cached(parsed):
-            store_lines(parsed, warehouse)
-            loaded_files(warehouse).append(_accounts(parsed))
-        log.info("Loaded %s to %s from %s", lot[0], lot[-1], inbox)
-    return pending
+    spark, loaded = warehouse.spark, []
+    for lot in in_lots(not_loaded(deliveries.list_files(spark, inbox), warehouse, days), lot_bytes):
+        lines = deliveries.read_lines(spark, *(unquote(file.file_uri) for file in lot))
+        named = lines.select(deliveries.path_below(spark, inbox), "file_name", "line")
+        load_lines(named, warehouse)
+        log.info("Loaded %s to %s from %s", lot[0].path, lot[-1].path, inbox)
+        loaded += (file.path for file in lot)
+    return loaded
+
+
+def not_loaded(files: DataFrame, warehouse: Warehouse, days: DateRange | None) -> DataFrame:
+    """The files of some days whose ``path`` has no account yet."""
+    known = loaded_files(warehouse).read().select(F.coalesce("path", "file_name").alias("path"))
+    return files.where(deliveries.is_in_range(days)).join(known, "path", "anti")
+
+
+def in_lots(files: DataFrame, lot_bytes: int) -> Iterator[list[Row]]:
+    """Files by ``path``, in lots up to a total ``size``. A larger file is a lot of its own."""
+    lot, size = [], 0
+    for file in sorted(files.collect(), key=lambda file: file.path):
+        if lot and (size + file.size > lot_bytes or len(lot) == _MOST_FILES):
+            yield lot
+            lot, size = [], 0
+        lot.append(file)
+        size += file.size
+    if lot:
+        yield lot
+
+
+def load_lines(lines: DataFrame, warehouse: Warehouse, expected: DataFrame | None = None) -> None:
+    """Store each ``line`` of some files, and then their accounts by ``path`` and ``file_name``.
+
+    Args:
+        expected: the files, if those without any line are to get an account too.
+    """
+    filed = {"line": F.when(~deliveries.is_loaded(), F.col("line")), "delivery": F.md5("path")}
+    parsed = deliveries.parse_lines(lines).withColumns(filed)
+    by_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
+    with cached(parsed):
+        store_lines(parsed, warehouse)
+        accounts = parsed.groupBy(*_FILE).agg(F.count("*").alias("total_lines"), *by_verdict)
+        if expected is not None:
+            accounts = expected.select(*_FILE).join(accounts, _FILE, "left").fillna(0)
+        loaded_files(warehouse).append(accounts)
 
 
 def store_lines(parsed: DataFrame, warehouse: Warehouse) -> None:
     """Store parsed lines as pings or rejects, in place of earlier ones of the same ``delivery``."""
     rejected_lines(warehouse).replace(parsed.where(~deliveries.is_loaded()))
     warehouse.pings.replace(parsed.where(deliveries.is_loaded()))
-
-
-def _list_files(spark: SparkSession, inbox: str, days: DateRange | None) -> dict[str, str]:
-    """The URI of each file of some days, by its path below the inbox."""
-    depth, uris = Location(spark, inbox).depth, {}
-    for uri in deliveries.read_lines(spark, inbox).inputFiles():
-        *folders, name = unquote(urlsplit(uri).path).split("/")
-        if deliveries.is_in_range(name, days):
-            uris["/".join([*folders[depth + 1 :], name])] = uri
-    return uris
-
-
-def _accounts(parsed: DataFrame) -> DataFrame:
-    by_verdict = (F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in _VERDICTS)
-    return parsed.groupBy("file_name", "path").agg(F.count("*").alias("total_lines"), *by_verdict)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabflow.dates import DateRange, format_day
 from cabflow.functions.arrays import evaluated_once
 from cabflow.functions.clock import CLOCK_PATTERN, day_text, month_text
-from cabflow.sources.files import without_wildcards
+from cabflow.sources.files import Location, without_wildcards
 from cabflow.sources.schemas import PING_FIELDS
 
 LOADED, MALFORMED, WRONG_DAY = "loaded", "malformed", "wrong_day"
@@ -25,12 +25,36 @@ _FIELD_PATTERNS = {
 }
 _LINE_PATTERN = r"\A" + ",".join(_FIELD_PATTERNS[kind] for kind in PING_FIELDS.values()) + r"\z"
 
-_READ_OPTIONS = {"pathGlobFilter": "*.csv*", "recursiveFileLookup": "true"}
+_CSV_NAMES = "*.csv*"
+_READ_OPTIONS = {"pathGlobFilter": _CSV_NAMES, "recursiveFileLookup": "true"}
 
 
-def is_in_range(file_name: str, days: DateRange | None) -> bool:
-    """Whether the first eight characters of the name lie in the range, compared as text."""
-    return days is None or format_day(days.first) <= file_name[:8] <= format_day(days.last)
+def list_files(spark: SparkSession, inbox: str, names: str = _CSV_NAMES) -> DataFrame:
+    """``path``, ``file_uri``, ``file_name`` and ``size`` of the files whose names fit a pattern.
+
+    No file is opened for this. Empty and hidden ones are left out.
+    """
+    reader = spark.read.format("binaryFile").options(**_READ_OPTIONS | {"pathGlobFilter": names})
+    files = reader.load(without_wildcards(inbox)).select(*_names(), F.col("length").alias("size"))
+    return files.select(path_below(spark, inbox), "*")
+
+
+def path_below(spark: SparkSession, inbox: str) -> Column:
+    """The ``path`` from a folder to the ``file_uri`` of a row."""
+    uri, levels = F.col("file_uri"), Location(spark, inbox).absolute.rstrip("/").count("/") + 1
+    return _decoded(F.substr(uri, F.length(F.substring_index(uri, "/", levels)) + 2)).alias("path")
+
+
+def is_csv() -> Column:
+    """Whether ``file_name`` is that of a ping file."""
+    return F.col("file_name").contains(".csv")
+
+
+def is_in_range(days: DateRange | None) -> Column:
+    """Whether the first eight characters of ``file_name`` lie in the range, compared as text."""
+    if days is None:
+        return F.lit(True)
+    return F.substring("file_name", 1, 8).between(format_day(days.first), format_day(days.last))
 
 
 def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -56,9 +80,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     line, file_name = F.col("line"), F.col("file_name")
     texts = F.when(line.rlike(_LINE_PATTERN), F.split(line, ","))
-    split = lines.where(file_name.contains(".csv") & (line != "")).withColumn(
-        "_texts", evaluated_once(texts)
-    )
+    split = lines.where(is_csv() & (line != "")).withColumn("_texts", evaluated_once(texts))
     values, well_formed = {}, F.col("_texts").isNotNull()
     for position, (name, kind) in enumerate(PING_FIELDS.items()):
         text = F.col("_texts")[position]
@@ -85,7 +107,14 @@ def _fits(value: Column, kind: str) -> Column:
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
-    # The name comes percent-encoded, but with its plus signs as they are.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    uri = F.col("_metadata.file_path").alias("file_uri")
-    return text.select(uri, name.alias("file_name"), F.col("value").alias("line"))
+    return text.select(*_names(), F.col("value").alias("line"))
+
+
+def _names() -> list[Column]:
+    name = _decoded(F.col("_metadata.file_name"))
+    return [F.col("_metadata.file_path").alias("file_uri"), name.alias("file_name")]
+
+
+def _decoded(part: Column) -> Column:
+    """A part of a URI comes percent-encoded, but with its plus signs as they are."""
+    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))

@@ -78,6 +78,17 @@ def test_a_load_that_stops_before_its_account_doubles_nothing(inbox, warehouse,
     assert warehouse.pings.read().count() == 4
 
 
+def test_lots_follow_bytes_and_not_the_number_of_files(spark, warehouse, tmp_path):
+    inbox = tmp_path / "backlog"
+    inbox.mkdir()
+    for number, lines in enumerate([1] * 40 + [30, 200, 20, 20]):
+        (inbox / f"20230131.{number:02d}.csv").write_text(f"{FIRST_DAY}\n" * lines)
+    fifty_lines, files = 50 * (len(FIRST_DAY) + 1), deliveries.list_files(spark, str(inbox))
+    assert list(map(len, loading.in_lots(files, fifty_lines))) == [40, 1, 1, 2]
+    assert len(loading.load_files(str(inbox), warehouse, lot_bytes=5 * fifty_lines)) == 44
+    assert warehouse.pings.read().count() == 310
+
+
 def test_merge_replaces_all_pings_of_a_key_by_the_latest_line(spark, warehouse):
     stored = [ping(1), ping(1, 5), ping(2), ping(2), ping(3, vehicle_id=None), ping(1500)]
     warehouse.pings.replace(frame(spark, "probe_data", stored).withColumn("delivery", F.lit("x")))
