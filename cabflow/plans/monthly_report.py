@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,10 +29,12 @@ from cabflow.plans.indicators import flows, moves, speeds, standing
 from cabflow.plans.inputs import CAPITAL
 from cabflow.plans.trips import run_log
 from cabflow.plans.trips.jobs import in_days
+from cabflow.plans.trips.publishing import PublishedTrips
 from cabflow.plans.trips.queries import COMPARED_CONFIGS
 from cabflow.runtime import store, working_data
 from cabflow.sources.datasets import spread_if_small
 from cabflow.sources.versions import Snapshot, VersionedTables
+from cabflow.sources.warehouse import Warehouse
 
 MONTH = "partition_month"
 
@@ -84,6 +87,11 @@ class ReportOptions:
 class MonthlyReports(VersionedTables):
     """The versions of the published reports in a folder."""
 
+    @classmethod
+    def of(cls, warehouse: Warehouse) -> MonthlyReports:
+        """The reports in the folder ``reports`` of a warehouse."""
+        return cls(warehouse.spark, f"{warehouse.folder}/reports")
+
     def publish(
         self,
         trips: DataFrame,
@@ -164,6 +172,31 @@ class Reports:
         yield "run_lengths", run_log.run_lengths(runs)
 
 
+def refresh_reports(warehouse: Warehouse, options: ReportOptions = ReportOptions()) -> list[str]:
+    """Bring the reports up to the current version of the published trips; return the months redone.
+
+    All indicators come from that one version, whatever is published meanwhile. A month is redone if
+    any of its days, the options or its stored report have changed since it was last refreshed. So
+    withdrawing a vehicle or restoring a version costs only the months that it touches.
+    """
+    source, reports = PublishedTrips(warehouse).snapshot(), MonthlyReports.of(warehouse)
+    progress, tables = warehouse.progress("reports"), ("trip_point", "od_occupied")
+    days = {m: list(own) for m, own in groupby(source.partitions(tables[0]), lambda day: day[:6])}
+
+    def state(month: str, shown: Snapshot) -> tuple:
+        inputs = [source.folders(table).get(day) for table in tables for day in days[month]]
+        return inputs, options, [shown.folders(name).get(month) for name in INDICATORS]
+
+    before = reports.snapshot()
+    due = [month for month in days if not progress.is_done(month, state(month, before))]
+    if due:
+        trips, rides = (source.read(table, chain(*map(days.get, due))) for table in tables)
+        after = reports.publish(trips, rides, warehouse.run_log.read(), due, options).snapshot
+        for month in due:
+            progress.mark_done(month, state(month, after))
+    return due
+
+
 def months_of(trips: DataFrame, rides: DataFrame) -> list[str]:
     """The months that have a trip or a ride, in order."""
     months = trips.select(MONTH).union(rides.select(MONTH)).dropna().distinct()

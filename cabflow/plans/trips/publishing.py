@@ -57,7 +57,7 @@ class PublishedTrips(VersionedTables):
         """
         days = sorted(set(days))
         partitions, trips = list(map(format_day, days)), _on_days(trips, days)
-        content = F.sum(F.xxhash64("*", *map(F.isnull, trips.columns)).cast("decimal(38, 0)"))
+        content = F.sum(_row_hash(trips.columns).cast("decimal(38, 0)"))
         made_from = partitions, trips.agg(content).first()[0], areas.edition
         span = f" from {days[0]} to {days[-1]}" if days else ""
         draft = self.draft(f"publish {len(days)} days{span}", made_from)
@@ -94,6 +94,34 @@ class PublishedTrips(VersionedTables):
                     draft.replace(table, kept, _day(), days)
         return draft.commit()
 
+    def changes(self, since: int, until: int | None = None) -> DataFrame:
+        """The rows ``added`` to and ``removed`` from each vehicle-day of each table by a version.
+
+        It shows what a mistake has touched, and what restoring would undo. Only the days that the
+        two versions do not share are read, and only hashes of their rows are shuffled. A changed
+        row counts as both added and removed, and one that was published again as it was as neither.
+
+        Args:
+            since: the version to compare with; 0 stands for empty tables.
+            until: the version whose changes are wanted; by default the current one.
+        """
+        before, after = self.snapshot(since), self.snapshot(until)
+        signed = (
+            snapshot.read(name, before.not_shared(after, name)).select(
+                F.lit(name), "id", "trip_date", _row_hash(list(state.columns)), F.lit(sign)
+            )
+            for snapshot, sign in ((before, -1), (after, 1))
+            for name, state in snapshot.tables.items()
+        )
+        columns = "'' table_name", "'' id", "date(NULL) trip_date", "0L content", "0 net"
+        rows = reduce(DataFrame.union, signed, self._spark.range(0).selectExpr(*columns))
+        keys, net = ("table_name", "id", "trip_date"), F.col("net")
+        differences = rows.groupBy(*keys, "content").agg(F.sum(net).alias("net")).where(net != 0)
+        return differences.groupBy(*keys).agg(
+            F.sum(F.greatest(net, F.lit(0))).alias("added"),
+            F.sum(F.greatest(-net, F.lit(0))).alias("removed"),
+        )
+
     def summary(self) -> DataFrame:
         """For each version and table, its rows, vehicles, days and control total as read back."""
         versions = self.versions()
@@ -128,6 +156,11 @@ def _day() -> Column:
     return day_text(F.col("trip_date"))
 
 
+def _row_hash(columns: list[str]) -> Column:
+    """The hash skips nulls, so it also has to be told where they are."""
+    return F.xxhash64(*columns, *map(F.isnull, columns))
+
+
 def _on_days(trips: DataFrame, days: list[date]) -> DataFrame:
     if not days:
         return trips.limit(0)

@@ -6,9 +6,11 @@ Those that store tables use the given warehouse, or a new one in the cluster's s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
 from cabflow.operators.stays import StayRule
@@ -128,15 +130,22 @@ def publish_table_versions(
     The first holds all days but the latest. The second adds that day; it is stopped after its first
     table and then taken up again. The third removes the shared id, and the fourth undoes that.
     """
-    archive, areas = trips(spark, dataset), area_index(spark, dataset)
-    days = sorted(day for (day,) in archive.select("trip_date").distinct().collect())
-    published = PublishedTrips(warehouse or Warehouse.new(spark))
-    published.publish_days(archive, areas, days[:-1])
-    next(published.publish_in_steps(archive, areas, days[-1:]))
-    complete = published.publish_days(archive, areas, days[-1:])
-    published.remove_ids([SHARED_ID])
-    published.restore(complete.version)
-    return published.summary()
+    return _four_versions(dataset, warehouse or Warehouse.new(spark)).summary()
+
+
+@entry_point
+def version_changes(
+    spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """List the vehicle-days whose trips, rides or speeds each published version has changed.
+
+    A warehouse without versions first gets those of :func:`publish_table_versions`.
+    """
+    warehouse = warehouse or Warehouse.new(spark)
+    published = PublishedTrips(warehouse)
+    versions = published.versions() or _four_versions(dataset, warehouse).versions()
+    steps = (published.changes(n - 1, n).select(F.lit(n).alias("version"), "*") for n in versions)
+    return reduce(DataFrame.union, steps)
 
 
 @entry_point
@@ -145,3 +154,15 @@ def run_stats_by_config(
 ) -> DataFrame:
     """Compare the logged trip runs across cluster sizes and run lengths."""
     return run_log.run_stats_by_config(read_table(spark, dataset, "run_stats"), configs)
+
+
+def _four_versions(dataset: str, warehouse: Warehouse) -> PublishedTrips:
+    archive, areas = trips(warehouse.spark, dataset), area_index(warehouse.spark, dataset)
+    days = sorted(day for (day,) in archive.select("trip_date").distinct().collect())
+    published = PublishedTrips(warehouse)
+    published.publish_days(archive, areas, days[:-1])
+    next(published.publish_in_steps(archive, areas, days[-1:]))
+    complete = published.publish_days(archive, areas, days[-1:])
+    published.remove_ids([SHARED_ID])
+    published.restore(complete.version)
+    return published

@@ -1,18 +1,9 @@
--- What each of four versions holds: all days but the last, all days, those without the shared id,
--- and all days again.
--- uses: ride_ends, speed_points
-WITH stored AS (
-    SELECT 'trip_point' AS table_name, id, trip_date, total_distance AS value FROM trip_archive
-    UNION ALL SELECT 'od_occupied', id, trip_date, origin_lat FROM ride_ends
-    UNION ALL SELECT 'speed_acc', id, trip_date, speed FROM speed_points
-), held AS (
-    SELECT *, unnest([if(trip_date < (SELECT max(trip_date) FROM trip_archive), 1, NULL), 2,
-                      if(id = repeat('A', 27), NULL, 3), 4]) AS version
-    FROM stored
-)
+-- What each table holds in each of four versions.
+-- uses: version_rows
 SELECT version, table_name, count(trip_date) AS stored_rows, count(DISTINCT id) AS vehicles,
-       count(DISTINCT trip_date) AS days, coalesce(sum(value), 0) AS total, version = 4 AS is_current
+       count(DISTINCT trip_date) AS days, coalesce(sum(value), 0) AS total,
+       version = 4 AS is_current
 FROM (SELECT version, unnest(['trip_point', 'od_occupied', 'speed_acc']) AS table_name
       FROM unnest([1, 2, 3, 4]) AS versions(version))
-LEFT JOIN held USING (version, table_name)
+LEFT JOIN version_rows USING (version, table_name)
 GROUP BY version, table_name

@@ -53,7 +53,15 @@ class Snapshot:
 
     def partitions(self, table: str) -> list[str]:
         """The published partitions of a table, in order."""
-        return sorted(self.tables[table].folders) if table in self.tables else []
+        return sorted(self.folders(table))
+
+    def folders(self, table: str) -> Mapping[str, str | None]:
+        """Where each partition of a table lies. The same folder means the same rows."""
+        return self.tables[table].folders if table in self.tables else {}
+
+    def not_shared(self, other: Snapshot, table: str) -> set[str]:
+        """The partitions of a table whose rows may differ in another version."""
+        return {name for name, _ in self.folders(table).items() ^ other.folders(table).items()}
 
     def read(self, table: str, partitions: Iterable[str] | None = None) -> DataFrame:
         """A table, or some of its partitions. No later version changes what this returns."""
