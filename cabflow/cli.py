@@ -13,7 +13,8 @@ from cabflow.operators.stored_trips import RIDE_ENDS
 from cabflow.plans.hotspots.zones import Density
 from cabflow.plans.ingest.areas import area_table, load_areas, load_shapefile
 from cabflow.plans.ingest.loading import load_files
-from cabflow.plans.monthly_report import MonthlyReports, ReportOptions
+from cabflow.plans.ingest.unpacking import load_archives
+from cabflow.plans.monthly_report import MonthlyReports, ReportOptions, refresh_reports
 from cabflow.plans.trips import all_stages, jobs, run_log
 from cabflow.plans.trips.publishing import PublishedTrips
 from cabflow.runtime import build_session, working_data
@@ -40,8 +41,9 @@ def boundaries(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def ingest(warehouse: Warehouse, options: Namespace) -> None:
-    """Load the delivered CSV files that are new."""
+    """Load the delivered CSV files that are new, also those inside tar archives."""
     load_files(options.inbox, warehouse, options.days)
+    load_archives(options.inbox, warehouse, options.days)
 
 
 def trips(warehouse: Warehouse, options: Namespace) -> None:
@@ -71,8 +73,9 @@ def speeds(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def run(warehouse: Warehouse, options: Namespace) -> None:
-    """Take delivered files through all stages, going on after a stop."""
+    """Take delivered files and archives through all stages, going on after a stop."""
     areas = _areas(warehouse)
+    load_archives(options.inbox, warehouse, options.days)
     for stage in all_stages.run_stages(options.inbox, warehouse, areas, options.days, options.rule):
         log.info("Finished %s", stage)
 
@@ -80,7 +83,7 @@ def run(warehouse: Warehouse, options: Namespace) -> None:
 def report(warehouse: Warehouse, options: Namespace) -> None:
     """Publish a month's indicators in the warehouse, and export the tables behind its charts."""
     episodes, ends = (t.read([(options.month,)]) for t in (warehouse.trips, warehouse.rides))
-    reports = MonthlyReports(warehouse.spark, f"{warehouse.folder}/reports").publish(
+    reports = MonthlyReports.of(warehouse).publish(
         episodes, ends, warehouse.run_log.read(), [options.month], options.report
     )
     for row in sorted(reports.summary([options.month]).collect()):
@@ -121,6 +124,17 @@ def versions(warehouse: Warehouse, options: Namespace) -> None:
         print(version, published.snapshot(version).note)
 
 
+def changes(warehouse: Warehouse, options: Namespace) -> None:
+    """Export the vehicle-days whose published rows differ from those of an earlier version."""
+    PublishedTrips(warehouse).changes(options.version).write.parquet(options.to)
+
+
+def refresh(warehouse: Warehouse, options: Namespace) -> None:
+    """Redo the reports of the months whose published trips have changed."""
+    for month in refresh_reports(warehouse, options.report):
+        log.info("Refreshed the report of %s", month)
+
+
 def compact(warehouse: Warehouse, options: Namespace) -> None:
     """Merge the small lots of some days of live trips, while the live job is stopped."""
     LiveTripTable.of(warehouse).compact(day_partitions(options.days.days()))
@@ -132,7 +146,7 @@ _OPTIONS = {
     "shapefile": {"help": "the .shp file of sub-districts"},
     "vehicle": {"required": True, "action": "append", "help": "an id; may be given many times"},
     "version": {"required": True, "type": int, "help": "the number of a published version"},
-    "to": {"required": True, "help": "a new folder for the pings"},
+    "to": {"required": True, "help": "a new folder for the rows"},
     "inbox": {"required": True, "help": "the folder of delivered files"},
     "days": {"nargs": 2, "metavar": ("FIRST", "LAST"), "help": "both as yyyyMMdd"},
     "month": {"required": True, "type": check_month, "help": "as yyyyMM"},
@@ -162,7 +176,7 @@ _OPTIONS = {
     },
 }
 
-_REPORT_SETTINGS = ["days", "percent", "end", "density", "stops", "band", "config"]
+_REPORT_SETTINGS = ["province", "percent", "end", "density", "stops", "band", "config"]
 
 _COMMANDS = {
     init: ["database"],
@@ -173,12 +187,14 @@ _COMMANDS = {
     rides: ["month"],
     speeds: ["days"],
     run: ["inbox", "days", "max-distance", "max-duration"],
-    report: ["month", "province", "output", *_REPORT_SETTINGS],
+    report: ["month", "days", "output", *_REPORT_SETTINGS],
     fetch: ["vehicle", "days", "to"],
     publish: ["days"],
     withdraw: ["vehicle"],
     restore: ["version"],
     versions: [],
+    changes: ["version", "to"],
+    refresh: _REPORT_SETTINGS,
     compact: ["days"],
 }
 
@@ -211,7 +227,7 @@ def _parse(arguments: Sequence[str] | None) -> Namespace:
         options.days = options.days and DateRange.parse(*options.days)
         if "max_distance" in options:
             options.rule = StayRule(options.max_distance, options.max_duration)
-        if options.job is report:
+        if options.job in (report, refresh):
             options.report = _report_options(options)
     except ValueError as error:
         parser.error(str(error))

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 
 from cabflow import cli
 from cabflow.operators.regions import AreaIndex
+from cabflow.plans import monthly_report
+from cabflow.plans.inputs import CAPITAL
+from cabflow.plans.monthly_report import MonthlyReports, ReportOptions, refresh_reports
 from cabflow.plans.trips.publishing import TABLES, PublishedTrips
-from cabflow.plans.trips.queries import publish_table_versions
+from cabflow.plans.trips.queries import publish_table_versions, version_changes
 from cabflow.sources.versions import ConflictError, VersionedTables
 from tests import made_up
 from tests.compare import assert_same_rows, defined_result, run_sql
@@ -47,12 +50,15 @@ def test_four_versions_hold_what_the_definition_says(spark, small, warehouse):
     assert_same_rows(current.read("trip_point").toArrow(), run_sql(small, "FROM trip_archive"))
     assert_same_rows(current.read("od_occupied").toArrow(), defined_result(small, "ride_ends"))
     assert_same_rows(current.read("speed_acc").toArrow(), defined_result(small, "speed_points"))
+    changes = version_changes(spark, small, warehouse)
+    assert_same_rows(changes.toArrow(), defined_result(small, "version_changes"))
 
 
 def test_an_empty_archive_gives_four_empty_versions(spark, tmp_path):
     dataset = made_up.write_dataset(tmp_path, admin_areas=made_up.AREAS)
     summary = publish_table_versions(spark, dataset)
     assert_same_rows(summary.toArrow(), defined_result(dataset, "table_versions"))
+    assert version_changes(spark, dataset).isEmpty()
 
 
 def test_readers_see_nothing_of_a_version_until_it_is_whole(spark, areas, warehouse):
@@ -97,6 +103,44 @@ def test_removing_rewrites_only_its_days_and_can_be_undone(spark, areas, warehou
         published.restore(9)
 
 
+def test_changes_count_copies_and_read_only_the_days_that_differ(spark, areas, warehouse, tmp_path):
+    published = PublishedTrips(warehouse)
+    assert published.changes(0).isEmpty()
+    same, twice, edited, later = ("same", DAY), ("twice", DAY), ("edited", DAY), ("z", NEXT_DAY)
+    published.publish_days(rides(spark, same, twice, twice, edited, later), areas, [DAY, NEXT_DAY])
+    longer = frame(spark, "trip_archive", [move(0, PATH, id="edited", total_distance=9.0)])
+    published.publish_days(rides(spark, same, twice).union(longer), areas, [DAY])
+
+    cli.main(["changes", warehouse.folder, "--version", "1", "--to", f"{tmp_path}/changes"])
+    expected = [("trip_point", *edited, 1, 1), *((name, *twice, 0, 1) for name in TABLES)]
+    assert sorted(spark.read.parquet(f"{tmp_path}/changes").collect()) == sorted(expected)
+    read = published.changes(1).inputFiles()
+    assert {Path(file).parent.name for file in read} == {"part=20230131"}
+    published.restore(1)
+    assert not published.changes(1).inputFiles()
+
+
+def test_reports_follow_only_the_months_that_changed(spark, areas, warehouse, monkeypatch):
+    def busiest_days():
+        summary = MonthlyReports.of(warehouse).reports().read("total_trip_summary", both_months)
+        return dict(summary.groupBy("partition_month").max("max_trips").collect())
+
+    indicators, both_months = monthly_report._indicators, ["202301", "202302"]
+    published = PublishedTrips(warehouse)
+    assert refresh_reports(warehouse) == []
+    trips = rides(spark, ("a", DAY), ("a", NEXT_DAY), ("b", NEXT_DAY), ("b", NEXT_DAY))
+    published.publish_days(trips, areas, [DAY, NEXT_DAY])
+    cli.main(["refresh", warehouse.folder, "--province", CAPITAL])
+    assert refresh_reports(warehouse) == [] and busiest_days() == {"202301": 1, "202302": 2}
+
+    monkeypatch.setattr(monthly_report, "_indicators", lambda *given: islice(indicators(*given), 1))
+    published.remove_ids(["b"])
+    assert refresh_reports(warehouse) == ["202302"] and busiest_days() == {"202301": 1, "202302": 1}
+    MonthlyReports.of(warehouse).restore(1)
+    assert refresh_reports(warehouse) == ["202302"]
+    assert refresh_reports(warehouse, ReportOptions(percent=10)) == both_months
+
+
 def test_the_later_of_two_writers_fails_and_unfit_columns_are_refused(spark, tmp_path):
     tables = VersionedTables(spark, str(tmp_path))
     first, second = tables.draft("first"), tables.draft("second")
