@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from cabflow.runtime import materialize, max_broadcast_rows
 
+# So many bytes of text or nested values weigh as much as one more narrow row.
+_NARROW_ROW_BYTES = 64
+_VARIABLE_TYPES = ("string", "binary", "array", "map", "struct")
+
 
 def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
     """Mark a join side of at most ``rows`` rows for broadcast, or for a shuffle if it is large.
@@ -20,9 +24,12 @@ def broadcast_if_small(table: DataFrame, rows: int) -> DataFrame:
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """Compute and count a join side, then choose its join strategy by that count."""
+    """Compute and weigh a join side, then choose its join strategy by its rows and bytes."""
     table = materialize(table)
-    return broadcast_if_small(table, table.count())
+    wide = (table[name] for name, kind in table.dtypes if kind.startswith(_VARIABLE_TYPES))
+    sizes = (F.sum(F.octet_length(column.cast("string"))) for column in wide)
+    rows, *volumes = table.agg(F.count("*"), *sizes).first()
+    return broadcast_if_small(table, rows + sum(filter(None, volumes)) // _NARROW_ROW_BYTES)
 
 
 def join_null_safe(

@@ -1,4 +1,4 @@
-"""What jobs leave in the shared folder, and counts that are taken in passing."""
+"""What jobs leave in the shared folder, and how they count and weigh their rows."""
 
 import inspect
 from importlib import import_module
@@ -10,10 +10,18 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cabflow import plans
+from cabflow.operators.joins import measured
 from cabflow.operators.tallies import Tally
 from cabflow.plans.indicators.queries import speeding_area
 from cabflow.plans.tracks.queries import step_metrics
-from cabflow.runtime import entry_point, materialize, shared_folder, store, working_data
+from cabflow.runtime import (
+    MAX_BROADCAST_ROWS,
+    entry_point,
+    materialize,
+    shared_folder,
+    store,
+    working_data,
+)
 
 
 @pytest.fixture
@@ -71,3 +79,19 @@ def test_a_tally_is_taken_again_if_a_task_has_counted_twice(spark, monkeypatch):
     # This is what Spark reports after it has run the second task again; it is made up for the test.
     monkeypatch.setattr(Observation, "get", {"_tasks": [0, 1, 1], "total": 80})
     assert tally.result() == {"total": 45}
+
+
+@pytest.mark.parametrize(
+    ("value", "strategy"),
+    [
+        ("'short'", "broadcast"),
+        ("string(NULL)", "broadcast"),
+        ("repeat('x', 2000)", "merge"),
+        ("struct(array_repeat(id, 1000))", "merge"),
+    ],
+)
+def test_few_rows_are_not_broadcast_if_they_are_wide(spark, value, strategy):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_ROWS, 100)
+    side = measured(session.range(10).selectExpr("id", f"{value} AS value"))
+    assert f"strategy={strategy}" in side._jdf.queryExecution().analyzed().toString()
