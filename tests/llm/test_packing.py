@@ -2,7 +2,7 @@
 
 import struct
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from itertools import accumulate
 
@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from cabflow.llm import queries
 from cabflow.llm.genetic import Island
-from cabflow.llm.packing import Evolution, build_sequences, pack_pieces
+from cabflow.llm.packing import Evolution, _epoch, build_sequences, pack_pieces
 from cabflow.llm.pieces import CachingTokenizer, cut_pieces
 from cabflow.llm.vocabularies import tokenizer_file
 from tests.llm.made_up import ODD_ROWS, documents, in_order, prose, write_table
@@ -41,6 +41,15 @@ def sequence_count(rows, capacity: int) -> int:
     return len(sequences)
 
 
+def fewest_bins(sizes: list[int], capacity: int) -> int:
+    """The optimum, from the least bins and then the emptiest last bin of every subset."""
+    best = [(1, 0)]
+    for subset in range(1, 1 << len(sizes)):
+        ways = [(*best[subset ^ 1 << n], size) for n, size in enumerate(sizes) if subset >> n & 1]
+        best.append(min((b, at + s) if at + s <= capacity else (b + 1, s) for b, at, s in ways))
+    return best[-1][0]
+
+
 @pytest.mark.parametrize("name", [WORDS, "byte_bpe_50k.json"])
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(TRICKY)).map("".join)))
@@ -66,9 +75,42 @@ def test_evolution_beats_best_fit_decreasing():
     assert island.cost(best)[0] <= island.cost(founders[0])[0] - 4
 
 
+def test_99_of_100_small_cases_reach_the_optimum_of_an_exhaustive_search():
+    greedy, evolved = Counter(), Counter()
+    for seed in range(100):
+        sizes = np.sort(np.random.default_rng(seed).integers(18, 55, 11))
+        island, optimum = Island(sizes, 100, [seed]), fewest_bins(sizes.tolist(), 100)
+        founders = island.founders(6, with_greedy=True)
+        greedy[island.cost(founders[0])[0] - optimum] += 1
+        evolved[island.cost(island.evolve(founders, 6, generations=300)[0])[0] - optimum] += 1
+    assert set(evolved) <= {0, 1} and evolved[0] >= 99 and greedy[0] == 88
+
+
+def test_the_best_packing_migrates_to_every_island():
+    # Without children, an island can improve only through what arrives from its neighbour.
+    evolution = Evolution(islands=3, population=2, generations=0)
+    sizes = np.sort(np.random.default_rng(0).integers(250, 500, 300)).tolist()
+    alive, bests = [{"pool": 0, "island": number, "sizes": sizes} for number in range(3)], []
+    for epoch in range(3):
+        homes = [pa.Table.from_pylist([p for p in alive if p["island"] == n]) for n in range(3)]
+        bred = [_epoch(epoch, 1000, evolution)(home).to_pylist() for home in homes]
+        bests.append({tuple(own[0]["cost"]) for own in bred})
+        alive = [packing for own in bred for packing in own]
+    assert len(bests[0]) == 3 and bests[-1] == {min(bests[0])}
+
+
+def test_a_job_finds_the_optimum_that_best_fit_misses_and_replaces_clashing_columns(spark):
+    sizes = [45, 45, 35, 35, 20, 20]
+    pieces = spark.createDataFrame([(size,) for size in sizes], "length int")
+    packed = pack_pieces(pieces.selectExpr("*", "'x' sequence_id", "'y' offset", "7 size"), 100)
+    assert packed.columns == ["length", "sequence_id", "offset", "size"]
+    assert sequence_count(packed.collect(), 100) == fewest_bins(sizes, 100) == 2
+
+
 def test_pieces_are_the_documents_and_fill_few_sequences(spark, tmp_path):
     rows = [(n, prose(n, 3 * n)) for n in range(150)] + ODD_ROWS
     rows += [(200, "a " * 4095), (201, "a " * 4096), (202, prose(0, 9000))]
+    rows += [(203, prose(1, 20_000).replace(" ", ""))]
     expected = []
     for doc_id, text in rows:
         ids = tokenizers_of(WORDS)[1].encode(text or "", add_special_tokens=False).ids + [1]
