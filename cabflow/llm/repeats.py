@@ -32,7 +32,7 @@ from cabflow.functions.vectorized import Records, pack, unpack
 from cabflow.llm.batches import byte_ranges, map_slices, raw_bytes
 from cabflow.llm.excerpts import ALONE, COPY, EXCERPT_FIELDS, RIVAL, cut_excerpts
 from cabflow.llm.rows import KEY, first_rows, key_columns, text_or_empty
-from cabflow.llm.shard_search import SPAN_SCHEMA, WORD, search_shard
+from cabflow.llm.shard_search import SHORTEST_WINDOW, SPAN_SCHEMA, search_shard
 from cabflow.llm.spill import Spill
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.sequences import all_rows
@@ -61,8 +61,8 @@ class RepeatSearch:
     sorted_copies: int = 64
 
     def __post_init__(self) -> None:
-        if self.window < 2 * WORD:
-            raise ValueError(f"window must be at least {2 * WORD} bytes, not {self.window}")
+        if self.window < SHORTEST_WINDOW:
+            raise ValueError(f"window must be at least {SHORTEST_WINDOW} bytes, not {self.window}")
         if self.sorted_copies < 1:
             raise ValueError(f"sorted_copies must be at least 1, not {self.sorted_copies}")
 

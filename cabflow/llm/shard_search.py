@@ -1,10 +1,10 @@
 """The repeated windows of one shard of excerpts, from a sparse suffix array.
 
 Equal windows hold their anchor at the same place. So each excerpt is laid out with its anchor on a
-boundary of eight-byte words, and only the suffixes that begin with a word need sorting. A window is
-then a *head* of up to seven bytes and a prefix of such a suffix. Suffixes that share that prefix
-lie together in the suffix array, and among those with the same head all but the earliest are
-repeats.
+boundary of *words*, which have up to 32 bytes, and only the suffixes that begin with a word need
+sorting. A window is then a *head* that is shorter than a word, and a prefix of such a suffix.
+Suffixes that share that prefix lie together in the suffix array, and among those with the same head
+all but the earliest are repeats.
 
 A shard may be far larger than memory: excerpts are spooled to a file, and all arrays can spill.
 """
@@ -19,7 +19,6 @@ from typing import IO, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cabflow.functions.vectorized import expand_ranges
 from cabflow.llm.batches import bounded_slices, bounds_of, lengths, owners_of, raw_bytes
 from cabflow.llm.excerpts import substring_hashes
 from cabflow.llm.induced_sort import Sorted, index_type, sort_suffixes
@@ -28,14 +27,17 @@ from cabflow.llm.spill import Spill
 
 SPAN_SCHEMA = "doc_id bigint, variant bigint, start bigint, end bigint"
 
-WORD = 8
+# A window must hold two words, and the heads of a word are the bits of whole bytes.
+SHORTEST_WINDOW = 16
+_LONGEST_WORD = 32
 
 
 class _Layout(NamedTuple):
     """Excerpts that each take the words between two ``bounds``, after ``lead`` bytes of padding.
 
-    An excerpt whose anchor recurs is laid out once for each alignment. Its last word is spare.
-    ``first_byte`` counts the bytes of all excerpts before it in the shard.
+    If its anchor recurs, an excerpt is laid out in each alignment that the first anchor of any of
+    its windows has. Its last word is spare. ``first_byte`` counts the bytes of all excerpts before
+    it in the shard.
     """
 
     excerpts: pa.RecordBatch
@@ -47,7 +49,8 @@ class _Layout(NamedTuple):
 class _Words(NamedTuple):
     """For each word of a shard its bytes, its ``place`` in the corpus' order, and its symbol.
 
-    Bit ``h`` of ``heads`` says that a window of the excerpt begins ``h`` bytes before the word.
+    Bit ``h`` of ``heads``, from the last, says that a window of the excerpt begins ``h`` bytes
+    before the word.
     """
 
     values: np.ndarray
@@ -60,33 +63,45 @@ def search_shard(
     batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
     """The spans of repeated windows in excerpts that arrive in the order of the corpus."""
+    word = min(8 * (window // SHORTEST_WINDOW), _LONGEST_WORD)
     with spill.file() as file:
         size = count = 0
-        for layout in _lay_out(batches, anchor_bytes, spill.block):
+        for layout in _lay_out(batches, window, anchor_bytes, word, spill.block):
             pickle.dump(tuple(layout), file)
             size, count = size + int(layout.bounds[-1]), count + len(layout.lead)
         if not count:
             return
-        words = _spell(_reread(file), size, count, window, spill)
-        suffixes = sort_suffixes(words.symbols, count + size, spill)
-        repeated = spill.zeros(size, np.uint8)
-        for positions, common in _whole_groups(suffixes, words, window - WORD + 1, spill):
+        values, heads, repeated = (
+            spill.zeros(size * width, np.uint8).reshape(size, width)
+            for width in (word, word // 8, word // 8)
+        )
+        place, symbols = (spill.zeros(size, kind) for kind in (np.int64, index_type(count + size)))
+        words = _Words(values, place, heads, symbols)
+        _spell(_reread(file), count, window, words)
+        _rank(words, count, spill)
+        suffixes = sort_suffixes(symbols, count + size, spill)
+        for positions, common in _whole_groups(suffixes, values, window - word + 1, spill):
             _mark(positions, common, words, window, repeated)
         for layout in _reread(file):
-            yield _spans(layout, repeated[: layout.bounds[-1]], window)
+            yield _spans(layout, repeated[: layout.bounds[-1]], window, word)
             repeated = repeated[layout.bounds[-1] :]
 
 
-def _lay_out(batches: Iterator[pa.RecordBatch], anchor_bytes: int, block: int) -> Iterator[_Layout]:
+def _lay_out(
+    batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, word: int, block: int
+) -> Iterator[_Layout]:
     seen = 0
     for batch in batches:
-        for part in bounded_slices(lengths(batch["text"]), 2 * block):
+        for part in bounded_slices(lengths(batch["text"]), block):
             data, bounds = raw_bytes(batch["text"][part])
-            hashes, owner = substring_hashes(data, anchor_bytes), owners_of(bounds)
-            at = np.flatnonzero(hashes == batch["anchor"][part].to_numpy()[owner[: len(hashes)]])
-            alignments = np.unique(owner[at] * WORD + (bounds[owner[at]] - at) % WORD)
-            row, lead = np.divmod(alignments, WORD)
-            words = (lead + np.diff(bounds)[row] - 1) // WORD + 2
+            hashes = substring_hashes(data, anchor_bytes)
+            anchors = np.repeat(batch["anchor"][part].to_numpy(), np.diff(bounds))
+            at = np.flatnonzero(hashes == anchors[: len(hashes)])
+            owner = np.searchsorted(bounds, at, "right") - 1
+            is_first = np.append(-1, at[:-1]) < bounds[owner + 1] - window
+            alignments = owner * word + (bounds[owner] - at) % word
+            row, lead = np.divmod(np.unique(alignments[is_first]), word)
+            words = (lead + np.diff(bounds)[row] - 1) // word + 2
             yield _Layout(batch[part].take(row), lead, bounds_of(words), seen + bounds[row])
             seen += len(data)
 
@@ -98,77 +113,112 @@ def _reread(file: IO[bytes]) -> Iterator[_Layout]:
         yield _Layout(*pickle.load(file))
 
 
-def _spell(layouts: Iterator[_Layout], size: int, count: int, window: int, spill: Spill) -> _Words:
-    """The words of all excerpts. Spare words get the symbols below ``count``, the last one 0.
+def _spell(layouts: Iterator[_Layout], count: int, window: int, words: _Words) -> None:
+    """Fill in the words. Spare ones get the symbols below ``count``, the last one 0.
 
     Those are scattered: in order, they would form a chain that is induced one suffix at a time.
     """
     stride = next(n for n in range(int(0.618 * count), count + 1) if math.gcd(n, count) == 1)
-    kinds = np.uint64, np.int64, np.uint8, index_type(count + size)
-    words, part, spare = _Words(*(spill.zeros(size, kind) for kind in kinds)), slice(0, 0), count
+    word, part, spare = words.values.shape[1], slice(0, 0), count
     for layout in layouts:
         part = slice(part.stop, part.stop + int(layout.bounds[-1]))
         data, bounds = raw_bytes(layout.excerpts["text"])
-        starts = WORD * layout.bounds[:-1] + layout.lead
-        padded, begins = np.zeros((2, WORD * layout.bounds[-1]), np.uint8)
-        padded[expand_ranges(starts, starts + np.diff(bounds))[1]] = data
-        begins[expand_ranges(starts, starts + np.diff(bounds) - window + 1)[1] + WORD - 1] = 1
-        words.values[part], words.heads[part] = padded.view(">u8"), np.packbits(begins)
+        starts, sizes = word * layout.bounds[:-1] + layout.lead, np.diff(bounds)
+        padded = words.values[part].reshape(-1)
+        padded[_covered(starts, sizes, len(padded))] = data
+        begins = _covered(starts + word - 1, sizes - window + 1, len(padded))
+        words.heads[part] = np.packbits(begins).reshape(-1, word // 8)
         shift = (layout.first_byte - starts)[owners_of(layout.bounds)]
-        words.place[part] = WORD * np.arange(len(shift)) + shift
+        words.place[part] = word * np.arange(len(shift)) + shift
         spare -= len(starts)
         words.symbols[part] = count
         scattered = spare * stride % count + np.arange(len(starts))[::-1] * stride
         words.symbols[part][layout.bounds[1:] - 1] = scattered % count
 
-    ordered = spill.joined((words.values[part] for part in spill.blocks(size)), size, np.uint64)
-    ordered.sort()
-    for part in spill.blocks(size):
-        filled = words.symbols[part] == count
-        values, which = np.unique(words.values[part][filled], return_inverse=True)
-        words.symbols[part][filled] += np.searchsorted(ordered, values)[which]
-    return words
+
+def _covered(starts: np.ndarray, sizes: np.ndarray, total: int) -> np.ndarray:
+    """Which of ``total`` places lie in some ranges that follow each other."""
+    runs = np.diff(np.column_stack([starts, starts + sizes]).ravel(), prepend=0, append=total)
+    return np.repeat(np.arange(len(runs)) % 2 == 1, runs)
+
+
+def _rank(words: _Words, count: int, spill: Spill) -> None:
+    """Give the words that are not spare the symbols from ``count`` on, in the order of bytes."""
+    size, word = words.values.shape
+    entry = np.dtype([("value", np.uint64, (word // 8,)), ("position", np.int64)])
+
+    def entries(part: slice) -> np.ndarray:
+        positions = part.start + np.flatnonzero(words.symbols[part] == count)
+        return np.rec.fromarrays([words.values[positions].view(np.uint64), positions], entry)
+
+    ordered, symbol = spill.joined(map(entries, spill.blocks(size)), size - count, entry), count
+    ordered.view(f"S{entry.itemsize}").sort()
+    for part in spill.blocks(len(ordered), 1):
+        values = ordered["value"][part.start - 1 : part.stop]
+        symbols = symbol + np.cumsum((values[1:] != values[:-1]).any(axis=1))
+        words.symbols[ordered["position"][part]], symbol = symbols, symbols[-1]
 
 
 def _whole_groups(
-    suffixes: Sorted, words: _Words, least: int, spill: Spill
+    suffixes: Sorted, values: np.ndarray, least: int, spill: Spill
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted suffixes and their common bytes, cut only where fewer than ``least`` are common."""
-    positions, common = suffixes.positions[:1], np.zeros(1, np.int64)
-    byte_limits = np.uint64(1) << np.arange(0, 64, 8, dtype=np.uint64)
+    """Sorted suffixes, cut only where fewer than ``least`` bytes are common.
+
+    Their common bytes are exact from ``least`` on, and below that count only whole words.
+    """
+    positions, common, word = suffixes.positions[:1], np.zeros(1, np.int64), values.shape[1]
     for part in spill.blocks(len(suffixes.positions), 1):
         shared, pairs = suffixes.common[part], suffixes.positions[part.start - 1 : part.stop]
-        difference = words.values[pairs[1:] + shared] ^ words.values[pairs[:-1] + shared]
-        unequal_bytes = np.searchsorted(byte_limits, difference, "right")
-        positions = np.append(positions, pairs[1:])
-        common = np.append(common, WORD * (shared + 1) - unequal_bytes)
+        equal = word * shared.astype(np.int64)
+        near = np.flatnonzero(equal + word >= least)
+        equal[near] += _equal_bytes(*(values[pairs[near + n] + shared[near]] for n in (0, 1)))
+        positions, common = np.append(positions, pairs[1:]), np.append(common, equal)
         last_group = np.flatnonzero(common < least)[-1]
         yield positions[:last_group], common[:last_group]
         positions, common = positions[last_group:], common[last_group:]
     yield positions, common
 
 
+def _equal_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """With how many equal bytes each pair of words begins."""
+    return np.column_stack([a != b, np.ones(len(a), bool)]).argmax(axis=1)
+
+
 def _mark(
     positions: np.ndarray, common: np.ndarray, words: _Words, window: int, repeated: np.ndarray
 ) -> None:
-    """Set the bits in ``repeated`` of all windows that equal an earlier one, as in ``heads``."""
-    close = common > window - WORD
+    """Set the bits in ``repeated`` of all windows that equal an earlier one, as in ``heads``.
+
+    Equal heads lie together once the words before the suffixes are sorted backwards. So equal
+    windows are those that share a run in that order, and a run in the suffix array.
+    """
+    word = words.values.shape[1]
+    close = common > window - word
     grouped = close | np.roll(close, -1)
-    positions, common = positions[grouped], common[grouped]
-    for head in range(WORD):
-        inside = words.heads[positions] >> head & 1 == 1
-        members, group = positions[inside], np.cumsum(common < window - head)[inside]
-        before = words.values[members - 1] & np.uint64((1 << 8 * head) - 1)
-        order = np.lexsort((words.place[members], before, group))
-        again = (np.diff(group[order]) == 0) & (np.diff(before[order]) == 0)
-        repeated[members[order[1:][again]]] |= 1 << head
-
-
-def _spans(layout: _Layout, repeated: np.ndarray, window: int) -> pa.RecordBatch:
-    begins = np.unpackbits(repeated)[WORD - 1 :].view(bool)
+    positions, common, group = positions[grouped], common[grouped], np.cumsum(~close)[grouped]
+    before = words.values[positions - 1, ::-1].copy()
+    backwards = np.argsort(before.view(f"S{word}").ravel())
+    common_before = _equal_bytes(before[backwards], before[np.roll(backwards, 1)])
+
+    by_place = np.lexsort((words.place[positions], group))
+    by_head = np.argsort(backwards)[by_place]
+    begins = words.heads[positions[by_place]].T.copy()
+    again = np.zeros_like(begins)
+    for head in range(word):
+        byte, bit = -1 - head // 8, 1 << head % 8
+        members = np.flatnonzero(begins[byte] & bit != 0)
+        same_rest = np.cumsum(common < window - head)[by_place[members]]
+        content = same_rest * len(positions) + np.cumsum(common_before < head)[by_head[members]]
+        order = np.argsort(content, kind="stable")
+        again[byte][members[order[1:].compress(np.diff(content[order]) == 0)]] |= bit
+    repeated[positions[by_place]] = again.T
+
+
+def _spans(layout: _Layout, repeated: np.ndarray, window: int, word: int) -> pa.RecordBatch:
+    begins = np.unpackbits(repeated)[word - 1 :].view(bool)
     first, after = np.flatnonzero(np.diff(begins, prepend=False)).reshape(-1, 2).T
-    owner = np.searchsorted(WORD * layout.bounds, first, "right") - 1
-    shift = (layout.excerpts["offset"].to_numpy() - WORD * layout.bounds[:-1] - layout.lead)[owner]
+    owner = np.searchsorted(word * layout.bounds, first, "right") - 1
+    shift = (layout.excerpts["offset"].to_numpy() - word * layout.bounds[:-1] - layout.lead)[owner]
     keys = layout.excerpts.select(KEY).take(owner).columns
     spans = [first + shift, after + shift + window - 1]
     return pa.record_batch([*keys, *spans], [*KEY, "start", "end"])

@@ -64,15 +64,16 @@ def test_a_text_larger_than_the_memory_it_is_given():
     assert found.positions.tolist() == sorted(range(len(data)), key=lambda at: data[at : at + 64])
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=250)
 @given(
     st.lists(st.lists(st.sampled_from([b"\0" * 9, b"abc" * 4, b"a", b"qrstuvwxyz"])), min_size=1),
-    st.sampled_from([(16, 4), (21, 10), (24, 24)]),
+    st.sampled_from([(16, 4), (21, 10), (24, 24), (32, 8), (50, 25), (64, 16), (100, 25)]),
     SPILLS,
     st.sampled_from([1, 3, 64]),
 )
 def test_copies_and_the_shard_of_rivals_cover_every_repeat(parts, sizes, spill, copies):
-    texts, (window, anchor_bytes) = [b"".join(text) for text in parts], sizes
+    window, anchor_bytes = sizes
+    texts = [b"".join(part * (window // 16) for part in text) for text in parts]
     ids, names = np.arange(len(texts)), ["doc_id", "variant", "offset", "text"]
     batch = pa.record_batch([ids, ids, 0 * ids, texts], names)
     cut = cut_excerpts(batch, window, anchor_bytes, copies)
