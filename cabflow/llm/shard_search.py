@@ -33,7 +33,7 @@ _LONGEST_WORD = 32
 
 
 class _Layout(NamedTuple):
-    """Excerpts that each take the words between two ``bounds``, after ``lead`` bytes of padding.
+    """Each ``row`` of some excerpts takes the words between two ``bounds``, after ``lead`` zeros.
 
     If its anchor recurs, an excerpt is laid out in each alignment that the first anchor of any of
     its windows has. Its last word is spare. ``first_byte`` counts the bytes of all excerpts before
@@ -41,19 +41,19 @@ class _Layout(NamedTuple):
     """
 
     excerpts: pa.RecordBatch
+    row: np.ndarray
     lead: np.ndarray
     bounds: np.ndarray
     first_byte: np.ndarray
 
 
 class _Words(NamedTuple):
-    """For each word of a shard its bytes, its ``place`` in the corpus' order, and its symbol.
+    """For each word of a shard its ``place`` in the corpus' order, and its symbol.
 
     Bit ``h`` of ``heads``, from the last, says that a window of the excerpt begins ``h`` bytes
     before the word.
     """
 
-    values: np.ndarray
     place: np.ndarray
     heads: np.ndarray
     symbols: np.ndarray
@@ -71,17 +71,14 @@ def search_shard(
             size, count = size + int(layout.bounds[-1]), count + len(layout.lead)
         if not count:
             return
-        values, heads, repeated = (
-            spill.zeros(size * width, np.uint8).reshape(size, width)
-            for width in (word, word // 8, word // 8)
-        )
+        heads, repeated = (_rows_of_bytes(size, word // 8, spill) for _ in range(2))
         place, symbols = (spill.zeros(size, kind) for kind in (np.int64, index_type(count + size)))
-        words = _Words(values, place, heads, symbols)
-        _spell(_reread(file), count, window, words)
-        _rank(words, count, spill)
-        suffixes = sort_suffixes(symbols, count + size, spill)
-        for positions, common in _whole_groups(suffixes, values, window - word + 1, spill):
-            _mark(positions, common, words, window, repeated)
+        words = _Words(place, heads, symbols)
+        spelled = _spell(_reread(file), count, window, word, words)
+        alphabet = _rank(spill.joined(spelled, size - count, _entry(word)), symbols, spill)
+        suffixes = sort_suffixes(symbols, len(alphabet), spill)
+        for positions, common in _whole_groups(suffixes, words, alphabet, window, spill):
+            _mark(positions, common, words, alphabet, window, repeated)
         for layout in _reread(file):
             yield _spans(layout, repeated[: layout.bounds[-1]], window, word)
             repeated = repeated[layout.bounds[-1] :]
@@ -93,16 +90,18 @@ def _lay_out(
     seen = 0
     for batch in batches:
         for part in bounded_slices(lengths(batch["text"]), block):
-            data, bounds = raw_bytes(batch["text"][part])
+            # A mere slice would be spooled with the whole batch behind it.
+            excerpts = batch.take(np.arange(part.start, part.stop))
+            data, bounds = raw_bytes(excerpts["text"])
             hashes = substring_hashes(data, anchor_bytes)
-            anchors = np.repeat(batch["anchor"][part].to_numpy(), np.diff(bounds))
+            anchors = np.repeat(excerpts["anchor"].to_numpy(), np.diff(bounds))
             at = np.flatnonzero(hashes == anchors[: len(hashes)])
             owner = np.searchsorted(bounds, at, "right") - 1
             is_first = np.append(-1, at[:-1]) < bounds[owner + 1] - window
             alignments = owner * word + (bounds[owner] - at) % word
             row, lead = np.divmod(np.unique(alignments[is_first]), word)
             words = (lead + np.diff(bounds)[row] - 1) // word + 2
-            yield _Layout(batch[part].take(row), lead, bounds_of(words), seen + bounds[row])
+            yield _Layout(excerpts, row, lead, bounds_of(words), seen + bounds[row])
             seen += len(data)
 
 
@@ -113,27 +112,40 @@ def _reread(file: IO[bytes]) -> Iterator[_Layout]:
         yield _Layout(*pickle.load(file))
 
 
-def _spell(layouts: Iterator[_Layout], count: int, window: int, words: _Words) -> None:
-    """Fill in the words. Spare ones get the symbols below ``count``, the last one 0.
+def _rows_of_bytes(rows: int, width: int, spill: Spill) -> np.ndarray:
+    return spill.zeros(rows * width, np.uint8).reshape(rows, width)
 
-    Those are scattered: in order, they would form a chain that is induced one suffix at a time.
+
+def _entry(word: int) -> np.dtype:
+    return np.dtype([("value", np.uint64, (word // 8,)), ("position", np.int64)])
+
+
+def _spell(
+    layouts: Iterator[_Layout], count: int, window: int, word: int, words: _Words
+) -> Iterator[np.ndarray]:
+    """Fill in the words, and yield an entry for each that is not spare.
+
+    Spare words get the symbols below ``count``, the last one 0. Those are scattered: in order, they
+    would form a chain that is induced one suffix at a time.
     """
     stride = next(n for n in range(int(0.618 * count), count + 1) if math.gcd(n, count) == 1)
-    word, part, spare = words.values.shape[1], slice(0, 0), count
+    part, spare = slice(0, 0), count
     for layout in layouts:
         part = slice(part.stop, part.stop + int(layout.bounds[-1]))
-        data, bounds = raw_bytes(layout.excerpts["text"])
+        data, bounds = raw_bytes(layout.excerpts["text"].take(layout.row))
         starts, sizes = word * layout.bounds[:-1] + layout.lead, np.diff(bounds)
-        padded = words.values[part].reshape(-1)
+        padded = np.zeros(word * layout.bounds[-1], np.uint8)
         padded[_covered(starts, sizes, len(padded))] = data
         begins = _covered(starts + word - 1, sizes - window + 1, len(padded))
         words.heads[part] = np.packbits(begins).reshape(-1, word // 8)
         shift = (layout.first_byte - starts)[owners_of(layout.bounds)]
         words.place[part] = word * np.arange(len(shift)) + shift
         spare -= len(starts)
-        words.symbols[part] = count
         scattered = spare * stride % count + np.arange(len(starts))[::-1] * stride
         words.symbols[part][layout.bounds[1:] - 1] = scattered % count
+        filled = np.delete(np.arange(len(shift)), layout.bounds[1:] - 1)
+        values = padded.view(np.uint64).reshape(len(shift), -1)[filled]
+        yield np.rec.fromarrays([values, part.start + filled], _entry(word))
 
 
 def _covered(starts: np.ndarray, sizes: np.ndarray, total: int) -> np.ndarray:
@@ -142,38 +154,41 @@ def _covered(starts: np.ndarray, sizes: np.ndarray, total: int) -> np.ndarray:
     return np.repeat(np.arange(len(runs)) % 2 == 1, runs)
 
 
-def _rank(words: _Words, count: int, spill: Spill) -> None:
-    """Give the words that are not spare the symbols from ``count`` on, in the order of bytes."""
-    size, word = words.values.shape
-    entry = np.dtype([("value", np.uint64, (word // 8,)), ("position", np.int64)])
+def _rank(entries: np.ndarray, symbols: np.ndarray, spill: Spill) -> np.ndarray:
+    """Give the entries the remaining symbols in the order of their bytes; return those of each."""
+    entries.view(f"S{entries.itemsize}").sort()
+    values, blocks = entries["value"], spill.blocks(len(entries))
+    taken = len(symbols) - len(entries)
 
-    def entries(part: slice) -> np.ndarray:
-        positions = part.start + np.flatnonzero(words.symbols[part] == count)
-        return np.rec.fromarrays([words.values[positions].view(np.uint64), positions], entry)
+    def is_new(part: slice) -> np.ndarray:
+        at = np.arange(part.start, part.stop)
+        return (at == 0) | (values[part] != values[at - 1]).any(axis=1)
 
-    ordered, symbol = spill.joined(map(entries, spill.blocks(size)), size - count, entry), count
-    ordered.view(f"S{entry.itemsize}").sort()
-    for part in spill.blocks(len(ordered), 1):
-        values = ordered["value"][part.start - 1 : part.stop]
-        symbols = symbol + np.cumsum((values[1:] != values[:-1]).any(axis=1))
-        words.symbols[ordered["position"][part]], symbol = symbols, symbols[-1]
+    different = sum(np.count_nonzero(is_new(part)) for part in blocks)
+    alphabet = _rows_of_bytes(taken + different, 8 * values.shape[1], spill)
+    for part in blocks:
+        ranks = taken - 1 + np.cumsum(is_new(part))
+        symbols[entries["position"][part]], taken = ranks, ranks[-1] + 1
+        alphabet.view(np.uint64)[ranks] = values[part]
+    return alphabet
 
 
 def _whole_groups(
-    suffixes: Sorted, values: np.ndarray, least: int, spill: Spill
+    suffixes: Sorted, words: _Words, alphabet: np.ndarray, window: int, spill: Spill
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Sorted suffixes, cut only where fewer than ``least`` bytes are common.
+    """Sorted suffixes and their common bytes, cut only where no head makes up for the rest.
 
-    Their common bytes are exact from ``least`` on, and below that count only whole words.
+    At such places only whole words are counted.
     """
-    positions, common, word = suffixes.positions[:1], np.zeros(1, np.int64), values.shape[1]
+    positions, common, word = suffixes.positions[:1], np.zeros(1, np.int64), alphabet.shape[1]
     for part in spill.blocks(len(suffixes.positions), 1):
         shared, pairs = suffixes.common[part], suffixes.positions[part.start - 1 : part.stop]
         equal = word * shared.astype(np.int64)
-        near = np.flatnonzero(equal + word >= least)
-        equal[near] += _equal_bytes(*(values[pairs[near + n] + shared[near]] for n in (0, 1)))
+        near = np.flatnonzero(equal > window - 2 * word)
+        differing = (words.symbols[pairs[near + n] + shared[near]] for n in (0, 1))
+        equal[near] += _equal_bytes(*(alphabet[symbols] for symbols in differing))
         positions, common = np.append(positions, pairs[1:]), np.append(common, equal)
-        last_group = np.flatnonzero(common < least)[-1]
+        last_group = np.flatnonzero(common <= window - word)[-1]
         yield positions[:last_group], common[:last_group]
         positions, common = positions[last_group:], common[last_group:]
     yield positions, common
@@ -185,18 +200,23 @@ def _equal_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _mark(
-    positions: np.ndarray, common: np.ndarray, words: _Words, window: int, repeated: np.ndarray
+    positions: np.ndarray,
+    common: np.ndarray,
+    words: _Words,
+    alphabet: np.ndarray,
+    window: int,
+    repeated: np.ndarray,
 ) -> None:
     """Set the bits in ``repeated`` of all windows that equal an earlier one, as in ``heads``.
 
     Equal heads lie together once the words before the suffixes are sorted backwards. So equal
     windows are those that share a run in that order, and a run in the suffix array.
     """
-    word = words.values.shape[1]
+    word = alphabet.shape[1]
     close = common > window - word
     grouped = close | np.roll(close, -1)
     positions, common, group = positions[grouped], common[grouped], np.cumsum(~close)[grouped]
-    before = words.values[positions - 1, ::-1].copy()
+    before = alphabet[words.symbols[positions - 1]][:, ::-1].copy()
     backwards = np.argsort(before.view(f"S{word}").ravel())
     common_before = _equal_bytes(before[backwards], before[np.roll(backwards, 1)])
 
@@ -218,7 +238,7 @@ def _spans(layout: _Layout, repeated: np.ndarray, window: int, word: int) -> pa.
     begins = np.unpackbits(repeated)[word - 1 :].view(bool)
     first, after = np.flatnonzero(np.diff(begins, prepend=False)).reshape(-1, 2).T
     owner = np.searchsorted(word * layout.bounds, first, "right") - 1
-    shift = (layout.excerpts["offset"].to_numpy() - word * layout.bounds[:-1] - layout.lead)[owner]
-    keys = layout.excerpts.select(KEY).take(owner).columns
+    *keys, offsets = layout.excerpts.select([*KEY, "offset"]).take(layout.row[owner]).columns
+    shift = offsets.to_numpy() - (word * layout.bounds[:-1] + layout.lead)[owner]
     spans = [first + shift, after + shift + window - 1]
     return pa.record_batch([*keys, *spans], [*KEY, "start", "end"])
