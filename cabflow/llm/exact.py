@@ -132,8 +132,7 @@ def drop_exact_duplicates(
     docs: DataFrame, index: DigestIndex | None = None, batch: str = "first"
 ) -> DataFrame:
     """The rows of ``docs`` that stay when they are admitted to an index, or judged on their own."""
-    decided = index.admit(docs, batch) if index else exact_groups(docs)
-    return keep_documents(docs, decided.where("kept"))
+    return keep_documents(docs, index.admit(docs, batch) if index else exact_groups(docs))
 
 
 def _groups(rows: DataFrame, buckets: int) -> DataFrame:

@@ -48,14 +48,27 @@ def first_rows(rows: DataFrame, key: str, order: Column) -> DataFrame:
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def keep_documents(docs: DataFrame, keepers: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each :data:`KEY` in ``keepers``.
+def keep_documents(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """One whole row of ``docs`` for each :data:`KEY` that any of its decisions has ``kept``.
 
-    Rows with the same id and text are told apart by their other columns.
+    Only the keys that lose a row meet the documents. Texts stay where they are while those keys are
+    few enough to broadcast, and are shuffled once beyond that. Rows with the same id and text are
+    told apart by their other columns.
+
+    Args:
+        decisions: one for each row of ``docs``.
     """
+    by_key = decisions.groupBy(F.struct(*KEY).alias("key"))
+    verdicts = by_key.agg(F.count("*").alias("rows"), (F.count_if("kept") > 0).alias("kept"))
+    losing = materialize(verdicts.where("rows > 1 OR NOT kept"))
+    count, repeated = losing.agg(F.count("*"), F.count_if("kept")).first()
+
     keyed = docs.select(F.struct(*key_columns()).alias("key"), F.struct("*").alias("row"))
-    single = first_rows(keyed, "key", F.col("row").dropFields("text").cast("string"))
-    return single.join(keepers.select(F.struct(*KEY).alias("key")), "key", "semi").select("row.*")
+    kept = keyed.join(broadcast_if_small(losing, count), "key", "anti")
+    if repeated:
+        copies = keyed.join(broadcast_if_small(losing.where("kept"), repeated), "key", "semi")
+        kept = kept.union(first_rows(copies, "key", F.col("row").dropFields("text").cast("string")))
+    return kept.select("row.*")
 
 
 def salted_join(

@@ -84,7 +84,7 @@ def simhash_groups(
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """One whole row of each of the :func:`simhash_groups`: that with the smallest ``doc_id``."""
-    return keep_documents(docs, simhash_groups(docs, shingle_words, radius).where("kept"))
+    return keep_documents(docs, simhash_groups(docs, shingle_words, radius))
 
 
 def close_links(nodes: DataFrame, radius: int, tile_size: int) -> DataFrame:

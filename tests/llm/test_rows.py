@@ -1,13 +1,13 @@
-"""Joins that keep a hot key from piling up on one task."""
+"""Joins that keep a hot key from piling up on one task, and texts from being shuffled."""
 
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from cabflow.llm.rows import join_salting_hot_keys, salted_join
+from cabflow.llm.rows import join_salting_hot_keys, keep_documents, key_columns, salted_join
 from cabflow.runtime import MAX_GROUP_ROWS
-from tests.llm.made_up import in_order
+from tests.llm.made_up import CLASHING, ODD_ROWS, documents, in_order, plan_of
 
 PLAIN_SHUFFLES = {
     "spark.sql.adaptive.enabled": "false",
@@ -33,3 +33,22 @@ def test_hot_keys_with_and_without_a_match_are_spread(plain_shuffles, join):
     found = joined.select("key", "id", "value", "task").collect()
     assert in_order(row[:3] for row in found) == in_order(rows.join(table, "key", "left").collect())
     assert max(Counter(row.task for row in found).values()) < 400
+
+
+def without_odd_ids(docs):
+    is_even = F.coalesce(F.col("doc_id") % 2 == 0, F.lit(True))
+    return keep_documents(docs, docs.select(*key_columns(), is_even.alias("kept")))
+
+
+def test_dropping_few_documents_shuffles_no_text(spark):
+    kept = without_odd_ids(documents(spark, [(n, f"text {n}") for n in range(6)]))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert sorted(kept.collect()) == [(n, f"text {n}", *CLASHING) for n in (0, 2, 4)]
+
+
+def test_too_many_keys_to_broadcast_keep_one_row_each_all_the_same(spark, tight_limits):
+    rows = ODD_ROWS + [(2, "hot"), (3, "hot"), (None, None)] * 200
+    kept = without_odd_ids(documents(spark, rows))
+    assert "Broadcast" not in plan_of(kept)
+    expected = {(doc_id, text, *CLASHING) for doc_id, text in rows if (doc_id or 0) % 2 == 0}
+    assert in_order(kept.collect()) == in_order(expected)
