@@ -26,6 +26,9 @@ END = 256
 _SYMBOLS = 257
 _NEVER = 1 << 62
 
+# For so few pieces, the NumPy calls of one step cost more than stepping each in Python.
+_FEW_PIECES = 16
+
 
 class Transducer:
     """Turns pieces of text into the ids that merging by ``ranks``, lowest first, would give.
@@ -50,7 +53,7 @@ class Transducer:
     def run(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of pieces that lie end to end in ``data``, and their bounds.
 
-        All pieces advance together, by one symbol at a time.
+        All pieces advance together, by one symbol at a time. The few longest finish one by one.
         """
         if len(self._arcs) > self._max_arcs:
             self._forget()
@@ -58,10 +61,13 @@ class Transducer:
         bounds = bounds + np.arange(len(bounds))
         first, stop = np.empty((2, len(symbols)), np.int32)
         at, states = bounds[:-1], np.zeros(len(bounds) - 1, np.int64)
-        while len(at):
+        while len(at) > _FEW_PIECES:
             states, first[at], stop[at] = self._follow(states * _SYMBOLS + symbols[at]).T
             going = symbols[at] != END
             at, states = at[going] + 1, states[going].astype(np.int64)
+        for start, state in zip(at.tolist(), states.tolist()):
+            rest = slice(start, bounds[np.searchsorted(bounds, start, "right")])
+            _, first[rest], stop[rest] = self._follow(self._walk(state, symbols[rest])).T
         emitting = np.flatnonzero(stop > first)
         ids = self._output[expand_ranges(first[emitting], stop[emitting])[1]]
         return ids, bounds_of(stop - first)[bounds]
@@ -72,6 +78,16 @@ class Transducer:
         self._arcs, self._pairs = _ArcTable(), {}
         self._output, self._output_size = np.empty(1024, np.int32), 0
 
+    def _walk(self, state: int, symbols: np.ndarray) -> np.ndarray:
+        """The keys of the arcs that some symbols lead along, from a state."""
+        keys, targets = np.empty(len(symbols), np.int64), {}
+        for at, symbol in enumerate(memoryview(symbols)):
+            keys[at] = key = state * _SYMBOLS + symbol
+            if key not in targets:
+                targets[key] = self._step(state, symbol)[0]
+            state = targets[key]
+        return keys
+
     def _follow(self, keys: np.ndarray) -> np.ndarray:
         """The target and the range of output of each arc, which is built if it is new."""
         arcs, known = self._arcs.get(keys)

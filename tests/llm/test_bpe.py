@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import sys
+import time
 from functools import cache
 from pathlib import Path
 
@@ -66,6 +67,14 @@ def test_lookahead_is_bounded_and_forgetting_changes_nothing():
         assert transducer.lookahead < 300
 
 
+def test_an_unbroken_megabyte_among_short_words_takes_seconds():
+    ours, known = codecs(ENGLISH)
+    texts, started = [prose(1, 500), prose(2, 160_000).replace(" ", "")], time.process_time()
+    encoded = ours.encode(pa.array(texts))
+    assert time.process_time() - started < 10
+    assert encoded.to_pylist() == [known.encode_ordinary(text) for text in texts]
+
+
 @settings(deadline=None)
 @given(st.lists(st.binary(max_size=2) | st.text(max_size=2).map(str.encode)).map(b"".join))
 def test_bytes_fed_one_by_one_decode_as_at_once(data):
