@@ -1,11 +1,13 @@
 """The lattice of all ways to cut words into pieces of a vocabulary, and sums over its paths.
 
 A word is its UTF-8 bytes after a space, and every single byte is a piece, so each word has a path.
-All words of a slice are worked on together, in log space, one byte position at a time.
+All words of a slice are worked on together, in log space, one byte position at a time. The rare
+word that is very long is finished arc by arc.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,6 +20,9 @@ from cabflow.llm.batches import bounded_slices, lengths, owners_of, raw_bytes
 
 _LATTICE_BYTES = 1 << 15
 
+# Beyond this byte of their words, a lattice has too few arcs at each position for NumPy to pay off.
+_COMMON_DEPTH = 256
+
 
 @dataclass(frozen=True)
 class Subwords:
@@ -114,13 +119,19 @@ class _Lattice:
         order = np.argsort(depth, kind="stable")
         total, mass = np.full(len(self.word), -np.inf), np.zeros(len(self.word))
         total[origin] = 0
-        for start, stop in pairwise(np.cumsum(np.bincount(depth)).tolist()):
+        cuts = np.cumsum(np.bincount(depth)[: _COMMON_DEPTH + 1]).tolist()
+        for start, stop in pairwise(cuts):
             arcs = order[start:stop]
             reached, paths = heads[arcs], total[tails[arcs]] + self.score[arcs]
             np.maximum.at(total, reached, paths)
             peak = total[reached]
             np.add.at(mass, reached, np.exp(paths - peak))
             total[reached] = peak + np.log(mass[reached])
+
+        sums, deep = memoryview(total), order[cuts[-1] :]
+        for tail, head, score in zip(*(memoryview(of[deep]) for of in (tails, heads, self.score))):
+            known, path = sums[head], sums[tail] + score
+            sums[head] = max(known, path) + math.log1p(math.exp(-abs(known - path)))
         return total
 
 

@@ -1,6 +1,7 @@
 """Lattice sums and document scores, against enumeration."""
 
 import math
+import time
 import zlib
 from collections import Counter
 
@@ -49,6 +50,17 @@ def test_lattice_sums_equal_enumeration(words):
     assert segmenter.expected_counts(words, np.arange(len(words)) + 1) == pytest.approx(uses)
 
 
+def test_an_unbroken_megabyte_is_summed_whole_in_seconds():
+    # No piece reaches beyond an é, so every further stretch multiplies the probability alike.
+    stretch, segmenter = "ababbabé", Segmenter(TOY)
+    one, two = (math.log(10) * log10_marginal(f" {stretch * n}".encode(), TOY) for n in (1, 2))
+    words, started = pa.array([stretch * 120_000, stretch]), time.process_time()
+    assert segmenter.log_probabilities(words) == pytest.approx([one + 119_999 * (two - one), one])
+    uses = segmenter.expected_counts(words, np.ones(2))
+    assert uses @ list(map(len, PIECES)) == pytest.approx(120_001 * 9 + 2, rel=1e-4)
+    assert time.process_time() - started < 10
+
+
 def test_scores_are_sums_over_whole_documents_however_words_are_looked_up(spark):
     subwords = Subwords.from_sentencepiece(tokenizer_file("piece_bpe_32k.model"))
     rows = [(n, prose(n, 40)) for n in range(30)] + ODD_ROWS
