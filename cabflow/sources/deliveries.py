@@ -117,4 +117,5 @@ def _names() -> list[Column]:
 
 def _decoded(part: Column) -> Column:
     """A part of a URI comes percent-encoded, but with its plus signs as they are."""
-    return F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(part, F.lit("+"), F.lit("%2B")))
+    return F.when(part.contains("%"), decoded).otherwise(part)
