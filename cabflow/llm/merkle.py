@@ -148,6 +148,43 @@ class Manifest:
             fold_proof(F.col("request.claimed"), F.col("proof")).alias("folded_root"),
         ).withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
 
+    def differences(self, later: Manifest) -> DataFrame:
+        """The documents by which a later manifest differs, without access to any text.
+
+        Unlike :meth:`verify`, it also finds those that are gone. Equal roots read nothing, and
+        entries are compared only in blocks whose roots differ. A document that comes or goes shifts
+        the later leaves of its source, so all their blocks are compared.
+
+        Returns:
+            For each ``doc_id`` and ``source`` that differs, how many of its rows were ``added`` and
+            ``removed``. An altered row counts as both, and so does each copy of a repeated one.
+        """
+        if tuple(self.shape.fields) != tuple(later.shape.fields):
+            raise ValueError(f"The leaves cover different fields: {self.shape}, {later.shape}")
+        if self.root == later.root:
+            old = new = self.entries.limit(0)
+        else:
+            old, new = self._entries_outside(later), later._entries_outside(self)
+        signed = old.withColumn("net", F.lit(-1)).unionByName(new.withColumn("net", F.lit(1)))
+        net = F.col("net")
+        leaves = signed.groupBy("tree", "doc_id", "digest").agg(F.sum(net).alias("net"))
+        source = F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source")
+        return (
+            leaves.where(net != 0)
+            .groupBy("doc_id", source)
+            .agg(
+                F.sum(F.greatest(net, F.lit(0))).alias("added"),
+                F.sum(F.greatest(-net, F.lit(0))).alias("removed"),
+            )
+        )
+
+    def _entries_outside(self, other: Manifest) -> DataFrame:
+        """The entries of those blocks of documents that another manifest does not have as well."""
+        ours, theirs = (_roots(manifest.tiers[0]).drop("total") for manifest in (self, other))
+        changed = ours.join(theirs, ours.columns, "anti").selectExpr("tree", "position AS block")
+        block = F.expr(f"position DIV {self.shape.block_leaves}").alias("block")
+        return self.entries.select("*", block).join(measured(changed), ["tree", "block"], "semi")
+
     def _locate(self, claims: DataFrame) -> DataFrame:
         """Add the ``position`` of the entry that each claim is held against, or null."""
         name, first = F.struct("tree", "doc_id").alias("name"), F.min("position")

@@ -1,5 +1,7 @@
 """The van Emde Boas layout, and manifests against trees that are built level by level."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -93,12 +95,29 @@ def test_a_stored_manifest_tells_changed_and_unknown_rows(spark, tight_limits, t
     assert failed["c"].proof is None and failed["c"].folded_root is None
 
 
+def test_differences_are_sought_only_in_blocks_whose_roots_differ(spark):
+    same = [(n, "hot", "en", 1, f"Text {n}") for n in range(80) if n != 40]
+    same += [(1, "quiet", None, None, None)]
+    copy, altered = (None, None, "en", 4, "copy"), (40, "hot", "en", 0)
+    before = [*same, (*altered, ""), copy, copy, copy, (7, "", "en", 4, "move")]
+    after = [*same, (*altered, None), copy, (7, "+é", "en", 4, "move")]
+    old, new = (Manifest.build(table(spark, rows), SMALL_BLOCKS) for rows in (before, after))
+    expected = [(40, "hot", 1, 1), (None, None, 0, 2), (7, "", 0, 1), (7, "+é", 1, 0)]
+    assert in_order(map(tuple, old.differences(new).collect())) == in_order(expected)
+    assert old._entries_outside(new).count() == SMALL_BLOCKS.block_leaves + 3 + 1
+    assert old.differences(old).isEmpty() and not old.differences(old).inputFiles()
+    with pytest.raises(ValueError):
+        old.differences(replace(new, shape=TreeShape(fields=["text"])))
+
+
 def test_one_row_is_its_own_root_and_no_rows_have_none(spark):
     row = (1, None, None, None, None)
-    (found,) = Manifest.build(table(spark, [row])).verify(table(spark, [row])).collect()
+    single = Manifest.build(table(spark, [row]))
+    (found,) = single.verify(table(spark, [row])).collect()
     assert found.leaf == found.subroot == found.root == plain.sha256("1:1----")
     assert found.proof == [] and found.verified
 
     empty = Manifest.build(table(spark, []))
     assert empty.root is None and empty.verify(table(spark, [])).isEmpty()
     assert [found.verified for found in empty.verify(table(spark, [row])).collect()] == [False]
+    assert empty.differences(single).collect() == [(1, None, 1, 0)]
