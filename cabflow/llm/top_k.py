@@ -15,20 +15,22 @@ whatever their names, and without queries or without candidates the result is em
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.vectorized import expand_ranges
 from cabflow.llm.ball_tree import NO_MATCH, BallTree, Leaders
 from cabflow.llm.batches import as_lists, lengths
 from cabflow.runtime import store
+from cabflow.sources.files import Location
 
 _MATCH = "serial bigint, query_id bigint, vec_id bigint, score bigint, is_own boolean"
 
@@ -80,6 +82,35 @@ class VectorIndex:
         starts = sorted(shards.groupBy("region").agg(F.min("signs")).collect())
         return cls(shards, *np.array(starts, np.int64).reshape(-1, 2).T, shape)
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> VectorIndex:
+        """The index that :meth:`write` has stored in a folder. No tree is read until a search."""
+        head = json.loads(Location(spark, f"{folder}/index.json").read_text())
+        places = (np.array(head[name], np.int64) for name in ("regions", "first_signs"))
+        return cls(spark.read.parquet(f"{folder}/shards"), *places, IndexShape(**head["shape"]))
+
+    def write(self, folder: str) -> None:
+        """Store the index in a new folder. It can be read only once it is complete."""
+        self.shards.write.option("compression", "zstd").parquet(f"{folder}/shards")
+        head = {"regions": self.regions.tolist(), "first_signs": self.first_signs.tolist()}
+        target = Location(self.shards.sparkSession, f"{folder}/index.json")
+        target.publish_text(json.dumps(head | {"shape": asdict(self.shape)}))
+
+    def union(self, other: VectorIndex) -> VectorIndex:
+        """One index over the rows of both, such as a stored one and that of a new batch.
+
+        No tree is built again. The regions of both take their places in one order, so a query
+        meets the nearest of each first, and carries its kth score from one to the other.
+        """
+        if other.shape.scale != self.shape.scale:
+            raise ValueError(f"The scales {self.shape.scale} and {other.shape.scale} differ")
+        shift = int(self.regions.max(initial=-1)) + 1
+        shards = self.shards.unionByName(other.shards.withColumn("region", F.col("region") + shift))
+        regions = np.append(self.regions, other.regions + shift)
+        first_signs = np.append(self.first_signs, other.first_signs)
+        order = np.argsort(first_signs, kind="stable")
+        return VectorIndex(shards, regions[order], first_signs[order], self.shape)
+
     def search(self, queries: DataFrame, k: int, skip_own: bool = False) -> DataFrame:
         """The ``k`` best rows for each query, or all if there are fewer.
 

@@ -1,6 +1,7 @@
 """Ball trees and the search through them, against scoring every pair."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from cabflow.llm import queries
 from cabflow.llm.ball_tree import MAX_SCORE, NO_MATCH, BallTree, Leaders
 from cabflow.llm.top_k import IndexShape, VectorIndex
+from cabflow.runtime import working_data
 from tests.llm.made_up import write_table
 
 VECTOR = "vec_id bigint, embedding array<float>"
@@ -102,6 +104,23 @@ def test_many_regions_rings_and_lots_change_nothing(spark):
     assert sorted(found.collect()) == every_pair(rows, lambda name: name % 10 == 0, 40)
 
 
+def test_a_stored_index_takes_a_new_batch_without_being_built_again(spark, tmp_path):
+    def stored(rows, name):
+        VectorIndex.build(spark.createDataFrame(rows, VECTOR)).write(f"{tmp_path}/{name}")
+        return VectorIndex.read(spark, f"{tmp_path}/{name}")
+
+    rows = list(enumerate((clustered(120, seed=5) / 256).tolist()))
+    old, new = rows[:80], rows[80:] + rows[:11]
+    with working_data():
+        index = stored([], "none").union(stored(old, "old"))
+    index = index.union(VectorIndex.build(spark.createDataFrame(new, VECTOR)))
+    asked = spark.createDataFrame(old + new, VECTOR).where("vec_id % 10 = 0")
+    found = index.search(asked, k=5, skip_own=True)
+    assert sorted(found.collect()) == every_pair(old + new, lambda name: name % 10 == 0, 5)
+    with pytest.raises(ValueError):
+        index.union(replace(index, shape=IndexShape(scale=128)))
+
+
 def test_few_candidates_outside_queries_and_empty_tables(spark):
     vectors = spark.createDataFrame([(1, [1.0, 0.0]), (2, [-0.5, 1.0])], VECTOR)
     index, probe = VectorIndex.build(vectors), spark.createDataFrame([(1, [0.5, 0.0])], VECTOR)
