@@ -16,7 +16,7 @@ class Tally:
     is run again for a lost executor. So each task signs in, and a repeated one is noticed.
     """
 
-    def __init__(self, rows: DataFrame, **aggregates: Column) -> None:
+    def __init__(self, rows: DataFrame, /, **aggregates: Column) -> None:
         self._source, self._observation = rows, Observation()
         self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         is_first = F.monotonically_increasing_id() % _IDS_PER_TASK == 0

@@ -109,7 +109,8 @@ class MonthlyReports(VersionedTables):
         months = sorted(set(map(check_month, months)))
         if not months:
             return self.reports()
-        draft, chosen = self.draft(f"publish {', '.join(months)}"), F.col(MONTH).isin(months)
+        draft = self.draft(f"publish {', '.join(months)}", independent=True)
+        chosen = F.col(MONTH).isin(months)
         with working_data():
             found = _indicators(trips.where(chosen), rides.where(chosen), runs, months, options)
             for name, rows in found:

@@ -25,7 +25,7 @@ Partition = Sequence[str]
 WHOLE_TABLE: Sequence[Partition] = [()]
 
 # Parquet keeps statistics per row group and per page, so their sizes bound what a look-up reads.
-_SKIPPABLE = {"parquet.block.row.count.limit": 65_536, "parquet.page.row.count.limit": 1024}
+SKIPPABLE = {"parquet.block.row.count.limit": 65_536, "parquet.page.row.count.limit": 1024}
 
 
 def day_partitions(days: Iterable[date]) -> list[Partition]:
@@ -236,7 +236,7 @@ class Table:
         if not clustered_by:
             return rows.write.partitionBy(*levels)
         clustered = rows.sortWithinPartitions(*levels, *clustered_by)
-        return clustered.write.options(**_SKIPPABLE).partitionBy(*levels)
+        return clustered.write.options(**SKIPPABLE).partitionBy(*levels)
 
     def _overwrite(self, rows: DataFrame, partitions: Sequence[Partition]) -> None:
         folders = [self._folder(leaf) for leaf in self.partitions(partitions)]

@@ -9,7 +9,8 @@ A version shares the partitions that it does not touch with the one before::
     _drafts/<draft>/<table>.json        a finished write, which a stopped draft need not repeat
     <table>/<write>/part=<partition>/   Parquet files with all of the table's columns
 
-A manifest has one entry per partition, so its size follows the calendar and not the data.
+A manifest has one entry per partition, and one of the :mod:`~cabflow.sources.seals` per write that
+it uses, so its size follows the calendar and not the data.
 """
 
 from __future__ import annotations
@@ -19,27 +20,49 @@ import json
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from decimal import Decimal
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cabflow.operators.tallies import Tally
 from cabflow.sources.files import Location
 from cabflow.sources.schemas import ddl
+from cabflow.sources.seals import CHECKSUM, read_seals, seal
+from cabflow.sources.tables import SKIPPABLE
 
 _LEVEL = "part"
 
 
 class ConflictError(RuntimeError):
-    """Another writer has published a version since a draft was begun."""
+    """Since a draft was begun, another writer has changed what it depends on."""
 
 
 @dataclass(frozen=True)
 class TableState:
-    """A table's columns, and the folder of each published partition; null if it has no rows."""
+    """A table in one version, or the part of it that a draft replaces.
+
+    Attributes:
+        folders: the folder of each published partition; null if it has no rows.
+        seals: the ``rows`` and ``checksum`` of each whole write that those folders belong to.
+    """
 
     columns: dict[str, str]
     folders: dict[str, str | None]
+    seals: dict[str, dict[str, int]] = field(default_factory=dict)
+
+    def writes(self) -> set[str]:
+        """The names of the writes that hold the rows."""
+        return {path.split("/")[-2] for path in self.folders.values() if path}
+
+    def updated(self, change: TableState) -> TableState:
+        """This table with some partitions replaced, and without the seals that it needs no more."""
+        merged = replace(self, folders=self.folders | change.folders)
+        seals = self.seals | change.seals
+        return replace(merged, seals={n: seals[n] for n in sorted(merged.writes() & seals.keys())})
 
 
 @dataclass(frozen=True)
@@ -76,8 +99,9 @@ class Snapshot:
 class VersionedTables:
     """The versions in a folder.
 
-    Of two writers that begin from the same version, the later to finish fails. That is certain
-    where a rename refuses a name in use, as on HDFS; elsewhere have one writer at a time.
+    Writers of different partitions can work side by side. Of two that get in each other's way, the
+    later to finish fails. That is certain where a rename refuses a name in use, as on HDFS;
+    elsewhere have one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -99,24 +123,66 @@ class VersionedTables:
         tables = {name: TableState(**state) for name, state in stored["tables"].items()}
         return Snapshot(self._root, version, stored["note"], tables)
 
-    def draft(self, note: str, made_from: object = None) -> Draft:
+    def draft(self, note: str, made_from: object = None, independent: bool = False) -> Draft:
         """Begin the next version.
 
         Args:
             made_from: a value whose ``repr`` names all that the new rows depend on. With it, a
                 draft takes over the finished writes of a stopped one that had the same.
+            independent: the new rows depend on no partitions but those that they replace. The
+                draft can then follow any versions that meanwhile change only other partitions.
         """
         base = self.snapshot()
         identity = uuid.uuid4() if made_from is None else (base.version, note, made_from)
         name = hashlib.sha256(repr(identity).encode()).hexdigest()[:32]
-        coming = replace(base, version=base.version + 1, note=note)
-        return Draft(coming, self._root / "_drafts" / name)
+        return Draft(base, note, self._root / "_drafts" / name, independent)
 
     def restore(self, version: int) -> Snapshot:
-        """Publish the contents of an earlier version again, under a new number. No data moves."""
-        draft = self.draft(f"restore version {version}")
-        draft.coming = replace(draft.coming, tables=self.snapshot(version).tables)
-        return draft.commit()
+        """Publish the contents of an earlier version again, under a new number. No data moves.
+
+        A version that has lost one of its writes, such as an erased unused folder, is refused.
+        """
+        current, earlier = self.snapshot(), self.snapshot(version)
+        for table, state in earlier.tables.items():
+            if gone := state.writes().difference((self._root / table).children()):
+                raise LookupError(f"Version {version} needs {self._root.path}/{table}/{min(gone)}")
+        note = f"restore version {version}"
+        return _publish(replace(earlier, version=current.version + 1, note=note))
+
+    def audit(self, since: int = 1) -> DataFrame:
+        """Hold the files of all versions from ``since`` on against their seals.
+
+        Each write is read once and whole, however many versions use it or parts of it.
+
+        Returns:
+            For each ``table_name`` and ``write`` the ``versions`` that use it, its ``sealed_rows``,
+            the ``stored_rows`` that can be read now, and ``is_intact``. That is false after rows
+            were lost, added or altered, and null for a write without a seal.
+        """
+        users, sealed, layouts = {}, {}, {}
+        for snapshot in self._snapshots(since):
+            for table, state in snapshot.tables.items():
+                layouts.setdefault((table, *state.columns.items()), set()).update(state.writes())
+                for write in state.writes():
+                    users.setdefault((table, write), []).append(snapshot.version)
+                for write, values in state.seals.items():
+                    sealed[table, write] = values["rows"], Decimal(values["checksum"])
+        expected = self._root.spark.createDataFrame(
+            [(*key, versions, *sealed.get(key, (None, None))) for key, versions in users.items()],
+            f"table_name string, write string, versions array<int>, rows long, checksum {CHECKSUM}",
+        )
+        scans = (
+            read_seals(self._root / table, writes, dict(columns)).select(F.lit(table), "*")
+            for (table, *columns), writes in layouts.items()
+        )
+        found = reduce(DataFrame.union, scans, expected.drop("versions").limit(0))
+        found = found.toDF("table_name", "write", "stored_rows", "stored_checksum")
+        same = F.expr("rows <=> stored_rows AND checksum <=> stored_checksum")
+        return expected.join(found, ["table_name", "write"], "left").select(
+            *("table_name", "write", "versions", F.col("rows").alias("sealed_rows")),
+            F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"),
+            F.when(F.isnotnull("rows"), same).alias("is_intact"),
+        )
 
     def unused_folders(self, since: int = 1) -> list[str]:
         """The writes that no version from ``since`` on reads, such as those of a stopped draft.
@@ -124,23 +190,36 @@ class VersionedTables:
         They are only reported, since a job removes nothing but what it has made itself.
         """
         used = {
-            path.rpartition("/")[0]
-            for version in self.versions()
-            if version >= since
-            for state in self.snapshot(version).tables.values()
-            for path in filter(None, state.folders.values())
+            f"{table}/{write}"
+            for snapshot in self._snapshots(since)
+            for table, state in snapshot.tables.items()
+            for write in state.writes()
         }
         tables = (name for name in self._root.children() if not name.startswith(("_", ".")))
         writes = (f"{name}/{write}" for name in tables for write in (self._root / name).children())
         return [f"{self._root.path}/{write}" for write in writes if write not in used]
 
+    def _snapshots(self, since: int) -> Iterable[Snapshot]:
+        return (self.snapshot(version) for version in self.versions() if version >= since)
+
 
 @dataclass
 class Draft:
-    """A version in the making. Only its writer can read it, as ``coming``."""
+    """A version in the making: the one that it was begun from, and its ``changes`` by table."""
 
-    coming: Snapshot
+    base: Snapshot
+    note: str
     receipts: Location
+    independent: bool = False
+    changes: dict[str, TableState] = field(default_factory=dict)
+
+    @property
+    def coming(self) -> Snapshot:
+        """The version as far as it is written. Only its writer can read it."""
+        tables = dict(self.base.tables)
+        for table, change in self.changes.items():
+            tables[table] = tables[table].updated(change) if table in tables else change
+        return Snapshot(self.base.root, self.base.version + 1, self.note, tables)
 
     def replace(
         self,
@@ -149,6 +228,7 @@ class Draft:
         partition: Column,
         partitions: Iterable[str] = (),
         order_by: Sequence[str] = (),
+        clustered_by: Sequence[str] = (),
     ) -> None:
         """Replace every partition of a table that ``rows`` fall in. Call it once per table.
 
@@ -158,37 +238,64 @@ class Draft:
             partition: the partition of a row, as text that is never null or empty.
             partitions: further partitions that ``rows`` stand for, and that are empty afterwards.
             order_by: the order of each partition's rows, across its files.
+            clustered_by: the order within each file, by which a filter can skip most of it.
         """
-        known = self.coming.tables.get(table) or TableState(dict(rows.dtypes), {})
+        known = self.base.tables.get(table)
+        columns = known.columns if known else dict(rows.dtypes)
         receipt = self.receipts / f"{table}.json"
         if not receipt.exists():
-            fitted = rows.to(StructType.fromDDL(ddl(known.columns))).withColumn(_LEVEL, partition)
-            receipt.publish_text(json.dumps(self._write(table, fitted, order_by)))
-        folders = known.folders | dict.fromkeys(partitions) | json.loads(receipt.read_text())
-        tables = {**self.coming.tables, table: TableState(known.columns, folders)}
-        self.coming = replace(self.coming, tables=tables)
+            rows = rows.to(StructType.fromDDL(ddl(columns))).withColumn(_LEVEL, partition)
+            rows = rows.orderBy(_LEVEL, *order_by) if order_by else rows.hint("rebalance", _LEVEL)
+            options = SKIPPABLE if clustered_by else {}
+            written = self._write(table, rows, columns, [*order_by, *clustered_by], options)
+            receipt.publish_text(json.dumps(asdict(written)))
+        emptied = TableState(columns, dict.fromkeys(partitions))
+        self.changes[table] = emptied.updated(TableState(**json.loads(receipt.read_text())))
 
     def commit(self) -> Snapshot:
-        """Make the version visible, for all tables at once."""
-        root, version = self.coming.root, self.coming.version
-        tables = {name: asdict(state) for name, state in self.coming.tables.items()}
-        manifest = json.dumps({"note": self.coming.note, "tables": tables})
-        try:
-            _manifest(root, version).publish_text(manifest)
-        except FileExistsError as error:
-            raise ConflictError(f"{root.path} already has a version {version}") from error
-        return self.coming
-
-    def _write(self, table: str, rows: DataFrame, order_by: Sequence[str]) -> dict[str, str]:
-        """Write to a new folder, and return where each partition lies."""
-        write = f"{table}/{uuid.uuid4().hex}"
-        folder = self.coming.root / write
-        arranged = rows.orderBy(_LEVEL, *order_by) if order_by else rows.hint("rebalance", _LEVEL)
-        arranged.write.partitionBy(_LEVEL).parquet(folder.path)
+        """Make the version visible, for all tables at once, or raise :class:`ConflictError`."""
+        while True:
+            try:
+                return _publish(self.coming)
+            except ConflictError:
+                latest = VersionedTables(self.base.root.spark, self.base.root.path).snapshot()
+                if latest.version == self.base.version or not self._can_follow(latest):
+                    raise
+                self.base = latest
+
+    def _can_follow(self, latest: Snapshot) -> bool:
+        """Whether the draft would have come out the same had it been begun from a later version."""
+        return self.independent and all(
+            latest.tables.get(table, change).columns == change.columns
+            and latest.not_shared(self.base, table).isdisjoint(change.folders)
+            for table, change in self.changes.items()
+        )
+
+    def _write(
+        self, table: str, rows: DataFrame, columns: dict[str, str], order: list[str], options: dict
+    ) -> TableState:
+        """Write to a new folder, and return where each partition lies and the seal of them all."""
+        write = uuid.uuid4().hex
+        folder, tally = self.base.root / table / write, Tally(rows, **seal(columns))
+        ordered = tally.rows.sortWithinPartitions(_LEVEL, *order)
+        ordered.write.options(**options).partitionBy(_LEVEL).parquet(folder.path)
         names = [name for name in folder.children() if name.startswith(f"{_LEVEL}=")]
         if not names:
             folder.remove()
-        return {unquote(name.partition("=")[2]): f"{write}/{name}" for name in names}
+            return TableState(columns, {})
+        taken = tally.result(copy=folder.spark.read.schema(ddl(columns)).parquet(folder.path))
+        folders = {unquote(name.partition("=")[2]): f"{table}/{write}/{name}" for name in names}
+        return TableState(columns, folders, {write: {n: int(value) for n, value in taken.items()}})
+
+
+def _publish(snapshot: Snapshot) -> Snapshot:
+    root, version = snapshot.root, snapshot.version
+    tables = {name: asdict(state) for name, state in snapshot.tables.items()}
+    try:
+        _manifest(root, version).publish_text(json.dumps({"note": snapshot.note, "tables": tables}))
+    except FileExistsError as error:
+        raise ConflictError(f"{root.path} already has a version {version}") from error
+    return snapshot
 
 
 def _manifest(root: Location, version: int) -> Location:
