@@ -6,6 +6,8 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from cabflow.dates import DateRange, check_month
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
@@ -95,9 +97,7 @@ def report(warehouse: Warehouse, options: Namespace) -> None:
 
 def fetch(warehouse: Warehouse, options: Namespace) -> None:
     """Export the pings of some vehicles on some days, without scanning the fleet."""
-    wanted = [(vehicle, day) for vehicle in options.vehicle for day in options.days.days()]
-    requests = warehouse.spark.createDataFrame(wanted, "vehicle_id string, date date")
-    PingLookup(warehouse.pings).fetch(requests).write.parquet(options.to)
+    PingLookup(warehouse.pings).fetch(_requests(warehouse, options)).write.parquet(options.to)
 
 
 def publish(warehouse: Warehouse, options: Namespace) -> None:
@@ -107,6 +107,30 @@ def publish(warehouse: Warehouse, options: Namespace) -> None:
     PublishedTrips(warehouse).publish_days(episodes, _areas(warehouse), days)
 
 
+def revise(warehouse: Warehouse, options: Namespace) -> None:
+    """Publish anew just those vehicle-days of some published days whose trips have changed."""
+    days = options.days.days()
+    episodes = warehouse.trips.read(day_partitions(days))
+    PublishedTrips(warehouse).revise_days(episodes, _areas(warehouse), days)
+
+
+def history(warehouse: Warehouse, options: Namespace) -> None:
+    """Export the published trips, rides and speeds of some vehicles on some days."""
+    requests = _requests(warehouse, options).toDF("id", "trip_date")
+    for table, rows in PublishedTrips(warehouse).fetch(requests).items():
+        rows.write.parquet(f"{options.to}/{table}")
+
+
+def audit(warehouse: Warehouse, options: Namespace) -> None:
+    """Fail if the files of the current published tables or reports are not as they were written."""
+    damaged = []
+    for tables in (PublishedTrips(warehouse), MonthlyReports.of(warehouse)):
+        found = tables.audit(since=tables.snapshot().version).where("NOT is_intact")
+        damaged += [f"{row.table_name}/{row.write}" for row in found.collect()]
+    if damaged:
+        raise SystemExit(f"Damaged: {', '.join(sorted(damaged))}")
+
+
 def withdraw(warehouse: Warehouse, options: Namespace) -> None:
     """Publish a new version without some vehicles."""
     PublishedTrips(warehouse).remove_ids(options.vehicle)
@@ -190,6 +214,9 @@ _COMMANDS = {
     report: ["month", "days", "output", *_REPORT_SETTINGS],
     fetch: ["vehicle", "days", "to"],
     publish: ["days"],
+    revise: ["days"],
+    history: ["vehicle", "days", "to"],
+    audit: [],
     withdraw: ["vehicle"],
     restore: ["version"],
     versions: [],
@@ -254,6 +281,11 @@ def _report_options(options: Namespace) -> ReportOptions:
     )
 
 
+def _requests(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    wanted = [(vehicle, day) for vehicle in options.vehicle for day in options.days.days()]
+    return warehouse.spark.createDataFrame(wanted, "vehicle_id string, date date")
+
+
 def _areas(warehouse: Warehouse) -> AreaIndex:
     stored = area_table(warehouse).read()
     if stored.isEmpty():

@@ -1,7 +1,8 @@
 """The trip, ride and speed tables as one set of numbered versions.
 
 Readers never see new trips beside old rides, and any mistake can be undone. All three tables are
-partitioned by day, so a version costs only the days that it changes.
+partitioned by day, so a version costs only the days that it changes, and jobs for different days
+can run side by side. Files are sorted by vehicle, so a look-up skips most of the fleet.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange, format_day
 from cabflow.functions.clock import day_text
-from cabflow.operators.joins import measured
+from cabflow.operators.joins import join_null_safe, measured
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stored_trips import located_rides, speed_points
+from cabflow.operators.tracks import VEHICLE_DAY
 from cabflow.plans.trips.jobs import in_days
-from cabflow.runtime import working_data
+from cabflow.runtime import store, working_data
 from cabflow.sources import schemas
-from cabflow.sources.versions import Snapshot, VersionedTables
+from cabflow.sources.lookups import skipping_others
+from cabflow.sources.seals import row_hash, seal, seals_by
+from cabflow.sources.versions import Draft, Snapshot, VersionedTables
 from cabflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,21 +61,68 @@ class PublishedTrips(VersionedTables):
         """
         days = sorted(set(days))
         partitions, trips = list(map(format_day, days)), _on_days(trips, days)
-        content = F.sum(_row_hash(trips.columns).cast("decimal(38, 0)"))
+        content = seal(dict(trips.dtypes))["checksum"]
         made_from = partitions, trips.agg(content).first()[0], areas.edition
         span = f" from {days[0]} to {days[-1]}" if days else ""
-        draft = self.draft(f"publish {len(days)} days{span}", made_from)
+        draft = self.draft(f"publish {len(days)} days{span}", made_from, independent=True)
 
-        draft.replace("trip_point", trips, _day(), partitions)
+        _replace_days(draft, "trip_point", trips, partitions)
         yield "trip_point"
-        stored = draft.coming.read("trip_point", partitions)
-        rides = located_rides(stored, areas).select(*schemas.RIDES)
-        draft.replace("od_occupied", rides, _day(), partitions)
-        yield "od_occupied"
-        draft.replace("speed_acc", speed_points(stored), _day(), partitions)
-        yield "speed_acc"
+        for table, rows in _derived(draft.coming.read("trip_point", partitions), areas).items():
+            _replace_days(draft, table, rows, partitions)
+            yield table
         draft.commit()
 
+    def revise_days(self, trips: DataFrame, areas: AreaIndex, days: Iterable[date]) -> Snapshot:
+        """Bring published days in line with corrected trips, such as those after late pings.
+
+        Rides and speeds are derived only for the vehicle-days whose trips differ, and only the days
+        that have such a one are rewritten. If none differs, there is no new version. The other
+        rides keep their area names, so use :meth:`publish_days` after a change of boundaries.
+
+        Args:
+            trips: all trips of the days. A vehicle-day that they lack is removed.
+            days: days that have been published.
+        """
+        days, draft = sorted(set(days)), self.draft("revise vehicle-days", independent=True)
+        before, partitions = draft.base, set(map(format_day, days))
+        if missing := partitions.difference(before.partitions("trip_point")):
+            raise LookupError(f"The day {min(missing)} has not been published")
+        if not days:
+            return before
+        published = before.read("trip_point", partitions)
+        trips = _on_days(trips, days).to(published.schema)
+        with working_data():
+            revised = measured(_differing_vehicle_days(published, trips))
+            touched = sorted(day for (day,) in revised.select("trip_date").distinct().collect())
+            if not touched:
+                return before
+            partitions = list(map(format_day, touched))
+            fresh = store(join_null_safe(_on_days(trips, touched), revised, VEHICLE_DAY, "semi"))
+            for table, rows in {"trip_point": fresh, **_derived(fresh, areas)}.items():
+                kept = join_null_safe(before.read(table, partitions), revised, VEHICLE_DAY, "anti")
+                _replace_days(draft, table, kept.unionByName(rows), partitions)
+        return draft.commit()
+
+    def fetch(self, requests: DataFrame, version: int | None = None) -> dict[str, DataFrame]:
+        """The rows of some vehicle-days in each table, all from one version; by default the latest.
+
+        Only the files of those days are opened, and the pages of other vehicles are skipped.
+
+        Args:
+            requests: any number of exact ``id`` and ``trip_date``. A repeated request adds nothing,
+                and neither does one with a null or without published rows.
+        """
+        snapshot = self.snapshot(version)
+        wanted = measured(requests.select(*VEHICLE_DAY).dropna().distinct())
+        days = [day for (day,) in wanted.select(_day()).distinct().collect()]
+
+        def rows_of(table: str) -> DataFrame:
+            stored = skipping_others(snapshot.read(table, days), "id", wanted)
+            return stored.join(wanted, VEHICLE_DAY, "semi")
+
+        return {table: rows_of(table) for table in snapshot.tables}
+
     def remove_ids(self, ids: DataFrame | Iterable[str]) -> Snapshot:
         """Publish a version without some vehicles. Only the days that have them are rewritten.
 
@@ -84,14 +135,15 @@ class PublishedTrips(VersionedTables):
             listed = F.lit(list(ids)).cast("array<string>")
             ids = self._spark.range(1).select(F.explode(listed).alias("id"))
         draft = self.draft("remove vehicles")
-        before = draft.coming
+        before = draft.base
         with working_data():
             gone = measured(ids.select("id").distinct())
             for table in before.tables:
-                holding = before.read(table).join(gone, "id", "semi").select(_day()).distinct()
+                stored = skipping_others(before.read(table), "id", gone)
+                holding = stored.join(gone, "id", "semi").select(_day()).distinct()
                 if days := [day for (day,) in holding.collect()]:
                     kept = before.read(table, days).join(gone, "id", "anti")
-                    draft.replace(table, kept, _day(), days)
+                    _replace_days(draft, table, kept, days)
         return draft.commit()
 
     def changes(self, since: int, until: int | None = None) -> DataFrame:
@@ -108,7 +160,7 @@ class PublishedTrips(VersionedTables):
         before, after = self.snapshot(since), self.snapshot(until)
         signed = (
             snapshot.read(name, before.not_shared(after, name)).select(
-                F.lit(name), "id", "trip_date", _row_hash(list(state.columns)), F.lit(sign)
+                F.lit(name), "id", "trip_date", row_hash(state.columns), F.lit(sign)
             )
             for snapshot, sign in ((before, -1), (after, 1))
             for name, state in snapshot.tables.items()
@@ -122,6 +174,20 @@ class PublishedTrips(VersionedTables):
             F.sum(F.greatest(-net, F.lit(0))).alias("removed"),
         )
 
+    def daily_totals(self, version: int | None = None) -> DataFrame:
+        """For each table and day with rows, their number, vehicles and control total."""
+        snapshot = self.snapshot(version)
+        stored = (
+            snapshot.read(name).select(F.lit(name), "id", "trip_date", value)
+            for name, value in TABLES.items()
+        )
+        rows = reduce(DataFrame.union, stored).toDF("table_name", "id", "trip_date", "value")
+        return rows.groupBy("table_name", "trip_date").agg(
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("id").alias("vehicles"),
+            F.sum("value").alias("total"),
+        )
+
     def summary(self) -> DataFrame:
         """For each version and table, its rows, vehicles, days and control total as read back."""
         versions = self.versions()
@@ -156,9 +222,20 @@ def _day() -> Column:
     return day_text(F.col("trip_date"))
 
 
-def _row_hash(columns: list[str]) -> Column:
-    """The hash skips nulls, so it also has to be told where they are."""
-    return F.xxhash64(*columns, *map(F.isnull, columns))
+def _derived(trips: DataFrame, areas: AreaIndex) -> dict[str, DataFrame]:
+    rides = located_rides(trips, areas).select(*schemas.RIDES)
+    return {"od_occupied": rides, "speed_acc": speed_points(trips)}
+
+
+def _replace_days(draft: Draft, table: str, rows: DataFrame, partitions: Iterable[str]) -> None:
+    draft.replace(table, rows, _day(), partitions, clustered_by=["id"])
+
+
+def _differing_vehicle_days(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The vehicle-days whose seal only one of two tables has. No episode is shuffled."""
+    seals = [seals_by(side, dict(old.dtypes), *VEHICLE_DAY) for side in (old, new)]
+    met = seals[0].union(seals[1]).groupBy(*seals[0].columns).count()
+    return met.where(F.col("count") == 1).select(*VEHICLE_DAY).distinct()
 
 
 def _on_days(trips: DataFrame, days: list[date]) -> DataFrame:

@@ -6,14 +6,16 @@ Those that store tables use the given warehouse, or a new one in the cluster's s
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from functools import reduce
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.dates import DateRange
+from cabflow.dates import DateRange, format_day
 from cabflow.operators.stays import StayRule
+from cabflow.plans.archive.repair import compact_trips, compacted_tables
 from cabflow.plans.inputs import area_index, pings, trips
 from cabflow.plans.trips import jobs, run_log, segments
 from cabflow.plans.trips.publishing import PublishedTrips
@@ -148,6 +150,42 @@ def version_changes(
     return reduce(DataFrame.union, steps)
 
 
+@entry_point
+def audit_table_versions(
+    spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Check that what each published version wrote to each table is still there, row for row.
+
+    A warehouse without versions first gets those of :func:`publish_table_versions`.
+    """
+    warehouse = warehouse or Warehouse.new(spark)
+    published = PublishedTrips(warehouse)
+    if not published.versions():
+        _four_versions(dataset, warehouse)
+    version = F.array_min("versions").alias("version")
+    return published.audit().select(version, "*").drop("write", "versions")
+
+
+@entry_point
+def publish_archive_repairs(
+    spark: SparkSession, dataset: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Take what reruns repeated or contradicted out of the published trips, rides and speeds.
+
+    Days that are not published yet first appear as the archive has them, so that the repair can be
+    undone. It then redoes only the damaged vehicle-days. The result is each table's daily totals.
+    """
+    warehouse = warehouse or Warehouse.new(spark)
+    archive, areas = trips(spark, dataset), area_index(spark, dataset)
+    published, days = PublishedTrips(warehouse), _days_of(archive)
+    known = published.snapshot().folders("trip_point")
+    if (new := [day for day in days if format_day(day) not in known]) or not known:
+        published.publish_days(archive, areas, new)
+    compact_trips(archive, warehouse)
+    clean, _ = compacted_tables(warehouse, archive)
+    return published.daily_totals(published.revise_days(clean.read(), areas, days).version)
+
+
 @entry_point
 def run_stats_by_config(
     spark: SparkSession, dataset: str, configs: Sequence[run_log.Config] = COMPARED_CONFIGS
@@ -156,10 +194,13 @@ def run_stats_by_config(
     return run_log.run_stats_by_config(read_table(spark, dataset, "run_stats"), configs)
 
 
+def _days_of(archive: DataFrame) -> list[date]:
+    return sorted(day for (day,) in archive.select("trip_date").distinct().collect())
+
+
 def _four_versions(dataset: str, warehouse: Warehouse) -> PublishedTrips:
     archive, areas = trips(warehouse.spark, dataset), area_index(warehouse.spark, dataset)
-    days = sorted(day for (day,) in archive.select("trip_date").distinct().collect())
-    published = PublishedTrips(warehouse)
+    published, days = PublishedTrips(warehouse), _days_of(archive)
     published.publish_days(archive, areas, days[:-1])
     next(published.publish_in_steps(archive, areas, days[-1:]))
     complete = published.publish_days(archive, areas, days[-1:])

@@ -14,7 +14,11 @@ from cabflow.plans import monthly_report
 from cabflow.plans.inputs import CAPITAL
 from cabflow.plans.monthly_report import MonthlyReports, ReportOptions, refresh_reports
 from cabflow.plans.trips.publishing import TABLES, PublishedTrips
-from cabflow.plans.trips.queries import publish_table_versions, version_changes
+from cabflow.plans.trips.queries import (
+    audit_table_versions,
+    publish_table_versions,
+    version_changes,
+)
 from cabflow.sources.versions import ConflictError, VersionedTables
 from tests import made_up
 from tests.compare import assert_same_rows, defined_result, run_sql
@@ -52,6 +56,8 @@ def test_four_versions_hold_what_the_definition_says(spark, small, warehouse):
     assert_same_rows(current.read("speed_acc").toArrow(), defined_result(small, "speed_points"))
     changes = version_changes(spark, small, warehouse)
     assert_same_rows(changes.toArrow(), defined_result(small, "version_changes"))
+    audit = audit_table_versions(spark, small, warehouse)
+    assert_same_rows(audit.toArrow(), defined_result(small, "version_writes"))
 
 
 def test_an_empty_archive_gives_four_empty_versions(spark, tmp_path):
@@ -59,6 +65,7 @@ def test_an_empty_archive_gives_four_empty_versions(spark, tmp_path):
     summary = publish_table_versions(spark, dataset)
     assert_same_rows(summary.toArrow(), defined_result(dataset, "table_versions"))
     assert version_changes(spark, dataset).isEmpty()
+    assert audit_table_versions(spark, dataset).isEmpty()
 
 
 def test_readers_see_nothing_of_a_version_until_it_is_whole(spark, areas, warehouse):
