@@ -5,9 +5,10 @@ from dataclasses import replace
 
 import numpy as np
 
-from cabflow.llm import queries
+from cabflow.llm import crowds, queries
 from cabflow.llm.descent import Descent, NeighbourSearch
 from cabflow.llm.embeddings import Audit, vector_groups
+from cabflow.runtime import store
 from tests.llm.made_up import in_order, write_table
 
 VECTOR = "vec_id bigint, embedding array<double>"
@@ -53,6 +54,29 @@ def test_pairs_chains_crowds_and_odd_rows_equal_brute_force(spark, tmp_path):
     assert in_order(row[:4] for row in found) == in_order(expected)
 
 
+def test_four_times_the_crowds_cost_far_less_than_sixteen_times_the_work(spark, monkeypatch):
+    def comparisons(groups: int) -> int:
+        def counting(balls, others):
+            compared.add(len(balls) * len(others))
+            return in_reach(balls, others)
+
+        random, compared = np.random.default_rng(groups), spark.sparkContext.accumulator(0)
+        monkeypatch.setattr(crowds, "_in_reach", counting)
+        planted = [around(random, 60, 0.02, size=64) for _ in range(groups)]
+        vectors = np.vstack([*planted, random.normal(size=(140 * groups, 64))])
+        rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR, verifySchema=False)
+        component = f"if(vec_id < {60 * groups}, vec_id - vec_id % 60, vec_id) component"
+        nodes = store(rows.selectExpr("vec_id node", "embedding vector", "node lottery", component))
+        leaves = NeighbourSearch(nodes, len(vectors), 0.95, Descent()).leaves(0)
+        crowded = nodes.where(f"node < {60 * groups}").select("node")
+        crowds.complete_crowds(nodes, crowded, leaves, 0.95, tile=1024)
+        return compared.value
+
+    in_reach = crowds._in_reach
+    few, many = comparisons(20), comparisons(80)
+    assert 0 < many < 8 * few
+
+
 def test_descent_finds_links_that_the_leaves_missed(spark):
     vectors = np.random.default_rng(2).normal(size=(300, 3))
     nodes = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTOR).toDF("node", "vector")
