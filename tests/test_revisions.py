@@ -1,11 +1,14 @@
 """Correcting and fetching single vehicle-days of the published tables."""
 
 from datetime import timedelta
+from itertools import product
 
 import pytest
 
 from cabflow import cli
 from cabflow.operators.regions import AreaIndex
+from cabflow.plans.archive.upgrade import migrate_point_lists
+from cabflow.plans.ingest.areas import area_table
 from cabflow.plans.trips import publishing
 from cabflow.plans.trips.publishing import TABLES, PublishedTrips
 from cabflow.plans.trips.queries import publish_archive_repairs
@@ -66,6 +69,23 @@ def test_only_the_vehicle_days_that_differ_are_redone(spark, areas, warehouse, m
         published.revise_days(new, areas, [DAY - timedelta(1)])
 
 
+def test_the_command_publishes_a_correction_of_the_trip_table(spark, areas, warehouse):
+    def store_trips(path):
+        rows = frame(spark, "trip_archive", [move(0, PATH, id="a"), move(0, path, id="b")])
+        migrate_point_lists(rows, warehouse)
+
+    sides = product(("min", "max"), ("lon", "lat"))
+    box = (f"array_{end}(flatten(rings).{axis}) AS {end}_{axis}" for end, axis in sides)
+    area_table(warehouse).replace(frame(spark, "admin_areas", made_up.AREAS).selectExpr("*", *box))
+    published = PublishedTrips(warehouse)
+    store_trips(PATH)
+    published.publish_days(warehouse.trips.read(), areas, [DAY])
+    store_trips([*PATH, (13.73, 100.6)])
+    cli.main(["revise", warehouse.folder, "--days", "20230131", "20230131"])
+    speeds = (published.snapshot(n).read("speed_acc").collect() for n in published.versions())
+    assert [sorted(row.id for row in rows) for rows in speeds] == [["a", "b"], ["a", "b", "b"]]
+
+
 def test_a_look_up_skips_the_fleet_and_follows_one_version(spark, areas, warehouse, tmp_path):
     fleet = frame(spark, "trip_archive", [move(0, PATH, id=str(n)) for n in range(8000)])
     published = PublishedTrips(warehouse)
