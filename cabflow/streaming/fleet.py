@@ -14,7 +14,7 @@ from cabflow.operators.tracks import is_usable, is_vacant
 from cabflow.runtime import materialize
 from cabflow.sources.tables import Layout, day_partitions
 from cabflow.sources.warehouse import Warehouse
-from cabflow.streaming.jobs import LiveJob, folding, upserting
+from cabflow.streaming.jobs import LiveJob, folding, hourly_parts, upserting
 
 SHIFT_COLUMNS = {
     "vehicle_id": "string",
@@ -65,19 +65,21 @@ def district_speeds(
             .agg(F.count("*").alias("pings"), F.sum(speed).alias("sum"), F.max(speed).alias("max"))
         )
 
-    def totals_of(sums: DataFrame) -> DataFrame:
+    def merged(sums: DataFrame) -> DataFrame:
         return sums.groupBy(*keys).agg(
-            F.sum("pings").alias("pings"),
-            (F.sum("sum") / F.sum("pings")).alias("mean_speed"),
-            F.max("max").alias("max_speed"),
+            F.sum("pings").alias("pings"), F.sum("sum").alias("sum"), F.max("max").alias("max")
         )
 
+    def totals_of(sums: DataFrame) -> DataFrame:
+        mean_speed = (F.col("sum") / F.col("pings")).alias("mean_speed")
+        return sums.select(*keys, "pings", mean_speed, F.col("max").alias("max_speed"))
+
     speeds = pings.where(moving).select("date_time", "lat", "lon", speed)
-    by_batch = Layout.hourly(dict(sums_of(speeds).dtypes), "window_start", "batch")
+    by_hour = hourly_parts(sums_of(speeds), "window_start")
     by_day = Layout.daily(dict(totals_of(sums_of(speeds)).dtypes), "window_start")
-    batch_sums = warehouse.side_table("district_speed_sums", by_batch)
+    batch_sums = warehouse.side_table("district_speed_sums", by_hour)
     table = warehouse.side_table("district_speeds", by_day)
-    store = folding(sums_of, batch_sums, totals_of, table, keys)
+    store = folding(sums_of, batch_sums, merged, totals_of, table, keys)
     return LiveJob.of("district_speeds", speeds, store, warehouse, table)
 
 
@@ -87,6 +89,7 @@ def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minu
     Distinct counts cannot be added up. Each batch therefore stores which taxis it saw in which
     window, and the hours that it touches are counted again from those sightings.
     """
+    states = ("running", "vacant")
 
     def sightings_of(rows: DataFrame) -> DataFrame:
         start = F.window("date_time", length)["start"].alias("window_start")
@@ -96,22 +99,23 @@ def fleet_windows(pings: DataFrame, warehouse: Warehouse, length: str = "15 minu
             F.bool_or(is_vacant(F.col("for_hire_light"))).alias("vacant"),
         )
 
-    def totals_of(seen: DataFrame) -> DataFrame:
-        states = ("running", "vacant")
-        per_taxi = seen.groupBy("window_start", "vehicle_id").agg(
+    def merged(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("window_start", "vehicle_id").agg(
             F.sum("pings").alias("pings"), *(F.bool_or(state).alias(state) for state in states)
         )
+
+    def totals_of(per_taxi: DataFrame) -> DataFrame:
         return per_taxi.groupBy("window_start").agg(
             F.sum("pings").alias("pings"),
             F.count("*").alias("vehicles"),
             *(F.count_if(state).alias(f"{state}_vehicles") for state in states),
         )
 
-    by_batch = Layout.hourly(dict(sightings_of(pings).dtypes), "window_start", "batch")
+    by_hour = hourly_parts(sightings_of(pings), "window_start")
     by_day = Layout.daily(dict(totals_of(sightings_of(pings)).dtypes), "window_start")
-    sightings = warehouse.side_table("sightings", by_batch)
+    sightings = warehouse.side_table("sightings", by_hour)
     table = warehouse.side_table("fleet_windows", by_day)
-    store = folding(sightings_of, sightings, totals_of, table, ["window_start"])
+    store = folding(sightings_of, sightings, merged, totals_of, table, ["window_start"])
     named = pings.where(F.col("vehicle_id").isNotNull())
     return LiveJob.of("fleet_windows", named, store, warehouse, table)
 

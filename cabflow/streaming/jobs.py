@@ -11,9 +11,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cabflow.runtime import materialize, working_data
 from cabflow.sources.schemas import ddl
-from cabflow.sources.tables import Table
+from cabflow.sources.tables import Layout, Table
 from cabflow.sources.warehouse import Warehouse
 
+# The number under which the rows of finished batches are kept. No batch has it.
+_MERGED = -1
+
 
 @dataclass(frozen=True)
 class LiveJob:
@@ -55,24 +58,45 @@ def upserting(table: Table, keys: Sequence[str]) -> Callable[[DataFrame, int], N
     return lambda changed, _: table.upsert(changed, keys)
 
 
+def hourly_parts(condensed: DataFrame, time: str) -> Layout:
+    """The layout in which :func:`folding` keeps such rows, by the hour of column ``time``."""
+    return Layout.hourly(dict(condensed.dtypes) | {"batch": "bigint"}, time)
+
+
 def folding(
     condense: Callable[[DataFrame], DataFrame],
     parts: Table,
-    combine: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+    finish: Callable[[DataFrame], DataFrame],
     totals: Table,
     keys: Sequence[str],
 ) -> Callable[[DataFrame, int], None]:
     """The sink for totals per time window that need no state store, however late a row comes.
 
-    Each batch is condensed into ``parts``, which has folders by hour and ``batch``, so a batch that
-    comes again replaces itself. The hours that it touches are then combined into ``totals``.
+    Each batch is condensed into ``parts``, a table of :func:`hourly_parts`. In the hours that it
+    touches, its rows stay apart, so that it replaces itself if it comes again. Those of all earlier
+    batches are merged. So an hour has one folder and at most two rows per key, after any number of
+    batches, and its ``totals`` are computed from those.
+
+    Args:
+        merge: turns the condensed rows of several batches into those of a single one.
+        finish: turns merged rows into totals.
     """
 
     def store(arrived: DataFrame, batch: int) -> None:
-        condensed = materialize(condense(arrived))
-        hours = parts.partitions_of(condensed, depth=3)
-        parts.replace(condensed.withColumn("batch", F.lit(batch)))
-        totals.upsert(combine(parts.read(hours)), keys)
+        condensed = materialize(condense(arrived).withColumn("batch", F.lit(batch)))
+        hours = parts.partitions_of(condensed)
+
+        def with_earlier(stored: DataFrame) -> DataFrame:
+            earlier = merge(stored.where(F.col("batch") != batch))
+            return earlier.withColumn("batch", F.lit(_MERGED)).unionByName(condensed)
+
+        parts.recover()
+        if parts.partitions(hours):
+            parts.rewrite(hours, with_earlier)
+        else:
+            parts.replace(condensed)
+        totals.upsert(finish(merge(parts.read(hours))), keys)
 
     return store
 

@@ -246,3 +246,15 @@ def test_rides_are_counted_or_set_aside(feed, areas):
     assert matrix.collect() == [("202301", CAPITAL, "Centre", "", "", 2, 5, 4)]
     uncounted = feed(trips.uncounted_rides, "trip_archive", [ride, damaged])
     assert [row.asDict() for row in uncounted.collect()] == [damaged]
+
+
+def test_an_hour_stays_small_however_many_batches_touch_it(spark, feed, warehouse):
+    batches = [[ping(n), ping(n, light=n % 2, vehicle_id="b", engine_acc=0)] for n in range(4)]
+    batches[1].append(ping(70))
+    windows = feed(fleet.fleet_windows, "probe_data", *batches[:2], [], *batches[2:])
+    assert sorted(windows.collect()) == [(at(0), 8, 2, 1, 2), (at(60), 1, 1, 1, 1)]
+
+    (hour,) = Path(warehouse.folder).rglob("sightings/*/*/partition_hour=0")
+    assert len(list(hour.rglob("*.parquet"))) == 1
+    kept = spark.read.parquet(str(hour)).select("vehicle_id", "pings").collect()
+    assert sorted(kept) == [("a", 1), ("a", 3), ("b", 1), ("b", 3)]
