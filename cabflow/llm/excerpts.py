@@ -105,10 +105,10 @@ def substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
     count = len(data) - size + 1
     words = np.ndarray(len(data), "<u8", data.tobytes() + bytes(7), strides=1)
     words = words << np.uint64(8 * max(8 - size, 0))
-    hashes = np.full(count, size, np.uint64)
-    for at in [*range(0, size - 8, 8), max(size - 8, 0)]:
+    words ^= words >> np.uint64(29)
+    hashes = words[max(size - 8, 0) :][:count] * _ODD_MULTIPLIER
+    for at in range(0, size - 8, 8):
         hashes ^= words[at : at + count]
-        hashes ^= hashes >> np.uint64(32)
         hashes *= _ODD_MULTIPLIER
     return hashes.view(np.int64)
 

@@ -15,12 +15,16 @@ and Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Me
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from cabflow.llm.spill import Spill, SuffixQueue
 
+# The most symbols of a stretch between two valleys that is spelled out for sorting.
+_WIDEST_TUPLE = 16
+
 
 class Sorted(NamedTuple):
     """Suffixes in order, and how many symbols each has in common with the one before."""
@@ -52,8 +56,8 @@ class _Level:
         self.falling, self.rising, self.dips = (self._zeros(alphabet) for _ in range(3))
         one = self.index(1)
         for part in spill.blocks(len(text)):
-            np.add.at(self.falling, text[part][self.slope[part] < 0], one)
-            np.add.at(self.rising, text[part][self.slope[part] > 0], one)
+            np.add.at(self.falling, text[part].compress(self.slope[part] < 0), one)
+            np.add.at(self.rising, text[part].compress(self.slope[part] > 0), one)
             np.add.at(self.dips, text[self._valleys_in(part)], one)
         found = map(self._valleys_in, spill.blocks(len(text)))
         self.valleys = spill.joined(found, int(self.dips.sum()), self.index)
@@ -95,19 +99,20 @@ class _Level:
         return slope
 
     def _valleys_in(self, part: slice) -> np.ndarray:
-        return self._only_valleys(np.arange(part.start, part.stop))
+        first = max(part.start, 1)
+        falls = self.slope[first - 1 : part.stop] < 0
+        return first + np.flatnonzero(falls[:-1] & ~falls[1:])
 
     def _only_valleys(self, positions: np.ndarray) -> np.ndarray:
-        return positions[(self.slope[positions] >= 0) & (self.slope[positions - 1] < 0)]
+        rising = positions.compress(self.slope.take(positions) >= 0)
+        return rising.compress(self.slope.take(rising - 1) < 0)
 
     def _name_stretches(self) -> tuple[np.ndarray, int]:
         """The rank of each stretch from one valley to the next, and how many ranks there are."""
         count, blocks = len(self.valleys), self.spill.blocks
-        rough = self.induce(Sorted(self.valleys, None)).positions
-        found = (self._only_valleys(rough[part]) for part in blocks(len(rough)))
-        ordered = self.spill.joined(found, count, self.index)
+        ordered = self.spill.joined(self._valleys_by_stretch(), count, self.index)
         # No two valleys are neighbours, so half of a position identifies one.
-        numbers, names, name = self._zeros(len(rough) // 2 + 1), self._zeros(count), 0
+        numbers, names, name = self._zeros(len(self.text) // 2 + 1), self._zeros(count), 0
         for part in blocks(count):
             numbers[self.valleys[part] // 2] = np.arange(part.start, part.stop)
         for part in blocks(count, 1):
@@ -119,6 +124,29 @@ class _Level:
             names[number[1:]], name = ranks, int(ranks[-1])
         return names, name + 1
 
+    def _valleys_by_stretch(self) -> Iterator[np.ndarray]:
+        """The valleys in the order of their stretches, in which the longer of two alike is first.
+
+        Short stretches are sorted as tuples. Long ones would make those wide, and are induced.
+        """
+        valleys, count, blocks = self.valleys, len(self.valleys), self.spill.blocks
+        gaps = ((valleys[part] - valleys[_before(part)]).max() for part in blocks(count, 1))
+        width = int(max(gaps, default=0)) + 1
+        if width > _WIDEST_TUPLE:
+            rough = self.induce(Sorted(valleys, None)).positions
+            return (self._only_valleys(rough[part]) for part in blocks(len(rough)))
+
+        big_endian = np.dtype(self.index).newbyteorder(">")
+        tuples = self.spill.zeros(count * (width + 1), big_endian).reshape(count, width + 1)
+        for part in blocks(count):
+            ends = valleys.take(np.arange(part.start, part.stop) + 1, mode="clip")
+            for step in range(width):
+                symbols = self.text.take(valleys[part] + step, mode="clip")
+                tuples[part, step] = np.where(ends - valleys[part] < step, self.alphabet, symbols)
+            tuples[part, width] = valleys[part]
+        tuples.ravel().view(f"S{tuples.strides[0]}").sort()
+        return (tuples[part, width] for part in blocks(count))
+
     def _match(
         self, a: np.ndarray, b: np.ndarray, known: np.ndarray, limit: np.ndarray | None = None
     ) -> np.ndarray:
@@ -137,11 +165,11 @@ class _Level:
         positions = self._zeros(count)
         common = None if scanned.common is None else self._zeros(count + 1)
         for part in self.spill.blocks(len(scanned.positions) - 1, 1):
-            wanted = self.slope[scanned.positions[part]] < 0
+            wanted = self.slope.take(scanned.positions[part]) < 0
             into = slice(filled, filled := filled + np.count_nonzero(wanted))
-            positions[into] = scanned.positions[part][wanted]
+            positions[into] = scanned.positions[part].compress(wanted)
             if common is not None:
-                common[into] = scanned.common[part][wanted]
+                common[into] = scanned.common[part].compress(wanted)
         return Sorted(positions[::-1], None if common is None else common[:0:-1])
 
     def _scan(self, seeds: Sorted, upwards: bool) -> Sorted:
@@ -163,8 +191,9 @@ class _Level:
                 done = slice(done.stop, done.stop + len(positions))
                 out.positions[done] = positions
                 earlier = positions - 1
-                sources = (slope[earlier] < 0 if upwards else slope[earlier] > 0).nonzero()[0]
-                claim = _Claim.of(text[earlier[sources]], next_induced)
+                slopes = slope.take(earlier)
+                sources = (slopes < 0 if upwards else slopes > 0).nonzero()[0]
+                claim = _Claim.of(text.take(earlier[sources]), next_induced)
                 sources = sources[claim.order]
                 if tracked:
                     self._close_seams(positions, out.positions[_before(done)], common)
@@ -188,9 +217,10 @@ class _Level:
     def _close_seams(self, positions: np.ndarray, before: np.ndarray, common: np.ndarray) -> None:
         """Where a falling and a rising suffix of one symbol meet, they share the shorter run."""
         unknown = (common == 0).nonzero()[0]
-        a, b = positions[unknown], before[unknown]
-        shorter = np.minimum(abs(self.slope[a]), abs(self.slope[b]))
-        common[unknown] = shorter * (self.text[a] == self.text[b])
+        seams = unknown[self.text.take(positions[unknown]) == self.text.take(before[unknown])]
+        if len(seams):
+            runs = (abs(self.slope[side[seams]]) for side in (positions, before))
+            common[seams] = np.minimum(*runs)
 
     def _zeros(self, size: int) -> np.ndarray:
         return self.spill.zeros(size, self.index)

@@ -59,6 +59,20 @@ class _Words(NamedTuple):
     symbols: np.ndarray
 
 
+class _Groups(NamedTuple):
+    """Sorted suffixes, numbered by the ``group`` within which they may have equal windows.
+
+    Each has the bytes in ``common`` with the one before, its ``place``, the heads at which a window
+    ``begins``, and the word ``before`` it, backwards.
+    """
+
+    group: np.ndarray
+    common: np.ndarray
+    place: np.ndarray
+    begins: np.ndarray
+    before: np.ndarray
+
+
 def search_shard(
     batches: Iterator[pa.RecordBatch], window: int, anchor_bytes: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
@@ -144,7 +158,7 @@ def _spell(
         scattered = spare * stride % count + np.arange(len(starts))[::-1] * stride
         words.symbols[part][layout.bounds[1:] - 1] = scattered % count
         filled = np.delete(np.arange(len(shift)), layout.bounds[1:] - 1)
-        values = padded.view(np.uint64).reshape(len(shift), -1)[filled]
+        values = padded.view(np.uint64).reshape(len(shift), -1).take(filled, axis=0)
         yield np.rec.fromarrays([values, part.start + filled], _entry(word))
 
 
@@ -157,19 +171,18 @@ def _covered(starts: np.ndarray, sizes: np.ndarray, total: int) -> np.ndarray:
 def _rank(entries: np.ndarray, symbols: np.ndarray, spill: Spill) -> np.ndarray:
     """Give the entries the remaining symbols in the order of their bytes; return those of each."""
     entries.view(f"S{entries.itemsize}").sort()
-    values, blocks = entries["value"], spill.blocks(len(entries))
-    taken = len(symbols) - len(entries)
-
-    def is_new(part: slice) -> np.ndarray:
-        at = np.arange(part.start, part.stop)
-        return (at == 0) | (values[part] != values[at - 1]).any(axis=1)
-
-    different = sum(np.count_nonzero(is_new(part)) for part in blocks)
-    alphabet = _rows_of_bytes(taken + different, 8 * values.shape[1], spill)
-    for part in blocks:
-        ranks = taken - 1 + np.cumsum(is_new(part))
+    values, taken = entries["value"], len(symbols) - len(entries)
+    is_new = spill.zeros(len(entries), bool)
+    is_new[0] = True
+    for part in spill.blocks(len(entries), 1):
+        for column in values[part.start - 1 : part.stop].T:
+            is_new[part] |= column[1:] != column[:-1]
+
+    alphabet = _rows_of_bytes(taken + np.count_nonzero(is_new), 8 * values.shape[1], spill)
+    for part in spill.blocks(len(entries)):
+        ranks = taken - 1 + np.cumsum(is_new[part])
+        alphabet.view(np.uint64)[taken : ranks[-1] + 1] = values[part].compress(is_new[part], 0)
         symbols[entries["position"][part]], taken = ranks, ranks[-1] + 1
-        alphabet.view(np.uint64)[ranks] = values[part]
     return alphabet
 
 
@@ -186,7 +199,7 @@ def _whole_groups(
         equal = word * shared.astype(np.int64)
         near = np.flatnonzero(equal > window - 2 * word)
         differing = (words.symbols[pairs[near + n] + shared[near]] for n in (0, 1))
-        equal[near] += _equal_bytes(*(alphabet[symbols] for symbols in differing))
+        equal[near] += _equal_bytes(*(alphabet.take(symbols, axis=0) for symbols in differing))
         positions, common = np.append(positions, pairs[1:]), np.append(common, equal)
         last_group = np.flatnonzero(common <= window - word)[-1]
         yield positions[:last_group], common[:last_group]
@@ -196,7 +209,9 @@ def _whole_groups(
 
 def _equal_bytes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """With how many equal bytes each pair of words begins."""
-    return np.column_stack([a != b, np.ones(len(a), bool)]).argmax(axis=1)
+    differs = a != b
+    first = differs.argmax(axis=1)
+    return np.where((first > 0) | differs[:, 0], first, a.shape[1])
 
 
 def _mark(
@@ -209,29 +224,76 @@ def _mark(
 ) -> None:
     """Set the bits in ``repeated`` of all windows that equal an earlier one, as in ``heads``.
 
+    Most of them repeat the earliest suffix of their group, which one pass finds for all heads at
+    once. None of those is a first occurrence, so the others need only be held against each other.
+    """
+    least = window - alphabet.shape[1]
+    begins = words.heads.take(positions, axis=0)
+    for find in (_repeats_of_earliest, _repeats_of_any):
+        grouped, common = _still_grouped(common, begins.any(axis=1), least)
+        if not len(grouped):
+            return
+        positions, begins = positions[grouped], begins.take(grouped, axis=0)
+        before = alphabet.take(words.symbols[positions - 1], axis=0)[:, ::-1].copy()
+        group = np.cumsum(common <= least) - 1
+        again = find(_Groups(group, common, words.place[positions], begins, before), window)
+        repeated[positions] |= again
+        begins = begins & ~again
+
+
+def _still_grouped(
+    common: np.ndarray, chosen: np.ndarray, least: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen suffixes that share over ``least`` bytes with another, and their common bytes."""
+    at = np.flatnonzero(chosen)
+    common = np.minimum.reduceat(np.append(common, 0), np.append(0, at + 1))[:-1]
+    close = common > least
+    grouped = close | np.roll(close, -1)
+    return at[grouped], common[grouped]
+
+
+def _repeats_of_earliest(groups: _Groups, window: int) -> np.ndarray:
+    """The heads at which each suffix has the same window as the earliest of its group."""
+    group, common, place, begins, before = groups
+    serial, word = np.arange(len(group)), before.shape[1]
+    first_places = np.minimum.reduceat(place, np.flatnonzero(np.diff(group, prepend=-1)))
+    earliest = np.flatnonzero(place == first_places[group])[group]
+
+    # Running minima of the common bytes, from the earliest outwards; ``apart`` restarts them.
+    apart = group * (window + 1)
+    up = np.minimum.accumulate(np.where(serial > earliest, common, window) - apart) + apart
+    down = np.where(serial < earliest, np.roll(common, -1), window) + apart
+    shared = np.minimum(up, np.minimum.accumulate(down[::-1])[::-1] - apart)
+
+    shortest = np.where(serial == earliest, word, window - shared)
+    longest = _equal_bytes(before, before.take(earliest, axis=0))
+    below = np.packbits(np.arange(word)[::-1] < np.arange(word + 2)[:, None], axis=1)
+    fitting = below.take(longest + 1, axis=0) & ~below.take(shortest, axis=0)
+    return fitting & begins & begins.take(earliest, axis=0)
+
+
+def _repeats_of_any(groups: _Groups, window: int) -> np.ndarray:
+    """The heads at which each suffix has the same window as some earlier one.
+
     Equal heads lie together once the words before the suffixes are sorted backwards. So equal
     windows are those that share a run in that order, and a run in the suffix array.
     """
-    word = alphabet.shape[1]
-    close = common > window - word
-    grouped = close | np.roll(close, -1)
-    positions, common, group = positions[grouped], common[grouped], np.cumsum(~close)[grouped]
-    before = alphabet[words.symbols[positions - 1]][:, ::-1].copy()
+    group, common, place, begins, before = groups
+    word = before.shape[1]
     backwards = np.argsort(before.view(f"S{word}").ravel())
     common_before = _equal_bytes(before[backwards], before[np.roll(backwards, 1)])
 
-    by_place = np.lexsort((words.place[positions], group))
+    by_place = np.lexsort((place, group))
     by_head = np.argsort(backwards)[by_place]
-    begins = words.heads[positions[by_place]].T.copy()
-    again = np.zeros_like(begins)
+    begins, again = begins[by_place].T.copy(), np.zeros_like(begins)
     for head in range(word):
         byte, bit = -1 - head // 8, 1 << head % 8
         members = np.flatnonzero(begins[byte] & bit != 0)
         same_rest = np.cumsum(common < window - head)[by_place[members]]
-        content = same_rest * len(positions) + np.cumsum(common_before < head)[by_head[members]]
+        content = same_rest * len(group) + np.cumsum(common_before < head)[by_head[members]]
         order = np.argsort(content, kind="stable")
-        again[byte][members[order[1:].compress(np.diff(content[order]) == 0)]] |= bit
-    repeated[positions[by_place]] = again.T
+        again[by_place[members[order[1:].compress(np.diff(content[order]) == 0)]], byte] |= bit
+    return again
 
 
 def _spans(layout: _Layout, repeated: np.ndarray, window: int, word: int) -> pa.RecordBatch:

@@ -53,6 +53,15 @@ def test_suffixes_and_common_prefixes_equal_brute_force(symbols, times, spill):
     assert (found.positions.tolist(), found.common.tolist()) == (order, [0, *common])
 
 
+@pytest.mark.parametrize("longest_run", [1, 3, 30])
+def test_short_and_long_stretches_between_valleys_sort_alike(longest_run):
+    pick = random.Random(longest_run)
+    runs = [[pick.randint(1, 3)] * pick.randint(1, longest_run) for _ in range(12)]
+    text = [symbol for run in pick.choices(runs, k=20) * 3 for symbol in [*run, 4, 1]] + [0]
+    found = sort_suffixes(np.array(text, np.int32), 5, Spill(memory_bytes=64, block=16))
+    assert found.positions.tolist() == sorted(range(len(text)), key=lambda start: text[start:])
+
+
 def test_a_text_larger_than_the_memory_it_is_given():
     text = np.append(np.random.default_rng(0).integers(1, 4, 200_000), 0).astype(np.int32)
     tracemalloc.start()
