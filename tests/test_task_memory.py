@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
 from cabflow.operators.regions import AreaIndex
-from cabflow.plans.trips import jobs
+from cabflow.plans.trips import jobs, refresh
 from tests.made_up import AREAS, DAY, frame, ping
 
 MOST_BYTES = 16 << 20
@@ -59,3 +59,9 @@ def areas(spark):
 def test_a_counted_run(fleet, areas, warehouse):
     counts = jobs.store_and_count_trips(fleet, areas, warehouse, DateRange(DAY, DAY))
     assert counts == (TAXIS * MINUTES, TAXIS * 19, 1)
+
+
+def test_refreshing_every_vehicle_day(fleet, areas, warehouse):
+    warehouse.pings.replace(fleet.withColumn("delivery", F.lit("late")))
+    refresh.recompute_trips(warehouse, refresh.TouchedDays(fleet), areas)
+    assert warehouse.trips.read().count() == TAXIS * 19
