@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
 from cabflow.operators.regions import AreaIndex
-from cabflow.plans.trips import jobs, refresh
+from cabflow.plans.trips import jobs, refresh, segments
 from tests.made_up import AREAS, DAY, frame, ping
 
 MOST_BYTES = 16 << 20
@@ -65,3 +65,8 @@ def test_refreshing_every_vehicle_day(fleet, areas, warehouse):
     warehouse.pings.replace(fleet.withColumn("delivery", F.lit("late")))
     refresh.recompute_trips(warehouse, refresh.TouchedDays(fleet), areas)
     assert warehouse.trips.read().count() == TAXIS * 19
+
+
+def test_labelling_pings(fleet):
+    labels = segments.ping_stay_labels(fleet).groupBy("stay_number").count()
+    assert dict(labels.collect()) == dict.fromkeys(range(1, 11), TAXIS * 50)
