@@ -44,9 +44,9 @@ EPISODE = {
     "step_to": "int",
 }
 
-# How many of a day's episodes are final, the time from which its other ones can be found anew, and
-# the time of the last ping that has a bearing on this.
-RESTART = {"final_episodes": "int", "restart_second": "int", "settled_second": "int"}
+# Whether a restart follows an episode at all. If one does at once: the time from which the day's
+# other episodes can be found anew, and that of the last ping that has a bearing on this; else -1.
+RESTART = {"is_final": "boolean", "restart_second": "int", "settled_second": "int"}
 
 # The move under way: where its clock, its point list and its steps begin, and the stay to come.
 _OPEN_MOVE = ("start_index", "list_from", "step_from", "next_stay")
@@ -93,16 +93,21 @@ def find_episodes(pieces: Pieces, rule: StayRule) -> Records:
 
 
 def find_restarts(pieces: Pieces, rule: StayRule) -> Records:
-    """Every :data:`RESTART` of some whole days.
+    """:func:`find_episodes`, with the :data:`RESTART` of each. Days that were cut have none.
 
-    The pings from there on give the day's remaining episodes when taken as a day of their own. That
+    The pings from a restart on give the remaining episodes when taken as a day of their own. That
     is so where a move ends on an anchor that is alone in its second, every earlier stay was entered
     once, and what follows is a stay of over two pings or a new move that has left the anchor
     without staying. Nothing after the anchor's segment and its exit bears on that, so it remains so
     whatever pings are added after ``settled_second``.
     """
-    segments = find_segments(pieces, rule.max_distance)
     episodes = find_episodes(pieces, rule)
+    restart, settled = np.full((2, len(episodes["owner"])), -1)
+    marks = {"restart_second": restart, "settled_second": settled}
+    if pieces.context("earlier"):
+        return episodes | marks | {"is_final": restart >= 0}
+
+    segments = find_segments(pieces, rule.max_distance)
     episodes = pick(episodes, np.lexsort((episodes["trip_sequence"], episodes["owner"])))
     owner, start, is_stay = (episodes[field] for field in ("owner", "start_index", "is_stay"))
 
@@ -121,14 +126,11 @@ def find_restarts(pieces: Pieces, rule: StayRule) -> Records:
     clean = np.where(is_stay, episodes["end_index"] - start > 1, new_move)
 
     fit = np.flatnonzero(after_move & (before < now) & (now < after) & (entered == passed) & clean)
-    settled = np.zeros_like(seconds)
-    settled[anchors(segments)] = segments["exit_second"]
-    return {
-        "owner": owner[fit],
-        "final_episodes": episodes["trip_sequence"][fit] - 1,
-        "restart_second": now[fit],
-        "settled_second": settled[at[fit]],
-    }
+    exits, final = np.zeros_like(seconds), np.zeros(len(pieces), dtype=int)
+    exits[anchors(segments)] = segments["exit_second"]
+    restart[fit - 1], settled[fit - 1] = now[fit], exits[at[fit]]
+    np.maximum.at(final, owner[fit], episodes["trip_sequence"][fit] - 1)
+    return episodes | marks | {"is_final": episodes["trip_sequence"] <= final[owner]}
 
 
 def as_episodes(stays: Records) -> Records:

@@ -17,8 +17,15 @@ from cabflow.functions import kinematics_numpy
 from cabflow.functions.clock import clock_text, month_text
 from cabflow.functions.kinematics import minutes, round2, speed_kmh
 from cabflow.functions.point_lists import point
-from cabflow.functions.vectorized import Records, pack, pick
-from cabflow.operators.episodes import EPISODE, as_episodes, find_episodes, with_open_moves
+from cabflow.functions.vectorized import Fields, Records, pack, pick
+from cabflow.operators.episodes import (
+    EPISODE,
+    RESTART,
+    as_episodes,
+    find_episodes,
+    find_restarts,
+    with_open_moves,
+)
 from cabflow.operators.packed_tracks import PIECE_KEYS, PackedTracks, Pieces, map_pieces
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.sequences import PIECE
@@ -40,21 +47,17 @@ _SUMS = {
 
 def build_trips(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule()) -> DataFrame:
     """The trip table of some pings: one row per STAY or MOVE episode of each vehicle-day."""
-    return trips_of(PackedTracks.of(pings), areas, rule)
+    tracks = with_open_moves(PackedTracks.of(pings), rule)
+    episodes = _measure(tracks, lambda pieces: find_episodes(pieces, rule))
+    return _as_trips(areas.locate(episodes)).select(*schemas.TRIPS)
 
 
-def trips_of(tracks: PackedTracks, areas: AreaIndex, rule: StayRule) -> DataFrame:
-    """:func:`build_trips` for pings that are already packed."""
-    tracks = with_open_moves(tracks, rule)
-    episodes = areas.locate(_measure(tracks, lambda pieces: find_episodes(pieces, rule)))
-    centroid = F.array(point(F.lit(None), F.col("lat"), F.col("lon")))
-    return episodes.withColumns(
-        {
-            "mobility_type": mobility_type(),
-            "point_list": F.when(F.col("is_stay"), centroid).otherwise(F.col("route")),
-            "partition_month": month_text(F.col("trip_date")),
-        }
-    ).select(*schemas.TRIPS)
+def build_trips_with_restarts(pings: DataFrame, areas: AreaIndex, rule: StayRule) -> DataFrame:
+    """:func:`build_trips`, and from the same pass each episode's :data:`RESTART`, null for -1."""
+    tracks = with_open_moves(PackedTracks.of(pings), rule)
+    episodes = _measure(tracks, lambda pieces: find_restarts(pieces, rule), RESTART)
+    times = (F.nullif(name, F.lit(-1)).alias(name) for name in ("restart_second", "settled_second"))
+    return _as_trips(areas.locate(episodes)).select(*schemas.TRIPS, "is_final", *times)
 
 
 def build_stays(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule()) -> DataFrame:
@@ -68,16 +71,33 @@ def mobility_type() -> Column:
     return F.when(F.col("is_stay"), "STAY").otherwise("MOVE")
 
 
-def _measure(tracks: PackedTracks, find: Callable[[Pieces], Records]) -> DataFrame:
-    """One row per episode, with its totals, its ``route`` if it is a move, else its centroid."""
+def _as_trips(episodes: DataFrame) -> DataFrame:
+    centroid = F.array(point(F.lit(None), F.col("lat"), F.col("lon")))
+    return episodes.withColumns(
+        {
+            "mobility_type": mobility_type(),
+            "point_list": F.when(F.col("is_stay"), centroid).otherwise(F.col("route")),
+            "partition_month": month_text(F.col("trip_date")),
+        }
+    )
+
+
+def _measure(
+    tracks: PackedTracks, find: Callable[[Pieces], Records], further: Fields | None = None
+) -> DataFrame:
+    """One row per episode, with its totals, its ``route`` if it is a move, else its centroid.
+
+    Args:
+        further: other fields that ``find`` gives. They are null if an episode crosses pieces.
+    """
 
     def sums_within_piece(pieces: Pieces) -> Records:
         episodes = find(pieces)
         return _partial_sums(pieces, pick(episodes, _lie_in_piece(pieces, episodes)))
 
-    sums = tracks.flat_map(sums_within_piece, _SUMS)
+    sums = tracks.flat_map(sums_within_piece, _SUMS | (further or {}))
     if tracks.cut is not None:
-        sums = sums.unionByName(_sums_across_pieces(tracks, find))
+        sums = sums.unionByName(_sums_across_pieces(tracks, find), allowMissingColumns=True)
 
     pings = F.col("end_index") - F.col("list_from") + 1
     steps = F.col("step_to") - F.col("step_from") + 1

@@ -40,9 +40,11 @@ class LiveTripTable(Table):
 
     def restarts(self, vehicles: DataFrame, days: Sequence[Partition]) -> DataFrame:
         """The valid restarts on some days, of at least the vehicles in a table with ``id``."""
-        episodes = _valid(skipping_others(self._scan(days), "id", vehicles))
-        marks = ("trip_sequence", "restart_second", "settled_second")
-        return episodes.where(F.isnotnull("restart_second")).select(*VEHICLE_DAY, *marks)
+        return _restarts(_valid(skipping_others(self._scan(days), "id", vehicles)))
+
+    def restarts_of_batch(self, batch: int, days: Sequence[Partition]) -> DataFrame:
+        """The restarts that the latest batch has filed on some days. Nothing retracts them yet."""
+        return _restarts(self._scan([(*day, str(batch)) for day in days]))
 
     def compact(self, days: Sequence[Partition]) -> None:
         """Merge the final lots of each day into one, without what was retracted.
@@ -55,6 +57,11 @@ class LiveTripTable(Table):
             self.rewrite(lots, lambda rows, lot=latest: _valid(rows).withColumn("lot", lot))
 
 
+def _restarts(episodes: DataFrame) -> DataFrame:
+    marks = ("trip_sequence", "restart_second", "settled_second")
+    return episodes.where(F.isnotnull("restart_second")).select(*VEHICLE_DAY, *marks)
+
+
 def _valid(rows: DataFrame) -> DataFrame:
     batch = F.col("lot").try_cast("bigint")
     retractions = rows.where(F.isnotnull("retracts_after")).select(

@@ -16,13 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.clock import day_text, second_of_day
-from cabflow.operators.episodes import RESTART, find_restarts
 from cabflow.operators.joins import broadcast_if_small
-from cabflow.operators.packed_tracks import PackedTracks, map_pieces
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.tracks import VEHICLE_DAY, is_usable, vehicle_day
-from cabflow.operators.trips import trips_of
+from cabflow.operators.trips import build_trips_with_restarts
 from cabflow.runtime import materialize
 from cabflow.sources import schemas
 from cabflow.sources.lookups import PingLookup
@@ -57,7 +55,7 @@ class LiveTrips:
 
     def add(self, arrived: DataFrame, batch: int) -> None:
         """Store a batch of pings, and revise the episodes of their vehicle-days."""
-        new, delivery = materialize(_keyed(arrived)), f"{_OWN_DELIVERY}{batch}"
+        new, delivery = _keyed(arrived), f"{_OWN_DELIVERY}{batch}"
         days = self._tails.partitions_of(new)
         stored = self._pings.partitions(days)
         self._pings.replace(arrived.withColumn("delivery", F.lit(delivery)))
@@ -77,7 +75,7 @@ class LiveTrips:
             requests = again.withColumnsRenamed({"id": "vehicle_id", "trip_date": "date"})
             pings = pings.union(_keyed(PingLookup(self._pings).fetch(requests)))
             touched = touched.where("NOT redo").unionByName(again.drop("from_second"))
-        self._revise(materialize(pings), touched, count, days, batch)
+        self._revise(materialize(pings.select(*_PING)), touched, count, days, batch)
 
     def _basis(self, deliveries: list[Partition]) -> Column:
         """For a ``trip_date``, a digest of the pings that other jobs have stored, if any have."""
@@ -108,49 +106,49 @@ class LiveTrips:
         self, pings: DataFrame, touched: DataFrame, count: int, days: list[Partition], batch: int
     ) -> None:
         """Let the episodes and tails of ``pings`` follow the ``earlier`` ones of touched days."""
-        tracks, rule = PackedTracks.of(pings), self._rule
-        found = map_pieces(tracks.whole, lambda pieces: find_restarts(pieces, rule), RESTART)
-        restarts = materialize(found.withColumnRenamed("final_episodes", "trip_sequence"))
-        latest = restarts.groupBy(*VEHICLE_DAY).agg(
-            F.max("trip_sequence").alias("final"),
-            F.max("restart_second").alias("tail_second"),
-            F.max("settled_second").alias("now_settled"),
-        )
-        progress = touched.join(latest, VEHICLE_DAY, "left").fillna(0, ["final", "tail_second"])
-        progress = materialize(progress)
-        known = broadcast_if_small(progress, count)
-        marks = broadcast_if_small(restarts, restarts.count())
-
-        number, earlier, final = F.col("trip_sequence"), F.col("earlier"), F.col("final")
+        known = broadcast_if_small(touched.select(*VEHICLE_DAY, "earlier"), count)
         episodes = (
-            trips_of(tracks, self._areas, rule)
-            .join(marks, [*VEHICLE_DAY, "trip_sequence"], "left")
+            build_trips_with_restarts(pings, self._areas, self._rule)
             .join(known, VEHICLE_DAY)
-            .withColumn("lot", F.when(number <= final, str(batch)).otherwise(OPEN_LOT))
-            .withColumn("trip_sequence", number + earlier)
+            .withColumn("lot", F.when(F.col("is_final"), str(batch)).otherwise(OPEN_LOT))
+            .withColumn("trip_sequence", F.col("trip_sequence") + F.col("earlier"))
             .select(*schemas.TRIPS, "restart_second", "settled_second", "lot")
         )
-        retractions = progress.where("redo").select(
-            *VEHICLE_DAY, earlier.alias("retracts_after"), F.lit(str(batch)).alias("lot")
-        )
-        tails = (
-            pings.join(known, VEHICLE_DAY)
-            .where(second_of_day(F.col("date_time")) >= F.col("tail_second"))
-            .withColumn("earlier", earlier + final)
-            .withColumn("settled", F.coalesce("now_settled", "settled"))
-            .select(*_TAIL)
+        retractions = touched.where("redo").select(
+            *VEHICLE_DAY, F.col("earlier").alias("retracts_after"), F.lit(str(batch)).alias("lot")
         )
 
         def revised_episodes(old: DataFrame) -> DataFrame:
             filed = episodes.unionByName(retractions, allowMissingColumns=True)
             return old.join(known, VEHICLE_DAY, "anti").unionByName(filed, allowMissingColumns=True)
 
+        lots = [(*day, lot) for day in days for lot in (OPEN_LOT, str(batch))]
+        self.table.rewrite(lots, revised_episodes)
+
+        filed = self.table.restarts_of_batch(batch, days).groupBy(*VEHICLE_DAY)
+        latest = filed.agg(
+            F.max("trip_sequence").alias("final"),
+            F.max("restart_second").alias("tail_second"),
+            F.max("settled_second").alias("now_settled"),
+        )
+        progress = touched.join(latest, VEHICLE_DAY, "left").select(
+            *VEHICLE_DAY,
+            F.coalesce("final", "earlier").alias("earlier"),
+            F.coalesce("now_settled", "settled").alias("settled"),
+            F.coalesce("tail_second", F.lit(0)).alias("tail_second"),
+            "basis",
+        )
+        tails = (
+            _keyed(pings)
+            .join(broadcast_if_small(materialize(progress), count), VEHICLE_DAY)
+            .where(second_of_day(F.col("date_time")) >= F.col("tail_second"))
+            .select(*_TAIL)
+        )
+
         def revised_tails(old: DataFrame) -> DataFrame:
             kept = old.select("*", *vehicle_day()).join(known, VEHICLE_DAY, "anti")
             return kept.select(*_TAIL).union(tails)
 
-        lots = [(*day, lot) for day in days for lot in (OPEN_LOT, str(batch))]
-        self.table.rewrite(lots, revised_episodes)
         self._tails.rewrite(days, revised_tails)
 
 

@@ -4,7 +4,12 @@ import numpy as np
 import pytest
 
 from cabflow.functions.matching import UNMATCHED, largest_matching, reachable
-from tests.made_up import LAT, LON
+from cabflow.operators.regions import AreaIndex
+from cabflow.operators.stays import StayRule
+from cabflow.operators.trips import build_trips
+from cabflow.streaming.live_trips import LiveTrips
+from tests.compare import assert_same_rows
+from tests.made_up import AREAS, LAT, LON, frame, ping
 
 
 def ride_ends(pick: np.random.Generator, count: int, seconds: int, degrees: float) -> dict:
@@ -50,3 +55,36 @@ def test_one_product_tells_which_pickups_are_reached_in_time(seconds, degrees, k
     expected = km / kmh * 3600 <= b["second"][:, None] - a["second"]
     found = [[bits >> n & 1 for n in range(400)] for bits in reachable(a, b, kmh)]
     assert (found == expected).all()
+
+
+@pytest.fixture(scope="module")
+def areas(spark):
+    return AreaIndex.of(frame(spark, "admin_areas", AREAS))
+
+
+@pytest.fixture
+def watch(monkeypatch):
+    """Collect what ``note`` makes of the arguments of each call of a function."""
+
+    def start(owner, name, note):
+        function, notes = getattr(owner, name), []
+
+        def noting(*arguments):
+            notes.append(note(*arguments))
+            return function(*arguments)
+
+        monkeypatch.setattr(owner, name, noting)
+        return notes
+
+    return start
+
+
+def test_live_episodes_and_restarts_come_from_one_pass(spark, areas, warehouse, watch):
+    pings = frame(spark, "probe_data", [ping(m, m, m // 10 % 2) for m in range(40)])
+    passes = watch(type(pings), "mapInArrow", lambda *_: 1)
+    live = LiveTrips(warehouse, areas, StayRule())
+    live.add(pings, 0)
+    assert len(passes) == 1
+    assert_same_rows(live.table.read().toArrow(), build_trips(pings, areas).toArrow())
+    tail = spark.read.parquet(f"{warehouse.folder}/live_tails").select("earlier", "settled")
+    assert tail.collect() == [(3, 31 * 60)] * 10
