@@ -47,6 +47,7 @@ def dedupe_pings(pings: DataFrame, warehouse: Warehouse) -> LiveJob:
     """Store each distinct ping once, however far apart its copies arrive.
 
     Copies share their time, so a batch is compared only with the stored pings of its own hours.
+    Their hashes meet first, and only the pings whose hash occurs twice are compared in full.
     """
     layout = Layout.hourly(schemas.PINGS, "date_time", "batch")
     table = warehouse.side_table("distinct_pings", layout)
@@ -54,7 +55,16 @@ def dedupe_pings(pings: DataFrame, warehouse: Warehouse) -> LiveJob:
     def store(arrived: DataFrame, batch: int) -> None:
         hours = table.partitions_of(arrived, depth=3)
         earlier = [leaf for leaf in table.partitions(within=hours) if int(leaf[-1]) < batch]
-        new = join_null_safe(arrived.distinct(), table.read(earlier), list(schemas.PINGS), "anti")
+        batch_pings, stored = (
+            rows.withColumn("hash", F.xxhash64(*schemas.PINGS))
+            for rows in (arrived, table.read(earlier))
+        )
+        # Nearly all hashes differ, so counts would gain nothing from starting before the shuffle.
+        hashes = batch_pings.select("hash").union(stored.select("hash")).repartition("hash")
+        repeated = measured(hashes.groupBy("hash").count().where("count > 1").select("hash"))
+        doubtful, rivals = (rows.join(repeated, "hash", "semi") for rows in (batch_pings, stored))
+        first_copies = join_null_safe(doubtful.distinct(), rivals, list(schemas.PINGS), "anti")
+        new = batch_pings.join(repeated, "hash", "anti").unionByName(first_copies)
         table.replace(new.withColumn("batch", F.lit(batch)))
 
     return LiveJob.of("dedupe_pings", pings.select(*schemas.PINGS), store, warehouse, table)

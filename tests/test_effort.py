@@ -1,15 +1,18 @@
 """Jobs that get their results without moving or comparing more rows than they have to."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from cabflow.functions.matching import UNMATCHED, largest_matching, reachable
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
+from cabflow.streaming import ingest
+from cabflow.streaming.jobs import stream_parquet
 from cabflow.streaming.live_trips import LiveTrips
 from tests.compare import assert_same_rows
-from tests.made_up import AREAS, LAT, LON, frame, ping
+from tests.made_up import AREAS, LAT, LON, arrow_table, frame, ping
 
 
 def ride_ends(pick: np.random.Generator, count: int, seconds: int, degrees: float) -> dict:
@@ -88,3 +91,15 @@ def test_live_episodes_and_restarts_come_from_one_pass(spark, areas, warehouse,
     assert_same_rows(live.table.read().toArrow(), build_trips(pings, areas).toArrow())
     tail = spark.read.parquet(f"{warehouse.folder}/live_tails").select("earlier", "settled")
     assert tail.collect() == [(3, 31 * 60)] * 10
+
+
+def test_only_repeated_pings_are_compared_in_full(spark, warehouse, tmp_path, watch):
+    (inbox := tmp_path / "inbox").mkdir()
+    columns = dict(warehouse.pings.read().dtypes)
+    job = ingest.dedupe_pings(stream_parquet(spark, str(inbox), columns), warehouse)
+    compared = watch(ingest, "join_null_safe", lambda new, old, *_: (new.count(), old.count()))
+    for name, minutes in (("a", [0, *range(30)]), ("b", range(29, 60))):
+        pq.write_table(arrow_table("probe_data", [*map(ping, minutes)]), inbox / f"{name}.parquet")
+        job.catch_up()
+    assert compared == [(1, 0), (1, 1)]
+    assert_same_rows(job.table.read().toArrow(), arrow_table("probe_data", [*map(ping, range(60))]))
