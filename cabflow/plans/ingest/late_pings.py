@@ -39,9 +39,14 @@ def merge_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
         winners = materialize(winners.select("ping.*"))
 
     by_day = dict(winners.groupBy(F.col("date_time").cast("date")).count().collect())
-    partitions, size = day_partitions(sorted(by_day)), sum(by_day.values())
-    keys = broadcast_if_small(winners.select(*PING_KEY), size)
+    partitions = day_partitions(sorted(by_day))
     warehouse.pings.recover()
+    # Most lines of a delivery are for new days, on which there is nothing to replace.
+    stored = set(warehouse.pings.partitions(partitions, depth=2))
+    revisited = [day for day, partition in zip(sorted(by_day), partitions) if partition in stored]
+    late = winners.where(F.col("date_time").cast("date").isin(revisited))
+    size = sum(by_day[day] for day in revisited)
+    keys = broadcast_if_small(late.select(*PING_KEY), size)
     known = warehouse.pings.read(partitions).join(keys, PING_KEY, "semi").select(*PING_KEY)
     replaced = broadcast_if_small(known.distinct().withColumn("outcome", F.lit("replaced")), size)
     changes = materialize(winners.join(replaced, PING_KEY, "left").fillna({"outcome": "inserted"}))
@@ -54,6 +59,17 @@ def merge_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     return changes.select(*schemas.PINGS, "outcome")
 
 
+def merged_pings(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """The ping table after :func:`merge_lines`, :func:`with_outcomes`.
+
+    A merge files its pings as a delivery of their own, so no others have to be joined.
+    """
+    leaves = warehouse.pings.partitions()
+    merged = warehouse.pings.read([leaf for leaf in leaves if leaf[-1] == _MERGED_DELIVERY])
+    others = warehouse.pings.read([leaf for leaf in leaves if leaf[-1] != _MERGED_DELIVERY])
+    return with_outcomes(merged, changes).union(others.select(*schemas.PINGS, F.lit("kept")))
+
+
 def with_outcomes(pings: DataFrame, changes: DataFrame) -> DataFrame:
     """Label merged pings with the outcome from :func:`merge_lines`, or as ``kept``."""
     outcomes = broadcast_if_small(changes.select(*PING_KEY, "outcome"), changes.count())

@@ -3,16 +3,18 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cabflow.functions.matching import UNMATCHED, largest_matching, reachable
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
+from cabflow.plans.ingest import late_pings
 from cabflow.streaming import ingest
 from cabflow.streaming.jobs import stream_parquet
 from cabflow.streaming.live_trips import LiveTrips
 from tests.compare import assert_same_rows
-from tests.made_up import AREAS, LAT, LON, arrow_table, frame, ping
+from tests.made_up import AREAS, LAT, LON, arrow_table, csv_line, frame, ping
 
 
 def ride_ends(pick: np.random.Generator, count: int, seconds: int, degrees: float) -> dict:
@@ -103,3 +105,19 @@ def test_only_repeated_pings_are_compared_in_full(spark, warehouse, tmp_path, wa
         job.catch_up()
     assert compared == [(1, 0), (1, 1)]
     assert_same_rows(job.table.read().toArrow(), arrow_table("probe_data", [*map(ping, range(60))]))
+
+
+def test_a_merge_joins_neither_new_days_nor_untouched_pings(spark, warehouse, watch):
+    stored = frame(spark, "probe_data", [ping(minute) for minute in range(50)])
+    warehouse.pings.replace(stored.withColumn("delivery", F.lit("first")))
+    lines = [
+        {"line_id": n, "file_name": f"{row['date_time']:%Y%m%d}.csv", "line": csv_line(row)}
+        for n, row in enumerate(map(ping, [49, 50, *range(1440, 1450)]))
+    ]
+    keys = watch(late_pings, "broadcast_if_small", lambda rows, _: rows.count())
+    labelled = watch(late_pings, "with_outcomes", lambda pings, _: pings.count())
+    changes = late_pings.merge_lines(frame(spark, "probe_lines", lines), warehouse)
+    assert max(keys) == 2
+    outcomes = late_pings.merged_pings(warehouse, changes).groupBy("outcome").count()
+    assert dict(outcomes.collect()) == {"kept": 49, "replaced": 1, "inserted": 11}
+    assert labelled == [12]
