@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.arrays import array_sum, record, without_first, without_last
 from cabflow.functions.geo import mercator_x, mercator_y
-from cabflow.functions.vectorized import expand_ranges, pack, unpack
+from cabflow.functions.vectorized import expand_ranges, pack, struct_fields, unpack
 from cabflow.operators.sequences import Sequences
 
 # A position this many degrees or less off a line is on it; doubles cannot tell more.
@@ -126,11 +126,10 @@ def _hull(vertices: Column) -> Column:
 
     @F.arrow_udf("array<struct<lon:double,lat:double>>")
     def hull(batch: pa.Array) -> pa.Array:
-        fields, offsets = unpack(batch)
-        everything = list(zip(fields["lon"].tolist(), fields["lat"].tolist()))
         hulls = []
-        for low, high in zip(offsets, offsets[1:]):
-            ordered = sorted(set(everything[low:high]))
+        for group in batch:
+            fields = struct_fields(group.values)
+            ordered = sorted(set(zip(fields["lon"].tolist(), fields["lat"].tolist())))
             both_chains = _convex_chain(ordered)[:-1] + _convex_chain(reversed(ordered))[:-1]
             hulls.append(both_chains or ordered)
         return pa.array(hulls, pa.list_(vertex))

@@ -2,11 +2,13 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
+from cabflow.operators import outlines
 from cabflow.operators.regions import AreaIndex
 from cabflow.plans.trips import jobs, refresh, segments
 from tests.made_up import AREAS, DAY, frame, ping
@@ -70,3 +72,18 @@ def test_refreshing_every_vehicle_day(fleet, areas, warehouse):
 def test_labelling_pings(fleet):
     labels = segments.ping_stay_labels(fleet).groupBy("stay_number").count()
     assert dict(labels.collect()) == dict.fromkeys(range(1, 11), TAXIS * 50)
+
+
+def test_outlining_many_zones(monkeypatch):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    zones, size = 400, 400
+    lon, lat = np.divmod(np.arange(zones * size) % size, 20.0)
+    vertices = pa.StructArray.from_arrays([lon, lat], ["lon", "lat"])
+    batch = pa.ListArray.from_arrays(np.arange(zones + 1) * size, vertices)
+    tracemalloc.start()
+    try:
+        hulls, peak = outlines._hull(batch), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    square = [{"lon": x, "lat": y} for x, y in ((0, 0), (19, 0), (19, 19), (0, 19))]
+    assert hulls.to_pylist() == [square] * zones and peak < batch.nbytes
