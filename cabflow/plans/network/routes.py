@@ -102,11 +102,14 @@ def common_routes(trips: DataFrame) -> DataFrame:
 
     The move that ``is_representative`` of a route also carries the ``route_points`` to draw.
     """
-    assigned, identity = assign_routes(trips), ("id", "trip_date", "start_time", "points")
-    described = describe_routes(assigned).withColumn("representative", F.xxhash64(*identity))
-    chosen = F.col("representative").eqNullSafe(F.xxhash64(*identity))
+    assigned, identity = assign_routes(trips), F.xxhash64("id", "trip_date", "start_time", "points")
     figures = ("moves", "vehicles", "mean_km", "mean_minutes", "spread_metres")
-    return assigned.join(measured(described.drop(*identity)), "route_id", "left").select(
+    described = describe_routes(assigned).withColumn("representative", identity)
+    routes = measured(described.select("route_id", "representative", "points", *figures))
+    # Only a representative shows its points, so they come with the route and not with every move.
+    moves = assigned.withColumn("move", identity).drop("points")
+    chosen = F.col("representative").eqNullSafe(F.col("move"))
+    return moves.join(routes, "route_id", "left").select(
         *_MOVE[:-1],
         "copies",
         "status",
@@ -118,43 +121,53 @@ def common_routes(trips: DataFrame) -> DataFrame:
 
 
 def _buckets(moves: DataFrame, cell_metres: float) -> DataFrame:
-    """For each ``shape``, its number of ``moves`` and its ``bucket`` on every grid."""
+    """For each ``shape``, its number of ``moves`` and the list of its ``buckets``, one per grid."""
     pick = random.Random(0)
-    grids = F.lit([[pick.random() for _ in range(_COORDINATES + 1)] for _ in range(_GRIDS)])
-    shifts, half_length = F.col("shifts"), F.greatest(F.col("total_distance") * 500, F.lit(1))
-    # Widths double in steps, and each grid takes its steps at other lengths.
-    stepped = F.pow(2, F.round(F.log2(half_length) + shifts[0]) - shifts[0])
-    width = F.least(F.greatest(stepped, F.lit(_FINEST_METRES)), F.lit(cell_metres))
-    cells = (
-        F.floor(F.col("waypoints")[i] / F.col("width") + shifts[i + 1]) for i in range(_COORDINATES)
-    )
-    return (
-        moves.withColumn("shifts", F.explode(grids))
-        .withColumn("width", width)
-        .groupBy("shape", F.xxhash64(shifts[0], "width", *cells).alias("bucket"))
-        .agg(F.count("*").alias("moves"))
-    )
-
-
-def _choose_routes(buckets: DataFrame) -> DataFrame:
-    """The ``route_id`` of each ``shape`` that shares a bucket with another move."""
+    grids = [[pick.random() for _ in range(_COORDINATES + 1)] for _ in range(_GRIDS)]
+    half_length = F.greatest(F.col("total_distance") * 500, F.lit(1))
+    widths, buckets = {}, []
+    for grid, (step, *shifts) in enumerate(grids):
+        # Widths double in steps, and each grid takes its steps at other lengths.
+        stepped, width = F.pow(2, F.round(F.log2(half_length) + step) - step), f"width_{grid}"
+        widths[width] = F.least(F.greatest(stepped, F.lit(_FINEST_METRES)), F.lit(cell_metres))
+        cells = (F.floor(F.col("waypoints")[i] / F.col(width) + by) for i, by in enumerate(shifts))
+        buckets.append(F.xxhash64(F.lit(step), width, *cells))
+    hashed = moves.withColumns(widths).select("shape", F.array(*buckets).alias("buckets"))
+    return hashed.repartition("shape").groupBy("shape", "buckets").agg(F.count("*").alias("moves"))
+
+
+def _choose_routes(shapes: DataFrame) -> DataFrame:
+    """The ``route_id`` of each ``shape`` that shares a bucket with another move.
+
+    A shape stays one row, and is spread over its buckets only where those have to meet.
+    """
 
     def with_company(rows: DataFrame, key: str) -> DataFrame:
-        sizes = rows.groupBy(key).agg(F.sum("moves").alias("size"))
-        return rows.join(measured(sizes.where("size > 1")), key)
+        return measured(rows.groupBy(key).agg(F.sum("moves").alias("size")).where("size > 1"))
+
+    def by_bucket(rows: DataFrame, *columns: str) -> DataFrame:
+        return rows.select(F.explode("buckets").alias("bucket"), *columns)
 
     def largest(key: str) -> Column:
         return F.max(F.struct("size", F.col(key).alias("route_id"))).alias("best")
 
-    routes = buckets.limit(0).select("shape", F.col("bucket").alias("route_id"))
-    buckets = store(buckets)
-    while not (buckets := store(with_company(buckets.drop("size"), "bucket"))).isEmpty():
-        chosen = buckets.groupBy("shape", "moves").agg(largest("bucket"))
-        founders = with_company(chosen.select("shape", "moves", "best.route_id"), "route_id")
-        taken = buckets.drop("size").join(founders, "shape")
-        nearby = taken.groupBy("bucket").agg(largest("route_id"))
-        stranded = buckets.join(founders, "shape", "anti").join(nearby, "bucket")
-        followers = stranded.groupBy("shape").agg(F.max("best")["route_id"])
-        settled = store(founders.select("shape", "route_id").union(followers))
-        routes, buckets = routes.union(settled), buckets.join(settled, "shape", "anti")
-    return routes
+    shapes = store(shapes)
+    routes = shapes.limit(0).select("shape", F.col("shape").alias("route_id"))
+    while True:
+        members = by_bucket(shapes, "shape", "moves")
+        if (shared := with_company(members, "bucket")).isEmpty():
+            return routes
+        chosen = store(
+            members.join(shared, "bucket")
+            .repartition("shape")
+            .groupBy("shape", "moves")
+            .agg(F.collect_list("bucket").alias("buckets"), largest("bucket"))
+            .select("shape", "moves", "buckets", "best.route_id")
+        )
+        sized = store(chosen.join(with_company(chosen, "route_id"), "route_id", "left"))
+        founders, stranded = sized.where("size IS NOT NULL"), sized.where("size IS NULL")
+        nearby = by_bucket(founders, "size", "route_id").groupBy("bucket").agg(largest("route_id"))
+        offers = by_bucket(stranded, "shape").join(nearby, "bucket").groupBy("shape")
+        followers = store(offers.agg(F.max("best")["route_id"].alias("route_id")))
+        routes = routes.union(founders.select("shape", "route_id")).union(followers)
+        shapes = store(stranded.join(followers, "shape", "anti").select(*shapes.columns))

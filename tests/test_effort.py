@@ -10,11 +10,12 @@ from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
 from cabflow.plans.ingest import late_pings
+from cabflow.plans.network import routes
 from cabflow.streaming import ingest
 from cabflow.streaming.jobs import stream_parquet
 from cabflow.streaming.live_trips import LiveTrips
 from tests.compare import assert_same_rows
-from tests.made_up import AREAS, LAT, LON, arrow_table, csv_line, frame, ping
+from tests.made_up import AREAS, LAT, LON, arrow_table, csv_line, frame, move, ping
 
 
 def ride_ends(pick: np.random.Generator, count: int, seconds: int, degrees: float) -> dict:
@@ -121,3 +122,13 @@ def test_a_merge_joins_neither_new_days_nor_untouched_pings(spark, warehouse, wa
     outcomes = late_pings.merged_pings(warehouse, changes).groupBy("outcome").count()
     assert dict(outcomes.collect()) == {"kept": 49, "replaced": 1, "inserted": 11}
     assert labelled == [12]
+
+
+def test_routes_are_chosen_with_one_stored_row_per_move(spark, watch):
+    paths = [[(LAT + n // 2 / 10, LON), (LAT + n // 2 / 10, LON + 0.05)] for n in range(9)]
+    moves = frame(spark, "trip_archive", [move(n, path, 600) for n, path in enumerate(paths)])
+    stored = watch(routes, "store", lambda rows: rows.count())
+    found = routes.assign_routes(moves).orderBy("start_time").collect()
+    assert max(stored) == 9
+    assert [row.status for row in found] == [routes.ON_ROUTE] * 8 + [routes.ALONE]
+    assert len({row.route_id for row in found[:8]}) == 4
