@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
 from cabflow.operators import outlines
+from cabflow.operators.dbscan import dbscan
 from cabflow.operators.regions import AreaIndex
 from cabflow.plans.trips import jobs, refresh, segments
 from tests.made_up import AREAS, DAY, frame, ping
@@ -87,3 +88,11 @@ def test_outlining_many_zones(monkeypatch):
         tracemalloc.stop()
     square = [{"lon": x, "lat": y} for x, y in ((0, 0), (19, 0), (19, 19), (0, 19))]
     assert hulls.to_pylist() == [square] * zones and peak < batch.nbytes
+
+
+def test_clustering_many_tiles(spark, one_frugal_task):
+    points = spark.range(150_000).selectExpr(
+        "id DIV 500 AS stand", "13.7D + id % 500 / 1e6 AS lat", "100.6D AS lon"
+    )
+    found = dbscan(points, ["stand"], 150, 25).groupBy("role", "cluster").count()
+    assert found.collect() == [("core", 0, 150_000)]
