@@ -8,14 +8,18 @@ few are left. The rows carry their coordinates in a struct column.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions import boxes
 from cabflow.functions.arrays import record
+from cabflow.functions.vectorized import Records, expand_ranges, flat_map
 from cabflow.operators.joins import measured
+from cabflow.operators.sequences import Sequences
 from cabflow.runtime import materialize, max_group_rows
 
 PLANE, SPACE = ("x", "y"), ("x", "y", "z")
@@ -26,6 +30,11 @@ _REFINEMENT = 4
 # Boxes this much smaller than the radius are not split again, however many stops they hold.
 _FINEST_SHARE = 1e-5
 
+# A box is crowded if it holds this share of the rows that a task takes of one key.
+_CROWDED_SHARE = 0.1
+
+_PAIRS_AT_ONCE = 1 << 15
+
 # How far a stop may lie from its home on any axis, as a share of the radius.
 HOME_SHARE = 0.5
 
@@ -171,33 +180,31 @@ def count_present(
     seeking = spread.select(*keys, "probe", F.explode(first_cells).alias("parent"))
     stops = stops.withColumn("node", _node(any_layer, boxes.cell_of(stop["home"], SPACE, side)))
 
-    reaches = (F.col("opens") <= probe["second"]) & (probe["second"] < F.col("closes"))
-    reaches &= boxes.least_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
     encloses = boxes.greatest_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius
+    # Stops without an owner add up to one row per probe, so a box can hold many more of those.
+    is_large = F.col("size") > max_group_rows(stops.sparkSession) * _CROWDED_SHARE
+    is_large |= F.col("owned") > _few(stops)
     counts = []
     while True:
         side /= _REFINEMENT
-        is_crowded = (F.col("size") > _few(stops)) & F.lit(side > radius * _FINEST_SHARE)
+        is_crowded = is_large & F.lit(side > radius * _FINEST_SHARE)
         node = _node(stop["layer"], boxes.cell_of(stop["home"], SPACE, side))
         stops = stops.withColumns({"parent": F.col("node"), "node": node})
-        nodes = measured(
-            stops.groupBy(*keys, "parent", "node").agg(
-                F.count("*").alias("size"),
-                F.min(stop["start"]).alias("opens"),
-                F.max(stop["end"]).alias("closes"),
-                boxes.bounding_box(stop, SPACE).alias("box"),
-            )
+        nodes = stops.groupBy(*keys, "parent", "node").agg(
+            F.count("*").alias("size"),
+            F.count(stop["owner"]).alias("owned"),
+            *_extent_of_stops(),
         )
-        met = seeking.join(nodes, [*keys, "parent"]).where(reaches)
-        crowded = nodes.where(is_crowded)
+        crowded = measured(nodes.where(is_crowded))
         few = stops.join(crowded, [*keys, "node"], "anti")
-        counts.append(_count_one_by_one(met.where(~is_crowded), few, keys, radius))
+        counts.append(_count_one_by_one(seeking, few, keys, radius))
         if crowded.isEmpty():
             break
-        met = materialize(met.where(is_crowded))
+        met = seeking.join(crowded, [*keys, "parent"]).where(_reaches_stops(radius))
         stops = materialize(stops.join(crowded, [*keys, "node"], "semi"))
         counts.append(_count_over_time(met.where(encloses), stops, keys))
-        seeking = met.where(~encloses).select(*keys, "probe", F.col("node").alias("parent"))
+        on_rim = met.where(~encloses).select(*keys, "probe", F.col("node").alias("parent"))
+        seeking = materialize(on_rim)
         if seeking.isEmpty():
             break
     by_owner = reduce(DataFrame.union, counts).groupBy(*keys, "probe", "owner")
@@ -209,21 +216,104 @@ def _few(rows: DataFrame) -> float:
     return max(max_group_rows(rows.sparkSession) / 200, 8)
 
 
+def _lists_that_meet(probes: DataFrame, targets: DataFrame, cell: list[str]) -> DataFrame:
+    """Pairs of bounded lists, ``probes`` and ``targets``, with their ``cell``.
+
+    A ``probe`` and a ``target`` of one cell share exactly one row if their ranges from ``low`` to
+    ``high`` overlap. An oversized cell has several lists, cut along those ranges.
+    """
+
+    def packed(rows: DataFrame, item: str) -> DataFrame:
+        groups = Sequences.of(rows.select(*cell, item, "low", "high"), cell, ["low"])
+        return groups.rows.groupBy(*groups.piece_keys).agg(
+            F.collect_list(item).alias(f"{item}s"),
+            F.min("low").alias(f"{item}_low"),
+            F.max("high").alias(f"{item}_high"),
+        )
+
+    pairs = packed(probes, "probe").join(packed(targets, "target").hint("merge"), cell)
+    overlapping = pairs.where("probe_low <= target_high AND target_low <= probe_high")
+    return overlapping.select(*cell, "probes", "targets")
+
+
+def _items(lists: pa.ListArray) -> tuple[pa.StructArray, np.ndarray]:
+    """The items of all lists end to end, and the row of each."""
+    return lists.flatten(), np.arange(len(lists)).repeat(lists.value_lengths())
+
+
+def _lots(pairs: np.ndarray) -> list[np.ndarray]:
+    """Runs of consecutive items that together take part in a bounded number of pairs."""
+    bounds = np.flatnonzero(np.diff(np.cumsum(pairs) // _PAIRS_AT_ONCE)) + 1
+    return np.split(np.arange(len(pairs)), bounds)
+
+
 def _node(layer: Column, cell: Column) -> Column:
     return record(layer=layer, cell=cell)
 
 
+def _extent_of_stops() -> list[Column]:
+    stop = F.col("stop")
+    box = boxes.bounding_box(stop, SPACE).alias("box")
+    return [F.min(stop["start"]).alias("opens"), F.max(stop["end"]).alias("closes"), box]
+
+
+def _reaches_stops(radius: float) -> Column:
+    probe = F.col("probe")
+    in_time = (F.col("opens") <= probe["second"]) & (probe["second"] < F.col("closes"))
+    return in_time & (boxes.least_distance(boxes.as_box(probe), F.col("box"), SPACE) <= radius)
+
+
 def _count_one_by_one(
-    met: DataFrame, stops: DataFrame, keys: Sequence[str], radius: float
+    seeking: DataFrame, stops: DataFrame, keys: Sequence[str], radius: float
 ) -> DataFrame:
-    probe, stop = F.col("probe"), F.col("stop")
-    under_way = (stop["start"] <= probe["second"]) & (probe["second"] < stop["end"])
-    return (
-        met.select(*keys, "node", "probe")
-        .join(stops, [*keys, "node"])
-        .where(under_way & (boxes.distance(probe, stop, SPACE) <= radius))
-        .select(*keys, "probe", "stop.owner", F.lit(1).cast("bigint").alias("present"))
+    """Let the probes and stops of each ``parent`` meet as lists, so that no pair is shuffled."""
+    cell = [*keys, "parent"]
+    extents = measured(stops.groupBy(*cell).agg(*_extent_of_stops()))
+    near = materialize(
+        seeking.join(extents, cell).where(_reaches_stops(radius)).select(*cell, "probe")
+    )
+    second, stop = F.col("probe.second"), F.col("stop")
+    brief = record(**{field: stop[field] for field in (*SPACE, "start", "end", "owner")})
+    lists = _lists_that_meet(
+        near.withColumns({"low": second, "high": second}),
+        stops.withColumns({"target": brief, "low": stop["start"], "high": stop["end"]}),
+        cell,
     )
+    made = dict(near.select("probe").dtypes + stops.select(stop["owner"].alias("whose")).dtypes)
+    kernel = partial(_count_in_lists, radius=radius)
+    counts = flat_map(lists, keys, kernel, made | {"present": "bigint"})
+    return counts.withColumnRenamed("whose", "owner")
+
+
+def _count_in_lists(batch: pa.RecordBatch, radius: float) -> Records:
+    """Compare each stop with the probes of its row that come while it is present."""
+    (probes, probe_row), (stops, stop_row) = (_items(batch[n]) for n in ("probes", "targets"))
+    timeline = (probe_row << 32) + probes.field("second").to_numpy()
+    order = np.argsort(timeline)
+    spans = [(stop_row << 32) + stops.field(end).to_numpy() for end in ("start", "end")]
+    begins, ends = np.searchsorted(timeline[order], spans)
+    axes = [(probes.field(axis).to_numpy()[order], stops.field(axis).to_numpy()) for axis in SPACE]
+    owners = stops.field("owner").dictionary_encode()
+    names, owner = owners.dictionary, owners.indices.fill_null(-1).to_numpy()
+
+    ownerless, owned = np.zeros(len(probes), np.int64), []
+    for lot in _lots(np.maximum(ends - begins, 0)):
+        stop, probe = expand_ranges(begins[lot], ends[lot])
+        near = np.sqrt(sum((p[probe] - s[lot][stop]) ** 2 for p, s in axes)) <= radius
+        probe, whose = probe[near], owner[lot][stop[near]]
+        np.add.at(ownerless, probe[whose < 0], 1)
+        owned.append(probe[whose >= 0] << 32 | whose[whose >= 0])
+
+    pairs, present = np.unique(np.concatenate(owned), return_counts=True)
+    found = np.flatnonzero(ownerless)
+    probe = order[np.append(found, pairs >> 32)]
+    named = names.take(pairs & 0xFFFFFFFF)
+    return {
+        "owner": probe_row[probe],
+        "probe": probes.take(probe),
+        "whose": pa.concat_arrays([pa.nulls(len(found), names.type), named]),
+        "present": np.append(ownerless[found], present),
+    }
 
 
 def _count_over_time(met: DataFrame, stops: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,16 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.functions.matching import UNMATCHED, largest_matching, reachable
+from cabflow.operators import proximity
 from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.trips import build_trips
+from cabflow.plans.indicators.queues import stay_queue_lengths
 from cabflow.plans.ingest import late_pings
 from cabflow.plans.network import routes
 from cabflow.streaming import ingest
 from cabflow.streaming.jobs import stream_parquet
 from cabflow.streaming.live_trips import LiveTrips
 from tests.compare import assert_same_rows
-from tests.made_up import AREAS, LAT, LON, arrow_table, csv_line, frame, move, ping
+from tests.made_up import AREAS, LAT, LON, arrow_table, csv_line, frame, move, ping, stay
 
 
 def ride_ends(pick: np.random.Generator, count: int, seconds: int, degrees: float) -> dict:
@@ -132,3 +134,11 @@ def test_routes_are_chosen_with_one_stored_row_per_move(spark, watch):
     assert max(stored) == 9
     assert [row.status for row in found] == [routes.ON_ROUTE] * 8 + [routes.ALONE]
     assert len({row.route_id for row in found[:8]}) == 4
+
+
+def test_a_busy_stand_is_counted_without_a_row_per_box(spark, watch):
+    rows = [stay(n, n + 100, LAT + n % 2 * 0.0014, id=str(n)) for n in range(1200)]
+    boxed = watch(proximity, "_count_over_time", lambda met, *_: met.count())
+    found = stay_queue_lengths(frame(spark, "trip_archive", rows)).select("id", "taxis_ahead")
+    assert dict(found.collect()) == {str(n): min(n // 2, 49) for n in range(1200)}
+    assert sum(boxed) == 0
