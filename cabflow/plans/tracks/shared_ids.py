@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.arrays import record
@@ -82,11 +82,9 @@ def split_tracks(pings: DataFrame) -> DataFrame:
     linker = _Linker(mapped)
     linker.link(_CLOSE)
     linker.link(_LOOSE)
-    while linker.link(_MISSED_REPORTS):
-        pass
+    linker.link(_MISSED_REPORTS, exhaustive=True)
     linker.set_lone_reports_aside()
-    while linker.link(_LONG_SILENCE):
-        pass
+    linker.link(_LONG_SILENCE, exhaustive=True)
     links = materialize(reduce(DataFrame.union, linker.links))
 
     chains = reports.join(connected_components(links, VEHICLE_DAY), [*VEHICLE_DAY, "node"], "left")
@@ -99,17 +97,26 @@ class _Linker:
     """The ``links`` found so far, and the reports that still lack a successor or a predecessor."""
 
     def __init__(self, reports: DataFrame) -> None:
-        self.links: list[DataFrame] = []
+        self.links = [reports.limit(0).selectExpr(*VEHICLE_DAY, "node AS a", "node AS b")]
         self._ends = self._starts = reports
 
-    def link(self, attempt: _Attempt) -> bool:
-        """Add the links that an attempt finds, and tell whether there were any."""
-        self.links.append(new := materialize(_best_pairs(self._ends, self._starts, attempt)))
-        if new.isEmpty():
-            return False
-        self._ends = _without(self._ends, new.withColumnRenamed("a", "node"))
-        self._starts = _without(self._starts, new.withColumnRenamed("b", "node"))
-        return True
+    def link(self, attempt: _Attempt, exhaustive: bool = False) -> None:
+        """Add the links that an attempt finds; if ``exhaustive``, again until it finds no more.
+
+        Successors only get fewer, so a report tries again only if it lost one to a better fit.
+        """
+        seeking, found = self._ends, []
+        while not seeking.isEmpty():
+            bids = materialize(_bids(seeking, self._starts, attempt))
+            found.append(new := bids.where("wins").select(*VEHICLE_DAY, "a", "b"))
+            self._starts = _without(self._starts, new.withColumnRenamed("b", "node"))
+            if not exhaustive:
+                break
+            outbid = bids.where("NOT wins").withColumnRenamed("a", "node")
+            seeking = materialize(seeking.join(outbid, [*VEHICLE_DAY, "node"], "semi"))
+        if found:
+            self.links.append(new := reduce(DataFrame.union, found))
+            self._ends = _without(self._ends, new.withColumnRenamed("a", "node"))
 
     def set_lone_reports_aside(self) -> None:
         """A report that fits none in the minutes around it is most likely a spike."""
@@ -121,8 +128,8 @@ def _without(reports: DataFrame, others: DataFrame) -> DataFrame:
     return materialize(reports.join(others, [*VEHICLE_DAY, "node"], "anti"))
 
 
-def _best_pairs(ends: DataFrame, starts: DataFrame, attempt: _Attempt) -> DataFrame:
-    """Pair reports ``a`` that lack a successor with reports ``b`` that lack a predecessor."""
+def _bids(ends: DataFrame, starts: DataFrame, attempt: _Attempt) -> DataFrame:
+    """Each end ``a`` with the start ``b`` that fits it best, and whether it ``wins`` that."""
     waits = attempt.waits or [reporting_period(~F.col("engine_acc").eqNullSafe(0))]
     probes = ends.withColumn("wait", F.explode(F.array(*map(F.lit, waits)))).select(
         *VEHICLE_DAY, _expected_after(F.col("wait"), attempt).alias("probe")
@@ -135,9 +142,10 @@ def _best_pairs(ends: DataFrame, starts: DataFrame, attempt: _Attempt) -> DataFr
     radii = search_radii(probes, targets, VEHICLE_DAY, _AXES, attempt.worst_fit, finest=1.0)
     fit = record(misfit=F.col("distance"), a=probe["node"], b=target["node"]).alias("fit")
     fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, plausible).select("probe.*", fit)
-    for side in ("a", "b"):
-        fits = fits.groupBy(*VEHICLE_DAY, F.col("fit")[side]).agg(F.min("fit").alias("fit"))
-    return fits.select(*VEHICLE_DAY, "fit.a", "fit.b")
+    best = fits.groupBy(*VEHICLE_DAY, "fit.a").agg(F.min("fit").alias("fit"))
+    bids = best.select(*VEHICLE_DAY, "fit.*")
+    rivals = Window.partitionBy(*VEHICLE_DAY, "b").orderBy("misfit", "a")
+    return bids.select(*VEHICLE_DAY, "a", "b", (F.row_number().over(rivals) == 1).alias("wins"))
 
 
 def _expected_after(seconds: Column, attempt: _Attempt) -> Column:

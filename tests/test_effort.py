@@ -13,6 +13,7 @@ from cabflow.operators.trips import build_trips
 from cabflow.plans.indicators.queues import stay_queue_lengths
 from cabflow.plans.ingest import late_pings
 from cabflow.plans.network import routes
+from cabflow.plans.tracks import shared_ids
 from cabflow.streaming import ingest
 from cabflow.streaming.jobs import stream_parquet
 from cabflow.streaming.live_trips import LiveTrips
@@ -142,3 +143,12 @@ def test_a_busy_stand_is_counted_without_a_row_per_box(spark, watch):
     found = stay_queue_lengths(frame(spark, "trip_archive", rows)).select("id", "taxis_ahead")
     assert dict(found.collect()) == {str(n): min(n // 2, 49) for n in range(1200)}
     assert sum(boxed) == 0
+
+
+def test_a_report_without_any_successor_is_not_searched_for_again(spark, watch):
+    parked = [ping(minute) for minute in (0, 1, 4, 5)]
+    spikes = [ping(100 * n, 50 * n) for n in range(1, 9)]
+    searched = watch(shared_ids, "nearest", lambda probes, *_: probes.count())
+    tracks = shared_ids.split_tracks(frame(spark, "probe_data", parked + spikes))
+    assert sorted(row[1] for row in tracks.groupBy("track_id").count().collect()) == [1] * 8 + [4]
+    assert searched == [12, 10, 10 * 6, 1]
