@@ -22,10 +22,10 @@ from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stored_trips import located_rides, speed_points
 from cabflow.operators.tracks import VEHICLE_DAY
 from cabflow.plans.trips.jobs import in_days
-from cabflow.runtime import store, working_data
+from cabflow.runtime import materialize, store, working_data
 from cabflow.sources import schemas
 from cabflow.sources.lookups import skipping_others
-from cabflow.sources.seals import row_hash, seal, seals_by
+from cabflow.sources.seals import CHECKSUM, row_hash, seal, seals_by
 from cabflow.sources.versions import Draft, Snapshot, VersionedTables
 from cabflow.sources.warehouse import Warehouse
 
@@ -150,7 +150,8 @@ class PublishedTrips(VersionedTables):
         """The rows ``added`` to and ``removed`` from each vehicle-day of each table by a version.
 
         It shows what a mistake has touched, and what restoring would undo. Only the days that the
-        two versions do not share are read, and only hashes of their rows are shuffled. A changed
+        two versions do not share are read. Their vehicle-days are compared by their seals, and
+        hashes of single rows are shuffled only where both versions have rows that differ. A changed
         row counts as both added and removed, and one that was published again as it was as neither.
 
         Args:
@@ -168,11 +169,23 @@ class PublishedTrips(VersionedTables):
         columns = "'' table_name", "'' id", "date(NULL) trip_date", "0L content", "0 net"
         rows = reduce(DataFrame.union, signed, self._spark.range(0).selectExpr(*columns))
         keys, net = ("table_name", "id", "trip_date"), F.col("net")
-        differences = rows.groupBy(*keys, "content").agg(F.sum(net).alias("net")).where(net != 0)
-        return differences.groupBy(*keys).agg(
+        sides = rows.groupBy(*keys, "net").agg(
+            F.count("*").alias("size"), F.sum(F.col("content").cast(CHECKSUM)).alias("checksum")
+        )
+        seals = sides.groupBy(*keys).agg(
+            F.sum(F.when(net > 0, F.col("size")).otherwise(0)).alias("added"),
+            F.sum(F.when(net < 0, F.col("size")).otherwise(0)).alias("removed"),
+            (F.min("checksum") != F.max("checksum")).alias("altered"),
+        )
+        changed = materialize(seals.where("altered OR added != removed").drop("altered"))
+        in_both = F.least("added", "removed") > 0
+        revised = join_null_safe(rows, measured(changed.where(in_both).select(*keys)), keys, "semi")
+        differences = revised.groupBy(*keys, "content").agg(F.sum(net).alias("net"))
+        row_by_row = differences.groupBy(*keys).agg(
             F.sum(F.greatest(net, F.lit(0))).alias("added"),
             F.sum(F.greatest(-net, F.lit(0))).alias("removed"),
         )
+        return changed.where(~in_both).union(row_by_row)
 
     def daily_totals(self, version: int | None = None) -> DataFrame:
         """For each table and day with rows, their number, vehicles and control total."""

@@ -14,6 +14,7 @@ from cabflow.plans.indicators.queues import stay_queue_lengths
 from cabflow.plans.ingest import late_pings
 from cabflow.plans.network import routes
 from cabflow.plans.tracks import shared_ids
+from cabflow.plans.trips import publishing
 from cabflow.streaming import ingest
 from cabflow.streaming.jobs import stream_parquet
 from cabflow.streaming.live_trips import LiveTrips
@@ -152,3 +153,17 @@ def test_a_report_without_any_successor_is_not_searched_for_again(spark, watch):
     tracks = shared_ids.split_tracks(frame(spark, "probe_data", parked + spikes))
     assert sorted(row[1] for row in tracks.groupBy("track_id").count().collect()) == [1] * 8 + [4]
     assert searched == [12, 10, 10 * 6, 1]
+
+
+def test_only_revised_vehicle_days_are_compared_row_by_row(spark, warehouse, watch):
+    published = publishing.PublishedTrips(warehouse)
+    for gone_or_new, end in (("gone", 600), ("new", 660)):
+        rows = [stay(0, 300, id=name) for name in ("same", "revised", gone_or_new)]
+        trips = frame(spark, "trip_archive", [*rows, stay(300, end, id="revised")])
+        draft = published.draft("stays")
+        draft.replace("trip_point", trips, F.lit("20230131"))
+        draft.commit()
+    compared = watch(publishing, "measured", lambda days: [row.id for row in days.collect()])
+    changes = {row.id: (row.added, row.removed) for row in published.changes(1).collect()}
+    assert changes == {"revised": (1, 1), "gone": (0, 1), "new": (1, 0)}
+    assert compared == [["revised"]]
