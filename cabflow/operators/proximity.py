@@ -7,17 +7,19 @@ few are left. The rows carry their coordinates in a struct column.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions import boxes
 from cabflow.functions.arrays import record
-from cabflow.functions.vectorized import Records, expand_ranges, flat_map
+from cabflow.functions.vectorized import Records, concat, expand_ranges, flat_map, pick
 from cabflow.operators.joins import measured
 from cabflow.operators.sequences import Sequences
 from cabflow.runtime import materialize, max_group_rows
@@ -35,6 +37,18 @@ _CROWDED_SHARE = 0.1
 
 _PAIRS_AT_ONCE = 1 << 15
 
+# A tile is so many radii wide, which leaves few probes close enough to an edge to need two.
+_TILE_RADII = 32
+
+# Within a task a grid costs little, so a search there begins this many grids finer.
+_FINER_IN_TASK = 3
+
+# An odd multiplier that scatters the numbers of grid cells.
+_SCATTER = 0x2545F4914F6CDD1D
+
+# For pairs of a probe and a target, given side by side, which of them may match.
+Allowed = Callable[[pa.StructArray, pa.StructArray], np.ndarray]
+
 # How far a stop may lie from its home on any axis, as a share of the radius.
 HOME_SHARE = 0.5
 
@@ -70,43 +84,44 @@ def nearest(
     keys: Sequence[str],
     axes: Sequence[str],
     radii: Sequence[float],
-    allowed: Column,
+    allowed: Allowed,
     slack: float = 0.0,
 ) -> DataFrame:
     """For each distinct ``probe``, the nearest ``target`` with equal keys, and its ``distance``.
 
-    The search widens through ``radii``, and a probe leaves it once it has a match. Probes with
-    nothing inside the last radius are left out. A probe may come with several values of the keys.
+    Probes and targets are shuffled once, into tiles. There the search widens through ``radii``, as
+    :func:`search_radii` gives them, and a probe leaves it once it has a match. Probes with nothing
+    inside the last radius are left out. A probe may come with several values of the keys.
 
     Args:
         allowed: a further condition on a probe and a target.
         slack: distances this close to the least one tie, and the smallest target wins.
     """
-    probe, target, place = F.col("probe"), F.col("target"), ["cell", *keys]
-    apart, limit = boxes.distance(probe, target, axes), F.col("least") + slack
-    matches = []
-    for reach in radii:
-        side = boxes.search_side(reach + slack)
-        cell = F.xxhash64(*keys, boxes.cell_of(target, axes, side))
-        placed = targets.withColumn("cell", cell).hint("merge")
-        eligible = (apart <= min(reach + slack, radii[-1])) & allowed
-        # Pairs are reduced to one number before any shuffle; only the best cells are joined again.
-        best_cells = (
-            probes.withColumn("cell", F.explode(boxes.cells_near(probe, axes, side)))
-            .withColumn("cell", F.xxhash64(*keys, "cell"))
-            .join(placed, place)
-            .where(eligible)
-            .groupBy(*place, "probe")
-            .agg(F.min(apart).alias("least_here"))
-            .withColumn("least", F.min("least_here").over(Window.partitionBy("probe")))
-            .where((F.col("least") <= reach) & (F.col("least_here") <= limit))
-        )
-        tied = best_cells.join(placed, place).where(eligible & (apart <= limit))
-        matches.append(tied.groupBy("probe").agg(F.min("target").alias("target")))
-        if reach != radii[-1]:
-            matches[-1] = materialize(matches[-1])
-            probes = materialize(probes.join(matches[-1], "probe", "anti"))
-    return reduce(DataFrame.union, matches).withColumn("distance", apart)
+    probe, target, distance = F.col("probe"), F.col("target"), F.col("distance")
+    side, margin = radii[-1] * _TILE_RADII or 1, boxes.search_side(radii[-1]) / 2
+    for axis in axes:
+        edges = (F.floor((probe[axis] + by) / side) for by in (-margin, margin))
+        probes = probes.withColumn(f"tile_{axis}", F.explode(F.sequence(*edges)))
+        targets = targets.withColumn(f"tile_{axis}", F.floor(target[axis] / side))
+    lists = _lists_that_meet(
+        probes.withColumns({"low": probe[axes[-1]] - margin, "high": probe[axes[-1]] + margin}),
+        targets.withColumns({"low": target[axes[-1]], "high": target[axes[-1]]}),
+        [*keys, *(f"tile_{axis}" for axis in axes)],
+    )
+
+    reaches = [radii[-1]]
+    while reaches[0] > radii[0] / _REFINEMENT**_FINER_IN_TASK:
+        reaches.insert(0, reaches[0] / _REFINEMENT)
+    kernel = partial(_nearest_in_lists, axes=axes, reaches=reaches, allowed=allowed, slack=slack)
+    made = dict(probes.select("probe").dtypes + targets.select("target").dtypes)
+    return (
+        flat_map(lists, [], kernel, made | {"distance": "double"})
+        .withColumn("least", F.min(distance).over(Window.partitionBy("probe")))
+        .where(distance <= F.col("least") + slack)
+        .withColumn("rank", F.row_number().over(Window.partitionBy("probe").orderBy("target")))
+        .where("rank = 1")
+        .select("probe", "target", "distance")
+    )
 
 
 def touching_sets(
@@ -247,6 +262,61 @@ def _lots(pairs: np.ndarray) -> list[np.ndarray]:
     return np.split(np.arange(len(pairs)), bounds)
 
 
+def _nearest_in_lists(
+    batch: pa.RecordBatch,
+    axes: Sequence[str],
+    reaches: Sequence[float],
+    allowed: Allowed,
+    slack: float,
+) -> Records:
+    """Each probe's nearest targets in its row: the smallest one at each distance that ties."""
+    (probes, probe_row), (targets, target_row) = (_items(batch[n]) for n in ("probes", "targets"))
+    here, there = (np.stack([s.field(axis).to_numpy() for axis in axes]) for s in (probes, targets))
+    least, seeking, found = np.full(len(probes), np.inf), np.arange(len(probes)), []
+    ascending = [(name, "ascending") for name in targets.type.names]
+    for reach in reaches:
+        within = min(reach + slack, reaches[-1])
+        for near in _pairs_within(here[:, seeking], probe_row[seeking], there, target_row, within):
+            near["probe"] = seeking[near["probe"]]
+            near = pick(near, allowed(probes.take(near["probe"]), targets.take(near["target"])))
+            np.minimum.at(least, near["probe"], near["distance"])
+            best = least[near["probe"]]
+            tied = pick(near, (best <= reach) & (near["distance"] <= best + slack))
+            rivals = pa.RecordBatch.from_struct_array(targets.take(tied["target"]))
+            tied = pick(tied, pc.sort_indices(rivals, ascending).to_numpy())
+            _, smallest = np.unique(tied["probe"] + 1j * tied["distance"], return_index=True)
+            found.append(pick(tied, smallest))
+        if not len(seeking := seeking[least[seeking] > reach]):
+            break
+    found = concat(found)
+    pairs = {"probe": probes.take(found["probe"]), "target": targets.take(found["target"])}
+    return found | pairs | {"owner": probe_row[found["probe"]]}
+
+
+def _pairs_within(
+    here: np.ndarray, probe_row: np.ndarray, there: np.ndarray, target_row: np.ndarray, reach: float
+) -> Iterator[Records]:
+    """The pairs of one row that lie within reach, in lots that hold all pairs of their probes."""
+
+    def numbered(row: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Cells that follow each other along the last axis get consecutive numbers."""
+        line = reduce(lambda code, index: (code + index) * _SCATTER, cell[:-1], row * _SCATTER)
+        return (line >> 2) + cell[-1]
+
+    side = boxes.search_side(reach) or 1
+    cells = numbered(target_row, np.floor(there / side).astype(np.int64))
+    order, corner = np.argsort(cells), np.floor(here / side - 0.5).astype(np.int64)
+    steps = [np.array([*step, 0])[:, None] for step in product((0, 1), repeat=len(here) - 1)]
+    wanted = np.column_stack([numbered(probe_row, corner + step) for step in steps])
+    begins, ends = np.searchsorted(cells[order], [wanted, wanted + 2])
+    for lot in _lots((ends - begins).sum(axis=1)):
+        asker, place = expand_ranges(begins[lot].ravel(), ends[lot].ravel())
+        probe, target = lot[asker // len(steps)], order[place]
+        distance = np.sqrt(sum((a[probe] - b[target]) ** 2 for a, b in zip(here, there)))
+        near = (distance <= reach) & (probe_row[probe] == target_row[target])
+        yield pick({"probe": probe, "target": target, "distance": distance}, near)
+
+
 def _node(layer: Column, cell: Column) -> Column:
     return record(layer=layer, cell=cell)
 

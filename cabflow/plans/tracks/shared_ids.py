@@ -13,13 +13,16 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabflow.functions.arrays import record
 from cabflow.functions.clock import second_of_day
 from cabflow.functions.geo import mercator_x, mercator_y, on_map
-from cabflow.functions.kinematics import MAX_PLAUSIBLE_KMH, distance_km
+from cabflow.functions.kinematics import MAX_PLAUSIBLE_KMH
+from cabflow.functions.kinematics_numpy import Positions
 from cabflow.operators.components import connected_components
 from cabflow.operators.joins import measured
 from cabflow.operators.proximity import nearest, search_radii
@@ -137,17 +140,23 @@ def _bids(ends: DataFrame, starts: DataFrame, attempt: _Attempt) -> DataFrame:
     targets = starts.select(*VEHICLE_DAY, _expected_after(F.lit(0), attempt).alias("target"))
 
     probe, target = F.col("probe"), F.col("target")
-    elapsed = target["second"] - probe["second"]
-    plausible = (elapsed > 0) & (distance_km(probe, target) * 3600 < elapsed * MAX_PLAUSIBLE_KMH)
     radii = search_radii(probes, targets, VEHICLE_DAY, _AXES, attempt.worst_fit, finest=1.0)
     fit = record(misfit=F.col("distance"), a=probe["node"], b=target["node"]).alias("fit")
-    fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, plausible).select("probe.*", fit)
+    fits = nearest(probes, targets, VEHICLE_DAY, _AXES, radii, _may_follow).select("probe.*", fit)
     best = fits.groupBy(*VEHICLE_DAY, "fit.a").agg(F.min("fit").alias("fit"))
     bids = best.select(*VEHICLE_DAY, "fit.*")
     rivals = Window.partitionBy(*VEHICLE_DAY, "b").orderBy("misfit", "a")
     return bids.select(*VEHICLE_DAY, "a", "b", (F.row_number().over(rivals) == 1).alias("wins"))
 
 
+def _may_follow(ends: pa.StructArray, starts: pa.StructArray) -> np.ndarray:
+    """Whether each start is later than its end, and reached from there at a plausible speed."""
+    elapsed = starts.field("second").to_numpy() - ends.field("second").to_numpy()
+    both = Positions(*(np.append(ends.field(axis), starts.field(axis)) for axis in ("lat", "lon")))
+    km = both.km(slice(len(ends)), slice(len(ends), None))
+    return (elapsed > 0) & (km * 3600 < elapsed * MAX_PLAUSIBLE_KMH)
+
+
 def _expected_after(seconds: Column, attempt: _Attempt) -> Column:
     """A report moved on in time, and along its course for as long as that can be trusted."""
     metres = F.col("speed") / 3.6 * F.least(seconds, F.lit(SECONDS_RUNNING))

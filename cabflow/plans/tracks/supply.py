@@ -1,5 +1,10 @@
 """Vacant taxis compared with the passengers who are picked up."""
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,13 +61,18 @@ def nearest_vacant_taxi(pings: DataFrame, metres: float = 1000, seconds: int = 1
     radii = search_radii(probes, targets, ["slot"], SPACE, chord_metres(metres), _SAME_SPOT_METRES)
     if radii[0] <= _SAME_SPOT_METRES:
         targets = materialize(_two_ids_per_spot(vacant).select(slot, target))
-    waited = F.col("probe.time") - F.col("target.time")
-    allowed = waited.between(0, seconds) & (F.col("target.id") != F.col("probe.pickup.id"))
+    allowed = partial(_is_recent_other, seconds=seconds)
     matches = nearest(probes, targets, ["slot"], SPACE, radii, allowed, _TIE_METRES)
     found = matches.select("probe.pickup.*", "target.id", arc_metres(F.col("distance")))
     return pickups.select(*pickup).join(found.toDF(*pickup, "nearest_id", "metres"), pickup, "left")
 
 
+def _is_recent_other(probes: pa.StructArray, targets: pa.StructArray, seconds: int) -> np.ndarray:
+    waited = probes.field("time").to_numpy() - targets.field("time").to_numpy()
+    is_other = pc.not_equal(probes.field("pickup").field("id"), targets.field("id"))
+    return (waited >= 0) & (waited <= seconds) & is_other.to_numpy(zero_copy_only=False)
+
+
 def _two_ids_per_spot(vacant: DataFrame) -> DataFrame:
     """Of the ids at one position and second only the smallest can win, or the next if it asks."""
     same_spot = Window.partitionBy("trip_date", "second", "lat", "lon").orderBy("id")

@@ -1,5 +1,7 @@
 """Jobs that get their results without moving or comparing more rows than they have to."""
 
+import random
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -167,3 +169,28 @@ def test_only_revised_vehicle_days_are_compared_row_by_row(spark, warehouse, wat
     changes = {row.id: (row.added, row.removed) for row in published.changes(1).collect()}
     assert changes == {"revised": (1, 1), "gone": (0, 1), "new": (1, 0)}
     assert compared == [["revised"]]
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_one_shuffle_serves_all_radii_of_a_search(spark, request, watch, crowded):
+    if crowded:
+        request.getfixturevalue("tight_limits")
+    pick = random.Random(3)
+    widths = [2] * 300 + [300] * 200
+    points = [(n, *(float(pick.randint(-w, w)) for _ in "xy")) for n, w in enumerate(widths)]
+    table = spark.createDataFrame(points, "n int, x double, y double")
+    probes, targets = (table.select(F.struct("*").alias(name)) for name in ("probe", "target"))
+
+    def others(a, b):
+        return a.field("n").to_numpy() != b.field("n").to_numpy()
+
+    passes = watch(proximity, "materialize", lambda _: 1)
+    found = proximity.nearest(probes, targets, [], proximity.PLANE, [0.1, 1.6, 25], others, 0.5)
+    expected = {}
+    for n, x, y in points:
+        apart = {m: ((x - a) ** 2 + (y - b) ** 2) ** 0.5 for m, a, b in points if m != n}
+        limit = min(min(apart.values()) + 0.5, 25)
+        if tied := [m for m, distance in apart.items() if distance <= limit]:
+            expected[n] = min(tied)
+    assert sorted(found.select("probe.n", "target.n").collect()) == list(expected.items())
+    assert not passes
