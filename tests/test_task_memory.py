@@ -11,6 +11,7 @@ from cabflow.dates import DateRange
 from cabflow.operators import outlines
 from cabflow.operators.dbscan import dbscan
 from cabflow.operators.regions import AreaIndex
+from cabflow.operators.trips import build_trips
 from cabflow.plans.trips import jobs, refresh, segments
 from tests.made_up import AREAS, DAY, frame, ping
 
@@ -96,3 +97,8 @@ def test_clustering_many_tiles(spark, one_frugal_task):
     )
     found = dbscan(points, ["stand"], 150, 25).groupBy("role", "cluster").count()
     assert found.collect() == [("core", 0, 150_000)]
+
+
+def test_building_trips(fleet, areas):
+    kinds = build_trips(fleet, areas).groupBy("mobility_type", "total_points").count()
+    assert sorted(kinds.collect()) == [("MOVE", 2, TAXIS * 9), ("STAY", 50, TAXIS * 10)]
