@@ -102,3 +102,9 @@ def test_clustering_many_tiles(spark, one_frugal_task):
 def test_building_trips(fleet, areas):
     kinds = build_trips(fleet, areas).groupBy("mobility_type", "total_points").count()
     assert sorted(kinds.collect()) == [("MOVE", 2, TAXIS * 9), ("STAY", 50, TAXIS * 10)]
+
+
+def test_sweeping_thresholds(fleet):
+    sweep = segments.stay_threshold_sweep(fleet, (0.1, 0.3), (5, 60))
+    found = sweep.select("max_duration", "stays").collect()
+    assert sorted(found) == [(5, TAXIS * 10)] * 2 + [(60, 0)] * 2
