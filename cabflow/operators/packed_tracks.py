@@ -153,7 +153,9 @@ class PackedTracks:
 
 def map_pieces(pieces: DataFrame, kernel: Callable[[Pieces], Records], fields: Fields) -> DataFrame:
     """The records that a kernel finds in some pieces, each with the keys of its piece."""
-    return vectorized.flat_map(pieces, PIECE_KEYS, lambda batch: kernel(Pieces(batch)), fields)
+    return vectorized.flat_map(
+        pieces, PIECE_KEYS, lambda batch: kernel(Pieces(batch)), fields, long_array="pings"
+    )
 
 
 def along_day() -> WindowSpec:

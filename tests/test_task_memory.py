@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabflow.dates import DateRange
+from cabflow.functions import vectorized
 from cabflow.operators import outlines
 from cabflow.operators.dbscan import dbscan
 from cabflow.operators.regions import AreaIndex
@@ -16,6 +17,7 @@ from cabflow.plans.trips import jobs, refresh, segments
 from tests.made_up import AREAS, DAY, frame, ping
 
 MOST_BYTES = 16 << 20
+MOST_BATCH_BYTES = 6 << 20
 TAXIS, MINUTES = 600, 500
 
 
@@ -47,6 +49,23 @@ def one_frugal_task(spark, monkeypatch):
     spark.conf.set(setting, before)
 
 
+@pytest.fixture
+def small_batches(spark, one_frugal_task, monkeypatch):
+    """Let the task also fail if its worker is sent too much at once."""
+    table = type(spark.range(0))
+    map_in_arrow = table.mapInArrow
+
+    def weighed(batch):
+        if batch.nbytes > MOST_BATCH_BYTES:
+            raise MemoryError(f"A worker was sent {batch.nbytes} bytes")
+        return batch
+
+    def weighing_map(rows, function, schema):
+        return map_in_arrow(rows, lambda batches: function(map(weighed, batches)), schema)
+
+    monkeypatch.setattr(table, "mapInArrow", weighing_map)
+
+
 @pytest.fixture
 def fleet(spark, one_frugal_task):
     """Taxis that drive a km and then stand, once in every fifty minutes."""
@@ -108,3 +127,23 @@ def test_sweeping_thresholds(fleet):
     sweep = segments.stay_threshold_sweep(fleet, (0.1, 0.3), (5, 60))
     found = sweep.select("max_duration", "stays").collect()
     assert sorted(found) == [(5, TAXIS * 10)] * 2 + [(60, 0)] * 2
+
+
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_a_kernel_sees_whole_arrays_wherever_a_batch_ends(spark, batch_rows):
+    def echo(batch):
+        return {"owner": np.arange(len(batch)), "seen": batch["numbers"]}
+
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    rows = [(size % 2 or None, list(range(size))) for size in (70, 0, 1, 8, 9, 9, 16, 17, 0, 33)]
+    table = session.createDataFrame(rows, "key int, numbers array<int>").coalesce(1)
+    seen = vectorized.flat_map(table, ["key"], echo, {"seen": "array<int>"}, long_array="numbers")
+    assert seen.collect() == rows
+
+
+def test_a_refresh_gets_its_tracks_in_small_batches(fleet, small_batches, areas, warehouse):
+    warehouse.pings.replace(fleet.withColumn("delivery", F.lit("late")))
+    report = refresh.refresh_trips(warehouse, fleet, areas)
+    counts = report.groupBy("episodes_before", "episodes_after").count()
+    assert counts.collect() == [(0, 19, TAXIS)]
