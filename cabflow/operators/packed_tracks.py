@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,14 @@ from cabflow.functions import vectorized
 from cabflow.functions.vectorized import Fields, Records, expand_ranges, struct_fields, unpack
 from cabflow.operators.joins import broadcast_if_small
 from cabflow.operators.sequences import PIECE, earlier_rows
-from cabflow.operators.tracks import PING_ORDER, VEHICLE_DAY, day_tracks
-from cabflow.runtime import materialize
+from cabflow.operators.tracks import PING_ORDER, VEHICLE_DAY, day_tracks, usable_pings
+from cabflow.runtime import materialize, max_group_rows
 
 PIECE_KEYS = [*VEHICLE_DAY, PIECE]
 
+# Parquet is read thousands of rows at a time, so only small files bound the pieces in memory.
+_PINGS_PER_FILE = 400_000
+
 
 class Pieces:
     """A batch of :class:`PackedTracks` rows, as a kernel sees it.
@@ -104,6 +108,25 @@ class PackedTracks:
             found = found.union(map_pieces(self.cut, kernel, fields))
         return found.drop(PIECE)
 
+    def filed_by_day(self, folder: str) -> PackedTracks:
+        """Write the cut pieces with their context to a new folder, from which days can be read."""
+        if self.cut is None:
+            return self
+        spark = self.cut.sparkSession
+        per_file = max(_PINGS_PER_FILE // max_group_rows(spark), 1)
+        writer = self.cut.write.option("maxRecordsPerFile", per_file)
+        writer.partitionBy("trip_date").parquet(folder)
+        return replace(self, cut=spark.read.schema(self.cut.schema).parquet(folder))
+
+    def of_day(self, day: date, pings: DataFrame) -> PackedTracks:
+        """The tracks of one day, given its pings. Cut pieces are taken over with their context."""
+        rows = usable_pings(pings)
+        if self.cut is None:
+            return PackedTracks(_pack_whole(rows))
+        cut = self.cut.where(F.col("trip_date") == day)
+        oversized = broadcast_if_small(cut.select(*VEHICLE_DAY), self.cut_rows)
+        return replace(self, whole=_pack_whole(rows.join(oversized, VEHICLE_DAY, "anti")), cut=cut)
+
     def attach(self, context: DataFrame, rows: int | None = None) -> PackedTracks:
         """Give the cut pieces a further column, from a table keyed by piece or by vehicle-day.
 

@@ -7,6 +7,8 @@ measures and the area lookup all happen in the stage after that shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +54,24 @@ def build_trips(pings: DataFrame, areas: AreaIndex, rule: StayRule = StayRule())
     return _as_trips(areas.locate(episodes)).select(*schemas.TRIPS)
 
 
+class DailyTrips:
+    """:func:`build_trips` for one day of some pings at a time.
+
+    Cutting oversized vehicle-days and settling their pieces takes a long series of small jobs. It
+    is done once for all days, into a new ``folder`` that must last until the last day is built.
+    """
+
+    def __init__(self, pings: DataFrame, areas: AreaIndex, rule: StayRule, folder: str) -> None:
+        self._areas, self._find = areas, partial(find_episodes, rule=rule)
+        tracks = with_open_moves(PackedTracks.of(pings), rule)
+        self._tracks = _with_crossing_episodes(tracks, self._find).filed_by_day(folder)
+
+    def build(self, day: date, pings: DataFrame) -> DataFrame:
+        """The trips of a day, given those of the pings that fall on it."""
+        episodes = _measure(self._tracks.of_day(day, pings), self._find)
+        return _as_trips(self._areas.locate(episodes)).select(*schemas.TRIPS)
+
+
 def build_trips_with_restarts(pings: DataFrame, areas: AreaIndex, rule: StayRule) -> DataFrame:
     """:func:`build_trips`, and from the same pass each episode's :data:`RESTART`, null for -1."""
     tracks = with_open_moves(PackedTracks.of(pings), rule)
@@ -147,8 +167,12 @@ def _partial_sums(pieces: Pieces, episodes: Records) -> Records:
     }
 
 
-def _sums_across_pieces(tracks: PackedTracks, find: Callable[[Pieces], Records]) -> DataFrame:
-    """Send each episode that crosses pieces to all pieces it touches, and add their parts up."""
+def _with_crossing_episodes(
+    tracks: PackedTracks, find: Callable[[Pieces], Records]
+) -> PackedTracks:
+    """Send each episode that crosses pieces to all pieces it touches, unless that has been done."""
+    if tracks.cut is None or "wanted" in tracks.cut.columns:
+        return tracks
     block = max_group_rows(tracks.cut.sparkSession)
 
     def find_crossing(pieces: Pieces) -> Records:
@@ -170,7 +194,12 @@ def _sums_across_pieces(tracks: PackedTracks, find: Callable[[Pieces], Records])
         .where((low <= last) & (high >= first))
     )
     by_piece = requests.groupBy(*PIECE_KEYS).agg(F.collect_set(F.struct(*EPISODE)).alias("wanted"))
-    asked = tracks.attach(by_piece, requests.count()).cut
+    return tracks.attach(by_piece, requests.count())
+
+
+def _sums_across_pieces(tracks: PackedTracks, find: Callable[[Pieces], Records]) -> DataFrame:
+    """Add up the parts of each episode that crosses pieces."""
+    asked = _with_crossing_episodes(tracks, find).cut
     parts = map_pieces(asked, lambda pieces: _partial_sums(pieces, pieces.context("wanted")), _SUMS)
     routes_in_order = F.sort_array(F.collect_list(F.struct(PIECE, "route")))["route"]
     return parts.groupBy(*VEHICLE_DAY, *EPISODE).agg(

@@ -10,6 +10,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -21,13 +22,17 @@ from cabflow.operators.regions import AreaIndex
 from cabflow.operators.stays import StayRule
 from cabflow.operators.tallies import Tally
 from cabflow.operators.tracks import usable_pings
-from cabflow.operators.trips import build_trips
-from cabflow.runtime import working_data
+from cabflow.operators.trips import DailyTrips, build_trips
+from cabflow.runtime import new_folder, working_data
+from cabflow.sources.files import Location
 from cabflow.sources.tables import Layout, Partition, Table, day_partitions
 from cabflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A backfill prepares so many days at once, which bounds its working data and what a stop wastes.
+_DAYS_PREPARED = 31
+
 
 class RunCounts(NamedTuple):
     """All pings in a run's range, usable or not, the episodes made, and the dates of those."""
@@ -86,6 +91,9 @@ def backfill_trips(
 
     The caller may stop at any point. A day is skipped only if what is stored of it was made by a
     backfill from the same pings, areas and rule.
+
+    Each day's episodes are built and stored on their own, but oversized vehicle-days are cut and
+    settled for many days at once. The first day is prepared alone, so that a trial stays cheap.
     """
     hashes = F.sum(F.xxhash64("*").cast("decimal(38, 0)"))
     by_day = usable_pings(in_days(pings, "date_time", days)).groupBy("trip_date")
@@ -95,11 +103,18 @@ def backfill_trips(
         stored = warehouse.trips.version(day_partitions([day]))
         return contents.get(day), areas.edition, rule, stored
 
-    for day in days.days():
-        if not progress.is_done(format_day(day), state(day)):
-            store_trips(pings, areas, warehouse, DateRange(day, day), rule)
-            progress.mark_done(format_day(day), state(day))
-            yield day
+    def is_due(day: date) -> bool:
+        return not progress.is_done(format_day(day), state(day))
+
+    due = filter(is_due, days.days())
+    for first in due:
+        lot = [first] if first == days.first else [first, *islice(due, _DAYS_PREPARED - 1)]
+        with _prepared(pings, areas, rule, lot) as trips:
+            for day in filter(is_due, lot):
+                one = DateRange(day, day)
+                _replace_trips(trips.build(day, in_days(pings, "date_time", one)), warehouse, one)
+                progress.mark_done(format_day(day), state(day))
+                yield day
 
 
 def store_rides(
@@ -153,6 +168,22 @@ def _replace_trips(trips: DataFrame, warehouse: Warehouse, days: DateRange) -> N
     log.info("Stored the trips of %s to %s", days.first, days.last)
 
 
+@contextmanager
+def _prepared(
+    pings: DataFrame, areas: AreaIndex, rule: StayRule, days: list[date]
+) -> Iterator[DailyTrips]:
+    """Prepare some ascending days. No block of working data stays open, so the caller may yield."""
+    spanned = in_days(pings, "date_time", DateRange(days[0], days[-1]))
+    chosen = spanned.where(F.col("date_time").cast("date").isin(days))
+    folder = Location(pings.sparkSession, new_folder(pings.sparkSession, "pieces"))
+    try:
+        with working_data():
+            trips = DailyTrips(chosen, areas, rule, folder.path)
+        yield trips
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def _setting_aside(
     trips: DataFrame, rejects: Table, partitions: Sequence[Partition]

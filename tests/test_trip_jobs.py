@@ -241,3 +241,34 @@ def test_commands_lead_from_files_to_a_report(spark, inbox, warehouse, tmp_path)
 def test_a_command_with_a_reversed_range_is_refused(tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["trips", str(tmp_path), "--days", "20230202", "20230201"])
+
+
+def long_days(spark, days):
+    """On each given day, a taxi with more pings than ``tight_limits`` allow, and one with few."""
+    rows = [
+        ping(1440 * day + m, max(m // 20, m - 150), m // 70 % 2, vehicle_id=taxi)
+        for day in days
+        for taxi, length in (("long", 250 + day), ("short", 30))
+        for m in range(length)
+    ]
+    return frame(spark, "probe_data", rows)
+
+
+def test_a_backfill_settles_oversized_days_together(spark, areas, warehouse, tight_limits):
+    ordinary = frame(spark, "probe_data", [ping(2880 + m, vehicle_id="long") for m in range(20)])
+    source, days = long_days(spark, (1, 3)).union(ordinary), DateRange(DAY, DAY + timedelta(4))
+    backfill = jobs.backfill_trips(source, areas, warehouse, days)
+    assert list(islice(backfill, 3)) == days.days()[:3]
+    assert sorted(rows_by_day(warehouse.trips)) == days.days()[1:3]
+    with jobs_started(spark) as started:
+        assert next(backfill) == DAY + timedelta(3)
+    assert len(started) <= 10 and list(backfill) == [days.last]
+    assert_same_rows(warehouse.trips.read().toArrow(), build_trips(source, areas).toArrow())
+
+
+def test_a_stopped_backfill_removes_what_it_prepared(spark, areas, warehouse, tight_limits):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before, days = set(shared.rglob("part-*")), DateRange(DAY, DAY + timedelta(2))
+    stored = list(islice(jobs.backfill_trips(long_days(spark, (1, 2)), areas, warehouse, days), 2))
+    assert stored == [DAY, NEXT_DAY] and list(rows_by_day(warehouse.trips)) == [NEXT_DAY]
+    assert set(shared.rglob("part-*")) <= before
