@@ -147,3 +147,11 @@ def test_a_refresh_gets_its_tracks_in_small_batches(fleet, small_batches, areas,
     report = refresh.refresh_trips(warehouse, fleet, areas)
     counts = report.groupBy("episodes_before", "episodes_after").count()
     assert counts.collect() == [(0, 19, TAXIS)]
+
+
+def test_labelling_gets_its_tracks_in_small_batches(fleet, small_batches):
+    minute = F.col("point_index") - 1
+    is_right = F.col("stay_number") == F.floor(minute / 50) + 1
+    is_right &= F.col("seconds_into_stay") == minute % 50 * 60
+    labels = segments.ping_stay_labels(fleet).groupBy(is_right).count()
+    assert labels.collect() == [(True, TAXIS * MINUTES)]
