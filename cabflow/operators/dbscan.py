@@ -97,7 +97,8 @@ def _label_tiles(positions: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_tile = _copy_to_tiles(positions).repartition(*tile).groupBy(*tile)
     packed = by_tile.agg(F.collect_list(member).alias("members"))
     root = F.when(F.col("kind") != tiles.NOISE, F.col("root"))
-    return flat_map(packed, keys, tiles.label_tiles, tiles.LABEL).withColumn("root", root)
+    labels = flat_map(packed, keys, tiles.label_tiles, tiles.LABEL, long_array="members")
+    return labels.withColumn("root", root)
 
 
 def _number_clusters(labels: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -155,3 +155,11 @@ def test_labelling_gets_its_tracks_in_small_batches(fleet, small_batches):
     is_right &= F.col("seconds_into_stay") == minute % 50 * 60
     labels = segments.ping_stay_labels(fleet).groupBy(is_right).count()
     assert labels.collect() == [(True, TAXIS * MINUTES)]
+
+
+def test_clustering_gets_its_tiles_in_small_batches(spark, small_batches):
+    points = spark.range(150_000).selectExpr(
+        "id % 3 AS stand", "13.7D + id / 1e9 AS lat", "100.6D AS lon"
+    )
+    found = dbscan(points, ["stand"], 150, 25).groupBy("stand", "role", "cluster").count()
+    assert sorted(found.collect()) == [(stand, "core", 0, 50_000) for stand in range(3)]
