@@ -163,3 +163,9 @@ def test_clustering_gets_its_tiles_in_small_batches(spark, small_batches):
     )
     found = dbscan(points, ["stand"], 150, 25).groupBy("stand", "role", "cluster").count()
     assert sorted(found.collect()) == [(stand, "core", 0, 50_000) for stand in range(3)]
+
+
+def test_storing_trips_gets_its_tracks_in_small_batches(fleet, small_batches, areas, warehouse):
+    jobs.store_trips(fleet, areas, warehouse, DateRange(DAY, DAY))
+    kinds = warehouse.trips.read().groupBy("mobility_type", "total_points").count()
+    assert sorted(kinds.collect()) == [("MOVE", 2, TAXIS * 9), ("STAY", 50, TAXIS * 10)]
