@@ -169,3 +169,9 @@ def test_storing_trips_gets_its_tracks_in_small_batches(fleet, small_batches, ar
     jobs.store_trips(fleet, areas, warehouse, DateRange(DAY, DAY))
     kinds = warehouse.trips.read().groupBy("mobility_type", "total_points").count()
     assert sorted(kinds.collect()) == [("MOVE", 2, TAXIS * 9), ("STAY", 50, TAXIS * 10)]
+
+
+def test_a_sweep_gets_its_tracks_in_small_batches(fleet, small_batches):
+    sweep = segments.stay_threshold_sweep(fleet, (0.1, 0.15, 0.3), (5, 8, 15))
+    found = sweep.select("stays", "vehicle_days", "stay_pings", "median_minutes").collect()
+    assert found == [(TAXIS * 10, TAXIS, TAXIS * MINUTES, 49)] * 9
